@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salestally.sources.schemas import SOURCE_SCHEMAS
 
@@ -20,4 +21,6 @@ def read_target_files(spark: SparkSession, targets_dir: str, kind: str) -> DataF
 def write_target_files(targets: DataFrame, targets_dir: str, kind: str) -> None:
     """Save targets of a kind that the folder does not hold yet. Undated rows get a file of their own."""
     year = F.coalesce(F.year("target_date").cast("string"), F.lit("undated"))
-    targets.withColumn("year", year).repartition("year").write.partitionBy("year").parquet(f"{targets_dir}/{kind}")
+    columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SOURCE_SCHEMAS[f"{kind}_targets"]))
+    by_year = targets.select(*columns, year.alias("year")).repartition("year")
+    by_year.write.partitionBy("year").parquet(f"{targets_dir}/{kind}")
