@@ -45,15 +45,15 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str, *, replace: bool = False) -> None:
-        """Write a small UTF-8 file so that readers see all of it or none of it."""
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new UTF-8 file so that readers see all of it or none of it."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name, replace=replace)
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str, *, replace: bool = False) -> None:
         """Give an entry its final name. Only with ``replace`` may a file of that name exist."""

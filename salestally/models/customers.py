@@ -27,6 +27,8 @@ LAPSE_RIDGE = 0.01
 
 SEGMENTS = 5
 SEGMENT_MEASURES = ("sales", "order_count", "idle_days")
+# The mean and standard deviation of each measure's logarithm; no deviation if it never varied.
+Scaling = Sequence[Sequence[float | None]]
 
 
 def customer_lapse_risk(
@@ -89,8 +91,7 @@ def customer_segments(
     logs = [F.log1p(measure) for measure in SEGMENT_MEASURES]
     moments = (F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in logs)
     scaling = list(customers.agg(*moments).first())
-    points = customers.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-    save_model(folder, {"scaling": scaling, "centres": [] if customers.isEmpty() else _centres(points)})
+    save_model(folder, {"scaling": scaling, "centres": _centres(customers, scaling)})
     return assign_segments(customers, folder)
 
 
@@ -100,7 +101,7 @@ def assign_segments(customers: DataFrame, model: Folder) -> DataFrame:
     point = _scaled(stored["scaling"])
     distances = [sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in stored["centres"]]
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-    measured = customers.withColumn("_distances", F.array(*distances).cast("array<double>"))
+    measured = customers.withColumn("_distances", F.array(*distances))
     return measured.withColumn("segment", nearest.cast("int")).drop("_distances")
 
 
@@ -115,7 +116,7 @@ def _lapse_features() -> Features:
     }
 
 
-def _scaled(scaling: Sequence[Sequence[float | None]]) -> list[Column]:
+def _scaled(scaling: Scaling) -> list[Column]:
     """Each measure's logarithm at mean 0 and variance 1, or 0 if it never varied."""
     return [
         (F.log1p(measure) - mean) / deviation if deviation else F.lit(0.0)
@@ -123,6 +124,10 @@ def _scaled(scaling: Sequence[Sequence[float | None]]) -> list[Column]:
     ]
 
 
-def _centres(points: DataFrame) -> list[list[float]]:
+def _centres(customers: DataFrame, scaling: Scaling) -> list[list[float]]:
+    """The k-means centres, or just the origin if no two customers differ."""
+    if not any(deviation for _, deviation in scaling):
+        return [[0.0] * len(SEGMENT_MEASURES)]
+    points = customers.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
     fitted = KMeans(k=SEGMENTS, seed=1, maxIter=50, tol=0.02).fit(points)
     return sorted(centre.tolist() for centre in fitted.clusterCenters())

@@ -1,4 +1,4 @@
-"""Fitted models as JSON files in an output folder, so that new rows can be scored without refitting."""
+"""Fitted models as numbered JSON files, so that new rows can be scored without refitting."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 from salestally.files import Folder
 from salestally.session import output_folder
 
-MODEL_FILE = "model.json"
-
 
 def model_folder(spark: SparkSession, output_dir: str | None, name: str) -> Folder:
     """Where the named model lives in an output folder, or in a new one if none is given."""
@@ -19,12 +17,16 @@ def model_folder(spark: SparkSession, output_dir: str | None, name: str) -> Fold
 
 
 def save_model(folder: Folder, parameters: dict[str, Any]) -> None:
-    """Store a model in place of the previous fit."""
-    folder.write_text(MODEL_FILE, json.dumps(parameters, indent=2), replace=True)
+    """Store a new fit. Earlier ones are kept."""
+    fits = folder / "fits"
+    latest = max((int(name.removesuffix(".json")) for name in fits.names()), default=0)
+    fits.write_text(f"{latest + 1:06d}.json", json.dumps(parameters, indent=2))
 
 
 def load_model(folder: Folder) -> dict[str, Any]:
     """The parameters of the latest fit."""
-    if not folder.exists(MODEL_FILE):
+    fits = folder / "fits"
+    names = fits.names()
+    if not names:
         raise FileNotFoundError(f"No model has been fitted in {folder.path}.")
-    return json.loads(folder.read_text(MODEL_FILE))
+    return json.loads(fits.read_text(names[-1]))

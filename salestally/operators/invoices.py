@@ -8,14 +8,17 @@ and the invoice then picks the case that applies.
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestally.functions import rules
 from salestally.functions.dates import month_of
 from salestally.functions.money import cents, exact, line_amount, strict_sum
+from salestally.operators.joins import narrow
 from salestally.operators.sales import sale_lines
-from salestally.periods import Period, in_periods
+from salestally.periods import Period
 from salestally.sources.tables import Tables
 
 INVOICE_KEY = ["branch_id", "invoice_id"]
@@ -29,6 +32,13 @@ def revenue_invoices(tables: Tables) -> DataFrame:
     return invoices.select(*INVOICE_KEY, F.col("fin_flag").isNotNull().alias("posted"), "customer_id", "issue_date")
 
 
+def in_invoice_period(tables: Tables, period: Period) -> Tables:
+    """The tables cut down to the invoices issued in a period and, roughly, to their lines."""
+    invoices = tables["invoices"].where(period.contains("issue_date"))
+    lines = narrow(tables["invoice_lines"], invoices, "invoice_id", "branch_id")
+    return ChainMap({"invoices": invoices, "invoice_lines": lines}, tables)
+
+
 def line_groups(tables: Tables) -> DataFrame:
     """Unrounded ``line_count``, ``amount`` and ``freight`` per group and per case of ``posted``."""
     return (
@@ -67,9 +77,9 @@ def invoice_totals(groups: DataFrame, invoices: DataFrame, *measures: Column) ->
     return with_invoices(groups.groupBy(*INVOICE_KEY, "posted").agg(*measures), invoices)
 
 
-def monthly_net_revenue(tables: Tables, *periods: Period) -> DataFrame:
+def monthly_net_revenue(tables: Tables) -> DataFrame:
     """``net_revenue`` per month and branch; one group with a missing amount blanks its month."""
-    invoices = revenue_invoices(tables).where(in_periods("issue_date", periods))
+    invoices = revenue_invoices(tables).where(F.col("issue_date").isNotNull())
     totals = invoice_totals(invoice_net(line_groups(tables)), invoices, strict_sum("net").alias("net"))
     by_month = totals.groupBy(month_of("issue_date").alias("month"), "branch_id")
     return by_month.agg(cents(strict_sum("net")).alias("net_revenue"))

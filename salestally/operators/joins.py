@@ -1,4 +1,4 @@
-"""Joins that treat null as a value, and joins that stay balanced when one key dominates."""
+"""Joins that treat null as a value, stay balanced when one key dominates, or shuffle less."""
 
 from __future__ import annotations
 
@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has this many rows and also one in HOT_KEY_SHARE of all rows.
-HOT_KEY_ROWS = 50_000
-HOT_KEY_SHARE = 1000
+from salestally.functions.columns import ColumnOrName, as_column
+
+# A key is hot if it has this many rows and also one in HOT_KEY_SHARE of all rows. Adaptive
+# execution evens out what is milder.
+HOT_KEY_ROWS = 20_000
+HOT_KEY_SHARE = 500
 SALTS = 1024
+# One task merges the sketches that find hot keys, so their number is bounded.
+MAX_SKETCHES = 2048
+
+# The most rows that ``narrow`` can broadcast, whatever the size of the tables.
+FILTER_SLOTS = 2**21
+# Ids that differ by less than about one part in this many share a block.
+BLOCK_PRECISION = 500_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,30 +33,48 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def narrow(rows: DataFrame, wanted: DataFrame, number: ColumnOrName, *series: str) -> DataFrame:
+    """Drop most of the ``rows`` that cannot match ``wanted``, before anything is summed or shuffled.
+
+    Lines carry no date, yet a daily job needs only those of a few weeks. Documents are numbered
+    as they are entered, within each ``series``, so the wanted ones fill few blocks of numbers.
+    Those blocks are hashed into a fixed number of slots, which are broadcast. Every matching row
+    passes and the real join removes the rest, so other numberings cost time but never rows.
+    """
+    block = F.floor(F.log1p(F.abs(as_column(number).try_cast("double"))) * BLOCK_PRECISION)
+    slot = F.pmod(F.hash(block, *series), F.lit(FILTER_SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that dominate ``rows``, or None if none does.
+
+    It reads the key columns once, right away, into a fixed-size sketch, so pass a scan or a
+    checkpoint. At most ``HOT_KEY_SHARE`` keys come back.
+    """
+    fingerprint = F.xxhash64(*keys)
+    frequent = F.call_function("approx_top_k", F.col("key"), F.lit(HOT_KEY_SHARE), F.lit(8 * HOT_KEY_SHARE))
+    total, candidates = rows.select(fingerprint.alias("key")).coalesce(MAX_SKETCHES).agg(F.count("*"), frequent).first()
+    hot = [key for key, count in candidates if count >= max(HOT_KEY_ROWS, total / HOT_KEY_SHARE)]
+    return fingerprint.isin(hot) if hot else None
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks.
 
     It is for rows that cannot be aggregated first. Only the lookup rows of hot keys are
-    replicated, and the result is that of the plain join. ``rows`` is read once at call time to
-    find its hot keys, so pass a scan or a checkpoint. Key types must be equal on both sides.
+    replicated, and the result is that of the plain join.
     """
-    fingerprint = F.xxhash64(*keys)
-    hot = _hot_values(rows, fingerprint, hot_key_rows)
-    if not hot:
+    if [rows.schema[key].dataType for key in keys] != [lookup.schema[key].dataType for key in keys]:
+        raise TypeError(f"Both sides of a salted join must have the same types for {', '.join(keys)}.")
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(fingerprint.isin(hot), SALTS).otherwise(1)
-    # The partition number tells apart rows that are equal in every column.
+    salts = F.when(is_hot, SALTS).otherwise(1)
+    # The partition number tells apart rows that are equal in every column. Unlike a random
+    # number, it is the same when a lost task is run again.
     spread = F.hash(*rows.columns, F.spark_partition_id())
     salted = rows.withColumn("_salt", F.pmod(spread, salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_values(rows: DataFrame, value: Column, minimum_rows: int) -> list[int]:
-    """At most ``HOT_KEY_SHARE`` values, from a fixed-size sketch that needs no shuffle by key."""
-    frequent = F.call_function("approx_top_k", value, F.lit(HOT_KEY_SHARE))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    threshold = max(minimum_rows, total / HOT_KEY_SHARE)
-    return [item for item, count in candidates if count >= threshold]

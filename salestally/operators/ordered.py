@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salestally.operators.joins import hot_key_test
 from salestally.session import checkpoint
 
 # An aggregate that can be applied to its own results, such as sum, min or max, and its input.
@@ -45,23 +46,37 @@ def with_preceding(
     )
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str) -> DataFrame:
-    """Add the ``order`` values of the next row of the same ``keys`` as a struct; null for the last.
+def distinct_with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str
+) -> DataFrame:
+    """The distinct rows of ``keys`` and ``order``, each with the next one's ``order`` values as a struct.
 
-    It is meant for many groups of which a few are huge. ``block`` must be non-null and cut a
-    group into runs of consecutive rows. Neighbours are found inside each block first, so only
-    the first and last row of every block of a group meet in one task.
+    It is meant for many groups of which a few are huge. Ordinary groups take one shuffle. A hot
+    group is cut by ``block``, which must be non-null and keep consecutive rows together; only
+    the first and last row of each of its blocks then meet in one task.
     """
-    following = F.lead(F.struct(*order))
+    rows = rows.select(*keys, *order)
+    current = F.struct(*order)
+    following = F.lead(current)
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        linked = groups.withColumn(name, following.over(Window.partitionBy(*keys).orderBy(*order)))
+        return linked.where(~current.eqNullSafe(F.col(name)))
+
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return in_one_task(rows)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     is_edge = (F.col("_place") == 1) | F.col(name).isNull()
     across = Window.partitionBy(*keys, F.when(~is_edge, F.col("_block"))).orderBy(*order)
-    return (
-        rows.withColumn("_block", block)
+    in_blocks = (
+        rows.where(is_hot)
+        .distinct()
+        .withColumn("_block", block)
         .withColumns({name: following.over(inside), "_place": F.row_number().over(inside)})
-        .withColumn(name, F.coalesce(name, following.over(across)))
-        .drop("_block", "_place")
+        .select(*keys, *order, F.coalesce(name, following.over(across)).alias(name))
     )
+    return in_one_task(rows.where(~is_hot)).unionByName(in_blocks)
 
 
 def place_in_partition() -> Column:

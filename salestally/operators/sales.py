@@ -18,6 +18,7 @@ from salestally.functions import rules
 from salestally.functions.dates import month_of
 from salestally.functions.labels import BASES
 from salestally.functions.money import exact, is_priced, line_amount
+from salestally.operators.joins import narrow
 from salestally.periods import Period, in_periods
 from salestally.sources.tables import Tables
 
@@ -57,17 +58,16 @@ def order_sales(tables: Tables, wanted: Column | None = None, *, keep_unpriced:
     null amount; the published reports use them to show that a figure is incomplete.
     """
     orders = tables["sales_orders"].where(rules.is_valid_order())
-    lines = sale_lines(tables["order_lines"], tables["fiscal_codes"])
+    lines = tables["order_lines"] if keep_unpriced else tables["order_lines"].where(is_priced())
     if wanted is not None:
         orders = orders.where(wanted)
-    if not keep_unpriced:
-        lines = lines.where(is_priced())
-    return order_amounts(lines).join(orders, "order_id")
+        lines = narrow(lines, orders, "order_id")
+    return order_amounts(sale_lines(lines, tables["fiscal_codes"])).join(orders, "order_id")
 
 
 def issued_sales(tables: Tables, *periods: Period) -> DataFrame:
     """Order sales issued in the periods, or on any date, with that ``day`` and its ``month``."""
-    sales = order_sales(tables, in_periods("issue_date", periods))
+    sales = order_sales(tables, in_periods("issue_date", periods) if periods else None).dropna(subset="issue_date")
     return sales.withColumns({"day": F.col("issue_date"), "month": month_of("issue_date")})
 
 
@@ -83,7 +83,7 @@ def sales_by_date_basis(tables: Tables, *periods: Period, keep_unpriced: bool =
     The orders are filtered on either date first, because a filter on the stacked date could not
     reach their scan.
     """
-    either_date = reduce(or_, (in_periods(column, periods) for column in BASES.values()))
+    either_date = reduce(or_, (in_periods(column, periods) for column in BASES.values())) if periods else None
     return by_date_basis(order_sales(tables, either_date, keep_unpriced=keep_unpriced), *periods)
 
 

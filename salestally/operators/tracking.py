@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.dates import day_of
 from salestally.functions.text import dotted_date, slice_text, strip_commas
-from salestally.operators.ordered import with_next
+from salestally.operators.joins import narrow
+from salestally.operators.ordered import distinct_with_next
 
 # The characters of an import event's note that hold the order's external reference.
 REF_FIRST_CHAR = 24
@@ -30,12 +31,13 @@ def import_events(
 
 
 def routed_events(events: DataFrame, routes: DataFrame) -> DataFrame:
-    """Keep the events whose ``order_ref`` has a route, written exactly alike.
+    """The distinct events whose ``order_ref`` has a route, written exactly alike.
 
-    Deduplicate the events first. This is an inner join to distinct routes because Spark would
-    move a semi join below that deduplication, and shuffle every repeated event.
+    One order can be frequent on both sides, so both are deduplicated first. The join is an inner
+    one because Spark would move a semi join below the deduplication of the events.
     """
-    return events.join(routes.select("order_ref").distinct(), "order_ref")
+    routed = narrow(routes, events, strip_commas("order_ref")).select("order_ref")
+    return events.distinct().join(routed.distinct(), "order_ref")
 
 
 def feed_columns() -> list[Column]:
@@ -50,7 +52,7 @@ def feed_columns() -> list[Column]:
 
 def feed_rows(events: DataFrame, routes: DataFrame) -> DataFrame:
     """The distinct feed rows for the dated import events of routed orders."""
-    imports = import_events(events).where(F.col("event_date").isNotNull()).drop("recorded_at").distinct()
+    imports = import_events(events).where(F.col("event_date").isNotNull()).drop("recorded_at")
     return routed_events(imports, routes).select(*feed_columns()).distinct()
 
 
@@ -72,7 +74,7 @@ def stage_moves(events: DataFrame) -> DataFrame:
     """
     minute = F.hour("recorded_at") * 60 + F.minute("recorded_at")
     block = F.struct("event_date", day_of("recorded_at"), F.floor(minute / BLOCK_MINUTES))
-    return with_next(stage_events(events).distinct(), ["order_id"], EVENT_ORDER, block, "next").select(
+    return distinct_with_next(stage_events(events), ["order_id"], EVENT_ORDER, block, "next").select(
         "order_id",
         F.col("event_code").alias("from_code"),
         F.col("next.event_code").alias("to_code"),

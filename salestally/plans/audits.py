@@ -22,11 +22,7 @@ from salestally.operators.targets import monthly_targets
 from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables, Tables
 
-INTEGRITY_FAILURES = TableLayout(
-    "integrity_failures",
-    "check_name string, source_table string, record string",
-    partitioning=lambda: F.col("source_table"),
-)
+INTEGRITY_FAILURES = TableLayout("integrity_failures", "check_name string, source_table string, record string")
 
 
 def source_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

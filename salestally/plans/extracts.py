@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.functions.dates import Holidays, date_spine, month_of, shift_years
-from salestally.operators.invoices import GROUP_KEY, invoice_net, line_groups, revenue_invoices, with_invoices
+from salestally.operators.invoices import (
+    GROUP_KEY,
+    in_invoice_period,
+    invoice_net,
+    line_groups,
+    revenue_invoices,
+    with_invoices,
+)
 from salestally.operators.reports import with_working_days
 from salestally.operators.sales import address_sectors, daily_sales
 from salestally.periods import DateLike, Period
@@ -23,9 +30,8 @@ def sector_sales_extract(spark: SparkSession, source_dir: str, run_date: DateLik
 
 def invoice_net_extract(spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE) -> DataFrame:
     """Goods, freight, gross and net revenue of the month so far, per group of like invoice lines."""
-    tables = SourceTables(spark, source_dir)
-    invoices = revenue_invoices(tables).where(Period.month_to_date(run_date).contains("issue_date"))
-    groups = invoice_net(with_invoices(line_groups(tables), invoices))
+    tables = in_invoice_period(SourceTables(spark, source_dir), Period.month_to_date(run_date))
+    groups = invoice_net(with_invoices(line_groups(tables), revenue_invoices(tables)))
     return groups.select(*GROUP_KEY, "customer_id", "issue_date", "goods", "freight", "gross", "net")
 
 

@@ -59,7 +59,7 @@ def tracking_feed_catch_up(
     latest = F.least(F.lit(runs.last), F.date_add("event_date", LOOKBACK_DAYS))
     seen = import_events(events).where(earliest <= latest).withColumn("first_run", earliest).drop("recorded_at")
     rows = (
-        routed_events(seen.distinct(), tables["order_routes"])
+        routed_events(seen, tables["order_routes"])
         .groupBy(*feed_columns())
         .agg(F.min("first_run").alias("first_run"))
     )

@@ -78,8 +78,10 @@ def ordered_vs_invoiced(spark: SparkSession, source_dir: str, tolerance: Decimal
     """The customer-months in which settled orders and invoiced goods differ by more than the tolerance."""
     tables = SourceTables(spark, source_dir)
     has_customer = F.col("customer_id").isNotNull()
-    ordered = order_sales(tables, has_customer & F.col("settle_date").isNotNull()).select(
-        month_of("settle_date").alias("month"), "customer_id", F.col("amount").alias("ordered")
+    ordered = (
+        order_sales(tables)
+        .where(has_customer & F.col("settle_date").isNotNull())
+        .select(month_of("settle_date").alias("month"), "customer_id", F.col("amount").alias("ordered"))
     )
     invoices = tables["invoices"].where(rules.is_valid_invoice() & has_customer & F.col("issue_date").isNotNull())
     invoiced = (

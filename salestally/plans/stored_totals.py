@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.dates import midnight
 from salestally.functions.labels import BASES, ISSUED
+from salestally.operators.joins import narrow
 from salestally.operators.sales import address_sectors, by_date_basis, order_amounts, order_sales, sector_totals
 from salestally.periods import DateLike, Period, as_date
 from salestally.sinks.partitions import by_id_block, by_month
@@ -41,7 +42,8 @@ def entered_between(first_day: DateLike | None, before_day: DateLike | None) ->
 
 def upsert_order_totals(orders: DataFrame, lines: DataFrame, output_dir: str, batch_no: int) -> DataFrame:
     """Store the settlement date and amount of a batch of orders, and return the whole table."""
-    batch = orders.join(order_amounts(lines), "order_id", "left").withColumn("batch_no", F.lit(batch_no))
+    amounts = order_amounts(narrow(lines, orders, "order_id"))
+    batch = orders.join(amounts, "order_id", "left").withColumn("batch_no", F.lit(batch_no))
     return ORDER_TOTALS.at(orders.sparkSession, output_dir).upsert(batch).read()
 
 

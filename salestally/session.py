@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint once nothing refers to it, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share many stages, and a cached one also keeps what the JVM has learnt about running it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

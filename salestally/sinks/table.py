@@ -25,6 +25,7 @@ from salestally.sinks.partitions import Partitioning, unpartitioned
 
 # A partition that appends have spread over this many folders is rewritten into one.
 COMPACT_AT_FOLDERS = 64
+SHARES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -148,16 +149,16 @@ class Table:
     def accumulate(self, batch: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> Table:
         """Fold a numbered batch into the table exactly once, however often it is offered.
 
-        ``combine`` gets stored and new rows together and returns one row per key. The batch's
-        number is recorded in the same commit as its rows.
+        ``combine`` gets stored and new rows together and returns one whole row per key, so the batch
+        need not have derived columns. Its number is recorded in the same commit as its rows.
         """
         commit = self.current()
         if commit.includes(batch_no):
             return self
-        rows, touched = self.layout.check_batch(batch)
-        if not touched.isdisjoint(commit.folders):
-            rows = self.layout.conform(combine(self._scan(commit, touched).unionByName(rows)))
-        return self._commit(commit, rows if touched else None, rewritten=touched, batch_no=batch_no)
+        rows = checkpoint(batch)
+        touched = self._partitions_of(rows)
+        both = self._scan(commit, touched).unionByName(rows, allowMissingColumns=True)
+        return self._commit(commit, self.layout.conform(combine(both)) if touched else None, touched, batch_no)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to remove between writes."""
@@ -177,15 +178,24 @@ class Table:
         if rows is not None:
             write = uuid.uuid4().hex
             target = self._data / write
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = self._collate_labels(rows.withColumn("part", self.layout.partition())).hint("rebalance", "part")
-            balanced.write.partitionBy("part").parquet(target.path)
+            self._collate_labels(self._clustered(rows)).write.partitionBy("part").parquet(target.path)
             for part in target.names():
                 folders.setdefault(part.removeprefix("part="), []).append(f"{write}/{part}")
         commit = Commit(previous.version + 1, folders, previous.last_batch if batch_no is None else batch_no)
         self._commits.write_text(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
         return self
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows with their ``part``, gathered so that not every task writes a file to every partition.
+
+        Adaptive execution then merges the shares of a small partition and splits those of a huge one.
+        """
+        placed = rows.withColumn("part", self.layout.partition())
+        if self.layout.partitioning is unpartitioned:
+            return placed
+        share = F.pmod(F.hash(*(self.layout.keys or rows.columns)), F.lit(SHARES_PER_PARTITION))
+        return placed.withColumn("_share", share).hint("rebalance", "part", "_share").drop("_share")
+
     def _scan(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
         paths = [f"{self._data.path}/{name}" for part in sorted(partitions) for name in commit.folders.get(part, ())]
         return self._spark.read.schema(self.layout.schema).parquet(*paths) if paths else self.layout.empty(self._spark)

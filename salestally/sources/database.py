@@ -39,8 +39,9 @@ class _Cell(NamedTuple):
 
 def read_query(spark: SparkSession, database: Database, sql: str) -> DataFrame:
     """The database's own answer to a query, over one connection, with lower-case column names."""
-    query = sql.strip().removesuffix(";") + "\n"
-    return _lower_case(spark.read.format("jdbc").options(url=database.url, query=query, **database.options()).load())
+    query = sql.strip().removesuffix(";")
+    # The line break keeps a closing comment from swallowing the bracket.
+    return read_table(spark, database, f"({query}\n) answer")
 
 
 def read_query_file(spark: SparkSession, database: Database, sql_file: str) -> DataFrame:

@@ -18,7 +18,7 @@ NULL_FIELD = "NA"
 # Quotes inside text are doubled, so neither of the first two can match a line in the middle of a field.
 _HEADER = r'^""(;"[^";\r]+")+\r?\z'
 _RECORD_START = r'^"[0-9]+";'
-_FIELD = r'(?:^|;)("(?:[^"]++|"")*+"|[^;]*)'
+_FIELD = r'(?:^|;)("(?:[^"]++|"")*+"|[^;"]*+)(?=;|\z)'
 
 
 def read_regional_csv(spark: SparkSession, path: str, schema: str, charset: str = SOURCE_CHARSET) -> DataFrame:
@@ -27,44 +27,42 @@ def read_regional_csv(spark: SparkSession, path: str, schema: str, charset: str
     A record with the wrong number of fields, or a value that does not fit its type, fails the job.
     """
     columns = StructType.fromDDL(schema)
-    fields = F.regexp_extract_all("line", F.lit(_FIELD))
-    malformed = F.raise_error(F.concat(F.lit(f"Expected {len(columns)} values in CSV record: "), "line"))
-    split = read_records(spark, path, charset).select(
-        F.when(F.size(fields) != len(columns) + 1, malformed).otherwise(fields).alias("fields")
-    )
+    split = read_records(spark, path, charset).select(F.regexp_extract_all("line", F.lit(_FIELD)).alias("fields"))
+    malformed = F.raise_error(F.concat_ws(";", F.lit(f"Expected {len(columns)} values in CSV record "), "fields"))
+    fields = F.when(F.size("fields") == len(columns) + 1, F.col("fields")).otherwise(malformed)
     return split.select(
-        *(_parse(F.col("fields")[place], column.dataType).alias(column.name) for place, column in enumerate(columns, 1))
+        *(_parse(fields[place], column.dataType).alias(column.name) for place, column in enumerate(columns, 1))
     )
 
 
 def read_records(spark: SparkSession, path: str, charset: str = SOURCE_CHARSET, *, headers: bool = False) -> DataFrame:
-    """Each record as one ``line`` without its line end, and its ``row_no``; a header has number 0."""
-    text = spark.read.text(path, lineSep="\n").select(
-        decode_text(F.col("value").cast("binary"), charset).alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+    """Each record as one ``line`` without its line end, and its ``row_no``; a header has number 0.
+
+    Records are told apart before decoding, which works for any character set that extends ASCII.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    raw = F.col("value")
+    quotes = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit('"')))
+    is_whole, is_header = raw.rlike(_RECORD_START) & (quotes % 2 == 0), raw.rlike(_HEADER)
+    whole = text.where(is_whole | is_header if headers else is_whole)
+    return whole.unionByName(_rejoin(text.where(~is_whole & ~is_header))).select(
+        F.coalesce(F.regexp_extract(raw, r'^"([0-9]+)"', 1).try_cast("bigint"), F.lit(0)).alias("row_no"),
+        F.rtrim(decode_text(raw.cast("binary"), charset), F.lit("\r\n")).alias("line"),
     )
-    line = F.col("line")
-    balanced = F.regexp_count(line, F.lit('"')) % 2 == 0
-    is_whole = (line.rlike(_RECORD_START) & balanced) | line.rlike(_HEADER)
-    records = text.where(is_whole).select("line").unionByName(_rejoin(text.where(~is_whole)))
-    if not headers:
-        records = records.where(~line.rlike(_HEADER))
-    row_no = F.regexp_extract(line, r'^"([0-9]+)"', 1).try_cast("bigint")
-    trimmed = records.select(F.coalesce(row_no, F.lit(0)).alias("row_no"), F.rtrim(line, F.lit("\r\n")).alias("line"))
-    return trimmed.where(line != "")
 
 
 def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Put together the records that line breaks inside text have cut into pieces."""
-    in_file = Window.partitionBy("file").orderBy("block", "place")
-    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "line")))
+    """Put together the few records that line breaks inside text have cut into pieces."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    record_no = F.count_if(F.col("value").rlike(_RECORD_START)).over(Window.partitionBy("file").orderBy("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
     return (
-        pieces.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("record", F.count_if(F.col("line").rlike(_RECORD_START)).over(in_file))
-        .groupBy("file", "record")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
-        .select("line")
+        pieces.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+        .withColumn("record_no", record_no)
+        .groupBy("file", "record_no")
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+        .where(F.col("value").rlike(r"[^\r\n]"))
+        .select("value")
     )
 
 

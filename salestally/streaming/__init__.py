@@ -1,6 +1,8 @@
 """Jobs that keep a table current as source rows arrive.
 
-Source rows can be entered weeks after the fact, so none of these jobs has a watermark: no row is
-too late, and the final table does not depend on arrival order or batch boundaries. Every job can
-be stopped at any point and started again with the same output folder.
+Source rows can be entered weeks after the fact, so no row is too late and there is no watermark.
+Without one, Spark's state store would hold every order for ever, beside the table that holds the
+same. The jobs therefore keep their state in the published tables: each batch is aggregated and
+folded in exactly once, under its batch number. The final table does not depend on arrival order
+or batch boundaries, and a job can be stopped anywhere and started again with the same output folder.
 """

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salestally.sources.schemas import SOURCE_SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -32,30 +28,16 @@ class Inbox:
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch}
         return reader.options(**options).parquet(f"{self.folder}/{table}")
 
-    def consume(self, rows: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame, int], object]) -> None:
-        """Hand each batch of changed rows to ``apply`` with its number. After a stop, a batch may come again.
+    def consume(self, rows: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch of the stream to ``apply`` with its number. After a stop, a batch may come again.
 
         The stream's position is kept in the output folder, so that it stays with the tables that
         record the same batch numbers.
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        with _state_on_disk(rows.sparkSession):
-            query = writer.option("checkpointLocation", f"{output_dir}/streams/{name}").start()
+        writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{output_dir}/streams/{name}").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams on RocksDB unless the session chose a store: state per order outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

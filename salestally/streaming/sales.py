@@ -11,7 +11,7 @@ from salestally.functions import rules
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, line_amount, or_zero
 from salestally.operators.invoices import GROUP_KEY, invoice_net, line_groups, revenue_invoices, with_invoices
-from salestally.operators.joins import join_null_safe
+from salestally.operators.joins import join_null_safe, narrow
 from salestally.operators.sales import address_sectors, sale_lines, sales_by_date_basis, sector_totals
 from salestally.operators.targets import with_targets
 from salestally.session import checkpoint
@@ -41,9 +41,10 @@ GROUP_PARTS = TableLayout(
     "freight decimal(18,2)",
     partitioning=by_month("issue_date"),
 )
-MATCHED_ORDERS = TableLayout(
-    "matched_orders",
-    "order_id bigint, customer_id bigint, issue_date date, line_count bigint, amount decimal(38,6)",
+# An order is matched once it has a header and a line. Until then its row waits for the other side.
+ORDER_MATCHES = TableLayout(
+    "order_matches",
+    "order_id bigint, customer_id bigint, issue_date date, line_count bigint, amount decimal(38,6), has_header boolean",
     keys=("order_id",),
     partitioning=by_id_block("order_id"),
 )
@@ -58,17 +59,17 @@ def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox,
     report = LIVE_ATTAINMENT.at(spark, output_dir)
 
     def apply(lines: DataFrame, batch_no: int) -> None:
-        tables = ChainMap({"order_lines": lines}, SourceTables(spark, source_dir))
+        static = SourceTables(spark, source_dir)
+        orders = narrow(static["sales_orders"], lines, "order_id")
+        tables = ChainMap({"order_lines": lines, "sales_orders": orders}, static)
 
-        def scored(sales: DataFrame) -> DataFrame:
+        def combined(rows: DataFrame) -> DataFrame:
+            sales = rows.groupBy(*LIVE_ATTAINMENT.keys).agg(F.sum("exact_sales").alias("exact_sales"))
             rounded = with_targets(sales, tables["sector_targets"], "sector").withColumn("sales", cents("exact_sales"))
             return rounded.withColumn("attainment", attainment("sales", "target"))
 
-        def combined(rows: DataFrame) -> DataFrame:
-            return scored(rows.groupBy(*LIVE_ATTAINMENT.keys).agg(F.sum("exact_sales").alias("exact_sales")))
-
         arrived = sector_totals(sales_by_date_basis(tables), address_sectors(tables), ["month", "basis"])
-        report.accumulate(scored(arrived.withColumnRenamed("sales", "exact_sales")), batch_no, combined)
+        report.accumulate(arrived.select(*LIVE_ATTAINMENT.keys, F.col("sales").alias("exact_sales")), batch_no, combined)
 
     inbox.consume(inbox.read(spark, "order_lines"), output_dir, LIVE_ATTAINMENT.name, apply)
     return report.read().drop("exact_sales")
@@ -85,7 +86,7 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
 
     def apply(lines: DataFrame, batch_no: int) -> None:
         tables = ChainMap({"invoice_lines": lines}, SourceTables(spark, source_dir))
-        dated = revenue_invoices(tables).where(F.col("issue_date").isNotNull())
+        dated = narrow(revenue_invoices(tables).dropna(subset="issue_date"), lines, "invoice_id", "branch_id")
         arrived = checkpoint(GROUP_PARTS.conform(with_invoices(line_groups(tables), dated)))
         # The report goes first: its change can only be worked out while the parts lack this batch.
         report.accumulate(_daily_revenue(_group_changes(parts.read_near(arrived), arrived)), batch_no, _daily_revenue)
@@ -101,23 +102,23 @@ def stream_order_line_match(spark: SparkSession, source_dir: str, inbox: Inbox,
     A stream-to-stream join would keep every line for ever and send a huge order's lines to one
     task. Aggregating the union of both streams keeps one small row per order instead.
     """
-    matched = MATCHED_ORDERS.at(spark, output_dir)
-    headers = inbox.read(spark, "sales_orders").where(rules.is_valid_order()).withColumn("is_header", F.lit(True))
+    matches = ORDER_MATCHES.at(spark, output_dir)
+    headers = inbox.read(spark, "sales_orders").where(rules.is_valid_order()).withColumn("has_header", F.lit(True))
     lines = sale_lines(inbox.read(spark, "order_lines"), SourceTables(spark, source_dir)["fiscal_codes"])
-    totals = (
-        headers.unionByName(lines.withColumn("is_header", F.lit(False)), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.bool_or("is_header").alias("has_header"),
-            F.max("customer_id").alias("customer_id"),
-            F.max("issue_date").alias("issue_date"),
-            F.count_if(~F.col("is_header")).alias("line_count"),
-            F.sum(line_amount()).alias("amount"),
-        )
-        .where(F.col("has_header") & (F.col("line_count") > 0))
+    amounts = lines.select("order_id", F.lit(1).alias("line_count"), line_amount().alias("amount"))
+
+    def apply(rows: DataFrame, batch_no: int) -> None:
+        matches.accumulate(_order_totals(rows), batch_no, _order_totals)
+
+    inbox.consume(headers.unionByName(amounts, allowMissingColumns=True), output_dir, ORDER_MATCHES.name, apply)
+    return matches.read().where(F.col("has_header") & (F.col("line_count") > 0)).drop("has_header")
+
+
+def _order_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        *(F.max(name).alias(name) for name in ("has_header", "customer_id", "issue_date")),
+        *(F.sum(name).alias(name) for name in ("line_count", "amount")),
     )
-    inbox.consume(totals, output_dir, MATCHED_ORDERS.name, lambda changed, _: matched.upsert(changed))
-    return matched.read()
 
 
 def _group_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salestally.functions.dates import day_of, hour_of
 from salestally.functions.rules import DISPATCHED_EVENT
 from salestally.operators.joins import join_null_safe
-from salestally.operators.tracking import feed_rows, last_event, stage_events
+from salestally.operators.tracking import feed_rows, stage_events
 from salestally.plans.feed import LOOKBACK_DAYS, TRACKING_FEED
 from salestally.session import checkpoint
 from salestally.sinks.partitions import by_id_block, by_month
@@ -52,18 +52,19 @@ def stream_tracking_feed(spark: SparkSession, source_dir: str, inbox: Inbox, out
 def stream_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
     """Keep every order's current tracking stage, which late or re-sent events never move backwards."""
     status = ORDER_STATUS.at(spark, output_dir)
-    orders = (
-        stage_events(inbox.read(spark, "tracking_events"))
-        .groupBy("order_id")
-        .agg(
-            F.min("event_date").alias("first_date"),
-            last_event()["event_code"].alias("last_code"),
-            last_event()["event_date"].alias("last_date"),
-            last_event()["recorded_at"].alias("last_recorded_at"),
-            F.bool_or(F.col("event_code") == DISPATCHED_EVENT).alias("dispatched"),
+
+    def apply(events: DataFrame, batch_no: int) -> None:
+        single_events = stage_events(events).select(
+            "order_id",
+            F.col("event_date").alias("first_date"),
+            F.col("event_code").alias("last_code"),
+            F.col("event_date").alias("last_date"),
+            F.col("recorded_at").alias("last_recorded_at"),
+            (F.col("event_code") == DISPATCHED_EVENT).alias("dispatched"),
         )
-    )
-    inbox.consume(orders, output_dir, ORDER_STATUS.name, lambda changed, _: status.upsert(changed))
+        status.accumulate(_latest_status(single_events), batch_no, _latest_status)
+
+    inbox.consume(inbox.read(spark, "tracking_events"), output_dir, ORDER_STATUS.name, apply)
     return status.read()
 
 
@@ -90,6 +91,15 @@ def stream_tracking_throughput(spark: SparkSession, inbox: Inbox, output_dir: st
     return report.read()
 
 
+def _latest_status(rows: DataFrame) -> DataFrame:
+    last = ["last_date", "last_recorded_at", "last_code"]
+    return rows.groupBy("order_id").agg(
+        F.min("first_date").alias("first_date"),
+        *(F.max(F.struct(*last))[name].alias(name) for name in last),
+        F.bool_or("dispatched").alias("dispatched"),
+    )
+
+
 def _hourly_totals(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("received", "distinct_events", "late_events"))
     return rows.groupBy(*THROUGHPUT.keys).agg(*sums)

@@ -1,13 +1,18 @@
 """The Spark session and the source folders that the tests share."""
 
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from salestally.files import Folder
+from salestally.operators import joins
 from salestally.session import build_session
+from salestally.sources.database import Database
 from tests.messy_tables import messy_tables
-from tests.support import write_tables
+from tests.support import Stopped, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +57,41 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: shuffled joins, several partitions and hot keys."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 25)
+    monkeypatch.setattr(joins, "SALTS", 64)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        yield
+
+
+@pytest.fixture
+def stop_before_writing():
+    """A block in which the job dies just before its nth commit or record under a matching path."""
+
+    @contextmanager
+    def stopping(path_part, nth=1):
+        write_text, seen = Folder.write_text, []
+
+        def failing(folder, name, text):
+            if path_part in f"{folder.path}/{name}":
+                seen.append(name)
+                if len(seen) == nth:
+                    raise Stopped("stopped by the test")
+            write_text(folder, name, text)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "write_text", failing)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def database():
+    """A new database inside Spark's own process."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

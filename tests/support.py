@@ -27,6 +27,10 @@ ARROW_TYPES = {
 PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
 def arrow_table(rows, schema):
     """Rows under a declared schema. Dates, timestamps and decimals may be given as text."""
     columns = {}
@@ -63,6 +67,11 @@ def rows_of(result):
     return Counter(tuples(result.toArrow()))
 
 
+def files_in(folder):
+    """Every file below a folder with its time of change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(sql, source_dir):
     with duckdb.connect() as connection:
         for name in SOURCE_SCHEMAS:
@@ -71,13 +80,14 @@ def run_sql(sql, source_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result, sql, source_dir):
+def assert_matches_sql(result, sql, source_dir, may_be_empty=False):
     """Same column names, types and rows. Only doubles get a tolerance, for the order of summation."""
     actual, expected = result.toArrow(), run_sql(sql, source_dir)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
     assert actual.num_rows == expected.num_rows
+    assert expected.num_rows or may_be_empty
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     for got, wanted in zip(tuples(actual.sort_by(order)), tuples(expected.sort_by(order))):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
