@@ -18,6 +18,7 @@ from salestally.models import targets as target_models
 from salestally.periods import Period, as_date
 from salestally.plans import (
     audits,
+    corrections,
     customers,
     daily_run,
     databases,
@@ -26,6 +27,7 @@ from salestally.plans import (
     extracts,
     feed,
     history,
+    integrity,
     names,
     pace,
     reconciliations,
@@ -60,7 +62,9 @@ JOB_MODULES = (
     customers,
     settlement,
     tracking,
+    integrity,
     audits,
+    corrections,
     reconciliations,
     estimates,
     pace_models,

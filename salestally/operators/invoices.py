@@ -77,9 +77,12 @@ def invoice_totals(groups: DataFrame, invoices: DataFrame, *measures: Column) ->
     return with_invoices(groups.groupBy(*INVOICE_KEY, "posted").agg(*measures), invoices)
 
 
-def monthly_net_revenue(tables: Tables) -> DataFrame:
-    """``net_revenue`` per month and branch; one group with a missing amount blanks its month."""
+def net_revenue(tables: Tables, grain: str) -> DataFrame:
+    """``net_revenue`` per branch and ``day`` or ``month``; one group with a missing amount blanks it."""
     invoices = revenue_invoices(tables).where(F.col("issue_date").isNotNull())
-    totals = invoice_totals(invoice_net(line_groups(tables)), invoices, strict_sum("net").alias("net"))
-    by_month = totals.groupBy(month_of("issue_date").alias("month"), "branch_id")
-    return by_month.agg(cents(strict_sum("net")).alias("net_revenue"))
+    return (
+        invoice_totals(invoice_net(line_groups(tables)), invoices, strict_sum("net").alias("net"))
+        .withColumns({"day": F.col("issue_date"), "month": month_of("issue_date")})
+        .groupBy(grain, "branch_id")
+        .agg(cents(strict_sum("net")).alias("net_revenue"))
+    )

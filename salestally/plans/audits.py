@@ -1,86 +1,21 @@
-"""Checks on the source tables: what is broken, and what the reporting rules leave out."""
+"""What the reporting rules leave out: lines that are not counted, and months that get no attainment."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions import rules
 from salestally.functions.dates import month_of
 from salestally.functions.money import cents, exact, is_priced, line_amount, or_zero
 from salestally.functions.rules import fails, first_reason
-from salestally.functions.text import strip_commas
-from salestally.operators.invoices import INVOICE_KEY, invoice_net, invoice_totals, line_groups, revenue_invoices
-from salestally.operators.joins import join_null_safe, salted_join
-from salestally.operators.ordered import with_preceding
+from salestally.operators.invoices import INVOICE_KEY
+from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import with_grand_total
 from salestally.operators.sales import ADDRESS_KEY, issued_sector_sales
 from salestally.operators.targets import monthly_targets
-from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables, Tables
 
-INTEGRITY_FAILURES = TableLayout("integrity_failures", "check_name string, source_table string, record string")
-
-
-def source_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count broken links, repeated keys and impossible dates, and publish each failing row as JSON."""
-    tables = SourceTables(spark, source_dir)
-    failing, checked = [], []
-    for table, (rows, checks) in _integrity_checks(tables).items():
-        failed = F.array(*(F.when(fault, name) for name, fault in checks.items()))
-        record = F.to_json(F.struct(*tables[table].columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        failing.append(
-            rows.withColumn("check_name", F.explode(failed))
-            .where(F.col("check_name").isNotNull())
-            .select("check_name", F.lit(table).alias("source_table"), record.alias("record"))
-        )
-        size = tables[table].agg(F.count("*").alias("checked_rows"))
-        checked.append(size.select(F.explode(F.lit(list(checks))).alias("check_name"), "checked_rows"))
-    failures = INTEGRITY_FAILURES.at(spark, output_dir).replace(reduce(DataFrame.unionByName, failing)).read()
-    counts = reduce(DataFrame.unionByName, checked).join(failures.groupBy("check_name").count(), "check_name", "left")
-    return counts.select("check_name", "checked_rows", or_zero("count").alias("failed_rows"))
-
-
-def _integrity_checks(tables: Tables) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
-    """Per table, its rows with the links that were found, and the fault that each check looks for."""
-
-    def link(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-        return salted_join(rows, others.select(*keys, F.lit(True).alias(flag)), keys, "left")
-
-    def keys_of(table: str, keys: Sequence[str], flag: str) -> DataFrame:
-        return tables[table].select(*keys).distinct().withColumn(flag, F.lit(True))
-
-    lines = link(tables["order_lines"], tables["sales_orders"], ["order_id"], "has_order")
-    lines = lines.join(keys_of("fiscal_codes", ["fiscal_code"], "has_code"), "fiscal_code", "left")
-    orders = link(tables["sales_orders"], tables["addresses"].select(*ADDRESS_KEY).distinct(), ADDRESS_KEY, "has_address")
-    orders = orders.join(keys_of("order_lines", ["order_id"], "has_lines"), "order_id", "left")
-    repeated = tables["addresses"].groupBy(*ADDRESS_KEY).count().where(F.col("count") > 1)
-    addresses = link(tables["addresses"], repeated, ADDRESS_KEY, "is_repeated")
-    addresses = addresses.join(keys_of("zones", ["zone_id"], "has_zone"), "zone_id", "left")
-    invoice_lines = link(tables["invoice_lines"], tables["invoices"], INVOICE_KEY, "has_invoice")
-    invoices = tables["invoices"].join(keys_of("invoice_lines", INVOICE_KEY, "has_lines"), INVOICE_KEY, "left")
-    order_texts = tables["sales_orders"].select(F.col("order_id").cast("string"))
-    events = tables["tracking_events"].withColumn("order_id", strip_commas("order_ref"))
-    events = link(events, order_texts, ["order_id"], "has_order")
-    return {
-        "order_lines": (lines, {"line_without_order": F.isnull("has_order"), "line_unknown_code": F.isnull("has_code")}),
-        "sales_orders": (
-            orders,
-            {
-                "order_without_lines": F.isnull("has_lines"),
-                "order_without_address": F.isnull("has_address"),
-                "order_settled_before_issue": F.col("settle_date") < F.col("issue_date"),
-            },
-        ),
-        "addresses": (addresses, {"address_repeated": F.col("is_repeated"), "address_unknown_zone": F.isnull("has_zone")}),
-        "invoice_lines": (invoice_lines, {"line_without_invoice": F.isnull("has_invoice")}),
-        "invoices": (invoices, {"invoice_without_lines": F.isnull("has_lines")}),
-        "tracking_events": (events, {"event_without_order": F.isnull("has_order")}),
-    }
-
 
 def order_line_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line and its money by month and by the first rule that keeps it out of the sector reports."""
@@ -166,50 +101,5 @@ def target_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def blanked_revenue_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The invoices with a missing amount that blanks their branch's month, and what is known of their net."""
-    tables = SourceTables(spark, source_dir)
-    blank = F.col("net").isNull()
-    totals = invoice_totals(
-        invoice_net(line_groups(tables)),
-        revenue_invoices(tables),
-        F.count_if(blank).alias("blank_groups"),
-        F.sum(F.when(blank, F.col("line_count"))).alias("blank_lines"),
-        cents(or_zero(F.sum("net"))).alias("known_net"),
-    )
-    blanked = totals.where(F.col("blank_groups") > 0)
-    return blanked.select(*INVOICE_KEY, "issue_date", "blank_groups", "blank_lines", "known_net")
-
-
-def invoice_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The holes in each branch's invoice numbering, with the lines that point into them.
-
-    A hole is never expanded into its numbers. Every number in use is filed under the last invoice
-    before it, which brings each hole's orphan lines together with the invoice that ends it.
-    """
-    tables = SourceTables(spark, source_dir)
-    invoices = tables["invoices"].select(*INVOICE_KEY, F.lit(True).alias("is_invoice"))
-    lines = tables["invoice_lines"].select(*INVOICE_KEY, F.lit(False).alias("is_invoice"))
-    numbers = (
-        invoices.unionByName(lines)
-        .groupBy(*INVOICE_KEY)
-        .agg(F.bool_or("is_invoice").alias("is_invoice"), F.count("*").alias("uses"))
-    )
-    issued = F.when(F.col("is_invoice"), F.col("invoice_id"))
-    return (
-        with_preceding(numbers, ["branch_id"], [F.col("invoice_id")], {"before": (F.max, issued)})
-        .groupBy("branch_id", "before")
-        .agg(F.max(issued).alias("after"), F.sum(F.when(~F.col("is_invoice"), F.col("uses"))).alias("orphans"))
-        .select(
-            "branch_id",
-            (F.col("before") + 1).alias("first_missing"),
-            (F.col("after") - 1).alias("last_missing"),
-            (F.col("after") - F.col("before") - 1).alias("missing_count"),
-            or_zero("orphans").alias("orphan_lines"),
-        )
-        .where(F.col("missing_count") > 0)
-    )
-
-
 def _with_sale_flag(lines: DataFrame, tables: Tables) -> DataFrame:
     return lines.join(tables["fiscal_codes"], "fiscal_code", "left").withColumn("is_sale", ~fails(rules.is_sale_code()))

@@ -1,29 +1,14 @@
 """The audits, stated in SQL."""
 
-from salestally.plans.shared_sql import AMOUNT, IS_SALE, LINE_GROUPS, SALES, SECTOR_TARGETS, cents, month_of
-
-_SAME_ADDRESS = "o.customer_id = t.customer_id AND o.address_id = t.address_id"
-_SAME_INVOICE = "o.branch_id = t.branch_id AND o.invoice_id = t.invoice_id"
-_CHECKS = [
-    ("line_without_order", "order_lines", "NOT EXISTS (FROM sales_orders o WHERE o.order_id = t.order_id)"),
-    ("line_unknown_code", "order_lines", "NOT EXISTS (FROM fiscal_codes o WHERE o.fiscal_code = t.fiscal_code)"),
-    ("order_without_lines", "sales_orders", "NOT EXISTS (FROM order_lines o WHERE o.order_id = t.order_id)"),
-    ("order_without_address", "sales_orders", f"NOT EXISTS (FROM addresses o WHERE {_SAME_ADDRESS})"),
-    ("order_settled_before_issue", "sales_orders", "settle_date < issue_date"),
-    ("address_repeated", "addresses", f"(SELECT count(*) FROM addresses o WHERE {_SAME_ADDRESS}) > 1"),
-    ("address_unknown_zone", "addresses", "NOT EXISTS (FROM zones o WHERE o.zone_id = t.zone_id)"),
-    ("line_without_invoice", "invoice_lines", f"NOT EXISTS (FROM invoices o WHERE {_SAME_INVOICE})"),
-    ("invoice_without_lines", "invoices", f"NOT EXISTS (FROM invoice_lines o WHERE {_SAME_INVOICE})"),
-    (
-        "event_without_order",
-        "tracking_events",
-        "NOT EXISTS (FROM sales_orders o WHERE CAST(o.order_id AS VARCHAR) = replace(t.order_ref, ',', ''))",
-    ),
-]
-
-SOURCE_INTEGRITY_AUDIT = "\nUNION ALL ".join(
-    f"SELECT '{name}' AS check_name, count(*) AS checked_rows, count(*) FILTER ({fault}) AS failed_rows FROM {table} t"
-    for name, table, fault in _CHECKS
+from salestally.plans.shared_sql import (
+    AMOUNT,
+    IS_SALE,
+    SALES,
+    SAME_ADDRESS,
+    SAME_INVOICE,
+    SECTOR_TARGETS,
+    cents,
+    month_of,
 )
 
 ORDER_LINE_EXCLUSIONS = f"""
@@ -33,8 +18,8 @@ SELECT {month_of("issue_date")} AS month,
             WHEN (status <> 'C') IS NOT TRUE THEN 'status'
             WHEN (fin_flag IN ('S', 'L', 'N')) IS NOT TRUE THEN 'fin_flag'
             WHEN ({IS_SALE}) IS NOT TRUE THEN 'nature'
-            WHEN NOT EXISTS (FROM addresses o WHERE {_SAME_ADDRESS} AND billing_flag = 'S') THEN 'address'
-            WHEN NOT EXISTS (FROM billing o WHERE {_SAME_ADDRESS}) THEN 'zone'
+            WHEN NOT EXISTS (FROM addresses o WHERE {SAME_ADDRESS} AND billing_flag = 'S') THEN 'address'
+            WHEN NOT EXISTS (FROM billing o WHERE {SAME_ADDRESS}) THEN 'zone'
             WHEN {AMOUNT} IS NULL THEN 'unpriced'
             ELSE 'counted' END AS reason,
        count(*) AS line_count, sum({AMOUNT}) AS amount
@@ -52,7 +37,7 @@ SELECT t.branch_id,
             WHEN (line_flag = 'N' OR (line_flag = 'S' AND fin_flag IS NOT NULL)) IS NOT TRUE THEN 'line_flag'
             ELSE 'counted' END AS reason,
        count(*) AS line_count, {cents("sum(book_value)")} AS book_value
-FROM invoice_lines t LEFT JOIN invoices o ON {_SAME_INVOICE} LEFT JOIN fiscal_codes USING (fiscal_code)
+FROM invoice_lines t LEFT JOIN invoices o ON {SAME_INVOICE} LEFT JOIN fiscal_codes USING (fiscal_code)
 GROUP BY 1, 2
 """
 
@@ -66,22 +51,3 @@ SELECT coalesce(s.month, t.month) AS month, coalesce(s.sector, t.sector) AS sect
 FROM selling s FULL JOIN targets t ON s.month = t.month AND s.sector IS NOT DISTINCT FROM t.sector
 WHERE finding IS NOT NULL
 """
-
-BLANKED_REVENUE_INVOICES = f"""
-WITH {LINE_GROUPS}
-SELECT branch_id, invoice_id, issue_date, count(*) - count(net) AS blank_groups,
-       CAST(sum(line_count) FILTER (net IS NULL) AS BIGINT) AS blank_lines,
-       {cents("coalesce(sum(net), 0)")} AS known_net
-FROM line_groups GROUP BY ALL HAVING blank_groups > 0
-"""
-
-INVOICE_NUMBER_GAPS = """
-WITH gaps AS (
-    SELECT branch_id, invoice_id + 1 AS first_missing,
-           lead(invoice_id) OVER (PARTITION BY branch_id ORDER BY invoice_id) - 1 AS last_missing
-    FROM invoices QUALIFY first_missing <= last_missing)
-SELECT *, last_missing - first_missing + 1 AS missing_count,
-       (SELECT count(*) FROM invoice_lines l
-        WHERE l.branch_id = g.branch_id AND invoice_id BETWEEN first_missing AND last_missing) AS orphan_lines
-FROM gaps g
-"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.functions.dates import Holidays, date_spine, month_of, shift_years
+from salestally.functions.money import exact
 from salestally.operators.invoices import (
     GROUP_KEY,
     in_invoice_period,
@@ -15,9 +16,11 @@ from salestally.operators.invoices import (
     revenue_invoices,
     with_invoices,
 )
+from salestally.operators.joins import salted_join
 from salestally.operators.reports import with_working_days
-from salestally.operators.sales import address_sectors, daily_sales
+from salestally.operators.sales import ADDRESS_KEY, address_sectors, daily_sales, sales_by_date_basis
 from salestally.periods import DateLike, Period
+from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
 
 
@@ -28,6 +31,15 @@ def sector_sales_extract(spark: SparkSession, source_dir: str, run_date: DateLik
     return daily_sales(tables, address_sectors(tables), period, period.year_earlier().whole_months())
 
 
+def sector_order_extract(spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE) -> DataFrame:
+    """The orders behind the month so far, per sector and basis; ``sales`` is ``amount`` times address ``copies``."""
+    tables = SourceTables(spark, source_dir)
+    sales = sales_by_date_basis(tables, Period.month_to_date(run_date), keep_unpriced=True)
+    own = ["order_id", "basis", "day", *ADDRESS_KEY, "line_count", "amount"]
+    placed = salted_join(checkpoint(sales.select(*own)), address_sectors(tables), ADDRESS_KEY)
+    return placed.select("sector", *own, "copies", exact(F.col("amount") * F.col("copies")).alias("sales"))
+
+
 def invoice_net_extract(spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE) -> DataFrame:
     """Goods, freight, gross and net revenue of the month so far, per group of like invoice lines."""
     tables = in_invoice_period(SourceTables(spark, source_dir), Period.month_to_date(run_date))

@@ -1,12 +1,22 @@
 """The extracts for the default run date, stated in SQL."""
 
-from salestally.plans.shared_sql import IS_WORKING_DAY, LINE_GROUPS, SALES, cents, month_of
+from salestally.plans.shared_sql import AMOUNT, IS_SALE, IS_WORKING_DAY, LINE_GROUPS, SALES, cents, month_of
 
 SECTOR_SALES_EXTRACT = f"""
 WITH {SALES}
 SELECT day, sector, basis, sales FROM daily WHERE day BETWEEN '2024-05-01' AND '2024-05-22' OR month = '2023-05-01'
 """
 
+SECTOR_ORDER_EXTRACT = f"""
+WITH {SALES},
+own AS (
+    SELECT order_id, count(*) AS line_count, sum({AMOUNT}) AS amount
+    FROM order_lines JOIN fiscal_codes USING (fiscal_code) WHERE {IS_SALE} GROUP BY order_id)
+SELECT sector, order_id, basis, day, customer_id, address_id, line_count, own.amount,
+       count(*) // line_count AS copies, sum(dated.amount) AS sales
+FROM dated JOIN own USING (order_id) WHERE day BETWEEN '2024-05-01' AND '2024-05-22' GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+"""
+
 INVOICE_NET_EXTRACT = f"""
 WITH {LINE_GROUPS}
 SELECT branch_id, invoice_id, fiscal_code, book_value, icms, pis, cofins, customer_id, issue_date,

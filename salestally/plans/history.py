@@ -11,7 +11,7 @@ from salestally import defaults
 from salestally.functions.dates import month_of
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, growth, strict_sum
-from salestally.operators.invoices import monthly_net_revenue
+from salestally.operators.invoices import net_revenue
 from salestally.operators.reports import with_grand_total
 from salestally.operators.sales import address_sectors, daily_sales
 from salestally.operators.targets import with_targets
@@ -58,6 +58,6 @@ def sector_scorecard_backfill(
 def branch_scorecard_backfill(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each branch's closing net revenue, target and attainment for every invoiced month."""
     tables = SourceTables(spark, source_dir)
-    revenue = with_targets(monthly_net_revenue(tables), tables["branch_targets"], "branch_id")
+    revenue = with_targets(net_revenue(tables, "month"), tables["branch_targets"], "branch_id")
     rows = revenue.withColumn("attainment", attainment("net_revenue", "target"))
     return BRANCH_HISTORY.at(spark, output_dir).upsert(rows).read()

@@ -1,6 +1,6 @@
-"""How sectors move towards their targets within a month and across a year.
+"""How sectors and branches move towards their targets within a month and across a year.
 
-Sales are first reduced to one row per day or month and sector, so everything after that step is
+Sales are first reduced to one row per day or month and unit, so everything after that step is
 bounded by the calendar, whatever the number of orders.
 """
 
@@ -14,6 +14,8 @@ from salestally.functions.dates import Holidays, date_spine, is_working_day, mon
 from salestally.functions.kpis import attainment
 from salestally.functions.labels import is_grand_total
 from salestally.functions.money import cents, divide, or_zero
+from salestally.functions.rules import is_head_office
+from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import with_grand_total, with_pace, with_working_days
 from salestally.operators.sales import address_sectors, issued_sector_sales, sales_by_date_basis, sector_totals
@@ -34,6 +36,30 @@ def sector_pace_history(
     return with_pace(days, "sales").select("day", "sector", "sales", "target", "attainment", "expected", "variance")
 
 
+def branch_pace_history(
+    spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
+) -> DataFrame:
+    """For every day of a year, each branch's net revenue so far that month against its working-day pace.
+
+    As on the scorecard, a missing amount blanks the figures from its day to the end of the month.
+    """
+    period = Period.year(year)
+    tables = in_invoice_period(SourceTables(spark, source_dir), period)
+    daily = net_revenue(tables, "day").withColumn("is_blank", F.isnull("net_revenue"))
+    month = Window.partitionBy("month", "branch_id").orderBy("day")
+    so_far = F.when(F.count_if("is_blank").over(month) == 0, cents(or_zero(F.sum("net_revenue").over(month))))
+    return (
+        monthly_targets(tables["branch_targets"], "branch_id", period)
+        .where((F.col("target") != 0) & ~is_head_office())
+        .withColumn("day", date_spine(F.col("month"), F.last_day("month")))
+        .join(daily, ["day", "branch_id"], "left")
+        .withColumn("net_revenue", so_far)
+        .transform(with_working_days, "day", holidays)
+        .transform(with_pace, "net_revenue")
+        .select("day", "branch_id", "net_revenue", "target", "attainment", "expected", "variance")
+    )
+
+
 def behind_pace_streaks(
     spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
 ) -> DataFrame:

@@ -1,6 +1,16 @@
 """The pace jobs for the default dates, stated in SQL."""
 
-from salestally.plans.shared_sql import CALENDAR, SALES, SECTOR_TARGETS, cents, pace_variance, ratio, rounded_quotient
+from salestally.plans.shared_sql import (
+    BRANCH_TARGETS,
+    CALENDAR,
+    LINE_GROUPS,
+    SALES,
+    SECTOR_TARGETS,
+    cents,
+    pace_variance,
+    ratio,
+    rounded_quotient,
+)
 
 _STANDING = f"""{SALES}, {SECTOR_TARGETS}, {CALENDAR},
 standing AS (
@@ -17,6 +27,20 @@ SELECT day, sector, {cents("so_far")} AS sales, target, {ratio("sales", "target"
 FROM standing WHERE target <> 0
 """
 
+BRANCH_PACE_HISTORY = f"""
+WITH {LINE_GROUPS}, {BRANCH_TARGETS}, {CALENDAR},
+standing AS (
+    SELECT day, p.branch_id, elapsed, working, target,
+           CASE WHEN count(net) = count(issue_date) THEN {cents("coalesce(sum(net), 0)")} END AS net_revenue
+    FROM calendar JOIN branch_plan p USING (month)
+    LEFT JOIN line_groups g ON g.branch_id = p.branch_id AND date_trunc('month', issue_date) = month AND issue_date <= day
+    WHERE target <> 0 AND p.branch_id <> 1 GROUP BY ALL)
+SELECT day, branch_id, net_revenue, target, {ratio("net_revenue", "target")} AS attainment,
+       {ratio("elapsed", "working")} AS expected,
+       {pace_variance("net_revenue", "target", "elapsed", "working")} AS variance
+FROM standing
+"""
+
 BEHIND_PACE_STREAKS = f"""
 WITH {_STANDING},
 marked AS (

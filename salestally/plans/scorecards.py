@@ -13,7 +13,7 @@ from salestally import defaults
 from salestally.functions import labels
 from salestally.functions.dates import Holidays, month_of
 from salestally.functions.money import cents, strict_sum
-from salestally.operators.invoices import in_invoice_period, monthly_net_revenue
+from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import (
     Indicator,
@@ -109,7 +109,7 @@ def branch_indicators(tables: Tables, run_date: DateLike, holidays: Holidays) ->
     target, including the head office, whose revenue is not reported.
     """
     period = Period.month_to_date(run_date)
-    revenue = monthly_net_revenue(in_invoice_period(tables, period))
+    revenue = net_revenue(in_invoice_period(tables, period), "month")
     targets = monthly_targets(tables["branch_targets"], "branch_id", period)
     keys = ["month", "branch_id"]
     wide = with_pace(_side_by_side(revenue, targets, keys, period, holidays), "net_revenue", round_expected=False)

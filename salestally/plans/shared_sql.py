@@ -37,6 +37,9 @@ def month_of(day: str) -> str:
 AMOUNT = "CAST(unit_price AS DECIMAL(28,4)) * quantity"
 IS_SALE = "nature IN ('V', 'R', 'SR')"
 IS_VALID_ORDER = "status <> 'C' AND fin_flag IN ('S', 'L', 'N')"
+# Between a row t of this table and a row o of another.
+SAME_ADDRESS = "o.customer_id = t.customer_id AND o.address_id = t.address_id"
+SAME_INVOICE = "o.branch_id = t.branch_id AND o.invoice_id = t.invoice_id"
 
 _BILLING = """
 billing AS (

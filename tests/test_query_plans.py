@@ -5,7 +5,17 @@ import re
 import pytest
 
 from salestally import defaults
-from salestally.plans import audits, customers, extracts, pace, reconciliations, settlement, trends, year_to_date
+from salestally.plans import (
+    audits,
+    corrections,
+    customers,
+    extracts,
+    pace,
+    reconciliations,
+    settlement,
+    trends,
+    year_to_date,
+)
 from salestally.plans.feed import recent_imports
 from salestally.plans.scorecards import branch_indicators, sector_indicators
 from salestally.sources import tables as tables_module
@@ -40,7 +50,7 @@ LINE_JOBS = [
     trends.sales_rollup_cube,
     audits.order_line_exclusions,
     audits.invoice_line_exclusions,
-    audits.blanked_revenue_invoices,
+    corrections.blanked_revenue_invoices,
     reconciliations.branch_tax_bridge,
     settlement.order_backlog_daily,
     customers.customer_growth_bridge,

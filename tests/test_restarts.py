@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from salestally.plans import stored_totals
-from salestally.plans.audits import INTEGRITY_FAILURES, source_integrity_audit
 from salestally.plans.daily_run import daily_reporting_run
 from salestally.plans.daily_run_sql import DAILY_REPORTING_RUN
 from salestally.plans.feed import tracking_feed_catch_up
 from salestally.plans.feed_sql import TRACKING_FEED_CATCH_UP
+from salestally.plans.integrity import INTEGRITY_FAILURES, source_integrity_audit
 from salestally.plans.stored_totals_sql import DAILY_SECTOR_SALES, ORDER_AMOUNTS
 from salestally.sources.tables import SchemaError
 from tests.support import assert_matches_sql, files_in, rows_of, write_tables
