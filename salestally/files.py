@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_class = self._hadoop.Path
+        self._path_class = self._hadoop_class("Path")
         self._configuration = spark._jsc.hadoopConfiguration()
         self._system = self._resolve().getFileSystem(self._configuration)
 
@@ -62,10 +62,10 @@ class Folder:
             if not self._system.rename(source, target):
                 raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
         elif replace and self._system.isFile(target):
-            option = getattr(self._hadoop, "Options$Rename")
+            option = self._hadoop_class("Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(option, 1)
             options[0] = option.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._configuration)
+            context = self._hadoop_class("FileContext").getFileContext(self._system.getUri(), self._configuration)
             context.rename(source, target, options)
         else:
             raise FileExistsError(f"{self.path}/{new_name}")
@@ -79,5 +79,8 @@ class Folder:
         finally:
             self._system.delete(self._resolve(name), True)
 
-    def _resolve(self, name: str = ""):
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _resolve(self, name: str = "") -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

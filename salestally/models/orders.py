@@ -36,7 +36,8 @@ def order_cancellation_risk(
     orders = tables["sales_orders"].withColumn("cancelled", F.col("status").eqNullSafe(rules.CANCELLED_ORDER))
     is_new = F.col("issue_date") >= as_date(cutoff)
     _fit(orders.where(~is_new), tables["order_lines"], F.col("cancelled"), "binomial", folder)
-    return score_cancellation(orders.where(is_new), tables["order_lines"], folder).select("order_id", "cancelled", "risk")
+    scored = score_cancellation(orders.where(is_new), tables["order_lines"], folder)
+    return scored.select("order_id", "cancelled", "risk")
 
 
 def score_cancellation(orders: DataFrame, lines: DataFrame, model: Folder) -> DataFrame:

@@ -35,10 +35,10 @@ def learned_pace_curve(
     """
     daily = checkpoint(issued_sector_sales(SourceTables(spark, source_dir), ["month", "day"]))
     company = daily.groupBy("day").agg(F.sum("sales").alias("sales"))
-    days = with_working_days(pace_curve(daily, Period.year(year), holidays).join(company, "day", "left"), "day", holidays)
+    days = pace_curve(daily, Period.year(year), holidays).join(company, "day", "left")
     month = Window.partitionBy("month")
     so_far, whole = (or_zero(F.sum("sales").over(span)).cast("double") for span in (month.orderBy("day"), month))
-    return days.select(
+    return with_working_days(days, "day", holidays).select(
         "day",
         F.try_divide(so_far, whole).alias("actual_share"),
         F.try_divide("elapsed_days", "working_days").alias("even_share"),
@@ -80,7 +80,8 @@ def month_end_sales_forecast(
     return (
         months.withColumns({"share": or_zero(share), "company_to_date": company_to_date})
         .join(reached, "month")
-        .select("month", "sector", "to_date", "actual", (F.col("to_date") + F.col("share") * remaining).alias("forecast"))
+        .withColumn("forecast", F.col("to_date") + F.col("share") * remaining)
+        .select("month", "sector", "to_date", "actual", "forecast")
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestally import defaults
-from salestally.functions.dates import Holidays, month_of, month_spine, shift_years, working_days
+from salestally.functions.dates import Holidays, month_spine, shift_years, working_days
 from salestally.functions.labels import GRAND_TOTAL
 from salestally.functions.money import cents
-from salestally.operators.invoices import invoice_net, invoice_totals, line_groups, revenue_invoices
+from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.sales import issued_sector_sales
 from salestally.operators.targets import monthly_targets
@@ -47,7 +47,8 @@ def next_year_target_proposal(
     tables = SourceTables(spark, source_dir)
     past = Period(Period.year(year - HISTORY_YEARS).first, Period.year(year - 1).last)
     planned = _past_targets(tables, past)
-    expected = checkpoint(project_year(checkpoint(_history(_past_results(tables, past), planned, year)), year, holidays))
+    history = checkpoint(_history(_past_results(tables, past), planned, year))
+    expected = checkpoint(project_year(history, year, holidays))
     units = expected.select(*_UNIT, "month", "learned_from", cents(F.col("amount") * (1 + stretch)).alias("target"))
     total = (
         units.where((F.col("kind") == "sector") & (F.col("learned_from") == "results"))
@@ -119,14 +120,9 @@ def _history(results: DataFrame, planned: DataFrame, year: int) -> DataFrame:
 
 def _past_results(tables: Tables, period: Period) -> DataFrame:
     """Monthly sector sales and branch revenue. Incomplete line groups are passed over, not left to blank a month."""
-    invoices = revenue_invoices(tables).where(period.contains("issue_date"))
-    revenue = (
-        invoice_totals(invoice_net(line_groups(tables)), invoices, F.sum("net").alias("net"))
-        .groupBy(month_of("issue_date").alias("month"), "branch_id")
-        .agg(F.sum("net").alias("net"))
-    )
+    revenue = net_revenue(in_invoice_period(tables, period), "month", F.sum)
     sales = issued_sector_sales(tables, ["month"], period)
-    return _as_units(sales, "sector", "sales").unionByName(_as_units(revenue, "branch", "net"))
+    return _as_units(sales, "sector", "sales").unionByName(_as_units(revenue, "branch", "net_revenue"))
 
 
 def _past_targets(tables: Tables, period: Period) -> DataFrame:

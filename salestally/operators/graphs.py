@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,8 +10,8 @@ from pyspark.sql import functions as F
 from salestally.operators.joins import salted_join
 from salestally.session import checkpoint
 
-# Up to this many kinds of move, the equations are few enough to solve directly.
-DIRECT_SOLVE_MOVES = 2000
+# Up to this many states, the equations are few enough to collect and solve directly.
+DIRECT_SOLVE_STATES = 1000
 ODDS_TOLERANCE = 1e-12
 
 
@@ -26,52 +24,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps that grows only with the logarithm of its length.
     """
     edges = checkpoint(edges.distinct())
-    idle_steps = 0
-    for step in cycle((_small_star, _large_star)):
-        lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-        stepped = checkpoint(step(edges, lowest).groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))
+    while True:
+        # The small-star step changes nothing unless a node has several smaller neighbours.
+        forked = not edges.groupBy("node").count().where(F.col("count") > 1).isEmpty()
+        if forked:
+            edges = checkpoint(_small_star(edges))
+        stepped = checkpoint(_large_star(edges))
         edges = stepped.drop("moved")
-        idle_steps = idle_steps + 1 if stepped.where("moved").isEmpty() else 0
-        if idle_steps == 2:
-            break
-    return edges
+        if not forked and stepped.where("moved").isEmpty():
+            return edges
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Point each edge at the lowest neighbour of its smaller end."""
-    joined = salted_join(edges, lowest.withColumnRenamed("node", "root"), ["root"], "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved"))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge at the lowest neighbour of its smaller end, and say whether that ``moved`` it."""
+    return (
+        salted_join(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
+        .groupBy("node", F.coalesce("lowest", "root").alias("root"))
+        .agg(F.bool_or(F.isnotnull("lowest")).alias("moved"))
+    )
 
 
-def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its lowest neighbour, and tie its other smaller neighbours to that one."""
-    moved = F.col("root") != F.col("lowest")
-    node = F.when(moved, F.col("root")).otherwise(F.col("node"))
-    joined = salted_join(edges, lowest, ["node"])
-    return joined.select(node.alias("node"), F.col("lowest").alias("root"), moved.alias("moved"))
+    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    joined = salted_join(edges, _lowest_neighbours(edges), ["node"])
+    return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def absorption_odds(moves: DataFrame, goal: str, direct_solve_moves: int = DIRECT_SOLVE_MOVES) -> DataFrame:
+def absorption_odds(moves: DataFrame, goal: str, direct_solve_states: int = DIRECT_SOLVE_STATES) -> DataFrame:
     """For each ``state`` of a Markov chain, the ``odds`` of ever reaching ``goal``.
 
     ``moves`` has one row per ``state`` and ``next`` state with its ``count``. A walk ends at any
-    state that has no moves of its own, as the goal must not. A small chain is solved directly;
-    a larger one stays on the cluster and is iterated to its fixed point.
+    state without moves of its own; the goal must be one, and some end must be reachable from
+    everywhere. A small chain is solved directly, a larger one is iterated on the cluster.
     """
     # Staying in place delays the outcome without changing it.
     leaving = checkpoint(moves.where(~F.col("state").eqNullSafe(F.col("next"))))
-    few = leaving.take(direct_solve_moves + 1)
-    if len(few) > direct_solve_moves:
-        return _iterate_odds(leaving, goal)
-    places = {state: place for place, state in enumerate(sorted({move.state for move in few}))}
+    states = leaving.select(F.explode(F.array("state", "next"))).distinct().count()
+    return _solve_odds(leaving, goal) if states <= direct_solve_states else _iterate_odds(leaving, goal)
+
+
+def _solve_odds(moves: DataFrame, goal: str) -> DataFrame:
+    counts = moves.select("state", "next", "count").collect()
+    places = {state: place for place, state in enumerate(sorted({state for state, _, _ in counts}))}
     balance, wins = np.zeros((len(places), len(places))), np.zeros(len(places))
-    for move in few:
-        here = places[move.state]
-        balance[here, here] += move["count"]
-        if move.next in places:
-            balance[here, places[move.next]] -= move["count"]
-        elif move.next == goal:
-            wins[here] += move["count"]
+    for state, following, count in counts:
+        here = places[state]
+        balance[here, here] += count
+        if following in places:
+            balance[here, places[following]] -= count
+        elif following == goal:
+            wins[here] += count
     solved = pa.table({"state": pa.array(list(places), pa.string()), "odds": np.linalg.solve(balance, wins).clip(0, 1)})
     return moves.sparkSession.createDataFrame(solved)
 
@@ -80,9 +87,8 @@ def _iterate_odds(moves: DataFrame, goal: str) -> DataFrame:
     """Raise a lower bound and lower an upper bound on the odds, step by step, until they meet."""
     bounds = moves.select("state", F.lit(0.0).alias("odds"), F.lit(1.0).alias("at_most")).distinct()
     final = F.col("next").eqNullSafe(goal).cast("double")
-    means = [
-        (F.sum(F.coalesce(bound, final) * F.col("count")) / F.sum("count")).alias(bound) for bound in ("odds", "at_most")
-    ]
+    count = F.col("count")
+    means = [(F.sum(F.coalesce(bound, final) * count) / F.sum(count)).alias(bound) for bound in ("odds", "at_most")]
     while not bounds.where(F.col("at_most") - F.col("odds") > ODDS_TOLERANCE).isEmpty():
         ahead = salted_join(moves, bounds.withColumnRenamed("state", "next"), ["next"], "left")
         bounds = checkpoint(ahead.groupBy("state").agg(*means))

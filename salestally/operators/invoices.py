@@ -9,6 +9,7 @@ and the invoice then picks the case that applies.
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.dates import month_of
 from salestally.functions.money import cents, exact, line_amount, strict_sum
-from salestally.operators.joins import narrow
+from salestally.operators.joins import narrow, salted_join
 from salestally.operators.sales import sale_lines
 from salestally.periods import Period
 from salestally.sources.tables import Tables
@@ -54,9 +55,11 @@ def line_groups(tables: Tables) -> DataFrame:
     )
 
 
-def with_invoices(rows: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Keep the case of ``posted`` that each invoice calls for, and add its customer and date."""
-    return rows.join(invoices, [*INVOICE_KEY, "posted"]).drop("posted")
+def invoice_groups(tables: Tables) -> DataFrame:
+    """The line groups that count, each with its invoice's customer and date. A huge invoice is salted."""
+    invoices = revenue_invoices(tables).withColumnRenamed("posted", "invoice_posted")
+    groups = salted_join(line_groups(tables), invoices, INVOICE_KEY, origin=tables["invoice_lines"])
+    return groups.where(F.col("posted") == F.col("invoice_posted")).drop("posted", "invoice_posted")
 
 
 def tax_total(tax: str) -> Column:
@@ -72,17 +75,22 @@ def invoice_net(groups: DataFrame) -> DataFrame:
     return groups.withColumns({"goods": goods, "gross": gross, "net": cents(gross - icms - pis - cofins)})
 
 
-def invoice_totals(groups: DataFrame, invoices: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate groups to one row per invoice, with the invoice's customer and date."""
-    return with_invoices(groups.groupBy(*INVOICE_KEY, "posted").agg(*measures), invoices)
+def invoice_totals(tables: Tables, *measures: Column) -> DataFrame:
+    """Aggregates over the groups of each invoice that counts, with the invoice's customer and date."""
+    keys = [*INVOICE_KEY, "posted"]
+    totals = invoice_net(line_groups(tables)).groupBy(*keys).agg(*measures)
+    return totals.join(revenue_invoices(tables), keys).drop("posted")
 
 
-def net_revenue(tables: Tables, grain: str) -> DataFrame:
-    """``net_revenue`` per branch and ``day`` or ``month``; one group with a missing amount blanks it."""
-    invoices = revenue_invoices(tables).where(F.col("issue_date").isNotNull())
+def net_revenue(tables: Tables, grain: str, total: Callable[[str], Column] = strict_sum) -> DataFrame:
+    """``net_revenue`` per branch and ``day`` or ``month``.
+
+    One group with a missing amount blanks it, unless ``total`` is a plain sum.
+    """
     return (
-        invoice_totals(invoice_net(line_groups(tables)), invoices, strict_sum("net").alias("net"))
+        invoice_totals(tables, total("net").alias("net"))
+        .where(F.col("issue_date").isNotNull())
         .withColumns({"day": F.col("issue_date"), "month": month_of("issue_date")})
         .groupBy(grain, "branch_id")
-        .agg(cents(strict_sum("net")).alias("net_revenue"))
+        .agg(cents(total("net")).alias("net_revenue"))
     )

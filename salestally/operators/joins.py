@@ -60,15 +60,18 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks.
 
     It is for rows that cannot be aggregated first. Only the lookup rows of hot keys are
-    replicated, and the result is that of the plain join.
+    replicated, and the result is that of the plain join. If ``rows`` are costly to compute, the
+    hot keys can be looked for in the ``origin`` that they are computed from.
     """
     if [rows.schema[key].dataType for key in keys] != [lookup.schema[key].dataType for key in keys]:
         raise TypeError(f"Both sides of a salted join must have the same types for {', '.join(keys)}.")
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if origin is None else origin, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(is_hot, SALTS).otherwise(1)

@@ -40,6 +40,8 @@ def with_preceding(
     return (
         sliced.withColumn("_is_seed", F.lit(False))
         .unionByName(seeds, allowMissingColumns=True)
+        # Hashing the range numbers would give some tasks several ranges and others none.
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
         .withColumns(over_earlier_rows(Window.partitionBy(*keys, "_slice").orderBy(F.desc("_is_seed"), *order)))
         .where(~F.col("_is_seed"))
         .drop("_slice", "_is_seed")

@@ -27,7 +27,8 @@ def import_events(
 ) -> DataFrame:
     """The import events that name an order, with the note reduced to its ``external_ref``."""
     imports = events.where((F.col("event_code") == code) & F.col("order_ref").isNotNull())
-    return imports.select("order_ref", slice_text("note", first, last).alias("external_ref"), "event_date", "recorded_at")
+    external_ref = slice_text("note", first, last).alias("external_ref")
+    return imports.select("order_ref", external_ref, "event_date", "recorded_at")
 
 
 def routed_events(events: DataFrame, routes: DataFrame) -> DataFrame:

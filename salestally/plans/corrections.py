@@ -11,16 +11,7 @@ from salestally.functions.dates import day_of
 from salestally.functions.money import cents, divide, exact, or_zero
 from salestally.functions.rules import first_reason
 from salestally.functions.text import strip_commas
-from salestally.operators.invoices import (
-    INVOICE_KEY,
-    TAXES,
-    invoice_net,
-    invoice_totals,
-    line_groups,
-    revenue_invoices,
-    tax_total,
-    with_invoices,
-)
+from salestally.operators.invoices import INVOICE_KEY, TAXES, invoice_groups, invoice_net, invoice_totals, tax_total
 from salestally.operators.joins import join_null_safe, salted_join
 from salestally.operators.sales import (
     ADDRESS_KEY,
@@ -45,8 +36,7 @@ def blanked_revenue_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = SourceTables(spark, source_dir)
     blank = F.col("net").isNull()
     totals = invoice_totals(
-        invoice_net(line_groups(tables)),
-        revenue_invoices(tables),
+        tables,
         F.count_if(blank).alias("blank_groups"),
         F.sum(F.when(blank, F.col("line_count"))).alias("blank_lines"),
         cents(or_zero(F.sum("net"))).alias("known_net"),
@@ -59,8 +49,8 @@ def blanked_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unpriced orders that blank a sector's totals, because nothing else was sold there on their day."""
     tables = SourceTables(spark, source_dir)
     sectors = address_sectors(tables)
-    orders = order_sales(tables, keep_unpriced=True).select("order_id", *ADDRESS_KEY, "issue_date", "settle_date", "amount")
-    sales = by_date_basis(checkpoint(orders))
+    orders = order_sales(tables, keep_unpriced=True)
+    sales = by_date_basis(checkpoint(orders.select("order_id", *ADDRESS_KEY, "issue_date", "settle_date", "amount")))
     keys = ["day", "sector", "basis"]
     blank_days = sector_totals(sales, sectors, ["day", "basis"]).where(F.col("sales").isNull())
     unpriced = salted_join(sales.where(F.col("amount").isNull()), sectors, ADDRESS_KEY)
@@ -92,7 +82,7 @@ def invoice_tax_outliers(spark: SparkSession, source_dir: str, tolerance: Decima
     A group is off if its tax differs from that by more than a cent a line plus ``tolerance`` of its goods.
     """
     tables = SourceTables(spark, source_dir)
-    groups = invoice_net(with_invoices(line_groups(tables), revenue_invoices(tables))).where(F.col("goods") > 0)
+    groups = invoice_net(invoice_groups(tables)).where(F.col("goods") > 0)
     identity = [*INVOICE_KEY, "fiscal_code", "line_count", "goods"]
     charges = (
         checkpoint(groups.select(*identity, *(tax_total(tax).alias(tax) for tax in TAXES)))
@@ -109,7 +99,11 @@ def invoice_tax_outliers(spark: SparkSession, source_dir: str, tolerance: Decima
         .withColumn("expected", cents(F.col("goods") * F.col("rate")))
         .where(F.abs(F.col("charged") - F.col("expected")) > allowance)
         .groupBy(*INVOICE_KEY, "tax")
-        .agg(F.sum("line_count").alias("line_count"), *(cents(F.sum(name)).alias(name) for name in ("charged", "expected")))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            cents(F.sum("charged")).alias("charged"),
+            cents(F.sum("expected")).alias("expected"),
+        )
     )
 
 
@@ -128,7 +122,10 @@ def missed_feed_events(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.min(day_of("recorded_at")).alias("entered_on"))
         .join(routes.withColumn("is_routed", F.lit(True)), "order_ref", "left")
         .groupBy(order_id, "external_ref", "event_date")
-        .agg(F.min("entered_on").alias("entered_on"), F.min(F.when(F.col("is_routed"), F.col("entered_on"))).alias("seen_on"))
+        .agg(
+            F.min("entered_on").alias("entered_on"),
+            F.min(F.when(F.col("is_routed"), F.col("entered_on"))).alias("seen_on"),
+        )
     )
     reason = first_reason(
         {

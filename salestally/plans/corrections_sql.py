@@ -38,7 +38,9 @@ charges AS (
     FROM (SELECT *, unnest(['icms', 'pis', 'cofins']) AS tax, unnest([icms_sum, pis_sum, cofins_sum]) AS charge
           FROM line_groups WHERE goods > 0)
     WHERE charge IS NOT NULL),
-usual AS (SELECT branch_id, fiscal_code, tax, list(rate ORDER BY rate)[(count(*) + 1) // 2] AS rate FROM charges GROUP BY ALL),
+usual AS (
+    SELECT branch_id, fiscal_code, tax, list(rate ORDER BY rate)[(count(*) + 1) // 2] AS rate
+    FROM charges GROUP BY ALL),
 compared AS (SELECT *, {cents("goods * usual.rate")} AS due FROM charges JOIN usual USING (branch_id, fiscal_code, tax))
 SELECT branch_id, invoice_id, tax, CAST(sum(line_count) AS BIGINT) AS line_count,
        {cents("sum(charge)")} AS charged, {cents("sum(due)")} AS expected
@@ -48,7 +50,8 @@ FROM compared WHERE abs(charge - due) > 0.01 * line_count + 0.002 * goods GROUP
 MISSED_FEED_EVENTS = """
 WITH imports AS (
     SELECT replace(order_ref, ',', '') AS order_id, substr(note, 24, 8) AS external_ref, event_date,
-           CAST(recorded_at AS DATE) AS entered, coalesce(order_ref IN (SELECT order_ref FROM order_routes), false) AS routed
+           CAST(recorded_at AS DATE) AS entered,
+           coalesce(order_ref IN (SELECT order_ref FROM order_routes), false) AS routed
     FROM tracking_events
     WHERE event_code = '1810' AND order_id IN (SELECT replace(order_ref, ',', '') FROM order_routes))
 SELECT order_id, external_ref, event_date, min(entered) AS entered_on,

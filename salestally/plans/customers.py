@@ -36,7 +36,8 @@ def top_customers_by_sector(spark: SparkSession, source_dir: str, places: int =
 
 def customer_abc_classes(spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR) -> DataFrame:
     """Rank all customers by a year's sales and class them A, B or C by their cumulative share."""
-    sales = checkpoint(customer_sales(SourceTables(spark, source_dir), Period.year(year)).select("customer_id", "sales"))
+    tables = SourceTables(spark, source_dir)
+    sales = checkpoint(customer_sales(tables, Period.year(year)).select("customer_id", "sales"))
     total = sales.agg(F.sum("sales")).scalar()
     larger = {"customers_above": (F.sum, F.lit(1)), "sales_above": (F.sum, F.col("sales"))}
     above = or_zero("sales_above")

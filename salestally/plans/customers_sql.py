@@ -25,7 +25,8 @@ FROM ranked
 CUSTOMER_GROWTH_BRIDGE = f"""
 WITH {SALES},
 compared AS (
-    SELECT sector, customer_id, sum(amount) FILTER (year(day) = 2024) AS now, sum(amount) FILTER (year(day) = 2023) AS was
+    SELECT sector, customer_id, sum(amount) FILTER (year(day) = 2024) AS now,
+           sum(amount) FILTER (year(day) = 2023) AS was
     FROM issued WHERE day BETWEEN '2024-05-01' AND '2024-05-22' OR day BETWEEN '2023-05-01' AND '2023-05-22'
     GROUP BY ALL)
 SELECT sector,

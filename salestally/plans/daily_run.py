@@ -57,12 +57,12 @@ def daily_reporting_run(
     tables.check_schemas(UNNEEDED_COLUMNS)
     output = Folder(spark, output_folder(spark, output_dir))
 
-    whole_table = F.lit(True)
+    all_rows = F.lit(True)
     jobs: dict[TableLayout, Callable[[Table], Table]] = {
         SECTOR_SCORECARD: lambda table: table.upsert(sector_indicators(tables, run_date, holidays)),
         BRANCH_SCORECARD: lambda table: table.upsert(branch_indicators(tables, run_date, holidays)),
-        YTD_REPORT: lambda table: table.upsert(ytd_report(spark, source_dir, ytd_first_day, ytd_last_day), whole_table),
-        CUMULATIVE_TARGETS: lambda table: table.upsert(cumulative_targets(spark, source_dir, ytd_last_day), whole_table),
+        YTD_REPORT: lambda table: table.upsert(ytd_report(spark, source_dir, ytd_first_day, ytd_last_day), all_rows),
+        CUMULATIVE_TARGETS: lambda table: table.upsert(cumulative_targets(spark, source_dir, ytd_last_day), all_rows),
         TRACKING_FEED: lambda table: table.insert_ignore(recent_imports(tables, feed_run_date)),
     }
     dates = (run_date, ytd_first_day, ytd_last_day, feed_run_date)

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from salestally import defaults
 from salestally.functions.dates import Holidays, date_spine, month_of, shift_years
 from salestally.functions.money import exact
-from salestally.operators.invoices import (
-    GROUP_KEY,
-    in_invoice_period,
-    invoice_net,
-    line_groups,
-    revenue_invoices,
-    with_invoices,
-)
+from salestally.operators.invoices import GROUP_KEY, in_invoice_period, invoice_groups, invoice_net
 from salestally.operators.joins import salted_join
 from salestally.operators.reports import with_working_days
 from salestally.operators.sales import ADDRESS_KEY, address_sectors, daily_sales, sales_by_date_basis
@@ -43,7 +36,7 @@ def sector_order_extract(spark: SparkSession, source_dir: str, run_date: DateLik
 def invoice_net_extract(spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE) -> DataFrame:
     """Goods, freight, gross and net revenue of the month so far, per group of like invoice lines."""
     tables = in_invoice_period(SourceTables(spark, source_dir), Period.month_to_date(run_date))
-    groups = invoice_net(with_invoices(line_groups(tables), revenue_invoices(tables)))
+    groups = invoice_net(invoice_groups(tables))
     return groups.select(*GROUP_KEY, "customer_id", "issue_date", "goods", "freight", "gross", "net")
 
 

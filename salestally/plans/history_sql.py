@@ -19,7 +19,8 @@ totals AS (
 SELECT s.month, s.sector, s.basis, s.sales, target, {ratio("s.sales", "target")} AS attainment,
        p.sales AS last_year, {ratio("s.sales - p.sales", "p.sales")} AS growth
 FROM totals s
-LEFT JOIN totals p ON p.month = s.month - INTERVAL 1 YEAR AND p.sector IS NOT DISTINCT FROM s.sector AND p.basis = s.basis
+LEFT JOIN totals p
+    ON p.month = s.month - INTERVAL 1 YEAR AND p.sector IS NOT DISTINCT FROM s.sector AND p.basis = s.basis
 LEFT JOIN targets t ON t.month = s.month AND t.sector IS NOT DISTINCT FROM s.sector
 WHERE year(s.month) = 2024
 """

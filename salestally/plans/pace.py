@@ -156,7 +156,8 @@ def target_shortfall_carryover(spark: SparkSession, source_dir: str, year: int =
 
 
 def _positive_targets(tables: Tables, *periods: Period) -> DataFrame:
-    return monthly_targets(tables["sector_targets"], "sector", *periods).where((F.col("target") > 0) & ~is_grand_total())
+    targets = monthly_targets(tables["sector_targets"], "sector", *periods)
+    return targets.where((F.col("target") > 0) & ~is_grand_total())
 
 
 def _month_to_date(targets: DataFrame, daily: DataFrame, holidays: Holidays) -> DataFrame:

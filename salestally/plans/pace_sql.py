@@ -33,7 +33,7 @@ standing AS (
     SELECT day, p.branch_id, elapsed, working, target,
            CASE WHEN count(net) = count(issue_date) THEN {cents("coalesce(sum(net), 0)")} END AS net_revenue
     FROM calendar JOIN branch_plan p USING (month)
-    LEFT JOIN line_groups g ON g.branch_id = p.branch_id AND date_trunc('month', issue_date) = month AND issue_date <= day
+    LEFT JOIN line_groups g ON g.branch_id = p.branch_id AND issue_date BETWEEN month AND day
     WHERE target <> 0 AND p.branch_id <> 1 GROUP BY ALL)
 SELECT day, branch_id, net_revenue, target, {ratio("net_revenue", "target")} AS attainment,
        {ratio("elapsed", "working")} AS expected,

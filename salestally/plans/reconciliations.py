@@ -11,15 +11,7 @@ from salestally import defaults
 from salestally.functions import rules
 from salestally.functions.dates import day_of, month_of
 from salestally.functions.money import cents, exact, is_priced, line_amount, or_zero, ratio
-from salestally.operators.invoices import (
-    INVOICE_KEY,
-    TAXES,
-    invoice_net,
-    invoice_totals,
-    line_groups,
-    revenue_invoices,
-    tax_total,
-)
+from salestally.operators.invoices import INVOICE_KEY, TAXES, invoice_totals, tax_total
 from salestally.operators.sales import (
     ADDRESS_KEY,
     address_sectors,
@@ -103,14 +95,14 @@ def ordered_vs_invoiced(spark: SparkSession, source_dir: str, tolerance: Decimal
 
 def branch_tax_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each branch's month from goods and freight through the three taxes to net, over the complete line groups."""
-    tables = SourceTables(spark, source_dir)
-    groups = invoice_net(line_groups(tables)).where(F.col("net").isNotNull())
-    sums = [cents(F.sum(step)).alias(step) for step in ("goods", "freight", *TAXES, "net")]
-    dated = revenue_invoices(tables).where(F.col("issue_date").isNotNull())
+    parts = {"goods": F.col("goods"), "freight": F.col("freight"), **{tax: tax_total(tax) for tax in TAXES}}
+    steps = {**parts, "net": F.col("net")}
+    complete = (F.sum(F.when(F.isnotnull("net"), amount)).alias(step) for step, amount in steps.items())
     gross = F.col("goods") + F.col("freight")
     return (
-        invoice_totals(groups.withColumns({tax: tax_total(tax) for tax in TAXES}), dated, *sums)
+        invoice_totals(SourceTables(spark, source_dir), *complete)
+        .dropna(subset=["net", "issue_date"])
         .groupBy(month_of("issue_date").alias("month"), "branch_id")
-        .agg(*sums)
+        .agg(*(cents(F.sum(step)).alias(step) for step in steps))
         .withColumn("tax_share", ratio(gross - F.col("net"), gross))
     )

@@ -71,12 +71,11 @@ def settlement_working_days(
 
     The percentiles are exact. They come from a histogram of waits, not from sorting the orders.
     """
-    orders = SourceTables(spark, source_dir)["sales_orders"].where(
-        rules.is_valid_order() & Period.year(year).contains("issue_date") & (F.col("settle_date") >= F.col("issue_date"))
-    )
+    orders = SourceTables(spark, source_dir)["sales_orders"].where(rules.is_valid_order())
     keys = ["month", "fin_flag"]
     histogram = (
-        orders.groupBy("fin_flag", "issue_date", "settle_date")
+        orders.where(Period.year(year).contains("issue_date") & (F.col("settle_date") >= F.col("issue_date")))
+        .groupBy("fin_flag", "issue_date", "settle_date")
         .count()
         .withColumn("month", month_of("issue_date"))
         .withColumn("wait", working_days_between("issue_date", "settle_date", holidays))

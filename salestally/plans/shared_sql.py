@@ -67,7 +67,9 @@ issued AS (SELECT * FROM dated WHERE basis = 'EMISSAO' AND amount IS NOT NULL)""
 # sold: sale lines with their sector; dated: those under each basis; daily: their sums;
 # issued: the priced ones by issue date.
 SALES = _sales("SELECT * FROM billing")
-YTD_SALES = _sales("SELECT DISTINCT billing.* FROM billing JOIN customers USING (customer_id) WHERE customer_flag = 'S'")
+YTD_SALES = _sales(
+    "SELECT DISTINCT billing.* FROM billing JOIN customers USING (customer_id) WHERE customer_flag = 'S'"
+)
 
 SECTOR_TARGETS = f"""
 targets AS (

@@ -67,9 +67,9 @@ def restate_order_counts(
 ) -> DataFrame:
     """Recount one month and basis from the valid orders, dropping its stale rows and keeping all others."""
     period = Period.between(month, month).whole_months()
-    orders = SourceTables(spark, source_dir)["sales_orders"].where(rules.is_valid_order() & period.contains(BASES[basis]))
+    orders = SourceTables(spark, source_dir)["sales_orders"].where(rules.is_valid_order())
     scope = (F.col("month") == period.first) & (F.col("basis") == basis)
-    batch = customer_order_counts(orders, batch_no).where(scope)
+    batch = customer_order_counts(orders.where(period.contains(BASES[basis])), batch_no).where(scope)
     return CUSTOMER_ORDER_COUNTS.at(spark, output_dir).upsert(batch, scope).read()
 
 

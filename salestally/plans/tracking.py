@@ -117,5 +117,6 @@ def tracking_dispatch_odds(spark: SparkSession, source_dir: str) -> DataFrame:
         counts.groupBy("state")
         .agg(F.sum("count").alias("event_count"))
         .join(odds, "state", "left")
-        .select(F.col("state").alias("event_code"), "event_count", F.coalesce("odds", dispatched).alias("dispatch_odds"))
+        .withColumn("dispatch_odds", F.coalesce("odds", dispatched))
+        .select(F.col("state").alias("event_code"), "event_count", "dispatch_odds")
     )

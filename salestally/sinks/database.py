@@ -97,8 +97,8 @@ class DatabaseTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        with transaction(self._spark, self._database) as open_transaction:
-            return open_transaction.has_table(self.layout.name)
+        with transaction(self._spark, self._database) as work:
+            return work.has_table(self.layout.name)
 
     def read(self) -> DataFrame:
         """The table's rows; none if it is absent."""
@@ -121,25 +121,25 @@ class DatabaseTable:
     def _apply(self, batch: DataFrame, *, overwrite: bool) -> DatabaseTable:
         rows, touched = self.layout.check_batch(batch)
         if touched:
-            with self._staged(rows) as staging, transaction(self._spark, self._database) as open_transaction:
-                self._merge(open_transaction, staging, overwrite=overwrite)
+            with self._staged(rows) as staging, transaction(self._spark, self._database) as work:
+                self._merge(work, staging, overwrite=overwrite)
         return self
 
-    def _merge(self, open_transaction: Transaction, staging: str, *, overwrite: bool) -> None:
+    def _merge(self, work: Transaction, staging: str, *, overwrite: bool) -> None:
         table = self.layout.name
-        names = [open_transaction.quote(column.name) for column in self._schema]
-        if not open_transaction.has_table(table):
+        names = [work.quote(column.name) for column in self._schema]
+        if not work.has_table(table):
             columns = ", ".join(f"{name} {_sql_type(column)}" for name, column in zip(names, self._schema))
             options = _LABEL_COLLATION if self._database.url.startswith(("jdbc:mariadb", "jdbc:mysql")) else ""
-            open_transaction.execute(f"CREATE TABLE {table} (ROW_KEY CHAR(64) NOT NULL PRIMARY KEY, {columns}){options}")
+            work.execute(f"CREATE TABLE {table} (ROW_KEY CHAR(64) NOT NULL PRIMARY KEY, {columns}){options}")
         if overwrite:
-            open_transaction.execute(f"DELETE FROM {table} WHERE ROW_KEY IN (SELECT ROW_KEY FROM {staging})")
+            work.execute(f"DELETE FROM {table} WHERE ROW_KEY IN (SELECT ROW_KEY FROM {staging})")
         values = [
             f"CASE WHEN SET{place} = 1 THEN VAL{place} END" if _is_text(column) else f"VAL{place}"
             for place, column in enumerate(self._schema)
         ]
         # A task that is retried after its executor was lost may have staged its rows twice.
-        open_transaction.execute(
+        work.execute(
             f"INSERT INTO {table} (ROW_KEY, {', '.join(names)}) "
             f"SELECT DISTINCT ROW_KEY, {', '.join(values)} FROM {staging} staged "
             f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE kept.ROW_KEY = staged.ROW_KEY)"
@@ -172,8 +172,8 @@ class DatabaseTable:
             self._execute(f"DROP TABLE {staging}")
 
     def _execute(self, sql: str) -> None:
-        with transaction(self._spark, self._database) as open_transaction:
-            open_transaction.execute(sql)
+        with transaction(self._spark, self._database) as work:
+            work.execute(sql)
 
 
 def _is_text(column: StructField) -> bool:

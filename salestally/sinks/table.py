@@ -12,6 +12,8 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from salestally.sinks.partitions import Partitioning, unpartitioned
 # A partition that appends have spread over this many folders is rewritten into one.
 COMPACT_AT_FOLDERS = 64
 SHARES_PER_PARTITION = 8
+MAX_PUSHED_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -109,9 +112,20 @@ class Table:
         """The table's rows as dashboards see them, with the labels under their stored collation."""
         return self._collate_labels(self.read())
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that ``rows`` fall into."""
-        return self._scan(self.current(), self._partitions_of(rows))
+    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
+        """At least the stored rows that agree with one of ``rows`` in partition and in a non-null column.
+
+        The column's range in each partition is pushed to the scan, which then skips the files of
+        older batches if the column grows with time.
+        """
+        ends = (end(column).cast("string") for end in (F.min, F.max))
+        spans = rows.groupBy(self.layout.partition()).agg(*ends).collect()
+        stored = self._scan(self.current(), [name for name, _, _ in spans])
+        if not 0 < len(spans) <= MAX_PUSHED_RANGES:
+            return stored
+        kind = stored.schema[column].dataType
+        ranges = (F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in spans)
+        return stored.where(reduce(or_, ranges))
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""

@@ -58,11 +58,10 @@ class SourceTables(Mapping[str, DataFrame]):
                 problems.append(f"{name} is missing")
                 continue
             found = dict(self._spark.read.parquet(f"{self._folder.path}/{name}.parquet").dtypes)
-            problems += [
-                f"{name}.{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-                for field in StructType.fromDDL(schema)
-                if field.name not in unneeded and found.get(field.name) != field.dataType.simpleString()
-            ]
+            for field in StructType.fromDDL(schema):
+                declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+                if field.name not in unneeded and actual != declared:
+                    problems.append(f"{name}.{field.name} should be {declared} but is {actual}")
         if problems:
             raise SchemaError("; ".join(problems))
 

@@ -21,6 +21,7 @@ def read_target_files(spark: SparkSession, targets_dir: str, kind: str) -> DataF
 def write_target_files(targets: DataFrame, targets_dir: str, kind: str) -> None:
     """Save targets of a kind that the folder does not hold yet. Undated rows get a file of their own."""
     year = F.coalesce(F.year("target_date").cast("string"), F.lit("undated"))
-    columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SOURCE_SCHEMAS[f"{kind}_targets"]))
+    schema = StructType.fromDDL(SOURCE_SCHEMAS[f"{kind}_targets"])
+    columns = (F.col(field.name).cast(field.dataType) for field in schema)
     by_year = targets.select(*columns, year.alias("year")).repartition("year")
     by_year.write.partitionBy("year").parquet(f"{targets_dir}/{kind}")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, line_amount, or_zero
-from salestally.operators.invoices import GROUP_KEY, invoice_net, line_groups, revenue_invoices, with_invoices
+from salestally.operators.invoices import GROUP_KEY, invoice_groups, invoice_net
 from salestally.operators.joins import join_null_safe, narrow
 from salestally.operators.sales import address_sectors, sale_lines, sales_by_date_basis, sector_totals
 from salestally.operators.targets import with_targets
 from salestally.session import checkpoint
-from salestally.sinks.partitions import by_id_block, by_month
+from salestally.sinks.partitions import by_id_block
 from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables
 from salestally.streaming.inbox import Inbox
@@ -39,7 +39,7 @@ GROUP_PARTS = TableLayout(
     "branch_id bigint, invoice_id bigint, fiscal_code string, book_value decimal(18,2), icms decimal(18,2), "
     "pis decimal(18,2), cofins decimal(18,2), issue_date date, line_count bigint, amount decimal(38,6), "
     "freight decimal(18,2)",
-    partitioning=by_month("issue_date"),
+    partitioning=by_id_block("invoice_id"),
 )
 # An order is matched once it has a header and a line. Until then its row waits for the other side.
 ORDER_MATCHES = TableLayout(
@@ -68,8 +68,9 @@ def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox,
             rounded = with_targets(sales, tables["sector_targets"], "sector").withColumn("sales", cents("exact_sales"))
             return rounded.withColumn("attainment", attainment("sales", "target"))
 
-        arrived = sector_totals(sales_by_date_basis(tables), address_sectors(tables), ["month", "basis"])
-        report.accumulate(arrived.select(*LIVE_ATTAINMENT.keys, F.col("sales").alias("exact_sales")), batch_no, combined)
+        totals = sector_totals(sales_by_date_basis(tables), address_sectors(tables), ["month", "basis"])
+        arrived = totals.select(*LIVE_ATTAINMENT.keys, F.col("sales").alias("exact_sales"))
+        report.accumulate(arrived, batch_no, combined)
 
     inbox.consume(inbox.read(spark, "order_lines"), output_dir, LIVE_ATTAINMENT.name, apply)
     return report.read().drop("exact_sales")
@@ -85,11 +86,13 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
     parts = GROUP_PARTS.at(spark, output_dir)
 
     def apply(lines: DataFrame, batch_no: int) -> None:
-        tables = ChainMap({"invoice_lines": lines}, SourceTables(spark, source_dir))
-        dated = narrow(revenue_invoices(tables).dropna(subset="issue_date"), lines, "invoice_id", "branch_id")
-        arrived = checkpoint(GROUP_PARTS.conform(with_invoices(line_groups(tables), dated)))
+        static = SourceTables(spark, source_dir)
+        dated = narrow(static["invoices"].dropna(subset="issue_date"), lines, "invoice_id", "branch_id")
+        tables = ChainMap({"invoice_lines": lines, "invoices": dated}, static)
+        arrived = checkpoint(GROUP_PARTS.conform(invoice_groups(tables)))
+        changes = _group_changes(parts.read_near(arrived, "invoice_id"), arrived)
         # The report goes first: its change can only be worked out while the parts lack this batch.
-        report.accumulate(_daily_revenue(_group_changes(parts.read_near(arrived), arrived)), batch_no, _daily_revenue)
+        report.accumulate(_daily_revenue(changes), batch_no, _daily_revenue)
         parts.append(arrived, batch_no)
 
     inbox.consume(inbox.read(spark, "invoice_lines"), output_dir, LIVE_NET_REVENUE.name, apply)

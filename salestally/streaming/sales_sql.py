@@ -14,7 +14,8 @@ from salestally.plans.shared_sql import (
 
 MONTHLY_SECTOR_ATTAINMENT = f"""
 WITH {SALES}, {SECTOR_TARGETS},
-months AS (SELECT month, sector, basis, {cents("sum(amount)")} AS sales FROM dated WHERE amount IS NOT NULL GROUP BY ALL)
+months AS (
+    SELECT month, sector, basis, {cents("sum(amount)")} AS sales FROM dated WHERE amount IS NOT NULL GROUP BY ALL)
 SELECT m.*, target, {ratio("sales", "target")} AS attainment
 FROM months m LEFT JOIN targets t ON m.month = t.month AND m.sector IS NOT DISTINCT FROM t.sector
 """

@@ -74,7 +74,7 @@ def stream_tracking_throughput(spark: SparkSession, inbox: Inbox, output_dir: st
     seen = SEEN_EVENTS.at(spark, output_dir)
 
     def apply(events: DataFrame, batch_no: int) -> None:
-        known = seen.read_near(events).withColumn("is_known", F.lit(True))
+        known = seen.read_near(events, "recorded_at").withColumn("is_known", F.lit(True))
         arrived = checkpoint(join_null_safe(events.groupBy(*events.columns).count(), known, events.columns, "left"))
         is_new = F.isnull("is_known")
         is_late = F.datediff(day_of("recorded_at"), "event_date") > LOOKBACK_DAYS

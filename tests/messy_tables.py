@@ -55,8 +55,8 @@ def messy_tables(seed):
     def order(number):
         issued = maybe(day())
         settled = maybe((issued or day()) + timedelta(pick([-2, 0, 1, 3, 10, 30, 31, 32, 400])), 0.15)
-        status, flag = pick("FFFFFAABCc"), pick("SSSSLLNNXs")
-        return (number, customer(), maybe(pick([1, 1, 2, 3])), issued, settled, maybe(status), maybe(flag), entered(issued))
+        status, flag = maybe(pick("FFFFFAABCc")), maybe(pick("SSSSLLNNXs"))
+        return (number, customer(), maybe(pick([1, 1, 2, 3])), issued, settled, status, flag, entered(issued))
 
     def invoice(branch, number):
         issued = maybe(day())

@@ -31,7 +31,8 @@ def test_a_job_runs_and_saves_its_result(spark, messy_dir, output_dir):
 def test_connection_settings_come_from_a_file(spark, messy_dir, database, tmp_path):
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"url": database.url}))
-    cli.main(["publish_to_database", "--source-dir", messy_dir, "--database", str(connection), "--run-date", "2024-05-23"])
+    options = ["--source-dir", messy_dir, "--database", str(connection), "--run-date", "2024-05-23"]
+    cli.main(["publish_to_database", *options])
     assert DatabaseTable(spark, database, SECTOR_SCORECARD).exists()
 
 

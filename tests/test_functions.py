@@ -81,8 +81,8 @@ def test_an_hour_that_the_session_zone_skips_is_kept(spark):
 
 def test_ratios_round_exactly_once_and_away_from_zero(spark):
     rng = random.Random(2)
-    pairs = [("0.1234996e7", "1e7"), ("1", "2000"), ("-1", "2000"), ("1", "-2000"), ("5", "0"), (None, "1"), ("1", None)]
-    pairs += [("499999999999999999.999999", "1e21"), ("1e20", "3e15")]
+    pairs = [("0.1234996e7", "1e7"), ("1", "2000"), ("-1", "2000"), ("1", "-2000")]
+    pairs += [("5", "0"), (None, "1"), ("1", None), ("499999999999999999.999999", "1e21"), ("1e20", "3e15")]
     pairs += [(rng.randint(-5000, 5000), rng.choice([-16, 7, 400, 2000])) for _ in range(300)]
     ratios = frame(spark, pairs, "n decimal(38,6), d decimal(38,6)").select("*", money.ratio("n", "d"))
     for numerator, denominator, value in ratios.collect():
@@ -100,7 +100,8 @@ def test_strict_sum_is_null_if_any_term_is(spark):
 
 def test_financial_lines(spark):
     cases = [(line, header) for line in ("S", "N", "X", "s", None) for header in ("S", "L", None)]
-    counted = frame(spark, cases, "line_flag string, header string").where(rules.is_financial_line(F.isnotnull("header")))
+    lines = frame(spark, cases, "line_flag string, header string")
+    counted = lines.where(rules.is_financial_line(F.isnotnull("header")))
     assert set(counted.collect()) == {("S", "S"), ("S", "L"), ("N", "S"), ("N", "L"), ("N", None)}
 
 

@@ -39,6 +39,12 @@ def error(predicted, actual):
     return (predicted.astype(float) - actual.astype(float)).abs().mean()
 
 
+def closed_months(source_dir):
+    """What each sector sold in the months of 2024, by issue date."""
+    months = run_sql(SECTOR_SCORECARD_BACKFILL, source_dir).to_pandas()
+    return months.query("basis == 'EMISSAO' and sector != 'GERAL'").dropna(subset="sales")
+
+
 def with_other_future(source_dir, folder, since, change):
     """A copy of the tables in which ``change`` has replaced, or dropped, each order issued since a day."""
     folder.mkdir()
@@ -71,7 +77,7 @@ def test_predictions_are_finite_on_messy_tiny_and_empty_tables(spark, messy_dir,
         fiscal_codes=[("F", "V")],
         zones=[(20, None)],
         addresses=[(1, 1, 20, "S")],
-        sales_orders=[(n, 1, 1, day, day, "F", "S", "2024-01-01") for n, day in enumerate(["2024-06-30", "2024-07-20"])],
+        sales_orders=[(n, 1, 1, day, day, "F", "S", day) for n, day in enumerate(["2024-06-30", "2024-07-20"])],
         order_lines=[(0, "F", 1, 1), (1, "F", 1, 1)],
     )
     for source in (messy_dir, tiny, empty_dir):
@@ -85,8 +91,7 @@ def test_month_end_forecast(spark, sample_dir, tmp_path):
     straight_line = rows.to_date.astype(float) * pd.to_datetime(rows.month).dt.days_in_month / 15
     assert error(rows.forecast, rows.actual) < 0.75 * error(straight_line, rows.actual)
 
-    closed = run_sql(SECTOR_SCORECARD_BACKFILL, sample_dir).to_pandas().query("basis == 'EMISSAO'").dropna(subset="sales")
-    compared = rows.merge(closed, on=["month", "sector"])
+    compared = rows.merge(closed_months(sample_dir), on=["month", "sector"])
     assert len(compared) > 40 and (compared.actual == compared.sales).all()
 
     other = with_other_future(sample_dir, tmp_path / "other", date(2024, 9, 16), thin_out)
@@ -170,7 +175,8 @@ def test_segments_are_tight_and_take_new_customers(spark, sample_dir, output_dir
     assert distances[rows.index, rows.segment].sum() < 0.3 * (points.to_numpy() ** 2).sum()
 
     newcomer = frame(spark, [(10**7, 900, 0)], "sales decimal(38,6), order_count bigint, idle_days int")
-    assert customers.assign_segments(newcomer, model_folder(spark, output_dir, "customer_segments")).first().segment == 4
+    model = model_folder(spark, output_dir, "customer_segments")
+    assert customers.assign_segments(newcomer, model).first().segment == 4
 
 
 def test_projection_recovers_level_trend_season_and_working_days(spark):
@@ -199,8 +205,7 @@ def test_proposals_beat_repeating_last_year_and_are_saved_as_target_files(spark,
 
     sectors = proposal.query("kind == 'sector' and learned_from == 'results'")
     assert sectors.target.sum() == 2 * sectors.query("unit == 'GERAL'").target.sum()
-    closed = run_sql(SECTOR_SCORECARD_BACKFILL, sample_dir).to_pandas().query("basis == 'EMISSAO' and sector != 'GERAL'")
-    closed = closed.drop(columns="target").dropna(subset=["sales", "last_year"])
+    closed = closed_months(sample_dir).drop(columns="target").dropna(subset="last_year")
     both = sectors.merge(closed, left_on=["target_date", "unit"], right_on=["month", "sector"])
     assert error(both.target, both.sales) < error(both.last_year, both.sales)
 

@@ -13,17 +13,11 @@ from salestally.operators.joins import join_null_safe, narrow, salted_join
 from salestally.operators.ordered import distinct_with_next, with_preceding, with_row_numbers
 from salestally.operators.series import fill_days
 from salestally.periods import Period
-from tests.support import frame, rows_of
+from tests.support import frame, largest_share, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def largest_share(rows):
-    """The share of the rows that the fullest partition holds."""
-    sizes = rows_of(rows.select(F.spark_partition_id())).values()
-    return max(sizes) / sum(sizes)
-
-
 def skewed_rows(spark):
     """Half of the rows are copies of one row, and a tenth have a null key."""
     key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 10 != 1, F.col("id"))
@@ -119,10 +113,10 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert rows_of(connected_components(edges)) == Counter(item for item in root.items() if item[0] != item[1])
 
 
-@pytest.mark.parametrize("direct_solve_moves", [100, 0], ids=["solved", "iterated"])
-def test_odds_of_a_chain_with_loops(spark, direct_solve_moves):
+@pytest.mark.parametrize("direct_solve_states", [100, 0], ids=["solved", "iterated"])
+def test_odds_of_a_chain_with_loops(spark, direct_solve_states):
     counts = [("a", "a", 10**9), ("a", "b", 3), ("a", None, 1), ("b", "a", 1), ("b", "win", 98), ("b", "lose", 1)]
     moves = frame(spark, [*counts, ("c", "lose", 5)], "state string, next string, count bigint")
     from_b = 0.98 / (1 - 0.01 * 0.75)
-    odds = dict(absorption_odds(moves, "win", direct_solve_moves).collect())
+    odds = dict(absorption_odds(moves, "win", direct_solve_states).collect())
     assert odds == pytest.approx({"a": 0.75 * from_b, "b": from_b, "c": 0}, abs=1e-11)

@@ -20,7 +20,7 @@ from salestally.plans.feed import recent_imports
 from salestally.plans.scorecards import branch_indicators, sector_indicators
 from salestally.sources import tables as tables_module
 from salestally.sources.tables import SourceTables
-from tests.support import settings
+from tests.support import largest_share, settings, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -121,3 +121,15 @@ def test_lookup_tables_are_broadcast_only_while_small(plan_of, monkeypatch):
     assert "BroadcastExchange" in plan_of(audits.order_line_exclusions)
     monkeypatch.setattr(tables_module, "LOOKUP_BROADCAST_BYTES", 10)
     assert "BroadcastExchange" not in plan_of(audits.order_line_exclusions)
+
+
+def test_an_invoice_with_very_many_groups_is_split_at_its_join(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        fiscal_codes=[("F", "V")],
+        invoices=[(3, 1, 1, "2024-05-02", "N", "S", "2024-05-02")],
+        invoice_lines=[(3, 1, "F", 1, 1, 0, book_value, 0, 0, 0, "S") for book_value in range(20_000)],
+    )
+    groups = extracts.invoice_net_extract(spark, source)
+    assert groups.count() == 20_000
+    assert largest_share(groups) < 0.3

@@ -77,7 +77,8 @@ def test_a_file_saved_on_windows_is_read(spark, tmp_path):
 
 # These records are corrupted on purpose.
 @pytest.mark.parametrize(
-    "record", ['"1";2024-04-01;"A"', '"1";2024-04-01;"A";1;2', '"1";2024-04-01;"A";1.234,5', '"1";2024-04-01;"A;1', "junk"]
+    "record",
+    ['"1";2024-04-01;"A"', '"1";2024-04-01;"A";1;2', '"1";2024-04-01;"A";1.234,5', '"1";2024-04-01;"A;1', "junk"],
 )
 def test_a_malformed_record_fails_the_job(spark, tmp_path, record):
     (tmp_path / "bad.csv").write_text(f'"";"day";"name";"amount"\n{record}\n')

@@ -76,5 +76,6 @@ def test_an_order_is_matched_when_its_second_side_arrives(spark, tmp_path, inbox
     for header, line in [(1, 2), (2, 3), (4, 1)]:
         deliver(inbox, "sales_orders", [(header, None, None, None, None, "A", "S", ENTERED)])
         deliver(inbox, "order_lines", [(line, "F", None, 1)])
-        matched.append({row.order_id for row in sales.stream_order_line_match(spark, source, inbox, output_dir).collect()})
+        table = sales.stream_order_line_match(spark, source, inbox, output_dir)
+        matched.append({row.order_id for row in table.collect()})
     assert matched == [set(), {2}, {1, 2}]

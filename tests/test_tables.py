@@ -87,8 +87,9 @@ def test_every_type_survives(spark, open_table):
 
 def test_scope_drops_stale_rows_in_any_partition(spark, table):
     table.upsert(frame(spark, [(500, "b"), (600, None)], SCHEMA))
-    assert content(table.upsert(frame(spark, [(3, "b")], SCHEMA), F.col("label") == "b")) == [(1, "a"), (3, "b"), (600, None)]
-    assert content(table.upsert(frame(spark, [], SCHEMA), F.col("label") == "b")) == [(1, "a"), (600, None)]
+    scope = F.col("label") == "b"
+    assert content(table.upsert(frame(spark, [(3, "b")], SCHEMA), scope)) == [(1, "a"), (3, "b"), (600, None)]
+    assert content(table.upsert(frame(spark, [], SCHEMA), scope)) == [(1, "a"), (600, None)]
 
 
 def test_a_batch_rewrites_only_its_partitions_and_removes_no_file(spark, table, output_dir):
@@ -102,6 +103,12 @@ def test_a_batch_rewrites_only_its_partitions_and_removes_no_file(spark, table,
     assert table.superseded_folders() == [str(Path(outdated.removeprefix("file://")).parent)]
 
 
+def test_reading_near_a_batch_skips_other_partitions_and_ranges(spark, table):
+    table.upsert(frame(spark, [(number, "x") for number in (9, 10, 11, 12, 500, 600)], SCHEMA))
+    near = table.read_near(frame(spark, [(9, None), (11, None), (600, None)], SCHEMA), "id")
+    assert sorted(row.id for row in near.collect()) == [9, 10, 11, 600]
+
+
 def test_known_rows_cause_no_write(spark, table, output_dir):
     before = files_in(output_dir)
     table.insert_ignore(frame(spark, STORED, SCHEMA)).upsert(frame(spark, [], SCHEMA))

@@ -67,6 +67,10 @@ def sector_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("sectors"), **SECTOR_TABLES)
 
 
+def numbered(rows):
+    return Counter((*row, number) for number, row in enumerate(rows, 1))
+
+
 def values_of(scorecard, indicator):
     rows = scorecard.where((F.col("indicator") == indicator) & (F.col("basis") == "EMISSAO")).collect()
     return {(row.month, row.sector): row.value for row in rows}
@@ -83,9 +87,8 @@ def test_sector_scorecard(spark, sector_dir):
         (APRIL, "VAR ALCANCE ESPERADO", sold, [-0.313, None, -0.519, -0.093, -0.546]),
         ("2023-04-01", "RESULTADO MES ANO PASSADO", [("NORTH", "EMISSAO"), ("GERAL", "EMISSAO")], [70, 70]),
     ]
-    expected = [(month, *key, name, value) for month, name, keys, values in sections for key, value in zip(keys, values)]
-    numbered = [(*row, number) for number, row in enumerate(expected, 1)]
-    assert rows_of(sector_scorecard(spark, sector_dir, **RUN)) == Counter(numbered)
+    rows = [(month, *key, name, value) for month, name, keys, values in sections for key, value in zip(keys, values)]
+    assert rows_of(sector_scorecard(spark, sector_dir, **RUN)) == numbered(rows)
 
 
 def test_first_of_the_month_reports_the_month_just_closed(spark, sector_dir):
@@ -134,8 +137,8 @@ def test_a_run_without_rows_writes_nothing(spark, sector_dir, output_dir):
 
 
 def test_year_to_date(spark, sector_dir):
-    expected = [(sector, basis, "RESULTADO YTD", 330) for sector in ("NORTH", "GERAL") for basis in ("EMISSAO", "BAIXA")]
-    assert rows_of(ytd_report(spark, sector_dir, "01.01.2024", "22.04.2024")) == Counter(expected)
+    rows = [(sector, basis, "RESULTADO YTD", 330) for sector in ("NORTH", "GERAL") for basis in ("EMISSAO", "BAIXA")]
+    assert rows_of(ytd_report(spark, sector_dir, "01.01.2024", "22.04.2024")) == Counter(rows)
     assert dict(cumulative_targets(spark, sector_dir, APRIL).collect()) == {"NORTH": 950, "EAST": 400, "GERAL": 1000}
 
 
@@ -155,7 +158,8 @@ def test_a_backfill_over_two_years_compares_each_month_with_its_own_last_year(sp
     again = sector_scorecard_backfill(spark, sector_dir, output_dir, APRIL, APRIL)
     assert rows_of(again) == first
     north = again.where("sector = 'NORTH' AND basis = 'EMISSAO'").orderBy("month")
-    assert north.select("sales", "last_year", "growth").collect() == [(70, None, None), (80, None, None), (1250, 70, 16.857)]
+    figures = north.select("sales", "last_year", "growth").collect()
+    assert figures == [(70, None, None), (80, None, None), (1250, 70, 16.857)]
 
 
 def test_nothing_is_required_per_day_once_the_month_is_over(spark, sector_dir):
@@ -197,9 +201,8 @@ def test_branch_scorecard(spark, tmp_path):
         ("ALCANCE ESPERADO", planned, [16 / 22] * 3),
         ("VAR ALCANCE ESPERADO", invoiced, [-0.464, 0.169, None]),
     ]
-    expected = [(APRIL, branch, name, value) for name, branches, values in sections for branch, value in zip(branches, values)]
-    numbered = [(*row, number) for number, row in enumerate(expected, 1)]
-    assert rows_of(branch_scorecard(spark, source, **RUN)) == Counter(numbered)
+    rows = [(APRIL, key, name, value) for name, keys, values in sections for key, value in zip(keys, values)]
+    assert rows_of(branch_scorecard(spark, source, **RUN)) == numbered(rows)
 
 
 def test_tracking_feed(spark, tmp_path):
