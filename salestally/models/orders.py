@@ -18,11 +18,14 @@ from salestally.functions import rules
 from salestally.functions.money import or_zero
 from salestally.models.linear import Features, LinearModel, fit_linear
 from salestally.models.store import load_model, model_folder, save_model
-from salestally.operators.joins import salted_join
+from salestally.operators.joins import narrow, salted_join
 from salestally.periods import DateLike, as_date
 from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables, read_snapshot
 
+CANCELLATION_MODEL = "order_cancellation"
+DELAY_MODEL = "settlement_delay"
+
 # How much evidence it takes for half of a customer's observed habit to be believed.
 HABIT_PRIOR = 2.0
 
@@ -32,7 +35,7 @@ def order_cancellation_risk(
 ) -> DataFrame:
     """Learn from the orders issued before the cut-off, store the model, and score each later order's risk."""
     tables = SourceTables(spark, source_dir)
-    folder = model_folder(spark, output_dir, "order_cancellation")
+    folder = model_folder(spark, output_dir, CANCELLATION_MODEL)
     orders = tables["sales_orders"].withColumn("cancelled", F.col("status").eqNullSafe(rules.CANCELLED_ORDER))
     is_new = F.col("issue_date") >= as_date(cutoff)
     _fit(orders.where(~is_new), tables["order_lines"], F.col("cancelled"), "binomial", folder)
@@ -54,7 +57,7 @@ def settlement_delay_model(
     delay rather than a mean.
     """
     tables = SourceTables(spark, source_dir)
-    folder = model_folder(spark, output_dir, "settlement_delay")
+    folder = model_folder(spark, output_dir, DELAY_MODEL)
     delay = F.datediff("settle_date", "issue_date")
     orders = tables["sales_orders"].withColumn("actual_days", F.when(delay >= 0, delay))
     settled = orders.where(F.col("actual_days").isNotNull() & (F.col("settle_date") < as_date(cutoff)))
@@ -69,6 +72,15 @@ def score_settlement_delay(orders: DataFrame, lines: DataFrame, model: Folder) -
     return scored.withColumn("predicted_days", F.greatest(F.expm1("predicted_days"), F.lit(0.0)))
 
 
+def score_new_orders(spark: SparkSession, source_dir: str, output_dir: str, since: DateLike) -> DataFrame:
+    """The cancellation risk and predicted delay of the orders issued since a day, from the two stored models."""
+    tables = SourceTables(spark, source_dir)
+    orders = tables["sales_orders"].where(F.col("issue_date") >= as_date(since))
+    risks = score_cancellation(orders, tables["order_lines"], model_folder(spark, output_dir, CANCELLATION_MODEL))
+    delays = score_settlement_delay(orders, tables["order_lines"], model_folder(spark, output_dir, DELAY_MODEL))
+    return risks.select("order_id", "risk").join(delays.select("order_id", "predicted_days"), "order_id")
+
+
 def _features() -> Features:
     return {
         **{f"flag_{flag}": F.col("fin_flag").eqNullSafe(flag) for flag in rules.REPORTED_FIN_FLAGS},
@@ -101,6 +113,6 @@ def _fit(orders: DataFrame, lines: DataFrame, outcome: Column, family: str, fold
 def _score(orders: DataFrame, lines: DataFrame, folder: Folder, name: str) -> DataFrame:
     stored = load_model(folder)
     habits = read_snapshot(folder.spark, f"{folder.path}/{stored['habits']}", "customer_id bigint, habit double")
-    rows = _with_line_count(salted_join(orders, habits, ["customer_id"], "left"), lines)
+    rows = _with_line_count(salted_join(orders, habits, ["customer_id"], "left"), narrow(lines, orders, "order_id"))
     prediction = LinearModel(**stored["linear"]).predict(_features(), or_zero("habit"))
     return rows.select(*orders.columns, prediction.alias(name))

@@ -6,6 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salestally import defaults
 from salestally.functions.dates import Holidays, month_of
@@ -16,8 +17,23 @@ from salestally.plans.scorecards import BRANCH_SCORECARD, SECTOR_SCORECARD, bran
 from salestally.sinks.database import DatabaseTable
 from salestally.sinks.table import TableLayout
 from salestally.sources.database import Database, read_query, read_query_file, read_table
+from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.tables import SourceTables
 
+# The tables of the operational database, each with the integer column, if any, that readers share it by.
+OPERATIONAL_TABLES = {
+    "fiscal_codes": None,
+    "zones": None,
+    "customers": "customer_id",
+    "addresses": "customer_id",
+    "sales_orders": "order_id",
+    "order_lines": "order_id",
+    "invoices": "invoice_id",
+    "invoice_lines": "invoice_id",
+    "tracking_events": None,
+    "order_routes": None,
+}
+
 SECTOR_ORDER_COUNTS = TableLayout(
     "sector_order_counts", "month date, sector string, order_count bigint, batch_no int", keys=("month", "sector")
 )
@@ -37,6 +53,19 @@ def database_table_read(
     return read_table(spark, database, table, id_column, readers)
 
 
+def copy_source_tables(spark: SparkSession, database: Database, source_dir: str, readers: int = 8) -> None:
+    """Fill a new source folder from tables or views of the same names in the operational database.
+
+    Columns get their declared types, and those that the database lacks are left out. The target
+    tables are kept by hand and are not copied.
+    """
+    for name, id_column in OPERATIONAL_TABLES.items():
+        rows = read_table(spark, database, name, id_column, readers)
+        fields = (field for field in StructType.fromDDL(SOURCE_SCHEMAS[name]) if field.name in rows.columns)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        typed.write.parquet(f"{source_dir}/{name}.parquet")
+
+
 def publish_to_database(
     spark: SparkSession,
     source_dir: str,

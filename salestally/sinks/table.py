@@ -89,6 +89,7 @@ class Table:
     """A published table. The first batch with rows creates it; until then it reads as empty."""
 
     def __init__(self, folder: Folder, layout: TableLayout) -> None:
+        self.folder = folder
         self.layout = layout
         self._spark = folder.spark
         self._data = folder / "data"
@@ -113,7 +114,7 @@ class Table:
         return self._collate_labels(self.read())
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """At least the stored rows that agree with one of ``rows`` in partition and in a non-null column.
+        """At least the stored rows that agree with one of ``rows`` in partition and in ``column``.
 
         The column's range in each partition is pushed to the scan, which then skips the files of
         older batches if the column grows with time.
@@ -125,7 +126,7 @@ class Table:
             return stored
         kind = stored.schema[column].dataType
         ranges = (F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in spans)
-        return stored.where(reduce(or_, ranges))
+        return stored.where(reduce(or_, ranges, F.isnull(column)))
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""

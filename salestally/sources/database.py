@@ -26,7 +26,8 @@ class Database:
 
     def options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer."""
-        return {"fetchsize": str(ROWS_PER_TRIP), "batchsize": str(ROWS_PER_TRIP), **self.properties}
+        trips = dict.fromkeys(("fetchsize", "batchsize"), str(ROWS_PER_TRIP))
+        return {**trips, "preferTimestampNTZ": "true", **self.properties}
 
 
 class _Cell(NamedTuple):
@@ -81,6 +82,7 @@ def _histogram(spark: SparkSession, database: Database, table: str, column: str,
     """Sorted cells that cover the ids. Their number depends on ``readers``, not on the table."""
 
     def measure(source: str) -> list[_Cell]:
+        # Ones are summed because some databases count in 32 bits.
         sql = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id, SUM(1e0) AS row_total FROM {source}"
         return [_Cell(*map(int, row)) for row in read_query(spark, database, sql).collect() if row.row_total]
 

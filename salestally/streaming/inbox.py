@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salestally.sinks.table import Table
 from salestally.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -28,15 +29,17 @@ class Inbox:
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch}
         return reader.options(**options).parquet(f"{self.folder}/{table}")
 
-    def consume(self, rows: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame, int], None]) -> None:
+    def consume(self, rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch of the stream to ``apply`` with its number. After a stop, a batch may come again.
 
-        The stream's position is kept in the output folder, so that it stays with the tables that
-        record the same batch numbers.
+        The stream's position is kept inside the table that it feeds, because the batch numbers
+        recorded there mean nothing to a stream that starts afresh.
         """
+        position = table.folder / "stream"
+        if table.current().last_batch is not None and not position.exists():
+            raise FileNotFoundError(f"{position.path} is lost. Rebuild the table in a new output folder.")
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{output_dir}/streams/{name}").start()
+        query = rows.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=position.path)
         try:
             query.awaitTermination()
         finally:

@@ -72,7 +72,7 @@ def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox,
         arrived = totals.select(*LIVE_ATTAINMENT.keys, F.col("sales").alias("exact_sales"))
         report.accumulate(arrived, batch_no, combined)
 
-    inbox.consume(inbox.read(spark, "order_lines"), output_dir, LIVE_ATTAINMENT.name, apply)
+    inbox.consume(inbox.read(spark, "order_lines"), report, apply)
     return report.read().drop("exact_sales")
 
 
@@ -95,7 +95,7 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
         report.accumulate(_daily_revenue(changes), batch_no, _daily_revenue)
         parts.append(arrived, batch_no)
 
-    inbox.consume(inbox.read(spark, "invoice_lines"), output_dir, LIVE_NET_REVENUE.name, apply)
+    inbox.consume(inbox.read(spark, "invoice_lines"), report, apply)
     return report.read().drop("known_net", "blank_groups")
 
 
@@ -113,7 +113,7 @@ def stream_order_line_match(spark: SparkSession, source_dir: str, inbox: Inbox,
     def apply(rows: DataFrame, batch_no: int) -> None:
         matches.accumulate(_order_totals(rows), batch_no, _order_totals)
 
-    inbox.consume(headers.unionByName(amounts, allowMissingColumns=True), output_dir, ORDER_MATCHES.name, apply)
+    inbox.consume(headers.unionByName(amounts, allowMissingColumns=True), matches, apply)
     return matches.read().where(F.col("has_header") & (F.col("line_count") > 0)).drop("has_header")
 
 

@@ -45,7 +45,7 @@ def stream_tracking_feed(spark: SparkSession, source_dir: str, inbox: Inbox, out
         rows = feed_rows(events, SourceTables(spark, source_dir)["order_routes"])
         feed.insert_ignore(rows.withColumn("first_run", F.lit(None)))
 
-    inbox.consume(inbox.read(spark, "tracking_events"), output_dir, TRACKING_FEED.name, apply)
+    inbox.consume(inbox.read(spark, "tracking_events"), feed, apply)
     return feed.read().drop("first_run")
 
 
@@ -64,7 +64,7 @@ def stream_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> D
         )
         status.accumulate(_latest_status(single_events), batch_no, _latest_status)
 
-    inbox.consume(inbox.read(spark, "tracking_events"), output_dir, ORDER_STATUS.name, apply)
+    inbox.consume(inbox.read(spark, "tracking_events"), status, apply)
     return status.read()
 
 
@@ -87,7 +87,7 @@ def stream_tracking_throughput(spark: SparkSession, inbox: Inbox, output_dir: st
         report.accumulate(hours, batch_no, _hourly_totals)
         seen.append(arrived.where(is_new), batch_no)
 
-    inbox.consume(inbox.read(spark, "tracking_events"), output_dir, THROUGHPUT.name, apply)
+    inbox.consume(inbox.read(spark, "tracking_events"), report, apply)
     return report.read()
 
 

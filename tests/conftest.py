@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Small memory pages suit thousands of tiny stages.
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),

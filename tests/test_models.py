@@ -135,7 +135,7 @@ def test_cancellation_risk(spark, sample_dir, tmp_path):
 
 
 def test_the_latest_stored_model_scores_new_orders(spark, sample_dir, empty_dir, output_dir):
-    model = model_folder(spark, output_dir, "order_cancellation")
+    model = model_folder(spark, output_dir, orders.CANCELLATION_MODEL)
     rows = [(n, -1, 1, "2025-01-06", None, "A", flag, "2025-01-06") for n, flag in enumerate("SX")]
     new, lines = frame(spark, rows, SOURCE_SCHEMAS["sales_orders"]), frame(spark, [], SOURCE_SCHEMAS["order_lines"])
     with pytest.raises(FileNotFoundError):
@@ -146,6 +146,14 @@ def test_the_latest_stored_model_scores_new_orders(spark, sample_dir, empty_dir,
     assert 0 < 2 * risks["S"] < risks["X"] < 0.5
 
 
+def test_scoring_from_the_stored_models_equals_scoring_at_the_fit(spark, messy_dir, output_dir):
+    risks = orders.order_cancellation_risk(spark, messy_dir, output_dir).toPandas()
+    delays = orders.settlement_delay_model(spark, messy_dir, output_dir).toPandas()
+    later = orders.score_new_orders(spark, messy_dir, output_dir, "2024-10-01").toPandas()
+    assert_same_predictions(risks, later, "order_id", "risk")
+    assert_same_predictions(delays, later, "order_id", "predicted_days")
+
+
 def test_lapse_risk(spark, sample_dir, tmp_path):
     rows = customers.customer_lapse_risk(spark, sample_dir).toPandas()
     assert rows.risk.between(0, 1).all()

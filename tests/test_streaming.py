@@ -1,6 +1,10 @@
 """Each stream ends at its SQL definition, though rows arrive shuffled and the job is killed on the way."""
 
 import random
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -36,7 +40,8 @@ def deliver(inbox, table, rows):
     folder = Path(inbox.folder) / table
     folder.mkdir(parents=True, exist_ok=True)
     data = arrow_table(rows, SOURCE_SCHEMAS[table]) if isinstance(rows, list) else rows
-    pq.write_table(data, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(data, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -79,3 +84,34 @@ def test_an_order_is_matched_when_its_second_side_arrives(spark, tmp_path, inbox
         table = sales.stream_order_line_match(spark, source, inbox, output_dir)
         matched.append({row.order_id for row in table.collect()})
     assert matched == [set(), {2}, {1, 2}]
+
+
+def test_a_polling_stream_picks_up_new_files_and_never_moves_an_order_back(spark, inbox, output_dir):
+    status = tracking.ORDER_STATUS.at(spark, output_dir)
+    deliver(inbox, "tracking_events", [("1", None, "2024-05-03", "3000", ENTERED)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(tracking.stream_order_status, spark, replace(inbox, poll_seconds=1), output_dir)
+
+        def wait_for(batch_no):
+            deadline = time.monotonic() + 120
+            while not status.current().includes(batch_no):
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.2)
+
+        try:
+            wait_for(0)
+            deliver(inbox, "tracking_events", [("1", None, "2024-05-01", "1810", "2024-05-20")])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    (order,) = running.result().collect()
+    assert (order.first_date.day, order.last_code, order.dispatched) == (1, "3000", True)
+
+
+def test_a_stream_refuses_a_table_whose_position_is_lost(spark, inbox, output_dir, tmp_path):
+    deliver(inbox, "tracking_events", [("1", None, "2024-05-03", "3000", ENTERED)])
+    tracking.stream_order_status(spark, inbox, output_dir)
+    copy = shutil.copytree(output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("stream"))
+    with pytest.raises(FileNotFoundError, match="is lost"):
+        tracking.stream_order_status(spark, inbox, str(copy))

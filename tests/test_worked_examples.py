@@ -128,7 +128,8 @@ def test_scorecards_accumulate_without_erasing_last_years(spark, sector_dir, out
     for _ in range(2):
         assert rows_of(sector_scorecard(spark, sector_dir, output_dir, **RUN)) == last_year + this_year
     labels = SECTOR_SCORECARD.at(spark, output_dir).read_collated()
-    assert labels.where("sector = 'sóuth  ' AND indicator = 'Alcance'").count() == 1
+    for stored in (labels, spark.read.parquet(*labels.inputFiles())):
+        assert stored.where("sector = 'sóuth  ' AND indicator = 'Alcance'").count() == 1
 
 
 def test_a_run_without_rows_writes_nothing(spark, sector_dir, output_dir):
