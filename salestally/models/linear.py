@@ -17,6 +17,8 @@ Features = Mapping[str, Column]
 
 # Keeps the weights finite when a feature separates the outcomes, and is too small to matter otherwise.
 RIDGE = 1e-4
+# Rounding hides the order in which tasks add up doubles, so the same rows give the same model.
+WEIGHT_PLACES = 7
 _TINY = 1e-9
 
 
@@ -53,7 +55,8 @@ def fit_linear(rows: DataFrame, features: Features, outcome: Column, family: str
         return LinearModel(family) if lowest is None else LinearModel(family, _link(family, lowest))
     solver = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=1e-4)
     fitted = solver.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    return LinearModel(family, fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    intercept, *weights = (round(float(value), WEIGHT_PLACES) for value in (fitted.intercept, *fitted.coefficients))
+    return LinearModel(family, intercept, dict(zip(features, weights)))
 
 
 def _link(family: str, mean: float) -> float:

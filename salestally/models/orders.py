@@ -16,7 +16,7 @@ from salestally import defaults
 from salestally.files import Folder
 from salestally.functions import rules
 from salestally.functions.money import or_zero
-from salestally.models.linear import Features, LinearModel, fit_linear
+from salestally.models.linear import WEIGHT_PLACES, Features, LinearModel, fit_linear
 from salestally.models.store import load_model, model_folder, save_model
 from salestally.operators.joins import narrow, salted_join
 from salestally.periods import DateLike, as_date
@@ -103,7 +103,7 @@ def _fit(orders: DataFrame, lines: DataFrame, outcome: Column, family: str, fold
 
     expected = F.col("expected")
     evidence = expected * (1 - expected) if family == "binomial" else F.lit(1.0)
-    habit = F.sum(F.col("outcome") - expected) / (F.sum(evidence) + HABIT_PRIOR)
+    habit = F.round(F.sum(F.col("outcome") - expected) / (F.sum(evidence) + HABIT_PRIOR), WEIGHT_PLACES)
     customers = examples.where(F.col("customer_id").isNotNull()).withColumn("expected", model.predict(features))
     habits = f"habits-{uuid.uuid4().hex}"
     customers.groupBy("customer_id").agg(habit.alias("habit")).write.parquet(f"{folder.path}/{habits}")

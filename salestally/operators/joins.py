@@ -19,7 +19,9 @@ MAX_SKETCHES = 2048
 
 # The most rows that ``narrow`` can broadcast, whatever the size of the tables.
 FILTER_SLOTS = 2**21
-# Ids that differ by less than about one part in this many share a block.
+# A block holds SMALLEST_BLOCK numbers plus one part in BLOCK_PRECISION of its first number, so a
+# month's share of the documents fills a similar number of blocks however many there are.
+SMALLEST_BLOCK = 64
 BLOCK_PRECISION = 500_000
 
 
@@ -41,7 +43,8 @@ def narrow(rows: DataFrame, wanted: DataFrame, number: ColumnOrName, *series: st
     Those blocks are hashed into a fixed number of slots, which are broadcast. Every matching row
     passes and the real join removes the rest, so other numberings cost time but never rows.
     """
-    block = F.floor(F.log1p(F.abs(as_column(number).try_cast("double"))) * BLOCK_PRECISION)
+    size = F.abs(as_column(number).try_cast("double"))
+    block = F.floor(F.log1p(size / (SMALLEST_BLOCK * BLOCK_PRECISION)) * BLOCK_PRECISION)
     slot = F.pmod(F.hash(block, *series), F.lit(FILTER_SLOTS))
     slots = wanted.select(slot.alias("_slot")).distinct()
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.dates import day_of
 from salestally.functions.text import dotted_date, slice_text, strip_commas
-from salestally.operators.joins import narrow
+from salestally.operators.joins import narrow, salted_join
 from salestally.operators.ordered import distinct_with_next
 
 # The characters of an import event's note that hold the order's external reference.
@@ -34,11 +34,11 @@ def import_events(
 def routed_events(events: DataFrame, routes: DataFrame) -> DataFrame:
     """The distinct events whose ``order_ref`` has a route, written exactly alike.
 
-    One order can be frequent on both sides, so both are deduplicated first. The join is an inner
-    one because Spark would move a semi join below the deduplication of the events.
+    One order can be frequent on both sides, so both are deduplicated first, and the join is salted
+    in case its events all differ.
     """
     routed = narrow(routes, events, strip_commas("order_ref")).select("order_ref")
-    return events.distinct().join(routed.distinct(), "order_ref")
+    return salted_join(events.distinct(), routed.distinct(), ["order_ref"], origin=events)
 
 
 def feed_columns() -> list[Column]:

@@ -114,14 +114,14 @@ def missed_feed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ``entered_late``, after the last run that looks at its day.
     """
     tables = SourceTables(spark, source_dir)
+    order_id = strip_commas("order_ref")
     routes = tables["order_routes"].select("order_ref").dropna().distinct()
-    order_id = strip_commas("order_ref").alias("order_id")
+    events = import_events(tables["tracking_events"]).withColumn("order_id", order_id)
+    feed_key = ["order_id", "external_ref", "event_date"]
+    spellings = events.groupBy(*feed_key, "order_ref").agg(F.min(day_of("recorded_at")).alias("entered_on"))
     imports = (
-        import_events(tables["tracking_events"])
-        .groupBy("order_ref", "external_ref", "event_date")
-        .agg(F.min(day_of("recorded_at")).alias("entered_on"))
-        .join(routes.withColumn("is_routed", F.lit(True)), "order_ref", "left")
-        .groupBy(order_id, "external_ref", "event_date")
+        salted_join(spellings, routes.withColumn("is_routed", F.lit(True)), ["order_ref"], "left", origin=events)
+        .groupBy(*feed_key)
         .agg(
             F.min("entered_on").alias("entered_on"),
             F.min(F.when(F.col("is_routed"), F.col("entered_on"))).alias("seen_on"),
@@ -135,4 +135,4 @@ def missed_feed_events(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
     missed = imports.withColumn("reason", reason).where(F.isnotnull("reason")).drop("seen_on")
-    return missed.join(routes.select(order_id).distinct(), "order_id")
+    return salted_join(missed, routes.select(order_id.alias("order_id")).distinct(), ["order_id"], origin=events)

@@ -20,7 +20,7 @@ from salestally.sources.database import Database, read_query, read_query_file, r
 from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.tables import SourceTables
 
-# The tables of the operational database, each with the integer column, if any, that readers share it by.
+# The tables of the operational database, each with the column that readers share it by if it is large.
 OPERATIONAL_TABLES = {
     "fiscal_codes": None,
     "zones": None,
@@ -30,8 +30,8 @@ OPERATIONAL_TABLES = {
     "order_lines": "order_id",
     "invoices": "invoice_id",
     "invoice_lines": "invoice_id",
-    "tracking_events": None,
-    "order_routes": None,
+    "tracking_events": "event_date",
+    "order_routes": "step_no",
 }
 
 SECTOR_ORDER_COUNTS = TableLayout(
@@ -49,7 +49,7 @@ def database_query_extract(spark: SparkSession, database: Database, sql_file: st
 def database_table_read(
     spark: SparkSession, database: Database, table: str, id_column: str | None = None, readers: int = 8
 ) -> DataFrame:
-    """Copy a whole table out of the database, with several readers if it has an integer column to share it by."""
+    """Copy a whole table out of the database, with several readers given an integer or date column to share it by."""
     return read_table(spark, database, table, id_column, readers)
 
 
@@ -60,7 +60,9 @@ def copy_source_tables(spark: SparkSession, database: Database, source_dir: str,
     tables are kept by hand and are not copied.
     """
     for name, id_column in OPERATIONAL_TABLES.items():
-        rows = read_table(spark, database, name, id_column, readers)
+        rows = read_table(spark, database, name)
+        if id_column in rows.columns:
+            rows = read_table(spark, database, name, id_column, readers)
         fields = (field for field in StructType.fromDDL(SOURCE_SCHEMAS[name]) if field.name in rows.columns)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         typed.write.parquet(f"{source_dir}/{name}.parquet")

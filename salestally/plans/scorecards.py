@@ -25,7 +25,7 @@ from salestally.operators.reports import (
 )
 from salestally.operators.sales import address_sectors, daily_sales
 from salestally.operators.targets import monthly_targets, targets_per_basis
-from salestally.periods import DateLike, Period
+from salestally.periods import DateLike, Period, in_periods
 from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables, Tables
 
@@ -74,17 +74,24 @@ def branch_scorecard(
 
 
 def sector_indicators(tables: Tables, run_date: DateLike, holidays: Holidays) -> DataFrame:
-    """One run's sector scorecard, by issue date and by settlement date.
+    """One run's sector scorecard, by issue date and by settlement date."""
+    period = Period.month_to_date(run_date)
+    daily = daily_sales(tables, address_sectors(tables), period, period.year_earlier())
+    return score_daily_sales(daily, tables["sector_targets"], run_date, holidays)
+
+
+def score_daily_sales(daily: DataFrame, target_rows: DataFrame, run_date: DateLike, holidays: Holidays) -> DataFrame:
+    """The sector scorecard from any extract of daily sales, such as a saved one or a database's padded answer.
 
     Ratios are listed wherever there are sales, as null without a usable target. The total has
     a target only if one was entered for it. Last year's rows carry last year's month.
     """
     period = Period.month_to_date(run_date)
-    daily = daily_sales(tables, address_sectors(tables), period, period.year_earlier())
-    sales = with_grand_total(
-        daily.withColumn("month", month_of("day")), ["month", "basis"], cents(strict_sum("sales")).alias("actual")
+    compared = daily.where(in_periods("day", [period, period.year_earlier()])).withColumns(
+        {"month": month_of("day"), "basis": F.trim("basis")}
     )
-    targets = targets_per_basis(monthly_targets(tables["sector_targets"], "sector", period))
+    sales = with_grand_total(compared, ["month", "basis"], cents(strict_sum("sales")).alias("actual"))
+    targets = targets_per_basis(monthly_targets(target_rows, "sector", period))
     keys = ["month", "sector", "basis"]
     wide = with_pace(_side_by_side(sales, targets, keys, period, holidays), "actual")
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from salestally.sinks.partitions import Partitioning, unpartitioned
 
 # A partition that appends have spread over this many folders is rewritten into one.
 COMPACT_AT_FOLDERS = 64
+# How many tasks can write one partition before adaptive execution has to split it further.
 SHARES_PER_PARTITION = 8
+# A filter of more ranges than this costs more than it skips.
 MAX_PUSHED_RANGES = 32
 
 
@@ -55,7 +58,7 @@ class TableLayout:
 
     def partition(self) -> Column:
         """The name of a row's partition."""
-        return F.coalesce(self.partitioning().cast("string"), F.lit("none"))
+        return F.coalesce(F.nullif(self.partitioning().cast("string"), F.lit("")), F.lit("none"))
 
     def check_batch(self, batch: DataFrame) -> tuple[DataFrame, set[str]]:
         """The batch, computed once, and the partitions that it touches. Refuses a repeated key."""
@@ -80,9 +83,9 @@ class Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int | None = None
 
-    def includes(self, batch_no: int | None) -> bool:
+    def includes(self, batch_no: int) -> bool:
         """Whether the batch of that number has been applied. Batches are applied in order."""
-        return batch_no is not None and self.last_batch is not None and batch_no <= self.last_batch
+        return self.last_batch is not None and batch_no <= self.last_batch
 
 
 class Table:
@@ -195,7 +198,7 @@ class Table:
             target = self._data / write
             self._collate_labels(self._clustered(rows)).write.partitionBy("part").parquet(target.path)
             for part in target.names():
-                folders.setdefault(part.removeprefix("part="), []).append(f"{write}/{part}")
+                folders.setdefault(unquote(part.removeprefix("part=")), []).append(f"{write}/{part}")
         commit = Commit(previous.version + 1, folders, previous.last_batch if batch_no is None else batch_no)
         self._commits.write_text(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
         return self

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -33,8 +34,8 @@ class Database:
 class _Cell(NamedTuple):
     """A stretch of ids and the rows that it holds."""
 
-    low: int
-    high: int
+    low: int | date
+    high: int | date
     rows: int
 
 
@@ -54,7 +55,7 @@ def read_query_file(spark: SparkSession, database: Database, sql_file: str) -> D
 def read_table(
     spark: SparkSession, database: Database, table: str, id_column: str | None = None, readers: int = 1
 ) -> DataFrame:
-    """A whole table, shared among ``readers`` by ranges of an integer column."""
+    """A whole table, shared among ``readers`` by ranges of an integer or date column."""
     ranges = reader_ranges(spark, database, table, id_column, readers) if id_column and readers > 1 else None
     return _lower_case(spark.read.jdbc(database.url, table, predicates=ranges, properties=database.options()))
 
@@ -68,10 +69,10 @@ def reader_ranges(spark: SparkSession, database: Database, table: str, id_column
     cells = _histogram(spark, database, table, id_column, readers)
     total = sum(cell.rows for cell in cells)
     rows_before = accumulate((cell.rows for cell in cells), initial=0)
-    first_ids: dict[int, int] = {}
+    first_ids: dict[int, int | date] = {}
     for cell, before in zip(cells, rows_before):
         first_ids.setdefault((before + cell.rows // 2) * readers // total, cell.low)
-    cuts = list(first_ids.values())[1:]
+    cuts = [f"{{d '{cut}'}}" if isinstance(cut, date) else cut for cut in first_ids.values()][1:]
     if not cuts:
         return ["1 = 1"]
     inner = [f"{id_column} >= {low} AND {id_column} < {high}" for low, high in pairwise(cuts)]
@@ -84,9 +85,11 @@ def _histogram(spark: SparkSession, database: Database, table: str, column: str,
     def measure(source: str) -> list[_Cell]:
         # Ones are summed because some databases count in 32 bits.
         sql = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id, SUM(1e0) AS row_total FROM {source}"
-        return [_Cell(*map(int, row)) for row in read_query(spark, database, sql).collect() if row.row_total]
+        return [_Cell(low, high, int(rows)) for low, high, rows in read_query(spark, database, sql).collect() if rows]
 
     def split(cell: _Cell) -> list[_Cell]:
+        if isinstance(cell.low, date):
+            return measure(f"{table} WHERE {column} IS NOT NULL GROUP BY {column}")
         width = (cell.high - cell.low) // (readers * CELLS_PER_READER) + 1
         rows = f"{table} WHERE {column} BETWEEN {cell.low} AND {cell.high}"
         return measure(f"(SELECT {column}, {column} - MOD({column}, {width}) AS cell FROM {rows}) ids GROUP BY cell")

@@ -5,4 +5,5 @@ Without one, Spark's state store would hold every order for ever, beside the tab
 same. The jobs therefore keep their state in the published tables: each batch is aggregated and
 folded in exactly once, under its batch number. The final table does not depend on arrival order
 or batch boundaries, and a job can be stopped anywhere and started again with the same output folder.
+The tables that are not streamed must already hold what an arriving row refers to.
 """

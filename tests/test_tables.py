@@ -109,6 +109,14 @@ def test_reading_near_a_batch_skips_other_partitions_and_ranges(spark, table):
     assert sorted(row.id for row in near.collect()) == [9, 10, 11, 600]
 
 
+def test_partition_values_need_not_be_valid_folder_names(spark, output_dir):
+    table = TableLayout("odd", SCHEMA, keys=("label",), partitioning=lambda: F.col("label")).at(spark, output_dir)
+    labels = ["a/b", "12:00", "50%", "[x]*", "", None]
+    for version in (1, 2):
+        table.upsert(frame(spark, [(version, label) for label in labels], SCHEMA))
+    assert rows_of(table.read()) == {(2, label): 1 for label in labels}
+
+
 def test_known_rows_cause_no_write(spark, table, output_dir):
     before = files_in(output_dir)
     table.insert_ignore(frame(spark, STORED, SCHEMA)).upsert(frame(spark, [], SCHEMA))

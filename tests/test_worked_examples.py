@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salestally.plans.extracts import sector_sales_extract
 from salestally.plans.feed import tracking_feed
 from salestally.plans.history import sector_scorecard_backfill
 from salestally.plans.pace import required_daily_sales
-from salestally.plans.scorecards import SECTOR_SCORECARD, branch_scorecard, sector_scorecard
+from salestally.plans.scorecards import SECTOR_SCORECARD, branch_scorecard, score_daily_sales, sector_scorecard
 from salestally.plans.year_to_date import (
     cumulative_targets,
     load_ytd_snapshot,
@@ -17,6 +18,7 @@ from salestally.plans.year_to_date import (
     ytd_report,
     ytd_sales_snapshot,
 )
+from salestally.sources.tables import SourceTables
 from tests.support import files_in, rows_of, write_tables
 
 # April 2024 has 22 working days, 16 of them before the 23rd. The holiday is a Sunday.
@@ -91,6 +93,12 @@ def test_sector_scorecard(spark, sector_dir):
     assert rows_of(sector_scorecard(spark, sector_dir, **RUN)) == numbered(rows)
 
 
+def test_a_padded_extract_gives_the_same_scorecard(spark, sector_dir):
+    extract = sector_sales_extract(spark, sector_dir, RUN["run_date"]).withColumn("basis", F.rpad("basis", 7, " "))
+    scored = score_daily_sales(extract, SourceTables(spark, sector_dir)["sector_targets"], **RUN)
+    assert rows_of(scored) == rows_of(sector_scorecard(spark, sector_dir, **RUN))
+
+
 def test_first_of_the_month_reports_the_month_just_closed(spark, sector_dir):
     scorecard = sector_scorecard(spark, sector_dir, run_date="01.05.2024")
     assert values_of(scorecard, "RESULTADO MES")[APRIL, "NORTH"] == 1250
