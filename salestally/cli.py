@@ -39,8 +39,9 @@ from salestally.plans import (
     trends,
     year_to_date,
 )
-from salestally.session import build_session
+from salestally.session import build_session, size_shuffles
 from salestally.sources.database import Database
+from salestally.sources.tables import SourceTables
 from salestally.streaming import sales as live_sales
 from salestally.streaming import tracking as live_tracking
 from salestally.streaming.inbox import Inbox
@@ -158,7 +159,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["inbox"] = Inbox(options["inbox"], poll_seconds=options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"salestally {name}"), **options)
+    spark = build_session(f"salestally {name}")
+    if "source_dir" in options:
+        size_shuffles(spark, SourceTables(spark, options["source_dir"]).largest_size())
+    result = jobs()[name](spark, **options)
     if result is None:
         return
     if save:

@@ -21,12 +21,27 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed Parquet grows about fourfold in a shuffle, so this much of it makes a task of some 128 MB.
+INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(name: str = "salestally", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. Jobs also run in any other session."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input and the cores, unless it was set explicitly.
+
+    It errs on the high side, because adaptive execution merges small partitions but cannot split
+    those of an aggregate.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = max(input_bytes // INPUT_BYTES_PER_PARTITION, 2 * spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", min(needed, MAX_SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from decimal import Decimal
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -92,9 +93,11 @@ def _histogram(spark: SparkSession, database: Database, table: str, column: str,
             return measure(f"{table} WHERE {column} IS NOT NULL GROUP BY {column}")
         width = (cell.high - cell.low) // (readers * CELLS_PER_READER) + 1
         rows = f"{table} WHERE {column} BETWEEN {cell.low} AND {cell.high}"
-        return measure(f"(SELECT {column}, {column} - MOD({column}, {width}) AS cell FROM {rows}) ids GROUP BY cell")
+        return measure(f"(SELECT {column}, FLOOR({column} / {width}) AS cell FROM {rows}) ids GROUP BY cell")
 
     cells = measure(f"{table} WHERE {column} IS NOT NULL")
+    if any(type(cell.low) not in (int, Decimal, date) for cell in cells):
+        raise TypeError(f"Readers can share {table} by a whole number or a date, which {column} is not.")
     fair_share = sum(cell.rows for cell in cells) / readers
     for _ in range(REFINEMENTS):
         crowded = {cell for cell in cells if cell.rows > fair_share / 2 and cell.low < cell.high}

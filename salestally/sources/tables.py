@@ -46,6 +46,11 @@ class SourceTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCE_SCHEMAS)
 
+    def largest_size(self) -> int:
+        """The bytes of the largest table in the folder."""
+        files = (f"{name}.parquet" for name in SOURCE_SCHEMAS)
+        return max((self._folder.size(file) for file in files if self._folder.exists(file)), default=0)
+
     def check_schemas(self, unneeded: Collection[str] = ()) -> None:
         """Raise ``SchemaError`` listing every missing table, missing column and wrong type.
 

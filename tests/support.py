@@ -108,15 +108,18 @@ def _same(got, wanted):
 
 @contextmanager
 def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+    """Session settings for the length of a block; None unsets one."""
+
+    def apply(chosen):
+        for name, value in chosen.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)

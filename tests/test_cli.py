@@ -9,9 +9,9 @@ import pytest
 from salestally import cli
 from salestally.plans.scorecards import SECTOR_SCORECARD
 from salestally.plans.year_to_date_sql import YTD_REPORT
-from salestally.session import shared_folder
+from salestally.session import shared_folder, size_shuffles
 from salestally.sinks.database import DatabaseTable
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 
 @pytest.mark.parametrize("job", cli.jobs())
@@ -49,6 +49,15 @@ def test_dates_default_to_today_or_must_be_given():
         parser.parse_args(["sector_pace_history", "--source-dir", "x"])
 
 
+@pytest.mark.parametrize(
+    ("chosen", "input_bytes", "partitions"), [(7, 2**40, 7), (None, 2**40, 2**15), (None, 10**14, 200_000)]
+)
+def test_shuffles_are_sized_to_the_input_unless_set(spark, chosen, input_bytes, partitions):
+    with settings(spark, {"spark.sql.shuffle.partitions": chosen}):
+        size_shuffles(spark, input_bytes)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(partitions)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
