@@ -38,6 +38,7 @@ ENDED_BY["tr"] = {"td", "th", "tr"}
 # Class names such as "has-sidebar" or "tag-ads" describe an element instead of naming it.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -66,8 +67,8 @@ class Page:
 def parse_page(html: str) -> Page:
     """The page's blocks, each counting only its own text and links."""
     reader = _PageReader()
-    # Browsers read a marked section as a comment, where the standard parser may raise an error.
-    reader.feed(html.replace("<![", "<!-["))
+    # The standard parser raises errors on these two, which browsers read as a comment and as a replacement mark.
+    reader.feed(OVERLONG_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_run()
     return reader.page

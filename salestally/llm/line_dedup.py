@@ -39,10 +39,8 @@ def dedup_lines(
     stay, unless they are named like a result column. An empty table gives an empty result.
     """
     text = F.coalesce(text_column, F.lit(""))
-    rows = documents.select(
-        F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), whole_row()
-    )
-    lines = F.split(F.coalesce(F.col("row").getField(text_column), F.lit("")), "\n")
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), whole_row())
+    lines = F.split(F.coalesce(f"row.{text_column}", F.lit("")), "\n")
     dropped = _dropped_positions(_hashed_lines(rows, lines, min_length), min_documents)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return (

@@ -1,26 +1,40 @@
 """Each corpus operator applied, with production settings, to a whole table of a source folder.
 
 The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as ``NAME.parquet``.
-Where an operator returns texts or token ids, the query reports checksums of them.
+Reports carry checksums in place of the texts and token ids that the operators return.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestally.llm.embedding_dedup import dedup_embeddings
 from salestally.llm.html_text import extract_main_text
+from salestally.llm.jaccard_join import jaccard_join
 from salestally.llm.licenses import scan_licenses
 from salestally.llm.line_dedup import dedup_lines
 from salestally.llm.packing import pack_documents
+from salestally.llm.quality import QualityModel, fit_quality_model, score_quality
+from salestally.llm.sentence_pieces import decode_pieces, encode_pieces
 from salestally.llm.sharding import shard_rows
+from salestally.llm.top_k import top_k_search
 from salestally.llm.words import tokenizer_file
 
 # The notices that the licence report counts and locates apart from all others.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 24
+# The search runs on whole numbers, so that its scores and ties are exact.
+QUANTISATION_STEPS = 64
+QUERY_EVERY = 20
+RESULTS_PER_QUERY = 20
+QUALITY_FOLDS = 5
+QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -28,6 +42,29 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantising."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+
+    def quantised(value: Column) -> Column:
+        scaled = value.cast("double") * QUANTISATION_STEPS
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
+
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, RESULTS_PER_QUERY)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group and number of links at a Jaccard similarity of 0.8 over five-word shingles."""
+    grouped = jaccard_join(read_table(spark, source_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's group and number of links at a cosine of 0.98 within its label, and whether it stays."""
+    return dedup_embeddings(read_table(spark, source_dir, "embeddings"))
+
+
 def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's licence labels and restriction score, and where the three commonest notices stand."""
     scanned = scan_licenses(read_table(spark, source_dir, "documents"))
@@ -55,6 +92,19 @@ def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def sentence_piece_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    decoded = decode_pieces(encode_pieces(read_table(spark, source_dir, "documents"), model_path), model_path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.crc32("text").alias("decoded_crc32"),
+        (F.crc32("text") == F.col("text_crc32")).alias("round_trip"),
+    )
+
+
 def line_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines each document has and loses to earlier documents, and the digest of what it keeps."""
     deduplicated = dedup_lines(read_table(spark, source_dir, "documents").select("doc_id", "text"))
@@ -79,3 +129,20 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = extract_main_text(read_table(spark, source_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality score and verdict. Those ``held_out`` show how well the model does on new text."""
+    scored = score_quality(read_table(spark, source_dir, "documents"), learn_quality(spark, source_dir))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def learn_quality(spark: SparkSession, source_dir: str) -> QualityModel:
+    """The quality model of the folder's labelled documents, of which one fold in five is held out."""
+    labels = read_table(spark, source_dir, "labels").where(~_is_held_out())
+    return fit_quality_model(read_table(spark, source_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS).eqNullSafe(0)

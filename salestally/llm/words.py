@@ -9,6 +9,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from salestally.llm.batches import offsets_of, spans_of, unpack
 
@@ -35,6 +36,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode().filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+
+
 class WordEncoder:
     """Token ids for a tokenizer whose tokens never cross from one word into the next."""
 
