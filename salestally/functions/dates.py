@@ -1,6 +1,7 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from salestally.functions.columns import ColumnOrName, as_column
 from salestally.periods import DateLike, as_date
 
+logger = logging.getLogger(__name__)
+
 Holidays = Collection[DateLike]
 
 _A_SUNDAY = date(1970, 1, 4)
@@ -61,6 +64,14 @@ def is_holiday(day: ColumnOrName, holidays: Holidays) -> Column:
     return as_column(day).isin([as_date(holiday) for holiday in holidays])
 
 
+def has_holidays_for(years: Iterable[int], holidays: Holidays) -> bool:
+    """Whether each year has a listed holiday. Logs a warning if not, as that year's would count as working days."""
+    unlisted = sorted(set(years) - {as_date(holiday).year for holiday in holidays})
+    if unlisted:
+        logger.warning("No holidays are listed for %s.", ", ".join(map(str, unlisted)))
+    return not unlisted
+
+
 def is_working_day(day: ColumnOrName, holidays: Holidays) -> Column:
     """Monday to Friday, unless a holiday."""
     return ~is_weekend(day) & ~is_holiday(day, holidays)

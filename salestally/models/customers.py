@@ -22,7 +22,6 @@ from salestally.sources.tables import SourceTables
 
 # A customer is active with an order this many months before a day, and lapses without one as long after it.
 HORIZON_MONTHS = 6
-TRAINING_HORIZONS = 2
 LAPSE_RIDGE = 0.01
 
 SEGMENTS = 5
@@ -36,12 +35,13 @@ def customer_lapse_risk(
 ) -> DataFrame:
     """Score the customers active in the half year before the cut-off by their risk of not ordering in the next.
 
-    The stored model is fitted by asking the same question at earlier cut-offs, whose answers were
-    known by this one.
+    The stored model is fitted by asking the same question at every earlier half-yearly cut-off
+    that the orders reach far enough back for. Those answers were known by this one.
     """
     folder = model_folder(spark, output_dir, "customer_lapse")
-    cutoffs = [shift_months(as_date(cutoff), -HORIZON_MONTHS * back) for back in range(TRAINING_HORIZONS + 1)]
-    activity = checkpoint(customer_activity(SourceTables(spark, source_dir)["sales_orders"], cutoffs))
+    orders = SourceTables(spark, source_dir)["sales_orders"]
+    cutoffs = _cutoffs(orders, as_date(cutoff))
+    activity = checkpoint(customer_activity(orders, cutoffs))
     is_current = F.col("cutoff") == cutoffs[0]
     model = fit_linear(activity.where(~is_current), _lapse_features(), F.col("lapsed"), "binomial", LAPSE_RIDGE)
     save_model(folder, asdict(model))
@@ -105,6 +105,16 @@ def assign_segments(customers: DataFrame, model: Folder) -> DataFrame:
     return measured.withColumn("segment", nearest.cast("int")).drop("_distances")
 
 
+def _cutoffs(orders: DataFrame, latest: date) -> list[date]:
+    """The latest cut-off, the one before it, and all earlier ones with orders in a whole horizon behind them."""
+    back = F.ceil(F.months_between(F.lit(latest), "issue_date") / HORIZON_MONTHS) - 1
+    earlier = orders.where(F.col("issue_date") < latest)
+    first_days = dict(earlier.groupBy(back).agg(F.min("issue_date")).collect())
+    start = min(first_days.values(), default=latest)
+    complete = {steps for steps in first_days if shift_months(latest, -HORIZON_MONTHS * (steps + 1)) >= start}
+    return [shift_months(latest, -HORIZON_MONTHS * steps) for steps in sorted(complete | {0, 1})]
+
+
 def _lapse_features() -> Features:
     orders_missed = F.col("recent_orders") * F.col("idle_days") / F.col("active_days")
     return {

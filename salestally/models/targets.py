@@ -8,21 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestally import defaults
-from salestally.functions.dates import Holidays, month_spine, shift_years, working_days
+from salestally.functions.dates import Holidays, has_holidays_for, month_spine, shift_years, working_days
 from salestally.functions.labels import GRAND_TOTAL
 from salestally.functions.money import cents
-from salestally.operators.invoices import in_invoice_period, net_revenue
+from salestally.functions.rules import first_reason
+from salestally.operators.invoices import net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.sales import issued_sector_sales
 from salestally.operators.targets import monthly_targets
-from salestally.periods import Period
 from salestally.session import checkpoint, output_folder
 from salestally.sources.tables import SourceTables, Tables
 from salestally.sources.target_files import UNIT_COLUMNS, write_target_files
 
-HISTORY_YEARS = 3
-# A unit without sales gets a proposal if it had targets in this many months, which passes over misspellings.
-MIN_PLANNED_MONTHS = 6
 # The weight of a unit's own yearly growth against the steadier growth of all units of its kind.
 OWN_TREND_WEIGHT = 0.25
 
@@ -37,18 +34,21 @@ def next_year_target_proposal(
     stretch: float = 0.0,
     holidays: Holidays = defaults.HOLIDAYS,
 ) -> DataFrame:
-    """Propose a year's monthly targets from the years before it, beside the targets of a year earlier.
+    """Propose a year's monthly targets from all years before it, beside the targets of a year earlier.
 
     A proposal is the expected result raised by ``stretch``. Units whose results are not reported,
     such as the head office, are projected from their past targets; ``learned_from`` says which.
     The total row sums the sectors that sell. The proposals are also saved as target files under
     ``proposed_targets_YEAR``; an earlier draft there may have been edited and is never overwritten.
+
+    A unit that gets no proposal has one row that says why in ``skipped_because``. Holidays count
+    only if every year involved has some listed, since a year without would seem to sell less per day.
     """
     tables = SourceTables(spark, source_dir)
-    past = Period(Period.year(year - HISTORY_YEARS).first, Period.year(year - 1).last)
-    planned = _past_targets(tables, past)
-    history = checkpoint(_history(_past_results(tables, past), planned, year))
-    expected = checkpoint(project_year(history, year, holidays))
+    planned = _past_targets(tables)
+    history = checkpoint(_history(_past_results(tables), planned, tables["zones"], year))
+    is_skipped = F.col("skipped_because").isNotNull()
+    expected = checkpoint(project_year(history.where(~is_skipped), year, holidays))
     units = expected.select(*_UNIT, "month", "learned_from", cents(F.col("amount") * (1 + stretch)).alias("target"))
     total = (
         units.where((F.col("kind") == "sector") & (F.col("learned_from") == "results"))
@@ -62,15 +62,19 @@ def next_year_target_proposal(
     folder = f"{output_folder(spark, output_dir)}/proposed_targets_{year}"
     for kind, unit in UNIT_COLUMNS.items():
         write_target_files(proposal.where(F.col("kind") == kind).withColumnRenamed("unit", unit), folder, kind)
-    return proposal
+    skipped = history.where(is_skipped).select(*_UNIT, "skipped_because").distinct()
+    return proposal.unionByName(skipped, allowMissingColumns=True)
 
 
 def project_year(history: DataFrame, year: int, holidays: Holidays) -> DataFrame:
     """Each unit's expected ``amount`` in the months of ``year``, from its positive monthly amounts before.
 
-    Amounts per working day are carried to that year at the growth seen between like months. The
-    season is shared by all units of a kind, since two or three years say little about one unit's.
+    Amounts per working day are carried to that year at the growth seen between like months, which
+    counts in full once all twelve can be compared. The season is shared by all units of a kind,
+    since a few years say little about one unit's.
     """
+    past_years = [past for (past,) in history.select(F.year("month")).distinct().collect()]
+    holidays = holidays if has_holidays_for([*past_years, year], holidays) else ()
     unit, kind = Window.partitionBy(*_UNIT), Window.partitionBy("kind")
     like_months = Window.partitionBy(*_UNIT, "month_no").orderBy(F.year("month")).rangeBetween(-1, -1)
     rates = (
@@ -80,9 +84,10 @@ def project_year(history: DataFrame, year: int, holidays: Holidays) -> DataFrame
     )
     own, shared = (F.sum("rate_matched").over(rows) / F.sum("rate_before").over(rows) for rows in (unit, kind))
     growth = F.coalesce(own**OWN_TREND_WEIGHT * shared ** (1 - OWN_TREND_WEIGHT), shared, F.lit(1.0))
+    trust = F.size(F.collect_set(F.when(F.isnotnull("rate_before"), F.col("month_no"))).over(kind)) / 12
     in_season = Window.partitionBy("kind", "month_no")
     seasonal = (
-        rates.withColumn("rate", F.col("rate") * growth ** (year - F.year("month")))
+        rates.withColumn("rate", F.col("rate") * growth ** (trust * (year - F.year("month"))))
         .withColumn("mean_rate", F.avg("rate").over(unit))
         .withColumn("season", F.sum("rate").over(in_season) / F.sum("mean_rate").over(in_season))
     )
@@ -97,37 +102,44 @@ def project_year(history: DataFrame, year: int, holidays: Holidays) -> DataFrame
     )
 
 
-def _history(results: DataFrame, planned: DataFrame, year: int) -> DataFrame:
-    """For each unit that was active last year, its results if it has any and its targets otherwise."""
+def _history(results: DataFrame, planned: DataFrame, zones: DataFrame, year: int) -> DataFrame:
+    """Each unit's positive results if it had any last year, and else its targets, or why it is skipped."""
     rows = results.withColumn("learned_from", F.lit("results")).unionByName(
         planned.withColumn("learned_from", F.lit("targets"))
     )
-
-    def months_last_year(source: str) -> Column:
-        counted = (F.col("learned_from") == source) & (F.year("month") == year - 1)
-        return F.count_if(counted).over(Window.partitionBy(*_UNIT))
-
-    chosen = F.when(months_last_year("results") > 0, "results").when(
-        months_last_year("targets") >= MIN_PLANNED_MONTHS, "targets"
+    sectors = zones.select(F.lit("sector").alias("kind"), F.col("sector").alias("unit"), F.lit(True).alias("has_zone"))
+
+    def had_last_year(source: str) -> Column:
+        counted = (F.col("learned_from") == source) & (F.year("month") == year - 1) & (F.col("amount") > 0)
+        return F.bool_or(counted).over(Window.partitionBy(*_UNIT))
+
+    reason = first_reason(
+        {
+            "no_such_sector": (F.col("kind") == "sector") & F.isnull("has_zone"),
+            "no_such_branch": (F.col("kind") == "branch") & F.isnull("unit"),
+            "inactive_last_year": F.isnull("chosen"),
+        }
     )
+    is_example = (F.col("learned_from") == F.col("chosen")) & (F.col("amount") > 0)
     return (
-        rows.where((F.col("amount") > 0) & ~F.col("unit").eqNullSafe(GRAND_TOTAL))
-        .withColumn("chosen", chosen)
-        .where(F.col("learned_from") == F.col("chosen"))
-        .select(*_UNIT, "month", "learned_from", F.col("amount").cast("double"))
+        join_null_safe(rows, sectors.distinct(), _UNIT, "left")
+        .where((F.year("month") < year) & ~F.col("unit").eqNullSafe(GRAND_TOTAL))
+        .withColumn("chosen", first_reason({source: had_last_year(source) for source in ("results", "targets")}))
+        .withColumn("skipped_because", reason)
+        .where(is_example | F.isnotnull("skipped_because"))
+        .select(*_UNIT, "month", "learned_from", F.col("amount").cast("double"), "skipped_because")
     )
 
 
-def _past_results(tables: Tables, period: Period) -> DataFrame:
+def _past_results(tables: Tables) -> DataFrame:
     """Monthly sector sales and branch revenue. Incomplete line groups are passed over, not left to blank a month."""
-    revenue = net_revenue(in_invoice_period(tables, period), "month", F.sum)
-    sales = issued_sector_sales(tables, ["month"], period)
+    sales, revenue = issued_sector_sales(tables, ["month"]), net_revenue(tables, "month", F.sum)
     return _as_units(sales, "sector", "sales").unionByName(_as_units(revenue, "branch", "net_revenue"))
 
 
-def _past_targets(tables: Tables, period: Period) -> DataFrame:
+def _past_targets(tables: Tables) -> DataFrame:
     plans = (
-        _as_units(monthly_targets(tables[f"{kind}_targets"], unit, period), kind, "target")
+        _as_units(monthly_targets(tables[f"{kind}_targets"], unit), kind, "target")
         for kind, unit in UNIT_COLUMNS.items()
     )
     return reduce(DataFrame.unionByName, plans)

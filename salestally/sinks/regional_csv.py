@@ -19,8 +19,6 @@ from salestally.operators.ordered import place_in_partition, with_row_numbers
 from salestally.operators.reports import with_row_id
 from salestally.sources.regional_csv import NULL_FIELD
 
-FLOAT_PLACES = 10
-
 
 def write_regional_csv(rows: DataFrame, path: str, charset: str = SOURCE_CHARSET) -> None:
     """Write a table of any size to a new folder, in parallel, with a header in every file."""
@@ -65,8 +63,10 @@ def _format(column: StructField) -> Column:
     value, kind = F.col(column.name), column.dataType
     if isinstance(kind, StringType):
         return _quote(value)
-    if isinstance(kind, FractionalType):
-        places = max(kind.scale, 1) if isinstance(kind, DecimalType) else FLOAT_PLACES
-        ungrouped = F.translate(F.format_number(value, places), ".,", ",")
+    if isinstance(kind, DecimalType):
+        ungrouped = F.translate(F.format_number(value, max(kind.scale, 1)), ".,", ",")
         return F.regexp_replace(ungrouped, ",?0+$", "")
+    if isinstance(kind, FractionalType):
+        # As text, a floating-point number has just the digits that it takes to read it back.
+        return F.translate(F.regexp_replace(value.cast("string"), r"\.0(?=E|$)", ""), ".E", ",e")
     return value.cast("string")

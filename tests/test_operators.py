@@ -113,10 +113,10 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert rows_of(connected_components(edges)) == Counter(item for item in root.items() if item[0] != item[1])
 
 
-@pytest.mark.parametrize("direct_solve_states", [100, 0], ids=["solved", "iterated"])
-def test_odds_of_a_chain_with_loops(spark, direct_solve_states):
+@pytest.mark.parametrize("hubs", [0, 1, 100])
+def test_odds_of_a_chain_with_loops(spark, hubs):
     counts = [("a", "a", 10**9), ("a", "b", 3), ("a", None, 1), ("b", "a", 1), ("b", "win", 98), ("b", "lose", 1)]
     moves = frame(spark, [*counts, ("c", "lose", 5)], "state string, next string, count bigint")
     from_b = 0.98 / (1 - 0.01 * 0.75)
-    odds = dict(absorption_odds(moves, "win", direct_solve_states).collect())
+    odds = dict(absorption_odds(moves, "win", hubs).collect())
     assert odds == pytest.approx({"a": 0.75 * from_b, "b": from_b, "c": 0}, abs=1e-11)

@@ -47,6 +47,15 @@ def test_round_trip_even_if_files_are_split_inside_records(spark, tmp_path):
     assert rows_of(numbers) == Counter((number + 1,) for number in range(3 * len(NAMES)))
 
 
+def test_doubles_come_back_to_the_last_bit(spark, tmp_path):
+    values = [15 / 21, 1e-12, 5e-324, -1.7976931348623157e308, 100.0, 1e22, 0.0, 1234.179999999, float("inf"), None]
+    rows = frame(spark, [(value,) for value in values], "value double")
+    write_regional_csv_file(rows, ["value"], Folder(spark, str(tmp_path)), "values.csv")
+    written = {line.split(";")[1] for line in (tmp_path / "values.csv").read_text().splitlines()}
+    assert written >= {"0,7142857142857143", "1e-12", "100", "0"}
+    assert rows_of(read_regional_csv(spark, str(tmp_path / "values.csv"), "value double")) == rows_of(rows)
+
+
 def test_an_existing_export_is_not_overwritten(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_regional_csv(frame(spark, [], SCHEMA), str(tmp_path))
