@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salestally.functions.dates import day_of
 from salestally.functions.money import cents, divide, exact, or_zero
-from salestally.functions.rules import first_reason
+from salestally.functions.rules import first_reason, is_billing_address, is_reporting_zone
 from salestally.functions.text import strip_commas
 from salestally.operators.invoices import INVOICE_KEY, TAXES, invoice_groups, invoice_net, invoice_totals, tax_total
 from salestally.operators.joins import join_null_safe, salted_join
@@ -19,6 +19,7 @@ from salestally.operators.sales import (
     address_totals,
     by_date_basis,
     order_sales,
+    sales_by_date_basis,
     sector_totals,
 )
 from salestally.operators.series import exact_percentile, with_cumulative_frequency
@@ -58,20 +59,33 @@ def blanked_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ambiguous_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The billing addresses that are listed more than once, with the sales that the monthly total counts too often."""
+    """The billing addresses that are listed more than once, with the sales that each monthly total counts too often.
+
+    A sale counts once for each of its address's ``reported_listings``, those in reported zones. There
+    is a row for each month and basis with sales, or one without either for an address that has none.
+    """
     tables = SourceTables(spark, source_dir)
+    zones = tables["zones"].where(is_reporting_zone()).withColumn("reported", F.struct("sector"))
     repeated = (
-        address_sectors(tables)
+        tables["addresses"]
+        .where(is_billing_address())
+        .join(zones, "zone_id", "left")
         .groupBy(*ADDRESS_KEY)
-        .agg(F.sum("copies").alias("listings"), F.count("*").alias("sectors"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.count("reported").alias("reported_listings"),
+            F.count_distinct("reported").alias("sectors"),
+        )
         .where(F.col("listings") > 1)
     )
     sales = exact(or_zero("amount"))
-    return repeated.join(address_totals(order_sales(tables), []), ADDRESS_KEY, "left").select(
+    return repeated.join(address_totals(sales_by_date_basis(tables), ["month", "basis"]), ADDRESS_KEY, "left").select(
         *repeated.columns,
+        "month",
+        "basis",
         or_zero("order_count").alias("order_count"),
         sales.alias("sales"),
-        exact(sales * (F.col("listings") - 1)).alias("overcounted"),
+        exact(sales * F.greatest(F.col("reported_listings") - 1, F.lit(0))).alias("overcounted"),
     )
 
 
@@ -79,10 +93,11 @@ def invoice_tax_outliers(spark: SparkSession, source_dir: str, tolerance: Decima
     """The invoices on which a tax departs from the usual rate for their branch and fiscal code.
 
     No rate table is needed: the usual rate is the median over the line groups with positive goods.
-    A group is off if its tax differs from that by more than a cent a line plus ``tolerance`` of its goods.
+    Any group, also a credit or one without goods, is off if its tax differs from that by more than
+    a cent a line plus ``tolerance`` of its goods.
     """
     tables = SourceTables(spark, source_dir)
-    groups = invoice_net(invoice_groups(tables)).where(F.col("goods") > 0)
+    groups = invoice_net(invoice_groups(tables))
     identity = [*INVOICE_KEY, "fiscal_code", "line_count", "goods"]
     charges = (
         checkpoint(groups.select(*identity, *(tax_total(tax).alias(tax) for tax in TAXES)))
@@ -90,10 +105,11 @@ def invoice_tax_outliers(spark: SparkSession, source_dir: str, tolerance: Decima
         .where(F.col("charged").isNotNull())
     )
     keys = ["branch_id", "fiscal_code", "tax"]
-    histogram = charges.groupBy(*keys, divide("charged", "goods", RATE_PLACES).alias("rate")).count()
+    rate = divide("charged", "goods", RATE_PLACES).alias("rate")
+    histogram = charges.where(F.col("goods") > 0).groupBy(*keys, rate).count()
     usual = with_cumulative_frequency(histogram, keys, "rate", "count").groupBy(*keys)
     rates = usual.agg(exact_percentile("rate", "count", 50).cast(f"decimal(19,{RATE_PLACES})").alias("rate"))
-    allowance = F.col("line_count") * CENT + F.col("goods") * tolerance
+    allowance = F.col("line_count") * CENT + F.abs("goods") * tolerance
     return (
         salted_join(charges, rates, keys)
         .withColumn("expected", cents(F.col("goods") * F.col("rate")))

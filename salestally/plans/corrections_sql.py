@@ -1,6 +1,15 @@
 """The work lists, stated in SQL."""
 
-from salestally.plans.shared_sql import AMOUNT, IS_SALE, IS_VALID_ORDER, LINE_GROUPS, SALES, cents, rounded_quotient
+from salestally.plans.shared_sql import (
+    AMOUNT,
+    IS_SALE,
+    IS_VALID_ORDER,
+    LINE_GROUPS,
+    SALES,
+    cents,
+    month_of,
+    rounded_quotient,
+)
 
 BLANKED_REVENUE_INVOICES = f"""
 WITH {LINE_GROUPS}
@@ -19,16 +28,22 @@ FROM dated QUALIFY count(amount) OVER (PARTITION BY day, sector, basis) = 0
 AMBIGUOUS_ADDRESSES = f"""
 WITH {SALES},
 listed AS (
-    SELECT customer_id, address_id, count(*) AS listings, count(DISTINCT [sector]) AS sectors
-    FROM billing GROUP BY ALL HAVING listings > 1),
+    SELECT customer_id, address_id, count(*) AS listings
+    FROM addresses WHERE billing_flag = 'S' GROUP BY ALL HAVING listings > 1),
+in_zones AS (
+    SELECT customer_id, address_id, count(*) AS zone_rows, count(DISTINCT [sector]) AS names FROM billing GROUP BY ALL),
 once AS (
-    SELECT customer_id, address_id, count(DISTINCT order_id) AS orders, sum({AMOUNT}) AS true_sales
-    FROM order_lines JOIN fiscal_codes USING (fiscal_code) JOIN sales_orders USING (order_id)
-    WHERE {IS_SALE} AND {IS_VALID_ORDER} AND {AMOUNT} IS NOT NULL GROUP BY ALL),
-reported AS (SELECT customer_id, address_id, sum(amount) AS reported_sales FROM sold GROUP BY ALL)
-SELECT listed.*, coalesce(orders, 0) AS order_count, coalesce(true_sales, 0) AS sales,
+    SELECT customer_id, address_id, {month_of("day")} AS month, basis, count(DISTINCT order_id) AS orders,
+           sum({AMOUNT}) AS true_sales
+    FROM (SELECT *, unnest(['EMISSAO', 'BAIXA']) AS basis, unnest([issue_date, settle_date]) AS day
+          FROM order_lines JOIN fiscal_codes USING (fiscal_code) JOIN sales_orders USING (order_id))
+    WHERE {IS_SALE} AND {IS_VALID_ORDER} AND {AMOUNT} IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+reported AS (SELECT customer_id, address_id, month, basis, sum(amount) AS reported_sales FROM dated GROUP BY ALL)
+SELECT listed.*, coalesce(zone_rows, 0) AS reported_listings, coalesce(names, 0) AS sectors, month, basis,
+       coalesce(orders, 0) AS order_count, coalesce(true_sales, 0) AS sales,
        coalesce(reported_sales - true_sales, 0) AS overcounted
-FROM listed LEFT JOIN once USING (customer_id, address_id) LEFT JOIN reported USING (customer_id, address_id)
+FROM listed LEFT JOIN in_zones USING (customer_id, address_id) LEFT JOIN once USING (customer_id, address_id)
+LEFT JOIN reported USING (customer_id, address_id, month, basis)
 """
 
 INVOICE_TAX_OUTLIERS = f"""
@@ -36,15 +51,15 @@ WITH {LINE_GROUPS},
 charges AS (
     SELECT *, CAST({rounded_quotient("charge", "goods", 4)} AS DECIMAL(19,4)) AS rate
     FROM (SELECT *, unnest(['icms', 'pis', 'cofins']) AS tax, unnest([icms_sum, pis_sum, cofins_sum]) AS charge
-          FROM line_groups WHERE goods > 0)
+          FROM line_groups)
     WHERE charge IS NOT NULL),
 usual AS (
     SELECT branch_id, fiscal_code, tax, list(rate ORDER BY rate)[(count(*) + 1) // 2] AS rate
-    FROM charges GROUP BY ALL),
+    FROM charges WHERE goods > 0 GROUP BY ALL),
 compared AS (SELECT *, {cents("goods * usual.rate")} AS due FROM charges JOIN usual USING (branch_id, fiscal_code, tax))
 SELECT branch_id, invoice_id, tax, CAST(sum(line_count) AS BIGINT) AS line_count,
        {cents("sum(charge)")} AS charged, {cents("sum(due)")} AS expected
-FROM compared WHERE abs(charge - due) > 0.01 * line_count + 0.002 * goods GROUP BY branch_id, invoice_id, tax
+FROM compared WHERE abs(charge - due) > 0.01 * line_count + 0.002 * abs(goods) GROUP BY branch_id, invoice_id, tax
 """
 
 MISSED_FEED_EVENTS = """
