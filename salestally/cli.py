@@ -11,6 +11,8 @@ from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+from salestally.functions.dates import has_holidays_for
+from salestally.functions.rules import Codes
 from salestally.models import customers as customer_models
 from salestally.models import orders as order_models
 from salestally.models import pace as pace_models
@@ -28,6 +30,7 @@ from salestally.plans import (
     feed,
     history,
     integrity,
+    matching,
     names,
     pace,
     reconciliations,
@@ -42,6 +45,7 @@ from salestally.plans import (
 from salestally.session import build_session, size_shuffles
 from salestally.sources.database import Database
 from salestally.sources.tables import SourceTables
+from salestally.streaming import bookings
 from salestally.streaming import sales as live_sales
 from salestally.streaming import tracking as live_tracking
 from salestally.streaming.inbox import Inbox
@@ -67,12 +71,14 @@ JOB_MODULES = (
     audits,
     corrections,
     reconciliations,
+    matching,
     estimates,
     pace_models,
     order_models,
     customer_models,
     target_models,
     live_sales,
+    bookings,
     live_tracking,
 )
 
@@ -83,6 +89,11 @@ def _database(path: str) -> Database:
     return Database(properties.pop("url"), properties)
 
 
+def _codes(path: str) -> Codes:
+    """Code lists come from a file too. Those that it leaves out keep their defaults."""
+    return Codes(**json.loads(Path(path).read_text("utf-8")))
+
+
 # How to read an option, by the annotation of its parameter.
 OPTION_TYPES = {
     "str": {},
@@ -92,6 +103,8 @@ OPTION_TYPES = {
     "DateLike": {"type": as_date, "metavar": "DATE"},
     "Holidays": {"type": as_date, "metavar": "DATE", "nargs": "*"},
     "Database": {"type": _database, "metavar": "JSON_FILE"},
+    "Codes": {"type": _codes, "metavar": "JSON_FILE"},
+    "Sequence[str]": {"metavar": "COLUMN", "nargs": "*"},
     "Inbox": {"metavar": "INBOX_DIR"},
 }
 
@@ -128,7 +141,7 @@ def _todays_dates() -> dict[str, date]:
     today = date.today()
     year = Period.year_to_date(today - timedelta(days=1))
     return {
-        **dict.fromkeys(("run_date", "feed_run_date"), today),
+        "run_date": today,
         **dict.fromkeys(("first_day", "ytd_first_day"), year.first),
         **dict.fromkeys(("last_day", "ytd_last_day"), year.last),
     }
@@ -159,6 +172,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["inbox"] = Inbox(options["inbox"], poll_seconds=options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    if {"year", "holidays"} <= options.keys():
+        has_holidays_for([options["year"]], options["holidays"])
     spark = build_session(f"salestally {name}")
     if "source_dir" in options:
         size_shuffles(spark, SourceTables(spark, options["source_dir"]).largest_size())

@@ -1,14 +1,12 @@
 """Which source rows count. Codes compare exactly, and a null code never passes a rule."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Codes of the order, invoicing and tracking system.
-SALE_NATURES = ("V", "R", "SR")
-REPORTED_ZONES = tuple(range(20, 29))
-REPORTED_FIN_FLAGS = ("S", "L", "N")
 YES = "S"
 NO = "N"
 CANCELLED_ORDER = "C"
@@ -19,14 +17,40 @@ DISPATCHED_EVENT = "3000"
 CANCELLED_EVENT = "9000"
 
 
-def is_sale_code(natures: Sequence[str] = SALE_NATURES) -> Column:
+@dataclass(frozen=True)
+class Codes:
+    """The code lists that a business may set for its reports. Listing a code twice changes nothing.
+
+    The last two say which characters of an import event's note, counted from 1, hold the order's
+    external reference.
+    """
+
+    sale_natures: Sequence[str] = ("V", "R", "SR")
+    reported_zones: Sequence[int] = tuple(range(20, 29))
+    reported_fin_flags: Sequence[str] = ("S", "L", "N")
+    unreported_branches: Sequence[int] = (HEAD_OFFICE,)
+    import_events: Sequence[str] = (IMPORTED_EVENT,)
+    ref_first_char: int = 24
+    ref_last_char: int = 31
+
+    def __post_init__(self) -> None:
+        if any(isinstance(value, str) for value in vars(self).values()):
+            raise TypeError("Codes are given as lists and positions as numbers.")
+        if not 1 <= self.ref_first_char <= self.ref_last_char:
+            raise ValueError("The external reference must start at character 1 or later, and not after its end.")
+
+
+DEFAULT_CODES = Codes()
+
+
+def is_sale_code(codes: Codes = DEFAULT_CODES) -> Column:
     """A fiscal code whose operation is a sale. All sale natures add to the totals."""
-    return F.col("nature").isin(*natures)
+    return F.col("nature").isin(*codes.sale_natures)
 
 
-def is_reporting_zone(zones: Sequence[int] = REPORTED_ZONES) -> Column:
+def is_reporting_zone(codes: Codes = DEFAULT_CODES) -> Column:
     """A zone that the sector reports cover."""
-    return F.col("zone_id").isin(*zones)
+    return F.col("zone_id").isin(*codes.reported_zones)
 
 
 def is_billing_address() -> Column:
@@ -44,14 +68,14 @@ def is_live_order() -> Column:
     return F.col("status") != CANCELLED_ORDER
 
 
-def is_reported_posting(flags: Sequence[str] = REPORTED_FIN_FLAGS) -> Column:
+def is_reported_posting(codes: Codes = DEFAULT_CODES) -> Column:
     """An order whose kind of financial posting is reported."""
-    return F.col("fin_flag").isin(*flags)
+    return F.col("fin_flag").isin(*codes.reported_fin_flags)
 
 
-def is_valid_order() -> Column:
+def is_valid_order(codes: Codes = DEFAULT_CODES) -> Column:
     """An order that counts towards sales."""
-    return is_live_order() & is_reported_posting()
+    return is_live_order() & is_reported_posting(codes)
 
 
 def is_valid_invoice() -> Column:
@@ -59,9 +83,9 @@ def is_valid_invoice() -> Column:
     return F.col("status") == NORMAL_INVOICE
 
 
-def is_head_office(branch_id: int = HEAD_OFFICE) -> Column:
-    """The branch that has targets but is left out of branch revenue."""
-    return F.col("branch_id") == branch_id
+def is_unreported_branch(codes: Codes = DEFAULT_CODES) -> Column:
+    """A branch that has targets but is left out of branch revenue, as the head office is."""
+    return F.col("branch_id").isin(*codes.unreported_branches)
 
 
 def is_financial_line(invoice_is_posted: Column) -> Column:

@@ -83,7 +83,7 @@ def score_new_orders(spark: SparkSession, source_dir: str, output_dir: str, sinc
 
 def _features() -> Features:
     return {
-        **{f"flag_{flag}": F.col("fin_flag").eqNullSafe(flag) for flag in rules.REPORTED_FIN_FLAGS},
+        **{f"flag_{flag}": F.col("fin_flag").eqNullSafe(flag) for flag in rules.DEFAULT_CODES.reported_fin_flags},
         "no_flag": F.isnull("fin_flag"),
         "no_lines": F.isnull("line_count"),
         "log_lines": F.log1p(or_zero("line_count")),

@@ -8,7 +8,6 @@ and the invoice then picks the case that applies.
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +28,7 @@ GROUP_KEY = [*INVOICE_KEY, "fiscal_code", "book_value", *TAXES]
 
 def revenue_invoices(tables: Tables) -> DataFrame:
     """The invoices that count as branch revenue; ``posted`` says whether one has a posting flag."""
-    invoices = tables["invoices"].where(rules.is_valid_invoice() & ~rules.is_head_office())
+    invoices = tables["invoices"].where(rules.is_valid_invoice() & ~rules.is_unreported_branch(tables.codes))
     return invoices.select(*INVOICE_KEY, F.col("fin_flag").isNotNull().alias("posted"), "customer_id", "issue_date")
 
 
@@ -37,13 +36,13 @@ def in_invoice_period(tables: Tables, period: Period) -> Tables:
     """The tables cut down to the invoices issued in a period and, roughly, to their lines."""
     invoices = tables["invoices"].where(period.contains("issue_date"))
     lines = narrow(tables["invoice_lines"], invoices, "invoice_id", "branch_id")
-    return ChainMap({"invoices": invoices, "invoice_lines": lines}, tables)
+    return tables.replacing(invoices=invoices, invoice_lines=lines)
 
 
 def line_groups(tables: Tables) -> DataFrame:
     """Unrounded ``line_count``, ``amount`` and ``freight`` per group and per case of ``posted``."""
     return (
-        sale_lines(tables["invoice_lines"], tables["fiscal_codes"])
+        sale_lines(tables["invoice_lines"], tables)
         .withColumn("posted", F.explode(F.lit([True, False])))
         .where(rules.is_financial_line(F.col("posted")))
         .groupBy(*GROUP_KEY, "posted")

@@ -23,6 +23,8 @@ from salestally.periods import Period, in_periods
 from salestally.sources.tables import Tables
 
 ADDRESS_KEY = ["customer_id", "address_id"]
+# Over more days than this, sifting the lines first drops too few to repay its second scan of the orders.
+SHORT_PERIOD_DAYS = 100
 
 
 def address_sectors(tables: Tables) -> DataFrame:
@@ -30,20 +32,25 @@ def address_sectors(tables: Tables) -> DataFrame:
 
     ``copies`` counts the address rows that lead there. A sale counts once for each of them.
     """
-    zones = tables["zones"].where(rules.is_reporting_zone())
+    zones = tables["zones"].where(rules.is_reporting_zone(tables.codes))
     billing = tables["addresses"].where(rules.is_billing_address())
     return billing.join(zones, "zone_id").groupBy(*ADDRESS_KEY, "sector").agg(F.count("*").alias("copies"))
 
 
+def near_orders(tables: Tables, orders: DataFrame) -> Tables:
+    """The tables with the addresses cut down, roughly, to those of a batch of orders."""
+    return tables.replacing(addresses=narrow(tables["addresses"], orders, "customer_id", *ADDRESS_KEY))
+
+
 def customer_sectors(tables: Tables) -> DataFrame:
     """Address sectors as the year-to-date reports see them: flagged customers only, one copy each."""
     customers = tables["customers"].where(rules.is_customer())
     return address_sectors(tables).join(customers, "customer_id", "left_semi").withColumn("copies", F.lit(1))
 
 
-def sale_lines(lines: DataFrame, fiscal_codes: DataFrame) -> DataFrame:
+def sale_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """The order or invoice lines whose fiscal code is a sale, with the code's ``nature``."""
-    return lines.join(fiscal_codes.where(rules.is_sale_code()), "fiscal_code")
+    return lines.join(tables["fiscal_codes"].where(rules.is_sale_code(tables.codes)), "fiscal_code")
 
 
 def order_amounts(lines: DataFrame) -> DataFrame:
@@ -51,23 +58,27 @@ def order_amounts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), exact(F.sum(line_amount())).alias("amount"))
 
 
-def order_sales(tables: Tables, wanted: Column | None = None, *, keep_unpriced: bool = False) -> DataFrame:
+def order_sales(
+    tables: Tables, wanted: Column | None = None, *, keep_unpriced: bool = False, few_wanted: bool = True
+) -> DataFrame:
     """The valid orders that have sale lines and meet ``wanted``, each with its ``amount``.
 
     With ``keep_unpriced``, orders whose sale lines all lack a price or quantity stay, with a
-    null amount; the published reports use them to show that a figure is incomplete.
+    null amount; the published reports use them to show that a figure is incomplete. With
+    ``few_wanted``, the lines of other orders are sifted out before they are summed.
     """
-    orders = tables["sales_orders"].where(rules.is_valid_order())
+    orders = tables["sales_orders"].where(rules.is_valid_order(tables.codes))
     lines = tables["order_lines"] if keep_unpriced else tables["order_lines"].where(is_priced())
     if wanted is not None:
         orders = orders.where(wanted)
-        lines = narrow(lines, orders, "order_id")
-    return order_amounts(sale_lines(lines, tables["fiscal_codes"])).join(orders, "order_id")
+        lines = narrow(lines, orders, "order_id") if few_wanted else lines
+    return order_amounts(sale_lines(lines, tables)).join(orders, "order_id")
 
 
 def issued_sales(tables: Tables, *periods: Period) -> DataFrame:
     """Order sales issued in the periods, or on any date, with that ``day`` and its ``month``."""
-    sales = order_sales(tables, in_periods("issue_date", periods) if periods else None).dropna(subset="issue_date")
+    wanted = in_periods("issue_date", periods) if periods else None
+    sales = order_sales(tables, wanted, few_wanted=_are_short(periods)).dropna(subset="issue_date")
     return sales.withColumns({"day": F.col("issue_date"), "month": month_of("issue_date")})
 
 
@@ -84,7 +95,8 @@ def sales_by_date_basis(tables: Tables, *periods: Period, keep_unpriced: bool =
     reach their scan.
     """
     either_date = reduce(or_, (in_periods(column, periods) for column in BASES.values())) if periods else None
-    return by_date_basis(order_sales(tables, either_date, keep_unpriced=keep_unpriced), *periods)
+    sales = order_sales(tables, either_date, keep_unpriced=keep_unpriced, few_wanted=_are_short(periods))
+    return by_date_basis(sales, *periods)
 
 
 def address_totals(sales: DataFrame, grain: Sequence[str]) -> DataFrame:
@@ -135,3 +147,7 @@ def customer_sales(tables: Tables, period: Period) -> DataFrame:
         )
         .where(F.col("sales") > 0)
     )
+
+
+def _are_short(periods: Sequence[Period]) -> bool:
+    return sum((period.last - period.first).days + 1 for period in periods) <= SHORT_PERIOD_DAYS

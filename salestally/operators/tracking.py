@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestally.functions import rules
 from salestally.functions.dates import day_of
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.functions.text import dotted_date, slice_text, strip_commas
 from salestally.operators.joins import narrow, salted_join
 from salestally.operators.ordered import distinct_with_next
 
-# The characters of an import event's note that hold the order's external reference.
-REF_FIRST_CHAR = 24
-REF_LAST_CHAR = 31
 # The status with which every row enters the feed.
 NEW_FEED_STATUS = "N"
 
@@ -22,12 +19,10 @@ EVENT_ORDER = ["event_date", "recorded_at", "event_code"]
 BLOCK_MINUTES = 5
 
 
-def import_events(
-    events: DataFrame, code: str = rules.IMPORTED_EVENT, first: int = REF_FIRST_CHAR, last: int = REF_LAST_CHAR
-) -> DataFrame:
+def import_events(events: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The import events that name an order, with the note reduced to its ``external_ref``."""
-    imports = events.where((F.col("event_code") == code) & F.col("order_ref").isNotNull())
-    external_ref = slice_text("note", first, last).alias("external_ref")
+    imports = events.where(F.col("event_code").isin(*codes.import_events) & F.col("order_ref").isNotNull())
+    external_ref = slice_text("note", codes.ref_first_char, codes.ref_last_char).alias("external_ref")
     return imports.select("order_ref", external_ref, "event_date", "recorded_at")
 
 
@@ -51,9 +46,9 @@ def feed_columns() -> list[Column]:
     ]
 
 
-def feed_rows(events: DataFrame, routes: DataFrame) -> DataFrame:
+def feed_rows(events: DataFrame, routes: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The distinct feed rows for the dated import events of routed orders."""
-    imports = import_events(events).where(F.col("event_date").isNotNull()).drop("recorded_at")
+    imports = import_events(events, codes).where(F.col("event_date").isNotNull()).drop("recorded_at")
     return routed_events(imports, routes).select(*feed_columns()).distinct()
 
 

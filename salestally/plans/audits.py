@@ -67,7 +67,7 @@ def invoice_line_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
     reason = first_reason(
         {
             "no_invoice": F.isnull("has_invoice"),
-            "head_office": rules.is_head_office(),
+            "head_office": rules.is_unreported_branch(),
             "status": fails(rules.is_valid_invoice()),
             "undated": F.isnull("issue_date"),
             "nature": ~F.col("is_sale"),

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-from collections.abc import Callable
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.files import Folder
 from salestally.functions.dates import Holidays
-from salestally.periods import DateLike, as_date
+from salestally.functions.rules import DEFAULT_CODES, Codes
+from salestally.periods import DateLike, Period, as_date
 from salestally.plans.feed import TRACKING_FEED, recent_imports
 from salestally.plans.scorecards import BRANCH_SCORECARD, SECTOR_SCORECARD, branch_indicators, sector_indicators
-from salestally.plans.year_to_date import CUMULATIVE_TARGETS, YTD_REPORT, cumulative_targets, ytd_report
+from salestally.plans.year_to_date import CUMULATIVE_TARGETS, YTD_REPORT, sales_to_date, targets_to_date
 from salestally.session import output_folder
+from salestally.sinks.database import DatabaseTable
 from salestally.sinks.table import Table, TableLayout
-from salestally.sources.tables import SourceTables
+from salestally.sources.tables import SourceTables, Tables, check_schemas
 
 logger = logging.getLogger(__name__)
 
 # Source columns that none of the daily jobs reads.
 UNNEEDED_COLUMNS = ("name_latin1", "recorded_at", "step_no")
 
-# Each published table with the column that its summary describes.
+# Each published table, in the order of the jobs, with the column that its summary describes.
 SUMMARY_COLUMNS = {
     SECTOR_SCORECARD: "value",
     BRANCH_SCORECARD: "value",
@@ -34,44 +39,92 @@ SUMMARY_COLUMNS = {
     CUMULATIVE_TARGETS: "target",
     TRACKING_FEED: "external_ref",
 }
+PUBLISHED_COLUMNS = "job month sector branch basis indicator value id target order_id external_ref status event_day"
+
+# Opens a published table, in Parquet or in a database.
+Destination = Callable[[TableLayout], Table | DatabaseTable]
+
+
+@dataclass(frozen=True)
+class DailyRun:
+    """The dates and settings of one run."""
+
+    run_date: date
+    year_to_date: Period
+    target_month: date
+    feed_run_date: date
+    holidays: Holidays
+    codes: Codes
+    targets_dir: str | None
+
+    def record(self, work: Folder) -> Folder:
+        """Where the run notes its finished jobs. Other dates or settings make another run."""
+        lists = {name: sorted(set(value)) for name, value in vars(self.codes).items() if not isinstance(value, int)}
+        holidays = sorted(set(map(as_date, self.holidays)))
+        settings = json.dumps(vars(self) | {"holidays": holidays, "codes": vars(self.codes) | lists}, default=str)
+        return work / "runs" / f"{self.run_date}_{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+
+    def unfinished(self, work: Folder) -> list[TableLayout]:
+        """The tables that the run has yet to publish."""
+        record = self.record(work)
+        return [layout for layout in SUMMARY_COLUMNS if not record.exists(layout.name)]
+
+    def publish(
+        self, layouts: Sequence[TableLayout], tables: Tables, destination: Destination, work: Folder, stale: Column
+    ) -> None:
+        """Publish these tables, dropping the ``stale`` scorecard rows that the run does not produce again.
+
+        A job is recorded after its commit. One that stops in between runs again, which changes nothing.
+        """
+        everything = F.lit(True)
+        jobs = {
+            SECTOR_SCORECARD: lambda to: to.refresh(sector_indicators(tables, self.run_date, self.holidays), stale),
+            BRANCH_SCORECARD: lambda to: to.refresh(branch_indicators(tables, self.run_date, self.holidays), stale),
+            YTD_REPORT: lambda to: to.refresh(sales_to_date(tables, self.year_to_date), everything),
+            CUMULATIVE_TARGETS: lambda to: to.refresh(targets_to_date(tables, self.target_month), everything),
+            TRACKING_FEED: lambda to: to.insert_ignore(recent_imports(tables, self.feed_run_date)),
+        }
+        for layout in layouts:
+            jobs[layout](destination(layout))
+            self.record(work).write_text(layout.name, datetime.now(UTC).isoformat())
+            logger.info("Published %s", layout.name)
 
 
 def daily_reporting_run(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    run_date: DateLike = defaults.RUN_DATE,
+    run_date: DateLike | None = None,
     ytd_first_day: DateLike = defaults.YTD_FIRST_DAY,
     ytd_last_day: DateLike = defaults.YTD_LAST_DAY,
-    feed_run_date: DateLike = defaults.FEED_RUN_DATE,
+    feed_run_date: DateLike | None = None,
     holidays: Holidays = defaults.HOLIDAYS,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
+    target_month: DateLike | None = None,
     max_jobs: int | None = None,
 ) -> DataFrame:
-    """Run the five daily jobs that are not finished for these dates, and summarise their tables.
+    """Run the five daily jobs that are not finished for these dates and settings, and summarise their tables.
 
-    Nothing is written unless all source schemas are right. A job is recorded as finished after its
-    table is committed; one that stops in between runs again, which changes nothing. ``max_jobs``
-    ends the run early and leaves the rest to the next start.
+    Unless they are given, the feed runs for ``run_date`` and targets are summed through the month
+    of ``ytd_last_day``. With ``targets_dir``, targets come from the yearly files there. Nothing is
+    written unless all source schemas are right. ``max_jobs`` ends the run early and leaves the
+    rest to the next start.
     """
-    tables = SourceTables(spark, source_dir)
-    tables.check_schemas(UNNEEDED_COLUMNS)
+    run = DailyRun(
+        as_date(run_date or defaults.RUN_DATE),
+        Period.between(ytd_first_day, ytd_last_day),
+        as_date(target_month or ytd_last_day),
+        as_date(feed_run_date or run_date or defaults.FEED_RUN_DATE),
+        holidays,
+        codes,
+        targets_dir,
+    )
+    tables = SourceTables(spark, source_dir, codes, targets_dir)
+    check_schemas({name: tables.stored_schema(name) for name in tables}, UNNEEDED_COLUMNS)
     output = Folder(spark, output_folder(spark, output_dir))
-
-    all_rows = F.lit(True)
-    jobs: dict[TableLayout, Callable[[Table], Table]] = {
-        SECTOR_SCORECARD: lambda table: table.upsert(sector_indicators(tables, run_date, holidays)),
-        BRANCH_SCORECARD: lambda table: table.upsert(branch_indicators(tables, run_date, holidays)),
-        YTD_REPORT: lambda table: table.upsert(ytd_report(spark, source_dir, ytd_first_day, ytd_last_day), all_rows),
-        CUMULATIVE_TARGETS: lambda table: table.upsert(cumulative_targets(spark, source_dir, ytd_last_day), all_rows),
-        TRACKING_FEED: lambda table: table.insert_ignore(recent_imports(tables, feed_run_date)),
-    }
-    dates = (run_date, ytd_first_day, ytd_last_day, feed_run_date)
-    record = output / "runs" / "_".join(as_date(day).isoformat() for day in dates)
-    unfinished = [layout for layout in jobs if not record.exists(layout.name)]
-    for layout in unfinished[:max_jobs]:
-        jobs[layout](layout.at(spark, output.path))
-        record.write_text(layout.name, datetime.now(UTC).isoformat())
-        logger.info("Published %s", layout.name)
+    layouts = run.unfinished(output)[:max_jobs]
+    run.publish(layouts, tables, lambda layout: layout.at(spark, output.path), output, stale=F.lit(False))
     return published_summary(spark, output.path)
 
 
@@ -98,3 +151,15 @@ def published_summary(spark: SparkSession, output_dir: str) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, (summarise(layout, column) for layout, column in SUMMARY_COLUMNS.items()))
+
+
+def published_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every row of the five daily tables under the name of its job. Columns that a table lacks are null."""
+    return stack_published(lambda layout: layout.at(spark, output_dir))
+
+
+def stack_published(destination: Destination) -> DataFrame:
+    """The rows of the five daily tables at any destination."""
+    tables = (destination(layout).read().withColumn("job", F.lit(layout.name)) for layout in SUMMARY_COLUMNS)
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return stacked.select(*PUBLISHED_COLUMNS.split())

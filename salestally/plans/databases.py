@@ -2,36 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from salestally import defaults
+from salestally.files import Folder
 from salestally.functions.dates import Holidays, month_of
+from salestally.functions.labels import BASES
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.operators.sales import ADDRESS_KEY
-from salestally.periods import DateLike
-from salestally.plans.feed import TRACKING_FEED, recent_imports
-from salestally.plans.scorecards import BRANCH_SCORECARD, SECTOR_SCORECARD, branch_indicators, sector_indicators
-from salestally.sinks.database import DatabaseTable
+from salestally.periods import DateLike, Period, as_date
+from salestally.plans.daily_run import UNNEEDED_COLUMNS, DailyRun, stack_published
+from salestally.plans.feed import LOOKBACK_DAYS, TRACKING_FEED, recent_imports
+from salestally.plans.scorecards import (
+    BRANCH_SCORECARD,
+    SECTOR_SCORECARD,
+    branch_indicators,
+    covered_rows,
+    sector_indicators,
+)
+from salestally.sinks.database import DatabaseTable, transaction
 from salestally.sinks.table import TableLayout
 from salestally.sources.database import Database, read_query, read_query_file, read_table
 from salestally.sources.schemas import SOURCE_SCHEMAS
-from salestally.sources.tables import SourceTables
+from salestally.sources.tables import SourceTables, check_schemas
+from salestally.sources.target_files import TARGET_KINDS
+
+READERS = 8
 
-# The tables of the operational database, each with the column that readers share it by if it is large.
+# The tables of the operational database, each with the columns that readers share it by if it is large.
 OPERATIONAL_TABLES = {
-    "fiscal_codes": None,
-    "zones": None,
-    "customers": "customer_id",
-    "addresses": "customer_id",
-    "sales_orders": "order_id",
-    "order_lines": "order_id",
-    "invoices": "invoice_id",
-    "invoice_lines": "invoice_id",
-    "tracking_events": "event_date",
-    "order_routes": "step_no",
+    "fiscal_codes": (),
+    "zones": (),
+    "customers": ("customer_id",),
+    "addresses": ("customer_id", "address_id"),
+    "sales_orders": ("order_id",),
+    "order_lines": ("order_id", "unit_price", "quantity", "fiscal_code"),
+    "invoices": ("branch_id", "invoice_id"),
+    "invoice_lines": ("branch_id", "invoice_id", "unit_price", "quantity", "book_value"),
+    "tracking_events": ("event_date", "order_ref", "event_code"),
+    "order_routes": ("order_ref", "step_no"),
 }
 
 SECTOR_ORDER_COUNTS = TableLayout(
@@ -39,33 +53,82 @@ SECTOR_ORDER_COUNTS = TableLayout(
 )
 
 
-def database_query_extract(spark: SparkSession, database: Database, sql_file: str | None = None) -> DataFrame:
-    """Have the database run the query in a file; by default, the sector of each customer's billing address."""
+def database_query_extract(
+    spark: SparkSession,
+    database: Database,
+    sql_file: str | None = None,
+    split_by: Sequence[str] = (),
+    readers: int = READERS,
+) -> DataFrame:
+    """Have the database run the query in a file; by default, the sector of each customer's billing address.
+
+    Several readers share the answer by the columns in ``split_by``, the default one by customer.
+    """
     if sql_file:
-        return read_query_file(spark, database, sql_file)
-    return read_query(spark, database, resources.files(__package__).joinpath("customer_sectors.sql").read_text("utf-8"))
+        return read_query_file(spark, database, sql_file, split_by, readers)
+    sql = resources.files(__package__).joinpath("customer_sectors.sql").read_text("utf-8")
+    return read_query(spark, database, sql, split_by or ADDRESS_KEY, readers)
 
 
 def database_table_read(
-    spark: SparkSession, database: Database, table: str, id_column: str | None = None, readers: int = 8
+    spark: SparkSession, database: Database, table: str, split_by: Sequence[str] = (), readers: int = READERS
 ) -> DataFrame:
-    """Copy a whole table out of the database, with several readers given an integer or date column to share it by."""
-    return read_table(spark, database, table, id_column, readers)
+    """Copy a whole table out of the database, with several readers given columns to share it by."""
+    return read_table(spark, database, table, split_by, readers)
 
 
-def copy_source_tables(spark: SparkSession, database: Database, source_dir: str, readers: int = 8) -> None:
+def copy_source_tables(spark: SparkSession, database: Database, source_dir: str, readers: int = READERS) -> None:
     """Fill a new source folder from tables or views of the same names in the operational database.
 
     Columns get their declared types, and those that the database lacks are left out. The target
     tables are kept by hand and are not copied.
     """
-    for name, id_column in OPERATIONAL_TABLES.items():
-        rows = read_table(spark, database, name)
-        if id_column in rows.columns:
-            rows = read_table(spark, database, name, id_column, readers)
-        fields = (field for field in StructType.fromDDL(SOURCE_SCHEMAS[name]) if field.name in rows.columns)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        typed.write.parquet(f"{source_dir}/{name}.parquet")
+    for name in OPERATIONAL_TABLES:
+        _read_source(spark, database, name, "1 = 1", readers).write.parquet(f"{source_dir}/{name}.parquet")
+
+
+def database_reporting_run(
+    spark: SparkSession,
+    operational: Database,
+    reporting: Database,
+    targets_dir: str,
+    work_dir: str,
+    run_date: DateLike = defaults.RUN_DATE,
+    ytd_first_day: DateLike = defaults.YTD_FIRST_DAY,
+    ytd_last_day: DateLike = defaults.YTD_LAST_DAY,
+    holidays: Holidays = defaults.HOLIDAYS,
+    codes: Codes = DEFAULT_CODES,
+    readers: int = READERS,
+) -> DataFrame:
+    """Run the five daily jobs from the operational database into the reporting one, and return all their rows.
+
+    Nothing is written unless the operational tables and the yearly target files have the needed
+    columns. The rows of the reported periods are then fetched once, into ``work_dir``, which also
+    records the finished jobs. A restart fetches and publishes only what is left, and each table
+    changes in one transaction. A scorecard replaces all rows of its months and indicators, so a
+    unit that has gone leaves none behind. Stored feed rows never change.
+    """
+    period = Period.between(ytd_first_day, ytd_last_day)
+    run = DailyRun(as_date(run_date), period, period.last, as_date(run_date), holidays, codes, targets_dir)
+    work = Folder(spark, work_dir)
+
+    def destination(layout: TableLayout) -> DatabaseTable:
+        return DatabaseTable(spark, reporting, layout)
+
+    if unfinished := run.unfinished(work):
+        extract = run.record(work) / "source"
+        tables = SourceTables(spark, extract.path, codes, targets_dir)
+        schemas = {name: _stored_schema(spark, operational, name) for name in OPERATIONAL_TABLES}
+        check_schemas(schemas, UNNEEDED_COLUMNS, _converts_exactly)
+        check_schemas({name: tables.stored_schema(name) for name in TARGET_KINDS}, UNNEEDED_COLUMNS)
+        for name, condition in _needed_rows(run).items():
+            if not extract.exists(f"{name}.parquet"):
+                with extract.draft() as draft:
+                    rows = _read_source(spark, operational, name, condition, readers).drop(*UNNEEDED_COLUMNS)
+                    rows.write.parquet(f"{extract.path}/{draft}")
+                    extract.rename(draft, f"{name}.parquet")
+        run.publish(unfinished, tables, destination, work, stale=covered_rows(run_date))
+    return stack_published(destination)
 
 
 def publish_to_database(
@@ -74,11 +137,13 @@ def publish_to_database(
     database: Database,
     run_date: DateLike = defaults.RUN_DATE,
     holidays: Holidays = defaults.HOLIDAYS,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
 ) -> None:
-    """Upsert both scorecards into the reporting database, and append the new feed rows there."""
-    tables = SourceTables(spark, source_dir)
-    DatabaseTable(spark, database, SECTOR_SCORECARD).upsert(sector_indicators(tables, run_date, holidays))
-    DatabaseTable(spark, database, BRANCH_SCORECARD).upsert(branch_indicators(tables, run_date, holidays))
+    """From a source folder, refresh both scorecards in the reporting database and append the new feed rows there."""
+    tables, covered = SourceTables(spark, source_dir, codes, targets_dir), covered_rows(run_date)
+    DatabaseTable(spark, database, SECTOR_SCORECARD).refresh(sector_indicators(tables, run_date, holidays), covered)
+    DatabaseTable(spark, database, BRANCH_SCORECARD).refresh(branch_indicators(tables, run_date, holidays), covered)
     DatabaseTable(spark, database, TRACKING_FEED).insert_ignore(recent_imports(tables, run_date))
 
 
@@ -93,3 +158,52 @@ def publish_sector_order_counts(orders: DataFrame, sectors: DataFrame, database:
         .agg(F.sum(F.col("count") * F.col("copies")).alias("order_count"), F.lit(batch_no).alias("batch_no"))
     )
     return DatabaseTable(orders.sparkSession, database, SECTOR_ORDER_COUNTS).upsert(batch).read()
+
+
+def _stored_schema(spark: SparkSession, database: Database, name: str) -> StructType | None:
+    with transaction(spark, database) as work:
+        exists = work.has_table(name)
+    return read_table(spark, database, name).schema if exists else None
+
+
+def _converts_exactly(found: DataType, declared: DataType) -> bool:
+    """Databases have their own widths, so any exact number will do that has no more places than the declared one."""
+    exact = (IntegralType, DecimalType)
+    if isinstance(found, exact) and isinstance(declared, exact):
+        return getattr(found, "scale", 0) <= getattr(declared, "scale", 0)
+    return found == declared
+
+
+def _needed_rows(run: DailyRun) -> dict[str, str]:
+    """For each operational table, a condition that lets the database keep back most rows that a run does not use."""
+
+    def within(columns: Sequence[str], *periods: Period) -> str:
+        spans = [f"BETWEEN {{d '{period.first}'}} AND {{d '{period.last}'}}" for period in periods]
+        return " OR ".join(f"{column} {span}" for column in columns for span in spans)
+
+    def numbered_like(number: str, headers: str, condition: str) -> str:
+        low, high = (f"(SELECT {end}({number}) FROM {headers} WHERE {condition})" for end in ("MIN", "MAX"))
+        return f"{number} BETWEEN {low} AND {high}"
+
+    month = Period.month_to_date(run.run_date)
+    orders = within(list(BASES.values()), month, month.year_earlier(), run.year_to_date)
+    invoices = within(["issue_date"], month)
+    feed_days = Period(run.feed_run_date, run.feed_run_date).with_lead_in(LOOKBACK_DAYS)
+    return dict.fromkeys(OPERATIONAL_TABLES, "1 = 1") | {
+        "sales_orders": orders,
+        "order_lines": numbered_like("order_id", "sales_orders", orders),
+        "invoices": invoices,
+        "invoice_lines": numbered_like("invoice_id", "invoices", invoices),
+        "tracking_events": within(["event_date"], feed_days),
+    }
+
+
+def _read_source(spark: SparkSession, database: Database, name: str, condition: str, readers: int) -> DataFrame:
+    """Some rows of an operational table: those of its declared columns that it has, with their declared types."""
+    schema = read_table(spark, database, name).schema
+    stored = {field.name: field.metadata.get("jdbcClientType", "") for field in schema}
+    # Databases cannot compare large objects.
+    split_by = [column for column in OPERATIONAL_TABLES[name] if column in stored and "LOB" not in stored[column]]
+    rows = read_query(spark, database, f"SELECT * FROM {name} WHERE {condition}", split_by, readers)
+    fields = (field for field in StructType.fromDDL(SOURCE_SCHEMAS[name]) if field.name in stored)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

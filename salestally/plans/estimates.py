@@ -12,7 +12,6 @@ from salestally.operators.invoices import INVOICE_KEY
 from salestally.operators.joins import salted_join
 from salestally.operators.sales import ADDRESS_KEY, address_sectors, order_amounts, sale_lines
 from salestally.periods import DateLike, Period
-from salestally.session import checkpoint
 from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables
 
@@ -24,7 +23,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many orders.
 QUANTILE_ACCURACY = 2000
 
-CUSTOMER_BUCKETS = 4096
+# A sketch of this many customers is off by under 0.1% of its invoices, and omits none with twice as much.
+TRACKED_CUSTOMERS = 3000
 
 
 def approx_active_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
         .where(rules.is_valid_order() & F.col("issue_date").isNotNull())
         .select("order_id", *ADDRESS_KEY, month_of("issue_date").alias("month"))
     )
-    amounts = order_amounts(sale_lines(tables["order_lines"], tables["fiscal_codes"]).where(is_priced()))
+    amounts = order_amounts(sale_lines(tables["order_lines"], tables).where(is_priced()))
     value = cents(F.col("amount") * F.col("copies"))
     return (
         salted_join(orders, address_sectors(tables), ADDRESS_KEY)
@@ -85,30 +85,30 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str, percent: int = 1) -> DataFrame:
-    """The customers that hold at least ``percent`` of a branch's invoice lines.
+    """All customers with ``percent`` or more of a branch's invoice lines, and none with under half of that.
 
-    Lines are first counted in a fixed number of hashed buckets of customers. A heavy customer can
-    only sit in a heavy bucket, so just those few buckets are then counted by customer. This is
-    the coarse count of Fang et al., "Computing Iceberg Queries Efficiently" (1998); it misses nobody.
+    One pass fills mergeable frequent-items sketches of a fixed size. They take no weights, so an
+    invoice's number of lines is written in binary, and each digit has its own sketch. The weighted
+    sum over a branch's sketches is off by less than a fifth of ``percent``.
     """
     tables = SourceTables(spark, source_dir)
     invoices = tables["invoices"].where(rules.is_valid_invoice() & F.col("customer_id").isNotNull())
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS))
     sizes = tables["invoice_lines"].groupBy(*INVOICE_KEY).count().join(invoices, INVOICE_KEY)
-    sizes = checkpoint(sizes.select("branch_id", bucket.alias("bucket"), "customer_id", "count"))
-    lines = F.sum("count").alias("estimated_lines")
-    is_heavy = F.col("estimated_lines") * 100 >= F.col("branch_lines") * percent
-    heavy_buckets = (
-        sizes.groupBy("branch_id", "bucket")
-        .agg(lines)
-        .withColumn("branch_lines", F.sum("estimated_lines").over(Window.partitionBy("branch_id")))
-        .where(is_heavy)
-        .drop("estimated_lines")
-    )
+    weight = F.col("weight")
+    powers = F.slice(F.lit([2**digit for digit in range(63)]), 1, F.length(F.bin("count")))
+    frequent = F.call_function("approx_top_k", F.col("customer_id"), *[F.lit(TRACKED_CUSTOMERS)] * 2)
+    # The entry without a customer counts all the lines.
+    everyone = F.struct(F.lit(None).cast("bigint").alias("item"), F.count("*").alias("count"))
+    branch_lines = F.max(F.when(F.isnull("customer_id"), F.col("estimated_lines")))
     return (
-        salted_join(sizes, heavy_buckets, ["branch_id", "bucket"])
-        .groupBy("branch_id", "customer_id", "branch_lines")
-        .agg(lines)
-        .where(is_heavy)
-        .select("branch_id", "customer_id", "estimated_lines", "branch_lines")
+        sizes.withColumn("weight", F.explode(powers))
+        .where(F.col("count").bitwiseAND(weight) != 0)
+        .groupBy("branch_id", "weight")
+        .agg(F.array_append(frequent, everyone).alias("counts"))
+        .select("branch_id", "weight", F.inline("counts").alias("customer_id", "count"))
+        .repartition("branch_id")
+        .groupBy("branch_id", "customer_id")
+        .agg(F.sum(F.col("count") * weight).alias("estimated_lines"))
+        .withColumn("branch_lines", branch_lines.over(Window.partitionBy("branch_id")))
+        .where(F.isnotnull("customer_id") & (F.col("estimated_lines") * 400 >= F.col("branch_lines") * 3 * percent))
     )

@@ -19,9 +19,9 @@ SELECT month, sector, list(value ORDER BY value) AS order_values
 FROM (SELECT month, sector, order_id, {cents("sum(amount)")} AS value FROM issued GROUP BY ALL) GROUP BY ALL
 """
 
-HEAVY_CUSTOMERS = """
-SELECT branch_id, customer_id, count(*) AS estimated_lines,
+CUSTOMER_LINES = """
+SELECT branch_id, customer_id, count(*) AS lines,
        CAST(sum(count(*)) OVER (PARTITION BY branch_id) AS BIGINT) AS branch_lines
 FROM invoice_lines JOIN invoices USING (branch_id, invoice_id) WHERE status = 'N' AND customer_id IS NOT NULL
-GROUP BY branch_id, customer_id QUALIFY 100 * estimated_lines >= branch_lines
+GROUP BY branch_id, customer_id
 """

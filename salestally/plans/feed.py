@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.functions.dates import day_of
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.operators.tracking import feed_columns, feed_rows, import_events, routed_events
 from salestally.periods import DateLike, Period
 from salestally.sinks.partitions import by_dotted_month
@@ -25,10 +26,14 @@ TRACKING_FEED = TableLayout(
 
 
 def tracking_feed(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: DateLike = defaults.FEED_RUN_DATE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_date: DateLike = defaults.FEED_RUN_DATE,
+    codes: Codes = DEFAULT_CODES,
 ) -> DataFrame:
     """Append yesterday's and today's imports that the feed table lacks, and return the feed."""
-    rows = recent_imports(SourceTables(spark, source_dir), run_date)
+    rows = recent_imports(SourceTables(spark, source_dir, codes), run_date)
     return TRACKING_FEED.at(spark, output_dir).insert_ignore(rows).read().drop("first_run")
 
 
@@ -36,7 +41,7 @@ def recent_imports(tables: Tables, run_date: DateLike) -> DataFrame:
     """The rows that one run offers to the feed table."""
     days = Period.between(run_date, run_date).with_lead_in(LOOKBACK_DAYS)
     recent = tables["tracking_events"].where(days.contains("event_date"))
-    return feed_rows(recent, tables["order_routes"]).withColumn("first_run", F.lit(days.last))
+    return feed_rows(recent, tables["order_routes"], tables.codes).withColumn("first_run", F.lit(days.last))
 
 
 def tracking_feed_catch_up(
@@ -45,6 +50,7 @@ def tracking_feed_catch_up(
     output_dir: str | None = None,
     first_run: DateLike = defaults.FEED_FIRST_RUN,
     last_run: DateLike = defaults.FEED_LAST_RUN,
+    codes: Codes = DEFAULT_CODES,
 ) -> DataFrame:
     """Make up for missed daily runs, and return the feed with the run that added each row.
 
@@ -52,12 +58,12 @@ def tracking_feed_catch_up(
     earliest run that could see it, so all runs are replayed in one pass over the log. The table
     ends up the same as after running the days one by one, or in any series of shorter spans.
     """
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, codes)
     runs = Period.between(first_run, last_run)
     events = tables["tracking_events"].where(runs.with_lead_in(LOOKBACK_DAYS).contains("event_date"))
     earliest = F.greatest(F.lit(runs.first), F.col("event_date"), day_of("recorded_at"))
     latest = F.least(F.lit(runs.last), F.date_add("event_date", LOOKBACK_DAYS))
-    seen = import_events(events).where(earliest <= latest).withColumn("first_run", earliest).drop("recorded_at")
+    seen = import_events(events, codes).where(earliest <= latest).withColumn("first_run", earliest).drop("recorded_at")
     rows = (
         routed_events(seen, tables["order_routes"])
         .groupBy(*feed_columns())

@@ -11,6 +11,7 @@ from salestally import defaults
 from salestally.functions.dates import month_of
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, growth, strict_sum
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.operators.invoices import net_revenue
 from salestally.operators.reports import with_grand_total
 from salestally.operators.sales import address_sectors, daily_sales
@@ -39,9 +40,11 @@ def sector_scorecard_backfill(
     output_dir: str | None = None,
     first_month: DateLike = date(defaults.REPORT_YEAR, 1, 1),
     last_month: DateLike = date(defaults.REPORT_YEAR, 12, 1),
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
 ) -> DataFrame:
     """Publish each sector's closing sales, attainment and growth on last year for a span of months."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, codes, targets_dir)
     period = Period.between(first_month, last_month).whole_months()
     daily = daily_sales(tables, address_sectors(tables), period, period.year_earlier().whole_months())
     monthly = with_grand_total(
@@ -55,9 +58,15 @@ def sector_scorecard_backfill(
     return SECTOR_HISTORY.at(spark, output_dir).upsert(rows).read()
 
 
-def branch_scorecard_backfill(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def branch_scorecard_backfill(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
+) -> DataFrame:
     """Publish each branch's closing net revenue, target and attainment for every invoiced month."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, codes, targets_dir)
     revenue = with_targets(net_revenue(tables, "month"), tables["branch_targets"], "branch_id")
     rows = revenue.withColumn("attainment", attainment("net_revenue", "target"))
     return BRANCH_HISTORY.at(spark, output_dir).upsert(rows).read()

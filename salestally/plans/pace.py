@@ -14,7 +14,7 @@ from salestally.functions.dates import Holidays, date_spine, is_working_day, mon
 from salestally.functions.kpis import attainment
 from salestally.functions.labels import is_grand_total
 from salestally.functions.money import cents, divide, or_zero
-from salestally.functions.rules import is_head_office
+from salestally.functions.rules import is_unreported_branch
 from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import with_grand_total, with_pace, with_working_days
@@ -50,7 +50,7 @@ def branch_pace_history(
     so_far = F.when(F.count_if("is_blank").over(month) == 0, cents(or_zero(F.sum("net_revenue").over(month))))
     return (
         monthly_targets(tables["branch_targets"], "branch_id", period)
-        .where((F.col("target") != 0) & ~is_head_office())
+        .where((F.col("target") != 0) & ~is_unreported_branch())
         .withColumn("day", date_spine(F.col("month"), F.last_day("month")))
         .join(daily, ["day", "branch_id"], "left")
         .withColumn("net_revenue", so_far)

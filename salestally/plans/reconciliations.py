@@ -77,7 +77,7 @@ def ordered_vs_invoiced(spark: SparkSession, source_dir: str, tolerance: Decimal
     )
     invoices = tables["invoices"].where(rules.is_valid_invoice() & has_customer & F.col("issue_date").isNotNull())
     invoiced = (
-        sale_lines(tables["invoice_lines"], tables["fiscal_codes"])
+        sale_lines(tables["invoice_lines"], tables)
         .where(is_priced())
         .groupBy(*INVOICE_KEY)
         .agg(F.sum(line_amount()).alias("invoiced"))

@@ -6,13 +6,14 @@ tables are read once however many indicators there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.functions import labels
-from salestally.functions.dates import Holidays, month_of
+from salestally.functions.dates import Holidays, has_holidays_for, month_of
 from salestally.functions.money import cents, strict_sum
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import (
@@ -49,12 +50,14 @@ def sector_scorecard(
     output_dir: str | None = None,
     run_date: DateLike = defaults.RUN_DATE,
     holidays: Holidays = defaults.HOLIDAYS,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
 ) -> DataFrame:
     """Publish each sector's month so far: sales, target, attainment, pace and last year's sales.
 
     Rows of other months stay in the table, which is returned as it then stands.
     """
-    rows = sector_indicators(SourceTables(spark, source_dir), run_date, holidays)
+    rows = sector_indicators(SourceTables(spark, source_dir, codes, targets_dir), run_date, holidays)
     return SECTOR_SCORECARD.at(spark, output_dir).upsert(rows).read()
 
 
@@ -64,15 +67,27 @@ def branch_scorecard(
     output_dir: str | None = None,
     run_date: DateLike = defaults.RUN_DATE,
     holidays: Holidays = defaults.HOLIDAYS,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
 ) -> DataFrame:
     """Publish each branch's month so far: revenue net of tax, target, attainment and pace.
 
     Rows of other months stay in the table, which is returned as it then stands.
     """
-    rows = branch_indicators(SourceTables(spark, source_dir), run_date, holidays)
+    rows = branch_indicators(SourceTables(spark, source_dir, codes, targets_dir), run_date, holidays)
     return BRANCH_SCORECARD.at(spark, output_dir).upsert(rows).read()
 
 
+def covered_rows(run_date: DateLike) -> Column:
+    """The stored scorecard rows of the months and indicators that a run reports.
+
+    Last year's sales are filed under last year's month, beside that month's own scorecard.
+    """
+    period = Period.month_to_date(run_date)
+    is_last_year = F.col("indicator") == labels.LAST_YEAR_SALES
+    return F.col("month") == F.when(is_last_year, str(period.year_earlier().first)).otherwise(str(period.first))
+
+
 def sector_indicators(tables: Tables, run_date: DateLike, holidays: Holidays) -> DataFrame:
     """One run's sector scorecard, by issue date and by settlement date."""
     period = Period.month_to_date(run_date)
@@ -137,6 +152,7 @@ def _side_by_side(
     actuals: DataFrame, targets: DataFrame, keys: list[str], period: Period, holidays: Holidays
 ) -> DataFrame:
     """Actuals beside targets. The two flags tell a missing side from one whose amount is null."""
+    has_holidays_for([period.last.year], holidays)
     both = join_null_safe(
         actuals.withColumn("has_actual", F.lit(True)), targets.withColumn("has_target", F.lit(True)), keys, "full"
     )

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally import defaults
-from salestally.functions.rules import CANCELLED_EVENT, DISPATCHED_EVENT, IMPORTED_EVENT
+from salestally.functions.rules import CANCELLED_EVENT, DEFAULT_CODES, DISPATCHED_EVENT, IMPORTED_EVENT
 from salestally.functions.text import strip_commas
 from salestally.operators.graphs import absorption_odds, connected_components
 from salestally.operators.joins import salted_join
 from salestally.operators.series import exact_percentile, with_cumulative_frequency
-from salestally.operators.tracking import (
-    REF_FIRST_CHAR,
-    REF_LAST_CHAR,
-    import_events,
-    last_event,
-    stage_events,
-    stage_moves,
-)
+from salestally.operators.tracking import import_events, last_event, stage_events, stage_moves
 from salestally.periods import DateLike, as_date
 from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
@@ -82,7 +75,7 @@ def linked_order_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     claims = checkpoint(
         import_events(SourceTables(spark, source_dir)["tracking_events"])
-        .where(F.length("external_ref") == REF_LAST_CHAR - REF_FIRST_CHAR + 1)
+        .where(F.length("external_ref") == DEFAULT_CODES.ref_last_char - DEFAULT_CODES.ref_first_char + 1)
         .select(strip_commas("order_ref").alias("node"), "external_ref")
         .distinct()
     )

@@ -98,13 +98,14 @@ def sales_rollup_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _orders_by_nature(tables: Tables) -> DataFrame:
     """Each valid order's ``amount`` per basis and nature, and over all natures as a null nature."""
-    lines = sale_lines(tables["order_lines"], tables["fiscal_codes"]).where(is_priced())
-    parts = (F.sum(F.when(F.col("nature") == nature, line_amount())).alias(nature) for nature in rules.SALE_NATURES)
+    lines = sale_lines(tables["order_lines"], tables).where(is_priced())
+    natures = sorted(set(tables.codes.sale_natures))
+    parts = (F.sum(F.when(F.col("nature") == nature, line_amount())).alias(nature) for nature in natures)
     amounts = lines.groupBy("order_id").agg(*parts, F.sum(line_amount()).alias("whole"))
     orders = amounts.join(tables["sales_orders"].where(rules.is_valid_order()), "order_id")
     return (
         by_date_basis(orders)
-        .unpivot([*ADDRESS_KEY, "basis", "month"], [*rules.SALE_NATURES, "whole"], "nature", "amount")
+        .unpivot([*ADDRESS_KEY, "basis", "month"], [*natures, "whole"], "nature", "amount")
         .where(F.col("amount").isNotNull())
         .withColumn("nature", F.nullif("nature", F.lit("whole")))
     )

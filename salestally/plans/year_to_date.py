@@ -14,12 +14,13 @@ from salestally.functions import labels
 from salestally.functions.dates import month_spine
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, or_zero, strict_sum
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import with_grand_total
 from salestally.operators.sales import customer_sectors, daily_sales, issued_sales, sector_totals
 from salestally.periods import DateLike, Period, as_date
 from salestally.sinks.table import TableLayout
-from salestally.sources.tables import SourceTables
+from salestally.sources.tables import SourceTables, Tables
 
 YTD_REPORT = TableLayout(
     "ytd_report",
@@ -35,10 +36,15 @@ def ytd_report(
     source_dir: str,
     first_day: DateLike = defaults.YTD_FIRST_DAY,
     last_day: DateLike = defaults.YTD_LAST_DAY,
+    codes: Codes = DEFAULT_CODES,
 ) -> DataFrame:
     """Each sector's sales to flagged customers over a period, and their total, under both bases."""
-    tables = SourceTables(spark, source_dir)
-    return period_totals(daily_sales(tables, customer_sectors(tables), Period.between(first_day, last_day)))
+    return sales_to_date(SourceTables(spark, source_dir, codes), Period.between(first_day, last_day))
+
+
+def sales_to_date(tables: Tables, period: Period) -> DataFrame:
+    """The year-to-date report from any tables."""
+    return period_totals(daily_sales(tables, customer_sectors(tables), period))
 
 
 def period_totals(daily: DataFrame) -> DataFrame:
@@ -47,10 +53,17 @@ def period_totals(daily: DataFrame) -> DataFrame:
     return YTD_REPORT.conform(totals.withColumn("indicator", F.lit(labels.YTD_SALES)))
 
 
-def cumulative_targets(spark: SparkSession, source_dir: str, last_month: DateLike = defaults.YTD_LAST_DAY) -> DataFrame:
+def cumulative_targets(
+    spark: SparkSession, source_dir: str, last_month: DateLike = defaults.YTD_LAST_DAY, targets_dir: str | None = None
+) -> DataFrame:
     """Each sector's targets summed from 1 January through the first day of the cut-off month."""
+    return targets_to_date(SourceTables(spark, source_dir, targets_dir=targets_dir), last_month)
+
+
+def targets_to_date(tables: Tables, last_month: DateLike) -> DataFrame:
+    """The cumulative targets from any tables."""
     period = Period.year_to_date(as_date(last_month).replace(day=1))
-    targets = SourceTables(spark, source_dir)["sector_targets"].where(period.contains("target_date"))
+    targets = tables["sector_targets"].where(period.contains("target_date"))
     return CUMULATIVE_TARGETS.conform(targets.groupBy("sector").agg(strict_sum("target").alias("target")))
 
 
@@ -60,9 +73,10 @@ def ytd_sales_snapshot(
     output_dir: str | None = None,
     first_day: DateLike = defaults.YTD_FIRST_DAY,
     last_day: DateLike = defaults.YTD_LAST_DAY,
+    codes: Codes = DEFAULT_CODES,
 ) -> DataFrame:
     """Save a period's daily sales in place of any earlier snapshot of it, and return them as loaded."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, codes)
     period = Period.between(first_day, last_day)
     return _snapshot(period).at(spark, output_dir).replace(daily_sales(tables, customer_sectors(tables), period)).read()
 
@@ -75,9 +89,15 @@ def load_ytd_snapshot(spark: SparkSession, output_dir: str, first_day: DateLike,
     return table.read()
 
 
-def ytd_attainment(spark: SparkSession, source_dir: str, year: int = defaults.YTD_LAST_DAY.year) -> DataFrame:
+def ytd_attainment(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = defaults.YTD_LAST_DAY.year,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
+) -> DataFrame:
     """Month by month, each sector's sales issued since January against its targets since January."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, codes, targets_dir)
     period = Period.year(year)
     monthly = sector_totals(issued_sales(tables, period), customer_sectors(tables), ["month"])
     sales = (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,14 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", min(needed, MAX_SHUFFLE_PARTITIONS))
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a single-machine session import this package. A cluster gets it by ``--py-files``."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        paths = [str(Path(__file__).resolve().parents[1]), *context.environment.get("PYTHONPATH", "").split(os.pathsep)]
+        context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -8,26 +8,22 @@ which is the table's primary key.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from salestally.session import checkpoint
 from salestally.sinks.table import TableLayout
 from salestally.sources.database import Database, read_table
 
 MAX_WRITERS = 8
 
-_TEXT = "VARCHAR(255)"
-_SQL_TYPES = {
-    "string": _TEXT,
-    "int": "INTEGER",
-    "double": "DOUBLE PRECISION",
-    "decimal(38,6)": "DECIMAL(31,6)",
-    "timestamp_ntz": "TIMESTAMP",
-}
+_SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
+_DERBY_DIGITS = 31
 # Makes MariaDB and MySQL store all of Unicode and compare labels without case or accents.
 _LABEL_COLLATION = " CHARACTER SET utf8mb4 COLLATE utf8mb4_unicode_ci"
 
@@ -114,24 +110,66 @@ class DatabaseTable:
         """Overwrite matching keys and add new ones."""
         return self._apply(batch, overwrite=True)
 
+    def refresh(self, batch: DataFrame, scope: Column) -> DatabaseTable:
+        """Upsert, and drop the other rows in ``scope``. An empty batch leaves the table as it is."""
+        return self._apply(batch, overwrite=True, scope=scope)
+
     def insert_ignore(self, batch: DataFrame) -> DatabaseTable:
         """Append the rows whose key the table lacks. Stored rows never change."""
         return self._apply(batch, overwrite=False)
 
-    def _apply(self, batch: DataFrame, *, overwrite: bool) -> DatabaseTable:
+    def create_statement(self, quote: Callable[[str], str]) -> str:
+        """The SQL that creates the table, given the database's way to quote a column name."""
+        columns = ", ".join(f"{quote(column.name)} {self._sql_type(column)}" for column in self._schema)
+        options = _LABEL_COLLATION if self._database.url.startswith(("jdbc:mariadb", "jdbc:mysql")) else ""
+        return f"CREATE TABLE {self.layout.name} (ROW_KEY CHAR(64) NOT NULL PRIMARY KEY, {columns}){options}"
+
+    def _apply(self, batch: DataFrame, *, overwrite: bool, scope: Column | None = None) -> DatabaseTable:
         rows, touched = self.layout.check_batch(batch)
         if touched:
+            self._check_widths(rows)
+            keys = F.to_json(F.struct(*self.layout.keys), {"ignoreNullFields": "false"})
+            rows = rows.withColumns({"row_key": F.sha2(keys, 256), "is_new": F.lit(1)})
+            if scope is not None and self.exists():
+                rows = rows.unionByName(self._stored_in(scope).withColumn("is_new", F.lit(0)))
             with self._staged(rows) as staging, transaction(self._spark, self._database) as work:
                 self._merge(work, staging, overwrite=overwrite)
         return self
 
+    def _stored_in(self, scope: Column) -> DataFrame:
+        """The stored rows in a scope. Spark applies it, because the database would not compare text exactly."""
+        unfiltered = replace(self._database, properties={**self._database.properties, "pushDownPredicate": "false"})
+        return checkpoint(read_table(self._spark, unfiltered, self.layout.name).where(scope))
+
+    def _check_widths(self, rows: DataFrame) -> None:
+        """Refuse values that do not fit their columns, which some databases would silently cut."""
+        too_wide = {}
+        for column in self._schema:
+            if _is_text(column):
+                too_wide[column.name] = F.length(column.name) > self.layout.text_width
+            elif isinstance(column.dataType, DecimalType):
+                digits = F.length(F.translate(F.col(column.name).cast("string"), "-.", ""))
+                too_wide[column.name] = (F.abs(column.name) >= 1) & (digits > self._digits(column.dataType))
+        found = rows.agg(F.count("*"), *(F.bool_or(test) for test in too_wide.values())).first()[1:]
+        if names := [name for name, is_too_wide in zip(too_wide, found) if is_too_wide]:
+            raise ValueError(f"A batch for {self.layout.name} holds values too wide for {', '.join(names)}.")
+
+    def _digits(self, kind: DecimalType) -> int:
+        return min(kind.precision, _DERBY_DIGITS) if self._database.url.startswith("jdbc:derby") else kind.precision
+
+    def _sql_type(self, column: StructField) -> str:
+        kind = column.dataType
+        if isinstance(kind, DecimalType):
+            return f"DECIMAL({self._digits(kind)},{kind.scale})"
+        if _is_text(column):
+            return f"VARCHAR({self.layout.text_width})"
+        return _SQL_TYPES.get(kind.simpleString(), kind.simpleString().upper())
+
     def _merge(self, work: Transaction, staging: str, *, overwrite: bool) -> None:
         table = self.layout.name
         names = [work.quote(column.name) for column in self._schema]
         if not work.has_table(table):
-            columns = ", ".join(f"{name} {_sql_type(column)}" for name, column in zip(names, self._schema))
-            options = _LABEL_COLLATION if self._database.url.startswith(("jdbc:mariadb", "jdbc:mysql")) else ""
-            work.execute(f"CREATE TABLE {table} (ROW_KEY CHAR(64) NOT NULL PRIMARY KEY, {columns}){options}")
+            work.execute(self.create_statement(work.quote))
         if overwrite:
             work.execute(f"DELETE FROM {table} WHERE ROW_KEY IN (SELECT ROW_KEY FROM {staging})")
         values = [
@@ -142,24 +180,23 @@ class DatabaseTable:
         work.execute(
             f"INSERT INTO {table} (ROW_KEY, {', '.join(names)}) "
             f"SELECT DISTINCT ROW_KEY, {', '.join(values)} FROM {staging} staged "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE kept.ROW_KEY = staged.ROW_KEY)"
+            f"WHERE IS_NEW = 1 AND NOT EXISTS (SELECT 1 FROM {table} kept WHERE kept.ROW_KEY = staged.ROW_KEY)"
         )
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds ``rows`` for the length of a block.
+        """The name of a new table that holds ``rows`` for the length of a block: new ones, and old ones to drop.
 
         Spark sends null text as a CLOB, which some databases refuse for a VARCHAR column, so
         text is staged non-null beside a flag that says whether it is set.
         """
-        keys = F.to_json(F.struct(*self.layout.keys), {"ignoreNullFields": "false"})
-        columns = {"ROW_KEY": (F.sha2(keys, 256), "CHAR(64)")}
+        columns = {"ROW_KEY": (F.col("row_key"), "CHAR(64)"), "IS_NEW": (F.col("is_new"), "INTEGER")}
         for place, column in enumerate(self._schema):
             value = F.col(column.name)
             if _is_text(column):
                 columns[f"SET{place}"] = (value.isNotNull().cast("int"), "INTEGER")
                 value = F.coalesce(value, F.lit(""))
-            columns[f"VAL{place}"] = (value, _sql_type(column))
+            columns[f"VAL{place}"] = (value, self._sql_type(column))
         staging = f"staging_{uuid.uuid4().hex[:20]}"
         self._execute(f"CREATE TABLE {staging} ({', '.join(f'{name} {kind}' for name, (_, kind) in columns.items())})")
         try:
@@ -178,8 +215,3 @@ class DatabaseTable:
 
 def _is_text(column: StructField) -> bool:
     return isinstance(column.dataType, StringType)
-
-
-def _sql_type(column: StructField) -> str:
-    kind = column.dataType.simpleString()
-    return _SQL_TYPES.get(kind, kind.upper())

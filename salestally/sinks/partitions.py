@@ -29,11 +29,11 @@ def by_dotted_month(column: str) -> Partitioning:
     return lambda: F.substring_index(column, ".", 2)
 
 
-def by_id_block(column: str, block_digits: int = 6, partitions: int = 1024) -> Partitioning:
-    """Blocks of consecutive ids, which agree in all but their last digits, hashed into partitions."""
+def by_id_block(column: str, *series: str, block_digits: int = 6, partitions: int = 1024) -> Partitioning:
+    """Blocks of a series' consecutive ids, which agree in all but their last digits, hashed into partitions."""
 
     def partition() -> Column:
         text = F.col(column).cast("string")
-        return F.pmod(F.xxhash64(F.left(text, F.length(text) - block_digits)), F.lit(partitions))
+        return F.pmod(F.xxhash64(F.left(text, F.length(text) - block_digits), *series), F.lit(partitions))
 
     return partition

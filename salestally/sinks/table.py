@@ -4,16 +4,20 @@ Plain Parquet has no merge, and overwriting it destroys the old rows before the
 So every write goes to a new folder and then adds a small numbered commit file, which lists the
 folders that now make up the table. Only the partitions that a batch touches are read or
 rewritten, and nothing is ever deleted. A table takes one writer at a time.
+
+A large table that changes in small steps is not rewritten at all: each batch appends its own
+partial rows, which are combined when the table is read.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from operator import or_
+from itertools import count
+from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +30,9 @@ from salestally.operators import merges
 from salestally.session import checkpoint, output_folder
 from salestally.sinks.partitions import Partitioning, unpartitioned
 
-# A partition that appends have spread over this many folders is rewritten into one.
-COMPACT_AT_FOLDERS = 64
+# This many appended folders of one level are merged into one of the next, so a row is rewritten
+# only about once for every sixteenfold growth of its table.
+COMPACT_AT_FOLDERS = 16
 # How many tasks can write one partition before adaptive execution has to split it further.
 SHARES_PER_PARTITION = 8
 # A filter of more ranges than this costs more than it skips.
@@ -39,7 +44,9 @@ class TableLayout:
     """What a published table holds.
 
     ``partitioning`` must give rows with equal keys the same partition. ``labels`` are the text
-    columns that readers compare without case, accents or trailing spaces.
+    columns that readers compare without case, accents or trailing spaces. ``combine`` turns any
+    appended partial rows into one row per key, and may be applied to its own results.
+    ``text_width`` is how many characters a text column holds in a database.
     """
 
     name: str
@@ -47,6 +54,8 @@ class TableLayout:
     keys: tuple[str, ...] = ()
     labels: tuple[str, ...] = ()
     partitioning: Partitioning = unpartitioned
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    text_width: int = 2000
 
     def at(self, spark: SparkSession, output_dir: str | None) -> Table:
         """This table in an output folder, or in a new folder if none is given."""
@@ -56,6 +65,10 @@ class TableLayout:
         """Just the table's columns, in its order and with its types."""
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)))
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as readers see them."""
+        return self.conform(self.combine(rows)) if self.combine else rows
+
     def partition(self) -> Column:
         """The name of a row's partition."""
         return F.coalesce(F.nullif(self.partitioning().cast("string"), F.lit("")), F.lit("none"))
@@ -77,16 +90,21 @@ class TableLayout:
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the data folders of each partition and the last numbered batch in it."""
+    """One state of a table: each partition's data folders, its last numbered batch, and merged folders' levels."""
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int | None = None
+    levels: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch_no: int) -> bool:
         """Whether the batch of that number has been applied. Batches are applied in order."""
         return self.last_batch is not None and batch_no <= self.last_batch
 
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        """The data folders of some partitions."""
+        return [name for part in sorted(partitions) for name in self.folders.get(part, ())]
+
 
 class Table:
     """A published table. The first batch with rows creates it; until then it reads as empty."""
@@ -97,11 +115,22 @@ class Table:
         self._spark = folder.spark
         self._data = folder / "data"
         self._commits = folder / "commits"
+        self._seen = Commit()
 
     def current(self) -> Commit:
-        """The latest commit; version 0 if the table is absent."""
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit()
+        """The latest commit; version 0 if the table is absent.
+
+        Versions have no gaps, so it is found by probing on from the last one seen, in steps that
+        first double and then halve. A stream pays one probe, however long its history.
+        """
+        version, step = self._seen.version, 1
+        while self._commits.exists(_commit_file(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._commits.exists(_commit_file(version + step))
+        if version > self._seen.version:
+            self._seen = Commit(**json.loads(self._commits.read_text(_commit_file(version))))
+        return self._seen
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -110,31 +139,41 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows, with all text comparing exactly."""
         commit = self.current()
-        return self._scan(commit, commit.folders)
+        return self.layout.combined(self._scan(commit, commit.folders))
 
     def read_collated(self) -> DataFrame:
         """The table's rows as dashboards see them, with the labels under their stored collation."""
         return self._collate_labels(self.read())
 
-    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """At least the stored rows that agree with one of ``rows`` in partition and in ``column``.
+    def read_near(self, rows: DataFrame, column: str, *series: str) -> DataFrame:
+        """At least the stored rows, not combined, that agree with one of ``rows`` in ``column`` and ``series``.
 
-        The column's range in each partition is pushed to the scan, which then skips the files of
-        older batches if the column grows with time.
+        Only the partitions of ``rows`` are opened. The column's range in each series and partition is
+        pushed to the scan, which then skips the files of older batches if the column grows with time.
         """
-        ends = (end(column).cast("string") for end in (F.min, F.max))
-        spans = rows.groupBy(self.layout.partition()).agg(*ends).collect()
-        stored = self._scan(self.current(), [name for name, _, _ in spans])
-        if not 0 < len(spans) <= MAX_PUSHED_RANGES:
-            return stored
+        bounds = (F.min(column).alias("low"), F.max(column).alias("high"))
+        fine = checkpoint(rows.groupBy(self.layout.partition().alias("_part"), *series).agg(*bounds))
+        stored = self._scan(self.current(), [name for (name,) in fine.select("_part").distinct().collect()])
         kind = stored.schema[column].dataType
-        ranges = (F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in spans)
-        return stored.where(reduce(or_, ranges, F.isnull(column)))
+        for spans in (fine, fine.groupBy(*series).agg(F.min("low").alias("low"), F.max("high").alias("high"))):
+            ends = (F.col(end).cast("string") for end in ("low", "high"))
+            found = spans.select(*ends, *series).take(MAX_PUSHED_RANGES + 1)
+            if len(found) <= MAX_PUSHED_RANGES:
+                ranges = (
+                    reduce(
+                        and_,
+                        (F.col(name).eqNullSafe(value) for name, value in zip(series, values)),
+                        F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)),
+                    )
+                    for low, high, *values in found
+                )
+                return stored.where(reduce(or_, ranges, F.isnull(column)))
+        return stored
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
         commit = self.current()
-        return self._commit(commit, self.layout.conform(rows), rewritten=commit.folders)
+        return self._commit(commit, self.layout.conform(rows), commit.folders_of(commit.folders))
 
     def create_if_absent(self, rows: DataFrame) -> Table:
         """Load ``rows`` only if the table does not exist yet."""
@@ -142,13 +181,12 @@ class Table:
 
     def upsert(self, batch: DataFrame, scope: Column | None = None) -> Table:
         """Overwrite matching keys and add new ones; with ``scope``, drop the other rows in it."""
-        commit = self.current()
+        return self._upsert(*self.layout.check_batch(batch), scope)
+
+    def refresh(self, batch: DataFrame, scope: Column) -> Table:
+        """Upsert, and drop the other rows in ``scope``. An empty batch leaves the table as it is."""
         rows, touched = self.layout.check_batch(batch)
-        if scope is not None and commit.folders:
-            touched |= self._partitions_of(self._scan(commit, commit.folders).where(scope))
-        if not touched.isdisjoint(commit.folders):
-            rows = merges.upsert(self._scan(commit, touched), rows, self.layout.keys, scope)
-        return self._commit(commit, rows, rewritten=touched) if touched else self
+        return self._upsert(rows, touched, scope) if touched else self
 
     def insert_ignore(self, batch: DataFrame) -> Table:
         """Append the rows whose key the table lacks. Stored rows never change."""
@@ -165,7 +203,7 @@ class Table:
         return self if commit.includes(batch_no) else self._append(commit, self.layout.conform(rows), batch_no)
 
     def accumulate(self, batch: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> Table:
-        """Fold a numbered batch into the table exactly once, however often it is offered.
+        """Fold a numbered batch into a small report exactly once, however often it is offered.
 
         ``combine`` gets stored and new rows together and returns one whole row per key, so the batch
         need not have derived columns. Its number is recorded in the same commit as its rows.
@@ -176,7 +214,8 @@ class Table:
         rows = checkpoint(batch)
         touched = self._partitions_of(rows)
         both = self._scan(commit, touched).unionByName(rows, allowMissingColumns=True)
-        return self._commit(commit, self.layout.conform(combine(both)) if touched else None, touched, batch_no)
+        combined = self.layout.conform(combine(both)) if touched else None
+        return self._commit(commit, combined, commit.folders_of(touched), batch_no)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to remove between writes."""
@@ -184,23 +223,53 @@ class Table:
         written = (f"{write}/{part}" for write in self._data.names() for part in (self._data / write).names())
         return [f"{self._data.path}/{name}" for name in written if name not in live]
 
+    def _upsert(self, rows: DataFrame, touched: set[str], scope: Column | None) -> Table:
+        commit = self.current()
+        if scope is not None and commit.folders:
+            touched |= self._partitions_of(self._scan(commit, commit.folders).where(scope))
+        if not touched.isdisjoint(commit.folders):
+            rows = merges.upsert(self._scan(commit, touched), rows, self.layout.keys, scope)
+        return self._commit(commit, rows, commit.folders_of(touched)) if touched else self
+
     def _append(self, commit: Commit, rows: DataFrame, batch_no: int | None = None) -> Table:
-        crowded = [name for name, folders in commit.folders.items() if len(folders) >= COMPACT_AT_FOLDERS]
-        return self._commit(commit, self._scan(commit, crowded).unionByName(rows), crowded, batch_no)
+        """Add a folder to each partition of ``rows``. Levels that fill up carry over like the digits of a counter."""
+        merged, levels = [], {}
+        for partition, folders in commit.folders.items():
+            for level in count():
+                peers = [name for name in folders if commit.levels.get(name, 0) == level]
+                if len(peers) + 1 < COMPACT_AT_FOLDERS:
+                    break
+                merged += peers
+            levels[partition] = level
+        if merged:
+            rows = self.layout.combined(self._read_folders(merged).unionByName(rows))
+        return self._commit(commit, rows, merged, batch_no, levels)
 
     def _commit(
-        self, previous: Commit, rows: DataFrame | None, rewritten: Collection[str] = (), batch_no: int | None = None
+        self,
+        previous: Commit,
+        rows: DataFrame | None,
+        replaced: Collection[str] = (),
+        batch_no: int | None = None,
+        new_levels: Mapping[str, int] | None = None,
     ) -> Table:
-        """Write ``rows`` to a new folder, then switch to it in place of the ``rewritten`` partitions."""
-        folders = {name: list(paths) for name, paths in previous.folders.items() if name not in rewritten}
+        """Write ``rows`` to a new folder for each partition, then switch to these in place of the ``replaced`` ones."""
+        gone = set(replaced)
+        folders = {part: [name for name in names if name not in gone] for part, names in previous.folders.items()}
+        levels = {name: level for name, level in previous.levels.items() if name not in gone}
         if rows is not None:
             write = uuid.uuid4().hex
             target = self._data / write
             self._collate_labels(self._clustered(rows)).write.partitionBy("part").parquet(target.path)
-            for part in target.names():
-                folders.setdefault(unquote(part.removeprefix("part=")), []).append(f"{write}/{part}")
-        commit = Commit(previous.version + 1, folders, previous.last_batch if batch_no is None else batch_no)
-        self._commits.write_text(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
+            for name in target.names():
+                part = unquote(name.removeprefix("part="))
+                folders.setdefault(part, []).append(f"{write}/{name}")
+                if new_levels and new_levels.get(part):
+                    levels[f"{write}/{name}"] = new_levels[part]
+        folders = {part: names for part, names in folders.items() if names}
+        commit = Commit(previous.version + 1, folders, previous.last_batch if batch_no is None else batch_no, levels)
+        self._commits.write_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        self._seen = commit
         return self
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -215,7 +284,10 @@ class Table:
         return placed.withColumn("_share", share).hint("rebalance", "part", "_share").drop("_share")
 
     def _scan(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
-        paths = [f"{self._data.path}/{name}" for part in sorted(partitions) for name in commit.folders.get(part, ())]
+        return self._read_folders(commit.folders_of(partitions))
+
+    def _read_folders(self, names: Collection[str]) -> DataFrame:
+        paths = [f"{self._data.path}/{name}" for name in names]
         return self._spark.read.schema(self.layout.schema).parquet(*paths) if paths else self.layout.empty(self._spark)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
@@ -223,3 +295,7 @@ class Table:
 
     def _collate_labels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: as_label(name) for name in self.layout.labels})
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:012d}.json"

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
-from decimal import Decimal
-from itertools import accumulate, pairwise
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from salestally.files import Folder
+from salestally.sources.shares import reader_shares
 
 ROWS_PER_TRIP = 10_000
-# How finely an id range is measured, and how often a crowded part of it is measured again.
-CELLS_PER_READER = 8
-REFINEMENTS = 6
 
 
 @dataclass(frozen=True)
@@ -32,78 +26,35 @@ class Database:
         return {**trips, "preferTimestampNTZ": "true", **self.properties}
 
 
-class _Cell(NamedTuple):
-    """A stretch of ids and the rows that it holds."""
-
-    low: int | date
-    high: int | date
-    rows: int
-
-
-def read_query(spark: SparkSession, database: Database, sql: str) -> DataFrame:
-    """The database's own answer to a query, over one connection, with lower-case column names."""
+def read_query(
+    spark: SparkSession, database: Database, sql: str, split_by: Sequence[str] = (), readers: int = 1
+) -> DataFrame:
+    """The database's own answer to a query. Each reader has it answered for one share, as in ``read_table``."""
     query = sql.strip().removesuffix(";")
     # The line break keeps a closing comment from swallowing the bracket.
-    return read_table(spark, database, f"({query}\n) answer")
+    return read_table(spark, database, f"({query}\n) answer", split_by, readers)
 
 
-def read_query_file(spark: SparkSession, database: Database, sql_file: str) -> DataFrame:
+def read_query_file(
+    spark: SparkSession, database: Database, sql_file: str, split_by: Sequence[str] = (), readers: int = 1
+) -> DataFrame:
     """The database's answer to the query in a UTF-8 file."""
     folder, _, name = sql_file.rpartition("/")
-    return read_query(spark, database, Folder(spark, folder or ".").read_text(name))
+    return read_query(spark, database, Folder(spark, folder or ".").read_text(name), split_by, readers)
 
 
 def read_table(
-    spark: SparkSession, database: Database, table: str, id_column: str | None = None, readers: int = 1
+    spark: SparkSession, database: Database, table: str, split_by: Sequence[str] = (), readers: int = 1
 ) -> DataFrame:
-    """A whole table, shared among ``readers`` by ranges of an integer or date column."""
-    ranges = reader_ranges(spark, database, table, id_column, readers) if id_column and readers > 1 else None
-    return _lower_case(spark.read.jdbc(database.url, table, predicates=ranges, properties=database.options()))
+    """A whole table with lower-case column names, shared about evenly among ``readers``.
 
+    They take ranges of the first column of ``split_by``. A value with too many rows for one reader
+    is split by the second column, and so on. Exact numbers, dates and text can be split.
+    """
 
-def reader_ranges(spark: SparkSession, database: Database, table: str, id_column: str, readers: int) -> list[str]:
-    """SQL conditions that hold about equally many rows and together take every row exactly once.
+    def ask(sql: str) -> list[Row]:
+        return read_query(spark, database, sql).collect()
 
-    Ranges of equal width would leave most rows to one reader when ids are clustered, so the
-    database is asked for a histogram. The outer ranges are open and the first takes null ids.
-    """
-    cells = _histogram(spark, database, table, id_column, readers)
-    total = sum(cell.rows for cell in cells)
-    rows_before = accumulate((cell.rows for cell in cells), initial=0)
-    first_ids: dict[int, int | date] = {}
-    for cell, before in zip(cells, rows_before):
-        first_ids.setdefault((before + cell.rows // 2) * readers // total, cell.low)
-    cuts = [f"{{d '{cut}'}}" if isinstance(cut, date) else cut for cut in first_ids.values()][1:]
-    if not cuts:
-        return ["1 = 1"]
-    inner = [f"{id_column} >= {low} AND {id_column} < {high}" for low, high in pairwise(cuts)]
-    return [f"{id_column} < {cuts[0]} OR {id_column} IS NULL", *inner, f"{id_column} >= {cuts[-1]}"]
-
-
-def _histogram(spark: SparkSession, database: Database, table: str, column: str, readers: int) -> list[_Cell]:
-    """Sorted cells that cover the ids. Their number depends on ``readers``, not on the table."""
-
-    def measure(source: str) -> list[_Cell]:
-        # Ones are summed because some databases count in 32 bits.
-        sql = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id, SUM(1e0) AS row_total FROM {source}"
-        return [_Cell(low, high, int(rows)) for low, high, rows in read_query(spark, database, sql).collect() if rows]
-
-    def split(cell: _Cell) -> list[_Cell]:
-        if isinstance(cell.low, date):
-            return measure(f"{table} WHERE {column} IS NOT NULL GROUP BY {column}")
-        width = (cell.high - cell.low) // (readers * CELLS_PER_READER) + 1
-        rows = f"{table} WHERE {column} BETWEEN {cell.low} AND {cell.high}"
-        return measure(f"(SELECT {column}, FLOOR({column} / {width}) AS cell FROM {rows}) ids GROUP BY cell")
-
-    cells = measure(f"{table} WHERE {column} IS NOT NULL")
-    if any(type(cell.low) not in (int, Decimal, date) for cell in cells):
-        raise TypeError(f"Readers can share {table} by a whole number or a date, which {column} is not.")
-    fair_share = sum(cell.rows for cell in cells) / readers
-    for _ in range(REFINEMENTS):
-        crowded = {cell for cell in cells if cell.rows > fair_share / 2 and cell.low < cell.high}
-        cells = [part for cell in cells for part in (split(cell) if cell in crowded else [cell])]
-    return sorted(cells)
-
-
-def _lower_case(rows: DataFrame) -> DataFrame:
+    shares = reader_shares(ask, table, split_by, readers) if split_by and readers > 1 else None
+    rows = spark.read.jdbc(database.url, table, predicates=shares, properties=database.options())
     return rows.toDF(*(name.lower() for name in rows.columns))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from operator import eq
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from salestally.files import Folder
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.sources.schemas import SOURCE_SCHEMAS
-
-# What operators take: any mapping from table name to DataFrame, wherever the rows come from.
-Tables = Mapping[str, DataFrame]
+from salestally.sources.target_files import TARGET_KINDS, read_target_files
 
 LOOKUP_TABLES = ("fiscal_codes", "zones")
 LOOKUP_BROADCAST_BYTES = 4 * 1024 * 1024
@@ -27,17 +27,39 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-class SourceTables(Mapping[str, DataFrame]):
-    """The tables in a source folder, each opened on first use with its declared schema."""
-
-    def __init__(self, spark: SparkSession, source_dir: str) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, source_dir)
+def check_schemas(
+    found: Mapping[str, StructType | None], unneeded: Collection[str], fits: Callable[[DataType, DataType], bool] = eq
+) -> None:
+    """Raise ``SchemaError`` listing every missing table, missing column and type that does not fit the declared one.
+
+    Spark reads a missing column as nulls, which would silently empty a report. Columns named in
+    ``unneeded`` are not checked.
+    """
+    problems = []
+    for name, schema in found.items():
+        if schema is None:
+            problems.append(f"{name} is missing")
+            continue
+        for field in StructType.fromDDL(SOURCE_SCHEMAS[name]):
+            actual = schema[field.name].dataType if field.name in schema.names else None
+            if field.name not in unneeded and not (actual and fits(actual, field.dataType)):
+                shown = actual.simpleString() if actual else "missing"
+                problems.append(f"{name}.{field.name} should be {field.dataType.simpleString()} but is {shown}")
+    if problems:
+        raise SchemaError("; ".join(problems))
+
+
+class Tables(Mapping[str, DataFrame]):
+    """What operators take: the source tables by name, each opened on first use, and the ``codes`` to read them by."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame], codes: Codes = DEFAULT_CODES) -> None:
+        self.codes = codes
+        self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._open_table(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -46,31 +68,41 @@ class SourceTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCE_SCHEMAS)
 
+    def replacing(self, **rows: DataFrame) -> Tables:
+        """These tables with other rows in place of the named ones."""
+        return Tables(lambda name: rows[name] if name in rows else self[name], self.codes)
+
+
+class SourceTables(Tables):
+    """The tables in a source folder, with their declared schemas. Given a ``targets_dir``, targets come from there."""
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, codes: Codes = DEFAULT_CODES, targets_dir: str | None = None
+    ) -> None:
+        super().__init__(self._open, codes)
+        self._spark = spark
+        self._folder = Folder(spark, source_dir)
+        self._targets_dir = targets_dir
+
     def largest_size(self) -> int:
         """The bytes of the largest table in the folder."""
         files = (f"{name}.parquet" for name in SOURCE_SCHEMAS)
         return max((self._folder.size(file) for file in files if self._folder.exists(file)), default=0)
 
-    def check_schemas(self, unneeded: Collection[str] = ()) -> None:
-        """Raise ``SchemaError`` listing every missing table, missing column and wrong type.
-
-        Spark reads a missing column as nulls, which would silently empty a report. Columns
-        named in ``unneeded`` are not checked.
-        """
-        problems = []
-        for name, schema in SOURCE_SCHEMAS.items():
-            if not self._folder.exists(f"{name}.parquet"):
-                problems.append(f"{name} is missing")
-                continue
-            found = dict(self._spark.read.parquet(f"{self._folder.path}/{name}.parquet").dtypes)
-            for field in StructType.fromDDL(schema):
-                declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-                if field.name not in unneeded and actual != declared:
-                    problems.append(f"{name}.{field.name} should be {declared} but is {actual}")
-        if problems:
-            raise SchemaError("; ".join(problems))
+    def stored_schema(self, name: str) -> StructType | None:
+        """The schema that a table's files really have; None if the table is missing."""
+        folder, entry = self._folder, f"{name}.parquet"
+        if self._targets_dir and name in TARGET_KINDS:
+            folder, entry = Folder(self._spark, self._targets_dir), TARGET_KINDS[name]
+            if folder.exists(entry) and not (folder / entry).names():
+                return StructType.fromDDL(SOURCE_SCHEMAS[name])
+        if not folder.exists(entry):
+            return None
+        return self._spark.read.parquet(f"{folder.path}/{entry}").schema
 
     def _open(self, name: str) -> DataFrame:
+        if self._targets_dir and name in TARGET_KINDS:
+            return read_target_files(self._spark, self._targets_dir, TARGET_KINDS[name])
         table = read_snapshot(self._spark, f"{self._folder.path}/{name}.parquet", SOURCE_SCHEMAS[name])
         # A shuffle on a few dozen codes would be badly skewed. Past the size limit Spark chooses.
         if name in LOOKUP_TABLES and self._folder.size(f"{name}.parquet") <= LOOKUP_BROADCAST_BYTES:

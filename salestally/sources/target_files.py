@@ -10,6 +10,7 @@ from salestally.sources.schemas import SOURCE_SCHEMAS
 
 # Each kind of unit with the column that names one.
 UNIT_COLUMNS = {"sector": "sector", "branch": "branch_id"}
+TARGET_KINDS = {f"{kind}_targets": kind for kind in UNIT_COLUMNS}
 
 
 def read_target_files(spark: SparkSession, targets_dir: str, kind: str) -> DataFrame:

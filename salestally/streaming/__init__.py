@@ -3,7 +3,10 @@
 Source rows can be entered weeks after the fact, so no row is too late and there is no watermark.
 Without one, Spark's state store would hold every order for ever, beside the table that holds the
 same. The jobs therefore keep their state in the published tables: each batch is aggregated and
-folded in exactly once, under its batch number. The final table does not depend on arrival order
-or batch boundaries, and a job can be stopped anywhere and started again with the same output folder.
+added exactly once, under its batch number. A table with a row per order or line is only appended
+to, so a batch writes what it changes; a report with a row per day or month is rewritten.
+
+The final table does not depend on arrival order or batch boundaries, and a job can be stopped
+anywhere and started again with the same output folder.
 The tables that are not streamed must already hold what an arriving row refers to.
 """

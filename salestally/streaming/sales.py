@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,14 @@ from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, line_amount, or_zero
 from salestally.operators.invoices import GROUP_KEY, invoice_groups, invoice_net
 from salestally.operators.joins import join_null_safe, narrow
-from salestally.operators.sales import address_sectors, sale_lines, sales_by_date_basis, sector_totals
+from salestally.operators.sales import (
+    ADDRESS_KEY,
+    address_sectors,
+    near_orders,
+    sale_lines,
+    sales_by_date_basis,
+    sector_totals,
+)
 from salestally.operators.targets import with_targets
 from salestally.session import checkpoint
 from salestally.sinks.partitions import by_id_block
@@ -20,6 +25,19 @@ from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables
 from salestally.streaming.inbox import Inbox
 
+
+def _order_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        *(F.max(name).alias(name) for name in ("has_header", "customer_id", "issue_date")),
+        *(F.sum(name).alias(name) for name in ("line_count", "amount")),
+    )
+
+
+def _group_totals(parts: DataFrame, *more_keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("line_count", "amount", "freight"))
+    return parts.groupBy(*GROUP_KEY, "issue_date", *more_keys).agg(*sums)
+
+
 LIVE_ATTAINMENT = TableLayout(
     "live_sector_attainment",
     "month date, sector string, basis string, sales decimal(18,2), target decimal(18,2), attainment double, "
@@ -39,7 +57,8 @@ GROUP_PARTS = TableLayout(
     "branch_id bigint, invoice_id bigint, fiscal_code string, book_value decimal(18,2), icms decimal(18,2), "
     "pis decimal(18,2), cofins decimal(18,2), issue_date date, line_count bigint, amount decimal(38,6), "
     "freight decimal(18,2)",
-    partitioning=by_id_block("invoice_id"),
+    partitioning=by_id_block("invoice_id", "branch_id", block_digits=4),
+    combine=_group_totals,
 )
 # An order is matched once it has a header and a line. Until then its row waits for the other side.
 ORDER_MATCHES = TableLayout(
@@ -47,6 +66,7 @@ ORDER_MATCHES = TableLayout(
     "order_id bigint, customer_id bigint, issue_date date, line_count bigint, amount decimal(38,6), has_header boolean",
     keys=("order_id",),
     partitioning=by_id_block("order_id"),
+    combine=_order_totals,
 )
 
 
@@ -61,14 +81,15 @@ def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox,
     def apply(lines: DataFrame, batch_no: int) -> None:
         static = SourceTables(spark, source_dir)
         orders = narrow(static["sales_orders"], lines, "order_id")
-        tables = ChainMap({"order_lines": lines, "sales_orders": orders}, static)
+        tables = static.replacing(order_lines=lines, sales_orders=orders)
 
         def combined(rows: DataFrame) -> DataFrame:
             sales = rows.groupBy(*LIVE_ATTAINMENT.keys).agg(F.sum("exact_sales").alias("exact_sales"))
             rounded = with_targets(sales, tables["sector_targets"], "sector").withColumn("sales", cents("exact_sales"))
             return rounded.withColumn("attainment", attainment("sales", "target"))
 
-        totals = sector_totals(sales_by_date_basis(tables), address_sectors(tables), ["month", "basis"])
+        sold = checkpoint(sales_by_date_basis(tables).select(*ADDRESS_KEY, "month", "basis", "amount"))
+        totals = sector_totals(sold, address_sectors(near_orders(tables, sold)), ["month", "basis"])
         arrived = totals.select(*LIVE_ATTAINMENT.keys, F.col("sales").alias("exact_sales"))
         report.accumulate(arrived, batch_no, combined)
 
@@ -88,9 +109,10 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
     def apply(lines: DataFrame, batch_no: int) -> None:
         static = SourceTables(spark, source_dir)
         dated = narrow(static["invoices"].dropna(subset="issue_date"), lines, "invoice_id", "branch_id")
-        tables = ChainMap({"invoice_lines": lines, "invoices": dated}, static)
+        tables = static.replacing(invoice_lines=lines, invoices=dated)
         arrived = checkpoint(GROUP_PARTS.conform(invoice_groups(tables)))
-        changes = _group_changes(parts.read_near(arrived, "invoice_id"), arrived)
+        stored = narrow(parts.read_near(arrived, "invoice_id", "branch_id"), arrived, "invoice_id", "branch_id")
+        changes = _group_changes(stored, arrived)
         # The report goes first: its change can only be worked out while the parts lack this batch.
         report.accumulate(_daily_revenue(changes), batch_no, _daily_revenue)
         parts.append(arrived, batch_no)
@@ -107,34 +129,22 @@ def stream_order_line_match(spark: SparkSession, source_dir: str, inbox: Inbox,
     """
     matches = ORDER_MATCHES.at(spark, output_dir)
     headers = inbox.read(spark, "sales_orders").where(rules.is_valid_order()).withColumn("has_header", F.lit(True))
-    lines = sale_lines(inbox.read(spark, "order_lines"), SourceTables(spark, source_dir)["fiscal_codes"])
+    lines = sale_lines(inbox.read(spark, "order_lines"), SourceTables(spark, source_dir))
     amounts = lines.select("order_id", F.lit(1).alias("line_count"), line_amount().alias("amount"))
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        matches.accumulate(_order_totals(rows), batch_no, _order_totals)
+        matches.append(_order_totals(rows), batch_no)
 
     inbox.consume(headers.unionByName(amounts, allowMissingColumns=True), matches, apply)
     return matches.read().where(F.col("has_header") & (F.col("line_count") > 0)).drop("has_header")
 
 
-def _order_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(
-        *(F.max(name).alias(name) for name in ("has_header", "customer_id", "issue_date")),
-        *(F.sum(name).alias(name) for name in ("line_count", "amount")),
-    )
-
-
 def _group_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """What each touched group takes back from its day as it was, and adds as it is now."""
     earlier = join_null_safe(stored, arrived.select(*GROUP_KEY), GROUP_KEY, "left_semi")
-    versions = (
-        earlier.withColumn("sign", F.explode(F.lit([-1, 1])))
-        .unionByName(arrived.withColumn("sign", F.lit(1)))
-        .groupBy(*GROUP_KEY, "issue_date", "sign")
-        .agg(*(F.sum(name).alias(name) for name in ("line_count", "amount", "freight")))
-    )
+    signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
     sign = F.col("sign")
-    return invoice_net(versions).select(
+    return invoice_net(_group_totals(signed, "sign")).select(
         F.col("issue_date").alias("day"),
         "branch_id",
         (sign * F.col("line_count")).alias("line_count"),

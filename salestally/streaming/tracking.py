@@ -17,12 +17,23 @@ from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.tables import SourceTables
 from salestally.streaming.inbox import Inbox
 
+
+def _latest_status(rows: DataFrame) -> DataFrame:
+    last = ["last_date", "last_recorded_at", "last_code"]
+    return rows.groupBy("order_id").agg(
+        F.min("first_date").alias("first_date"),
+        *(F.max(F.struct(*last))[name].alias(name) for name in last),
+        F.bool_or("dispatched").alias("dispatched"),
+    )
+
+
 ORDER_STATUS = TableLayout(
     "order_status",
     "order_id string, first_date date, last_code string, last_date date, last_recorded_at timestamp_ntz, "
     "dispatched boolean",
     keys=("order_id",),
     partitioning=by_id_block("order_id"),
+    combine=_latest_status,
 )
 THROUGHPUT = TableLayout(
     "tracking_throughput",
@@ -62,7 +73,7 @@ def stream_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> D
             F.col("recorded_at").alias("last_recorded_at"),
             (F.col("event_code") == DISPATCHED_EVENT).alias("dispatched"),
         )
-        status.accumulate(_latest_status(single_events), batch_no, _latest_status)
+        status.append(_latest_status(single_events), batch_no)
 
     inbox.consume(inbox.read(spark, "tracking_events"), status, apply)
     return status.read()
@@ -91,15 +102,6 @@ def stream_tracking_throughput(spark: SparkSession, inbox: Inbox, output_dir: st
     return report.read()
 
 
-def _latest_status(rows: DataFrame) -> DataFrame:
-    last = ["last_date", "last_recorded_at", "last_code"]
-    return rows.groupBy("order_id").agg(
-        F.min("first_date").alias("first_date"),
-        *(F.max(F.struct(*last))[name].alias(name) for name in last),
-        F.bool_or("dispatched").alias("dispatched"),
-    )
-
-
 def _hourly_totals(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("received", "distinct_events", "late_events"))
     return rows.groupBy(*THROUGHPUT.keys).agg(*sums)

@@ -11,6 +11,7 @@ from salestally.files import Folder
 from salestally.operators import joins
 from salestally.session import build_session
 from salestally.sources.database import Database
+from tests.books import Books
 from tests.messy_tables import messy_tables
 from tests.support import Stopped, settings, write_tables
 
@@ -38,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,6 +59,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def books(spark, tmp_path):
+    return Books(spark, tmp_path / "source")
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from salestally import cli
+from salestally.functions.rules import Codes
 from salestally.plans.scorecards import SECTOR_SCORECARD
 from salestally.plans.year_to_date_sql import YTD_REPORT
 from salestally.session import shared_folder, size_shuffles
@@ -36,6 +37,12 @@ def test_connection_settings_come_from_a_file(spark, messy_dir, database, tmp_pa
     assert DatabaseTable(spark, database, SECTOR_SCORECARD).exists()
 
 
+def test_code_lists_come_from_a_file(tmp_path):
+    (tmp_path / "codes.json").write_text(json.dumps({"reported_zones": [5]}))
+    options = cli.build_parser().parse_args(["ytd_report", "--source-dir", "x", "--codes", str(tmp_path / "codes.json")])
+    assert options.codes == Codes(reported_zones=[5])
+
+
 def test_a_stream_drains_its_inbox_and_prints_the_table(spark, tmp_path, output_dir, capsys):
     (tmp_path / "tracking_events").mkdir()
     cli.main(["stream_order_status", "--inbox", str(tmp_path), "--output-dir", output_dir])

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -15,7 +15,7 @@ from salestally.plans.targets_sql import TARGET_GRID
 from salestally.plans.tracking import tracking_dispatch_odds
 from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.target_files import write_target_files
-from tests.support import frame, rows_of, run_sql, tuples
+from tests.support import frame, rows_of, run_sql, tuples, write_tables
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -55,6 +55,44 @@ def test_order_value_quantiles(spark, source):
             assert any(abs(position - share * count) <= 0.002 * count + 1 for position in positions)
 
 
+def assert_heavy_customers_within_bounds(spark, source):
+    exact = {tuple(row[:2]): row[2:] for row in tuples(run_sql(estimates_sql.CUSTOMER_LINES, source))}
+    found = {tuple(row[:2]): row[2:] for row in estimates.approx_heavy_customers(spark, source).collect()}
+    assert found.keys() >= {key for key, (lines, total) in exact.items() if 100 * lines >= total} != set()
+    for key, (estimate, branch_lines) in found.items():
+        lines, total = exact[key]
+        assert branch_lines == total and 200 * lines >= total and abs(estimate - lines) <= 0.002 * total
+
+
+def test_heavy_customers(spark, source, empty_dir):
+    assert_heavy_customers_within_bounds(spark, source)
+    assert not rows_of(estimates.approx_heavy_customers(spark, empty_dir))
+
+
+def test_heavy_customers_among_more_than_a_sketch_holds(spark, tmp_path):
+    customers = [*range(10, 30_010), *[1] * 310, *[2] * 140]
+    source = write_tables(
+        tmp_path,
+        invoices=[(3, number, customer, None, "N", None, "2024-05-02") for number, customer in enumerate(customers)],
+        invoice_lines=[(3, number, *[None] * 9) for number in [*range(len(customers)), *[0] * 400]],
+    )
+    assert_heavy_customers_within_bounds(spark, source)
+
+
+def test_dispatch_odds_with_many_garbled_codes_and_heavy_rework(spark, tmp_path):
+    # The codes that start with a letter are garbled on purpose.
+    logs = [["1810", "2100", f"x{n}", "2300", "3000" if n % 3 else "9000"] for n in range(1200)]
+    logs.append([code for n in range(5000) for code in ("2300", "2350", f"x{n % 40}")] + ["3000"])
+    logs.append([*(f"chain{n}" for n in range(200)), *["ping", "pong"] * 30, "2100"])
+    start = datetime(2024, 5, 2)
+    events = [
+        (str(order), None, start.date(), code, start + timedelta(seconds=step))
+        for order, log in enumerate(logs)
+        for step, code in enumerate(log)
+    ]
+    test_dispatch_odds_meet_their_equations(spark, write_tables(tmp_path, tracking_events=events))
+
+
 def test_dispatch_odds_meet_their_equations(spark, source):
     logs = defaultdict(set)
     for order_ref, _, day, code, entered in tuples(pq.read_table(f"{source}/tracking_events.parquet")):

@@ -12,6 +12,7 @@ import pytest
 from salestally.models import customers, orders, pace, targets
 from salestally.models.store import model_folder
 from salestally.plans.history_sql import SECTOR_SCORECARD_BACKFILL
+from salestally.plans.scorecards import sector_scorecard
 from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.target_files import read_target_files
 from tests.support import frame, run_sql, write_tables
@@ -81,8 +82,10 @@ def test_predictions_are_finite_on_messy_tiny_and_empty_tables(spark, messy_dir,
         order_lines=[(0, "F", 1, 1), (1, "F", 1, 1)],
     )
     for source in (messy_dir, tiny, empty_dir):
-        predicted = job(spark, source).toPandas()[PREDICTIONS[job]].astype(float)
-        assert np.isfinite(predicted).all()
+        result = job(spark, source).toPandas()
+        predicted = result[PREDICTIONS[job]].astype(float)
+        is_skipped = result.skipped_because.notna() if "skipped_because" in result else False
+        assert (np.isfinite(predicted) != is_skipped).all()
         assert len(predicted) or source == empty_dir
 
 
@@ -208,6 +211,7 @@ def test_projection_recovers_level_trend_season_and_working_days(spark):
 
 def test_proposals_beat_repeating_last_year_and_are_saved_as_target_files(spark, sample_dir, output_dir):
     proposal = targets.next_year_target_proposal(spark, sample_dir, output_dir, year=2024).toPandas()
+    proposal = proposal[proposal.skipped_because.isna()]
     assert (proposal.groupby(["kind", "unit"], dropna=False).size() == 12).all()
     assert set(proposal.query("kind == 'branch' and unit == '1'").learned_from) == {"targets"}
 
@@ -220,3 +224,36 @@ def test_proposals_beat_repeating_last_year_and_are_saved_as_target_files(spark,
     for kind, rows in proposal.groupby("kind"):
         saved = read_target_files(spark, f"{output_dir}/proposed_targets_2024", kind).toPandas()
         assert sorted(saved.target) == sorted(rows.target)
+
+
+def test_a_flat_business_gets_flat_targets_that_drive_its_scorecard(spark, tmp_path, output_dir, caplog):
+    days = pd.bdate_range("2020-01-01", "2024-12-31").date
+    source = write_tables(
+        tmp_path / "source",
+        fiscal_codes=[("F", "V")],
+        zones=[(20, "NORTH")],
+        addresses=[(1, 1, 20, "S")],
+        sales_orders=[(number, 1, 1, day, None, "A", "S", "2024-01-01") for number, day in enumerate(days)],
+        order_lines=[(number, "F", 100, 1) for number in range(len(days))],
+        sector_targets=[("2024-03-01", "NORHT", 5)],
+        branch_targets=[("2024-12-01", 9, 2200), ("2023-12-01", 7, 1), ("2024-12-01", None, 1)],
+    )
+    rows = targets.next_year_target_proposal(spark, source, output_dir, 2025, holidays=["2024-05-01"]).collect()
+    assert "No holidays are listed for 2020, 2021, 2022, 2023, 2025" in caplog.text
+    months = np.arange("2025-01", "2026-01", dtype="datetime64[M]")
+    for unit in ("NORTH", "9"):
+        proposed = sorted((row.target_date, row.target) for row in rows if row.unit == unit)
+        assert [target for _, target in proposed] == (100 * np.busday_count(months, months + 1)).tolist()
+    skipped = {row.unit: row.skipped_because for row in rows if row.target is None}
+    assert skipped == {"NORHT": "no_such_sector", "7": "inactive_last_year", None: "no_such_branch"}
+
+    saved = f"{output_dir}/proposed_targets_2025"
+    scorecard = sector_scorecard(spark, source, run_date="2025-02-11", targets_dir=saved)
+    assert {row.value for row in scorecard.where("indicator = 'META MES ATUAL'").collect()} == {2000}
+
+
+def test_lapses_are_learnt_from_every_complete_half_year(spark):
+    months = pd.date_range("2021-12-01", "2024-12-01", freq="MS").date
+    issued = frame(spark, [(day,) for day in months], "issue_date date")
+    expected = ["2024-07-01", "2024-01-01", "2023-07-01", "2023-01-01", "2022-07-01"]
+    assert list(map(str, customers._cutoffs(issued, CUTOFF))) == expected

@@ -92,6 +92,19 @@ def test_lines_are_read_once_and_summed_before_any_shuffle(plan_of, job):
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("job", LINE_JOBS, ids=lambda job: job.__name__)
+def test_only_a_salted_join_scans_the_keys_of_the_lines_beforehand(spark, sample_dir, monkeypatch, job):
+    frame_type, scanned = type(spark.range(0)), []
+
+    def recording(action):
+        return lambda rows, *arguments: scanned.extend(rows.inputFiles()) or action(rows, *arguments)
+
+    for name in ("collect", "count", "isEmpty", "checkpoint"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    job(spark, sample_dir)
+    assert sum("_lines.parquet" in file for file in scanned) == (job is extracts.invoice_net_extract)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "pushed"),
     [
@@ -109,6 +122,10 @@ def test_filters_reach_the_scans(plan_of, job, table, pushed):
     assert found and all(pushed in scan.split("PushedFilters")[1] for scan in found)
 
 
+def test_only_a_short_period_pays_for_sifting_the_lines(plan_of):
+    assert [len(scans(plan_of(job), "sales_orders")) for job in (sector_scorecard, year_to_date.ytd_report)] == [2, 1]
+
+
 def test_unused_columns_are_not_read(plan_of):
     assert not re.search("name_latin1|recorded_at", plan_of(year_to_date.ytd_report))
 

@@ -12,9 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from salestally.sources.schemas import SOURCE_SCHEMAS
-from salestally.streaming import sales, sales_sql, tracking, tracking_sql
+from salestally.streaming import bookings, bookings_sql, sales, sales_sql, tracking, tracking_sql
 from salestally.streaming.inbox import Inbox
-from tests.support import arrow_table, assert_matches_sql, settings, write_tables
+from tests.support import arrow_table, assert_matches_sql, files_in, settings, write_tables
 
 # Each job with its definition, its streamed tables and the table whose commit the job dies before.
 WITH_STATIC_TABLES = {
@@ -22,6 +22,11 @@ WITH_STATIC_TABLES = {
     sales.stream_sector_attainment: (sales_sql.MONTHLY_SECTOR_ATTAINMENT, ["order_lines"], "live_sector_attainment"),
     sales.stream_branch_net_revenue: (sales_sql.DAILY_BRANCH_REVENUE, ["invoice_lines"], "live_line_group_parts"),
     sales.stream_order_line_match: (sales_sql.MATCHED_ORDER_TOTALS, ["sales_orders", "order_lines"], "order_matches"),
+    bookings.stream_sales_cancellations: (
+        bookings_sql.DAILY_BOOKINGS,
+        ["sales_orders", "tracking_events"],
+        "live_order_facts",
+    ),
 }
 STREAMS = {
     **WITH_STATIC_TABLES,
@@ -86,6 +91,47 @@ def test_an_order_is_matched_when_its_second_side_arrives(spark, tmp_path, inbox
     assert matched == [set(), {2}, {1, 2}]
 
 
+def test_an_order_is_taken_back_once_whichever_side_arrives_first(spark, tmp_path, inbox, output_dir):
+    source = write_tables(
+        tmp_path / "source",
+        fiscal_codes=[("F", "V")],
+        zones=[(20, None)],
+        addresses=[(1, 1, 20, "S")] * 2,
+        order_lines=[(1000, "F", 10, 1), (2000, "F", 1, 1), (3000, "F", 100, 1)],
+    )
+    deliveries = [([1000], ["2,000", "03000"]), ([2000, 3000], []), ([], ["1,000", "1000", "2000"])]
+    totals = []
+    for orders, cancelled in deliveries:
+        deliver(inbox, "sales_orders", [(order, 1, 1, "2024-05-02", None, "C", "S", ENTERED) for order in orders])
+        deliver(inbox, "tracking_events", [(order_ref, None, None, "9000", ENTERED) for order_ref in cancelled])
+        (day,) = bookings.stream_sales_cancellations(spark, source, inbox, output_dir).collect()
+        totals.append(day[2:])
+    assert totals == [(1, 20, 0, 0, 20), (3, 222, 1, 2, 220), (3, 222, 2, 22, 200)]
+
+
+@pytest.mark.parametrize(
+    "job", [tracking.stream_order_status, sales.stream_order_line_match, sales.stream_branch_net_revenue]
+)
+def test_one_more_row_does_not_rewrite_a_large_state(spark, tmp_path, inbox, output_dir, job):
+    numbers = range(5000)
+    invoices = [(3, number, 1, "2024-05-02", "N", "S", ENTERED) for number in numbers]
+    source = write_tables(tmp_path / "source", fiscal_codes=[("F", "V")], invoices=invoices)
+    rows = {
+        "tracking_events": [(str(number), None, "2024-05-02", "1810", ENTERED) for number in numbers],
+        "sales_orders": [(number, 1, 1, None, None, "A", "S", ENTERED) for number in numbers],
+        "order_lines": [(number, "F", 1, 1) for number in numbers],
+        "invoice_lines": [(3, number, "F", 1, 1, 0, 1, 0, 0, 0, "S") for number in numbers],
+    }
+    run = partial(job, spark, source) if job in WITH_STATIC_TABLES else partial(job, spark)
+    stored = []
+    for count in (5000, 1):
+        for table in STREAMS[job][1]:
+            deliver(inbox, table, rows[table][:count])
+        run(inbox, output_dir)
+        stored.append(sum(pq.read_metadata(file).num_rows for file in files_in(output_dir) if file.suffix == ".parquet"))
+    assert stored[0] >= 5000 and 1 <= stored[1] - stored[0] <= 2
+
+
 def test_a_polling_stream_picks_up_new_files_and_never_moves_an_order_back(spark, inbox, output_dir):
     status = tracking.ORDER_STATUS.at(spark, output_dir)
     deliver(inbox, "tracking_events", [("1", None, "2024-05-03", "3000", ENTERED)])

@@ -85,6 +85,13 @@ def test_every_type_survives(spark, open_table):
     assert rows_of(table.read()) == dict.fromkeys(rows, 1)
 
 
+def test_a_refresh_drops_exactly_the_stale_rows_unless_it_brings_none(spark, open_table):
+    stored = [(1, "b"), (2, "b "), (3, "B"), (4, None), (5, "x" * 300)]
+    table, scope = open_table(LAYOUT).upsert(frame(spark, stored, SCHEMA)), F.col("label") == "b"
+    assert content(table.refresh(frame(spark, [], SCHEMA), scope)) == stored
+    assert content(table.refresh(frame(spark, [(6, "b")], SCHEMA), scope)) == [*stored[1:], (6, "b")]
+
+
 def test_scope_drops_stale_rows_in_any_partition(spark, table):
     table.upsert(frame(spark, [(500, "b"), (600, None)], SCHEMA))
     scope = F.col("label") == "b"
@@ -109,6 +116,26 @@ def test_reading_near_a_batch_skips_other_partitions_and_ranges(spark, table):
     assert sorted(row.id for row in near.collect()) == [9, 10, 11, 600]
 
 
+def test_reading_near_a_batch_bounds_each_series_on_its_own(spark, output_dir):
+    table = replace(LAYOUT, keys=()).at(spark, output_dir)
+    table.append(frame(spark, [(number, series) for number in range(10, 30) for series in "ab"], SCHEMA), 0)
+    near = table.read_near(frame(spark, [(11, "a"), (12, "a"), (28, "b")], SCHEMA), "id", "label")
+    assert sorted(near.collect()) == [(11, "a"), (12, "a"), (28, "b")]
+
+
+def test_the_latest_commit_is_found_without_listing_all(spark, table, output_dir, monkeypatch):
+    commits = Path(output_dir, "labels", "commits")
+    first = (commits / "000000000001.json").read_text()
+    for version in range(2, 301):
+        (commits / f"{version:012d}.json").write_text(first.replace('"version": 1', f'"version": {version}'))
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    assert LAYOUT.at(spark, output_dir).current().version == table.current().version == 300
+    assert len(probes) < 40
+    probes.clear()
+    assert table.current().version == 300 and len(probes) == 1
+
+
 def test_partition_values_need_not_be_valid_folder_names(spark, output_dir):
     table = TableLayout("odd", SCHEMA, keys=("label",), partitioning=lambda: F.col("label")).at(spark, output_dir)
     labels = ["a/b", "12:00", "50%", "[x]*", "", None]
@@ -162,6 +189,21 @@ def test_many_appends_are_compacted(spark, output_dir, monkeypatch):
     assert len(table.read().inputFiles()) <= 2
 
 
+def test_partial_rows_are_combined_and_old_merges_left_alone(spark, output_dir, monkeypatch):
+    def totals(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    monkeypatch.setattr(table_module, "COMPACT_AT_FOLDERS", 3)
+    schema, files = "id bigint, total bigint", []
+    table = replace(LAYOUT, schema=schema, combine=totals).at(spark, output_dir)
+    for batch_no in range(6):
+        table.append(frame(spark, [(1, 5)], schema), batch_no)
+        assert content(table) == [(1, 5 * (batch_no + 1))]
+        files.append(set(table.read().inputFiles()))
+    assert list(map(len, files)) == [1, 2, 1, 2, 3, 2]
+    assert files[2] < files[5] and spark.read.parquet(*files[5]).count() == 2
+
+
 def test_a_folder_is_never_replaced_by_a_file(spark, tmp_path):
     (tmp_path / "taken").mkdir()
     (tmp_path / "new").touch()
