@@ -44,7 +44,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """A block element. Inline markup belongs to its block, and of that only links count as tags."""
+    """A block element. Inline markup belongs to its block, where only links and paragraph breaks count as tags."""
 
     tag: str
     parent: Block | None = None
@@ -53,6 +53,7 @@ class Block:
     link_chars: int = 0
     links: int = 0
     tags: int = 0
+    runs: int = 0
     children: list[Block] = field(default_factory=list)
 
 
@@ -120,6 +121,8 @@ class _PageReader(HTMLParser):
     def end_run(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.page.runs.append((self._block, text))
+            self._block.tags += self._block.runs > 0
+            self._block.runs += 1
         self._parts.clear()
 
     def _begin(self, tag: str, attributes: dict[str, str]) -> str:

@@ -103,7 +103,7 @@ def _content_roots(blocks: list[Block]) -> set[Block]:
     density = {block: composite_density(block, body) for block in blocks}
     sums, best = {}, {}
     for block in reversed(blocks):
-        sums[block] = composite_density(_own_text(block), body) + sum(density[child] for child in block.children)
+        sums[block] = _own_density_sum(block, body) + sum(density[child] for child in block.children)
         # A block yields to a child that is as good, so that wrappers are not chosen.
         best[block] = max([*(best[child] for child in block.children), block], key=sums.get)
 
@@ -126,15 +126,15 @@ def _content_roots(blocks: list[Block]) -> set[Block]:
     return roots | {child for block in path for child in block.children if child.tag == "h1"}
 
 
-def _own_text(block: Block) -> Block:
-    """The text that stands directly in a block, as one more child of it."""
+def _own_density_sum(block: Block, body: Block) -> float:
+    """The runs of text that stand directly in a block count as so many more children of it."""
     own = Block("text", chars=block.chars, link_chars=block.link_chars, links=block.links)
     for child in block.children:
         own.chars -= child.chars
         own.link_chars -= child.link_chars
         own.links -= child.links
-    own.tags = own.links
-    return own
+    own.tags = max(own.links, block.runs)
+    return block.runs * composite_density(own, body)
 
 
 def _is_menu(block: Block) -> bool:
