@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ STANDARD_ERRORS = 6.0
 MISS_RATE = 1e-6
 # Enough to cut a label of a trillion vectors into single blocks.
 MAX_BUCKET_BITS = 30
+# A cluster gets a centre if it makes up this share of its label's sample.
+CLUSTER_SHARE = 0.02
 
 
 def dedup_embeddings(
@@ -69,6 +72,8 @@ def dedup_embeddings(
     quantiser = embeddings.sparkSession.sparkContext.broadcast(_fit_quantiser(classes, threshold, miss_rate, seed))
     schema = f"{classes.schema.toDDL()}, code binary, factor double, buckets array<int>"
     coded = checkpoint(map_batches(classes, partial(_encode_batches, quantiser=quantiser), schema))
+    find_centres = partial(_find_centres, dimension=len(quantiser.value.rotation), threshold=threshold)
+    coded = links.with_cliques(coded, coded.select("key", "label", "vector"), ["label"], F.lit(1), find_centres)
     found = links.link_in_tiles(
         coded.select("*", F.posexplode("buckets").alias("split", "bucket")),
         ["label", "split", "bucket"],
@@ -76,7 +81,7 @@ def dedup_embeddings(
         partial(_similar_pairs, quantiser=quantiser, threshold=threshold),
     )
     grouped = links.with_components(
-        rows.select("vec_id", "key"), "vec_id", classes.withColumn("links", F.col("copies") - 1), found
+        rows.select("vec_id", "key"), "vec_id", coded.withColumn("links", F.col("copies") - 1), found
     )
     return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -151,6 +156,20 @@ def _encode_batches(batches: Batches, quantiser: Broadcast) -> Batches:
             )
 
 
+def _find_centres(sample: pa.Table, members: pa.Table, dimension: int, threshold: float) -> np.ndarray:
+    """The centres are the mean directions of the sample's clusters, of which the larger come first."""
+    sampled, units = (directions(as_matrix(table["vector"], dimension)) for table in (sample, members))
+    are_close = sampled @ sampled.T >= threshold
+    # The cosine of half the threshold's angle, with room for rounding.
+    least = math.sqrt((1 + threshold) / 2) + 1e-12
+    centres = np.zeros(len(members), np.uint64)
+    while (cluster := are_close[are_close.sum(axis=1).argmax()].copy()).sum() > max(1, CLUSTER_SHARE * len(sample)):
+        (centre,) = directions(sampled[cluster].sum(axis=0, keepdims=True))
+        centres[(centres == 0) & (units @ centre >= least)] = xxhash.xxh3_64_intdigest(centre.tobytes())
+        are_close[:, cluster] = False
+    return centres
+
+
 def _similar_pairs(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, quantiser: Broadcast, threshold: float
 ) -> links.Pairs:

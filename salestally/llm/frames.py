@@ -42,8 +42,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a narrow lookup: broadcast if it is counted to be small, salted if not."""
-    lookup = checkpoint(lookup)
+    """Join rows with hot keys to a narrow, checkpointed lookup: broadcast if it is counted small, salted if not."""
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)

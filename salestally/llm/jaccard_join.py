@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salestally.llm.batches import offsets_of, ranges, run_offsets, spans_of, unpack
 from salestally.llm.frames import id_and_text, whole_row
-from salestally.llm.links import Pairs, link_in_tiles, with_components
+from salestally.llm.links import Pairs, link_in_tiles, with_cliques, with_components
 from salestally.llm.shingles import Roster, map_shared_runs
 from salestally.operators.joins import salted_join
 from salestally.session import checkpoint
@@ -93,8 +93,9 @@ def jaccard_join(
         .select("key", "node", "copies", "profile.*")
     )
     load = F.greatest(F.lit(1), F.octet_length("runs") / (RUNS_PER_MEMBER * WEIGHTED_RUN.itemsize))
-    routed = classes.withColumn("leader", F.explode("leaders"))
-    links = link_in_tiles(routed, ["leader"], load, partial(_similar_pairs, ratio=ratio))
+    leader = F.explode("leaders").alias("leader")
+    classes = with_cliques(classes, classes.select("*", leader), ["leader"], load, partial(_find_centres, ratio=ratio))
+    links = link_in_tiles(classes.select("*", leader), ["leader"], load, partial(_similar_pairs, ratio=ratio))
     among_copies = F.when(_is_similar(F.col("shared"), 2 * F.col("size"), ratio), F.col("copies") - 1).otherwise(0)
     return with_components(profiled.drop("profile"), "doc_id", classes.withColumn("links", among_copies), links)
 
@@ -175,6 +176,17 @@ def _profile_chunk(roster: Roster, runs: np.ndarray, ratio: Fraction) -> pa.Tabl
     )
 
 
+def _find_centres(sample: pa.Table, members: pa.Table, ratio: Fraction) -> np.ndarray:
+    """The centre is what most of the sample shares. Two members lack at most the sum of what each lacks of it."""
+    sampled, _ = unpack(sample["runs"], WEIGHTED_RUN)
+    _, examples, holders = np.unique(sampled["id"], return_index=True, return_counts=True)
+    centre = sampled[examples[2 * holders > len(sample)]]
+    runs, offsets = unpack(members["runs"], WEIGHTED_RUN)
+    held = np.diff(offsets_of(runs["weight"] * np.isin(runs["id"], centre["id"]))[offsets])
+    is_close = _is_similar(2 * held - int(centre["weight"].sum()), 2 * members["size"].to_numpy(), ratio)
+    return is_close * np.uint64(xxhash.xxh3_64_intdigest(centre.tobytes()))
+
+
 def _similar_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, ratio: Fraction) -> Pairs:
     sizes, matches = tile["size"].to_numpy(), tile["matches"].to_numpy()
     both_sizes = sizes[left, None] + sizes[right]

@@ -2,6 +2,10 @@
 
 The members are classes of interchangeable rows. A class has a ``key``, a number of ``copies``,
 and the smallest id among them as its ``node``. Pairs never leave the task that finds them.
+
+Classes within half the linking distance of a common centre are all linked with each other, by the
+triangle inequality. Such a *clique* is counted instead of compared, so a huge group of close near
+copies costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -24,36 +28,81 @@ BLOCK_MEMBERS = 1024
 Pairs = tuple[np.ndarray, np.ndarray]
 # Takes a tile's members and the positions of its two sides; gives the linked positions, smaller first.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Pairs]
+# Takes a sample of a group and some members; gives a hash of the centre that each is close to, or 0.
+Centring = Callable[[pa.Table, pa.Table], np.ndarray]
+
+
+def with_cliques(
+    classes: DataFrame, members: DataFrame, group: Sequence[str], load: Column, find_centres: Centring
+) -> DataFrame:
+    """Add the ``clique`` that a class has in the largest crowded group of which it is a member, if any.
+
+    Every block of a group meets the group's first block, from which each derives the same centres.
+    """
+    sizes = members.groupBy(*group).agg(_blocks(F.sum(load)).alias("blocks"))
+    crowded = checkpoint(sizes.where(F.col("blocks") > 1))
+    if crowded.isEmpty():
+        return classes.withColumn("clique", F.lit(None).cast("bigint"))
+    share_package(members.sparkSession)
+
+    def centre(tile: pa.Table) -> pa.Table:
+        blocks = tile["block"].to_numpy()
+        sample, asked = tile.filter(blocks == 0).sort_by("key"), tile.filter(blocks == tile["asked"].to_numpy())
+        centres = find_centres(sample, asked) if len(sample) and len(asked) else np.zeros(len(asked), np.uint64)
+        return asked.select(["key", "blocks", *group]).append_column("centre", pa.array(centres.view(np.int64)))
+
+    asked = F.sequence("block", F.when(F.col("block") == 0, F.col("blocks") - 1).otherwise(F.col("block")))
+    cliques = (
+        join_lookup(members, crowded, group)
+        .withColumn("block", F.pmod(F.hash("key"), "blocks"))
+        .withColumn("asked", F.explode(asked))
+        .groupBy(*group, "asked")
+        .applyInArrow(centre, f"key binary, blocks int, {members.select(*group).schema.toDDL()}, centre bigint")
+        .where(F.col("centre") != 0)
+        .groupBy("key")
+        .agg(F.max(F.struct("blocks", F.xxhash64(*group, "centre").alias("clique")))["clique"].alias("clique"))
+    )
+    return checkpoint(classes.join(cliques, "key", "left"))
 
 
 def link_in_tiles(members: DataFrame, group: Sequence[str], load: Column, compare: Comparison) -> DataFrame:
-    """One row for each class and tile in which it has ``links``, with a ``root`` node that it reaches there.
+    """One row for each class and tile in which it has ``links`` beyond its clique, with a ``root`` that it reaches.
 
     A group whose ``load`` adds up to more than ``BLOCK_MEMBERS`` is hashed into blocks of that
-    size, and each pair of blocks is a tile of its own. Any other group is a single tile.
+    size, and each pair of blocks is a tile of its own. Any other group is a single tile. A large
+    clique gets blocks of its own, which meet only the group's loose blocks.
     """
-    crowded = (
-        members.groupBy(*group)
-        .agg(F.ceil(F.sum(load) / BLOCK_MEMBERS).cast("int").alias("blocks"))
-        .where(F.col("blocks") > 1)
+    clique_load = F.when(F.col("clique").isNotNull() & (F.col("load") > BLOCK_MEMBERS), F.col("load"))
+    settled_load = F.coalesce(F.max(clique_load), F.lit(0))
+    crowded = checkpoint(
+        members.groupBy(*group, "clique")
+        .agg(F.ceil(F.sum(load)).alias("load"))
+        .groupBy(*group)
+        .agg(
+            F.max_by("clique", clique_load).alias("settled_clique"),
+            _blocks(settled_load).alias("settled_blocks"),
+            _blocks(F.sum("load") - settled_load).alias("loose_blocks"),
+        )
+        .where(F.col("settled_blocks") + F.col("loose_blocks") > 1)
     )
-    blocks = F.coalesce("blocks", F.lit(1))
+    settled, loose = F.coalesce("settled_blocks", F.lit(0)), F.coalesce("loose_blocks", F.lit(1))
+    is_settled = F.col("clique") == F.col("settled_clique")
+    block = F.when(is_settled, loose + F.pmod(F.hash("key"), settled)).otherwise(F.pmod(F.hash("key"), loose))
+    met = F.when(is_settled, loose).otherwise(loose + settled)
     share_package(members.sparkSession)
 
     def link(tile: pa.Table) -> pa.Table:
-        firsts = seconds = np.zeros(0, np.int64)
-        if len(tile) > 1:
-            tile = tile.sort_by("block")
-            left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
-            if len(left) and len(right):
-                firsts, seconds = compare(tile, left, right)
-        return _tally(tile, firsts, seconds)
+        tile = tile.sort_by("block")
+        left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
+        has_pairs = len(left) and len(right) and len(tile) > 1
+        return _tally(tile, *(compare(tile, left, right) if has_pairs else (left[:0], right[:0])))
 
     return checkpoint(
         join_lookup(members, crowded, group, "left")
-        .withColumn("block", F.pmod(F.hash("key"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("settled_clique", "settled_blocks", "loose_blocks", "other")
         .groupBy(*group, "low", "high")
         .applyInArrow(link, "key binary, node bigint, root bigint, links bigint")
     )
@@ -64,6 +113,11 @@ def with_components(rows: DataFrame, id_column: str, classes: DataFrame, links:
 
     ``classes`` says how many ``links`` a row has inside its own class. A row without a key has none at all.
     """
+    in_clique = classes.where(F.col("clique").isNotNull()).select("key", "node", "copies", "clique")
+    if not in_clique.isEmpty():
+        cliques = checkpoint(in_clique.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
+        counted = join_lookup(in_clique, cliques, ["clique"]).withColumn("links", F.col("rows") - F.col("copies"))
+        links = links.unionByName(counted.select(*links.columns))
     edges = links.where(F.col("node") != F.col("root")).select("node", "root")
     outcomes = (
         classes.select("key", "node", "links")
@@ -83,8 +137,14 @@ def with_components(rows: DataFrame, id_column: str, classes: DataFrame, links:
     )
 
 
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / BLOCK_MEMBERS).cast("int")
+
+
 def _tally(tile: pa.Table, firsts: np.ndarray, seconds: np.ndarray) -> pa.Table:
-    copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
+    copies, nodes, cliques = (tile[name].fill_null(0).to_numpy() for name in ("copies", "node", "clique"))
+    is_uncounted = (cliques[firsts] != cliques[seconds]) | (cliques[firsts] == 0)
+    firsts, seconds = firsts[is_uncounted], seconds[is_uncounted]
     links = np.bincount(firsts, copies[seconds], len(tile)) + np.bincount(seconds, copies[firsts], len(tile))
     components, lowest = _local_components(len(tile), firsts, seconds), nodes.copy()
     np.minimum.at(lowest, components, nodes)

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from salestally.llm.batches import Batches, map_batches, offsets_of, pack, ranges, run_offsets, text_slices, unpack
 from salestally.llm.frames import shuffle_partitions
 from salestally.llm.words import hash_words, split_words
+from salestally.session import MAX_SHUFFLE_PARTITIONS
 
-# One task counts the shingles of this much text: some 1.3 million of prose, and 4 million at most.
+# One range holds the shingles of this much text: some 1.3 million of prose, and 4 million at most.
 RANGE_TEXT_BYTES = 8 * 1024 * 1024
 
 # A chunk's holders are its single documents, followed by its teams: the sets of documents that share a shingle.
@@ -60,7 +61,7 @@ def map_shared_runs(
 
     return (
         map_batches(numbered, partial(_post_chunks, width=width, hash_ranges=hash_ranges), POSTINGS)
-        .repartitionById(hash_ranges, "range")
+        .repartitionById(min(hash_ranges, MAX_SHUFFLE_PARTITIONS), "range")
         .groupBy("range")
         .applyInArrow(_count_range, "chunk bigint, runs binary, roster binary")
         .groupBy("chunk")

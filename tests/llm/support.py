@@ -52,6 +52,21 @@ def links_and_components(ids, pairs):
     return [(degrees[position], lowest[position]) for position in range(len(ids))]
 
 
+def count_compared_pairs(spark, monkeypatch, module):
+    """An accumulator of the pairs in all the tiles that the module has compared."""
+    pairs, link_in_tiles = spark.sparkContext.accumulator(0), module.link_in_tiles
+
+    def counting(members, group, load, compare):
+        def counted(tile, left, right):
+            pairs.add(len(left) * len(right))
+            return compare(tile, left, right)
+
+        return link_in_tiles(members, group, load, counted)
+
+    monkeypatch.setattr(module, "link_in_tiles", counting)
+    return pairs
+
+
 def assert_matches_sql(result, sql, folder):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings"):

@@ -6,7 +6,15 @@ import pytest
 from salestally.llm import embedding_dedup, frames, links, queries, queries_sql
 from salestally.llm.embedding_dedup import Quantiser, dedup_embeddings, splits_needed
 from salestally.llm.vectors import directions
-from tests.llm.support import EMBEDDINGS, assert_matches_sql, by_id, links_and_components, table, with_clashing_columns
+from tests.llm.support import (
+    EMBEDDINGS,
+    assert_matches_sql,
+    by_id,
+    count_compared_pairs,
+    links_and_components,
+    table,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -42,6 +50,16 @@ def test_hot_labels_and_copies_are_tiled_without_loss(spark, as_if_large, monkey
     assert by_id(dedup_embeddings(embeddings(spark, vectors, labels), miss_rate=0)) == brute_force(vectors, labels)
 
 
+def test_a_large_tight_cluster_is_counted_and_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK_MEMBERS", 50)
+    loose = directions(clustered(500, 1))
+    vectors = np.vstack([loose[:10], loose[10:] + loose.mean(axis=0)] * 2)
+    labels = [0] * 500 + [1] * 500
+    compared = count_compared_pairs(spark, monkeypatch, links)
+    assert by_id(dedup_embeddings(embeddings(spark, vectors, labels), miss_rate=0)) == brute_force(vectors, labels)
+    assert 0 < compared.value <= 2 * 10 * 500
+
+
 def test_a_label_split_into_buckets_counts_each_link_once(spark, monkeypatch):
     drawn, draw = [], Quantiser.draw
     monkeypatch.setattr(links, "BLOCK_MEMBERS", 32)

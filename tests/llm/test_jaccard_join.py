@@ -6,9 +6,18 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from salestally.llm import jaccard_join as join_module
 from salestally.llm import links, queries, queries_sql
 from salestally.llm.jaccard_join import _overlaps, choose_prefix, drop_near_duplicates, jaccard_join
-from tests.llm.support import assert_matches_sql, by_id, documents, links_and_components, with_clashing_columns, words
+from tests.llm.support import (
+    assert_matches_sql,
+    by_id,
+    count_compared_pairs,
+    documents,
+    links_and_components,
+    with_clashing_columns,
+    words,
+)
 from tests.support import rows_of
 
 
@@ -61,6 +70,23 @@ def test_hot_groups_of_copies_lose_no_link(spark, as_if_large, monkeypatch):
     assert by_id(jaccard_join(documents(spark, texts).repartition(4))) == brute_force(texts)
 
 
+def test_a_large_group_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK_MEMBERS", 50)
+    draw, base, texts = random.Random(0), words("w", 200).split(), []
+    for edits in [2] * 1500 + [4] * 5:
+        text = list(base)
+        for place in draw.sample(range(200), edits):
+            text[place] = f"typo{draw.randrange(10**9)}"
+        texts.append(" ".join(text))
+    compared = count_compared_pairs(spark, monkeypatch, join_module)
+    result = by_id(jaccard_join(documents(spark, texts)))
+    assert 0 < compared.value < 1500**2 / 20
+    sets = [{tuple(text.split()[n : n + 5]) for n in range(196)} for text in texts]
+    for n in [*range(0, 1500, 100), *range(1500, 1505)]:
+        n_links = sum(5 * len(sets[n] & other) >= 4 * len(sets[n] | other) for other in sets) - 1
+        assert result[n] == (196, n_links, 0 if n_links else n)
+
+
 def test_odd_rows_and_the_threshold(spark):
     rows = [
         (1, words("a", 14)),
