@@ -47,11 +47,12 @@ def dedup_lines(
         join_null_safe(rows, dropped, DOCUMENT, "left")
         .select("row", lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
         .select(
-            *row_fields(names_without(documents, RESULT_COLUMNS)),
+            "row",
             F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n").alias("kept_text"),
             F.size("lines").cast("bigint").alias("n_lines"),
             F.size("dropped").cast("bigint").alias("n_dropped"),
         )
+        .select(*row_fields(names_without(documents, RESULT_COLUMNS)), *RESULT_COLUMNS)
     )
 
 

@@ -59,11 +59,9 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         numbered.withColumn("destination", destination("number"))
         .select("row", "number", "destination.*")
         .repartitionById(exchange.segment_sizes.size, "segment")
-        .select(
-            *row_fields(names_without(rows, ("shard", "slot"))),
-            F.floor(F.col("segment") / exchange.segment_sizes.shape[1]).cast("int").alias("shard"),
-            (F.col("first_slot") + place).alias("slot"),
-        )
+        .withColumn("shard", F.floor(F.col("segment") / exchange.segment_sizes.shape[1]).cast("int"))
+        .withColumn("slot", F.col("first_slot") + place)
+        .select(*row_fields(names_without(rows, ("shard", "slot"))), "shard", "slot")
     )
 
 
