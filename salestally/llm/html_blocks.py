@@ -35,8 +35,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Class names such as "has-sidebar" or "tag-ads" describe an element instead of naming it.
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+# Class names such as "has-sidebar", "tag-ads" or "post-header" only seem to name furniture.
+DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -31,6 +31,8 @@ LAYOUTS = {
     "longer comments": f'<article>{STORY}<section class="comments">{COMMENTS}</section></article>',
     "page in a form": f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
     "misnamed wrapper": f'<div class="sidebar-layout"><div>{STORY}</div><aside>{THIRD}</aside></div>',
+    "named parts": f'<div class="page-with-sidebar"><div class="post-header"><h1>Title</h1></div>'
+    f'<div class="post-body"><p>{FIRST}<p>Short.<p>{SECOND}</div></div><div id="comments">{COMMENTS}</div>',
     "title apart": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}<p>Short.<p>{SECOND}</div></div>",
     "sections": f"<article><header><h1>Title</h1></header><section><p>{FIRST}</p></section><section><h2>Short.</h2>"
     f"<p>{SECOND}</p></section><footer>Filed under news</footer></article>",
