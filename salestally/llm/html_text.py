@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.batches import share_package
 from salestally.llm.html_blocks import HEADINGS, Block, parse_page
+from salestally.session import share_package
 
 # Blocks that are text by their kind, however short.
 TEXT_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
@@ -123,7 +123,9 @@ def _content_roots(blocks: list[Block]) -> set[Block]:
             waiting.extend(block.children)
     for parent in {root.parent for root in roots if root is not path[-1]}:
         roots.update(child for child in parent.children if child.tag in TEXT_TAGS)
-    return roots | {child for block in path for child in block.children if child.tag == "h1"}
+    # The title may stand above the text, or in a box of its own beside it.
+    boxes = path[1].children if len(path) > 2 else []
+    return roots | {child for block in (*path, *boxes) for child in block.children if child.tag == "h1"}
 
 
 def _own_density_sum(block: Block, body: Block) -> float:
