@@ -38,8 +38,9 @@ def test_connection_settings_come_from_a_file(spark, messy_dir, database, tmp_pa
 
 
 def test_code_lists_come_from_a_file(tmp_path):
-    (tmp_path / "codes.json").write_text(json.dumps({"reported_zones": [5]}))
-    options = cli.build_parser().parse_args(["ytd_report", "--source-dir", "x", "--codes", str(tmp_path / "codes.json")])
+    file = tmp_path / "codes.json"
+    file.write_text(json.dumps({"reported_zones": [5]}))
+    options = cli.build_parser().parse_args(["ytd_report", "--source-dir", "x", "--codes", str(file)])
     assert options.codes == Codes(reported_zones=[5])
 
 

@@ -48,7 +48,7 @@ def test_one_customer_with_many_like_documents(spark, books, as_if_large):
     draw = random.Random(3)
     for number in range(150):
         ordered, invoiced = (draw.choices([1, 2, 3, 4, None], k=draw.randrange(6)) for _ in range(2))
-        books.sell(None, *ordered * (1 if number else 20), settled=MAY, customer=draw.choice([1, 1, 1, None]), zone=None)
+        books.sell(None, *ordered * (1 if number else 20), settled=MAY, customer=draw.choice([1, 1, 1, None]))
         books.invoice(number // 2, MAY, *map(line, invoiced), branch=number % 2, customer=draw.choice([1, 1, 1, None]))
     folder = books.write()
     assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)

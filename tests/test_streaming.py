@@ -14,7 +14,7 @@ import pytest
 from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.streaming import bookings, bookings_sql, sales, sales_sql, tracking, tracking_sql
 from salestally.streaming.inbox import Inbox
-from tests.support import arrow_table, assert_matches_sql, files_in, settings, write_tables
+from tests.support import arrow_table, assert_matches_sql, settings, write_tables
 
 # Each job with its definition, its streamed tables and the table whose commit the job dies before.
 WITH_STATIC_TABLES = {
@@ -128,7 +128,7 @@ def test_one_more_row_does_not_rewrite_a_large_state(spark, tmp_path, inbox, out
         for table in STREAMS[job][1]:
             deliver(inbox, table, rows[table][:count])
         run(inbox, output_dir)
-        stored.append(sum(pq.read_metadata(file).num_rows for file in files_in(output_dir) if file.suffix == ".parquet"))
+        stored.append(sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet")))
     assert stored[0] >= 5000 and 1 <= stored[1] - stored[0] <= 2
 
 

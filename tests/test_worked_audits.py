@@ -62,7 +62,10 @@ def test_target_findings_in_their_order(books):
     books.add("sector_targets", ("2024-05-02", "A", 1), (MAY, None, -1), (MAY, "B", 5), (MAY, "B", -5), (JUNE, "A", 1))
     books.add("sector_targets", (MAY, "GERAL", 0), (MAY, "GERAL", None))
     assert books.result(audits.target_coverage_audit) == rows(
-        (MAY, "A", "no_target", 0), (MAY, "B", "zero_target", 2), (MAY, "GERAL", "null_target", 2), (JUNE, "A", "no_sales", 1)
+        (MAY, "A", "no_target", 0),
+        (MAY, "B", "zero_target", 2),
+        (MAY, "GERAL", "null_target", 2),
+        (JUNE, "A", "no_sales", 1),
     )
 
 
@@ -106,7 +109,9 @@ def test_branch_pace_is_blank_from_the_day_of_a_missing_amount(books):
     books.invoice(1, "2024-05-02", line(21))
     books.invoice(2, "2024-05-03", line(None))
     assert books.result(pace.branch_pace_history, where="day IN ('2024-05-01', '2024-05-02', '2024-05-31')") == rows(
-        (MAY, 3, 0, 210, 0, 0, None), ("2024-05-02", 3, 21, 210, 0.1, 0.048, 1.1), ("2024-05-31", 3, None, 210, None, 1, None)
+        (MAY, 3, 0, 210, 0, 0, None),
+        ("2024-05-02", 3, 21, 210, 0.1, 0.048, 1.1),
+        ("2024-05-31", 3, None, 210, None, 1, None),
     )
 
 
@@ -121,7 +126,9 @@ def test_an_unpriced_order_blanks_only_a_day_without_other_sales(books):
     books.sell(MAY, None, settled=JUNE)
     books.sell(MAY, 0)
     books.sell(MAY, None, None, zone=22)
-    assert books.result(corrections.blanked_sales_orders) == rows((JUNE, "A", "BAIXA", 1, 1), (MAY, None, "EMISSAO", 3, 1))
+    assert books.result(corrections.blanked_sales_orders) == rows(
+        (JUNE, "A", "BAIXA", 1, 1), (MAY, None, "EMISSAO", 3, 1)
+    )
 
 
 def test_the_overcount_is_the_total_less_each_sale_counted_once(books):
@@ -129,7 +136,8 @@ def test_the_overcount_is_the_total_less_each_sale_counted_once(books):
     books.sell(None, 7)
     books.sell(MAY, 10, customer=2)
     books.sell(MAY, 1, customer=3)
-    books.add("addresses", (1, 20, 20, "S"), (1, 20, 21, "S"), (2, 20, 99, "S"), (3, 20, 20, "N"), *[(4, 1, None, "S")] * 2)
+    books.add("addresses", (1, 20, 20, "S"), (1, 20, 21, "S"), (2, 20, 99, "S"), (3, 20, 20, "N"))
+    books.add("addresses", (4, 1, None, "S"), (4, 1, None, "S"))
     assert books.result(corrections.ambiguous_addresses) == rows(
         (1, 20, 3, 3, 2, MAY, "EMISSAO", 1, 100, 200),
         (1, 20, 3, 3, 2, JUNE, "BAIXA", 1, 100, 200),
@@ -184,7 +192,9 @@ def test_orders_are_linked_through_chains_of_whole_references(books):
     claims = [("9", "R0000001"), ("5", "R0000001 ok"), ("5", "R0000002"), ("1,0", "R0000002"), ("7", "r0000001")]
     claims += [("8", "R000000")]
     books.add("tracking_events", *((order_ref, note(ref), None, "1810", ENTERED) for order_ref, ref in claims))
-    assert books.result(tracking.linked_order_groups) == rows(("9", "10", 3), ("5", "10", 3), ("10", "10", 3), ("7", "7", 1))
+    assert books.result(tracking.linked_order_groups) == rows(
+        ("9", "10", 3), ("5", "10", 3), ("10", "10", 3), ("7", "7", 1)
+    )
 
 
 def test_the_summary_of_a_daily_run(books):
@@ -212,11 +222,12 @@ def test_a_daily_run_follows_its_own_codes_holidays_and_target_files(spark, book
     books.add("order_routes", ("1", 1))
     books.add("tracking_events", *(("1", f"abc{code}", "2024-05-03", code, ENTERED) for code in ("7", "1810")))
     books.add("sector_targets", (MAY, "FAR", 1))
+    targets_dir = str(tmp_path / "targets")
     for kind, targets in {"sector": [(MAY, "FAR", 100)], "branch": []}.items():
-        write_target_files(frame(spark, targets, SOURCE_SCHEMAS[f"{kind}_targets"]), str(tmp_path / "targets"), kind)
+        write_target_files(frame(spark, targets, SOURCE_SCHEMAS[f"{kind}_targets"]), targets_dir, kind)
 
     dates = {"run_date": "2024-05-03", "holidays": ["2024-05-29", "2024-05-30", "2024-05-31"]}
-    run = partial(daily_run.daily_reporting_run, spark, books.write(), output_dir, targets_dir=str(tmp_path / "targets"))
+    run = partial(daily_run.daily_reporting_run, spark, books.write(), output_dir, targets_dir=targets_dir)
     run(codes=Codes(["X"], [99], ["X"], [3], ["7"], 3, 4), **dates)
     published = daily_run.published_rows(spark, output_dir).collect()
     assert {row.indicator: row.value for row in published if row.sector == "FAR"} == {

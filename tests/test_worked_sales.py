@@ -2,7 +2,17 @@
 
 from datetime import date, timedelta
 
-from salestally.plans import customers, exports, extracts, names, pace, reconciliations, settlement, trends, year_to_date
+from salestally.plans import (
+    customers,
+    exports,
+    extracts,
+    names,
+    pace,
+    reconciliations,
+    settlement,
+    trends,
+    year_to_date,
+)
 from tests.books import rows
 
 JANUARY, MAY, JUNE = "2024-01-01", "2024-05-01", "2024-06-01"
@@ -97,7 +107,9 @@ def test_streaks_run_over_weekends_and_end_exactly_on_pace(books):
     books.sell(MAY, 10)
     books.sell("2024-05-07", 30)
     assert books.result(pace.behind_pace_streaks) == rows(
-        ("A", "2024-05-03", "2024-05-06", 2), ("A", "2024-05-08", "2024-05-31", 17), ("A", "2024-06-03", "2024-06-28", 20)
+        ("A", "2024-05-03", "2024-05-06", 2),
+        ("A", "2024-05-08", "2024-05-31", 17),
+        ("A", "2024-06-03", "2024-06-28", 20),
     )
 
 
@@ -121,7 +133,10 @@ def test_ranking_ties_on_rounded_attainment_and_remembers_a_target_once_reached(
     books.sell("2024-05-03", 120, zone=22)
     books.sell("2024-05-04", -70, zone=22)
     assert books.result(pace.sector_attainment_ranking) == rows(
-        (MAY, "A", 1, 1, "2024-05-09"), (MAY, "B", 1, 1, None), (MAY, None, 0.5, 3, "2024-05-03"), (MAY, "FAR", 0, 4, None)
+        (MAY, "A", 1, 1, "2024-05-09"),
+        (MAY, "B", 1, 1, None),
+        (MAY, None, 0.5, 3, "2024-05-03"),
+        (MAY, "FAR", 0, 4, None),
     )
 
 
@@ -226,7 +241,9 @@ def test_the_order_export_keeps_empty_and_missing_names_apart(books):
 
 def test_names_are_decoded_byte_for_byte(books):
     books.add("customers", (1, None, b" \xc7\x80a "), (2, None, b""), (3, None, None))
-    assert books.result(names.decode_customer_names) == rows((1, " Ç\x80a ", 5, 7), (2, "", 0, 0), (3, None, None, None))
+    assert books.result(names.decode_customer_names) == rows(
+        (1, " Ç\x80a ", 5, 7), (2, "", 0, 0), (3, None, None, None)
+    )
 
 
 def test_names_group_without_case_accents_or_trailing_spaces(books):
