@@ -40,16 +40,13 @@ def spans_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_spans(texts: pa.Array) -> Iterator[slice]:
-    """Spans of whole texts of about ``SLICE_BYTES`` each."""
-    return spans_of(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
-
-
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The batches, cut by the size of their ``text`` column."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Batches:
+    """The batches, cut between rows by the size of their ``text`` column."""
     for batch in batches:
-        for span in text_spans(batch["text"]):
+        for span in spans_of(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[span]
+            # Arrow would otherwise hold on to what it has freed, even in an idle worker.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -18,6 +18,8 @@ from salestally.session import checkpoint
 
 GIANT_BYTES = 32 * 1024
 CHUNK_CHARS = 8 * 1024
+# A task that also decodes runs two Python workers at once, so each takes less text at a time than usual.
+SLICE_BYTES = 2 * 1024 * 1024
 
 DOCUMENT = "doc_id bigint, text_crc32 bigint"
 CHUNK = f"{DOCUMENT}, row bigint, chunk int"
@@ -92,14 +94,14 @@ def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
 
 
 def _encode_whole(batches: Batches, model: Broadcast) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_BYTES):
         pieces = load_model(model.value)
         ids = pieces.encode([pieces.processor.normalize(text) for text in batch["text"].to_pylist()])
         yield batch.drop_columns("text").append_column("ids", ids)
 
 
 def _cut_chunks(batches: Batches, model: Broadcast, chunk_chars: int) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_BYTES):
         pieces = load_model(model.value)
         owners, numbers, texts, begins, ends = zip(
             *(
@@ -123,7 +125,7 @@ def _chunks_in(batch: pa.RecordBatch) -> list[Chunk]:
 
 
 def _transfer_matrices(batches: Batches, model: Broadcast) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_BYTES):
         matrices = list(map(load_model(model.value).transfer_matrix, _chunks_in(batch)))
         yield (
             batch.select(["row", "chunk"])
@@ -140,7 +142,7 @@ def _scan_document(chunks: pa.Table) -> pa.Table:
 
 
 def _backtrace(batches: Batches, model: Broadcast) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_BYTES):
         ids = load_model(model.value).backtrace(_chunks_in(batch), batch["entry"].to_pylist(), batch["exit"].to_pylist())
         yield batch.select(["doc_id", "text_crc32", "row", "chunk"]).append_column(
             "ids", pa.array(ids, pa.list_(pa.int32()))
