@@ -14,6 +14,8 @@ from salestally.llm.words import tokenizer_file
 from tests.llm.support import documents, with_clashing_columns, words
 from tests.support import rows_of, tuples
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def expected_pieces(rows, vocabulary, capacity):
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file(vocabulary)), []

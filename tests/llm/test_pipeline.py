@@ -7,6 +7,8 @@ from salestally.llm.line_dedup import dedup_lines
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support import Stopped, files_in, rows_of
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -33,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, output_d
 
 
 def test_odd_rows_pass_through_every_stage(spark, sample_dir):
-    labelled = queries.read_table(spark, sample_dir, "documents").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labelled = queries.read_table(spark, sample_dir, "documents").join(labels, "doc_id")
     prose = labelled.where("quality = 1 AND n_chars > 2000").orderBy("doc_id").first().text.replace("\n", " ")
     junk = "!! ".join(prose.upper().split())
     texts = [(1, prose), (1, prose), (2, f"{prose} More."), (3, f"{prose}\nThe end."), (4, junk), (5, None), (6, "")]

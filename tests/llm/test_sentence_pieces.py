@@ -21,8 +21,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=90).map("".join)
 
 
 @pytest.fixture(scope="module")
-def model_path():
-    return tokenizer_file(queries.PIECE_MODEL)
+def model_path(tokenizer_dir):
+    return tokenizer_file(queries.PIECE_MODEL, tokenizer_dir)
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,8 @@ def all_places(rows, shards):
 
 def test_the_sample_fills_every_slot_once(spark, sample_dir):
     manifest = queries.shard_manifest(spark, sample_dir)
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    given = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in given}
     assert rows_of(manifest.select("shard", "slot")) == all_places(len(texts), 24)
     expected = {doc_id: (len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in texts.items()}
     assert by_id(manifest.drop("shard", "slot")) == expected

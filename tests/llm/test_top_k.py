@@ -16,7 +16,8 @@ WHOLE_NUMBERS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.int64(
 def brute_force(vectors, asked, k):
     rows = []
     for query in asked:
-        ranked = sorted((-score, other) for other, score in enumerate((vectors @ vectors[query]).tolist()) if other != query)
+        scores = (vectors @ vectors[query]).tolist()
+        ranked = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         rows += [(query, rank + 1, other, -score) for rank, (score, other) in enumerate(ranked[:k])]
     return sorted(rows)
 
@@ -53,12 +54,12 @@ def test_pruning_in_a_tile_loses_nothing(dimension, equal_lengths):
     assert list(found) == brute_force(vectors, asked.tolist(), 5)
 
 
-def test_the_local_threshold_chooses_the_way_to_prune(monkeypatch):
+def test_the_local_threshold_chooses_the_way_to_prune():
     angles = np.linspace(0, 2 * np.pi, 1000)
     lengths = np.linspace(10, 9.999, 1000)[:, None]
     bucket = Bucket(np.arange(1000), np.stack([np.cos(angles), np.sin(angles)], axis=1) * lengths)
     multiplied, by_length = [], bucket.by_length
-    monkeypatch.setattr(bucket, "by_length", lambda asked, *rest: multiplied.append(len(asked)) or by_length(asked, *rest))
+    bucket.by_length = lambda asked, *rest: multiplied.append(len(asked)) or by_length(asked, *rest)
     asked = Vectors(np.arange(3), np.array([[1.0, 0.0]] * 3))
     firsts, _ = bucket.candidates(asked, np.array([10.1, 9.99, 1.0]), 1000, skip_own=False)
     assert multiplied == [1]
