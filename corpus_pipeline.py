@@ -7,6 +7,8 @@ repeated rows are treated as each stage's operator states, and no documents give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from salestally.llm.jaccard_join import drop_near_duplicates
 from salestally.llm.line_dedup import dedup_lines
 from salestally.llm.quality import score_quality
 from salestally.llm.queries import QUALITY_THRESHOLD, learn_quality, pack_for_training, read_table
-from salestally.session import output_folder
+from salestally.session import build_session, output_folder, size_shuffles
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 folder.rename(draft, name)
         docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="gets one folder for each stage")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    size_shuffles(spark, Folder(spark, options.source_dir).size("documents.parquet"))
+    run(spark, options.source_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
