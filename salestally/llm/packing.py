@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache, partial
@@ -20,7 +21,7 @@ from salestally.llm.frames import id_and_text
 from salestally.llm.words import TOKEN, WordEncoder, split_words
 
 SEQUENCE_TOKENS = 4096
-OPEN_BINS = 4096
+OPEN_BINS = 1024
 LANE_DOCUMENTS = 16_384
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -42,10 +43,10 @@ def pack_documents(
     into full pieces and a rest. ``ids`` holds little-endian 32-bit numbers, ``start`` counts the
     document's earlier ids and ``offset`` those of the sequence.
 
-    Pieces are hashed into lanes of about ``lane_documents`` documents, one task each, which leaves
-    at most about one sequence in a few thousand part-filled. A lane streams its pieces, longest
-    first, through ``BestFit``. That order depends on the rows alone, so the result is the same
-    after a lost task and for any partitioning of the input.
+    Pieces are hashed into lanes of about ``lane_documents`` documents, one task each. A lane streams
+    them through ``BestFit`` in waves, each longest first. A wave has two documents per open bin,
+    so its short pieces arrive while the bins of its long ones are still open. The order depends on
+    the rows alone, so the result is the same after a lost task and for any partitioning.
 
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id.
     Other columns are ignored, and an empty table gives an empty result.
@@ -53,13 +54,16 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for a token and an open bin.")
     texts = id_and_text(documents, id_column, text_column)
-    lanes = max(1, -(-texts.count() // lane_documents))
+    count = max(1, texts.count())
+    lanes = math.ceil(count / lane_documents)
+    wave = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes * math.ceil(count / lanes / (2 * open_bins))))
     tokenizer = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     pieces = (
         map_batches(texts, partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity), PIECES)
-        .withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes)).cast("int"))
+        .withColumn("wave", wave)
+        .withColumn("lane", (F.col("wave") % lanes).cast("int"))
         .repartitionById(lanes, "lane")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
+        .sortWithinPartitions("wave", F.desc("length"), "doc_id", "piece", "ids")
     )
     place = partial(_place_pieces, lanes=lanes, capacity=capacity, open_bins=open_bins)
     return map_batches(pieces, place, f"{PIECES}, sequence_id bigint, offset bigint")
@@ -126,7 +130,8 @@ def _place_pieces(batches: Batches, lanes: int, capacity: int, open_bins: int) -
     for batch in batches:
         numbers, offsets = np.array([packer.place(length) for length in batch["length"].to_numpy().tolist()]).T
         sequence_ids = pa.array(numbers * lanes + batch["lane"].to_numpy())
-        yield batch.drop_columns("lane").append_column("sequence_id", sequence_ids).append_column("offset", offsets)
+        pieces = batch.drop_columns(["wave", "lane"])
+        yield pieces.append_column("sequence_id", sequence_ids).append_column("offset", offsets)
 
 
 def _cut_pieces(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: int) -> Batches:

@@ -70,6 +70,13 @@ def test_sequences_hold_their_pieces_whatever_the_partitioning(spark):
         assert (piece.doc_id, piece.offset) in zip(sequence.doc_ids, sequence.offsets)
 
 
+def test_long_documents_do_not_use_up_the_open_bins(spark):
+    given = documents(spark, ["a " * length for length in random.Random(0).choices(range(64), k=4000)])
+    pieces = pack_documents(given, tokenizer_file(queries.PACKING_VOCABULARY), 1, capacity=64, open_bins=256)
+    lengths = sequence_lengths(pieces, 64)
+    assert len(lengths) < 1.02 * sum(lengths) / 64
+
+
 def test_an_empty_table(spark):
     assert not rows_of(queries.pack_for_training(documents(spark, [])))
 
