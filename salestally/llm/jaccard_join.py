@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from salestally.llm.batches import offsets_of, ranges, run_offsets, spans_of, unpack
 from salestally.llm.frames import id_and_text, whole_row
@@ -27,7 +28,6 @@ from salestally.operators.joins import salted_join
 from salestally.session import checkpoint
 
 WEIGHTED_RUN = np.dtype([("id", "<u8"), ("weight", "<u4")])
-PROFILE = "struct<size: bigint, shared: bigint, runs: binary, prefix: bigint, matches: bigint, leaders: array<bigint>>"
 PROFILE_TYPE = pa.struct(
     {
         "size": pa.int64(),
@@ -36,6 +36,7 @@ PROFILE_TYPE = pa.struct(
         "prefix": pa.int64(),
         "matches": pa.int64(),
         "leaders": pa.list_(pa.int64()),
+        "most_holders": pa.int64(),
     }
 )
 
@@ -47,7 +48,11 @@ WORKING_CELLS = 2**20
 
 
 class Profile(NamedTuple):
-    """All that the join needs of a document. Its first ``prefix`` runs must give ``matches`` shared shingles."""
+    """All that the join needs of a document.
+
+    Its first ``prefix`` runs must give ``matches`` shared shingles. The last two fields describe
+    the runs of its shortest prefix, of which any similar document holds at least one.
+    """
 
     size: int
     shared: int
@@ -55,6 +60,7 @@ class Profile(NamedTuple):
     prefix: int
     matches: int
     leaders: np.ndarray
+    most_holders: int
 
 
 def jaccard_join(
@@ -83,7 +89,7 @@ def jaccard_join(
             id_and_text(documents, id_column, text_column),
             width,
             partial(_profile_chunk, ratio=ratio),
-            f"doc_id bigint, n_shingles bigint, key binary, profile {PROFILE}",
+            f"doc_id bigint, n_shingles bigint, key binary, profile {from_arrow_type(PROFILE_TYPE).simpleString()}",
         )
     )
     classes = checkpoint(
@@ -93,7 +99,8 @@ def jaccard_join(
         .select("key", "node", "copies", "profile.*")
     )
     load = F.greatest(F.lit(1), F.octet_length("runs") / (RUNS_PER_MEMBER * WEIGHTED_RUN.itemsize))
-    leader = F.explode("leaders").alias("leader")
+    # A class whose prefix only its own copies hold has nobody to meet.
+    leader = F.explode(F.when(F.col("most_holders") > F.col("copies"), F.col("leaders"))).alias("leader")
     classes = with_cliques(classes, classes.select("*", leader), ["leader"], load, partial(_find_centres, ratio=ratio))
     links = link_in_tiles(classes.select("*", leader), ["leader"], load, partial(_similar_pairs, ratio=ratio))
     among_copies = F.when(_is_similar(F.col("shared"), 2 * F.col("size"), ratio), F.col("copies") - 1).otherwise(0)
@@ -165,7 +172,8 @@ def _profile_chunk(roster: Roster, runs: np.ndarray, ratio: Fraction) -> pa.Tabl
             shortest, prefix, matches = choose_prefix(own["frequency"], own["weight"].astype(np.int64), slack[owner])
             packed, size = own[["id", "weight"]].astype(WEIGHTED_RUN).tobytes(), int(roster.sizes[owner])
             keys[owner] = xxhash.xxh3_128_digest(packed, seed=size)
-            profiles[owner] = Profile(size, shared[owner], packed, prefix, matches, np.unique(own["leader"][:shortest]))
+            leaders, most_holders = np.unique(own["leader"][:shortest]), own["frequency"][shortest - 1]
+            profiles[owner] = Profile(size, shared[owner], packed, prefix, matches, leaders, most_holders)
     return pa.table(
         {
             "doc_id": pa.array(roster.doc_ids, pa.int64()),
@@ -197,7 +205,8 @@ def _similar_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, ratio: F
     earlier = leaders < tile["leader"][0].as_py()
     followers = pc.list_parent_indices(tile["leaders"]).to_numpy()[earlier]
     is_candidate &= _overlaps(followers, leaders[earlier], np.ones(len(followers)), left, right) == 0
-
+    if not is_candidate.any():
+        return left[:0], right[:0]
     runs, offsets = unpack(tile["runs"], WEIGHTED_RUN)
 
     def candidate_overlaps(lengths: np.ndarray) -> np.ndarray:

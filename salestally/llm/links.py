@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestally.llm.batches import share_package
-from salestally.llm.frames import join_lookup
+from salestally.llm.frames import join_lookup, shuffle_partitions
 from salestally.operators.graphs import connected_components
 from salestally.operators.joins import salted_join
 from salestally.session import checkpoint
@@ -103,6 +103,8 @@ def link_in_tiles(members: DataFrame, group: Sequence[str], load: Column, compar
         .withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("settled_clique", "settled_blocks", "loose_blocks", "other")
+        # Tiles cost far more than their bytes suggest, so adaptive execution must not merge their partitions.
+        .repartition(shuffle_partitions(members), *group, "low", "high")
         .groupBy(*group, "low", "high")
         .applyInArrow(link, "key binary, node bigint, root bigint, links bigint")
     )
