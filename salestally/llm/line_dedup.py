@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.frames import names_without, row_fields, whole_row
-from salestally.operators.joins import join_null_safe, salted_join
+from salestally.llm.frames import join_lookup, names_without, row_fields, whole_row
+from salestally.operators.joins import join_null_safe
 from salestally.session import checkpoint
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -75,7 +75,7 @@ def _hashed_lines(rows: DataFrame, lines: Column, min_length: int) -> DataFrame:
 
 def _dropped_positions(lines: DataFrame, min_documents: int) -> DataFrame:
     """The positions that are ``dropped`` from each document that loses any."""
-    repeated = (
+    repeated = checkpoint(
         lines.select(*LINE_HASH, "doc_id")
         .distinct()
         .groupBy(*LINE_HASH)
@@ -83,7 +83,7 @@ def _dropped_positions(lines: DataFrame, min_documents: int) -> DataFrame:
         .where(F.col("documents") >= min_documents)
     )
     return (
-        salted_join(lines, repeated, LINE_HASH)
+        join_lookup(lines, repeated, LINE_HASH)
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(*DOCUMENT)
         .agg(F.collect_set("position").alias("dropped"))
