@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestally.operators.joins import salted_join
-from salestally.session import checkpoint
 
 # The most rows of a few numbers each that ``join_lookup`` broadcasts.
 BROADCAST_ROWS = 10_000

@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.batches import share_package
 from salestally.llm.frames import join_lookup, shuffle_partitions
 from salestally.operators.graphs import connected_components
 from salestally.operators.joins import salted_join
-from salestally.session import checkpoint
+from salestally.session import checkpoint, share_package
 
 BLOCK_MEMBERS = 1024
 
@@ -117,9 +116,9 @@ def with_components(rows: DataFrame, id_column: str, classes: DataFrame, links:
     """
     in_clique = classes.where(F.col("clique").isNotNull()).select("key", "node", "copies", "clique")
     if not in_clique.isEmpty():
-        cliques = checkpoint(in_clique.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
-        counted = join_lookup(in_clique, cliques, ["clique"]).withColumn("links", F.col("rows") - F.col("copies"))
-        links = links.unionByName(counted.select(*links.columns))
+        cliques = in_clique.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+        counted = join_lookup(in_clique, checkpoint(cliques), ["clique"])
+        links = links.unionByName(counted.withColumn("links", F.col("rows") - F.col("copies")).select(*links.columns))
     edges = links.where(F.col("node") != F.col("root")).select("node", "root")
     outcomes = (
         classes.select("key", "node", "links")

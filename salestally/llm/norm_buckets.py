@@ -38,6 +38,11 @@ class Hits(NamedTuple):
     ids: np.ndarray
     scores: np.ndarray
 
+    @classmethod
+    def none(cls, score_type: np.dtype) -> Hits:
+        """No hits."""
+        return cls(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, score_type))
+
 
 class Vectors:
     """Vectors with their ids, lengths and directions."""
@@ -52,7 +57,9 @@ class Vectors:
 class Bucket(Vectors):
     """Vectors of similar length, longest first."""
 
-    def candidates(self, queries: Vectors, to_beat: np.ndarray, k: int, skip_own: bool) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(
+        self, queries: Vectors, to_beat: np.ndarray, k: int, skip_own: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The positions of all pairs of a query and a vector that may be among the query's best ``k``."""
         # The length that a vector needs if it points the query's way; a zero query scores 0 with all.
         needed = np.divide(to_beat, queries.lengths, np.full(len(to_beat), -np.inf), where=queries.lengths > 0)
@@ -138,7 +145,7 @@ def search(
     for start in range(0, len(ids), QUERY_BATCH):
         batch = slice(start, start + QUERY_BATCH)
         queries, to_beat = Vectors(ids[batch], values[batch]), floors[batch].copy()
-        best = Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, values.dtype))
+        best = Hits.none(values.dtype)
         for bucket in buckets:
             firsts, seconds = bucket.candidates(queries, to_beat, k, skip_own)
             found = Hits(firsts, bucket.ids[seconds], _exact_scores(queries, bucket, firsts, seconds))

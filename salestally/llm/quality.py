@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.batches import SLICE_BYTES, Batches, map_batches, pack, share_package, spans_of, unpack
+from salestally.llm.batches import SLICE_BYTES, Batches, map_batches, pack, spans_of, unpack
 from salestally.llm.frames import id_and_text
 from salestally.llm.vectors import directions
 from salestally.llm.words import hash_words, split_words
-from salestally.session import checkpoint
+from salestally.session import checkpoint, share_package
 
 MAX_EXAMPLES = 8192
 DIMENSIONS = 64
@@ -64,7 +64,8 @@ class QualityModel:
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 1e-12)
         documents, voters = np.nonzero(cosines >= least[:, None])
         weights = cosines[documents, voters]
-        votes, totals = (np.bincount(documents, each, len(vectors)) for each in (weights * self.labels[voters], weights))
+        votes = np.bincount(documents, weights * self.labels[voters], len(vectors))
+        totals = np.bincount(documents, weights, len(vectors))
         return np.divide(votes, totals, np.full(len(vectors), self.labels.mean()), where=totals > 0)
 
 

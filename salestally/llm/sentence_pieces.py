@@ -11,10 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.batches import Batches, map_batches, share_package, text_slices
+from salestally.llm.batches import Batches, map_batches, text_slices
 from salestally.llm.frames import id_and_text
 from salestally.llm.piece_lattice import Chunk, best_states, load_model
-from salestally.session import checkpoint
+from salestally.session import checkpoint, share_package
 
 GIANT_BYTES = 32 * 1024
 CHUNK_CHARS = 8 * 1024
@@ -22,7 +22,8 @@ CHUNK_CHARS = 8 * 1024
 SLICE_BYTES = 2 * 1024 * 1024
 
 DOCUMENT = "doc_id bigint, text_crc32 bigint"
-CHUNK = f"{DOCUMENT}, row bigint, chunk int"
+PLACE = "row bigint, chunk int"
+CHUNK = f"{DOCUMENT}, {PLACE}"
 
 
 def encode_pieces(
@@ -51,11 +52,12 @@ def encode_pieces(
 
     giants = texts.where(is_giant).withColumn("row", F.monotonically_increasing_id())
     cut = partial(_cut_chunks, model=model, chunk_chars=chunk_chars)
-    chunks = checkpoint(map_batches(giants, cut, f"{CHUNK}, text string, begin int, end int")).repartition("row", "chunk")
+    chunks = checkpoint(map_batches(giants, cut, f"{CHUNK}, text string, begin int, end int"))
+    chunks = chunks.repartition("row", "chunk")
     states = (
-        map_batches(chunks, partial(_transfer_matrices, model=model), "row bigint, chunk int, entries int, matrix binary")
+        map_batches(chunks, partial(_transfer_matrices, model=model), f"{PLACE}, entries int, matrix binary")
         .groupBy("row")
-        .applyInArrow(_scan_document, "row bigint, chunk int, entry int, exit int")
+        .applyInArrow(_scan_document, f"{PLACE}, entry int, exit int")
     )
     traced = (
         map_batches(chunks.join(states, ["row", "chunk"]), partial(_backtrace, model=model), f"{CHUNK}, ids array<int>")
@@ -143,7 +145,6 @@ def _scan_document(chunks: pa.Table) -> pa.Table:
 
 def _backtrace(batches: Batches, model: Broadcast) -> Batches:
     for batch in text_slices(batches, SLICE_BYTES):
-        ids = load_model(model.value).backtrace(_chunks_in(batch), batch["entry"].to_pylist(), batch["exit"].to_pylist())
-        yield batch.select(["doc_id", "text_crc32", "row", "chunk"]).append_column(
-            "ids", pa.array(ids, pa.list_(pa.int32()))
-        )
+        entries, exits = batch["entry"].to_pylist(), batch["exit"].to_pylist()
+        ids = pa.array(load_model(model.value).backtrace(_chunks_in(batch), entries, exits), pa.list_(pa.int32()))
+        yield batch.select(["doc_id", "text_crc32", "row", "chunk"]).append_column("ids", ids)

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestally.llm.batches import offsets_of, run_offsets, share_package
+from salestally.llm.batches import offsets_of, run_offsets
 from salestally.llm.frames import names_without, row_fields, whole_row
-from salestally.session import checkpoint
+from salestally.session import checkpoint, share_package
 
 # A block is a partition of the input, or 2**BLOCK_BITS rows of a longer one.
 BLOCK_BITS = 21

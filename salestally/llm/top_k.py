@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from salestally.llm.batches import share_package
-from salestally.llm.norm_buckets import into_buckets, search
+from salestally.llm.norm_buckets import Hits, into_buckets, search
 from salestally.llm.vectors import as_matrix, is_finite_vector
-from salestally.session import checkpoint
+from salestally.session import checkpoint, share_package
 
 # A task holds one block of queries and one tile of candidates, of at most this many components each.
 TILE_COMPONENTS = 2**21
@@ -75,12 +74,13 @@ def top_k_search(
     def search_tile(asked: pa.Table, tile: pa.Table) -> pa.Table:
         ids, values = asked["query_id"].to_numpy(), as_matrix(asked["vector"], dimension)
         buckets = into_buckets(tile["vec_id"].to_numpy(), as_matrix(tile["vector"], dimension)) if len(ids) else []
-        hits = [*search(ids, values, asked["floor"].to_numpy(), buckets, k, skip_own), (ids[:0], ids[:0], values[:0, 0])]
-        places, found, scores = map(np.concatenate, zip(*hits))
+        hits = search(ids, values, asked["floor"].to_numpy(), buckets, k, skip_own)
+        places, found, scores = map(np.concatenate, zip(Hits.none(values.dtype), *hits))
         return pa.table({"query_id": ids[places], "vec_id": found, "score": scores})
 
     def search_tiles(asked: DataFrame, tiles: DataFrame) -> DataFrame:
-        copies = tiles.select("tile", "vec_id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        copies = tiles.select("tile", "vec_id", "vector", every_block.alias("block"))
         return (
             asked.select("tile", "block", "query_id", "vector", "floor")
             .groupBy("tile", "block")
