@@ -20,6 +20,8 @@ from salestally.session import checkpoint, share_package
 MAX_EXAMPLES = 8192
 DIMENSIONS = 64
 NEIGHBOURS = 15
+# A vote weighs its cosine to this power, so that a few close examples of a rare kind outweigh many far ones.
+VOTE_POWER = 16
 
 # Half of the hashed terms are words. The others are word shapes, which carry across languages.
 TERMS = 1024
@@ -63,7 +65,7 @@ class QualityModel:
         last = -min(self.neighbours, len(self.labels))
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 1e-12)
         documents, voters = np.nonzero(cosines >= least[:, None])
-        weights = cosines[documents, voters]
+        weights = cosines[documents, voters] ** VOTE_POWER
         votes = np.bincount(documents, weights * self.labels[voters], len(vectors))
         totals = np.bincount(documents, weights, len(vectors))
         return np.divide(votes, totals, np.full(len(vectors), self.labels.mean()), where=totals > 0)
@@ -110,7 +112,7 @@ def fit_quality_model(
 def score_quality(
     documents: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score"
 ) -> DataFrame:
-    """Add a score from 0 to 1: the mean label of the nearest examples, weighted by their cosines.
+    """Add a score from 0 to 1: the mean label of the nearest examples, weighted by their similarity.
 
     The model is broadcast and every whole text is compared with every example, without a shuffle.
     Nothing but the text enters a score, so repeated texts score alike. Examples that tie with the

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salestally.llm import queries
-from salestally.llm.quality import count_terms, fit_quality_model, score_quality
+from salestally.llm.quality import VOTE_POWER, count_terms, fit_quality_model, score_quality
 from tests.llm.support import by_id, documents, table, with_clashing_columns
 from tests.support import rows_of
 
@@ -44,7 +44,7 @@ def test_a_score_is_the_weighted_vote_of_the_nearest_examples(spark, sample_dir)
     for vector, score in zip(model.embed(count_terms(scored["text"].combine_chunks())), scored["score"].to_pylist()):
         votes = sorted(zip(model.examples @ vector, model.labels), reverse=True)
         cosines, marks = zip(*(vote for vote in votes if vote[0] >= votes[8][0] - 1e-12))
-        assert score == pytest.approx(np.average(marks, weights=cosines), abs=1e-8)
+        assert score == pytest.approx(np.average(marks, weights=np.power(cosines, VOTE_POWER)), abs=1e-8)
 
 
 def test_odd_rows(spark):
