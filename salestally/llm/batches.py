@@ -32,10 +32,10 @@ def spans_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Batches:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The batches, cut between rows by the size of their ``text`` column."""
     for batch in batches:
-        for span in spans_of(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
+        for span in spans_of(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[span]
             # Arrow would otherwise hold on to what it has freed, even in an idle worker.
             pa.default_memory_pool().release_unused()

@@ -41,7 +41,7 @@ class Chunk(NamedTuple):
 
 
 class PieceModel:
-    """Encodes normalised text, whole or in chunks."""
+    """Encodes normalised text, whole or in chunks, and decodes it."""
 
     def __init__(self, definition: bytes) -> None:
         self.processor = SentencePieceProcessor(model_proto=definition)
@@ -72,6 +72,17 @@ class PieceModel:
         ids, id_offsets = self._words.encode(words, np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(id_offsets, ids.view(np.int32))
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; null if the list is, or an id is null or not the model's."""
+
+        def text_of(ids: pa.Array | None) -> str | None:
+            if ids is None or ids.null_count:
+                return None
+            ids = ids.to_numpy()
+            return self.processor.decode(ids.tolist()) if ((ids >= 0) & (ids < len(self._scores))).all() else None
+
+        return pa.array([text_of(each.values) for each in lists], pa.string())
+
     def cut(self, text: str, chunk_chars: int) -> list[Chunk]:
         """A normalised text in chunks, each long enough that no piece touches both of its ends."""
         margin, step = self.longest_piece, max(chunk_chars, 2 * self.longest_piece)

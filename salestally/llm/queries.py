@@ -18,7 +18,7 @@ from salestally.llm.licenses import scan_licenses
 from salestally.llm.line_dedup import dedup_lines
 from salestally.llm.packing import pack_documents
 from salestally.llm.quality import QualityModel, fit_quality_model, score_quality
-from salestally.llm.sentence_pieces import decode_pieces, encode_pieces
+from salestally.llm.sentence_pieces import encode_pieces
 from salestally.llm.sharding import shard_rows
 from salestally.llm.top_k import top_k_search
 from salestally.llm.words import tokenizer_file
@@ -95,13 +95,12 @@ def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def sentence_piece_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read_table(spark, source_dir, "documents"), model_path), model_path)
-    return decoded.select(
+    return encode_pieces(read_table(spark, source_dir, "documents"), model_path, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
-        F.crc32("text").alias("decoded_crc32"),
-        (F.crc32("text") == F.col("text_crc32")).alias("round_trip"),
+        F.crc32("decoded").alias("decoded_crc32"),
+        (F.crc32("decoded") == F.col("text_crc32")).alias("round_trip"),
     )
 
 
@@ -132,7 +131,7 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. Those ``held_out`` show how well the model does on new text."""
+    """Each document's quality score and prediction. Those ``held_out`` show how it does on new text."""
     scored = score_quality(read_table(spark, source_dir, "documents"), learn_quality(spark, source_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -18,8 +18,6 @@ from salestally.session import checkpoint, share_package
 
 GIANT_BYTES = 32 * 1024
 CHUNK_CHARS = 8 * 1024
-# A task that also decodes runs two Python workers at once, so each takes less text at a time than usual.
-SLICE_BYTES = 2 * 1024 * 1024
 
 DOCUMENT = "doc_id bigint, text_crc32 bigint"
 PLACE = "row bigint, chunk int"
@@ -31,6 +29,7 @@ def encode_pieces(
     model_path: str,
     giant_bytes: int = GIANT_BYTES,
     chunk_chars: int = CHUNK_CHARS,
+    decode_again: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -41,6 +40,9 @@ def encode_pieces(
     matrix, a max-plus scan over these fixes the piece at every cut, and each chunk then traces its
     own ids. Any other text is a single chunk whose states are known, and is not shuffled.
 
+    ``decode_again`` adds the text that the ids give back as ``decoded``. That takes half the
+    memory of calling ``decode_pieces`` on the result, which runs a second Python worker per task.
+
     Of unigram paths with equal scores, a giant text may take another than the model's own. A null
     or empty text has no ids. Every row is encoded on its own, also with a null or repeated id.
     Other columns are ignored, and an empty table gives an empty result.
@@ -48,7 +50,8 @@ def encode_pieces(
     model = _share_model(documents, model_path)
     texts = id_and_text(documents, id_column, text_column).select("doc_id", F.crc32("text").alias("text_crc32"), "text")
     is_giant = F.octet_length("text") > giant_bytes
-    whole = map_batches(texts.where(~is_giant), partial(_encode_whole, model=model), f"{DOCUMENT}, ids array<int>")
+    schema = f"{DOCUMENT}, ids array<int>{', decoded string' if decode_again else ''}"
+    whole = map_batches(texts.where(~is_giant), partial(_encode_whole, model=model, decode_again=decode_again), schema)
 
     giants = texts.where(is_giant).withColumn("row", F.monotonically_increasing_id())
     cut = partial(_cut_chunks, model=model, chunk_chars=chunk_chars)
@@ -63,8 +66,9 @@ def encode_pieces(
         map_batches(chunks.join(states, ["row", "chunk"]), partial(_backtrace, model=model), f"{CHUNK}, ids array<int>")
         .groupBy("doc_id", "text_crc32", "row")
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids"))
+        .drop("row")
     )
-    return whole.unionByName(traced.drop("row"))
+    return whole.unionByName(decode_pieces(traced, model_path, text_column="decoded") if decode_again else traced)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
@@ -77,15 +81,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "ids", tex
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        processor = load_model(model.value).processor
-
-        def text_of(ids: pa.Array | None) -> str | None:
-            if ids is None or ids.null_count:
-                return None
-            ids = ids.to_numpy()
-            return processor.decode(ids.tolist()) if ((ids >= 0) & (ids < processor.get_piece_size())).all() else None
-
-        return pa.array((text_of(each.values) for each in lists), pa.string(), size=len(lists))
+        return load_model(model.value).decode(lists)
 
     return rows.withColumn(text_column, decode(ids_column))
 
@@ -95,15 +91,16 @@ def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
 
-def _encode_whole(batches: Batches, model: Broadcast) -> Batches:
-    for batch in text_slices(batches, SLICE_BYTES):
+def _encode_whole(batches: Batches, model: Broadcast, decode_again: bool) -> Batches:
+    for batch in text_slices(batches):
         pieces = load_model(model.value)
         ids = pieces.encode([pieces.processor.normalize(text) for text in batch["text"].to_pylist()])
-        yield batch.drop_columns("text").append_column("ids", ids)
+        encoded = batch.drop_columns("text").append_column("ids", ids)
+        yield encoded.append_column("decoded", pieces.decode(ids)) if decode_again else encoded
 
 
 def _cut_chunks(batches: Batches, model: Broadcast, chunk_chars: int) -> Batches:
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches):
         pieces = load_model(model.value)
         owners, numbers, texts, begins, ends = zip(
             *(
@@ -127,7 +124,7 @@ def _chunks_in(batch: pa.RecordBatch) -> list[Chunk]:
 
 
 def _transfer_matrices(batches: Batches, model: Broadcast) -> Batches:
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches):
         matrices = list(map(load_model(model.value).transfer_matrix, _chunks_in(batch)))
         yield (
             batch.select(["row", "chunk"])
@@ -144,7 +141,7 @@ def _scan_document(chunks: pa.Table) -> pa.Table:
 
 
 def _backtrace(batches: Batches, model: Broadcast) -> Batches:
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches):
         entries, exits = batch["entry"].to_pylist(), batch["exit"].to_pylist()
         ids = pa.array(load_model(model.value).backtrace(_chunks_in(batch), entries, exits), pa.list_(pa.int32()))
         yield batch.select(["doc_id", "text_crc32", "row", "chunk"]).append_column("ids", ids)
