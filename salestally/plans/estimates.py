@@ -94,18 +94,18 @@ def approx_heavy_customers(spark: SparkSession, source_dir: str, percent: int =
     tables = SourceTables(spark, source_dir)
     invoices = tables["invoices"].where(rules.is_valid_invoice() & F.col("customer_id").isNotNull())
     sizes = tables["invoice_lines"].groupBy(*INVOICE_KEY).count().join(invoices, INVOICE_KEY)
-    weight = F.col("weight")
-    powers = F.slice(F.lit([2**digit for digit in range(63)]), 1, F.length(F.bin("count")))
+    digits = F.sequence(F.lit(0), F.ceil(F.log2("count")).cast("int"))
+    weight = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("digit"))
     frequent = F.call_function("approx_top_k", F.col("customer_id"), *[F.lit(TRACKED_CUSTOMERS)] * 2)
     # The entry without a customer counts all the lines.
     everyone = F.struct(F.lit(None).cast("bigint").alias("item"), F.count("*").alias("count"))
     branch_lines = F.max(F.when(F.isnull("customer_id"), F.col("estimated_lines")))
     return (
-        sizes.withColumn("weight", F.explode(powers))
-        .where(F.col("count").bitwiseAND(weight) != 0)
-        .groupBy("branch_id", "weight")
+        sizes.withColumn("digit", F.explode(digits))
+        .where(F.bit_get("count", "digit") == 1)
+        .groupBy("branch_id", "digit")
         .agg(F.array_append(frequent, everyone).alias("counts"))
-        .select("branch_id", "weight", F.inline("counts").alias("customer_id", "count"))
+        .select("branch_id", "digit", F.inline("counts").alias("customer_id", "count"))
         .repartition("branch_id")
         .groupBy("branch_id", "customer_id")
         .agg(F.sum(F.col("count") * weight).alias("estimated_lines"))

@@ -81,9 +81,8 @@ def files_in(folder):
 
 def run_sql(sql, source_dir):
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(source_dir) / f"{name}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
