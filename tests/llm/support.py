@@ -1,9 +1,7 @@
 """Small corpora and brute-force answers. All texts and vectors in this folder are made up for the tests."""
 
 from collections import Counter
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 
 from tests.support import tuples
@@ -65,14 +63,3 @@ def count_compared_pairs(spark, monkeypatch, module):
 
     monkeypatch.setattr(module, "link_in_tiles", counting)
     return pairs
-
-
-def assert_matches_sql(result, sql, folder):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
-        expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    got, wanted = Counter(tuples(actual)), Counter(tuples(expected))
-    assert got == wanted, f"{list(got - wanted)[:5]} in place of {list(wanted - got)[:5]}"

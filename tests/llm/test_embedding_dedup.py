@@ -8,14 +8,13 @@ from salestally.llm.embedding_dedup import Quantiser, dedup_embeddings, splits_n
 from salestally.llm.vectors import directions
 from tests.llm.support import (
     EMBEDDINGS,
-    assert_matches_sql,
     by_id,
     count_compared_pairs,
     links_and_components,
     table,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def clustered(count, clusters, dimension=48):

@@ -10,7 +10,6 @@ from salestally.llm import jaccard_join as join_module
 from salestally.llm import links, queries, queries_sql
 from salestally.llm.jaccard_join import _overlaps, choose_prefix, drop_near_duplicates, jaccard_join
 from tests.llm.support import (
-    assert_matches_sql,
     by_id,
     count_compared_pairs,
     documents,
@@ -18,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def brute_force(texts, threshold=0.8, width=5):

@@ -1,7 +1,7 @@
 from salestally.llm import line_dedup, queries, queries_sql
 from salestally.llm.line_dedup import dedup_lines
-from tests.llm.support import assert_matches_sql, by_id, documents, with_clashing_columns
-from tests.support import rows_of
+from tests.llm.support import by_id, documents, with_clashing_columns
+from tests.support import assert_matches_sql, rows_of
 
 RESULT = ("doc_id", "kept_text", "n_lines", "n_dropped")
 

@@ -7,8 +7,8 @@ import pytest
 from salestally.llm import queries, queries_sql, top_k
 from salestally.llm.norm_buckets import Bucket, Vectors, into_buckets, search
 from salestally.llm.top_k import top_k_search
-from tests.llm.support import EMBEDDINGS, assert_matches_sql, table, with_clashing_columns
-from tests.support import rows_of
+from tests.llm.support import EMBEDDINGS, table, with_clashing_columns
+from tests.support import assert_matches_sql, rows_of
 
 WHOLE_NUMBERS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.int64())})
 
