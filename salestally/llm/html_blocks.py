@@ -20,8 +20,11 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar aside widget
     related share sharing social cookie cookies consent gdpr notice banner popup modal newsletter subscribe
-    ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments replies""".split()
+    ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
+    comment comments commentlist replies disqus""".split()
 )
+# An ARIA label of up to this many words names a part of the page. A longer one may be the article's title.
+LABEL_WORDS = 2
 BLOCK_TAGS = (
     HEADINGS
     | FURNITURE_TAGS
@@ -36,7 +39,9 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "
 ENDED_BY["tr"] = {"td", "th", "tr"}
 
 # Class names such as "has-sidebar", "tag-ads" or "post-header" only seem to name furniture.
-DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header")
+DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:has|with|no|is|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header|\bcomments[-_](?:open|closed)"
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,6 +54,7 @@ class Block:
     tag: str
     parent: Block | None = None
     is_furniture: bool = False
+    is_hidden: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -59,7 +65,7 @@ class Block:
 
 @dataclass
 class Page:
-    """All blocks in page order, the body first, and each run of text with the block that holds it."""
+    """All visible blocks in page order, the body first, and each run of text with the block that holds it."""
 
     blocks: list[Block]
     runs: list[tuple[Block, str]]
@@ -90,10 +96,12 @@ class _PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
+            if self._unseen:
+                return
             # One line break is white space, and two make a paragraph.
             if tag == "hr" or (tag == "br" and self._after_break):
                 self.end_run()
-            elif tag == "br" and not self._unseen:
+            elif tag == "br":
                 self._parts.append(" ")
                 self._after_break = True
         elif tag not in ("html", "head", "body"):
@@ -111,7 +119,7 @@ class _PageReader(HTMLParser):
             self.end_run()
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not self._unseen and not self._block.is_hidden:
             self._parts.append(data)
             size = len(" ".join(data.split()))
             self._block.chars += size
@@ -131,15 +139,18 @@ class _PageReader(HTMLParser):
             self._close_block()
         # In code, "comment" and the like name a colour.
         is_furniture = not (self._open_tags["pre"] or self._open_tags["code"]) and self._is_furniture(tag, attributes)
-        if tag in UNSEEN_TAGS or _is_hidden(attributes) or (is_furniture and not is_block):
+        is_hidden = self._block.is_hidden or _is_hidden(attributes)
+        if tag in UNSEEN_TAGS or (not is_block and (is_hidden or is_furniture)):
             self._unseen += 1
             return "unseen"
         if is_block:
             self.end_run()
             role = attributes.get("role")
-            block = Block(role if role in ("main", "article") else tag, self._block, is_furniture)
-            self._block.children.append(block)
-            self.page.blocks.append(block)
+            block = Block(role if role in ("main", "article") else tag, self._block, is_furniture, is_hidden)
+            # A hidden block stays out of the tree, but ends like any other whose end tag is left out.
+            if not is_hidden:
+                self._block.children.append(block)
+                self.page.blocks.append(block)
             self._block = block
             return "block"
         if tag == "a" and "href" in attributes and not self._unseen:
@@ -152,6 +163,9 @@ class _PageReader(HTMLParser):
         marks = {tag} & FURNITURE_TAGS
         if attributes:
             names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+            label = attributes.get("aria-label", "")
+            if tag in BLOCK_TAGS and len(label.split()) <= LABEL_WORDS:
+                names += f" {label}"
             # A heading's id is made from its own words.
             words = () if tag in HEADINGS else map(str.lower, NAME_WORD.findall(names))
             marks |= FURNITURE_WORDS.intersection(words) | ({attributes.get("role")} & FURNITURE_ROLES)

@@ -6,13 +6,14 @@ The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Tex
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.html_blocks import HEADINGS, Block, parse_page
+from salestally.llm.html_blocks import HEADINGS, Block, Page, parse_page
 from salestally.session import share_package
 
 # Blocks that are text by their kind, however short.
@@ -20,6 +21,12 @@ TEXT_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split(
 # A container with this many links that make up this share of its text is a menu.
 MENU_LINKS = 2
 MENU_LINK_SHARE = 0.8
+# Headings that announce readers' comments or other articles.
+APPENDIX_HEADING = re.compile(
+    r"(?:(?:\d+|no|readers?|user) )?(?:comments?|responses|replies)(?: \(\d+\))?:?"
+    r"|(?:leave|post|add) a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -27,8 +34,9 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", text_column:
 
     Character references are decoded and white space inside a block becomes one space. Scripts,
     styles, hidden elements and whatever the markup declares to be a menu, header, footer, sidebar,
-    notice, advert, form or comment carry no text. Among the rest, density finds the article, so
-    pages that declare nothing work too. The whole page is read, however long or deeply nested.
+    notice, advert, form or comment carry no text, nor do the boxes under a heading like "3 Comments".
+    Among the rest, density finds the article, so pages that declare nothing work too. The whole page
+    is read, however long or deeply nested.
 
     A null or empty page, or one without an article, gives an empty text. Of equally dense parts the
     earlier wins. Every row is handled on its own, an input column named ``text_column`` is
@@ -46,6 +54,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", text_column:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = parse_page(html)
+    _mark_appendices(page)
     _settle_furniture(page.blocks)
     _sum_subtrees(page.blocks)
     roots, kept = _content_roots(page.blocks), set()
@@ -66,6 +75,35 @@ def composite_density(block: Block, body: Block) -> float:
     return block.chars / tags * math.log(unlinked + 1, math.log(link_noise + page_noise + math.e))
 
 
+def _mark_appendices(page: Page) -> None:
+    """Mark as furniture each section that its heading announces as comments or other articles.
+
+    A section ends at the next heading of its rank or above. One that holds only plain text is the
+    article's own, whatever it is called: comments and teasers come in boxes or list items with links.
+    """
+    headings = {block for block, text in page.runs if block.tag in HEADINGS and APPENDIX_HEADING.fullmatch(text)}
+    sections = []
+    for parent in {heading.parent for heading in headings}:
+        section = None
+        for child in parent.children:
+            if section and child.tag in HEADINGS and child.tag <= section[0].tag:
+                section = None
+            if section:
+                section.append(child)
+            elif child in headings and child.tag != "h1":
+                sections.append(section := [child])
+    for section in sections:
+        if any(map(_holds_entries, section)):
+            for block in section:
+                block.is_furniture = True
+
+
+def _holds_entries(block: Block) -> bool:
+    if block.tag in ("ul", "ol"):
+        return all(item.links or item.children for item in block.children)
+    return block.tag not in TEXT_TAGS and bool(block.links or len(block.children) > 1)
+
+
 def _settle_furniture(blocks: list[Block]) -> None:
     """Mark all that lies in furniture, except where a misnamed wrapper or a form holds the article itself."""
     prose, marks = Counter(), {block: {block.tag} & {"main", "h1"} for block in blocks}

@@ -18,6 +18,7 @@ LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}"
 COMMENTS = f"<article><p>{THIRD}</p><p>{THIRD}</p><p>{THIRD}</p></article>" * 3
+REPLIES = f'<div><a href="/user">Reader</a> wrote<p>{THIRD}</p><a href="#reply">Reply</a></div>' * 4
 
 LAYOUTS = {
     "bare": STORY,
@@ -38,6 +39,19 @@ LAYOUTS = {
     f"<p>{SECOND}</p></section><footer>Filed under news</footer></article>",
     "clutter inside": f'<article><h1>Title</h1><p>{FIRST}<script>x = "</p>"</script></p><div class="ad-slot">Buy</div>'
     f"<form><label>Mail</label></form><p>Short.<span hidden>no</span></p><ul>{LINKS}</ul><p>{SECOND}</p></article>",
+    "announced comments": f"<ul>{LINKS}</ul><div><div>{STORY}</div><div><h3>4 Comments</h3>{REPLIES}</div></div>",
+    "comments in the article": f"<article>{STORY}<h2>Comments</h2>{REPLIES}<h3>Older</h3>{REPLIES}</article>",
+    "teasers in the middle": f"<article><h1>Title</h1><p>{FIRST}</p><h2>Related posts</h2>"
+    f'<ul><li><a href="/other">Other</a> {THIRD}</ul><h2>Short.</h2><p>{SECOND}</p></article>',
+    "labelled boxes": f'<article>{STORY}<section aria-label="Reader comments">{REPLIES}</section>'
+    f'<div aria-label="Advertisement">Buy</div><ins class="adsbygoogle">Buy</ins></article>',
+    "labelled by its title": f'<nav>{LINKS}</nav><article><h1>Title</h1><div aria-label="Why we share our food">'
+    f"<p>{FIRST}<p>Short.<p>{SECOND}</div></article>",
+    "open for comments": f'<article><h1>Title</h1><div class="comments-open"><p>{FIRST}<p>Short.<p>{SECOND}</div>',
+    "unclosed hidden paragraph": f"<article><h1>Title</h1><p>{FIRST}<p hidden>no<p>Short.<p>{SECOND}</article>",
+    "unclosed hidden item": f"<article><h1>Title</h1><p>{FIRST}<ul><li hidden>no<li>Short.</ul><p>{SECOND}</article>",
+    "hidden rule": f"<article><h1>Title</h1><p>{FIRST}<p>Sh<span hidden><hr></span>ort.<p>{SECOND}</article>",
+    "hidden article": f"<div hidden><main><h1>Other</h1>{COMMENTS}</main></div><div>{STORY}</div>",
     "line breaks": f"<ul>{LINKS}</ul><div>Title<br><br>{FIRST}<br> <br>Short.<hr>{SECOND}</div><div>(c) Site</div>",
 }
 
@@ -58,6 +72,11 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert not result
 
 
+def test_an_articles_own_section_on_comments_stays():
+    page = f"<article>{STORY}<h2>Comments</h2><p>They start with a hash.</p><div><pre># note</pre></div></article>"
+    assert main_text(page) == f"{STORY_TEXT}\nComments\nThey start with a hash.\n# note"
+
+
 def test_text_inside_blocks():
     page = "<article><p> a&amp;b\n\t&#233;<b>x</b> <a href=/>y</a><br>z<!-- no --><ul><li>one<li>two</ul>tail</article>"
     assert main_text(page) == "a&b éx y z\none\ntwo\ntail"
