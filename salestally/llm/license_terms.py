@@ -48,7 +48,7 @@ LABEL_BY_IDENTIFIER = {identifier: label for label, family in FAMILIES.items() f
 KNOWN_START = re.compile(f"({'|'.join(sorted(LABEL_BY_IDENTIFIER, key=len, reverse=True))})(?![a-z])")
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 
 
 class Terms(NamedTuple):
@@ -72,7 +72,7 @@ def read_expression(text: bytes, start: int = 0) -> tuple[Terms, int]:
     while match := TOKEN.match(text, end):
         token = match[1].decode().lower()
         is_complete = tokens and tokens[-1] not in (*PRECEDENCE, "(")
-        if is_complete and token not in (*PRECEDENCE, ")"):
+        if is_complete and token != ")" and not _is_operator(match):
             break
         tokens.append(token)
         end = match.end()
@@ -82,6 +82,15 @@ def read_expression(text: bytes, start: int = 0) -> tuple[Terms, int]:
         return UNREADABLE, end
 
 
+def _is_operator(match: re.Match[bytes]) -> bool:
+    """Whether a token joins two licences. Unless in capitals, "and", "or" and "with" before a plain word are prose."""
+    if match[1].decode().lower() not in PRECEDENCE:
+        return False
+    following = TOKEN.match(match.string, match.end())
+    word = following[1].decode().lower() if following else ""
+    return match[1].isupper() or not word.isalpha() or bool(KNOWN_START.match(word))
+
+
 def _postfix(tokens: Iterable[str]) -> Iterator[str]:
     """The tokens in postfix order, by Dijkstra's shunting yard."""
     waiting, wants_operand = [], True

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from salestally.llm.frames import id_and_text
 from salestally.llm.license_terms import FAMILIES, read_expression
 
 TAG = "spdx license identifier"
+# What stands between the tag and its expression, in a comment or as a quoted key and value.
+TAG_END = re.compile(rb"""["']?[ \t]*[:=]?[ \t]*["']?""")
 # Words are runs of ASCII letters, digits and anything beyond ASCII. The table blanks every other byte.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
@@ -104,7 +107,7 @@ def scan_text(text: bytes) -> tuple[int, list[Finding]]:
     for start, end, phrase, label in sorted(matches, key=lambda match: (match[0], -match[1])):
         word, counted = word + words.count(" ", counted, start), start
         if phrase == TAG:
-            after_tag = int(origins[end]) + text.startswith(b":", origins[end])
+            after_tag = TAG_END.match(text, int(origins[end])).end()
             terms, stop = read_expression(text, after_tag)
             expression = text[after_tag:stop].decode().strip()
             findings.append(Finding(phrase, word, expression, sorted(terms.labels), terms.restriction))

@@ -80,3 +80,20 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).toArrow().num_rows == 0
+
+
+@pytest.mark.parametrize(
+    ("line", "expression", "labels"),
+    [
+        ("SPDX-License-Identifier : MIT", "MIT", ["mit"]),
+        ('{"SPDX-License-Identifier": "MIT OR Apache-2.0"}', "MIT OR Apache-2.0", ["apache", "mit"]),
+        ("<!-- SPDX-License-Identifier: MIT-->", "MIT", ["mit"]),
+        ("SPDX-License-Identifier: GPL-2.0+. Or so we think.", "GPL-2.0+", ["gpl"]),
+        ("SPDX-License-Identifier: MIT and nothing else", "MIT", ["mit"]),
+        ("SPDX-License-Identifier: isc or mit with thanks", "isc or mit", ["isc", "mit"]),
+        ("SPDX-License-Identifier: MIT AND Beerware", "MIT AND Beerware", ["mit", "unknown"]),
+    ],
+)
+def test_an_expression_is_told_from_the_marks_and_prose_around_it(line, expression, labels):
+    _, (finding,) = scan_text(line.encode())
+    assert (finding.expression, finding.labels) == (expression, labels)
