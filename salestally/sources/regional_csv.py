@@ -42,8 +42,7 @@ def read_records(spark: SparkSession, path: str, charset: str = SOURCE_CHARSET,
     """
     text = spark.read.text(path, lineSep="\n")
     raw = F.col("value")
-    quotes = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit('"')))
-    is_whole, is_header = raw.rlike(_RECORD_START) & (quotes % 2 == 0), raw.rlike(_HEADER)
+    is_whole, is_header = _is_whole(raw), raw.rlike(_HEADER)
     whole = text.where(is_whole | is_header if headers else is_whole)
     return whole.unionByName(_rejoin(text.where(~is_whole & ~is_header))).select(
         F.coalesce(F.regexp_extract(raw, r'^"([0-9]+)"', 1).try_cast("bigint"), F.lit(0)).alias("row_no"),
@@ -51,18 +50,37 @@ def read_records(spark: SparkSession, path: str, charset: str = SOURCE_CHARSET,
     )
 
 
+def _is_whole(text: Column) -> Column:
+    """A record is only ever cut inside quoted text, so its start is all of it once the quotes pair up."""
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return text.rlike(_RECORD_START) & (quotes % 2 == 0)
+
+
 def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Put together the few records that line breaks inside text have cut into pieces."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    record_no = F.count_if(F.col("value").rlike(_RECORD_START)).over(Window.partitionBy("file").orderBy("place"))
+    """Put together the records that line breaks inside text have cut into pieces.
+
+    Each split of a file is mended on its own. That leaves at most two loose ends per split, and
+    only those meet the other splits' ends, so no task gets all the records of a large file.
+    """
+    split = F.col("_metadata.file_block_start")
+    placed = pieces.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        split.alias("split"),
+        F.struct(split, F.monotonically_increasing_id()).alias("place"),
+    )
+    in_splits = _join_pieces(placed).withColumn("split", F.when(_is_whole(F.col("value")), F.col("split")))
+    return _join_pieces(in_splits).where(F.col("value").rlike(r"[^\r\n]")).select("value")
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Within each ``file`` and ``split``, append every piece to the start of a record before it."""
+    earlier = Window.partitionBy("file", "split").orderBy("place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
     return (
-        pieces.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
-        .withColumn("record_no", record_no)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
-        .where(F.col("value").rlike(r"[^\r\n]"))
-        .select("value")
+        pieces.withColumn("record_no", F.count_if(F.col("value").rlike(_RECORD_START)).over(earlier))
+        .groupBy("file", "split", "record_no")
+        .agg(F.min("place").alias("place"), F.array_join(in_order["value"], "\n").alias("value"))
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from salestally.files import Folder
 from salestally.sinks.regional_csv import write_regional_csv, write_regional_csv_file
 from salestally.sources.regional_csv import read_records, read_regional_csv
-from tests.support import frame, rows_of, settings
+from tests.support import frame, largest_share, rows_of, settings
 
 SCHEMA = "day date, name string, amount decimal(38,6)"
 # Made up for the test: text that looks like the format's own nulls, headers, records and line ends.
@@ -47,6 +47,17 @@ def test_round_trip_even_if_files_are_split_inside_records(spark, tmp_path):
     assert rows_of(numbers) == Counter((number + 1,) for number in range(3 * len(NAMES)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_file_of_multi_line_records_is_shared_among_tasks(spark, tmp_path):
+    names = [f"first {number}\n\nlast {number}" for number in range(3000)]
+    records = "".join(f'"{number}";"{name}"\n' for number, name in enumerate(names, 1))
+    (tmp_path / "notes.csv").write_text(f'"";"name"\n{records}')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1999"}):
+        rows = read_regional_csv(spark, str(tmp_path), "name string")
+        assert rows_of(rows) == Counter((name,) for name in names)
+        assert largest_share(rows) < 0.3
+
+
 def test_doubles_come_back_to_the_last_bit(spark, tmp_path):
     values = [15 / 21, 1e-12, 5e-324, -1.7976931348623157e308, 100.0, 1e22, 0.0, 1234.179999999, float("inf"), None]
     rows = frame(spark, [(value,) for value in values], "value double")
