@@ -20,6 +20,16 @@ def is_finite_vector(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf).eqNullSafe(True)
 
 
+def quantised(vector: Column, steps: int) -> Column:
+    """Each component times ``steps``, rounded down to a whole number; null where it is not finite."""
+
+    def rounded(value: Column) -> Column:
+        scaled = value.cast("double") * steps
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
+
+    return F.transform(vector, rounded)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row per vector, filled up with zeros to ``dimension``."""
     components = pc.list_flatten(vectors).to_numpy()
