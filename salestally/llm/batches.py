@@ -33,14 +33,19 @@ def spans_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The batches, cut between rows by the size of their ``text`` column."""
+    """The batches in slices of at most ``SLICE_BYTES`` of text."""
     for batch in batches:
-        for span in spans_of(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            yield batch[span]
+        for part in cut_by_text(batch, SLICE_BYTES):
+            yield part
             # Arrow would otherwise hold on to what it has freed, even in an idle worker.
             pa.default_memory_pool().release_unused()
 
 
+def cut_by_text(batch: pa.RecordBatch, limit: int) -> Batches:
+    """A batch, cut between rows by the size of its ``text`` column."""
+    return (batch[span] for span in spans_of(pc.binary_length(batch["text"]).to_numpy(), limit))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
