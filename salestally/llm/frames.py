@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestally.operators.joins import salted_join
+from salestally.session import checkpoint
 
 # The most rows of a few numbers each that ``join_lookup`` broadcasts.
 BROADCAST_ROWS = 10_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def id_and_text(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -45,3 +47,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
+
+
+def checkpoint_alone(rows: DataFrame) -> DataFrame:
+    """A checkpoint after which Spark drops the shuffles that led to it at once, not at its next garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, True)
+    try:
+        # The setting is read when a DataFrame is made, so it holds for this one alone.
+        tidy = rows.select("*")
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+    return checkpoint(tidy)
