@@ -6,21 +6,23 @@ Reports carry checksums in place of the texts and token ids that the operators r
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.llm.embedding_dedup import dedup_embeddings
+from salestally.llm.hard_negatives import mine_hard_negatives
 from salestally.llm.html_text import extract_main_text
 from salestally.llm.jaccard_join import jaccard_join
 from salestally.llm.licenses import scan_licenses
 from salestally.llm.line_dedup import dedup_lines
 from salestally.llm.packing import pack_documents
+from salestally.llm.periodic_runs import RUN_FIELDS, collapse_runs
 from salestally.llm.quality import QualityModel, fit_quality_model, score_quality
 from salestally.llm.sentence_pieces import encode_pieces
 from salestally.llm.sharding import shard_rows
+from salestally.llm.substring_dedup import dedup_substrings
 from salestally.llm.top_k import top_k_search
+from salestally.llm.vectors import quantised
 from salestally.llm.words import tokenizer_file
 
 # The notices that the licence report counts and locates apart from all others.
@@ -33,6 +35,8 @@ SHARDS = 24
 QUANTISATION_STEPS = 64
 QUERY_EVERY = 20
 RESULTS_PER_QUERY = 20
+MINING_STEPS = 256
+ANCHOR_EVERY = 100
 QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
 
@@ -45,12 +49,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product after quantising."""
     embeddings = read_table(spark, source_dir, "embeddings")
-
-    def quantised(value: Column) -> Column:
-        scaled = value.cast("double") * QUANTISATION_STEPS
-        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
-
-    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), QUANTISATION_STEPS).alias("embedding"))
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, RESULTS_PER_QUERY)
 
 
@@ -143,5 +142,37 @@ def learn_quality(spark: SparkSession, source_dir: str) -> QualityModel:
     return fit_quality_model(read_table(spark, source_dir, "documents"), labels)
 
 
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding and each of its five best positives, the five hardest negatives."""
+    vectors = embeddings.select("vec_id", "label", quantised(F.col("embedding"), MINING_STEPS).alias("embedding"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and the digests of all its runs and of its collapsed text."""
+    by_length = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *(run[name] for name in RUN_FIELDS)))
+    longest = F.array_min(by_length)["run"]
+    return collapse_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(longest[name].alias(name) for name in RUN_FIELDS),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def substring_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes each document loses to earlier strings of 100 bytes, in how many spans, and what it keeps."""
+    return dedup_substrings(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS).eqNullSafe(0)
