@@ -54,6 +54,16 @@ def month_spine(year: int) -> Column:
     return F.explode(F.lit([date(year, month, 1) for month in range(1, 13)]))
 
 
+def easter_sunday(year: ColumnOrName) -> Column:
+    """Gregorian Easter, by Gauss's rule in Lichtenberg's form: the Sunday after the paschal full moon."""
+    year = as_column(year)
+    century, golden = F.floor(year / 100), year % 19
+    moon_shift = 15 + F.floor((3 * century + 3) / 4) - F.floor((8 * century + 13) / 25)
+    moon_age = (19 * golden + moon_shift) % 30
+    after_equinox = moon_age - F.floor((moon_age + F.floor(golden / 11)) / 29)
+    return F.next_day(F.date_add(F.make_date(year, F.lit(3), F.lit(21)), after_equinox.cast("int")), "Sunday")
+
+
 def is_weekend(day: ColumnOrName) -> Column:
     """Saturday or Sunday."""
     return F.weekday(day) >= 5
