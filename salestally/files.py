@@ -9,6 +9,35 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Small row groups let a lookup skip much of a file, and keep their Bloom filters sharp.
+LOOKUP_GROUP_ROWS = 2**18
+LOOKUP_FALSE_POSITIVES = 1e-4
+
+PURPOSE_FILE = "_purpose"
+
+
+def lookup_options(column: str) -> dict[str, str]:
+    """Parquet options for files in which rows are looked up by a column."""
+    return {
+        "parquet.block.row.count.limit": str(LOOKUP_GROUP_ROWS),
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": str(LOOKUP_FALSE_POSITIVES),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "8",
+    }
+
+
+def read_tail(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The last bytes of a file."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = system.open(path)
+    try:
+        stream.seek(max(system.getFileStatus(path).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
 
 class Folder:
     """A folder on HDFS, an object store or local disk. It need not exist yet."""
@@ -23,6 +52,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> Folder:
+        """The same folder under a path that names its file system and depends on no working directory."""
+        return Folder(self.spark, self._system.makeQualified(self._resolve()).toString())
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._system.exists(self._resolve(name))
@@ -55,6 +88,13 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def claim(self, purpose: str) -> None:
+        """Note what the folder is for, and refuse one that holds the work of another purpose."""
+        if not self.exists(PURPOSE_FILE):
+            self.write_text(PURPOSE_FILE, purpose)
+        elif (noted := self.read_text(PURPOSE_FILE)) != purpose:
+            raise FileExistsError(f"{self.path} is {noted}, not {purpose}.")
+
     def rename(self, name: str, new_name: str, *, replace: bool = False) -> None:
         """Give an entry its final name. Only with ``replace`` may a file of that name exist."""
         source, target = self._resolve(name), self._resolve(new_name)
@@ -79,6 +119,15 @@ class Folder:
         finally:
             self._system.delete(self._resolve(name), True)
 
+    @contextmanager
+    def building(self, name: str) -> Iterator[Folder]:
+        """A hidden folder to fill, which becomes the new subfolder of this name unless the block raises."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        with self.draft() as draft:
+            yield self / draft
+            self.rename(draft, name)
+
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 

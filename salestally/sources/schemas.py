@@ -24,3 +24,10 @@ SOURCE_SCHEMAS = {
     "sector_targets": "target_date date, sector string, target decimal(18,2)",
     "branch_targets": "target_date date, branch_id bigint, target decimal(18,2)",
 }
+
+# A source may lack these, as only some jobs need them.
+OPTIONAL_COLUMNS = ("name_latin1", "recorded_at", "step_no")
+
+# Each table of document headers with the table of their lines, and with the key that joins the two.
+LINE_TABLES = {"sales_orders": "order_lines", "invoices": "invoice_lines"}
+DOCUMENT_KEYS = {"sales_orders": ["order_id"], "invoices": ["branch_id", "invoice_id"]}

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salestally.files import Folder
 from salestally.sources.schemas import SOURCE_SCHEMAS
+from salestally.sources.snapshots import SchemaError, read_snapshot
 
 # Each kind of unit with the column that names one.
 UNIT_COLUMNS = {"sector": "sector", "branch": "branch_id"}
@@ -15,8 +17,9 @@ TARGET_KINDS = {f"{kind}_targets": kind for kind in UNIT_COLUMNS}
 
 def read_target_files(spark: SparkSession, targets_dir: str, kind: str) -> DataFrame:
     """All years' targets of one kind, in the form of its source table."""
-    reader = spark.read.schema(SOURCE_SCHEMAS[f"{kind}_targets"]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{targets_dir}/{kind}")
+    if not Folder(spark, targets_dir).exists(kind):
+        raise SchemaError(f"{kind}_targets is missing")
+    return read_snapshot(spark, f"{targets_dir}/{kind}", SOURCE_SCHEMAS[f"{kind}_targets"], nested=True)
 
 
 def write_target_files(targets: DataFrame, targets_dir: str, kind: str) -> None:
