@@ -1,7 +1,9 @@
-"""CSV exports for spreadsheets set to Brazilian conventions."""
+"""CSV exports and imports for spreadsheets set to Brazilian conventions."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from salestally import defaults
 from salestally.files import Folder
 from salestally.functions.labels import ISSUED
 from salestally.functions.money import strict_sum
-from salestally.functions.text import decode_text
+from salestally.functions.text import SOURCE_CHARSET, decode_text
 from salestally.operators.joins import salted_join
 from salestally.operators.sales import address_sectors, order_amounts, order_sales, sector_totals
 from salestally.periods import DateLike, Period
 from salestally.session import output_folder
 from salestally.sinks.regional_csv import write_regional_csv, write_regional_csv_file
-from salestally.sources.regional_csv import read_records, read_regional_csv
+from salestally.sources.regional_csv import load_regional_csv, read_records, read_regional_csv
 from salestally.sources.tables import SourceTables
 
+logger = logging.getLogger(__name__)
+
 SECTOR_SALES_FILE = "sector_sales.csv"
 # The headings of month, sector, basis and amount in that file.
 SECTOR_SALES_HEADINGS = ("MES", "SETOR", "TIPO", "VALOR")
@@ -60,3 +64,23 @@ def regional_csv_round_trip(spark: SparkSession, source_dir: str, output_dir: st
     path = f"{output_folder(spark, output_dir)}/orders_csv"
     write_regional_csv(rows, path)
     return read_regional_csv(spark, path, ORDER_EXPORT_SCHEMA)
+
+
+def regional_csv_import(
+    spark: SparkSession,
+    csv_path: str,
+    schema: str,
+    target_dir: str,
+    charset: str = SOURCE_CHARSET,
+    max_rejected_share: float = 0.1,
+) -> DataFrame:
+    """Load CSV files that may have been edited by hand into a new Parquet folder, setting bad records aside.
+
+    ``schema`` names the columns after the row numbers. Returns every record's ``outcome``, with its
+    values if it was accepted, and with its ``problem`` and ``line`` if it was rejected.
+    """
+    load = load_regional_csv(spark, csv_path, schema, target_dir, charset, max_rejected_share)
+    logger.info("Accepted %d records and rejected %d.", load.accepted_count, load.rejected_count)
+    accepted = load.accepted.select(F.lit("accepted").alias("outcome"), "*")
+    rejected = load.rejected.select(F.lit("rejected").alias("outcome"), "problem", "line")
+    return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -7,18 +7,37 @@ read as splittable text instead and cut into fields by a pattern.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from salestally.files import Folder
 from salestally.functions.text import SOURCE_CHARSET, decode_text
 
 NULL_FIELD = "NA"
+REJECT_SCHEMA = "file string, row_no bigint, problem string, line string"
 
 # Quotes inside text are doubled, so neither of the first two can match a line in the middle of a field.
 _HEADER = r'^""(;"[^";\r]+")+\r?\z'
 _RECORD_START = r'^"[0-9]+";'
 _FIELD = r'(?:^|;)("(?:[^"]++|"")*+"|[^;"]*+)(?=;|\z)'
+# No line holds this. It stands for a split's first and last complete line, across which no pieces are joined.
+_WALL = "\n"
+
+
+class TooManyRejectsError(ValueError):
+    """So many records are malformed that the files are probably not what they were taken for."""
+
+
+class Load(NamedTuple):
+    """The typed rows and the rejected records of a load, and how many there are of each."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    accepted_count: int
+    rejected_count: int
 
 
 def read_regional_csv(spark: SparkSession, path: str, schema: str, charset: str = SOURCE_CHARSET) -> DataFrame:
@@ -26,61 +45,128 @@ def read_regional_csv(spark: SparkSession, path: str, schema: str, charset: str
 
     A record with the wrong number of fields, or a value that does not fit its type, fails the job.
     """
-    columns = StructType.fromDDL(schema)
-    split = read_records(spark, path, charset).select(F.regexp_extract_all("line", F.lit(_FIELD)).alias("fields"))
-    malformed = F.raise_error(F.concat_ws(";", F.lit(f"Expected {len(columns)} values in CSV record "), "fields"))
-    fields = F.when(F.size("fields") == len(columns) + 1, F.col("fields")).otherwise(malformed)
-    return split.select(
-        *(_parse(fields[place], column.dataType).alias(column.name) for place, column in enumerate(columns, 1))
+    failure = F.raise_error(F.concat("problem", F.lit(" in CSV record: "), "line"))
+    checked = F.when(F.isnull("problem"), F.col("row")).otherwise(failure)
+    return _parsed(spark, path, schema, charset).select(F.inline(F.array(checked)))
+
+
+def load_regional_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    target_dir: str,
+    charset: str = SOURCE_CHARSET,
+    max_rejected_share: float = 1.0,
+) -> Load:
+    """Load a file or folder into a new Parquet folder, setting the malformed records aside instead of failing.
+
+    Every record is either accepted or rejected with its file, row number, problem and text. One
+    pass writes and counts both, as ``outcome=accepted/`` and ``outcome=rejected/``. If more than
+    ``max_rejected_share`` are rejected, the folder is not created.
+    """
+    is_good, counts = F.isnull("problem"), Observation()
+    reject = F.when(~is_good, F.struct(*StructType.fromDDL(REJECT_SCHEMA).names))
+    outcomes = (
+        _parsed(spark, path, schema, charset)
+        .observe(counts, F.count_if(is_good).alias("accepted"), F.count_if(~is_good).alias("rejected"))
+        .select(
+            F.inline_outer(F.array(F.when(is_good, F.col("row")))),
+            reject.alias("_reject"),
+            F.when(is_good, "accepted").otherwise("rejected").alias("outcome"),
+        )
     )
+    parent, _, name = target_dir.rstrip("/").rpartition("/")
+    with Folder(spark, parent or ".").building(name) as draft:
+        outcomes.write.partitionBy("outcome").parquet(draft.path)
+        accepted, rejected = (counts.get[outcome] for outcome in ("accepted", "rejected"))
+        if rejected > max_rejected_share * (accepted + rejected):
+            raise TooManyRejectsError(f"{rejected} of the {accepted + rejected} records in {path} are malformed.")
+    stored = spark.read.schema(outcomes.schema).parquet(target_dir)
+    rows = stored.where(F.col("outcome") == "accepted").drop("_reject", "outcome")
+    return Load(rows, stored.where(F.col("outcome") == "rejected").select("_reject.*"), accepted, rejected)
 
 
 def read_records(spark: SparkSession, path: str, charset: str = SOURCE_CHARSET, *, headers: bool = False) -> DataFrame:
-    """Each record as one ``line`` without its line end, and its ``row_no``; a header has number 0.
+    """Each record's ``file``, its ``row_no`` and its text as one ``line``; without a row number, it gets 0.
 
     Records are told apart before decoding, which works for any character set that extends ASCII.
     """
-    text = spark.read.text(path, lineSep="\n")
-    raw = F.col("value")
-    is_whole, is_header = _is_whole(raw), raw.rlike(_HEADER)
-    whole = text.where(is_whole | is_header if headers else is_whole)
-    return whole.unionByName(_rejoin(text.where(~is_whole & ~is_header))).select(
+    raw, file = F.col("value"), F.col("_metadata.file_path").alias("file")
+    text = spark.read.text(path, lineSep="\n").select(raw, file, F.col("_metadata.file_block_start").alias("split"))
+    is_whole, is_header = raw.rlike(_RECORD_START) & (_quotes() % 2 == 0), raw.rlike(_HEADER)
+    whole = text.where(is_whole | is_header if headers else is_whole).drop("split")
+    pieces = (
+        text.withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file", "split", F.when(~is_whole & ~is_header, F.struct("line_no", "value")).alias("piece"))
+        .agg(F.array_distinct(F.array(F.min("line_no"), F.max("line_no"))).alias("ends"))
+        .select("file", "split", F.explode("ends").alias("line_no"), "piece.value")
+        .fillna({"value": _WALL})
+    )
+    return whole.unionByName(_rejoin(pieces)).select(
+        "file",
         F.coalesce(F.regexp_extract(raw, r'^"([0-9]+)"', 1).try_cast("bigint"), F.lit(0)).alias("row_no"),
         F.rtrim(decode_text(raw.cast("binary"), charset), F.lit("\r\n")).alias("line"),
     )
 
 
-def _is_whole(text: Column) -> Column:
-    """A record is only ever cut inside quoted text, so its start is all of it once the quotes pair up."""
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return text.rlike(_RECORD_START) & (quotes % 2 == 0)
+def _quotes() -> Column:
+    """A record is only ever cut inside quoted text, so its start is all of it once these pair up."""
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
 
 
 def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Put together the records that line breaks inside text have cut into pieces.
+    """Put together the records that line breaks inside text have cut into pieces. A stray line stays alone.
 
-    Each split of a file is mended on its own. That leaves at most two loose ends per split, and
-    only those meet the other splits' ends, so no task gets all the records of a large file.
+    Each split of a file is mended on its own. Only its last record and the lines before its first
+    meet those of other splits, so no task gets all the records of a large file.
     """
-    split = F.col("_metadata.file_block_start")
-    placed = pieces.select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        split.alias("split"),
-        F.struct(split, F.monotonically_increasing_id()).alias("place"),
+    in_split = Window.partitionBy("file", "split").orderBy("line_no")
+    in_splits = _join_pieces(pieces, ["file", "split"], F.col("line_no") > F.lag("line_no").over(in_split) + 1)
+    is_loose = (F.col("run") == 0) | F.lead("line_no").over(in_split).isNull()
+    ends = in_splits.withColumn("scope", F.when(~is_loose, F.col("split")))
+    records = _join_pieces(ends, ["file", "scope"], F.isnotnull("scope"))
+    return records.where(F.col("value").rlike(r"[^\r\n]")).select("value", "file")
+
+
+def _join_pieces(pieces: DataFrame, within: list[str], starts_anew: Column) -> DataFrame:
+    """Append to each start of a record the pieces after it, up to the one that closes its quotes."""
+    place, is_start = ["split", "line_no"], F.col("value").rlike(_RECORD_START)
+    in_run = Window.partitionBy(*within, "run").orderBy(*place)
+    earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        pieces.withColumn("begins", is_start | (F.col("value") == _WALL) | starts_anew)
+        .withColumn("run", F.count_if("begins").over(Window.partitionBy(*within).orderBy(*place)))
+        .withColumn("is_open", F.first(is_start).over(in_run) & (F.sum(_quotes()).over(in_run) % 2 == 1))
+        .withColumn("stray", F.when(~F.bool_and("is_open").over(earlier), F.row_number().over(in_run)))
+        .groupBy(*within, "run", "stray")
+        .agg(F.sort_array(F.collect_list(F.struct(*place, "value"))).alias("parts"))
+        .select(
+            "file",
+            "run",
+            *(F.col("parts")[0][name].alias(name) for name in place),
+            F.array_join("parts.value", "\n").alias("value"),
+        )
     )
-    in_splits = _join_pieces(placed).withColumn("split", F.when(_is_whole(F.col("value")), F.col("split")))
-    return _join_pieces(in_splits).where(F.col("value").rlike(r"[^\r\n]")).select("value")
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Within each ``file`` and ``split``, append every piece to the start of a record before it."""
-    earlier = Window.partitionBy("file", "split").orderBy("place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
+def _parsed(spark: SparkSession, path: str, schema: str, charset: str) -> DataFrame:
+    """The records, each with its typed ``row`` and its first ``problem``, if it has one."""
+    columns, fields = StructType.fromDDL(schema), F.col("fields")
+    texts = {column.name: F.get(fields, place) for place, column in enumerate(columns, 1)}
+    row = F.struct(*(_parse(texts[column.name], column.dataType).alias(column.name) for column in columns))
+    problems = {
+        "Unpaired quotes": F.array_join(fields, ";") != F.col("line"),
+        "No row number": ~F.col("line").rlike(_RECORD_START),
+        f"Expected {len(columns)} values": F.size(fields) != len(columns) + 1,
+    }
+    for column in columns:
+        is_unfit = F.col("row")[column.name].isNull() & (texts[column.name] != NULL_FIELD)
+        problems[f"Not a {column.dataType.simpleString()} for {column.name}"] = is_unfit
     return (
-        pieces.withColumn("record_no", F.count_if(F.col("value").rlike(_RECORD_START)).over(earlier))
-        .groupBy("file", "split", "record_no")
-        .agg(F.min("place").alias("place"), F.array_join(in_order["value"], "\n").alias("value"))
+        read_records(spark, path, charset)
+        .withColumn("fields", F.regexp_extract_all("line", F.lit(_FIELD)))
+        .withColumn("row", row)
+        .withColumn("problem", F.coalesce(*(F.when(test, problem) for problem, test in problems.items())))
     )
 
 
@@ -89,6 +175,5 @@ def _parse(field: Column, kind: DataType) -> Column:
         unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         value = F.when(field.startswith('"'), unquoted).otherwise(field)
     else:
-        unfit = F.raise_error(F.concat(F.lit(f"Not a {kind.simpleString()} in CSV record: "), field))
-        value = F.coalesce(F.replace(field, F.lit(","), F.lit(".")).try_cast(kind), unfit)
+        value = F.replace(field, F.lit(","), F.lit(".")).try_cast(kind)
     return F.when(field != NULL_FIELD, value)

@@ -9,7 +9,7 @@ import pytest
 
 from salestally.files import Folder
 from salestally.sinks.regional_csv import write_regional_csv, write_regional_csv_file
-from salestally.sources.regional_csv import read_records, read_regional_csv
+from salestally.sources.regional_csv import TooManyRejectsError, load_regional_csv, read_records, read_regional_csv
 from tests.support import frame, largest_share, rows_of, settings
 
 SCHEMA = "day date, name string, amount decimal(38,6)"
@@ -104,3 +104,38 @@ def test_a_malformed_record_fails_the_job(spark, tmp_path, record):
     (tmp_path / "bad.csv").write_text(f'"";"day";"name";"amount"\n{record}\n')
     with pytest.raises(Exception, match="in CSV record"):
         read_regional_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+@pytest.mark.parametrize("split_bytes", ["23", "1000000"])
+def test_accepted_and_rejected_records_add_up_to_the_input(spark, tmp_path, output_dir, split_bytes):
+    # All but the records without a problem are corrupted on purpose.
+    records = {
+        "before the first": "No row number",
+        '"1";2024-04-01;"two\n\nbreaks";1': None,
+        "junk": "No row number",
+        'junk with a " in it': "Unpaired quotes",
+        '"2";2024-04-01;"A"': "Expected 3 values",
+        '"3";2024-04-01;"never closed;1': "Unpaired quotes",
+        '"4";NA;"NA";1,5': None,
+        "far from the open record": "No row number",
+        '"5";2024-02-30;"A";x': "Not a date for day",
+        '"6";NA;"A\nB";1.234,5': "Not a decimal(38,6) for amount",
+    }
+    (tmp_path / "edited.csv").write_text('"";"day";"name";"amount"\n' + "\n".join(records) + "\n\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        load = load_regional_csv(spark, str(tmp_path / "edited.csv"), SCHEMA, output_dir)
+    assert (load.accepted_count, load.rejected_count) == (2, len(records) - 2)
+    assert set(load.accepted.collect()) == {(date(2024, 4, 1), "two\n\nbreaks", 1), (None, "NA", 1.5)}
+    assert {row.line: row.problem for row in load.rejected.collect()} == {k: v for k, v in records.items() if v}
+    assert all(row.file.endswith("/edited.csv") for row in load.rejected.collect())
+
+
+def test_a_load_with_too_many_rejects_leaves_nothing_and_none_overwrites(spark, tmp_path, output_dir):
+    source = tmp_path / "other.csv"
+    source.write_text('"1";NA;NA;NA\nwritten,with,commas\n')
+    with pytest.raises(TooManyRejectsError, match="1 of the 2 records"):
+        load_regional_csv(spark, str(source), SCHEMA, output_dir, max_rejected_share=0.4)
+    assert list(tmp_path.iterdir()) == [source]
+    assert load_regional_csv(spark, str(source), SCHEMA, output_dir, max_rejected_share=0.5).accepted_count == 1
+    with pytest.raises(FileExistsError):
+        load_regional_csv(spark, str(source), SCHEMA, output_dir)
