@@ -1,18 +1,13 @@
-"""Connected components and absorption odds, for chains of orders and of tracking stages."""
+"""Connected components of a graph of any size, such as the chains of remade orders."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestally.operators.joins import salted_join
 from salestally.session import checkpoint
 
-HUB_STATES = 6
-# A share this small is lost in the rounding of the others.
-NEGLIGIBLE_SHARE = 1e-20
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` but the smallest of its component, that smallest one as its ``root``.
@@ -52,51 +47,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     joined = salted_join(edges, _lowest_neighbours(edges), ["node"])
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def absorption_odds(moves: DataFrame, goal: str, hubs: int = HUB_STATES) -> DataFrame:
-    """For each ``state`` of a Markov chain, the ``odds`` of ever reaching ``goal``.
-
-    ``moves`` has one row per ``state`` and ``next`` state with its ``count``. A walk ends at any
-    state without moves of its own; the goal must be one, and some end must be reachable from
-    everywhere.
-
-    The busiest states are hubs. A move to any other state is replaced by that state's own moves,
-    all at once, so the stretch of a walk that a move stands for doubles with every step. When all
-    moves lead to hubs or ends, the hubs' few equations are collected and give the odds of all.
-    """
-    # Staying in place delays the outcome without changing it.
-    leaving = checkpoint(moves.where(~F.col("state").eqNullSafe(F.col("next"))))
-    traffic = leaving.groupBy("state").agg(F.sum("count").alias("traffic"))
-    busiest = [state for state, _ in traffic.orderBy(F.desc("traffic"), "state").take(hubs)]
-    others = traffic.where(~F.col("state").isin(busiest)).select(F.col("state").alias("next"), "traffic")
-    is_known = F.col("next").isin(goal, *busiest)
-    # All ends but the goal are alike, and become null.
-    following = F.when(is_known | F.isnotnull("traffic"), F.col("next")).alias("next")
-    marked = salted_join(leaving, others, ["next"], "left")
-    shares = _as_shares(marked.select("state", following, F.col("count").alias("share")))
-    is_final = F.isnull("next") | is_known
-    while not (passing := shares.where(~is_final & (F.col("share") > NEGLIGIBLE_SHARE))).isEmpty():
-        onward = passing.toDF("state", "via", "first_share").join(shares.toDF("via", "next", "share"), "via")
-        longer = onward.select("state", "next", (F.col("first_share") * F.col("share")).alias("share"))
-        shares = _as_shares(shares.where(is_final).unionByName(longer))
-
-    known = _solve_hubs(shares.where(F.col("state").isin(busiest) & is_known).collect(), busiest, goal)
-    ahead = F.coalesce(*(F.when(F.col("next") == state, odds) for state, odds in known.items()), F.lit(0.0))
-    return shares.groupBy("state").agg(F.least(F.sum(F.col("share") * ahead), F.lit(1.0)).alias("odds"))
-
-
-def _as_shares(moves: DataFrame) -> DataFrame:
-    """The ``share`` of each ``next`` state in the moves that leave a ``state``."""
-    leaving = moves.where(~F.col("state").eqNullSafe(F.col("next")))
-    summed = leaving.groupBy("state", "next").agg(F.sum("share").alias("share"))
-    totals = leaving.groupBy("state").agg(F.sum("share").alias("total"))
-    return checkpoint(summed.join(totals, "state").withColumn("share", F.col("share") / F.col("total")).drop("total"))
-
-
-def _solve_hubs(shares: list[Row], hubs: list[str], goal: str) -> dict[str, float]:
-    places = {state: place for place, state in enumerate([*hubs, goal])}
-    balance = np.eye(len(places))
-    for state, following, share in shares:
-        balance[places[state], places[following]] -= share
-    return dict(zip(places, np.linalg.solve(balance, np.eye(len(places))[-1]).clip(0, 1).tolist()))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from salestally import defaults
 from salestally.functions.rules import CANCELLED_EVENT, DEFAULT_CODES, DISPATCHED_EVENT, IMPORTED_EVENT
 from salestally.functions.text import strip_commas
-from salestally.operators.graphs import absorption_odds, connected_components
+from salestally.operators.graphs import connected_components
 from salestally.operators.joins import salted_join
+from salestally.operators.markov import absorption_odds
 from salestally.operators.series import exact_percentile, with_cumulative_frequency
 from salestally.operators.tracking import import_events, last_event, stage_events, stage_moves
 from salestally.periods import DateLike, as_date
