@@ -2,27 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions import rules
 from salestally.operators.invoices import INVOICE_KEY
 from salestally.operators.joins import salted_join
-from salestally.session import checkpoint, share_package
+from salestally.operators.overlaps import content_digest, match_by_overlap
+from salestally.operators.pairing import ITEM, ITEM_TYPE, pair_by_rank, without_paired
+from salestally.operators.sieves import narrow
+from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
 
 ORDER_KEY = ["order_id"]
-# An order and its invoice have the same customer and day.
-BILLING = ["customer_id", "day"]
 # Lines are alike if they agree in these.
 LINE_KIND = ["fiscal_code", "unit_price", "quantity"]
-# Documents that agree in these have the same lines: their number and two sums of their hashes.
-CONTENT = ["lines", "first_sum", "second_sum"]
-MATCH = "order_id bigint, branch_id bigint, invoice_id bigint, shared_lines bigint, similarity double"
+
+
+class _Side(NamedTuple):
+    """The orders, which are the left side, or the invoices."""
+
+    headers: DataFrame
+    lines: DataFrame
+    key: list[str]
+
+    def documents(self) -> DataFrame:
+        """Those that can be matched. An order and its invoice have the same customer and day, which is their part."""
+        # A hash passes over nulls, so it is also told where they are.
+        content = content_digest([*LINE_KIND, *map(F.isnull, LINE_KIND)])
+        contents = self.lines.groupBy(*self.key).agg(F.count("*").alias("lines"), content.alias("content"))
+        is_left = self.key == ORDER_KEY
+        item = (F.struct(F.lit(0), *self.key) if is_left else F.struct(*self.key)).cast(ITEM_TYPE)
+        named = {"is_left": F.lit(is_left), "item": item, "part": F.concat_ws(":", "customer_id", "day")}
+        billed = self.headers.select(*self.key, "customer_id", "day").dropna().join(contents, self.key)
+        return billed.withColumns(named).select(*named, "lines", "content")
+
+    def line_kinds(self, documents: DataFrame) -> DataFrame:
+        """For those of the documents that are on this side, the ``count`` of each ``kind`` of line."""
+        own = documents.where(F.col("is_left") == (self.key == ORDER_KEY)).select("*", *self.key_of("item"))
+        lines = narrow(self.lines, own, *reversed(self.key))
+        counts = salted_join(lines.groupBy(*self.key, *LINE_KIND).count(), own, self.key, origin=lines)
+        return counts.select("part", *ITEM, "lines", F.to_json(F.struct(*LINE_KIND)).alias("kind"), "count")
+
+    def key_of(self, item: str) -> list[Column]:
+        """The key columns back out of an item."""
+        fields = ("series", "number")[-len(self.key) :]
+        return [F.col(item)[field].alias(name) for field, name in zip(fields, self.key)]
 
 
 def order_invoice_matching(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,78 +61,31 @@ def order_invoice_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     that they have in common, and then by their ids, as long as both sides are free.
 
     Most invoices repeat their order exactly. Those are paired off by rank, without forming
-    candidates, so only a customer's irregular documents of one day are ever compared.
+    candidates, and ``operators.overlaps`` matches the irregular ones.
     """
     tables = SourceTables(spark, source_dir)
     is_settled = F.col("settle_date").isNotNull() & ~F.col("status").eqNullSafe(rules.CANCELLED_ORDER)
-    orders = tables["sales_orders"].where(is_settled).withColumnRenamed("settle_date", "day")
-    invoices = tables["invoices"].where(rules.is_valid_invoice()).withColumnRenamed("issue_date", "day")
-    sides = [(orders, tables["order_lines"], ORDER_KEY), (invoices, tables["invoice_lines"], INVOICE_KEY)]
-
-    ranked_orders, ranked_invoices = (_ranked_among_equals(*side) for side in sides)
-    paired = checkpoint(ranked_orders.join(ranked_invoices, [*BILLING, *CONTENT, "rank"], "full"))
-    is_identical = F.col("order_id").isNotNull() & F.col("invoice_id").isNotNull()
-    identical = paired.where(is_identical).select(
-        *ORDER_KEY, *INVOICE_KEY, F.col("lines").alias("shared_lines"), F.lit(1.0).alias("similarity")
+    settled = tables["sales_orders"].where(is_settled).withColumnRenamed("settle_date", "day")
+    issued = tables["invoices"].where(rules.is_valid_invoice()).withColumnRenamed("issue_date", "day")
+    orders = _Side(settled, tables["order_lines"], ORDER_KEY)
+    invoices = _Side(issued, tables["invoice_lines"], INVOICE_KEY)
+
+    documents = checkpoint(orders.documents().unionByName(invoices.documents()))
+    alike = F.struct("part", "content", F.col("lines").alias("shared"), F.lit(1.0).alias("weight"))
+    identical = checkpoint(pair_by_rank(documents.select(*ITEM, alike.alias("link"))))
+    irregular = checkpoint(without_paired(documents, identical))
+    similar = match_by_overlap(orders.line_kinds(irregular).unionByName(invoices.line_kinds(irregular)))
+    matches = (
+        identical.unionByName(similar)
+        .select(*orders.key_of("left"), *invoices.key_of("right"), "shared", "weight")
+        .withColumnsRenamed({"shared": "shared_lines", "weight": "similarity"})
     )
-    kinds = (_line_kinds(paired.where(~is_identical), lines, key) for _, lines, key in sides)
-    matches = checkpoint(identical.unionByName(_best_first(_candidates(*kinds))))
 
     outcomes = {
         "matched": matches,
-        "not_invoiced": orders.select(*ORDER_KEY).join(matches, ORDER_KEY, "left_anti"),
-        "no_order": invoices.select(*INVOICE_KEY).join(matches, INVOICE_KEY, "left_anti"),
+        "not_invoiced": settled.select(*ORDER_KEY).join(matches, ORDER_KEY, "left_anti"),
+        "no_order": issued.select(*INVOICE_KEY).join(matches, INVOICE_KEY, "left_anti"),
     }
     labelled = (rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in outcomes.items())
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
     return stacked.select(*ORDER_KEY, *INVOICE_KEY, "outcome", "shared_lines", "similarity")
-
-
-def _ranked_among_equals(headers: DataFrame, lines: DataFrame, key: list[str]) -> DataFrame:
-    """The documents that can be matched, each with its ``rank`` among those of the same billing and content."""
-    # A hash passes over nulls, so it is also told where they are.
-    kind = [*LINE_KIND, *map(F.isnull, LINE_KIND)]
-    sums = (F.sum(F.xxhash64(F.lit(name), *kind).cast("decimal(28,0)")).alias(name) for name in CONTENT[1:])
-    rank = F.row_number().over(Window.partitionBy(*BILLING, *CONTENT).orderBy(*key))
-    contents = lines.groupBy(*key).agg(F.count("*").alias("lines"), *sums)
-    return headers.select(*key, *BILLING).dropna().join(contents, key).withColumn("rank", rank)
-
-
-def _line_kinds(documents: DataFrame, lines: DataFrame, key: list[str]) -> DataFrame:
-    """For the documents of one side, the ``count`` of each ``kind`` of line."""
-    counts = lines.groupBy(*key, *LINE_KIND).count()
-    owned = salted_join(counts, documents.select(*key, *BILLING, "lines"), key, origin=lines)
-    return owned.withColumn("kind", F.struct(*LINE_KIND)).drop(*LINE_KIND)
-
-
-def _candidates(orders: DataFrame, invoices: DataFrame) -> DataFrame:
-    invoices = invoices.withColumnsRenamed({"count": "billed", "lines": "billed_lines"})
-    shared = F.sum(F.least("count", "billed"))
-    similarity = shared / (F.max(F.col("lines") + F.col("billed_lines")) - shared)
-    return (
-        orders.join(invoices, [*BILLING, "kind"])
-        .groupBy(*BILLING, *ORDER_KEY, *INVOICE_KEY)
-        .agg(shared.alias("shared_lines"), similarity.alias("similarity"))
-    )
-
-
-def _best_first(candidates: DataFrame) -> DataFrame:
-    """The accepted candidates. Each depends on all before it, so those of a billing are streamed in order."""
-    share_package(candidates.sparkSession)
-    order = [*BILLING, F.desc("similarity"), *ORDER_KEY, *INVOICE_KEY]
-    return candidates.repartition(*BILLING).sortWithinPartitions(*order).mapInArrow(_accept_free_pairs, MATCH)
-
-
-def _accept_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, taken = None, set()
-    for batch in batches:
-        is_accepted = []
-        columns = (batch[name].to_pylist() for name in (*BILLING, *ORDER_KEY, *INVOICE_KEY))
-        for *billing, order_id, branch_id, invoice_id in zip(*columns):
-            if billing != current:
-                current, taken = billing, set()
-            sides = (order_id, (branch_id, invoice_id))
-            is_accepted.append(taken.isdisjoint(sides))
-            if is_accepted[-1]:
-                taken.update(sides)
-        yield batch.drop_columns(BILLING).filter(is_accepted)

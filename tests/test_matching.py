@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
+from salestally.operators import overlaps, pairing
 from salestally.plans.matching import order_invoice_matching
 from tests.books import line, rows
 from tests.support import rows_of, tuples
@@ -54,6 +55,38 @@ def test_one_customer_with_many_like_documents(spark, books, as_if_large):
     assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
 
 
+def test_a_small_catalogue_is_settled_in_bands_of_similarity(spark, books, monkeypatch):
+    monkeypatch.setattr(overlaps, "RARE_HOLDERS", 1)
+    monkeypatch.setattr(overlaps, "BANDS", (0.5,))
+    draw = random.Random(4)
+    for number in range(150):
+        ordered = [0, *draw.choices(range(20), k=3), 100 + draw.randrange(150)]
+        books.sell(None, *ordered, settled=MAY)
+        books.invoice(number, MAY, *map(line, draw.sample(ordered, draw.randrange(1, 5)) + [draw.randrange(20)]))
+    folder = books.write()
+    assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
+
+
+def test_a_line_that_all_documents_of_a_day_share_makes_few_links_and_no_large_task(books, monkeypatch):
+    documents = 20_000
+    for number in range(1, documents + 1):
+        # Every other order shares a second line with one invoice. Nothing else tells them apart.
+        books.sell(None, 0, number, -1, settled=MAY)
+        books.invoice(number, MAY, line(0), line(documents - number if number % 2 else documents + number), line(-2))
+    sizes, match_greedily, match_in_order = {}, overlaps.match_greedily, pairing._match_in_order
+
+    def counting(name, step):
+        return lambda members, links: sizes.update({name: members.count() + links.count()}) or step(members, links)
+
+    monkeypatch.setattr(overlaps, "match_greedily", counting("all", match_greedily))
+    monkeypatch.setattr(pairing, "_match_in_order", counting("in order", match_in_order))
+    assert books.result(order_invoice_matching) == rows(
+        *((order, 3, documents - order, "matched", 2, 0.5) for order in range(1, documents, 2)),
+        *((order, 3, order, "matched", 1, 0.2) for order in range(2, documents + 1, 2)),
+    )
+    assert sizes["all"] < 4 * documents and sizes["in order"] == 0
+
+
 def test_the_better_pair_goes_first_and_ties_to_the_lower_ids(books):
     books.sell(None, 1, 2, 2, settled=MAY, status=None)
     books.sell(None, 1, 2, settled=MAY)
