@@ -19,7 +19,9 @@ from salestally.models import pace as pace_models
 from salestally.models import targets as target_models
 from salestally.periods import Period, as_date
 from salestally.plans import (
+    arranged_source,
     audits,
+    change_ledger,
     corrections,
     customers,
     daily_run,
@@ -29,6 +31,7 @@ from salestally.plans import (
     extracts,
     feed,
     history,
+    holidays,
     integrity,
     matching,
     names,
@@ -43,7 +46,7 @@ from salestally.plans import (
     year_to_date,
 )
 from salestally.session import build_session, size_shuffles
-from salestally.sources.database import Database
+from salestally.sources.connection import Database
 from salestally.sources.tables import SourceTables
 from salestally.streaming import bookings
 from salestally.streaming import sales as live_sales
@@ -59,7 +62,10 @@ JOB_MODULES = (
     exports,
     history,
     stored_totals,
+    change_ledger,
     databases,
+    arranged_source,
+    holidays,
     targets,
     names,
     pace,
@@ -86,7 +92,8 @@ JOB_MODULES = (
 def _database(path: str) -> Database:
     """Connection settings come from a file, which keeps passwords out of the process list."""
     properties = json.loads(Path(path).read_text("utf-8"))
-    return Database(properties.pop("url"), properties)
+    url, read_only = properties.pop("url"), properties.pop("read_only", False)
+    return Database(url, properties, read_only)
 
 
 def _codes(path: str) -> Codes:
@@ -94,9 +101,15 @@ def _codes(path: str) -> Codes:
     return Codes(**json.loads(Path(path).read_text("utf-8")))
 
 
+def _holiday_rules(path: str) -> holidays.HolidayRules:
+    """The file lists objects with the fields of a rule."""
+    return [holidays.HolidayRule(**rule) for rule in json.loads(Path(path).read_text("utf-8"))]
+
+
 # How to read an option, by the annotation of its parameter.
 OPTION_TYPES = {
     "str": {},
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "Decimal": {"type": Decimal},
@@ -104,6 +117,7 @@ OPTION_TYPES = {
     "Holidays": {"type": as_date, "metavar": "DATE", "nargs": "*"},
     "Database": {"type": _database, "metavar": "JSON_FILE"},
     "Codes": {"type": _codes, "metavar": "JSON_FILE"},
+    "HolidayRules": {"type": _holiday_rules, "metavar": "JSON_FILE"},
     "Sequence[str]": {"metavar": "COLUMN", "nargs": "*"},
     "Inbox": {"metavar": "INBOX_DIR"},
 }
@@ -172,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["inbox"] = Inbox(options["inbox"], poll_seconds=options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    if {"year", "holidays"} <= options.keys():
+    if {"year", "holidays"} <= options.keys() and "holidays_dir" not in options:
         has_holidays_for([options["year"]], options["holidays"])
     spark = build_session(f"salestally {name}")
     if "source_dir" in options:

@@ -18,10 +18,12 @@ from salestally.functions import rules
 from salestally.functions.money import or_zero
 from salestally.models.linear import WEIGHT_PLACES, Features, LinearModel, fit_linear
 from salestally.models.store import load_model, model_folder, save_model
-from salestally.operators.joins import narrow, salted_join
+from salestally.operators.joins import salted_join
+from salestally.operators.sieves import narrow
 from salestally.periods import DateLike, as_date
 from salestally.session import checkpoint
-from salestally.sources.tables import SourceTables, read_snapshot
+from salestally.sources.snapshots import read_snapshot
+from salestally.sources.tables import SourceTables
 
 CANCELLATION_MODEL = "order_cancellation"
 DELAY_MODEL = "settlement_delay"

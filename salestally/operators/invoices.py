@@ -9,6 +9,7 @@ and the invoice then picks the case that applies.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.dates import month_of
 from salestally.functions.money import cents, exact, line_amount, strict_sum
-from salestally.operators.joins import narrow, salted_join
+from salestally.operators.joins import salted_join
 from salestally.operators.sales import sale_lines
+from salestally.operators.sieves import key_sieve
 from salestally.periods import Period
 from salestally.sources.tables import Tables
 
@@ -34,9 +36,8 @@ def revenue_invoices(tables: Tables) -> DataFrame:
 
 def in_invoice_period(tables: Tables, period: Period) -> Tables:
     """The tables cut down to the invoices issued in a period and, roughly, to their lines."""
-    invoices = tables["invoices"].where(period.contains("issue_date"))
-    lines = narrow(tables["invoice_lines"], invoices, "invoice_id", "branch_id")
-    return tables.replacing(invoices=invoices, invoice_lines=lines)
+    tables = tables.filtering(invoices=lambda invoices: invoices.where(period.contains("issue_date")))
+    return tables.filtering(invoice_lines=key_sieve(tables["invoices"], "invoice_id", "branch_id"))
 
 
 def line_groups(tables: Tables) -> DataFrame:
@@ -56,9 +57,12 @@ def line_groups(tables: Tables) -> DataFrame:
 
 def invoice_groups(tables: Tables) -> DataFrame:
     """The line groups that count, each with its invoice's customer and date. A huge invoice is salted."""
-    invoices = revenue_invoices(tables).withColumnRenamed("posted", "invoice_posted")
-    groups = salted_join(line_groups(tables), invoices, INVOICE_KEY, origin=tables["invoice_lines"])
-    return groups.where(F.col("posted") == F.col("invoice_posted")).drop("posted", "invoice_posted")
+
+    def groups_of(part: Tables) -> DataFrame:
+        join = partial(salted_join, origin=part["invoice_lines"])
+        return _with_invoices(line_groups(part), part, join)
+
+    return tables.per_part("invoices", groups_of)
 
 
 def tax_total(tax: str) -> Column:
@@ -76,9 +80,12 @@ def invoice_net(groups: DataFrame) -> DataFrame:
 
 def invoice_totals(tables: Tables, *measures: Column) -> DataFrame:
     """Aggregates over the groups of each invoice that counts, with the invoice's customer and date."""
-    keys = [*INVOICE_KEY, "posted"]
-    totals = invoice_net(line_groups(tables)).groupBy(*keys).agg(*measures)
-    return totals.join(revenue_invoices(tables), keys).drop("posted")
+
+    def totals_of(part: Tables) -> DataFrame:
+        totals = invoice_net(line_groups(part)).groupBy(*INVOICE_KEY, "posted").agg(*measures)
+        return _with_invoices(totals, part, DataFrame.join)
+
+    return tables.per_part("invoices", totals_of)
 
 
 def net_revenue(tables: Tables, grain: str, total: Callable[[str], Column] = strict_sum) -> DataFrame:
@@ -93,3 +100,11 @@ def net_revenue(tables: Tables, grain: str, total: Callable[[str], Column] = str
         .groupBy(grain, "branch_id")
         .agg(cents(total("net")).alias("net_revenue"))
     )
+
+
+def _with_invoices(cases: DataFrame, tables: Tables, join: Callable[..., DataFrame]) -> DataFrame:
+    """Of rows for both cases of ``posted``, those that apply to their invoice, with its customer and date."""
+    invoices = revenue_invoices(tables).withColumnRenamed("posted", "invoice_posted")
+    # An equality would become a third join key, and tables that are bucketed by the two would be shuffled.
+    applies = F.when(F.col("invoice_posted"), F.col("posted")).otherwise(~F.col("posted"))
+    return join(cases, invoices, INVOICE_KEY).where(applies).drop("posted", "invoice_posted")

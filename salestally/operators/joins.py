@@ -1,4 +1,4 @@
-"""Joins that treat null as a value, stay balanced when one key dominates, or shuffle less."""
+"""Joins that treat null as a value, or stay balanced when one key dominates."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestally.functions.columns import ColumnOrName, as_column
-
 # A key is hot if it has this many rows and also one in HOT_KEY_SHARE of all rows. Adaptive
 # execution evens out what is milder.
 HOT_KEY_ROWS = 20_000
@@ -17,13 +15,6 @@ SALTS = 1024
 # One task merges the sketches that find hot keys, so their number is bounded.
 MAX_SKETCHES = 2048
 
-# The most rows that ``narrow`` can broadcast, whatever the size of the tables.
-FILTER_SLOTS = 2**21
-# A block holds SMALLEST_BLOCK numbers plus one part in BLOCK_PRECISION of its first number, so a
-# month's share of the documents fills a similar number of blocks however many there are.
-SMALLEST_BLOCK = 64
-BLOCK_PRECISION = 500_000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys with null matching null, keeping one copy of each key column."""
@@ -35,21 +26,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, number: ColumnOrName, *series: str) -> DataFrame:
-    """Drop most of the ``rows`` that cannot match ``wanted``, before anything is summed or shuffled.
-
-    Lines carry no date, yet a daily job needs only those of a few weeks. Documents are numbered
-    as they are entered, within each ``series``, so the wanted ones fill few blocks of numbers.
-    Those blocks are hashed into a fixed number of slots, which are broadcast. Every matching row
-    passes and the real join removes the rest, so other numberings cost time but never rows.
-    """
-    size = F.abs(as_column(number).try_cast("double"))
-    block = F.floor(F.log1p(size / (SMALLEST_BLOCK * BLOCK_PRECISION)) * BLOCK_PRECISION)
-    slot = F.pmod(F.hash(block, *series), F.lit(FILTER_SLOTS))
-    slots = wanted.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys that dominate ``rows``, or None if none does.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,3 +73,9 @@ def with_row_id(report: DataFrame, order: Sequence[ColumnOrName], name: str = "i
     grow with the data use ``ordered.with_row_numbers``.
     """
     return report.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def stack_jobs(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several results, each under the name of its ``job``. Columns that a result lacks are null."""
+    named = (rows.withColumn("job", F.lit(name)) for name, rows in results.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)

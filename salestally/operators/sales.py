@@ -18,13 +18,11 @@ from salestally.functions import rules
 from salestally.functions.dates import month_of
 from salestally.functions.labels import BASES
 from salestally.functions.money import exact, is_priced, line_amount
-from salestally.operators.joins import narrow
+from salestally.operators.sieves import key_sieve
 from salestally.periods import Period, in_periods
 from salestally.sources.tables import Tables
 
 ADDRESS_KEY = ["customer_id", "address_id"]
-# Over more days than this, sifting the lines first drops too few to repay its second scan of the orders.
-SHORT_PERIOD_DAYS = 100
 
 
 def address_sectors(tables: Tables) -> DataFrame:
@@ -39,7 +37,7 @@ def address_sectors(tables: Tables) -> DataFrame:
 
 def near_orders(tables: Tables, orders: DataFrame) -> Tables:
     """The tables with the addresses cut down, roughly, to those of a batch of orders."""
-    return tables.replacing(addresses=narrow(tables["addresses"], orders, "customer_id", *ADDRESS_KEY))
+    return tables.filtering(addresses=key_sieve(orders, "customer_id"))
 
 
 def customer_sectors(tables: Tables) -> DataFrame:
@@ -58,27 +56,31 @@ def order_amounts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), exact(F.sum(line_amount())).alias("amount"))
 
 
-def order_sales(
-    tables: Tables, wanted: Column | None = None, *, keep_unpriced: bool = False, few_wanted: bool = True
-) -> DataFrame:
+def with_orders(tables: Tables, wanted: Column) -> Tables:
+    """The tables cut down to the orders that meet a condition and, roughly, to their lines."""
+    tables = tables.filtering(sales_orders=lambda orders: orders.where(wanted))
+    return tables.filtering(order_lines=key_sieve(tables["sales_orders"], "order_id"))
+
+
+def order_sales(tables: Tables, wanted: Column | None = None, *, keep_unpriced: bool = False) -> DataFrame:
     """The valid orders that have sale lines and meet ``wanted``, each with its ``amount``.
 
     With ``keep_unpriced``, orders whose sale lines all lack a price or quantity stay, with a
-    null amount; the published reports use them to show that a figure is incomplete. With
-    ``few_wanted``, the lines of other orders are sifted out before they are summed.
+    null amount; the published reports use them to show that a figure is incomplete.
     """
-    orders = tables["sales_orders"].where(rules.is_valid_order(tables.codes))
-    lines = tables["order_lines"] if keep_unpriced else tables["order_lines"].where(is_priced())
-    if wanted is not None:
-        orders = orders.where(wanted)
-        lines = narrow(lines, orders, "order_id") if few_wanted else lines
-    return order_amounts(sale_lines(lines, tables)).join(orders, "order_id")
+
+    def sales_of(part: Tables) -> DataFrame:
+        orders = part["sales_orders"].where(rules.is_valid_order(part.codes))
+        lines = part["order_lines"] if keep_unpriced else part["order_lines"].where(is_priced())
+        return order_amounts(sale_lines(lines, part)).join(orders, "order_id")
+
+    return (tables if wanted is None else with_orders(tables, wanted)).per_part("sales_orders", sales_of)
 
 
 def issued_sales(tables: Tables, *periods: Period) -> DataFrame:
     """Order sales issued in the periods, or on any date, with that ``day`` and its ``month``."""
     wanted = in_periods("issue_date", periods) if periods else None
-    sales = order_sales(tables, wanted, few_wanted=_are_short(periods)).dropna(subset="issue_date")
+    sales = order_sales(tables, wanted).dropna(subset="issue_date")
     return sales.withColumns({"day": F.col("issue_date"), "month": month_of("issue_date")})
 
 
@@ -95,7 +97,7 @@ def sales_by_date_basis(tables: Tables, *periods: Period, keep_unpriced: bool =
     reach their scan.
     """
     either_date = reduce(or_, (in_periods(column, periods) for column in BASES.values())) if periods else None
-    sales = order_sales(tables, either_date, keep_unpriced=keep_unpriced, few_wanted=_are_short(periods))
+    sales = order_sales(tables, either_date, keep_unpriced=keep_unpriced)
     return by_date_basis(sales, *periods)
 
 
@@ -147,7 +149,3 @@ def customer_sales(tables: Tables, period: Period) -> DataFrame:
         )
         .where(F.col("sales") > 0)
     )
-
-
-def _are_short(periods: Sequence[Period]) -> bool:
-    return sum((period.last - period.first).days + 1 for period in periods) <= SHORT_PERIOD_DAYS

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from salestally.functions.dates import day_of
 from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.functions.text import dotted_date, slice_text, strip_commas
-from salestally.operators.joins import narrow, salted_join
+from salestally.operators.joins import salted_join
 from salestally.operators.ordered import distinct_with_next
+from salestally.operators.sieves import narrow
 
 # The status with which every row enters the feed.
 NEW_FEED_STATUS = "N"
@@ -22,17 +23,17 @@ BLOCK_MINUTES = 5
 def import_events(events: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The import events that name an order, with the note reduced to its ``external_ref``."""
     imports = events.where(F.col("event_code").isin(*codes.import_events) & F.col("order_ref").isNotNull())
-    external_ref = slice_text("note", codes.ref_first_char, codes.ref_last_char).alias("external_ref")
-    return imports.select("order_ref", external_ref, "event_date", "recorded_at")
+    external_ref = slice_text("note", codes.ref_first_char, codes.ref_last_char)
+    return imports.withColumn("external_ref", external_ref).drop("note", "event_code")
 
 
 def routed_events(events: DataFrame, routes: DataFrame) -> DataFrame:
     """The distinct events whose ``order_ref`` has a route, written exactly alike.
 
-    One order can be frequent on both sides, so both are deduplicated first, and the join is salted
-    in case its events all differ.
+    The routes are sifted by the events' references, be they numbers or not. One order can be frequent
+    on both sides, so both are then deduplicated, and the join is salted in case its events all differ.
     """
-    routed = narrow(routes, events, strip_commas("order_ref")).select("order_ref")
+    routed = narrow(routes, events, "order_ref").select("order_ref")
     return salted_join(events.distinct(), routed.distinct(), ["order_ref"], origin=events)
 
 

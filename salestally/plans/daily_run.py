@@ -1,36 +1,41 @@
-"""The daily run: publish all reports and the feed, and pick up where a stopped run left off."""
+"""The daily run: publish all reports and the feed, pick up where a stopped run left off, or run afresh."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.files import Folder
 from salestally.functions.dates import Holidays
 from salestally.functions.rules import DEFAULT_CODES, Codes
+from salestally.operators.reports import stack_jobs
 from salestally.periods import DateLike, Period, as_date
 from salestally.plans.feed import TRACKING_FEED, recent_imports
-from salestally.plans.scorecards import BRANCH_SCORECARD, SECTOR_SCORECARD, branch_indicators, sector_indicators
+from salestally.plans.holidays import holidays_for
+from salestally.plans.scorecards import (
+    BRANCH_SCORECARD,
+    SECTOR_SCORECARD,
+    branch_indicators,
+    covered_rows,
+    sector_indicators,
+)
 from salestally.plans.year_to_date import CUMULATIVE_TARGETS, YTD_REPORT, sales_to_date, targets_to_date
 from salestally.session import output_folder
 from salestally.sinks.database import DatabaseTable
 from salestally.sinks.table import Table, TableLayout
-from salestally.sources.tables import SourceTables, Tables, check_schemas
+from salestally.sources.tables import SourceTables, Tables
 
 logger = logging.getLogger(__name__)
 
-# Source columns that none of the daily jobs reads.
-UNNEEDED_COLUMNS = ("name_latin1", "recorded_at", "step_no")
-
 # Each published table, in the order of the jobs, with the column that its summary describes.
 SUMMARY_COLUMNS = {
     SECTOR_SCORECARD: "value",
@@ -45,6 +50,22 @@ PUBLISHED_COLUMNS = "job month sector branch basis indicator value id target ord
 Destination = Callable[[TableLayout], Table | DatabaseTable]
 
 
+@dataclass(frozen=True)
+class Record:
+    """The folder in which one run notes its start and its finished jobs."""
+
+    folder: Folder
+
+    def note(self, event: str) -> None:
+        """Keep the time at which something first happened."""
+        if not self.folder.exists(event):
+            self.folder.write_text(event, datetime.now(UTC).isoformat())
+
+    def unfinished(self) -> list[TableLayout]:
+        """The tables that the run has yet to publish."""
+        return [layout for layout in SUMMARY_COLUMNS if not self.folder.exists(layout.name)]
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """The dates and settings of one run."""
@@ -56,37 +77,39 @@ class DailyRun:
     holidays: Holidays
     codes: Codes
     targets_dir: str | None
+    holidays_dir: str | None
 
-    def record(self, work: Folder) -> Folder:
-        """Where the run notes its finished jobs. Other dates or settings make another run."""
+    def record(self, work: Folder, fresh: bool = False) -> Record:
+        """The record of the latest run with these dates and settings, or with ``fresh`` of one after it."""
         lists = {name: sorted(set(value)) for name, value in vars(self.codes).items() if not isinstance(value, int)}
         holidays = sorted(set(map(as_date, self.holidays)))
         settings = json.dumps(vars(self) | {"holidays": holidays, "codes": vars(self.codes) | lists}, default=str)
-        return work / "runs" / f"{self.run_date}_{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+        alike = work / "runs" / f"{self.run_date}_{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+        latest = max(map(int, alike.names()), default=0)
+        return Record(alike / str(max(latest + fresh, 1)))
 
-    def unfinished(self, work: Folder) -> list[TableLayout]:
-        """The tables that the run has yet to publish."""
-        record = self.record(work)
-        return [layout for layout in SUMMARY_COLUMNS if not record.exists(layout.name)]
+    def calendar(self, spark: SparkSession) -> Holidays | DataFrame:
+        """The holidays that the scorecards follow."""
+        return holidays_for(spark, Period.month_to_date(self.run_date).last.year, self.holidays, self.holidays_dir)
 
-    def publish(
-        self, layouts: Sequence[TableLayout], tables: Tables, destination: Destination, work: Folder, stale: Column
-    ) -> None:
-        """Publish these tables, dropping the ``stale`` scorecard rows that the run does not produce again.
+    def publish(self, record: Record, tables: Tables, destination: Destination, max_jobs: int | None = None) -> None:
+        """Publish the unfinished tables. A report replaces all rows that it could hold, unless it has none.
 
         A job is recorded after its commit. One that stops in between runs again, which changes nothing.
         """
+        holidays, stale = self.calendar(record.folder.spark), covered_rows(self.run_date)
         everything = F.lit(True)
         jobs = {
-            SECTOR_SCORECARD: lambda to: to.refresh(sector_indicators(tables, self.run_date, self.holidays), stale),
-            BRANCH_SCORECARD: lambda to: to.refresh(branch_indicators(tables, self.run_date, self.holidays), stale),
+            SECTOR_SCORECARD: lambda to: to.refresh(sector_indicators(tables, self.run_date, holidays), stale),
+            BRANCH_SCORECARD: lambda to: to.refresh(branch_indicators(tables, self.run_date, holidays), stale),
             YTD_REPORT: lambda to: to.refresh(sales_to_date(tables, self.year_to_date), everything),
             CUMULATIVE_TARGETS: lambda to: to.refresh(targets_to_date(tables, self.target_month), everything),
             TRACKING_FEED: lambda to: to.insert_ignore(recent_imports(tables, self.feed_run_date)),
         }
-        for layout in layouts:
+        record.note("started")
+        for layout in record.unfinished()[:max_jobs]:
             jobs[layout](destination(layout))
-            self.record(work).write_text(layout.name, datetime.now(UTC).isoformat())
+            record.note(layout.name)
             logger.info("Published %s", layout.name)
 
 
@@ -102,14 +125,20 @@ def daily_reporting_run(
     codes: Codes = DEFAULT_CODES,
     targets_dir: str | None = None,
     target_month: DateLike | None = None,
+    holidays_dir: str | None = None,
+    fresh: bool = False,
     max_jobs: int | None = None,
 ) -> DataFrame:
     """Run the five daily jobs that are not finished for these dates and settings, and summarise their tables.
 
+    A restart goes on with the latest run and repeats nothing. With ``fresh`` a new run begins, which
+    reads everything again and so publishes corrected orders, edited targets and newer events. Report
+    rows that it no longer yields are dropped, while the feed only gains rows.
+
     Unless they are given, the feed runs for ``run_date`` and targets are summed through the month
-    of ``ytd_last_day``. With ``targets_dir``, targets come from the yearly files there. Nothing is
-    written unless all source schemas are right. ``max_jobs`` ends the run early and leaves the
-    rest to the next start.
+    of ``ytd_last_day``. With ``targets_dir``, targets come from the yearly files there, and with
+    ``holidays_dir``, holidays from the table there. Nothing is written unless all source files have
+    the right columns. ``max_jobs`` ends the run early and leaves the rest to a restart.
     """
     run = DailyRun(
         as_date(run_date or defaults.RUN_DATE),
@@ -119,12 +148,12 @@ def daily_reporting_run(
         holidays,
         codes,
         targets_dir,
+        holidays_dir,
     )
     tables = SourceTables(spark, source_dir, codes, targets_dir)
-    check_schemas({name: tables.stored_schema(name) for name in tables}, UNNEEDED_COLUMNS)
+    tables.check()
     output = Folder(spark, output_folder(spark, output_dir))
-    layouts = run.unfinished(output)[:max_jobs]
-    run.publish(layouts, tables, lambda layout: layout.at(spark, output.path), output, stale=F.lit(False))
+    run.publish(run.record(output, fresh), tables, lambda layout: layout.at(spark, output.path), max_jobs)
     return published_summary(spark, output.path)
 
 
@@ -160,6 +189,5 @@ def published_rows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def stack_published(destination: Destination) -> DataFrame:
     """The rows of the five daily tables at any destination."""
-    tables = (destination(layout).read().withColumn("job", F.lit(layout.name)) for layout in SUMMARY_COLUMNS)
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    stacked = stack_jobs({layout.name: destination(layout).read() for layout in SUMMARY_COLUMNS})
     return stacked.select(*PUBLISHED_COLUMNS.split())

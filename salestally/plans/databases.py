@@ -7,47 +7,44 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from salestally import defaults
 from salestally.files import Folder
 from salestally.functions.dates import Holidays, month_of
 from salestally.functions.labels import BASES
+from salestally.functions.money import exact
 from salestally.functions.rules import DEFAULT_CODES, Codes
+from salestally.operators.reports import stack_jobs
 from salestally.operators.sales import ADDRESS_KEY
 from salestally.periods import DateLike, Period, as_date
-from salestally.plans.daily_run import UNNEEDED_COLUMNS, DailyRun, stack_published
+from salestally.plans.daily_run import DailyRun, stack_published
 from salestally.plans.feed import LOOKBACK_DAYS, TRACKING_FEED, recent_imports
+from salestally.plans.holidays import holidays_for
 from salestally.plans.scorecards import (
     BRANCH_SCORECARD,
     SECTOR_SCORECARD,
     branch_indicators,
     covered_rows,
+    score_daily_revenue,
+    score_daily_sales,
     sector_indicators,
 )
-from salestally.sinks.database import DatabaseTable, transaction
+from salestally.plans.year_to_date import YTD_REPORT, period_totals
+from salestally.session import checkpoint, output_folder
+from salestally.sinks.database import DatabaseTable
 from salestally.sinks.table import TableLayout
-from salestally.sources.database import Database, read_query, read_query_file, read_table
-from salestally.sources.schemas import SOURCE_SCHEMAS
-from salestally.sources.tables import SourceTables, check_schemas
-from salestally.sources.target_files import TARGET_KINDS
+from salestally.sources.conditions import EVERY_ROW, is_dated, is_listed, literal
+from salestally.sources.connection import Database
+from salestally.sources.database import read_query, read_query_file, read_table
+from salestally.sources.operational import OperationalSource
+from salestally.sources.schemas import OPTIONAL_COLUMNS
+from salestally.sources.summed_extracts import SUMMED_TABLES, summed_daily_revenue, summed_daily_sales
+from salestally.sources.tables import SourceTables
+from salestally.sources.target_files import TARGET_KINDS, read_target_files
 
 READERS = 8
 
-# The tables of the operational database, each with the columns that readers share it by if it is large.
-OPERATIONAL_TABLES = {
-    "fiscal_codes": (),
-    "zones": (),
-    "customers": ("customer_id",),
-    "addresses": ("customer_id", "address_id"),
-    "sales_orders": ("order_id",),
-    "order_lines": ("order_id", "unit_price", "quantity", "fiscal_code"),
-    "invoices": ("branch_id", "invoice_id"),
-    "invoice_lines": ("branch_id", "invoice_id", "unit_price", "quantity", "book_value"),
-    "tracking_events": ("event_date", "order_ref", "event_code"),
-    "order_routes": ("order_ref", "step_no"),
-}
-
+SUMMED_COLUMNS = "job day month sector branch basis indicator sales value id"
 SECTOR_ORDER_COUNTS = TableLayout(
     "sector_order_counts", "month date, sector string, order_count bigint, batch_no int", keys=("month", "sector")
 )
@@ -71,20 +68,35 @@ def database_query_extract(
 
 
 def database_table_read(
-    spark: SparkSession, database: Database, table: str, split_by: Sequence[str] = (), readers: int = READERS
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    split_by: Sequence[str] = (),
+    readers: int = READERS,
+    mark_column: str | None = None,
 ) -> DataFrame:
-    """Copy a whole table out of the database, with several readers given columns to share it by."""
-    return read_table(spark, database, table, split_by, readers)
+    """Copy a whole table out of the database, with several readers given columns to share it by.
+
+    ``mark_column`` is a number that grows as rows are added. Its highest value now bounds all
+    readers, so that none of them, nor one that is run again, sees a row that the others do not.
+    """
+    within = EVERY_ROW
+    if mark_column:
+        (mark,) = read_query(spark, database, f"SELECT MAX({mark_column}) AS mark FROM {table}").first()
+        within = f"{mark_column} IS NULL" + ("" if mark is None else f" OR {mark_column} <= {literal(mark)}")
+    return read_table(spark, database, table, split_by, readers, within=within)
 
 
 def copy_source_tables(spark: SparkSession, database: Database, source_dir: str, readers: int = READERS) -> None:
     """Fill a new source folder from tables or views of the same names in the operational database.
 
-    Columns get their declared types, and those that the database lacks are left out. The target
-    tables are kept by hand and are not copied.
+    Columns get their declared types. Orders and invoices that are entered meanwhile are left out
+    with all their lines, also if a stopped copy is started again to finish it. The target tables
+    are kept by hand and are not copied.
     """
-    for name in OPERATIONAL_TABLES:
-        _read_source(spark, database, name, "1 = 1", readers).write.parquet(f"{source_dir}/{name}.parquet")
+    source = OperationalSource(spark, database)
+    source.check()
+    source.fetch(Folder(spark, source_dir), {}, readers)
 
 
 def database_reporting_run(
@@ -99,38 +111,76 @@ def database_reporting_run(
     holidays: Holidays = defaults.HOLIDAYS,
     codes: Codes = DEFAULT_CODES,
     readers: int = READERS,
+    holidays_dir: str | None = None,
+    fresh: bool = False,
 ) -> DataFrame:
     """Run the five daily jobs from the operational database into the reporting one, and return all their rows.
 
     Nothing is written unless the operational tables and the yearly target files have the needed
-    columns. The rows of the reported periods are then fetched once, into ``work_dir``, which also
-    records the finished jobs. A restart fetches and publishes only what is left, and each table
-    changes in one transaction. A scorecard replaces all rows of its months and indicators, so a
-    unit that has gone leaves none behind. Stored feed rows never change.
+    columns. The documents and events of the reported days are then fetched once, with only their own
+    lines, customers and routes, into ``work_dir``, which also records the finished jobs. A restart
+    fetches and publishes only what is left, while ``fresh`` begins again. Each table changes in one
+    transaction. A scorecard replaces all rows of its months and indicators, so a unit that has gone
+    leaves none behind. Stored feed rows never change.
     """
-    period = Period.between(ytd_first_day, ytd_last_day)
-    run = DailyRun(as_date(run_date), period, period.last, as_date(run_date), holidays, codes, targets_dir)
-    work = Folder(spark, work_dir)
+    period, today = Period.between(ytd_first_day, ytd_last_day), as_date(run_date)
+    run = DailyRun(today, period, period.last, today, holidays, codes, targets_dir, holidays_dir)
+    record = run.record(Folder(spark, work_dir), fresh)
 
     def destination(layout: TableLayout) -> DatabaseTable:
         return DatabaseTable(spark, reporting, layout)
 
-    if unfinished := run.unfinished(work):
-        extract = run.record(work) / "source"
+    if record.unfinished():
+        source, extract = OperationalSource(spark, operational), record.folder / "source"
         tables = SourceTables(spark, extract.path, codes, targets_dir)
-        schemas = {name: _stored_schema(spark, operational, name) for name in OPERATIONAL_TABLES}
-        check_schemas(schemas, UNNEEDED_COLUMNS, _converts_exactly)
-        check_schemas({name: tables.stored_schema(name) for name in TARGET_KINDS}, UNNEEDED_COLUMNS)
-        for name, condition in _needed_rows(run).items():
-            if not extract.exists(f"{name}.parquet"):
-                with extract.draft() as draft:
-                    rows = _read_source(spark, operational, name, condition, readers).drop(*UNNEEDED_COLUMNS)
-                    rows.write.parquet(f"{extract.path}/{draft}")
-                    extract.rename(draft, f"{name}.parquet")
-        run.publish(unfinished, tables, destination, work, stale=covered_rows(run_date))
+        source.check()
+        tables.check(TARGET_KINDS)
+        source.fetch(extract, _needed_rows(run, source), readers, skipped=OPTIONAL_COLUMNS)
+        run.publish(record, tables, destination)
     return stack_published(destination)
 
 
+def database_summed_reports(
+    spark: SparkSession,
+    operational: Database,
+    targets_dir: str,
+    output_dir: str | None = None,
+    run_date: DateLike = defaults.RUN_DATE,
+    ytd_first_day: DateLike = defaults.YTD_FIRST_DAY,
+    ytd_last_day: DateLike = defaults.YTD_LAST_DAY,
+    holidays: Holidays = defaults.HOLIDAYS,
+    codes: Codes = DEFAULT_CODES,
+    holidays_dir: str | None = None,
+) -> DataFrame:
+    """Publish both scorecards and the year-to-date report from daily totals that the database sums itself.
+
+    It suits a database that is strong enough, or whose documents may not leave it. Each of the
+    three extracts is worked out once. Their rows are returned together with those of the reports.
+    """
+    month, year = Period.month_to_date(run_date), Period.between(ytd_first_day, ytd_last_day)
+    OperationalSource(spark, operational).check(SUMMED_TABLES)
+    sector_targets, branch_targets = (read_target_files(spark, targets_dir, kind) for kind in ("sector", "branch"))
+    calendar = holidays_for(spark, month.last.year, holidays, holidays_dir)
+
+    sales = checkpoint(summed_daily_sales(spark, operational, codes, month, month.year_earlier().whole_months()))
+    year_sales = checkpoint(summed_daily_sales(spark, operational, codes, year, flagged_only=True))
+    revenue = checkpoint(summed_daily_revenue(spark, operational, codes, month))
+    branch, net = F.col("branch_id").cast("string").alias("branch"), exact("net_revenue").alias("sales")
+    results = {
+        "sector_sales_extract": sales,
+        "ytd_sales_snapshot": year_sales,
+        "branch_daily_net": revenue.select("day", branch, net),
+    }
+    output = output_folder(spark, output_dir)
+    for layout, rows, replaced in [
+        (SECTOR_SCORECARD, score_daily_sales(sales, sector_targets, run_date, calendar), covered_rows(run_date)),
+        (BRANCH_SCORECARD, score_daily_revenue(revenue, branch_targets, run_date, calendar), covered_rows(run_date)),
+        (YTD_REPORT, period_totals(year_sales), F.lit(True)),
+    ]:
+        results[layout.name] = layout.at(spark, output).refresh(rows, replaced).read()
+    return stack_jobs(results).select(*SUMMED_COLUMNS.split())
+
+
 def publish_to_database(
     spark: SparkSession,
     source_dir: str,
@@ -160,50 +210,14 @@ def publish_sector_order_counts(orders: DataFrame, sectors: DataFrame, database:
     return DatabaseTable(orders.sparkSession, database, SECTOR_ORDER_COUNTS).upsert(batch).read()
 
 
-def _stored_schema(spark: SparkSession, database: Database, name: str) -> StructType | None:
-    with transaction(spark, database) as work:
-        exists = work.has_table(name)
-    return read_table(spark, database, name).schema if exists else None
-
-
-def _converts_exactly(found: DataType, declared: DataType) -> bool:
-    """Databases have their own widths, so any exact number will do that has no more places than the declared one."""
-    exact = (IntegralType, DecimalType)
-    if isinstance(found, exact) and isinstance(declared, exact):
-        return getattr(found, "scale", 0) <= getattr(declared, "scale", 0)
-    return found == declared
-
-
-def _needed_rows(run: DailyRun) -> dict[str, str]:
-    """For each operational table, a condition that lets the database keep back most rows that a run does not use."""
-
-    def within(columns: Sequence[str], *periods: Period) -> str:
-        spans = [f"BETWEEN {{d '{period.first}'}} AND {{d '{period.last}'}}" for period in periods]
-        return " OR ".join(f"{column} {span}" for column in columns for span in spans)
-
-    def numbered_like(number: str, headers: str, condition: str) -> str:
-        low, high = (f"(SELECT {end}({number}) FROM {headers} WHERE {condition})" for end in ("MIN", "MAX"))
-        return f"{number} BETWEEN {low} AND {high}"
-
+def _needed_rows(run: DailyRun, source: OperationalSource) -> dict[str, str]:
+    """The SQL conditions for the orders, invoices and events of a run."""
     month = Period.month_to_date(run.run_date)
-    orders = within(list(BASES.values()), month, month.year_earlier(), run.year_to_date)
-    invoices = within(["issue_date"], month)
-    feed_days = Period(run.feed_run_date, run.feed_run_date).with_lead_in(LOOKBACK_DAYS)
-    return dict.fromkeys(OPERATIONAL_TABLES, "1 = 1") | {
-        "sales_orders": orders,
-        "order_lines": numbered_like("order_id", "sales_orders", orders),
-        "invoices": invoices,
-        "invoice_lines": numbered_like("invoice_id", "invoices", invoices),
-        "tracking_events": within(["event_date"], feed_days),
+    events = is_dated(["event_date"], Period(run.feed_run_date, run.feed_run_date).with_lead_in(LOOKBACK_DAYS))
+    if source.can_compare("tracking_events", "event_code"):
+        events += f" AND {is_listed('event_code', run.codes.import_events)}"
+    return {
+        "sales_orders": is_dated(BASES.values(), month, month.year_earlier(), run.year_to_date),
+        "invoices": is_dated(["issue_date"], month),
+        "tracking_events": events,
     }
-
-
-def _read_source(spark: SparkSession, database: Database, name: str, condition: str, readers: int) -> DataFrame:
-    """Some rows of an operational table: those of its declared columns that it has, with their declared types."""
-    schema = read_table(spark, database, name).schema
-    stored = {field.name: field.metadata.get("jdbcClientType", "") for field in schema}
-    # Databases cannot compare large objects.
-    split_by = [column for column in OPERATIONAL_TABLES[name] if column in stored and "LOB" not in stored[column]]
-    rows = read_query(spark, database, f"SELECT * FROM {name} WHERE {condition}", split_by, readers)
-    fields = (field for field in StructType.fromDDL(SOURCE_SCHEMAS[name]) if field.name in stored)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally import defaults
+from salestally.functions import rules
 from salestally.functions.dates import Holidays, date_spine, month_of, shift_years
-from salestally.functions.money import exact
+from salestally.functions.money import exact, line_amount
 from salestally.operators.invoices import GROUP_KEY, in_invoice_period, invoice_groups, invoice_net
 from salestally.operators.joins import salted_join
 from salestally.operators.reports import with_working_days
-from salestally.operators.sales import ADDRESS_KEY, address_sectors, daily_sales, sales_by_date_basis
+from salestally.operators.sales import ADDRESS_KEY, address_sectors, daily_sales, sales_by_date_basis, with_orders
 from salestally.periods import DateLike, Period
 from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
@@ -33,6 +34,24 @@ def sector_order_extract(spark: SparkSession, source_dir: str, run_date: DateLik
     return placed.select("sector", *own, "copies", exact(F.col("amount") * F.col("copies")).alias("sales"))
 
 
+def order_day_book(spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE) -> DataFrame:
+    """Every line of the orders issued yesterday, with its order's customer and whether the rules count it as a sale.
+
+    Equal lines are listed once, with their ``line_count`` and joint ``amount``.
+    """
+    yesterday = Period.month_to_date(run_date).last
+    tables = with_orders(SourceTables(spark, source_dir), F.col("issue_date") == yesterday)
+    line = ["order_id", "fiscal_code", "unit_price", "quantity"]
+    totals = F.count("*").alias("line_count"), exact(F.sum(line_amount())).alias("amount")
+    lines = checkpoint(tables["order_lines"].groupBy(*line).agg(*totals))
+    counts = ~rules.fails(rules.is_valid_order() & rules.is_sale_code())
+    return (
+        salted_join(lines, tables["sales_orders"], ["order_id"])
+        .join(tables["fiscal_codes"], "fiscal_code", "left")
+        .select(*line, "line_count", "amount", *ADDRESS_KEY, "status", counts.alias("is_sale"))
+    )
+
+
 def invoice_net_extract(spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE) -> DataFrame:
     """Goods, freight, gross and net revenue of the month so far, per group of like invoice lines."""
     tables = in_invoice_period(SourceTables(spark, source_dir), Period.month_to_date(run_date))

@@ -1,6 +1,15 @@
 """The extracts for the default run date, stated in SQL."""
 
-from salestally.plans.shared_sql import AMOUNT, IS_SALE, IS_WORKING_DAY, LINE_GROUPS, SALES, cents, month_of
+from salestally.plans.shared_sql import (
+    AMOUNT,
+    IS_SALE,
+    IS_VALID_ORDER,
+    IS_WORKING_DAY,
+    LINE_GROUPS,
+    SALES,
+    cents,
+    month_of,
+)
 
 SECTOR_SALES_EXTRACT = f"""
 WITH {SALES}
@@ -17,6 +26,13 @@ SELECT sector, order_id, basis, day, customer_id, address_id, line_count, own.am
 FROM dated JOIN own USING (order_id) WHERE day BETWEEN '2024-05-01' AND '2024-05-22' GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
 """
 
+ORDER_DAY_BOOK = f"""
+SELECT order_id, fiscal_code, unit_price, quantity, count(*) AS line_count, sum({AMOUNT}) AS amount,
+       customer_id, address_id, status, ({IS_VALID_ORDER} AND {IS_SALE}) IS TRUE AS is_sale
+FROM order_lines JOIN sales_orders USING (order_id) LEFT JOIN fiscal_codes USING (fiscal_code)
+WHERE issue_date = '2024-05-22' GROUP BY ALL
+"""
+
 INVOICE_NET_EXTRACT = f"""
 WITH {LINE_GROUPS}
 SELECT branch_id, invoice_id, fiscal_code, book_value, icms, pis, cofins, customer_id, issue_date,

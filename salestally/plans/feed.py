@@ -22,6 +22,7 @@ TRACKING_FEED = TableLayout(
     "order_id string, external_ref string, status string, event_day string, first_run date",
     keys=("order_id", "external_ref", "event_day"),
     partitioning=by_dotted_month("event_day"),
+    lookup="order_id",
 )
 
 

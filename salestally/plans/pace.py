@@ -15,12 +15,14 @@ from salestally.functions.kpis import attainment
 from salestally.functions.labels import is_grand_total
 from salestally.functions.money import cents, divide, or_zero
 from salestally.functions.rules import is_unreported_branch
+from salestally.operators.calendars import with_unit_working_days
 from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import with_grand_total, with_pace, with_working_days
 from salestally.operators.sales import address_sectors, issued_sector_sales, sales_by_date_basis, sector_totals
 from salestally.operators.targets import is_target_month, monthly_targets, targets_per_basis
 from salestally.periods import DateLike, Period
+from salestally.plans.holidays import holidays_for
 from salestally.sources.tables import SourceTables, Tables
 
 
@@ -37,11 +39,16 @@ def sector_pace_history(
 
 
 def branch_pace_history(
-    spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = defaults.REPORT_YEAR,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """For every day of a year, each branch's net revenue so far that month against its working-day pace.
 
-    As on the scorecard, a missing amount blanks the figures from its day to the end of the month.
+    As on the scorecard, a missing amount blanks the figures from its day to the end of the month,
+    and the holiday table in ``holidays_dir`` gives each branch its own working days.
     """
     period = Period.year(year)
     tables = in_invoice_period(SourceTables(spark, source_dir), period)
@@ -52,9 +59,9 @@ def branch_pace_history(
         monthly_targets(tables["branch_targets"], "branch_id", period)
         .where((F.col("target") != 0) & ~is_unreported_branch())
         .withColumn("day", date_spine(F.col("month"), F.last_day("month")))
+        .transform(with_unit_working_days, "branch", holidays_for(spark, year, holidays, holidays_dir), period)
         .join(daily, ["day", "branch_id"], "left")
         .withColumn("net_revenue", so_far)
-        .transform(with_working_days, "day", holidays)
         .transform(with_pace, "net_revenue")
         .select("day", "branch_id", "net_revenue", "target", "attainment", "expected", "variance")
     )

@@ -11,24 +11,21 @@ from pyspark.sql import functions as F
 
 from salestally import defaults
 from salestally.functions import labels
-from salestally.functions.dates import Holidays, has_holidays_for, month_of
+from salestally.functions.dates import Holidays, month_of
 from salestally.functions.money import cents, strict_sum
 from salestally.functions.rules import DEFAULT_CODES, Codes
+from salestally.operators.calendars import with_unit_working_days
 from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
-from salestally.operators.reports import (
-    Indicator,
-    to_indicators,
-    with_grand_total,
-    with_pace,
-    with_row_id,
-    with_working_days,
-)
+from salestally.operators.reports import Indicator, stack_jobs, to_indicators, with_grand_total, with_pace, with_row_id
 from salestally.operators.sales import address_sectors, daily_sales
 from salestally.operators.targets import monthly_targets, targets_per_basis
 from salestally.periods import DateLike, Period, in_periods
+from salestally.plans.holidays import holidays_for
+from salestally.session import output_folder
 from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables, Tables
+from salestally.sources.target_files import UNIT_COLUMNS
 
 SECTOR_SCORECARD = TableLayout(
     "sector_scorecard",
@@ -52,11 +49,14 @@ def sector_scorecard(
     holidays: Holidays = defaults.HOLIDAYS,
     codes: Codes = DEFAULT_CODES,
     targets_dir: str | None = None,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """Publish each sector's month so far: sales, target, attainment, pace and last year's sales.
 
-    Rows of other months stay in the table, which is returned as it then stands.
+    The holiday table in ``holidays_dir``, if given, takes the place of ``holidays``. Rows of other
+    months stay in the table, which is returned as it then stands.
     """
+    holidays = holidays_for(spark, Period.month_to_date(run_date).last.year, holidays, holidays_dir)
     rows = sector_indicators(SourceTables(spark, source_dir, codes, targets_dir), run_date, holidays)
     return SECTOR_SCORECARD.at(spark, output_dir).upsert(rows).read()
 
@@ -69,15 +69,35 @@ def branch_scorecard(
     holidays: Holidays = defaults.HOLIDAYS,
     codes: Codes = DEFAULT_CODES,
     targets_dir: str | None = None,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """Publish each branch's month so far: revenue net of tax, target, attainment and pace.
 
-    Rows of other months stay in the table, which is returned as it then stands.
+    The holiday table in ``holidays_dir``, if given, takes the place of ``holidays``. Rows of other
+    months stay in the table, which is returned as it then stands.
     """
+    holidays = holidays_for(spark, Period.month_to_date(run_date).last.year, holidays, holidays_dir)
     rows = branch_indicators(SourceTables(spark, source_dir, codes, targets_dir), run_date, holidays)
     return BRANCH_SCORECARD.at(spark, output_dir).upsert(rows).read()
 
 
+def holiday_calendar_run(
+    spark: SparkSession,
+    source_dir: str,
+    holidays_dir: str,
+    output_dir: str | None = None,
+    run_date: DateLike = defaults.RUN_DATE,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
+) -> DataFrame:
+    """Publish both scorecards with each sector's and branch's own working days, and return the rows of both tables."""
+    settings = {"codes": codes, "targets_dir": targets_dir, "holidays_dir": holidays_dir}
+    output = output_folder(spark, output_dir)
+    jobs = {SECTOR_SCORECARD.name: sector_scorecard, BRANCH_SCORECARD.name: branch_scorecard}
+    published = stack_jobs({name: job(spark, source_dir, output, run_date, **settings) for name, job in jobs.items()})
+    return published.select("job", "month", "sector", "branch", "basis", "indicator", "value", "id")
+
+
 def covered_rows(run_date: DateLike) -> Column:
     """The stored scorecard rows of the months and indicators that a run reports.
 
@@ -88,14 +108,16 @@ def covered_rows(run_date: DateLike) -> Column:
     return F.col("month") == F.when(is_last_year, str(period.year_earlier().first)).otherwise(str(period.first))
 
 
-def sector_indicators(tables: Tables, run_date: DateLike, holidays: Holidays) -> DataFrame:
+def sector_indicators(tables: Tables, run_date: DateLike, holidays: Holidays | DataFrame) -> DataFrame:
     """One run's sector scorecard, by issue date and by settlement date."""
     period = Period.month_to_date(run_date)
     daily = daily_sales(tables, address_sectors(tables), period, period.year_earlier())
     return score_daily_sales(daily, tables["sector_targets"], run_date, holidays)
 
 
-def score_daily_sales(daily: DataFrame, target_rows: DataFrame, run_date: DateLike, holidays: Holidays) -> DataFrame:
+def score_daily_sales(
+    daily: DataFrame, target_rows: DataFrame, run_date: DateLike, holidays: Holidays | DataFrame
+) -> DataFrame:
     """The sector scorecard from any extract of daily sales, such as a saved one or a database's padded answer.
 
     Ratios are listed wherever there are sales, as null without a usable target. The total has
@@ -106,9 +128,9 @@ def score_daily_sales(daily: DataFrame, target_rows: DataFrame, run_date: DateLi
         {"month": month_of("day"), "basis": F.trim("basis")}
     )
     sales = with_grand_total(compared, ["month", "basis"], cents(strict_sum("sales")).alias("actual"))
-    targets = targets_per_basis(monthly_targets(target_rows, "sector", period))
+    targets = targets_per_basis(_paced_targets(target_rows, "sector", period, holidays))
     keys = ["month", "sector", "basis"]
-    wide = with_pace(_side_by_side(sales, targets, keys, period, holidays), "actual")
+    wide = with_pace(_side_by_side(sales, targets, keys), "actual")
 
     this_month = F.col("month") == period.first
     sold = F.col("has_actual") & this_month
@@ -124,17 +146,26 @@ def score_daily_sales(daily: DataFrame, target_rows: DataFrame, run_date: DateLi
     return SECTOR_SCORECARD.conform(with_row_id(to_indicators(wide, keys, indicators), order))
 
 
-def branch_indicators(tables: Tables, run_date: DateLike, holidays: Holidays) -> DataFrame:
-    """One run's branch scorecard.
+def branch_indicators(tables: Tables, run_date: DateLike, holidays: Holidays | DataFrame) -> DataFrame:
+    """One run's branch scorecard."""
+    daily = net_revenue(in_invoice_period(tables, Period.month_to_date(run_date)), "day")
+    return score_daily_revenue(daily, tables["branch_targets"], run_date, holidays)
+
+
+def score_daily_revenue(
+    daily: DataFrame, target_rows: DataFrame, run_date: DateLike, holidays: Holidays | DataFrame
+) -> DataFrame:
+    """The branch scorecard from any extract of daily net revenue.
 
     Unlike for sectors, the expected attainment is unrounded and listed for every branch with a
     target, including the head office, whose revenue is not reported.
     """
     period = Period.month_to_date(run_date)
-    revenue = net_revenue(in_invoice_period(tables, period), "month")
-    targets = monthly_targets(tables["branch_targets"], "branch_id", period)
+    monthly = daily.where(period.contains("day")).groupBy(month_of("day").alias("month"), "branch_id")
+    revenue = monthly.agg(cents(strict_sum("net_revenue")).alias("net_revenue"))
+    targets = _paced_targets(target_rows, "branch", period, holidays)
     keys = ["month", "branch_id"]
-    wide = with_pace(_side_by_side(revenue, targets, keys, period, holidays), "net_revenue", round_expected=False)
+    wide = with_pace(_side_by_side(revenue, targets, keys), "net_revenue", round_expected=False)
 
     invoiced, planned = F.col("has_actual"), F.col("has_target")
     indicators = [
@@ -148,12 +179,14 @@ def branch_indicators(tables: Tables, run_date: DateLike, holidays: Holidays) ->
     return BRANCH_SCORECARD.conform(numbered.withColumn("branch", labels.label_codes("branch_id", labels.BRANCH_NAMES)))
 
 
-def _side_by_side(
-    actuals: DataFrame, targets: DataFrame, keys: list[str], period: Period, holidays: Holidays
-) -> DataFrame:
+def _paced_targets(target_rows: DataFrame, kind: str, period: Period, holidays: Holidays | DataFrame) -> DataFrame:
+    """The month's targets with their units' working days. A unit without a target has no pace and needs none."""
+    targets = monthly_targets(target_rows, UNIT_COLUMNS[kind], period).withColumn("day", F.lit(period.last))
+    return with_unit_working_days(targets, kind, holidays, period)
+
+
+def _side_by_side(actuals: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
     """Actuals beside targets. The two flags tell a missing side from one whose amount is null."""
-    has_holidays_for([period.last.year], holidays)
-    both = join_null_safe(
+    return join_null_safe(
         actuals.withColumn("has_actual", F.lit(True)), targets.withColumn("has_target", F.lit(True)), keys, "full"
     )
-    return with_working_days(both, F.lit(period.last), holidays)

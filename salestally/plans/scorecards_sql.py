@@ -1,5 +1,6 @@
-"""The scorecards for the default run date, stated in SQL."""
+"""The scorecards, stated in SQL."""
 
+from salestally.periods import Period
 from salestally.plans.shared_sql import (
     BRANCH_TARGETS,
     LINE_GROUPS,
@@ -11,47 +12,64 @@ from salestally.plans.shared_sql import (
     strict_sum,
 )
 
-SECTOR_SCORECARD = f"""
+
+def sector_scorecard_of(period: Period, elapsed: str, working: str) -> str:
+    """The sector scorecard of a month so far, given SQL for its elapsed and its total working days."""
+    earlier = period.year_earlier()
+    return f"""
 WITH {SALES}, {SECTOR_TARGETS},
 compared AS (
-    SELECT * FROM daily WHERE day BETWEEN '2024-05-01' AND '2024-05-22' OR day BETWEEN '2023-05-01' AND '2023-05-22'),
+    SELECT * FROM daily
+    WHERE day BETWEEN '{period.first}' AND '{period.last}' OR day BETWEEN '{earlier.first}' AND '{earlier.last}'),
 totals AS (
     SELECT month, sector, basis, {cents(strict_sum("sales"))} AS sales FROM compared GROUP BY ALL
     UNION ALL SELECT month, 'GERAL', basis, {cents(strict_sum("sales"))} FROM compared GROUP BY ALL),
 this_month AS (
     SELECT s.*, target FROM totals s LEFT JOIN targets t ON s.month = t.month AND s.sector IS NOT DISTINCT FROM t.sector
-    WHERE s.month = '2024-05-01'),
+    WHERE s.month = '{period.first}'),
 report AS (
     SELECT 1 AS place, month, sector, basis, 'RESULTADO MES' AS indicator, CAST(sales AS DOUBLE) AS value
     FROM this_month
     UNION ALL SELECT 2, month, sector, unnest(['EMISSAO', 'BAIXA']), 'META MES ATUAL', target
-    FROM targets WHERE month = '2024-05-01'
+    FROM targets WHERE month = '{period.first}'
     UNION ALL SELECT 3, month, sector, basis, 'ALCANCE', {ratio("sales", "target")} FROM this_month
-    UNION ALL SELECT 4, month, sector, basis, 'ALCANCE ESPERADO', CASE WHEN target <> 0 THEN {ratio("15", "21")} END
+    UNION ALL SELECT 4, month, sector, basis, 'ALCANCE ESPERADO',
+        CASE WHEN target <> 0 THEN {ratio(elapsed, working)} END
     FROM this_month
-    UNION ALL SELECT 5, month, sector, basis, 'VAR ALCANCE ESPERADO', {pace_variance("sales", "target", "15", "21")}
+    UNION ALL SELECT 5, month, sector, basis, 'VAR ALCANCE ESPERADO',
+        {pace_variance("sales", "target", elapsed, working)}
     FROM this_month
-    UNION ALL SELECT 6, month, sector, basis, 'RESULTADO MES ANO PASSADO', sales FROM totals WHERE month = '2023-05-01')
+    UNION ALL SELECT 6, month, sector, basis, 'RESULTADO MES ANO PASSADO', sales
+    FROM totals WHERE month = '{earlier.first}')
 SELECT CAST(month AS VARCHAR) AS month, sector, basis, indicator, value,
        row_number() OVER (ORDER BY place, basis DESC, sector IS NOT DISTINCT FROM 'GERAL', sector NULLS LAST) AS id
 FROM report
 """
 
-BRANCH_SCORECARD = f"""
+
+def branch_scorecard_of(period: Period, elapsed: str, working: str) -> str:
+    """The branch scorecard of a month so far. The SQL for its working days may use ``branch_id``."""
+    return f"""
 WITH {LINE_GROUPS}, {BRANCH_TARGETS},
-planned AS (SELECT * FROM branch_plan WHERE month = '2024-05-01'),
+planned AS (SELECT * FROM branch_plan WHERE month = '{period.first}'),
 revenue AS (
     SELECT branch_id, target, {strict_sum("net")} AS net FROM line_groups LEFT JOIN planned USING (branch_id)
-    WHERE issue_date BETWEEN '2024-05-01' AND '2024-05-22' GROUP BY ALL),
+    WHERE issue_date BETWEEN '{period.first}' AND '{period.last}' GROUP BY ALL),
 report AS (
     SELECT 1 AS place, branch_id, 'VENDA LIQUIDA' AS indicator, CAST(net AS DOUBLE) AS value FROM revenue
     UNION ALL SELECT 2, branch_id, 'META MES ATUAL', target FROM planned
     UNION ALL SELECT 3, branch_id, 'ALCANCE', {ratio("net", "target")} FROM revenue
-    UNION ALL SELECT 4, branch_id, 'ALCANCE ESPERADO', CASE WHEN target <> 0 THEN 15 / 21 END FROM planned
-    UNION ALL SELECT 5, branch_id, 'VAR ALCANCE ESPERADO', {pace_variance("net", "target", "15", "21")} FROM revenue)
-SELECT '2024-05-01' AS month,
+    UNION ALL SELECT 4, branch_id, 'ALCANCE ESPERADO', CASE WHEN target <> 0 THEN {elapsed} / {working} END FROM planned
+    UNION ALL SELECT 5, branch_id, 'VAR ALCANCE ESPERADO', {pace_variance("net", "target", elapsed, working)}
+    FROM revenue)
+SELECT '{period.first}' AS month,
        CASE branch_id WHEN 1 THEN 'MATRIZ' WHEN 3 THEN 'JOINVILLE' WHEN 4 THEN 'CRICIUMA' WHEN 5 THEN 'CHAPECO'
                       WHEN 8 THEN 'BC' ELSE CAST(branch_id AS VARCHAR) END AS branch,
        indicator, value, row_number() OVER (ORDER BY place, branch_id NULLS LAST) AS id
 FROM report
 """
+
+
+# Those of the default run date.
+SECTOR_SCORECARD = sector_scorecard_of(Period.between("2024-05-01", "2024-05-22"), "15", "21")
+BRANCH_SCORECARD = branch_scorecard_of(Period.between("2024-05-01", "2024-05-22"), "15", "21")

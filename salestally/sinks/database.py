@@ -7,20 +7,24 @@ which is the table's primary key.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from salestally.session import checkpoint
+from salestally.sinks.partitions import unpartitioned
 from salestally.sinks.table import TableLayout
-from salestally.sources.database import Database, read_table
+from salestally.sources.connection import Database, Transaction, scratch_table, transaction
+from salestally.sources.database import read_shares, read_table
 
 MAX_WRITERS = 8
+# Digests are spread evenly, so these first digits share a table among readers without measuring it.
+READER_BOUNDS = "02468aceg"
 
 _SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 _DERBY_DIGITS = 31
@@ -28,60 +32,6 @@ _DERBY_DIGITS = 31
 _LABEL_COLLATION = " CHARACTER SET utf8mb4 COLLATE utf8mb4_unicode_ci"
 
 
-class Transaction:
-    """Statements on one connection that take effect together or not at all."""
-
-    def __init__(self, connection) -> None:
-        self._connection = connection
-
-    def execute(self, sql: str) -> None:
-        """Run a statement that returns no rows."""
-        statement = self._connection.createStatement()
-        try:
-            statement.execute(sql)
-        finally:
-            statement.close()
-
-    def has_table(self, name: str) -> bool:
-        """Whether the connection's schema holds a table of this unquoted name."""
-        metadata = self._connection.getMetaData()
-        stored = name.upper() if metadata.storesUpperCaseIdentifiers() else name
-        tables = metadata.getTables(self._connection.getCatalog(), self._connection.getSchema(), stored, None)
-        try:
-            while tables.next():
-                if tables.getString("TABLE_NAME") == stored:
-                    return True
-            return False
-        finally:
-            tables.close()
-
-    def quote(self, column: str) -> str:
-        """A column name that is safe to use even if it is a reserved word, as ``MONTH`` is."""
-        mark = self._connection.getMetaData().getIdentifierQuoteString()
-        return f"{mark}{column.upper()}{mark}"
-
-
-@contextmanager
-def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction]:
-    """Open a connection, and commit at the end of the block unless it raises."""
-    properties = spark._jvm.java.util.Properties()
-    for name, value in database.properties.items():
-        properties.setProperty(name, value)
-    if "driver" in database.properties:
-        registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
-        registry.register(database.properties["driver"])
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-    try:
-        connection.setAutoCommit(False)
-        yield Transaction(connection)
-        connection.commit()
-    except BaseException:
-        connection.rollback()
-        raise
-    finally:
-        connection.close()
-
-
 class DatabaseTable:
     """A report table in a database. The first batch with rows creates it."""
 
@@ -97,10 +47,12 @@ class DatabaseTable:
             return work.has_table(self.layout.name)
 
     def read(self) -> DataFrame:
-        """The table's rows; none if it is absent."""
+        """The table's rows; none if it is absent. Several readers share one that is laid out to grow."""
         if not self.exists():
             return self.layout.empty(self._spark)
-        return self.layout.conform(read_table(self._spark, self._database, self.layout.name))
+        bounds = READER_BOUNDS[0] + READER_BOUNDS[-1] if self.layout.partitioning is unpartitioned else READER_BOUNDS
+        shares = [f"ROW_KEY >= '{low}' AND ROW_KEY < '{high}'" for low, high in pairwise(bounds)]
+        return self.layout.conform(read_shares(self._spark, self._database, self.layout.name, shares))
 
     def create_if_absent(self, rows: DataFrame) -> DatabaseTable:
         """Load ``rows`` only if the table does not exist yet."""
@@ -197,20 +149,12 @@ class DatabaseTable:
                 columns[f"SET{place}"] = (value.isNotNull().cast("int"), "INTEGER")
                 value = F.coalesce(value, F.lit(""))
             columns[f"VAL{place}"] = (value, self._sql_type(column))
-        staging = f"staging_{uuid.uuid4().hex[:20]}"
-        self._execute(f"CREATE TABLE {staging} ({', '.join(f'{name} {kind}' for name, (_, kind) in columns.items())})")
-        try:
+        with scratch_table(self._spark, self._database, {name: kind for name, (_, kind) in columns.items()}) as staging:
             writer = rows.select(*(value.alias(name) for name, (value, _) in columns.items())).write
             writer.option("numPartitions", MAX_WRITERS).jdbc(
                 self._database.url, staging, mode="append", properties=self._database.options()
             )
             yield staging
-        finally:
-            self._execute(f"DROP TABLE {staging}")
-
-    def _execute(self, sql: str) -> None:
-        with transaction(self._spark, self._database) as work:
-            work.execute(sql)
 
 
 def _is_text(column: StructField) -> bool:

@@ -24,9 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salestally.files import Folder
+from salestally.files import Folder, lookup_options
 from salestally.functions.text import as_label
 from salestally.operators import merges
+from salestally.operators.key_ranges import MAX_RANGES
+from salestally.operators.sieves import narrow
 from salestally.session import checkpoint, output_folder
 from salestally.sinks.partitions import Partitioning, unpartitioned
 
@@ -35,8 +37,6 @@ from salestally.sinks.partitions import Partitioning, unpartitioned
 COMPACT_AT_FOLDERS = 16
 # How many tasks can write one partition before adaptive execution has to split it further.
 SHARES_PER_PARTITION = 8
-# A filter of more ranges than this costs more than it skips.
-MAX_PUSHED_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,9 @@ class TableLayout:
     ``partitioning`` must give rows with equal keys the same partition. ``labels`` are the text
     columns that readers compare without case, accents or trailing spaces. ``combine`` turns any
     appended partial rows into one row per key, and may be applied to its own results.
-    ``text_width`` is how many characters a text column holds in a database.
+    ``lookup`` is the column by which a batch finds its stored rows, and one of the keys if there are
+    any: files are sorted by it and carry Bloom filters of it. ``text_width`` is how many characters
+    a text column holds in a database.
     """
 
     name: str
@@ -55,6 +57,7 @@ class TableLayout:
     labels: tuple[str, ...] = ()
     partitioning: Partitioning = unpartitioned
     combine: Callable[[DataFrame], DataFrame] | None = None
+    lookup: str | None = None
     text_width: int = 2000
 
     def at(self, spark: SparkSession, output_dir: str | None) -> Table:
@@ -138,13 +141,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, with all text comparing exactly."""
+        return self.layout.combined(self.read_parts())
+
+    def read_parts(self) -> DataFrame:
+        """The stored rows, not combined."""
         commit = self.current()
-        return self.layout.combined(self._scan(commit, commit.folders))
+        return self._scan(commit, commit.folders)
 
     def read_collated(self) -> DataFrame:
         """The table's rows as dashboards see them, with the labels under their stored collation."""
         return self._collate_labels(self.read())
 
+    def read_matching(self, rows: DataFrame, column: str, *series: str) -> DataFrame:
+        """At least the stored rows, not combined, with the key of one of ``rows``. It must have no null in it.
+
+        Only the partitions of ``rows`` are opened, and their row groups without such a key are skipped.
+        """
+        return narrow(self._scan(self.current(), self._partitions_of(rows)), rows, column, *series)
+
     def read_near(self, rows: DataFrame, column: str, *series: str) -> DataFrame:
         """At least the stored rows, not combined, that agree with one of ``rows`` in ``column`` and ``series``.
 
@@ -157,8 +171,8 @@ class Table:
         kind = stored.schema[column].dataType
         for spans in (fine, fine.groupBy(*series).agg(F.min("low").alias("low"), F.max("high").alias("high"))):
             ends = (F.col(end).cast("string") for end in ("low", "high"))
-            found = spans.select(*ends, *series).take(MAX_PUSHED_RANGES + 1)
-            if len(found) <= MAX_PUSHED_RANGES:
+            found = spans.select(*ends, *series).take(MAX_RANGES + 1)
+            if len(found) <= MAX_RANGES:
                 ranges = (
                     reduce(
                         and_,
@@ -189,12 +203,18 @@ class Table:
         return self._upsert(rows, touched, scope) if touched else self
 
     def insert_ignore(self, batch: DataFrame) -> Table:
-        """Append the rows whose key the table lacks. Stored rows never change."""
+        """Append the rows whose key the table lacks. Stored rows never change.
+
+        With a ``lookup`` column, only the row groups that may hold one of the batch's keys are read.
+        """
         commit = self.current()
         rows, touched = self.layout.check_batch(batch)
         if touched.isdisjoint(commit.folders):
             return self._commit(commit, rows) if touched else self
-        new = checkpoint(merges.missing_rows(rows, self._scan(commit, touched), self.layout.keys))
+        stored = self._scan(commit, touched)
+        if lookup := self.layout.lookup:
+            stored = narrow(stored, rows, lookup).unionByName(stored.where(F.isnull(lookup)))
+        new = checkpoint(merges.missing_rows(rows, stored, self.layout.keys))
         return self if new.isEmpty() else self._append(commit, new)
 
     def append(self, rows: DataFrame, batch_no: int) -> Table:
@@ -260,7 +280,7 @@ class Table:
         if rows is not None:
             write = uuid.uuid4().hex
             target = self._data / write
-            self._collate_labels(self._clustered(rows)).write.partitionBy("part").parquet(target.path)
+            self._write(self._collate_labels(self._clustered(rows)), target)
             for name in target.names():
                 part = unquote(name.removeprefix("part="))
                 folders.setdefault(part, []).append(f"{write}/{name}")
@@ -272,6 +292,12 @@ class Table:
         self._seen = commit
         return self
 
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        writer = rows.write
+        if lookup := self.layout.lookup:
+            writer = rows.sortWithinPartitions("part", lookup).write.options(**lookup_options(lookup))
+        writer.partitionBy("part").parquet(target.path)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows with their ``part``, gathered so that not every task writes a file to every partition.
 

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from salestally.files import Folder
+from salestally.session import checkpoint
+from salestally.sources.conditions import EVERY_ROW
+from salestally.sources.connection import Database, scratch_table, transaction
 from salestally.sources.shares import reader_shares
 
-ROWS_PER_TRIP = 10_000
-
-
-@dataclass(frozen=True)
-class Database:
-    """A JDBC URL and its connection properties, such as user, password and character set."""
-
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def options(self) -> dict[str, str]:
-        """The options for Spark's JDBC reader and writer."""
-        trips = dict.fromkeys(("fetchsize", "batchsize"), str(ROWS_PER_TRIP))
-        return {**trips, "preferTimestampNTZ": "true", **self.properties}
-
 
 def read_query(
     spark: SparkSession, database: Database, sql: str, split_by: Sequence[str] = (), readers: int = 1
 ) -> DataFrame:
-    """The database's own answer to a query. Each reader has it answered for one share, as in ``read_table``."""
-    query = sql.strip().removesuffix(";")
+    """The database's own answer to a query.
+
+    For several readers the database works the answer out once, into a scratch table, so that all of
+    them see the same one. They share it as in ``read_table`` and fetch it right away. A read-only
+    database has to answer the query again for each share, and to measure the shares.
+    """
     # The line break keeps a closing comment from swallowing the bracket.
-    return read_table(spark, database, f"({query}\n) answer", split_by, readers)
+    answer = f"({sql.strip().removesuffix(';')}\n) answer"
+    if not split_by or readers <= 1 or database.read_only:
+        return read_table(spark, database, answer, split_by, readers)
+    with transaction(spark, database) as work:
+        types = work.result_types(f"SELECT * FROM {answer}")
+    stored_as = {name: f"val{place}" for place, name in enumerate(types)}
+    if unknown := [name for name in split_by if name.lower() not in types]:
+        raise ValueError(f"The answer has no column {', '.join(unknown)}.")
+    split_by = [stored_as[name.lower()] for name in split_by]
+    with scratch_table(spark, database, dict(zip(stored_as.values(), types.values()))) as table:
+        with transaction(spark, database) as work:
+            work.execute(f"INSERT INTO {table} SELECT * FROM {answer}")
+            work.execute(f"CREATE INDEX {table}_i ON {table} ({split_by[0]})")
+        return checkpoint(read_table(spark, database, table, split_by, readers).toDF(*types))
 
 
 def read_query_file(
@@ -44,17 +48,33 @@ def read_query_file(
 
 
 def read_table(
-    spark: SparkSession, database: Database, table: str, split_by: Sequence[str] = (), readers: int = 1
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    split_by: Sequence[str] = (),
+    readers: int = 1,
+    *,
+    within: str = EVERY_ROW,
+    matching: str = EVERY_ROW,
 ) -> DataFrame:
-    """A whole table with lower-case column names, shared about evenly among ``readers``.
+    """A table with lower-case column names, shared about evenly among ``readers``.
 
     They take ranges of the first column of ``split_by``. A value with too many rows for one reader
     is split by the second column, and so on. Exact numbers, dates and text can be split.
+
+    Only rows that meet both SQL conditions are fetched. The shares are measured ``within`` the first,
+    which should be cheap. ``matching`` may be costly, as each row's own reader tests it once.
     """
 
     def ask(sql: str) -> list[Row]:
         return read_query(spark, database, sql).collect()
 
-    shares = reader_shares(ask, table, split_by, readers) if split_by and readers > 1 else None
-    rows = spark.read.jdbc(database.url, table, predicates=shares, properties=database.options())
+    is_shared = split_by and readers > 1
+    shares = reader_shares(ask, table, within, split_by, readers) if is_shared else [EVERY_ROW]
+    return read_shares(spark, database, table, [f"({within}) AND {share} AND ({matching})" for share in shares])
+
+
+def read_shares(spark: SparkSession, database: Database, table: str, shares: Sequence[str]) -> DataFrame:
+    """A table with lower-case column names, from one reader for each SQL condition."""
+    rows = spark.read.jdbc(database.url, table, predicates=list(shares), properties=database.options())
     return rows.toDF(*(name.lower() for name in rows.columns))

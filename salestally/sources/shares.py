@@ -15,12 +15,15 @@ from itertools import accumulate, pairwise
 from os.path import commonprefix
 from typing import NamedTuple, get_args
 
+from salestally.sources.conditions import literal
+
 # A crowded cell is measured again in this many parts.
 PARTS = 32
 # Text that every database reads the same way inside quotes. Other values never become boundaries.
 PLAIN_TEXT = re.compile(r"[A-Za-z0-9 ,./_-]*")
 
 Value = int | Decimal | date | str | None
+Ask = Callable[[str], list[tuple]]
 
 
 class _Cell(NamedTuple):
@@ -30,9 +33,9 @@ class _Cell(NamedTuple):
     rows: int
 
 
-def reader_shares(ask: Callable[[str], list[tuple]], table: str, columns: Sequence[str], readers: int) -> list[str]:
-    """SQL conditions that together take every row exactly once, also those added after ``ask`` measured them."""
-    cells = _histogram(ask, table, columns, readers)
+def reader_shares(ask: Ask, table: str, within: str, columns: Sequence[str], readers: int) -> list[str]:
+    """SQL conditions that together take every row exactly once, and those ``within`` a condition about evenly."""
+    cells = _histogram(ask, table, within, columns, readers)
     total = sum(cell.rows for cell in cells)
     starts = {0: ()}
     for cell, before in zip(cells[1:], accumulate(cell.rows for cell in cells)):
@@ -42,14 +45,14 @@ def reader_shares(ask: Callable[[str], list[tuple]], table: str, columns: Sequen
     return [*(f"{_from(low)} AND {_before(high)}" for low, high in pairwise(cuts)), _from(cuts[-1])]
 
 
-def _histogram(ask: Callable[[str], list[tuple]], table: str, columns: Sequence[str], readers: int) -> list[_Cell]:
+def _histogram(ask: Ask, table: str, within: str, columns: Sequence[str], readers: int) -> list[_Cell]:
     """Cells in order that cover the table. Their number depends on ``readers``, not on its size."""
 
     def measure(fixed: tuple[Value, ...], condition: str, tests: Sequence[str]) -> list[tuple[Value, Value, int]]:
         """The lowest value, highest value and rows of each part, which is named by the first test that it passes."""
         column = columns[len(fixed)]
         part = " ".join(f"WHEN {column} {test} THEN {number}" for number, test in enumerate(tests))
-        where = " AND ".join([*map(_equals, columns, fixed), condition])
+        where = " AND ".join([f"({within})", *map(_equals, columns, fixed), condition])
         parts = f"SELECT {column} AS val, CASE {part} ELSE {len(tests)} END AS part_no FROM {table} WHERE {where}"
         # Ones are summed because some databases count in 32 bits.
         totals = "part_no, MIN(val) AS low_val, MAX(val) AS high_val, SUM(1e0) AS row_total"
@@ -64,8 +67,8 @@ def _histogram(ask: Callable[[str], list[tuple]], table: str, columns: Sequence[
             is_crowded = rows > most_rows and _is_plain(low) and _is_plain(high)
             finer = []
             if is_crowded and low != high:
-                tests = [f"< {_literal(cut)}" for cut in (*_cuts(low, high), high)]
-                finer = measure(fixed, f"{column} BETWEEN {_literal(low)} AND {_literal(high)}", tests)
+                tests = [f"< {literal(cut)}" for cut in (*_cuts(low, high), high)]
+                finer = measure(fixed, f"{column} BETWEEN {literal(low)} AND {literal(high)}", tests)
             if len(finer) > 1:
                 yield from refine(fixed, finer)
             elif is_crowded and low == high and len(fixed) + 1 < len(columns):
@@ -95,8 +98,8 @@ def _from(start: list[tuple[str, Value]]) -> str:
         return "1 = 1"
     (column, value), *rest = start
     if value is not None and not rest:
-        return f"{column} >= {_literal(value)}"
-    later = f"{column} IS NOT NULL" if value is None else f"{column} > {_literal(value)}"
+        return f"{column} >= {literal(value)}"
+    later = f"{column} IS NOT NULL" if value is None else f"{column} > {literal(value)}"
     return f"({later} OR {_equals(column, value)} AND {_from(rest)})"
 
 
@@ -105,18 +108,12 @@ def _before(start: list[tuple[str, Value]]) -> str:
     if not start:
         return "1 = 0"
     (column, value), *rest = start
-    earlier = "1 = 0" if value is None else f"{column} IS NULL OR {column} < {_literal(value)}"
+    earlier = "1 = 0" if value is None else f"{column} IS NULL OR {column} < {literal(value)}"
     return f"({earlier} OR {_equals(column, value)} AND {_before(rest)})" if rest else f"({earlier})"
 
 
 def _equals(column: str, value: Value) -> str:
-    return f"{column} IS NULL" if value is None else f"{column} = {_literal(value)}"
-
-
-def _literal(value: Value) -> str:
-    if isinstance(value, date):
-        return f"{{d '{value}'}}"
-    return f"'{value}'" if isinstance(value, str) else format(Decimal(value), "f")
+    return f"{column} IS NULL" if value is None else f"{column} = {literal(value)}"
 
 
 def _is_plain(value: Value) -> bool:

@@ -2,65 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping
-from operator import eq
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from salestally.files import Folder
 from salestally.functions.rules import DEFAULT_CODES, Codes
-from salestally.sources.schemas import SOURCE_SCHEMAS
+from salestally.sources.buckets import BUCKETS_FILE, read_bucketed
+from salestally.sources.schemas import LINE_TABLES, OPTIONAL_COLUMNS, SOURCE_SCHEMAS
+from salestally.sources.snapshots import SchemaError, read_snapshot, refuse
 from salestally.sources.target_files import TARGET_KINDS, read_target_files
 
 LOOKUP_TABLES = ("fiscal_codes", "zones")
 LOOKUP_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
-class SchemaError(ValueError):
-    """Source tables are missing or do not have their declared columns."""
-
-
-def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Saved Parquet data under a declared schema, so that nothing is inferred from the files."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def check_schemas(
-    found: Mapping[str, StructType | None], unneeded: Collection[str], fits: Callable[[DataType, DataType], bool] = eq
-) -> None:
-    """Raise ``SchemaError`` listing every missing table, missing column and type that does not fit the declared one.
+class Tables(Mapping[str, DataFrame]):
+    """What operators take: the source tables by name, each opened on first use, and the ``codes`` to read them by.
 
-    Spark reads a missing column as nulls, which would silently empty a report. Columns named in
-    ``unneeded`` are not checked.
+    A table may be stored in parts. Headers and lines that have equally many are split alike, so
+    that each part of the one only has to meet its own part of the other.
     """
-    problems = []
-    for name, schema in found.items():
-        if schema is None:
-            problems.append(f"{name} is missing")
-            continue
-        for field in StructType.fromDDL(SOURCE_SCHEMAS[name]):
-            actual = schema[field.name].dataType if field.name in schema.names else None
-            if field.name not in unneeded and not (actual and fits(actual, field.dataType)):
-                shown = actual.simpleString() if actual else "missing"
-                problems.append(f"{name}.{field.name} should be {field.dataType.simpleString()} but is {shown}")
-    if problems:
-        raise SchemaError("; ".join(problems))
-
-
-class Tables(Mapping[str, DataFrame]):
-    """What operators take: the source tables by name, each opened on first use, and the ``codes`` to read them by."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame], codes: Codes = DEFAULT_CODES) -> None:
+    def __init__(self, open_parts: Callable[[str], Sequence[DataFrame]], codes: Codes = DEFAULT_CODES) -> None:
         self.codes = codes
-        self._open_table = open_table
-        self._opened: dict[str, DataFrame] = {}
+        self._open_parts = open_parts
+        self._opened: dict[str, Sequence[DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open_table(name)
-        return self._opened[name]
+        return reduce(DataFrame.unionByName, self._parts(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_SCHEMAS)
@@ -68,13 +40,45 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCE_SCHEMAS)
 
+    def check(self, names: Iterable[str] = SOURCE_SCHEMAS) -> None:
+        """Open these tables now, and raise one ``SchemaError`` for all that are missing or have wrong columns."""
+        faults = []
+        for name in names:
+            try:
+                self._parts(name)
+            except SchemaError as error:
+                faults.append(str(error))
+        refuse(faults)
+
     def replacing(self, **rows: DataFrame) -> Tables:
         """These tables with other rows in place of the named ones."""
-        return Tables(lambda name: rows[name] if name in rows else self[name], self.codes)
+        return Tables(lambda name: [rows[name]] if name in rows else self._parts(name), self.codes)
+
+    def filtering(self, **steps: Callable[[DataFrame], DataFrame]) -> Tables:
+        """These tables with a filter applied to each part of the named ones."""
+        filtered = {name: list(map(step, self._parts(name))) for name, step in steps.items()}
+        return Tables(lambda name: filtered.get(name) or self._parts(name), self.codes)
+
+    def per_part(self, headers: str, build: Callable[[Tables], DataFrame]) -> DataFrame:
+        """What ``build`` makes of each part of a table of headers together with that part's lines, stacked."""
+        lines = LINE_TABLES[headers]
+        if len(self._parts(headers)) != len(self._parts(lines)):
+            return build(self)
+        pairs = zip(self._parts(headers), self._parts(lines))
+        parts = (self.replacing(**dict(zip((headers, lines), pair))) for pair in pairs)
+        return reduce(DataFrame.unionByName, map(build, parts))
+
+    def _parts(self, name: str) -> Sequence[DataFrame]:
+        if name not in self._opened:
+            self._opened[name] = self._open_parts(name)
+        return self._opened[name]
 
 
 class SourceTables(Tables):
-    """The tables in a source folder, with their declared schemas. Given a ``targets_dir``, targets come from there."""
+    """The tables in a source folder, each checked against its declared schema when it is opened.
+
+    Given a ``targets_dir``, targets come from there.
+    """
 
     def __init__(
         self, spark: SparkSession, source_dir: str, codes: Codes = DEFAULT_CODES, targets_dir: str | None = None
@@ -89,22 +93,14 @@ class SourceTables(Tables):
         files = (f"{name}.parquet" for name in SOURCE_SCHEMAS)
         return max((self._folder.size(file) for file in files if self._folder.exists(file)), default=0)
 
-    def stored_schema(self, name: str) -> StructType | None:
-        """The schema that a table's files really have; None if the table is missing."""
-        folder, entry = self._folder, f"{name}.parquet"
-        if self._targets_dir and name in TARGET_KINDS:
-            folder, entry = Folder(self._spark, self._targets_dir), TARGET_KINDS[name]
-            if folder.exists(entry) and not (folder / entry).names():
-                return StructType.fromDDL(SOURCE_SCHEMAS[name])
-        if not folder.exists(entry):
-            return None
-        return self._spark.read.parquet(f"{folder.path}/{entry}").schema
-
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str) -> Sequence[DataFrame]:
         if self._targets_dir and name in TARGET_KINDS:
-            return read_target_files(self._spark, self._targets_dir, TARGET_KINDS[name])
-        table = read_snapshot(self._spark, f"{self._folder.path}/{name}.parquet", SOURCE_SCHEMAS[name])
-        # A shuffle on a few dozen codes would be badly skewed. Past the size limit Spark chooses.
-        if name in LOOKUP_TABLES and self._folder.size(f"{name}.parquet") <= LOOKUP_BROADCAST_BYTES:
-            return F.broadcast(table)
-        return table
+            return [read_target_files(self._spark, self._targets_dir, TARGET_KINDS[name])]
+        entry = f"{name}.parquet"
+        if not self._folder.exists(entry):
+            raise SchemaError(f"{name} is missing")
+        table = read_snapshot(self._spark, f"{self._folder.path}/{entry}", SOURCE_SCHEMAS[name], OPTIONAL_COLUMNS)
+        if name in LOOKUP_TABLES:
+            # A shuffle on a few dozen codes would be badly skewed. Past the size limit Spark chooses.
+            return [F.broadcast(table) if self._folder.size(entry) <= LOOKUP_BROADCAST_BYTES else table]
+        return read_bucketed(self._folder / entry, table) if self._folder.exists(f"{entry}/{BUCKETS_FILE}") else [table]

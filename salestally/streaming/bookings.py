@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.money import exact, is_priced
 from salestally.functions.text import strip_commas
-from salestally.operators.joins import narrow, salted_join
+from salestally.operators.joins import salted_join
 from salestally.operators.sales import ADDRESS_KEY, address_sectors, near_orders, order_amounts, sale_lines
+from salestally.operators.sieves import narrow
 from salestally.session import checkpoint
 from salestally.sinks.partitions import by_id_block
 from salestally.sinks.table import TableLayout
@@ -29,6 +30,7 @@ ORDER_FACTS = TableLayout(
     "live_order_facts",
     "order_id bigint, day date, sector string, sales decimal(38,6)",
     partitioning=by_id_block("order_id"),
+    lookup="order_id",
 )
 
 
@@ -53,7 +55,7 @@ def stream_sales_cancellations(spark: SparkSession, source_dir: str, inbox: Inbo
         booked = _bookings(rows.where(F.isnotnull("issue_date")), SourceTables(spark, source_dir))
         cancelled = rows.where(F.isnull("issue_date")).select("order_id").distinct()
         arrived = checkpoint(booked.unionByName(cancelled, allowMissingColumns=True))
-        earlier = narrow(facts.read_near(arrived, "order_id"), arrived, "order_id")
+        earlier = facts.read_matching(arrived, "order_id")
         known = checkpoint(
             earlier.withColumn("is_new", F.lit(False))
             .unionByName(arrived.withColumn("is_new", F.lit(True)))

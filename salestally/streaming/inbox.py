@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salestally.sinks.table import Table
-from salestally.sources.schemas import SOURCE_SCHEMAS
+from salestally.sources.schemas import OPTIONAL_COLUMNS, SOURCE_SCHEMAS
+from salestally.sources.snapshots import column_faults, read_snapshot, refuse, scan, stored_columns
 
 
 @dataclass(frozen=True)
@@ -22,10 +23,14 @@ class Inbox:
     folder: str
     files_per_batch: int = 1000
     poll_seconds: int | None = None
+    # For each table that is read, the columns that it was opened with and the files known to have them.
+    _checked: dict[str, tuple[str, set[str]]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A source table as a stream, under its declared schema."""
-        reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+        """A source table as a stream, under its declared schema. A file with wrong columns stops the stream."""
+        arrived = read_snapshot(spark, f"{self.folder}/{table}", SOURCE_SCHEMAS[table], OPTIONAL_COLUMNS, nested=True)
+        self._checked[table] = arrived.schema.toDDL(), set(arrived.inputFiles())
+        reader = spark.readStream.schema(arrived.schema)
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch}
         return reader.options(**options).parquet(f"{self.folder}/{table}")
 
@@ -35,12 +40,23 @@ class Inbox:
         The stream's position is kept inside the table that it feeds, because the batch numbers
         recorded there mean nothing to a stream that starts afresh.
         """
+
+        def checked_first(batch: DataFrame, batch_no: int) -> None:
+            self._check_new_files(rows.sparkSession)
+            apply(batch, batch_no)
+
         position = table.folder / "stream"
         if table.current().last_batch is not None and not position.exists():
             raise FileNotFoundError(f"{position.path} is lost. Rebuild the table in a new output folder.")
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        query = rows.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=position.path)
+        query = rows.writeStream.foreachBatch(checked_first).trigger(**trigger).start(checkpointLocation=position.path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _check_new_files(self, spark: SparkSession) -> None:
+        for table, (schema, known) in list(self._checked.items()):
+            new = sorted(set(scan(spark, f"{self.folder}/{table}", schema, nested=True).inputFiles()) - known)
+            refuse(column_faults(table, schema, stored_columns(spark, new)).values())
+            known.update(new)

@@ -9,7 +9,7 @@ from salestally.functions import rules
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, line_amount, or_zero
 from salestally.operators.invoices import GROUP_KEY, invoice_groups, invoice_net
-from salestally.operators.joins import join_null_safe, narrow
+from salestally.operators.joins import join_null_safe
 from salestally.operators.sales import (
     ADDRESS_KEY,
     address_sectors,
@@ -18,6 +18,7 @@ from salestally.operators.sales import (
     sales_by_date_basis,
     sector_totals,
 )
+from salestally.operators.sieves import narrow
 from salestally.operators.targets import with_targets
 from salestally.session import checkpoint
 from salestally.sinks.partitions import by_id_block
@@ -59,6 +60,7 @@ GROUP_PARTS = TableLayout(
     "freight decimal(18,2)",
     partitioning=by_id_block("invoice_id", "branch_id", block_digits=4),
     combine=_group_totals,
+    lookup="invoice_id",
 )
 # An order is matched once it has a header and a line. Until then its row waits for the other side.
 ORDER_MATCHES = TableLayout(
@@ -111,7 +113,7 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
         dated = narrow(static["invoices"].dropna(subset="issue_date"), lines, "invoice_id", "branch_id")
         tables = static.replacing(invoice_lines=lines, invoices=dated)
         arrived = checkpoint(GROUP_PARTS.conform(invoice_groups(tables)))
-        stored = narrow(parts.read_near(arrived, "invoice_id", "branch_id"), arrived, "invoice_id", "branch_id")
+        stored = parts.read_matching(arrived, "invoice_id", "branch_id")
         changes = _group_changes(stored, arrived)
         # The report goes first: its change can only be worked out while the parts lack this batch.
         report.accumulate(_daily_revenue(changes), batch_no, _daily_revenue)

@@ -13,7 +13,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from salestally.sources.schemas import SOURCE_SCHEMAS
+from salestally.sources.conditions import literal
+from salestally.sources.connection import transaction
+from salestally.sources.operational import OPERATIONAL_TABLES
+from salestally.sources.schemas import OPTIONAL_COLUMNS, SOURCE_SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -74,6 +77,44 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def plan_text(rows):
+    """The physical plan, with nothing cut short."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "100000"}):
+        return rows.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_rows(rows):
+    """How many rows the Parquet reader hands to Spark for a result, after skipping what it can."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def execute(spark, database, *statements):
+    with transaction(spark, database) as open_transaction:
+        for statement in statements:
+            open_transaction.execute(statement)
+
+
+def fill_database(spark, database, source_dir):
+    """A source folder's operational tables, with indexes and without the optional columns."""
+    for name in OPERATIONAL_TABLES:
+        declared = dict(column.split() for column in SOURCE_SCHEMAS[name].replace("string", "varchar(99)").split(", "))
+        columns = [column for column in declared if column not in OPTIONAL_COLUMNS]
+        rows = tuples(pq.read_table(f"{source_dir}/{name}.parquet", columns=columns))
+        values = [f"({', '.join('NULL' if value is None else literal(value) for value in row)})" for row in rows]
+        execute(
+            spark,
+            database,
+            f"CREATE TABLE {name} ({', '.join(f'{column} {declared[column]}' for column in columns)})",
+            *(f"INSERT INTO {name} VALUES {', '.join(values[at : at + 50])}" for at in range(0, len(rows), 50)),
+            f"CREATE INDEX {name}_key ON {name} ({', '.join(columns[:2])})",
+        )
+
+
 def files_in(folder):
     """Every file below a folder with its time of change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

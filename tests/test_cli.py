@@ -8,6 +8,7 @@ import pytest
 
 from salestally import cli
 from salestally.functions.rules import Codes
+from salestally.plans.holidays import HOLIDAY_TABLE
 from salestally.plans.scorecards import SECTOR_SCORECARD
 from salestally.plans.year_to_date_sql import YTD_REPORT
 from salestally.session import shared_folder, size_shuffles
@@ -44,6 +45,19 @@ def test_code_lists_come_from_a_file(tmp_path):
     assert options.codes == Codes(reported_zones=[5])
 
 
+def test_holiday_rules_come_from_a_file(spark, tmp_path, output_dir):
+    file = tmp_path / "rules.json"
+    file.write_text(json.dumps([{"day": -2, "kind": "branch", "unit": 3}]))
+    years = ["--first-year", "2025", "--last-year", "2025"]
+    cli.main(["write_holiday_table", "--holidays-dir", output_dir, *years, "--rules", str(file)])
+    assert HOLIDAY_TABLE.at(spark, output_dir).read().collect() == [(date(2025, 4, 18), "branch", "3")]
+
+
+def test_a_run_is_a_restart_unless_it_is_told_to_be_fresh():
+    parser, command = cli.build_parser(), ["daily_reporting_run", "--source-dir", "x"]
+    assert [parser.parse_args([*command, *flag]).fresh for flag in ([], ["--fresh"])] == [False, True]
+
+
 def test_a_stream_drains_its_inbox_and_prints_the_table(spark, tmp_path, output_dir, capsys):
     (tmp_path / "tracking_events").mkdir()
     cli.main(["stream_order_status", "--inbox", str(tmp_path), "--output-dir", output_dir])

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salestally.operators.graphs import absorption_odds, connected_components
-from salestally.operators.joins import join_null_safe, narrow, salted_join
+from salestally.operators import markov
+from salestally.operators.graphs import connected_components
+from salestally.operators.joins import join_null_safe, salted_join
+from salestally.operators.markov import absorption_odds
 from salestally.operators.ordered import distinct_with_next, with_preceding, with_row_numbers
 from salestally.operators.series import fill_days
 from salestally.periods import Period
@@ -48,25 +50,6 @@ def test_null_safe_full_join(spark):
     assert set(join_null_safe(left, right, ["key"], "full").collect()) == {(None, 1, 3), ("a", 2, None), ("A", None, 4)}
 
 
-def test_narrow_keeps_every_match_whatever_the_numbers(spark):
-    rng = random.Random(3)
-    numbers = [0, -1, 2**63 - 1, -(2**63), *(rng.getrandbits(rng.randint(1, 62)) for _ in range(500))]
-    rows = frame(spark, [(number % 3, number) for number in numbers] * 2, "series int, number bigint")
-    wanted = rows.where(F.xxhash64("number") > 0)
-    assert rows_of(wanted) <= rows_of(narrow(rows, wanted, "number", "series")) < rows_of(rows)
-
-
-def test_narrow_keeps_text_that_is_no_number(spark):
-    rows = frame(spark, [("x",), ("",), ("NaN",), ("Infinity",), ("1e999",), ("12",)], "number string")
-    assert rows_of(narrow(rows, rows, "number")) == rows_of(rows)
-
-
-@pytest.mark.parametrize("step", [1, 10**6])
-def test_narrow_drops_most_other_rows_at_any_scale(spark, step):
-    rows = spark.range(step, 100_000 * step, step)
-    assert 4000 <= narrow(rows, rows.where(F.col("id") >= 96_000 * step), "id").count() < 5000
-
-
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_preceding_aggregates_equal_one_big_window(spark, keys):
     key = F.when(F.col("id") % 10 < 7, "hot").when(F.col("id") % 10 == 7, "cold")
@@ -120,3 +103,21 @@ def test_odds_of_a_chain_with_loops(spark, hubs):
     from_b = 0.98 / (1 - 0.01 * 0.75)
     odds = dict(absorption_odds(moves, "win", hubs).collect())
     assert odds == pytest.approx({"a": 0.75 * from_b, "b": from_b, "c": 0}, abs=1e-11)
+
+
+def test_odds_along_a_chain_that_is_walked_both_ways(spark):
+    counts = [(str(place), str(place + step), 1) for place in range(1, 60) for step in (-1, 1)]
+    odds = dict(absorption_odds(frame(spark, counts, "state string, next string, count bigint"), "60", 1).collect())
+    assert odds == pytest.approx({str(place): place / 60 for place in range(1, 60)}, abs=1e-11)
+
+
+def test_odds_of_many_rare_states_that_lead_to_each_other_need_few_rows(spark, monkeypatch):
+    draw, states = random.Random(0), [str(number) for number in range(5000)]
+    leads_to = {state: [*draw.sample(states, 3), *draw.sample(["win", "lose", None], 2)] for state in states}
+    counts = [(state, following, 1) for state, ends in leads_to.items() for following in ends]
+    steps, checkpoint = [], markov.checkpoint
+    monkeypatch.setattr(markov, "checkpoint", lambda rows: steps.append(checkpoint(rows)) or steps[-1])
+    odds = dict(absorption_odds(frame(spark, counts, "state string, next string, count bigint"), "win").collect())
+    for state, ends in leads_to.items():
+        assert odds[state] == pytest.approx(sum(odds.get(end, end == "win") for end in ends) / 5, abs=1e-12)
+    assert max(rows.count() for rows in steps) < 2 * len(counts)

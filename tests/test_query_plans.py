@@ -122,8 +122,10 @@ def test_filters_reach_the_scans(plan_of, job, table, pushed):
     assert found and all(pushed in scan.split("PushedFilters")[1] for scan in found)
 
 
-def test_only_a_short_period_pays_for_sifting_the_lines(plan_of):
-    assert [len(scans(plan_of(job), "sales_orders")) for job in (sector_scorecard, year_to_date.ytd_report)] == [2, 1]
+@pytest.mark.parametrize("job", [sector_scorecard, year_to_date.ytd_report, branch_scorecard, tracking_feed])
+def test_the_wanted_keys_reach_the_scan_of_the_undated_table(plan_of, job):
+    (scan,) = scans(plan_of(job), "(order_lines|invoice_lines|order_routes)")
+    assert re.search(r"LessThanOrEqual\((order_id|invoice_id|order_ref),", scan.split("PushedFilters")[1])
 
 
 def test_unused_columns_are_not_read(plan_of):

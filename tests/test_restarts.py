@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from salestally.plans import stored_totals
-from salestally.plans.daily_run import daily_reporting_run
+from salestally.plans.daily_run import daily_reporting_run, published_rows
 from salestally.plans.daily_run_sql import DAILY_REPORTING_RUN
 from salestally.plans.feed import tracking_feed_catch_up
 from salestally.plans.feed_sql import TRACKING_FEED_CATCH_UP
 from salestally.plans.integrity import INTEGRITY_FAILURES, source_integrity_audit
 from salestally.plans.stored_totals_sql import DAILY_SECTOR_SALES, ORDER_AMOUNTS
-from salestally.sources.tables import SchemaError
+from salestally.sources.snapshots import SchemaError
 from tests.support import assert_matches_sql, files_in, rows_of, write_tables
 
 ENTERED = "2024-05-01 09:00:00.000123"
@@ -39,6 +39,26 @@ def test_a_restart_runs_only_the_unfinished_jobs(spark, messy_dir, output_dir, s
     assert files_in(f"{output_dir}/sector_scorecard") != finished
 
 
+def test_a_fresh_run_on_the_same_day_publishes_corrections_and_a_restart_does_not(spark, books, output_dir):
+    def run(**options):
+        daily_reporting_run(spark, books.write(), output_dir, "2024-05-23", **options)
+        shown = "basis = 'EMISSAO' AND indicator IN ('RESULTADO MES', 'META MES ATUAL') OR job = 'tracking_feed'"
+        return set(published_rows(spark, output_dir).where(shown).select("sector", "value", "order_id").collect())
+
+    books.sell("2024-05-02", 10)
+    books.sell("2024-05-02", 5, zone=21)
+    books.add("sector_targets", ("2024-05-01", "A", 100))
+    books.add("order_routes", ("1", 1), ("2", 1))
+    books.track("1", (23, "1810"))
+    morning = {("A", 10, None), ("B", 5, None), ("A", 100, None), (None, None, "1")}
+    assert run() == morning
+
+    books.tables.update(order_lines=[(1, "V", 12, 1)], sector_targets=[("2024-05-01", "A", 90)], tracking_events=[])
+    books.track("2", (23, "1810"))
+    assert run() == run(fresh=True, max_jobs=0) == morning
+    assert run() == {("A", 12, None), ("A", 90, None), (None, None, "1"), (None, None, "2")}
+
+
 def test_wrong_source_schemas_stop_the_run_before_any_write(spark, tmp_path, output_dir):
     source = write_tables(tmp_path / "source", sector_targets=[("2024-05-01", "A", 1)])
     pq.write_table(pa.table({"zone_id": [20]}), f"{source}/zones.parquet")

@@ -1,6 +1,7 @@
 """Each stream ends at its SQL definition, though rows arrive shuffled and the job is killed on the way."""
 
 import random
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -12,9 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from salestally.sources.schemas import SOURCE_SCHEMAS
+from salestally.sources.snapshots import SchemaError
 from salestally.streaming import bookings, bookings_sql, sales, sales_sql, tracking, tracking_sql
 from salestally.streaming.inbox import Inbox
-from tests.support import arrow_table, assert_matches_sql, settings, write_tables
+from tests.books import line
+from tests.support import arrow_table, assert_matches_sql, plan_text, settings, write_tables
 
 # Each job with its definition, its streamed tables and the table whose commit the job dies before.
 WITH_STATIC_TABLES = {
@@ -132,6 +135,46 @@ def test_one_more_row_does_not_rewrite_a_large_state(spark, tmp_path, inbox, out
     assert stored[0] >= 5000 and 1 <= stored[1] - stored[0] <= 2
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "pushed"),
+    [
+        (bookings.stream_sales_cancellations, "order_lines", "LessThanOrEqual(order_id,7)"),
+        (sales.stream_sector_attainment, "sales_orders", "LessThanOrEqual(order_id,7)"),
+        (sales.stream_sector_attainment, "addresses", "LessThanOrEqual(customer_id,1)"),
+        (sales.stream_branch_net_revenue, "invoices", "LessThanOrEqual(invoice_id,7)"),
+        (tracking.stream_tracking_feed, "order_routes", "LessThanOrEqual(order_ref,7)"),
+    ],
+)
+def test_the_keys_of_a_batch_reach_the_scan_of_the_static_table(spark, books, inbox, monkeypatch, job, table, pushed):
+    for number in range(1, 10):
+        books.sell("2024-05-02", 10)
+        books.invoice(number, "2024-05-02", line(10))
+        books.track(str(number), (2, "1810"))
+        books.add("order_routes", (str(number), 1))
+    for streamed in STREAMS[job][1]:
+        deliver(inbox, streamed, books.tables[streamed][6:7])
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_text(rows)) or checkpoint(rows))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        job(spark, books.write(), inbox, f"{inbox.folder}-output")
+    scans = re.findall(rf"FileScan .*/source/{table}\.parquet.*PushedFilters(.*)", "\n".join(plans))
+    assert scans and all(pushed in scan for scan in scans)
+
+
+def test_a_file_without_a_column_stops_the_stream_whenever_it_arrives(spark, inbox, output_dir):
+    event = arrow_table([("1", None, "2024-05-03", "3000", ENTERED)], SOURCE_SCHEMAS["tracking_events"])
+    deliver(inbox, "tracking_events", event)
+    opened, applied = inbox.read(spark, "tracking_events"), []
+    deliver(inbox, "tracking_events", event.drop_columns("event_code"))
+    fault = "tracking_events.event_code should be string but is missing"
+    with pytest.raises(Exception, match=fault):
+        inbox.consume(opened, tracking.ORDER_STATUS.at(spark, output_dir), lambda *batch: applied.append(batch))
+    with pytest.raises(SchemaError, match=fault):
+        tracking.stream_order_status(spark, inbox, output_dir)
+    assert not applied
+
+
 def test_a_polling_stream_picks_up_new_files_and_never_moves_an_order_back(spark, inbox, output_dir):
     status = tracking.ORDER_STATUS.at(spark, output_dir)
     deliver(inbox, "tracking_events", [("1", None, "2024-05-03", "3000", ENTERED)])
