@@ -7,24 +7,12 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+from salestally.llm.html_names import FURNITURE_TAGS, HEADINGS, Naming, is_hidden, naming_of
+
 # Elements whose content a reader never sees as text.
 UNSEEN_TAGS = frozenset(
     "script style title noscript template iframe object svg canvas audio video select textarea button".split()
 )
-# Elements, ARIA roles and words of class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("nav menu aside header footer form dialog".split())
-FURNITURE_ROLES = frozenset(
-    "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert".split()
-)
-FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar aside widget
-    related share sharing social cookie cookies consent gdpr notice banner popup modal newsletter subscribe
-    ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
-    comment comments commentlist replies disqus""".split()
-)
-# An ARIA label of up to this many words names a part of the page. A longer one may be the article's title.
-LABEL_WORDS = 2
 BLOCK_TAGS = (
     HEADINGS
     | FURNITURE_TAGS
@@ -33,33 +21,37 @@ BLOCK_TAGS = (
         li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
     )
 )
+# Blocks that are text by their kind, however short.
+TEXT_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
+# Blocks that only hold others together.
+BOX_TAGS = FURNITURE_TAGS | frozenset("body main article section div center".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, as HTML lets their end tags be left out.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Class names such as "has-sidebar", "tag-ads" or "post-header" only seem to name furniture.
-DESCRIPTIVE_NAME = re.compile(
-    r"\b(?:has|with|no|is|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header|\bcomments[-_](?:open|closed)"
-)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """A block element. Inline markup belongs to its block, where only links and paragraph breaks count as tags."""
+    """A block element. Inline markup belongs to its block, where only links and paragraph breaks count as tags.
+
+    ``text`` is the first of its own ``runs`` of text.
+    """
 
     tag: str
     parent: Block | None = None
-    is_furniture: bool = False
+    naming: Naming = Naming.PLAIN
+    element_id: str = ""
     is_hidden: bool = False
+    is_furniture: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     tags: int = 0
     runs: int = 0
+    text: str = ""
     children: list[Block] = field(default_factory=list)
 
 
@@ -92,6 +84,7 @@ class _PageReader(HTMLParser):
         self._unseen = 0
         self._in_link = False
         self._after_break = False
+        self._in_sentence = False
         self._parts: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -125,30 +118,36 @@ class _PageReader(HTMLParser):
             self._block.chars += size
             self._block.link_chars += size * self._in_link
             self._after_break &= not size
+            self._in_sentence |= size > 0
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.page.runs.append((self._block, text))
+            self._block.text = self._block.text or text
             self._block.tags += self._block.runs > 0
             self._block.runs += 1
         self._parts.clear()
+        self._in_sentence = False
 
     def _begin(self, tag: str, attributes: dict[str, str]) -> str:
         is_block = tag in BLOCK_TAGS and not self._unseen
         while is_block and (self._block.tag == "p" or self._block.tag in ENDED_BY.get(tag, ())):
             self._close_block()
         # In code, "comment" and the like name a colour.
-        is_furniture = not (self._open_tags["pre"] or self._open_tags["code"]) and self._is_furniture(tag, attributes)
-        is_hidden = self._block.is_hidden or _is_hidden(attributes)
-        if tag in UNSEEN_TAGS or (not is_block and (is_hidden or is_furniture)):
+        in_code, in_article = (any(map(self._open_tags.get, tags)) for tags in (("pre", "code"), ("article", "main")))
+        naming = Naming.PLAIN if in_code else naming_of(tag, attributes, in_article)
+        hidden = self._block.is_hidden or is_hidden(attributes)
+        # Words of a sentence stay whatever they are called, unless it is an advert.
+        least_to_drop = Naming.FURNITURE if self._block.tag in BOX_TAGS and not self._in_sentence else Naming.ADVERT
+        if tag in UNSEEN_TAGS or (not is_block and (hidden or naming >= least_to_drop)):
             self._unseen += 1
             return "unseen"
         if is_block:
             self.end_run()
-            role = attributes.get("role")
-            block = Block(role if role in ("main", "article") else tag, self._block, is_furniture, is_hidden)
+            kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
+            block = Block(kind, self._block, naming, attributes.get("id", ""), hidden)
             # A hidden block stays out of the tree, but ends like any other whose end tag is left out.
-            if not is_hidden:
+            if not hidden:
                 self._block.children.append(block)
                 self.page.blocks.append(block)
             self._block = block
@@ -159,21 +158,6 @@ class _PageReader(HTMLParser):
             self._block.tags += 1
         return "inline"
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = {tag} & FURNITURE_TAGS
-        if attributes:
-            names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            label = attributes.get("aria-label", "")
-            if tag in BLOCK_TAGS and len(label.split()) <= LABEL_WORDS:
-                names += f" {label}"
-            # A heading's id is made from its own words.
-            words = () if tag in HEADINGS else map(str.lower, NAME_WORD.findall(names))
-            marks |= FURNITURE_WORDS.intersection(words) | ({attributes.get("role")} & FURNITURE_ROLES)
-        if self._open_tags["article"] or self._open_tags["main"]:
-            # An article's own header holds its title.
-            marks -= {"header"}
-        return bool(marks)
-
     def _close_block(self) -> None:
         while self._close()[1] != "block":
             pass
@@ -188,11 +172,3 @@ class _PageReader(HTMLParser):
             self.end_run()
             self._block = self._block.parent
         return tag, kind
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return bool(attributes) and (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(HIDING_STYLE.search(attributes.get("style", "")))
-    )

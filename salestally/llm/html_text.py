@@ -7,36 +7,45 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestally.llm.html_blocks import HEADINGS, Block, Page, parse_page
+from salestally.llm.html_blocks import BOX_TAGS, TEXT_TAGS, Block, parse_page
+from salestally.llm.html_furniture import mark_furniture
+from salestally.llm.html_names import HEADINGS
 from salestally.session import share_package
 
-# Blocks that are text by their kind, however short.
-TEXT_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
-# A container with this many links that make up this share of its text is a menu.
-MENU_LINKS = 2
-MENU_LINK_SHARE = 0.8
-# Headings that announce readers' comments or other articles.
-APPENDIX_HEADING = re.compile(
-    r"(?:(?:\d+|no|readers?|user) )?(?:comments?|responses|replies)(?: \(\d+\))?:?"
-    r"|(?:leave|post|add) a (?:comment|reply)|related (?:articles|posts|stories)",
+# Blocks that are a part of a text and never the whole of one.
+PART_TAGS = TEXT_TAGS - {"table"} | {"section", "li", "dd"}
+# How the first or last line of an advert or a reader's comment reads.
+FOREIGN_LINE = re.compile(
+    r"(?:ad|advert|advertisement|sponsored(?: content| link| by .{1,40})?)(?::.*)?"
+    r"|.{1,40} (?:says|wrote|commented|replied)(?: on .{1,30})?:?|reply",
     re.IGNORECASE,
 )
 
 
+class Densities(NamedTuple):
+    """Each block's density, the best subtree within each block, and the path from the best of all to the body."""
+
+    of: dict[Block, float]
+    best: dict[Block, Block]
+    path: list[Block]
+    threshold: float
+
+
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Add each page's article as ``text_column``: its blocks in page order, one to a line.
 
     Character references are decoded and white space inside a block becomes one space. Scripts,
     styles, hidden elements and whatever the markup declares to be a menu, header, footer, sidebar,
     notice, advert, form or comment carry no text, nor do the boxes under a heading like "3 Comments".
-    Among the rest, density finds the article, so pages that declare nothing work too. The whole page
-    is read, however long or deeply nested.
+    Among the rest, density finds the article and the foreign boxes inside it, so pages that declare
+    nothing work too. The whole page is read, however long or deeply nested.
 
     A null or empty page, or one without an article, gives an empty text. Of equally dense parts the
     earlier wins. Every row is handled on its own, an input column named ``text_column`` is
@@ -54,72 +63,24 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", text_column:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = parse_page(html)
-    _mark_appendices(page)
-    _settle_furniture(page.blocks)
-    _sum_subtrees(page.blocks)
-    roots, kept = _content_roots(page.blocks), set()
+    mark_furniture(page.blocks)
+    densities = measure_densities(page.blocks)
+    roots, foreign, kept = _content_roots(densities), _foreign_boxes(page.blocks, densities), set()
     for block in page.blocks:
-        if (block in roots or block.parent in kept) and not block.is_furniture and not _is_menu(block):
+        if block.is_furniture or block.parent in foreign:
+            foreign.add(block)
+        elif (block in roots or block.parent in kept) and block not in foreign:
             kept.add(block)
     return "\n".join(text for block, text in page.runs if block in kept)
 
 
-def composite_density(block: Block, body: Block) -> float:
-    """Characters per tag, scaled up the fewer of both belong to links compared with the whole page."""
-    if block.chars <= block.link_chars:
-        return 0.0
-    tags = max(block.tags, 1)
-    link_noise = block.chars / (block.chars - block.link_chars) * block.link_chars
-    page_noise = max(body.link_chars, 1) / body.chars * block.chars
-    unlinked = block.chars / max(block.link_chars, 1) * tags / max(block.links, 1)
-    return block.chars / tags * math.log(unlinked + 1, math.log(link_noise + page_noise + math.e))
-
-
-def _mark_appendices(page: Page) -> None:
-    """Mark as furniture each section that its heading announces as comments or other articles.
+def measure_densities(blocks: list[Block]) -> Densities:
+    """Let each block count all that lies below it, and find where the densities of the children add up highest.
 
-    A section ends at the next heading of its rank or above. One that holds only plain text is the
-    article's own, whatever it is called: comments and teasers come in boxes or list items with links.
+    That block is surely content, so the lowest density on its path to the body is the threshold
+    that content has to reach. The text of furniture counts as link text, which is noise.
     """
-    headings = {block for block, text in page.runs if block.tag in HEADINGS and APPENDIX_HEADING.fullmatch(text)}
-    sections = []
-    for parent in {heading.parent for heading in headings}:
-        section = None
-        for child in parent.children:
-            if section and child.tag in HEADINGS and child.tag <= section[0].tag:
-                section = None
-            if section:
-                section.append(child)
-            elif child in headings and child.tag != "h1":
-                sections.append(section := [child])
-    for section in sections:
-        if any(map(_holds_entries, section)):
-            for block in section:
-                block.is_furniture = True
-
-
-def _holds_entries(block: Block) -> bool:
-    if block.tag in ("ul", "ol"):
-        return all(item.links or item.children for item in block.children)
-    return block.tag not in TEXT_TAGS and bool(block.links or len(block.children) > 1)
-
-
-def _settle_furniture(blocks: list[Block]) -> None:
-    """Mark all that lies in furniture, except where a misnamed wrapper or a form holds the article itself."""
-    prose, marks = Counter(), {block: {block.tag} & {"main", "h1"} for block in blocks}
-    for block in reversed(blocks):
-        prose[block] += block.chars - block.link_chars
-        if block.parent:
-            prose[block.parent] += prose[block]
-            marks[block.parent] |= marks[block]
-    for block in blocks[1:]:
-        is_titled_bulk = "h1" in marks[block] and block.tag != "header" and 2 * prose[block] > prose[blocks[0]]
-        wraps_article = "main" in marks[block] or is_titled_bulk
-        block.is_furniture = block.parent.is_furniture or (block.is_furniture and not wraps_article)
-
-
-def _sum_subtrees(blocks: list[Block]) -> None:
-    """Let each block count all that lies below it. The text of furniture counts as link text, which is noise."""
+    body = blocks[0]
     for block in reversed(blocks[1:]):
         if block.is_furniture:
             block.link_chars = block.chars
@@ -127,43 +88,26 @@ def _sum_subtrees(blocks: list[Block]) -> None:
         block.parent.link_chars += block.link_chars
         block.parent.links += block.links
         block.parent.tags += block.tags + 1
-
-
-def _content_roots(blocks: list[Block]) -> set[Block]:
-    """The subtrees that hold content.
-
-    The block whose children's densities add up highest is surely content. The lowest density on
-    the path from it to the body is the threshold: each block that reaches it, as do all above it,
-    gives its own best subtree. An ``article`` around the best block is taken whole instead, since
-    its title and short sections are less dense than the rest.
-    """
-    body = blocks[0]
-    density = {block: composite_density(block, body) for block in blocks}
-    sums, best = {}, {}
+    density, sums, best = {block: composite_density(block, body) for block in blocks}, {}, {}
     for block in reversed(blocks):
         sums[block] = _own_density_sum(block, body) + sum(density[child] for child in block.children)
         # A block yields to a child that is as good, so that wrappers are not chosen.
         best[block] = max([*(best[child] for child in block.children), block], key=sums.get)
-
     path = [best[body]]
-    while path[-1].parent and path[-1].tag not in ("article", "main"):
+    while path[-1].parent:
         path.append(path[-1].parent)
-    if path[-1].tag == "article":
-        return {path[-1]}
+    return Densities(density, best, path, min(map(density.get, path)))
 
-    threshold = min(density[block] for block in path)
-    roots, waiting = {path[0]}, [path[-1]]
-    while waiting:
-        block = waiting.pop()
-        # A lone box of text away from the article is a notice, however dense.
-        if density[block] >= threshold and block.children:
-            roots.add(best[block] if best[block].children else path[0])
-            waiting.extend(block.children)
-    for parent in {root.parent for root in roots if root is not path[-1]}:
-        roots.update(child for child in parent.children if child.tag in TEXT_TAGS)
-    # The title may stand above the text, or in a box of its own beside it.
-    boxes = path[1].children if len(path) > 2 else []
-    return roots | {child for block in (*path, *boxes) for child in block.children if child.tag == "h1"}
+
+def composite_density(block: Block, body: Block) -> float:
+    """Characters per tag, scaled up the fewer of both belong to links compared with the whole page."""
+    if block.chars <= block.link_chars:
+        return 0.0
+    tags = max(block.tags, 1)
+    link_noise = block.chars / (block.chars - block.link_chars) * block.link_chars
+    page_noise = max(body.link_chars, 1) / body.chars * block.chars
+    unlinked = block.chars / max(block.link_chars, 1) * tags / max(block.links, 1)
+    return block.chars / tags * math.log(unlinked + 1, math.log(link_noise + page_noise + math.e))
 
 
 def _own_density_sum(block: Block, body: Block) -> float:
@@ -177,5 +121,72 @@ def _own_density_sum(block: Block, body: Block) -> float:
     return block.runs * composite_density(own, body)
 
 
-def _is_menu(block: Block) -> bool:
-    return block.tag != "p" and block.links >= MENU_LINKS and block.link_chars >= MENU_LINK_SHARE * block.chars
+def _content_roots(densities: Densities) -> set[Block]:
+    """The subtrees that hold content.
+
+    Each block that reaches the threshold, as do all above it, gives its own best subtree; where the
+    page marks out its article, no other is looked for. Titles, short paragraphs and short sections
+    are less dense than any threshold, so they come with the text that they stand beside.
+    """
+    path = densities.path
+    scope = next(block for block in path if block.tag in ("article", "main", "body"))
+    path = path[: path.index(scope) + 1]
+    roots, waiting = {path[0]}, [scope]
+    while waiting:
+        block = waiting.pop()
+        if densities.of[block] >= densities.threshold and block.children:
+            # A lone box of text away from the article is a notice, however dense.
+            roots.add(densities.best[block] if densities.best[block].children else path[0])
+            waiting.extend(block.children)
+    for parent in {root.parent for root in roots if root is not scope}:
+        roots.update(child for child in parent.children if child.tag in TEXT_TAGS)
+
+    # The title may stand above the text, or in a box of its own beside it.
+    boxes = path[1].children if len(path) > 2 else []
+    roots.update(child for block in (*path, *boxes) for child in block.children if child.tag == "h1")
+    for inner, outer in pairwise(path):
+        is_titled = outer.children[0].tag in HEADINGS
+        if outer.tag == "article" or (outer.tag != "body" and (inner.tag in PART_TAGS or is_titled)):
+            roots.add(outer)
+        elif inner.tag == "section":
+            roots.update(child for child in outer.children if child.tag == "section")
+    return roots
+
+
+def _foreign_boxes(blocks: list[Block], densities: Densities) -> set[Block]:
+    """The boxes and lists that belong to no article, although nothing names them.
+
+    They are the parts that miss the threshold and have links outside any sentence, as menus and
+    adverts do, and the boxes that read like an advert or a comment.
+    """
+    stray_links, foreign = {}, set()
+    for block in reversed(blocks):
+        own_links = block.links - sum(child.links for child in block.children)
+        for before, child in pairwise([None, *block.children]):
+            if child.tag in BOX_TAGS or child.tag in ("ul", "ol"):
+                is_clutter = densities.of[child] < densities.threshold and stray_links[child]
+                if _reads_as_foreign(child) or (is_clutter and not _continues_text(child, before)):
+                    foreign.add(child)
+                stray_links[child] = 0
+        is_sentence = (block.tag not in BOX_TAGS or block.text.endswith(".")) and 2 * block.link_chars < block.chars
+        is_exempt = is_sentence or block.tag in HEADINGS or block.tag in ("table", "figure") or block.is_furniture
+        stray_links[block] = 0 if is_exempt else own_links + sum(stray_links[child] for child in block.children)
+    return foreign - set(densities.path)
+
+
+def _reads_as_foreign(box: Block) -> bool:
+    parts = {child.tag for child in box.children}
+    if box.tag == box.parent.tag == "article":
+        # That is how HTML marks a comment, unless it is a titled part of the text.
+        return parts.isdisjoint(HEADINGS)
+    edges = [box, *box.children[:1], *box.children[-1:]]
+    is_quotation = "blockquote" in parts or box.parent.tag == "blockquote"
+    return box.tag == "div" and not is_quotation and any(FOREIGN_LINE.fullmatch(edge.text) for edge in edges)
+
+
+def _continues_text(part: Block, before: Block | None) -> bool:
+    """Whether a box is a section, with a heading or several paragraphs, or a list is one that the text announces."""
+    if part.tag in BOX_TAGS:
+        tags = [child.tag for child in part.children]
+        return not HEADINGS.isdisjoint(tags) or tags.count("p") > 1
+    return part.parent.tag == "li" or bool(before and (before.tag in HEADINGS - {"h1"} or before.text.endswith(":")))

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from salestally.llm import queries
-from salestally.llm.html_blocks import Block
-from salestally.llm.html_text import composite_density, extract_main_text, main_text
+from salestally.llm import html_text, queries
+from salestally.llm.html_blocks import Block, parse_page
+from salestally.llm.html_text import composite_density, extract_main_text, main_text, measure_densities
 from tests.llm.support import by_id, words
 from tests.support import rows_of
 
@@ -19,6 +19,8 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}"
 COMMENTS = f"<article><p>{THIRD}</p><p>{THIRD}</p><p>{THIRD}</p></article>" * 3
 REPLIES = f'<div><a href="/user">Reader</a> wrote<p>{THIRD}</p><a href="#reply">Reply</a></div>' * 4
+ADVERT = '<div>Lose weight fast with this one trick <a href="//ads.example">Shop now</a></div>'
+POST = STORY.replace("h1", "h3")
 
 LAYOUTS = {
     "bare": STORY,
@@ -52,6 +54,18 @@ LAYOUTS = {
     "unclosed hidden item": f"<article><h1>Title</h1><p>{FIRST}<ul><li hidden>no<li>Short.</ul><p>{SECOND}</article>",
     "hidden rule": f"<article><h1>Title</h1><p>{FIRST}<p>Sh<span hidden><hr></span>ort.<p>{SECOND}</article>",
     "hidden article": f"<div hidden><main><h1>Other</h1>{COMMENTS}</main></div><div>{STORY}</div>",
+    "sections on topics": f'<article><h1>Title</h1><section id="related-work"><p>{FIRST}</section>'
+    f'<div id="social-impact"><p>Short.</div><section id="market-share"><p>{SECOND}</section></article>',
+    "sections in a box": f'<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}</div><div><p>Short.</div>'
+    f'<div class="market-share"><p>{SECOND}</div></div><div class="acme-consent-sdk"><p>{THIRD}<p>{THIRD}</div>',
+    "post in a widget": f'<h1>Site</h1><nav>{LINKS}</nav><main><div class="widget Blog">{POST}</div></main>',
+    "post in a layout": f'<nav>{LINKS}</nav><div class="sidebar-layout"><div>{POST}</div><aside>More</aside></div>',
+    "post in a form": f"<form><ul>{LINKS}</ul><div>{POST}</div></form><footer>Site</footer>",
+    "post beside a longer sidebar": f'<div>{POST}</div><div class="sidebar"><h3>About</h3>{COMMENTS}</div>',
+    "nameless advert inside": f"<article><h1>Title</h1><p>{FIRST}</p>{ADVERT}<p>Short.<p>{SECOND}</article>",
+    "labelled advert inside": f"<article>{STORY}<div><p>Advertisement<p>{THIRD}</div></article>",
+    "nameless comments inside": f"<article>{STORY}{REPLIES}<div><b>Ann</b> says:<p>{THIRD}</div></article>",
+    "comment as an inner article": f"<article>{STORY}<article><p>{THIRD}</p></article></article>",
     "line breaks": f"<ul>{LINKS}</ul><div>Title<br><br>{FIRST}<br> <br>Short.<hr>{SECOND}</div><div>(c) Site</div>",
 }
 
@@ -72,6 +86,70 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert not result
 
 
+def test_density_finds_the_sample_articles_without_their_tag(sample_dir):
+    for page in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist():
+        assert main_text(page.replace("article>", "div>")) == main_text(page)
+
+
+def test_the_threshold_decides_inside_an_article_too(monkeypatch):
+    monkeypatch.setattr(html_text, "measure_densities", lambda blocks: measure_densities(blocks)._replace(threshold=0))
+    assert "Shop now" in main_text(LAYOUTS["nameless advert inside"])
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<p>It rose to <span class="share-price">42 dollars</span> today', "It rose to 42 dollars today"),
+        ('<p><i class="comment">Well</i>, yes<span class="ad">Buy</span>.', "Well, yes."),
+        ('<h2>Sources</h2><ul><li><a href="//a">One</a><li><a href="//b">Two</a></ul>', "Sources\nOne\nTwo"),
+        ('<section><h2>Sources</h2><ol><li><a href="//a">One</a></ol></section>', "Sources\nOne"),
+        ('<section id="cookies"><h2>Cookies</h2><p>Bake them.</section>', "Cookies\nBake them."),
+        ('<div>See <a href="/x">this</a> for more.</div><p><a href="/y">Report</a>', "See this for more.\nReport"),
+        ("<div><p>Ann wrote:<blockquote>No.</blockquote></div>", "Ann wrote:\nNo."),
+    ],
+)
+def test_what_only_looks_like_furniture_stays(markup, text):
+    assert main_text(f"<nav>{LINKS}</nav><article>{STORY}{markup}</article>") == f"{STORY_TEXT}\n{text}"
+
+
+def test_the_earlier_of_two_equally_dense_articles_wins():
+    first, second = (f"<article><p>{word * 90}<p>{word * 90}</article>" for word in "ab")
+    assert set(main_text(first + second)) == {"a", "\n"} and set(main_text(second + first)) == {"b", "\n"}
+
+
+# A paragraph is its numbers of plain and of linked characters, and a box is a list.
+TREES = st.recursive(st.tuples(st.integers(1, 300), st.integers(0, 40)), lambda parts: st.lists(parts, max_size=4))
+
+
+@given(st.lists(TREES, min_size=1, max_size=4))
+def test_the_best_subtree_and_its_threshold_equal_brute_force(body):
+    def markup(node):
+        if isinstance(node, list):
+            return f"<div>{''.join(map(markup, node))}</div>"
+        return f"<p>{'x' * node[0]}" + f"<a href=/>{'y' * node[1]}</a>" * (node[1] > 0) + "</p>"
+
+    def density(node):
+        text, whole = markup(node), markup(body)
+        plain, linked, links = text.count("x"), text.count("y"), text.count("<a")
+        chars, tags = plain + linked, max(text.count("</") - 1, 1)
+        if not plain:
+            return 0
+        noise = chars / plain * linked + max(whole.count("y"), 1) / (whole.count("x") + whole.count("y")) * chars
+        return chars / tags * math.log(chars / max(linked, 1) * tags / max(links, 1) + 1, math.log(noise + math.e))
+
+    def candidates(node, above):
+        parts, lowest = node if isinstance(node, list) else [], min(above, density(node))
+        yield sum(map(density, parts or [node])), lowest
+        for part in parts:
+            yield from candidates(part, lowest)
+
+    every = list(candidates(body, math.inf))
+    thresholds = [lowest for total, lowest in every if total == pytest.approx(max(every)[0])]
+    found = measure_densities(parse_page("".join(map(markup, body))).blocks)
+    assert pytest.approx(found.threshold) in thresholds
+    assert sum(map(found.of.get, found.path[0].children or found.path[:1])) == pytest.approx(max(every)[0])
+
+
 def test_an_articles_own_section_on_comments_stays():
     page = f"<article>{STORY}<h2>Comments</h2><p>They start with a hash.</p><div><pre># note</pre></div></article>"
     assert main_text(page) == f"{STORY_TEXT}\nComments\nThey start with a hash.\n# note"
