@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 PUBLIC, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, LIMITED_USE, NOT_GRANTED = 0.1, 0.25, 0.5, 0.75, 0.9, 1.0
 UNKNOWN = "unknown"
+CC_BY = "cc-by"
 
 
 class Family(NamedTuple):
@@ -28,7 +30,18 @@ FAMILIES = {
     "isc": Family(PERMISSIVE, ("isc",), ("isc license",)),
     "zlib": Family(PERMISSIVE, ("zlib",), ("zlib license",)),
     "boost": Family(PERMISSIVE, ("bsl",), ("boost software license",)),
-    "cc-by": Family(PERMISSIVE, ("cc-by",), ("cc by", "creative commons attribution")),
+    "python": Family(PERMISSIVE, ("python", "psf"), ("python software foundation license",)),
+    "postgresql": Family(PERMISSIVE, ("postgresql",), ("postgresql license",)),
+    "php": Family(PERMISSIVE, ("php",), ("php license",)),
+    "openssl": Family(PERMISSIVE, ("openssl",), ("openssl license",)),
+    "ncsa": Family(PERMISSIVE, ("ncsa",), ("ncsa open source license",)),
+    "afl": Family(PERMISSIVE, ("afl",), ("academic free license",)),
+    "upl": Family(PERMISSIVE, ("upl",), ("universal permissive license",)),
+    CC_BY: Family(PERMISSIVE, ("cc-by",), ("cc by", "creative commons attribution", "creativecommons org licenses by")),
+    "artistic": Family(WEAK_COPYLEFT, ("artistic",), ("artistic license 2 0", "perl artistic license")),
+    "cddl": Family(WEAK_COPYLEFT, ("cddl",), ("common development and distribution license",)),
+    "ms-pl": Family(WEAK_COPYLEFT, ("ms-pl",), ("microsoft public license",)),
+    "ofl": Family(WEAK_COPYLEFT, ("ofl",), ("sil open font license",)),
     "mpl": Family(WEAK_COPYLEFT, ("mpl",), ("mozilla public license",)),
     "epl": Family(WEAK_COPYLEFT, ("epl",), ("eclipse public license",)),
     "lgpl": Family(
@@ -37,9 +50,14 @@ FAMILIES = {
     "gpl": Family(COPYLEFT, ("gpl",), ("general public license", "general public licence", "gnu gpl")),
     "agpl": Family(COPYLEFT, ("agpl",), ("affero general public license", "gnu agpl")),
     "gfdl": Family(COPYLEFT, ("gfdl",), ("gnu free documentation license",)),
-    "cc-by-sa": Family(COPYLEFT, ("cc-by-sa",), ("cc by sa", "creative commons attribution sharealike")),
-    "cc-by-nc": Family(LIMITED_USE, ("cc-by-nc",), ("cc by nc", "creative commons attribution noncommercial")),
-    "cc-by-nd": Family(LIMITED_USE, ("cc-by-nd",), ("cc by nd", "creative commons attribution noderivatives")),
+    "eupl": Family(COPYLEFT, ("eupl",), ("european union public licence", "european union public license")),
+    "osl": Family(COPYLEFT, ("osl",), ("open software license",)),
+    "odbl": Family(COPYLEFT, ("odbl",), ("open database license",)),
+    "cc-by-sa": Family(COPYLEFT, (), ()),
+    "cc-by-nc": Family(LIMITED_USE, (), ()),
+    "cc-by-nd": Family(LIMITED_USE, (), ()),
+    "busl": Family(LIMITED_USE, ("busl",), ("business source license",)),
+    "sspl": Family(LIMITED_USE, ("sspl",), ("server side public license",)),
     "rights-reserved": Family(NOT_GRANTED, (), ("all rights reserved",)),
     UNKNOWN: Family(NOT_GRANTED, (), ()),
 }
@@ -47,6 +65,22 @@ LABEL_BY_IDENTIFIER = {identifier: label for label, family in FAMILIES.items() f
 # The longest known start of an identifier, up to its version or the next part of its name.
 KNOWN_START = re.compile(f"({'|'.join(sorted(LABEL_BY_IDENTIFIER, key=len, reverse=True))})(?![a-z])")
 
+# How the conditions that may follow a Creative Commons attribution licence are written.
+CC_CONDITIONS = {
+    "cc-by-nc": "nc|non? ?commercial(?: use)?",
+    "cc-by-nd": "nd|non? ?deriv(?:s|atives|ative works|ative)?",
+    "cc-by-sa": "sa|share ?alike",
+}
+CC_SEQUENCE = re.compile(rf"(?: (?:{'|'.join(CC_CONDITIONS.values())}|and|v?[0-9]+)\b)*")
+
+# The SPDX exceptions in common use, all of which grant more than their licence alone. A version may follow.
+EXCEPTIONS = """389-exception autoconf-exception bison-exception bootloader-exception classpath-exception
+    clisp-exception ecos-exception fltk-exception font-exception freertos-exception gcc-exception gnat-exception
+    gpl-3.0-linking-exception lgpl-3.0-linking-exception libtool-exception linux-syscall-note llvm-exception
+    ocaml-lgpl-linking-exception openjdk-assembly-exception openvpn-openssl-exception qt-gpl-exception
+    qt-lgpl-exception swift-exception u-boot-exception universal-foss-exception wxwindows-exception""".split()
+KNOWN_EXCEPTION = re.compile(rf"(?:{'|'.join(map(re.escape, EXCEPTIONS))})(?:-[0-9.]+)?")
+
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 
@@ -61,12 +95,21 @@ class Terms(NamedTuple):
 UNREADABLE = Terms(frozenset({UNKNOWN}), NOT_GRANTED)
 
 
+def with_conditions(label: str, words: str, end: int) -> str:
+    """The family of a name that ends at a place in some words: for Creative Commons, its strictest condition's."""
+    if label != CC_BY:
+        return label
+    sequence = CC_SEQUENCE.match(words, end)[0]
+    return next((name for name, written in CC_CONDITIONS.items() if re.search(rf" (?:{written})\b", sequence)), label)
+
+
 def read_expression(text: bytes, start: int = 0) -> tuple[Terms, int]:
     """The terms of the SPDX expression at ``start``, and where it ends.
 
     It ends with its line or where prose or a comment mark follows it. OR leaves a choice, so it
-    takes the milder side; AND takes the stricter; WITH names an exception, which weakens copyleft.
-    A malformed expression grants nothing and is labelled ``unknown``.
+    takes the milder side; AND takes the stricter; WITH joins a single licence to an exception. A known
+    one weakens copyleft, while any other could restrict it further and so is ``unknown``. That label
+    grants nothing, and is also given to a malformed expression.
     """
     tokens, end = [], start
     while match := TOKEN.match(text, end):
@@ -88,14 +131,16 @@ def _is_operator(match: re.Match[bytes]) -> bool:
         return False
     following = TOKEN.match(match.string, match.end())
     word = following[1].decode().lower() if following else ""
-    return match[1].isupper() or not word.isalpha() or bool(KNOWN_START.match(word))
+    is_name = "-" in word if match[1].lower() == b"with" else not word.isalpha() or KNOWN_START.match(word)
+    return match[1].isupper() or bool(is_name)
 
 
-def _postfix(tokens: Iterable[str]) -> Iterator[str]:
+def _postfix(tokens: Sequence[str]) -> Iterator[str]:
     """The tokens in postfix order, by Dijkstra's shunting yard."""
     waiting, wants_operand = [], True
-    for token in tokens:
-        if wants_operand == (token in PRECEDENCE or token == ")"):
+    for earlier, last, token in zip(["", "", *tokens], ["", *tokens], tokens):
+        lacks_licence = token == "with" and (last == ")" or earlier == "with")
+        if lacks_licence or (last, token) == ("with", "(") or wants_operand == (token in PRECEDENCE or token == ")"):
             raise ValueError(f"Unexpected {token}.")
         wants_operand = token in PRECEDENCE or token == "("
         if token == "(":
@@ -119,16 +164,21 @@ def _postfix(tokens: Iterable[str]) -> Iterator[str]:
 
 def _evaluate(postfix: Iterable[str]) -> Terms:
     stack = []
-    for token in postfix:
+    for last, token in pairwise(["", *postfix]):
         if token not in PRECEDENCE:
-            known = KNOWN_START.match(token)
-            label = LABEL_BY_IDENTIFIER[known[1]] if known else UNKNOWN
-            stack.append(Terms(frozenset({label}), FAMILIES[label].restriction))
+            stack.append(_terms_of(token))
             continue
         right, left = stack.pop(), stack.pop()
-        if token == "with":
+        if token == "with" and KNOWN_EXCEPTION.fullmatch(last):
             stack.append(Terms(left.labels, WEAK_COPYLEFT if left.restriction == COPYLEFT else left.restriction))
         else:
-            choose = min if token == "or" else max
+            right, choose = UNREADABLE if token == "with" else right, min if token == "or" else max
             stack.append(Terms(left.labels | right.labels, choose(left.restriction, right.restriction)))
     return stack.pop()
+
+
+def _terms_of(identifier: str) -> Terms:
+    if not (known := KNOWN_START.match(identifier)):
+        return UNREADABLE
+    label = with_conditions(LABEL_BY_IDENTIFIER[known[1]], identifier.replace("-", " "), known.end())
+    return Terms(frozenset({label}), FAMILIES[label].restriction)

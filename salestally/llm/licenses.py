@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salestally.llm.batches import Batches, map_batches, text_slices
 from salestally.llm.frames import id_and_text
-from salestally.llm.license_terms import FAMILIES, read_expression
+from salestally.llm.license_terms import FAMILIES, read_expression, with_conditions
 
 TAG = "spdx license identifier"
 # What stands between the tag and its expression, in a comment or as a quoted key and value.
@@ -37,7 +37,7 @@ FINDINGS_TYPE = pa.list_(
 
 
 class Finding(NamedTuple):
-    """A phrase or tag and the word at which it starts. One inside a longer phrase has no restriction of its own."""
+    """A phrase or tag and the word at which it starts. One inside another finding has no restriction of its own."""
 
     phrase: str
     word: int
@@ -58,8 +58,9 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     from 0.1 for the public domain to 1 where nothing is granted. "All rights reserved" heads many
     open licences, so it counts only when it stands alone.
 
-    A null or empty text has no words and no findings. Every row is scanned on its own, also with a
-    null or repeated id. Other columns are ignored, and an empty table gives an empty result.
+    A null or empty text has no words and no findings, and a very long one is scanned whole, in one
+    task and linear time. Every row is scanned on its own, also with a null or repeated id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     scanned = map_batches(
         id_and_text(documents, id_column, text_column),
@@ -111,8 +112,10 @@ def scan_text(text: bytes) -> tuple[int, list[Finding]]:
             terms, stop = read_expression(text, after_tag)
             expression = text[after_tag:stop].decode().strip()
             findings.append(Finding(phrase, word, expression, sorted(terms.labels), terms.restriction))
+            covered = max(covered, int(np.searchsorted(origins, stop)))
         else:
-            restriction = FAMILIES[label].restriction if end > covered else None
-            findings.append(Finding(phrase, word, None, [label], restriction))
+            family = with_conditions(label, words, end)
+            restriction = FAMILIES[family].restriction if end > covered else None
+            findings.append(Finding(phrase, word, None, [family], restriction))
         covered = max(covered, end)
     return words.count(" ") - 1, findings

@@ -52,6 +52,17 @@ def test_any_text_equals_brute_force(text):
         ("MIT\nOR CC0-1.0", "mit", 0.25),
         ("ISC OR Zlib) and so on", "isc zlib", 0.25),
         ("MIT AND LicenseRef-Own", "mit unknown", 1.0),
+        ("GPL-3.0 WITH no-such-exception", "gpl unknown", 1.0),
+        ("Apache-2.0 with Commons-Clause", "apache unknown", 1.0),
+        ("GPL-3.0-only WITH MIT", "gpl unknown", 1.0),
+        ("GPL-2.0 with 3 changes", "gpl", 0.75),
+        ("GPL-2.0 with Linux-syscall-note OR AGPL-3.0", "agpl gpl", 0.5),
+        ("(GPL-2.0 OR GPL-3.0) WITH Classpath-exception-2.0", "unknown", 1.0),
+        ("GPL-2.0 WITH (Classpath-exception-2.0)", "unknown", 1.0),
+        ("GPL-2.0 WITH GCC-exception-2.0 WITH Font-exception-2.0", "unknown", 1.0),
+        ("Python-2.0 AND PostgreSQL", "postgresql python", 0.25),
+        ("Artistic-2.0 OR CDDL-1.0", "artistic cddl", 0.5),
+        ("CC-BY-3.0-DE AND CC-BY-SA-4.0", "cc-by cc-by-sa", 0.75),
         ("(" * 5000 + "MIT" + ")" * 5000, "mit", 0.25),
         *((malformed, "unknown", 1.0) for malformed in ("", "MITRE", "MIT OR", "(MIT", "AND MIT", "()")),
     ],
@@ -61,6 +72,27 @@ def test_expressions(expression, labels, restriction):
     assert read_expression(expression.encode())[0] == (set(labels.split()), restriction)
 
 
+@pytest.mark.parametrize(
+    ("notice", "label", "restriction"),
+    [
+        ("Creative Commons Attribution-NoDerivs 3.0", "cc-by-nd", 0.9),
+        ("Creative Commons Attribution-Non-Commercial 4.0", "cc-by-nc", 0.9),
+        ("Creative Commons Attribution Share Alike 3.0", "cc-by-sa", 0.75),
+        ("Creative Commons Attribution 2.5, ShareAlike and NonCommercial", "cc-by-nc", 0.9),
+        ("Creative Commons Attribution-No Derivative Works", "cc-by-nd", 0.9),
+        ("https://creativecommons.org/licenses/by-nc-nd/4.0/", "cc-by-nc", 0.9),
+        ("CC BY 4.0 and safe for non-commercial use too", "cc-by", 0.25),
+    ],
+)
+def test_creative_commons_conditions_are_read_in_any_spelling_and_order(notice, label, restriction):
+    assert [(found.labels, found.restriction) for found in scan_text(notice.encode())[1]] == [([label], restriction)]
+
+
+def test_a_phrase_inside_an_expression_does_not_undo_its_choice():
+    _, findings = scan_text(b"SPDX-License-Identifier: CC-BY-NC-4.0 OR MIT\nCC BY-SA")
+    assert [found.restriction for found in findings] == [0.25, None, 0.75]
+
+
 def test_odd_rows(spark):
     tagged = "é é // SPDX-License-Identifier: (MIT OR GPL-2.0)\ncode"
     rows = [(1, None), (2, ""), (3, tagged), (3, tagged), (None, "GNU Lesser General\nPublic-License")]
@@ -74,7 +106,7 @@ def test_odd_rows(spark):
         (None, 5, "gpl lgpl", 0.5, 1, None): 1,
         (4, 3, "rights-reserved", 1.0, 0, None): 1,
         (5, 5, "bsd rights-reserved", 0.25, 0, None): 1,
-        (6, 2_000_003, "cc-by cc-by-nc", 0.9, 2_000_000, None): 1,
+        (6, 2_000_003, "cc-by-nc", 0.9, 2_000_000, None): 1,
     }
 
 
