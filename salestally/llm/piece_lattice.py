@@ -1,18 +1,22 @@
 """A SentencePiece model seen as a lattice of pieces, and the max-plus algebra of its chunks.
 
-The state at a boundary is the piece that covers the character before it. A chunk's transfer matrix
-holds the best sum of piece scores from each state on its left to each on its right.
-
-Under a unigram model any piece may follow any other, and the best path is the Viterbi path. Under
-a BPE model two pieces may be neighbours only if merging their joint text gives them back. Exactly
-one path is then left, that of the merges, and all other entries are minus infinity.
+The state of a path at a boundary is where its first piece past the boundary ends, with what the
+next piece must know of that one. A chunk's transfer matrix holds the best sum of piece scores from
+each state on its left to each on its right.
+
+Under a unigram model any piece may follow any other, and the best path is the Viterbi path. Of
+equally good ones it is that with the longest last piece, then the longest before that, and so on.
+Under a BPE model two pieces may be neighbours only if merging their joint text gives them back,
+which leaves exactly one path, that of the merges.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +32,18 @@ WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 NO_NORMALISATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 # SentencePiece scores an unknown character this far below its worst piece.
 UNKNOWN_PENALTY = 10
+# Scores are counted in whole steps, so that a sum does not depend on where a document is cut.
+SCORE_STEPS = 2**20
+# A worker remembers this many pairs of pieces, and this many chunks, which repeat in a long run of padding.
+CACHED_PAIRS = 2**16
+CACHED_CHUNKS = 64
 
-Span = tuple[int, int]
+# A place between two pieces, and the piece before it. A unigram model notes that only if it is unknown.
+State = tuple[int, str]
+# For each place, the best ways there by entry state and noted piece: their score, previous state and last piece.
+Table = dict[int, dict[tuple[int, str], tuple[int, State | None, str]]]
+# The finite cells of a transfer matrix as entry, exit and score. Of two that tie for an exit, the earlier wins.
+Matrix = Sequence[tuple[int, int, int]]
 
 
 class Chunk(NamedTuple):
@@ -44,18 +58,25 @@ class PieceModel:
     """Encodes normalised text, whole or in chunks, and decodes it."""
 
     def __init__(self, definition: bytes) -> None:
-        self.processor = SentencePieceProcessor(model_proto=definition)
+        self.processor = processor = SentencePieceProcessor(model_proto=definition)
         self._segmenter = SentencePieceProcessor(model_proto=definition + NO_NORMALISATION)
-        ids = list(range(self.processor.get_piece_size()))
-        is_fallback = np.logical_or(self.processor.is_byte(ids), self.processor.is_unknown(ids))
-        is_text = ~is_fallback & ~np.array(self.processor.is_control(ids))
-        scores = np.array(self.processor.get_score(ids))
-        self._scores = np.where(is_fallback, scores.min() - UNKNOWN_PENALTY, scores)
-        self._ids = {self.processor.id_to_piece(each): each for each in np.flatnonzero(is_text).tolist()}
+        self._size = processor.get_piece_size()
+        self._merges = not _ranks_paths(processor)
+        special = (processor.is_byte, processor.is_unknown, processor.is_control)
+        ids = np.flatnonzero(~np.any([test(list(range(self._size))) for test in special], axis=0)).tolist()
+        self._ids = dict(zip(processor.id_to_piece(ids), ids))
+        # A BPE model's scores only rank its merges, and its one path needs none.
+        steps = 0 if self._merges else SCORE_STEPS
+        self._scores = {piece: round(score * steps) for piece, score in zip(self._ids, processor.get_score(ids))}
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY * steps
+        self._prefixes = {piece[:stop] for piece in self._ids for stop in range(1, len(piece))}
+        self._joined_letters = {piece[at : at + 2] for piece in self._ids for at in range(len(piece) - 1)}
         self.longest_piece = max(map(len, self._ids))
-        self._has_words = not any(map(WORD_START.search, self._ids))
-        self._merges = not _ranks_paths(self.processor)
+        self._has_words = SPACE in self._ids and not any(map(WORD_START.search, self._ids))
         self._words = WordEncoder(self._encode_words)
+        self._may_follow = lru_cache(CACHED_PAIRS)(self._may_follow)
+        self.transfer_matrix = lru_cache(CACHED_CHUNKS)(self.transfer_matrix)
+        self.backtrace = lru_cache(CACHED_CHUNKS)(self.backtrace)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of normalised texts. Where no piece spans two words, each distinct word is segmented once."""
@@ -79,7 +100,7 @@ class PieceModel:
             if ids is None or ids.null_count:
                 return None
             ids = ids.to_numpy()
-            return self.processor.decode(ids.tolist()) if ((ids >= 0) & (ids < len(self._scores))).all() else None
+            return self.processor.decode(ids.tolist()) if ((ids >= 0) & (ids < self._size)).all() else None
 
         return pa.array([text_of(each.values) for each in lists], pa.string())
 
@@ -92,59 +113,92 @@ class PieceModel:
             chunks.append(Chunk(text[start : end + margin], begin - start, end - start))
         return chunks
 
-    def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
-        """The chunk's matrix, less the score of the whole words in its middle, which every path shares."""
-        text, begin, end = chunk
-        inner = WORD_START.finditer(text, begin + self.longest_piece, max(end - self.longest_piece, 0))
-        if self._has_words and (cuts := [match.start() for match in inner]):
-            text, end = text[: cuts[0]] + text[cuts[-1] :], end - (cuts[-1] - cuts[0])
-        entries, exits = self._states(text, begin), self._states(text, end)
-        matrix = np.full((len(entries), len(exits)), -np.inf)
-        for row, entry in enumerate(entries):
-            for column, exit_ in enumerate(exits):
-                inner_ids = self._segmenter.encode(self._free_text(text, entry, exit_))
-                if (path := self._path(text, entry, exit_, inner_ids)) is not None:
-                    matrix[row, column] = self._scores[path].sum()
-        return matrix
-
-    def backtrace(self, chunks: Sequence[Chunk], entries: Sequence[int], exits: Sequence[int]) -> list[np.ndarray]:
-        """The ids on each chunk's best path between two of its states, without the piece that it enters by."""
-        ways = [
-            (text, self._states(text, begin)[entry], self._states(text, end)[exit_])
-            for (text, begin, end), entry, exit_ in zip(chunks, entries, exits)
-        ]
-        inner = self.encode([self._free_text(*way) for way in ways])
-        return [self._path(*way, ids.values.to_numpy()) for way, ids in zip(ways, inner)]
-
-    def _states(self, text: str, boundary: int) -> list[Span]:
-        """The pieces that can cover the character before a boundary; an empty one at the document's ends."""
-        if boundary in (0, len(text)):
-            return [(boundary, boundary)]
-        return [
-            (start, stop)
-            for start in range(max(boundary - self.longest_piece, 0), boundary)
-            for stop in range(boundary, min(start + self.longest_piece, len(text)) + 1)
-            if stop - start == 1 or text[start:stop] in self._ids
-        ]
-
-    def _free_text(self, text: str, entry: Span, exit_: Span) -> str:
-        """What is segmented between two states. Merges must also see the states, to confirm them."""
-        return text[entry[0] : exit_[1]] if self._merges else text[entry[1] : exit_[0]]
-
-    def _path(self, text: str, entry: Span, exit_: Span, inner_ids: Sequence[int]) -> np.ndarray | None:
-        first, last = (self._piece_ids(text[start:stop]) for start, stop in (entry, exit_))
-        path = np.concatenate([inner_ids] if self._merges else [first, inner_ids, last]).astype(np.int32)
-        if path[: len(first)].tolist() != first or path[len(path) - len(last) :].tolist() != last:
-            return None
+    def transfer_matrix(self, chunk: Chunk) -> Matrix:
+        """The chunk's matrix, from one forward pass that carries all entry states."""
+        table, cells = self._forward(chunk, self._states(chunk.text, chunk.begin), self._middle(chunk)), []
+        for exit_, (place, piece) in enumerate(self._states(chunk.text, chunk.end)):
+            ways = {entry: score for (entry, noted), (score, _, _) in table[place].items() if noted == piece}
+            order = {entry: [] if self._merges else list(_steps_back(table, entry, (place, piece))) for entry in ways}
+            cells += [(entry, exit_, ways[entry]) for entry in sorted(ways, key=order.get)]
+        return cells
+
+    def backtrace(self, chunk: Chunk, entry: int, exit_: int) -> list[int]:
+        """The ids on the chunk's best path between two of its states."""
+        first, last = self._states(chunk.text, chunk.begin)[entry], self._states(chunk.text, chunk.end)[exit_]
+        return self._best_ids(chunk, first, last, self._middle(chunk))
+
+    def _forward(self, chunk: Chunk, entries: Sequence[State], middle: range) -> Table:
+        table: Table = defaultdict(dict)
+        for entry, (place, piece) in enumerate(entries):
+            table[place][entry, piece] = 0, None, ""
+        place = chunk.begin
+        while place < chunk.end:
+            is_middle = place in middle
+            for piece in [chunk.text[place : middle.stop]] if is_middle else self._pieces_at(chunk.text, place):
+                stop, noted = self._state_after(chunk.text, place, piece)
+                gain, ahead = 0 if is_middle else self._scores.get(piece, self._unknown_score), table[stop]
+                for (entry, before), (score, _, _) in table[place].items():
+                    if is_middle or not self._merges or self._may_follow(before, piece):
+                        # Longer pieces get here first, and keep their place in a tie.
+                        key = entry, "" if is_middle else noted
+                        if key not in ahead or score + gain > ahead[key][0]:
+                            ahead[key] = score + gain, (place, before), piece
+            place = middle.stop if is_middle else place + 1
+        return table
+
+    def _middle(self, chunk: Chunk) -> range:
+        """The stretch between the chunk's first and last place that no piece can span. All paths share it."""
+        inner = range(chunk.begin + self.longest_piece, chunk.end - self.longest_piece)
+        first, last = (
+            next((place for place in places if chunk.text[place - 1 : place + 1] not in self._joined_letters), 0)
+            for places in (inner, reversed(inner))
+        )
+        return range(first, last)
+
+    def _best_ids(self, chunk: Chunk, first: State, last: State, middle: range) -> list[int]:
+        ids, unknown = [], self.processor.unk_id()
+        for start, piece in reversed(list(_steps_back(self._forward(chunk, [first], middle), 0, last))):
+            ids += self.encode([piece]).values.to_numpy().tolist() if start in middle else self._piece_ids(piece)
+        if unknown not in ids:
+            return ids
         # A run of unknown characters is one id.
-        is_unknown = path == self.processor.unk_id()
-        return np.delete(path, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))[len(first) :]
+        before = self._piece_ids(first[1])[-1:] or [None]
+        return [each for previous, each in pairwise(before + ids) if not previous == each == unknown]
+
+    def _states(self, text: str, boundary: int) -> list[State]:
+        """Those after each piece that can cover the character before a boundary; just one at the document's ends."""
+        if boundary in (0, len(text)):
+            return [(boundary, "")]
+        starts = range(max(boundary - self.longest_piece, 0), boundary)
+        states = {self._state_after(text, start, piece) for start in starts for piece in self._pieces_at(text, start)}
+        return sorted(state for state in states if state[0] >= boundary)
+
+    def _state_after(self, text: str, start: int, piece: str) -> State:
+        stop = start + len(piece)
+        return stop, piece if stop < len(text) and (self._merges or piece not in self._ids) else ""
+
+    def _pieces_at(self, text: str, start: int) -> Iterator[str]:
+        """The character at a place, be it known or not, and the longer pieces that start with it."""
+        yield (piece := text[start])
+        while piece in self._prefixes and start + len(piece) < len(text):
+            piece = text[start : start + len(piece) + 1]
+            if piece in self._ids:
+                yield piece
+
+    def _may_follow(self, before: str, piece: str) -> bool:
+        if before and before[-1] + piece[0] not in self._joined_letters:
+            return self._may_follow("", piece)
+        return self._segmenter.encode(before + piece) == self._piece_ids(before) + self._piece_ids(piece)
 
     def _piece_ids(self, piece: str) -> list[int]:
         return [self._ids[piece]] if piece in self._ids else self._segmenter.encode(piece)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self._segmenter.encode(words, num_threads=1)
+        """The library's merges are the one BPE path. Its Viterbi search rounds, and would break ties by chance."""
+        if self._merges:
+            encoded = self._segmenter.encode(words, num_threads=1)
+        else:
+            encoded = [self._best_ids(Chunk(word, 0, len(word)), (0, ""), (len(word), ""), range(0)) for word in words]
         ids = np.fromiter((each for word in encoded for each in word), TOKEN)
         return pack(ids, offsets_of(np.fromiter(map(len, encoded), np.int64))).to_numpy(zero_copy_only=False).tolist()
 
@@ -155,7 +209,7 @@ def load_model(definition: bytes) -> PieceModel:
     return PieceModel(definition)
 
 
-def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
+def best_states(matrices: Sequence[Matrix]) -> list[int]:
     """The state at every boundary on the best path through a document's matrices.
 
     The max-plus product is associative, so neighbours are multiplied in pairs, level by level. On
@@ -163,18 +217,40 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     """
     levels = []
     while len(matrices) > 1:
-        sums = [left[:, :, None] + right for left, right in zip(matrices[::2], matrices[1::2])]
-        levels.append([each.argmax(axis=1) for each in sums])
-        matrices = [*(each.max(axis=1) for each in sums), *matrices[2 * len(sums) :]]
-    if not np.isfinite(matrices[0][0, 0]):
+        products, middles = zip(*map(_multiply, matrices[::2], matrices[1::2]))
+        levels.append(middles)
+        matrices = [*products, *matrices[2 * len(products) :]]
+    if not matrices[0]:
         raise ValueError("The model admits no path through the document.")
     states = [0, 0]
     for middles in reversed(levels):
         refined = [state for n, middle in enumerate(middles) for state in (states[n], middle[states[n], states[n + 1]])]
-        states = [*map(int, refined), *states[len(middles) :]]
+        states = [*refined, *states[len(middles) :]]
     return states
 
 
+def _multiply(left: Matrix, right: Matrix) -> tuple[Matrix, dict[tuple[int, int], int]]:
+    """The product, and the state in the middle of each of its cells. The right factor breaks ties first."""
+    arriving, scores, middles = defaultdict(list), {}, {}
+    for entry, middle, score in left:
+        arriving[middle].append((entry, score))
+    for middle, exit_, gain in right:
+        for entry, score in arriving[middle]:
+            if (entry, exit_) not in scores or score + gain > scores[entry, exit_]:
+                scores.pop((entry, exit_), None)
+                scores[entry, exit_], middles[entry, exit_] = score + gain, middle
+    return [(*ends, score) for ends, score in scores.items()], middles
+
+
+def _steps_back(table: Table, entry: int, state: State) -> Iterator[tuple[int, str]]:
+    """The start and text of each piece on the best way from an entry to a state, last first."""
+    while True:
+        _, state, piece = table[state[0]][entry, state[1]]
+        if state is None:
+            return
+        yield state[0], piece
+
+
 def _ranks_paths(processor: SentencePieceProcessor) -> bool:
     """Whether it is a unigram model, the only kind that can list runners-up."""
     try:

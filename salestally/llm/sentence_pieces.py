@@ -43,9 +43,10 @@ def encode_pieces(
     ``decode_again`` adds the text that the ids give back as ``decoded``. That takes half the
     memory of calling ``decode_pieces`` on the result, which runs a second Python worker per task.
 
-    Of unigram paths with equal scores, a giant text may take another than the model's own. A null
-    or empty text has no ids. Every row is encoded on its own, also with a null or repeated id.
-    Other columns are ignored, and an empty table gives an empty result.
+    Of unigram paths with equal scores, the one with the longer pieces at its end is taken, so the
+    ids never depend on ``giant_bytes`` or ``chunk_chars``. A null or empty text has no ids. Every
+    row is encoded on its own, also with a null or repeated id. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     model = _share_model(documents, model_path)
     texts = id_and_text(documents, id_column, text_column).select("doc_id", F.crc32("text").alias("text_crc32"), "text")
@@ -58,7 +59,7 @@ def encode_pieces(
     chunks = checkpoint(map_batches(giants, cut, f"{CHUNK}, text string, begin int, end int"))
     chunks = chunks.repartition("row", "chunk")
     states = (
-        map_batches(chunks, partial(_transfer_matrices, model=model), f"{PLACE}, entries int, matrix binary")
+        map_batches(chunks, partial(_transfer_matrices, model=model), f"{PLACE}, matrix binary")
         .groupBy("row")
         .applyInArrow(_scan_document, f"{PLACE}, entry int, exit int")
     )
@@ -125,17 +126,14 @@ def _chunks_in(batch: pa.RecordBatch) -> list[Chunk]:
 
 def _transfer_matrices(batches: Batches, model: Broadcast) -> Batches:
     for batch in text_slices(batches):
-        matrices = list(map(load_model(model.value).transfer_matrix, _chunks_in(batch)))
-        yield (
-            batch.select(["row", "chunk"])
-            .append_column("entries", pa.array(map(len, matrices), pa.int32()))
-            .append_column("matrix", pa.array([matrix.tobytes() for matrix in matrices], pa.binary()))
-        )
+        matrices = map(load_model(model.value).transfer_matrix, _chunks_in(batch))
+        packed = pa.array([np.array(matrix, np.int64).tobytes() for matrix in matrices], pa.binary())
+        yield batch.select(["row", "chunk"]).append_column("matrix", packed)
 
 
 def _scan_document(chunks: pa.Table) -> pa.Table:
     chunks = chunks.sort_by("chunk")
-    matrices = [np.frombuffer(row["matrix"]).reshape(row["entries"], -1) for row in chunks.to_pylist()]
+    matrices = [np.frombuffer(cells, np.int64).reshape(-1, 3).tolist() for cells in chunks["matrix"].to_pylist()]
     states = pa.array(best_states(matrices), pa.int32())
     return chunks.select(["row", "chunk"]).append_column("entry", states[:-1]).append_column("exit", states[1:])
 
@@ -143,5 +141,5 @@ def _scan_document(chunks: pa.Table) -> pa.Table:
 def _backtrace(batches: Batches, model: Broadcast) -> Batches:
     for batch in text_slices(batches):
         entries, exits = batch["entry"].to_pylist(), batch["exit"].to_pylist()
-        ids = pa.array(load_model(model.value).backtrace(_chunks_in(batch), entries, exits), pa.list_(pa.int32()))
+        ids = pa.array(map(load_model(model.value).backtrace, _chunks_in(batch), entries, exits), pa.list_(pa.int32()))
         yield batch.select(["doc_id", "text_crc32", "row", "chunk"]).append_column("ids", ids)

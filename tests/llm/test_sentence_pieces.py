@@ -30,8 +30,8 @@ def bpe(model_path):
     return PieceModel(Path(model_path).read_bytes())
 
 
-@pytest.fixture(scope="module")
-def unigram():
+@pytest.fixture(scope="module", params=[999, 3], ids=["few ties", "many ties"])
+def unigram(request):
     """A hand-made unigram model over "a", "b" and the space, written out as protobuf fields."""
 
     def field(number, content):
@@ -42,14 +42,15 @@ def unigram():
 
     draw = random.Random(0)
     texts = ["".join(letters) for size in (1, 2, 3, 4) for letters in itertools.product("ab▁", repeat=size)]
-    pieces = [piece(text, -draw.randrange(1, 999) / 64, 1) for text in texts if len(text) == 1 or draw.random() < 0.5]
+    texts = [text for text in texts if len(text) == 1 or draw.random() < 0.5]
+    pieces = [piece(text, -draw.randrange(1, request.param) / 64, 1) for text in texts]
     return PieceModel(b"".join([piece("<unk>", 0, 2), *pieces, field(2, b"\x18\x01"), field(3, b"\x20\x00")]))
 
 
 def scanned(model, text, chunk_chars=1):
     chunks = model.cut(model.processor.normalize(text), chunk_chars)
     states = best_states([model.transfer_matrix(chunk) for chunk in chunks])
-    return np.concatenate(model.backtrace(chunks, states[:-1], states[1:])).tolist()
+    return list(itertools.chain(*map(model.backtrace, chunks, states, states[1:])))
 
 
 @settings(max_examples=60, deadline=None)
@@ -62,21 +63,34 @@ def test_chunks_and_words_give_the_ids_of_the_merges(bpe, text):
 
 @settings(max_examples=100, deadline=None)
 @given(st.text("ab ?", max_size=120))
-def test_the_scan_finds_a_viterbi_path(unigram, text):
-    processor, found = unigram.processor, scanned(unigram, text)
-    expected = processor.encode(text)
-    assert processor.decode(found) == processor.decode(expected)
-    assert sum(map(processor.get_score, found)) == sum(map(processor.get_score, expected))
+def test_the_scan_finds_the_same_viterbi_path_for_any_chunks(unigram, text):
+    expected = unigram.processor.encode(text)
+    assert scanned(unigram, text) == scanned(unigram, text, 31) == expected
+    assert unigram.encode([unigram.processor.normalize(text)]).to_pylist() == [expected]
+
+
+@pytest.mark.parametrize("parts", ["-", " ", "的一是不了人我在有他", ["-" * 37, "=" * 20, " " * 50]], ids=len)
+def test_long_runs_and_unbroken_text_need_few_calls_of_the_merges(model_path, monkeypatch, parts):
+    model, text = PieceModel(Path(model_path).read_bytes()), "".join(random.Random(0).choices(parts, k=40_000))[:40_000]
+    expected, encode, sizes = model.processor.encode(text), type(model.processor).encode, []
+
+    def counting(processor, texts, **options):
+        sizes.append(len("".join(texts)))
+        return encode(processor, texts, **options)
+
+    monkeypatch.setattr(type(model.processor), "encode", counting)
+    assert scanned(model, text, 8192) == expected
+    assert sum(sizes) < 2 * len(text)
 
 
 @pytest.mark.parametrize("chunks", range(1, 8))
 def test_best_states_equal_brute_force(chunks):
     draw = np.random.default_rng(chunks)
     sizes = [1, *draw.integers(1, 4, chunks - 1), 1]
-    matrices = [draw.standard_normal(shape) for shape in zip(sizes, sizes[1:])]
-    paths = itertools.product(*map(range, sizes))
+    matrices = [draw.integers(3, size=shape) for shape in zip(sizes, sizes[1:])]
+    paths = sorted(itertools.product(*map(range, sizes)), key=lambda path: path[::-1])
     best = max(paths, key=lambda path: sum(matrix[path[n], path[n + 1]] for n, matrix in enumerate(matrices)))
-    assert best_states(matrices) == list(best)
+    assert best_states([[(*ends, score) for ends, score in np.ndenumerate(each)] for each in matrices]) == list(best)
 
 
 def test_the_sample_gets_the_models_ids_and_comes_back(spark, sample_dir, bpe):
