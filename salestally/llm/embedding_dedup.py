@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from salestally.llm import links
 from salestally.llm.batches import Batches, map_batches, pack, spans_of, unpack
+from salestally.llm.frames import join_lookup
+from salestally.llm.sign_buckets import NO_BUCKET, Splitter
 from salestally.llm.vectors import GATHERED_COMPONENTS, as_matrix, directions, is_finite_vector, pair_products
-from salestally.session import checkpoint
+from salestally.session import checkpoint, share_package
 
 # An estimate falls this many standard errors short of the truth for fewer than one pair in a billion.
 STANDARD_ERRORS = 6.0
 MISS_RATE = 1e-6
-# Enough to cut a label of a trillion vectors into single blocks.
-MAX_BUCKET_BITS = 30
+# A label of more blocks than this is centred, by the mean of a sample of about this size. Both only save work.
+CENTRED_BLOCKS = 8
+SAMPLED_VECTORS = 512
 # A cluster gets a centre if it makes up this share of its label's sample.
 CLUSTER_SHARE = 0.02
 
@@ -43,13 +46,13 @@ def dedup_embeddings(
     """For every row its ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
     Two rows link when their labels are equal and their cosine is ``threshold`` or more. Each
-    distinct vector is stored with a binary code and a correction factor. A pair's cosine is
-    estimated from these, and recomputed in double precision only if the estimate's confidence
-    bound reaches the threshold, so no pair below it ever links.
+    distinct vector is stored with a binary code of its direction from its label's centre, and with
+    correction factors. A pair's distance is estimated from these, and recomputed in double precision
+    only if the estimate's confidence bound reaches the threshold, so no pair below it ever links.
 
-    The larger the labels, the more sign bits split them into buckets, so the work grows about
-    linearly. The split is repeated until a pair at the threshold shares no bucket with a chance of
-    at most ``miss_rate``; with 0, labels are never split. Crowded buckets are tiled, never cut.
+    The larger a label, the more sign bits split it into buckets, as ``sign_buckets`` describes. A
+    pair at the threshold then shares no bucket with a chance of at most ``miss_rate``; with 0,
+    labels are never split. Crowded buckets are tiled, never cut.
 
     A row links with nothing if its id, label or vector is null, or the vector is zero or holds a
     null or non-finite component. Shorter vectors count as filled up with zeros. Repeated rows link
@@ -66,19 +69,29 @@ def dedup_embeddings(
     )
     classes = checkpoint(
         rows.where(F.col("key").isNotNull())
-        .groupBy("key", "label")
+        .groupBy("label", "key")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    quantiser = embeddings.sparkSession.sparkContext.broadcast(_fit_quantiser(classes, threshold, miss_rate, seed))
-    schema = f"{classes.schema.toDDL()}, code binary, factor double, buckets array<int>"
-    coded = checkpoint(map_batches(classes, partial(_encode_batches, quantiser=quantiser), schema))
-    find_centres = partial(_find_centres, dimension=len(quantiser.value.rotation), threshold=threshold)
+    dimension = classes.agg(F.max(F.size("vector"))).first()[0] or 1
+    quantiser = embeddings.sparkSession.sparkContext.broadcast(Quantiser.draw(dimension, seed))
+    # The last term covers rounding, also at a threshold of 1.
+    splitter = Splitter(math.sqrt(2 - 2 * threshold) + 1e-6, miss_rate, seed)
+    coded = checkpoint(
+        map_batches(
+            join_lookup(classes, _label_layouts(classes, dimension, splitter), ["label"], "left"),
+            partial(_encode_batches, quantiser=quantiser, splitter=splitter),
+            f"{classes.schema.toDDL()}, code binary, factor double, radius double, shift double, buckets array<int>",
+        )
+    )
+    find_centres = partial(_find_centres, dimension=dimension, threshold=threshold)
     coded = links.with_cliques(coded, coded.select("key", "label", "vector"), ["label"], F.lit(1), find_centres)
     found = links.link_in_tiles(
-        coded.select("*", F.posexplode("buckets").alias("split", "bucket")),
+        coded.select("*", F.posexplode("buckets").alias("split", "bucket"))
+        .where(F.col("bucket") != NO_BUCKET)
+        .withColumn("buckets", F.slice("buckets", 1, F.col("split"))),
         ["label", "split", "bucket"],
         F.lit(1),
-        partial(_similar_pairs, quantiser=quantiser, threshold=threshold),
+        partial(_similar_pairs, quantiser=quantiser, threshold=threshold, distance=splitter.distance),
     )
     grouped = links.with_components(
         rows.select("vec_id", "key"), "vec_id", coded.withColumn("links", F.col("copies") - 1), found
@@ -88,71 +101,70 @@ def dedup_embeddings(
 
 @dataclass(frozen=True, eq=False)
 class Quantiser:
-    """A random rotation into the space of the codes, and the hyperplanes of each split into buckets."""
+    """A random rotation into the space of the codes."""
 
     rotation: np.ndarray
-    planes: np.ndarray
 
     @classmethod
-    def draw(cls, dimension: int, splits: int = 1, bucket_bits: int = 0, seed: int = 0) -> Quantiser:
+    def draw(cls, dimension: int, seed: int = 0) -> Quantiser:
         """A uniformly random one, with a code bit per component, rounded up to whole words."""
         random = np.random.default_rng(seed)
         basis, triangle = np.linalg.qr(random.standard_normal((64 * math.ceil(dimension / 64), dimension)))
-        return cls((basis * np.sign(np.diag(triangle))).T, random.standard_normal((splits, dimension, bucket_bits)))
+        return cls((basis * np.sign(np.diag(triangle))).T)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sign bits of the rotated unit vectors, and the cosine between each vector and its code."""
         rotated = units @ self.rotation
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
+        factors = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
+        return np.packbits(rotated > 0, axis=1), np.where(factors > 0, factors, 1)
+
+    def decode(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """For each coded vector, one whose inner products are unbiased estimates of its own."""
+        signs = 2.0 * np.unpackbits(codes, axis=1) - 1
+        return signs / (factors[:, None] * math.sqrt(signs.shape[1])) @ self.rotation.T
 
     def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Unbiased estimates of the cosine of each coded vector with each unit vector."""
-        signs = 2.0 * np.unpackbits(codes, axis=1) - 1
-        corrected = signs / (factors[:, None] * math.sqrt(signs.shape[1]))
-        return corrected.astype(np.float32) @ (units @ self.rotation).astype(np.float32).T
+        return self.decode(codes, factors).astype(np.float32) @ units.astype(np.float32).T
 
     def standard_error(self, factors: np.ndarray, cosine: float) -> np.ndarray:
         """That of the estimates for a pair whose true cosine is this; it is smaller for closer pairs."""
         return np.sqrt((1 - cosine**2) * np.maximum(factors**-2 - 1, 0) / (self.rotation.shape[1] - 1))
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each split."""
-        return ((units @ self.planes > 0) @ 2 ** np.arange(self.planes.shape[2])).T.astype(np.int32)
-
 
-def splits_needed(bucket_bits: int, threshold: float, miss_rate: float) -> int:
-    """How many independent splits make a pair at the threshold share a bucket, except at the miss rate."""
-    together = (1 - math.acos(threshold) / math.pi) ** bucket_bits
-    return 1 if together == 1 else math.ceil(math.log(miss_rate) / math.log1p(-together))
+def _label_layouts(classes: DataFrame, dimension: int, splitter: Splitter) -> DataFrame:
+    """The ``centre`` and bucket ``bits`` of each large label."""
+    block_members = links.BLOCK_MEMBERS
 
+    def lay_out(sample: pa.Table) -> pa.Table:
+        units = directions(as_matrix(sample.sort_by("key")["vector"], dimension))
+        centre = units.mean(axis=0)
+        bits = splitter.choose_bits(units - centre, sample["count"][0].as_py(), block_members)
+        return pa.table({"label": sample["label"][:1], "centre": [centre], "bits": [bits]})
 
-def _fit_quantiser(classes: DataFrame, threshold: float, miss_rate: float, seed: int) -> Quantiser:
-    """The quantiser whose number of bucket bits sends the fewest vectors to tiles."""
-    choices = range(MAX_BUCKET_BITS + 1 if miss_rate else 1)
-    size = F.col("size")
-    sent = F.array(*(F.sum(size * 1.0 * F.ceil(size / (links.BLOCK_MEMBERS << bits))) for bits in choices))
-    dimension, sent_per_split = (
-        classes.groupBy("label")
-        .agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("dimension"))
-        .agg(F.max("dimension"), sent)
-        .first()
-    )
-    bits = min(choices, key=lambda bits: (sent_per_split[bits] or 0) * splits_needed(bits, threshold, miss_rate))
-    return Quantiser.draw(dimension or 1, splits_needed(bits, threshold, miss_rate), bits, seed)
+    share_package(classes.sparkSession)
+    large = checkpoint(classes.groupBy("label").count().where(F.col("count") > CENTRED_BLOCKS * block_members))
+    sampled = join_lookup(classes, large, ["label"]).where(F.pmod(F.xxhash64("key"), "count") < SAMPLED_VECTORS)
+    schema = f"{classes.select('label').schema.toDDL()}, centre array<double>, bits bigint"
+    return checkpoint(sampled.groupBy("label").applyInArrow(lay_out, schema))
 
 
-def _encode_batches(batches: Batches, quantiser: Broadcast) -> Batches:
+def _encode_batches(batches: Batches, quantiser: Broadcast, splitter: Splitter) -> Batches:
+    """Add each vector's code and corrections: its ``radius`` from the centre, and what the code makes of the centre."""
     dimension, code_bits = quantiser.value.rotation.shape
     for whole in batches:
         for span in spans_of(np.full(len(whole), code_bits), GATHERED_COMPONENTS):
             batch = whole[span]
-            units = directions(as_matrix(batch["vector"], dimension))
-            codes, factors = quantiser.value.encode(units)
-            buckets, steps = quantiser.value.buckets(units), np.arange(len(batch) + 1)
+            centres = as_matrix(batch["centre"].fill_null([]), dimension)
+            residuals = directions(as_matrix(batch["vector"], dimension)) - centres
+            codes, factors = quantiser.value.encode(directions(residuals))
             yield (
-                batch.append_column("code", pack(codes.ravel(), steps * codes.shape[1]))
+                batch.drop_columns(["centre", "bits"])
+                .append_column("code", pack(codes.ravel(), np.arange(len(batch) + 1) * codes.shape[1]))
                 .append_column("factor", factors)
-                .append_column("buckets", pa.ListArray.from_arrays(steps * buckets.shape[1], buckets.ravel()))
+                .append_column("radius", np.linalg.norm(residuals, axis=1))
+                .append_column("shift", np.einsum("ij,ij->i", quantiser.value.decode(codes, factors), centres))
+                .append_column("buckets", splitter.buckets(residuals, batch["bits"].fill_null(0).to_numpy()))
             )
 
 
@@ -171,19 +183,22 @@ def _find_centres(sample: pa.Table, members: pa.Table, dimension: int, threshold
 
 
 def _similar_pairs(
-    tile: pa.Table, left: np.ndarray, right: np.ndarray, quantiser: Broadcast, threshold: float
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, quantiser: Broadcast, threshold: float, distance: float
 ) -> links.Pairs:
     quantiser = quantiser.value
     units = directions(as_matrix(tile["vector"], len(quantiser.rotation)))
     codes, factors = unpack(tile["code"], np.uint8)[0].reshape(len(tile), -1)[left], tile["factor"].to_numpy()[left]
-    # The last term covers the rounding of single precision.
-    margins = STANDARD_ERRORS * quantiser.standard_error(factors, threshold) + 1e-4
-    in_doubt = quantiser.estimate(codes, factors, units[right]) >= threshold - margins[:, None]
+    radii, shifts = tile["radius"].to_numpy(), tile["shift"].to_numpy()[left]
+    # The error grows with how far the other vector lies off the coded direction, which for a link is within
+    # the distance. The last term covers the rounding of single precision.
+    margins = STANDARD_ERRORS * distance * quantiser.standard_error(factors, 0) + 1e-4
+    highest = quantiser.estimate(codes, factors, units[right]) + (margins - shifts)[:, None]
+    in_doubt = radii[left, None] * (radii[left, None] - 2 * highest) <= distance**2 - radii[right] ** 2
     firsts, seconds = np.nonzero(in_doubt & (left[:, None] < right))
     firsts, seconds = left[firsts], right[seconds]
     # A pair that shares a bucket in several splits belongs to the first.
-    for earlier in as_matrix(tile["buckets"], len(quantiser.planes)).T[: tile["split"][0].as_py()]:
-        apart = earlier[firsts] != earlier[seconds]
+    for earlier in as_matrix(tile["buckets"], tile["split"][0].as_py()).T if len(firsts) else ():
+        apart = (earlier[firsts] != earlier[seconds]) | (earlier[firsts] == NO_BUCKET)
         firsts, seconds = firsts[apart], seconds[apart]
     is_linked = pair_products(units, units, firsts, seconds) >= threshold
     return firsts[is_linked], seconds[is_linked]

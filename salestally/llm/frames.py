@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salestally.operators.joins import salted_join
 from salestally.session import checkpoint
 
-# The most rows of a few numbers each that ``join_lookup`` broadcasts.
+# The most rows, each of a few numbers or one vector, that ``join_lookup`` broadcasts.
 BROADCAST_ROWS = 10_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -1,0 +1,72 @@
+"""Splits a large label into buckets, again and again, until close vectors almost surely share one.
+
+The planes of a split pass through the label's mean, so they part its vectors evenly even if all
+point the same way. Seen from there, two close vectors span a wider angle the nearer they are to
+the mean, so each vector takes part in as many splits as its own distance calls for. Those too near
+for any number of splits form the label's *core*, which is one more bucket.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from salestally.llm.batches import offsets_of
+from salestally.llm.vectors import directions
+
+# Enough to cut a label of a trillion vectors into single blocks.
+MAX_BUCKET_BITS = 30
+# The radius of the core, in linking distances.
+CORE_RADIUS = 1.5
+# What the vectors outside the core have in place of its bucket.
+NO_BUCKET = -1
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Finds unit vectors within ``distance`` of each other, missing a pair with a chance of at most ``miss_rate``."""
+
+    distance: float
+    miss_rate: float
+    seed: int = 0
+
+    def splits_needed(self, radii: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
+        """For vectors at these distances from their mean. A label without bits is all core, and needs none."""
+        widest = np.arcsin(self.distance / np.maximum(radii, CORE_RADIUS * self.distance))
+        together = (1 - widest / math.pi) ** np.maximum(bits, 1)
+        return np.where(bits, np.ceil(math.log(self.miss_rate or 1) / np.log1p(-together)), 0).astype(np.int64)
+
+    def choose_bits(self, sample: np.ndarray, size: int, block_members: int) -> int:
+        """The planes per split that send the fewest vectors to tiles, given a sample of a label less its mean."""
+        radii, products = np.linalg.norm(sample, axis=1), sample @ sample.T
+        # Linked pairs have to meet whatever is chosen.
+        is_unlinked = np.triu(radii[:, None] ** 2 + radii**2 - 2 * products > self.distance**2)
+        cosines = (directions(sample) @ directions(sample).T)[is_unlinked]
+        same_side = 1 - np.arccos(cosines.clip(-1, 1)) / math.pi
+        in_core = np.mean(radii < CORE_RADIUS * self.distance)
+
+        def tiles_per_vector(bits: int) -> float:
+            if not bits:
+                return math.ceil(size / block_members)
+            bucket_blocks = size * 2 * np.sum(same_side**bits) / len(sample) ** 2 // block_members + 1
+            core_blocks = math.ceil(size * in_core / block_members)
+            return self.splits_needed(radii, bits).mean() * bucket_blocks + in_core * core_blocks
+
+        return min(range(MAX_BUCKET_BITS + 1 if self.miss_rate else 1), key=tiles_per_vector)
+
+    def buckets(self, residuals: np.ndarray, bits: np.ndarray) -> pa.ListArray:
+        """For each vector less its mean, the core's bucket or ``NO_BUCKET``, and then its bucket in each split."""
+        radii = np.linalg.norm(residuals, axis=1)
+        counts = self.splits_needed(radii, bits)
+        offsets = offsets_of(counts + 1)
+        buckets = np.empty(offsets[-1], np.int32)
+        buckets[offsets[:-1]] = np.where((bits == 0) | (radii < CORE_RADIUS * self.distance), 0, NO_BUCKET)
+        for split in range(1, counts.max() + 1):
+            rows = np.flatnonzero(counts >= split)
+            planes = np.random.default_rng([self.seed, split]).standard_normal((bits.max(), residuals.shape[1]))
+            signs = (residuals[rows] @ planes.T > 0) @ 2 ** np.arange(len(planes))
+            buckets[offsets[rows] + split] = signs % 2 ** bits[rows]
+        return pa.ListArray.from_arrays(offsets, buckets)

@@ -1,10 +1,12 @@
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from salestally.llm import embedding_dedup, frames, links, queries, queries_sql
-from salestally.llm.embedding_dedup import Quantiser, dedup_embeddings, splits_needed
+from salestally.llm.embedding_dedup import Quantiser, dedup_embeddings
+from salestally.llm.sign_buckets import NO_BUCKET, Splitter
 from salestally.llm.vectors import directions
 from tests.llm.support import (
     EMBEDDINGS,
@@ -41,6 +43,13 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.similar_embeddings(spark, sample_dir), queries_sql.SIMILAR_EMBEDDINGS, sample_dir)
 
 
+def test_a_table_with_links_matches_its_sql(spark, tmp_path):
+    embeddings(spark, clustered(300, 20), [n % 2 for n in range(300)]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = queries.similar_embeddings(spark, str(tmp_path))
+    assert_matches_sql(result, queries_sql.SIMILAR_EMBEDDINGS, tmp_path)
+    assert 40 <= result.where("kept").count() < 150
+
+
 def test_hot_labels_and_copies_are_tiled_without_loss(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(links, "BLOCK_MEMBERS", 50)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
@@ -59,13 +68,47 @@ def test_a_large_tight_cluster_is_counted_and_not_compared(spark, monkeypatch):
     assert 0 < compared.value <= 2 * 10 * 500
 
 
-def test_a_label_split_into_buckets_counts_each_link_once(spark, monkeypatch):
-    drawn, draw = [], Quantiser.draw
+@pytest.fixture
+def splits(monkeypatch):
+    """The number of splits that each label is given."""
+    found, link_in_tiles = {}, links.link_in_tiles
+
+    def noting(members, *settings):
+        found.update(members.groupBy("label").max("split").collect())
+        return link_in_tiles(members, *settings)
+
+    monkeypatch.setattr(links, "link_in_tiles", noting)
+    return found
+
+
+def test_a_label_split_into_buckets_counts_each_link_once(spark, monkeypatch, splits):
     monkeypatch.setattr(links, "BLOCK_MEMBERS", 32)
-    monkeypatch.setattr(Quantiser, "draw", lambda *settings: drawn.append(settings) or draw(*settings))
     vectors, labels = clustered(1000, 150), [0] * 1000
     assert by_id(dedup_embeddings(embeddings(spark, vectors, labels))) == brute_force(vectors, labels)
-    assert drawn == [(48, splits_needed(5, 0.98, embedding_dedup.MISS_RATE), 5, 0)]
+    assert splits[0] > 10
+
+
+def test_a_label_that_points_one_way_is_centred_and_keeps_every_link(spark, monkeypatch, splits):
+    monkeypatch.setattr(links, "BLOCK_MEMBERS", 64)
+    # The mean cosine is about 0.8, some vectors lie right at the mean, and a small label is not split.
+    spread = directions(clustered(4000, 4000)) * np.where(np.arange(4000) % 40, 0.5, 0.15)[:, None]
+    spread[2000:] = spread[:2000] + 0.22 * directions(spread[2000:])
+    vectors, labels = spread + np.eye(48)[0], [int(n % 2000 < 30) for n in range(4000)]
+    assert by_id(dedup_embeddings(embeddings(spark, vectors, labels))) == brute_force(vectors, labels)
+    assert splits[0] > 10 and splits[1] == 0
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.5, 0.8])
+def test_the_buckets_of_a_million_vectors_hold_few_pairs_but_the_close_ones(mean_cosine):
+    draw, splitter = np.random.default_rng(0), Splitter(0.2, embedding_dedup.MISS_RATE)
+    spread, turn = (directions(draw.standard_normal((500, 64))) for _ in range(2))
+    units = directions(math.sqrt(mean_cosine) * np.eye(64)[0] + math.sqrt(1 - mean_cosine) * spread)
+    turn = directions(turn - units * (turn * units).sum(axis=1, keepdims=True))
+    residuals = np.vstack([units, 0.98 * units + math.sqrt(1 - 0.98**2) * turn]) - units.mean(axis=0)
+    bits = np.full(1000, splitter.choose_bits(residuals[:500], 10**6, 1024))
+    buckets = [set(enumerate(each)) - {(0, NO_BUCKET)} for each in splitter.buckets(residuals, bits).to_pylist()]
+    assert all(map(set.intersection, buckets[:500], buckets[500:]))
+    assert np.mean([len(first & second) for first, second in combinations(buckets[:500], 2)]) < 0.1
 
 
 def test_odd_rows_and_the_threshold(spark):
