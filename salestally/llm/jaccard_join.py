@@ -79,7 +79,8 @@ def jaccard_join(
 
     A null, empty or blank text has no shingles and links with nothing. Nor does a row without an
     id, whose component is null. Rows that share an id are compared one by one, and links of both
-    join their components. Other columns are ignored, and an empty table gives an empty result.
+    join their components. A very long text is shingled whole by one task, and none of its shingles
+    is left out. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1] and a shingle needs a word.")

@@ -34,9 +34,10 @@ def dedup_lines(
     Only a 128-bit hash and a position are shuffled per line. The text moves once, to meet the
     positions that it loses, and a line that most documents share is counted in parts and salted.
 
-    A null or empty text is one empty line. Rows that share an id count as one document, and so do
-    all rows without an id, which rank last; each row still gets its own result. Input columns
-    stay, unless they are named like a result column. An empty table gives an empty result.
+    A null or empty text is one empty line. A very long text has all its lines judged, spread like
+    any others, and is put together again in one task. Rows that share an id count as one document,
+    and so do all rows without an id, which rank last; each row still gets its own result. Input
+    columns stay, unless they are named like a result column. An empty table gives an empty result.
     """
     text = F.coalesce(text_column, F.lit(""))
     rows = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), whole_row())

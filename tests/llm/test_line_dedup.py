@@ -1,3 +1,8 @@
+import random
+from collections import defaultdict
+
+import pytest
+
 from salestally.llm import line_dedup, queries, queries_sql
 from salestally.llm.line_dedup import dedup_lines
 from tests.llm.support import by_id, documents, with_clashing_columns
@@ -10,6 +15,23 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.line_dedup_report(spark, sample_dir), queries_sql.LINE_DEDUP_REPORT, sample_dir)
 
 
+@pytest.mark.parametrize("min_documents", [2, 4])
+def test_random_texts_equal_brute_force(spark, as_if_large, min_documents):
+    def key_of(line):
+        return line.encode().strip().lower().decode()
+
+    draw, parts = random.Random(min_documents), ["Line", "line", "É", "é", "12345", " ", "\t\r", "\xa0", "\n", "\n"]
+    texts, holders, expected = ["".join(draw.choices(parts, k=60)) for _ in range(400)], defaultdict(set), {}
+    for doc_id, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[key_of(line)].add(doc_id)
+    keepers = {key: min(ids) for key, ids in holders.items() if len(key) >= 10 and len(ids) >= min_documents}
+    for doc_id, lines in enumerate(text.split("\n") for text in texts):
+        kept = [line for line in lines if keepers.get(key_of(line), doc_id) == doc_id]
+        expected[doc_id] = ("\n".join(kept), len(lines), len(lines) - len(kept))
+    assert keepers and by_id(dedup_lines(documents(spark, texts), min_documents).select(*RESULT)) == expected
+
+
 def test_keys_and_their_lengths(spark):
     first = "Ten chars!\nTen chars!\nnine char\nécole élémentaire\n😀😀😀😀😀😀😀😀😀"
     second = "\x0b TEN CHARS!\t\r\nown\nnine char  \nÉcole élémentaire\néCOLE éLéMENTAIRE\n😀😀😀😀😀😀😀😀😀\nten chars!\n"

@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from salestally.llm import queries
-from salestally.llm.quality import VOTE_POWER, count_terms, fit_quality_model, score_quality
+from salestally.llm.quality import BYTE_KINDS, TERMS, VOTE_POWER, count_terms, fit_quality_model, score_quality
 from tests.llm.support import by_id, documents, table, with_clashing_columns
 from tests.support import rows_of
 
@@ -15,6 +18,28 @@ PROSE = ["The river runs past the old mill.", "A baker opens the shop at dawn, a
 SPAM = ["BUY!! NOW!! CHEAP!! PILLS!!", "CLICK!! HERE!! WIN!! CASH!!", "FREE!! FREE!! OFFER!!"]
 
 
+def plain_term_counts(text):
+    def kinds(word):
+        return sum(1 << bit for bit, letters in enumerate(BYTE_KINDS) if set(word) & set(letters.encode()))
+
+    def shape_term(code):
+        return half + code * 0x9E3779B1 % 2**32 * half // 2**32
+
+    words, half, counts = text.encode().split(), TERMS // 2, np.zeros(TERMS)
+    for word in words:
+        ending = word[-1] if chr(word[-1]) in "".join(BYTE_KINDS[3:]) else 0
+        counts[xxhash.xxh3_64_intdigest(word.lower()) % half] += 1
+        counts[shape_term((kinds(word) * 256 + ending) * 64 + len(word).bit_length())] += 1
+    for word, following in zip(words, words[1:]):
+        counts[shape_term(-1 - (1024 if word == following else kinds(word) * 32 + kinds(following)))] += 1
+    return counts
+
+
+@given(st.lists(st.text("aaB7.!é \n\t", max_size=40), min_size=1, max_size=5))
+def test_terms_are_counted_as_word_by_word(texts):
+    assert count_terms(pa.array(texts)).tolist() == [plain_term_counts(text).tolist() for text in texts]
+
+
 def test_held_out_documents_are_judged_well(spark, data_dir):
     folder = data_dir / "sf0.1"
     scored = by_id(queries.quality_scores(spark, str(folder)))
@@ -41,8 +66,9 @@ def test_a_score_is_the_weighted_vote_of_the_nearest_examples(spark, sample_dir)
     model = fit_quality_model(docs, labels, max_examples=60, dimensions=8, neighbours=9)
     assert model.examples.shape == (60, 8)
     scored = score_quality(docs, model).toArrow()
-    for vector, score in zip(model.embed(count_terms(scored["text"].combine_chunks())), scored["score"].to_pylist()):
-        votes = sorted(zip(model.examples @ vector, model.labels), reverse=True)
+    for text, score in zip(scored["text"].to_pylist(), scored["score"].to_pylist()):
+        vector = (np.sqrt(plain_term_counts(text), dtype=np.float32) * model.term_weights) @ model.projection
+        votes = sorted(zip(model.examples @ vector / np.linalg.norm(vector), model.labels), reverse=True)
         cosines, marks = zip(*(vote for vote in votes if vote[0] >= votes[8][0] - 1e-12))
         assert score == pytest.approx(np.average(marks, weights=np.power(cosines, VOTE_POWER)), abs=1e-8)
 
