@@ -8,18 +8,22 @@ repeated rows are treated as each stage's operator states, and no documents give
 from __future__ import annotations
 
 import argparse
+import hashlib
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.files import Folder
 from salestally.llm.frames import whole_row
 from salestally.llm.jaccard_join import drop_near_duplicates
-from salestally.llm.line_dedup import dedup_lines
+from salestally.llm.line_dedup import WHITE_SPACE, dedup_lines
 from salestally.llm.quality import score_quality
 from salestally.llm.queries import QUALITY_THRESHOLD, learn_quality, pack_for_training, read_table
 from salestally.session import build_session, output_folder, size_shuffles
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier of the folder's labels rejects, among them all without words."""
@@ -28,13 +32,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document. A document stays even if it loses every line."""
+    """Leave each repeated line only in its first document, and drop the documents that this leaves blank."""
     is_changed = F.col("n_dropped") > 0
+    is_emptied = is_changed & (F.btrim("kept_text", F.lit(WHITE_SPACE)) == "")
     changed = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     deduplicated = dedup_lines(docs.select(whole_row()), id_column="row.doc_id", text_column="row.text")
-    return deduplicated.select(F.when(is_changed, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    kept = deduplicated.where(~is_emptied)
+    return kept.select(F.when(is_changed, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,25 +65,37 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, writing each one's result as Parquet for the next to read.
 
     The results go under ``output_dir``, by default a new folder in the shared one. Given the same
-    folder again, a run that was interrupted goes on after its last finished stage.
+    folder again, a run that was interrupted goes on after its last finished stage. A folder that
+    holds the results of other source files is refused. Each stage logs how many rows it leaves.
     """
     folder = Folder(spark, output_folder(spark, output_dir))
     docs = read_table(spark, sf_dir, "documents")
+    folder.claim(f"made from {_describe_source(spark, sf_dir)}")
     for name, stage in STAGES:
         if not folder.exists(name):
-            with folder.draft() as draft:
-                stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
-                folder.rename(draft, name)
+            left = Observation()
+            with folder.building(name) as draft:
+                stage(spark, docs, sf_dir).observe(left, F.count("*").alias("rows")).write.parquet(draft.path)
+            logger.info("%s left %d rows.", name, left.get["rows"])
         docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
 
 
+def _describe_source(spark: SparkSession, sf_dir: str) -> str:
+    """The folder with a digest of the names and sizes of its files."""
+    source, tables = Folder(spark, sf_dir).qualified(), ("documents", "labels")
+    files = [(sorted(read_table(spark, sf_dir, name).inputFiles()), source.size(f"{name}.parquet")) for name in tables]
+    return f"{source.path} in state {hashlib.sha256(repr(files).encode()).hexdigest()[:16]}"
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source_dir", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="gets one folder for each stage")
     options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     spark = build_session("corpus pipeline")
     size_shuffles(spark, Folder(spark, options.source_dir).size("documents.parquet"))
     run(spark, options.source_dir, options.output_dir)
