@@ -13,7 +13,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, output_dir, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, sample_dir, output_dir, monkeypatch):
     def dying(*_):
         raise Stopped
 
@@ -21,14 +21,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, output_d
         patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], (NAMES[2], dying)])
         corpus_pipeline.run(spark, sample_dir, output_dir)
     finished = files_in(output_dir)
+    with pytest.raises(FileExistsError, match="is made from"):
+        corpus_pipeline.run(spark, str(data_dir / "sf0.001"), output_dir)
     pieces = corpus_pipeline.run(spark, sample_dir, output_dir)
     assert finished.items() < files_in(output_dir).items()
 
     good, trimmed, distinct = (spark.read.parquet(f"{output_dir}/{name}") for name in NAMES[:3])
     assert good.dtypes == trimmed.dtypes == distinct.dtypes == queries.read_table(spark, sample_dir, "documents").dtypes
     assert by_id(good).keys() == by_id(queries.quality_scores(spark, sample_dir).where("predicted = 1")).keys()
-    kept_texts = dedup_lines(good).selectExpr("doc_id", "kept_text", "length(kept_text)")
-    assert by_id(trimmed.select("doc_id", "text", "n_chars")) == by_id(kept_texts)
+    kept_texts = by_id(dedup_lines(good).selectExpr("doc_id", "kept_text", "length(kept_text)"))
+    with_text = {doc_id: kept for doc_id, kept in kept_texts.items() if kept[0].strip()}
+    assert by_id(trimmed.select("doc_id", "text", "n_chars")) == with_text != kept_texts
     assert by_id(distinct).keys() == by_id(jaccard_join(trimmed).where("doc_id = component_id")).keys()
     assert by_id(pieces.where("piece = 0")).keys() == by_id(distinct).keys()
     assert distinct.count() < trimmed.count()
