@@ -23,6 +23,7 @@ from salestally.llm.words import TOKEN, WordEncoder, split_words
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 1024
 LANE_DOCUMENTS = 16_384
+LANE_BYTES = 32 * 1024 * 1024
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -34,6 +35,7 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     open_bins: int = OPEN_BINS,
     lane_documents: int = LANE_DOCUMENTS,
+    lane_bytes: int = LANE_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,10 +45,11 @@ def pack_documents(
     into full pieces and a rest. ``ids`` holds little-endian 32-bit numbers, ``start`` counts the
     document's earlier ids and ``offset`` those of the sequence.
 
-    Pieces are hashed into lanes of about ``lane_documents`` documents, one task each. A lane streams
-    them through ``BestFit`` in waves, each longest first. A wave has two documents per open bin,
-    so its short pieces arrive while the bins of its long ones are still open. The order depends on
-    the rows alone, so the result is the same after a lost task and for any partitioning.
+    Pieces are hashed into lanes, one task each, that hold about ``lane_documents`` documents or
+    ``lane_bytes`` of text, whichever is less. So the pieces of a very long text go to many. A lane
+    streams its pieces through ``BestFit`` in waves, each longest first. A wave has two documents per
+    open bin, so its short pieces arrive while the bins of its long ones are still open. The order
+    depends on the rows alone, so the result is the same after a lost task and for any partitioning.
 
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id.
     Other columns are ignored, and an empty table gives an empty result.
@@ -54,8 +57,8 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for a token and an open bin.")
     texts = id_and_text(documents, id_column, text_column)
-    count = max(1, texts.count())
-    lanes = math.ceil(count / lane_documents)
+    count, size = (total or 1 for total in texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first())
+    lanes = math.ceil(max(count / lane_documents, size / lane_bytes))
     wave = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes * math.ceil(count / lanes / (2 * open_bins))))
     tokenizer = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     pieces = (

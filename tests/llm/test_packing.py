@@ -12,7 +12,7 @@ from salestally.llm import queries
 from salestally.llm.packing import BestFit, assemble_sequences, pack_documents
 from salestally.llm.words import tokenizer_file
 from tests.llm.support import documents, with_clashing_columns, words
-from tests.support import rows_of, tuples
+from tests.support import largest_share, rows_of, tuples
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -77,6 +77,13 @@ def test_long_documents_do_not_use_up_the_open_bins(spark):
     assert len(lengths) < 1.02 * sum(lengths) / 64
 
 
+def test_a_few_very_long_documents_are_spread_over_many_tasks(spark):
+    given = documents(spark, ["a " * 60_000, *("a " * (1000 + n) for n in range(100))])
+    pieces = pack_documents(given, tokenizer_file(queries.PACKING_VOCABULARY), 1, capacity=64, lane_bytes=20_000)
+    lengths = sequence_lengths(pieces, 64)
+    assert largest_share(pieces) < 0.1 and len(lengths) < 1.01 * sum(lengths) / 64
+
+
 def test_an_empty_table(spark):
     assert not rows_of(queries.pack_for_training(documents(spark, [])))
 
