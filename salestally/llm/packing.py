@@ -162,17 +162,29 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pack(np.array(encoding.ids, TOKEN), offsets).to_numpy(zero_copy_only=False).tolist()
-
     def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(np.array([len(each) for each in ids]))
 
     # A vocabulary that marks the ends of words and drops white space gives a word the same ids anywhere.
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and not encode_words([" \t\n\v\f\r"])[0]:
-        encoder = WordEncoder(encode_words)
-        return lambda texts: encoder.encode(*split_words(texts))
-    return encode_texts
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids:
+        return encode_texts
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    encoder = WordEncoder(partial(_encode_words, tokenizer, ends_word))
+    return lambda texts: encoder.encode(*split_words(texts))
+
+
+def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: list[str]) -> list[bytes]:
+    """Words of letters are tokenised as one text, which takes half the time, if that marks one end for each."""
+    plain, encoded = list(filter(str.isalpha, words)), {}
+    ids = np.array(tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, TOKEN)
+    if len(stops := np.flatnonzero(ends_word[ids]) + 1) == len(plain):
+        encoded.update(zip(plain, pack(ids, np.append(0, stops)).to_numpy(zero_copy_only=False)))
+    others = [word for word in words if word not in encoded]
+    encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+    offsets = np.searchsorted(encoding.word_ids, np.arange(len(others) + 1))
+    encoded.update(zip(others, pack(np.array(encoding.ids, TOKEN), offsets).to_numpy(zero_copy_only=False)))
+    return list(map(encoded.get, words))
