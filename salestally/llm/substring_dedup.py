@@ -63,8 +63,10 @@ def dedup_substrings(
     ids_are_unique = texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
     variant = F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64("text")
     texts = texts.select("doc_id", variant.alias("variant"), F.col("text").cast("binary"))
+    # Groups are split by place, which could not part the copies of a repeated row.
+    pieces = _pieces(texts, min_bytes) if ids_are_unique else _pieces(texts, min_bytes).distinct()
     firsts = (
-        _first_occurrences(_pieces(texts, min_bytes), min_bytes)
+        _first_occurrences(pieces, min_bytes)
         .groupBy(*DOCUMENT)
         .agg(F.flatten(F.collect_list("firsts")).alias("firsts"))
     )
