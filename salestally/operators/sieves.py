@@ -18,6 +18,8 @@ from salestally.operators.key_ranges import cover_keys, is_text, key_block, lite
 
 # Up to this many keys are listed, which lets a scan use buckets, dictionaries and Bloom filters too.
 MAX_LISTED_KEYS = 256
+# Letting the rows of this many more keys through costs less than building a filter against them.
+SPARE_KEYS = 2**17
 # The most rows that a sieve broadcasts, whatever the size of the tables.
 MAX_FILTER_WORDS = 2**21
 # With these, about one unwanted key in 200 passes.
@@ -44,7 +46,7 @@ def key_sieve(wanted: DataFrame, column: str, *series: str) -> Sieve:
     if 0 < cover.rows <= MAX_LISTED_KEYS:
         listed = ", ".join(sorted({literal(key) for key, *_ in keys.collect()}))
         return lambda rows: rows.where(f"{in_ranges} AND {column} IN ({listed})")
-    if cover.width() <= 2 * cover.rows:
+    if cover.width() <= 2 * cover.rows + SPARE_KEYS:
         return lambda rows: rows.where(in_ranges)
     key, *others = (F.col(name).cast("string" if is_text(keys, name) else "bigint") for name in keys.columns)
     if cover.rows > MAX_FILTER_WORDS * KEYS_PER_WORD:

@@ -45,7 +45,7 @@ def sector_sales_csv_export(
     )
     folder = Folder(spark, output_folder(spark, output_dir))
     write_regional_csv_file(report, [F.asc_nulls_last("SETOR")], folder, SECTOR_SALES_FILE)
-    return read_records(spark, f"{folder.path}/{SECTOR_SALES_FILE}", "UTF-8", headers=True)
+    return read_records(spark, f"{folder.path}/{SECTOR_SALES_FILE}", "UTF-8", headers=True).drop("file")
 
 
 def regional_csv_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

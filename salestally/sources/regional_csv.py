@@ -94,15 +94,10 @@ def read_records(spark: SparkSession, path: str, charset: str = SOURCE_CHARSET,
     raw, file = F.col("value"), F.col("_metadata.file_path").alias("file")
     text = spark.read.text(path, lineSep="\n").select(raw, file, F.col("_metadata.file_block_start").alias("split"))
     is_whole, is_header = raw.rlike(_RECORD_START) & (_quotes() % 2 == 0), raw.rlike(_HEADER)
-    whole = text.where(is_whole | is_header if headers else is_whole).drop("split")
-    pieces = (
-        text.withColumn("line_no", F.monotonically_increasing_id())
-        .groupBy("file", "split", F.when(~is_whole & ~is_header, F.struct("line_no", "value")).alias("piece"))
-        .agg(F.array_distinct(F.array(F.min("line_no"), F.max("line_no"))).alias("ends"))
-        .select("file", "split", F.explode("ends").alias("line_no"), "piece.value")
-        .fillna({"value": _WALL})
-    )
-    return whole.unionByName(_rejoin(pieces)).select(
+    records, is_piece = text.where(is_whole | is_header if headers else is_whole).drop("split"), ~is_whole & ~is_header
+    if not text.where(is_piece).isEmpty():
+        records = records.unionByName(_rejoin(text, is_piece))
+    return records.select(
         "file",
         F.coalesce(F.regexp_extract(raw, r'^"([0-9]+)"', 1).try_cast("bigint"), F.lit(0)).alias("row_no"),
         F.rtrim(decode_text(raw.cast("binary"), charset), F.lit("\r\n")).alias("line"),
@@ -114,12 +109,19 @@ def _quotes() -> Column:
     return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
 
 
-def _rejoin(pieces: DataFrame) -> DataFrame:
+def _rejoin(text: DataFrame, is_piece: Column) -> DataFrame:
     """Put together the records that line breaks inside text have cut into pieces. A stray line stays alone.
 
     Each split of a file is mended on its own. Only its last record and the lines before its first
     meet those of other splits, so no task gets all the records of a large file.
     """
+    pieces = (
+        text.withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file", "split", F.when(is_piece, F.struct("line_no", "value")).alias("piece"))
+        .agg(F.array_distinct(F.array(F.min("line_no"), F.max("line_no"))).alias("ends"))
+        .select("file", "split", F.explode("ends").alias("line_no"), "piece.value")
+        .fillna({"value": _WALL})
+    )
     in_split = Window.partitionBy("file", "split").orderBy("line_no")
     in_splits = _join_pieces(pieces, ["file", "split"], F.col("line_no") > F.lag("line_no").over(in_split) + 1)
     is_loose = (F.col("run") == 0) | F.lead("line_no").over(in_split).isNull()

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from salestally.files import Folder
-from salestally.operators import joins
+from salestally.operators import joins, sieves
 from salestally.session import build_session
 from salestally.sources.database import Database
 from tests.books import Books
@@ -71,9 +71,10 @@ def output_dir(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: shuffled joins, several partitions and hot keys."""
+    """Make small tables take the paths of large ones: shuffled joins, several partitions, hot keys and sieves."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 25)
     monkeypatch.setattr(joins, "SALTS", 64)
+    monkeypatch.setattr(sieves, "SPARE_KEYS", 0)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield

@@ -50,13 +50,13 @@ def test_a_fresh_run_on_the_same_day_publishes_corrections_and_a_restart_does_no
     books.add("sector_targets", ("2024-05-01", "A", 100))
     books.add("order_routes", ("1", 1), ("2", 1))
     books.track("1", (23, "1810"))
-    morning = {("A", 10, None), ("B", 5, None), ("A", 100, None), (None, None, "1")}
+    morning = {("A", 10, None), ("B", 5, None), ("GERAL", 15, None), ("A", 100, None), (None, None, "1")}
     assert run() == morning
 
     books.tables.update(order_lines=[(1, "V", 12, 1)], sector_targets=[("2024-05-01", "A", 90)], tracking_events=[])
     books.track("2", (23, "1810"))
     assert run() == run(fresh=True, max_jobs=0) == morning
-    assert run() == {("A", 12, None), ("A", 90, None), (None, None, "1"), (None, None, "2")}
+    assert run() == {("A", 12, None), ("GERAL", 12, None), ("A", 90, None), (None, None, "1"), (None, None, "2")}
 
 
 def test_wrong_source_schemas_stop_the_run_before_any_write(spark, tmp_path, output_dir):

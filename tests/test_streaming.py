@@ -138,11 +138,11 @@ def test_one_more_row_does_not_rewrite_a_large_state(spark, tmp_path, inbox, out
 @pytest.mark.parametrize(
     ("job", "table", "pushed"),
     [
-        (bookings.stream_sales_cancellations, "order_lines", "LessThanOrEqual(order_id,7)"),
-        (sales.stream_sector_attainment, "sales_orders", "LessThanOrEqual(order_id,7)"),
-        (sales.stream_sector_attainment, "addresses", "LessThanOrEqual(customer_id,1)"),
-        (sales.stream_branch_net_revenue, "invoices", "LessThanOrEqual(invoice_id,7)"),
-        (tracking.stream_tracking_feed, "order_routes", "LessThanOrEqual(order_ref,7)"),
+        (bookings.stream_sales_cancellations, "order_lines", "EqualTo(order_id,7)"),
+        (sales.stream_sector_attainment, "sales_orders", "EqualTo(order_id,7)"),
+        (sales.stream_sector_attainment, "addresses", "EqualTo(customer_id,1)"),
+        (sales.stream_branch_net_revenue, "invoices", "EqualTo(invoice_id,7)"),
+        (tracking.stream_tracking_feed, "order_routes", "EqualTo(order_ref,7)"),
     ],
 )
 def test_the_keys_of_a_batch_reach_the_scan_of_the_static_table(spark, books, inbox, monkeypatch, job, table, pushed):
