@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
-from functools import lru_cache, partial
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +12,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from salestally.llm.batches import Batches, map_batches, offsets_of, pack, ranges, text_slices
 from salestally.llm.frames import id_and_text
-from salestally.llm.words import TOKEN, WordEncoder, split_words
+from salestally.llm.token_ids import text_encoder
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 1024
@@ -139,7 +136,7 @@ def _place_pieces(batches: Batches, lanes: int, capacity: int, open_bins: int) -
 
 def _cut_pieces(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: int) -> Batches:
     for batch in text_slices(batches):
-        ids, offsets = _text_encoder(tokenizer.value)(batch["text"])
+        ids, offsets = text_encoder(tokenizer.value)(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         owners, numbers = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
@@ -153,38 +150,3 @@ def _cut_pieces(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: i
                 "ids": pack(ids, offsets_of(lengths)),
             }
         )
-
-
-@lru_cache(maxsize=1)
-def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to all their ids and each text's offset among them."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(np.array([len(each) for each in ids]))
-
-    # A vocabulary that marks the ends of words and drops white space gives a word the same ids anywhere.
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not suffix or tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids:
-        return encode_texts
-    vocabulary = tokenizer.get_vocab()
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-    encoder = WordEncoder(partial(_encode_words, tokenizer, ends_word))
-    return lambda texts: encoder.encode(*split_words(texts))
-
-
-def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: list[str]) -> list[bytes]:
-    """Words of letters are tokenised as one text, which takes half the time, if that marks one end for each."""
-    plain, encoded = list(filter(str.isalpha, words)), {}
-    ids = np.array(tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, TOKEN)
-    if len(stops := np.flatnonzero(ends_word[ids]) + 1) == len(plain):
-        encoded.update(zip(plain, pack(ids, np.append(0, stops)).to_numpy(zero_copy_only=False)))
-    others = [word for word in words if word not in encoded]
-    encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(others) + 1))
-    encoded.update(zip(others, pack(np.array(encoding.ids, TOKEN), offsets).to_numpy(zero_copy_only=False)))
-    return list(map(encoded.get, words))

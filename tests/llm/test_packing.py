@@ -50,6 +50,7 @@ def test_the_sample_is_packed_almost_without_waste(spark, sample_dir):
 def test_odd_rows(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "twice"), (4, "twice"), (None, "no id"), (5, "a " * 31), (6, "a " * 32)]
     rows += [(7, "It's é ́ΟΔΟΣ\xa0İx<|endoftext|>😀\x1c\x85 12\x00"), (8, words("w", 20_000)), (9, "ab" * 9000)]
+    rows += [(10, "Ab,. AB.c É, J\u030c. <|ENDOFTEXT|>, ,. x!. 7, İ.")]
     given = with_clashing_columns(documents(spark, rows))
     pieces = pack_documents(given, tokenizer_file(vocabulary), end_id=1, capacity=32, open_bins=2, lane_documents=3)
     assert rows_of(pieces.drop("sequence_id", "offset")) == Counter(expected_pieces(rows, vocabulary, 32))
