@@ -1,13 +1,8 @@
-"""Finds near-duplicate embeddings with randomly rotated binary codes.
-
-The codes, their estimator and its error bound are those of Gao and Long, "RaBitQ: Quantizing
-High-Dimensional Vectors with a Theoretical Error Bound" (2024).
-"""
+"""Finds near-duplicate embeddings from their binary codes, and recomputes only the pairs that these leave in doubt."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salestally.llm import links
 from salestally.llm.batches import Batches, map_batches, pack, spans_of, unpack
+from salestally.llm.binary_codes import Quantiser, estimate_products, standard_errors
 from salestally.llm.frames import join_lookup
 from salestally.llm.sign_buckets import NO_BUCKET, Splitter
 from salestally.llm.vectors import GATHERED_COMPONENTS, as_matrix, directions, is_finite_vector, pair_products
@@ -33,6 +29,9 @@ SAMPLED_VECTORS = 512
 # A cluster gets a centre if it makes up this share of its label's sample.
 CLUSTER_SHARE = 0.02
 
+BUCKET = ["label", "split", "bucket"]
+CODED = "code binary, factor double, sketch binary, step double, radius double, buckets array<int>"
+
 
 def dedup_embeddings(
     embeddings: DataFrame,
@@ -49,6 +48,7 @@ def dedup_embeddings(
     distinct vector is stored with a binary code of its direction from its label's centre, and with
     correction factors. A pair's distance is estimated from these, and recomputed in double precision
     only if the estimate's confidence bound reaches the threshold, so no pair below it ever links.
+    A first pass moves nothing but codes. Whole vectors take a second, if one of their pairs is in doubt.
 
     The larger a label, the more sign bits split it into buckets, as ``sign_buckets`` describes. A
     pair at the threshold then shares no bucket with a chance of at most ``miss_rate``; with 0,
@@ -74,62 +74,33 @@ def dedup_embeddings(
     )
     dimension = classes.agg(F.max(F.size("vector"))).first()[0] or 1
     quantiser = embeddings.sparkSession.sparkContext.broadcast(Quantiser.draw(dimension, seed))
-    # The last term covers rounding, also at a threshold of 1.
-    splitter = Splitter(math.sqrt(2 - 2 * threshold) + 1e-6, miss_rate, seed)
-    coded = checkpoint(
-        map_batches(
-            join_lookup(classes, _label_layouts(classes, dimension, splitter), ["label"], "left"),
-            partial(_encode_batches, quantiser=quantiser, splitter=splitter),
-            f"{classes.schema.toDDL()}, code binary, factor double, radius double, shift double, buckets array<int>",
-        )
-    )
+    # The last term of the distance covers rounding, also at a threshold of 1. Either pass may miss a pair.
+    splitter = Splitter(math.sqrt(2 - 2 * threshold) + 1e-6, miss_rate / 2, seed)
     find_centres = partial(_find_centres, dimension=dimension, threshold=threshold)
-    coded = links.with_cliques(coded, coded.select("key", "label", "vector"), ["label"], F.lit(1), find_centres)
-    found = links.link_in_tiles(
-        coded.select("*", F.posexplode("buckets").alias("split", "bucket"))
-        .where(F.col("bucket") != NO_BUCKET)
-        .withColumn("buckets", F.slice("buckets", 1, F.col("split"))),
-        ["label", "split", "bucket"],
-        F.lit(1),
-        partial(_similar_pairs, quantiser=quantiser, threshold=threshold, distance=splitter.distance),
-    )
+    classes = links.with_cliques(classes, classes.select("key", "label", "vector"), ["label"], F.lit(1), find_centres)
+
+    codes = _in_buckets(classes, quantiser, splitter).drop("vector", "buckets")
+    in_doubt = links.link_in_tiles(codes, BUCKET, F.lit(1), partial(_pairs_in_doubt, distance=splitter.distance))
+    suspects = _in_buckets(checkpoint(classes.join(in_doubt, "key", "left_semi")), quantiser, splitter)
+    compare = partial(_similar_pairs, dimension=dimension, threshold=threshold, distance=splitter.distance)
+    found = links.link_in_tiles(suspects, BUCKET, F.lit(1), compare)
     grouped = links.with_components(
-        rows.select("vec_id", "key"), "vec_id", coded.withColumn("links", F.col("copies") - 1), found
+        rows.select("vec_id", "key"), "vec_id", classes.withColumn("links", F.col("copies") - 1), found
     )
     return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-@dataclass(frozen=True, eq=False)
-class Quantiser:
-    """A random rotation into the space of the codes."""
-
-    rotation: np.ndarray
-
-    @classmethod
-    def draw(cls, dimension: int, seed: int = 0) -> Quantiser:
-        """A uniformly random one, with a code bit per component, rounded up to whole words."""
-        random = np.random.default_rng(seed)
-        basis, triangle = np.linalg.qr(random.standard_normal((64 * math.ceil(dimension / 64), dimension)))
-        return cls((basis * np.sign(np.diag(triangle))).T)
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sign bits of the rotated unit vectors, and the cosine between each vector and its code."""
-        rotated = units @ self.rotation
-        factors = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
-        return np.packbits(rotated > 0, axis=1), np.where(factors > 0, factors, 1)
-
-    def decode(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """For each coded vector, one whose inner products are unbiased estimates of its own."""
-        signs = 2.0 * np.unpackbits(codes, axis=1) - 1
-        return signs / (factors[:, None] * math.sqrt(signs.shape[1])) @ self.rotation.T
-
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosine of each coded vector with each unit vector."""
-        return self.decode(codes, factors).astype(np.float32) @ units.astype(np.float32).T
-
-    def standard_error(self, factors: np.ndarray, cosine: float) -> np.ndarray:
-        """That of the estimates for a pair whose true cosine is this; it is smaller for closer pairs."""
-        return np.sqrt((1 - cosine**2) * np.maximum(factors**-2 - 1, 0) / (self.rotation.shape[1] - 1))
+def _in_buckets(classes: DataFrame, quantiser: Broadcast, splitter: Splitter) -> DataFrame:
+    """The classes with their codes, once for each ``split`` that has a ``bucket`` for them, with those before."""
+    layouts = _label_layouts(classes, len(quantiser.value.rotation), splitter)
+    laid_out = join_lookup(classes, layouts, ["label"], "left").select(*classes.columns, "centre", "bits")
+    encode = partial(_encode_batches, quantiser=quantiser, splitter=splitter)
+    return (
+        checkpoint(map_batches(laid_out, encode, f"{classes.schema.toNullable().toDDL()}, {CODED}"))
+        .select("*", F.posexplode("buckets").alias("split", "bucket"))
+        .where(F.col("bucket") != NO_BUCKET)
+        .withColumn("buckets", F.slice("buckets", 1, F.col("split")))
+    )
 
 
 def _label_layouts(classes: DataFrame, dimension: int, splitter: Splitter) -> DataFrame:
@@ -150,7 +121,7 @@ def _label_layouts(classes: DataFrame, dimension: int, splitter: Splitter) -> Da
 
 
 def _encode_batches(batches: Batches, quantiser: Broadcast, splitter: Splitter) -> Batches:
-    """Add each vector's code and corrections: its ``radius`` from the centre, and what the code makes of the centre."""
+    """Add the code, sketch and length, or ``radius``, of each vector less its label's centre."""
     dimension, code_bits = quantiser.value.rotation.shape
     for whole in batches:
         for span in spans_of(np.full(len(whole), code_bits), GATHERED_COMPONENTS):
@@ -158,12 +129,14 @@ def _encode_batches(batches: Batches, quantiser: Broadcast, splitter: Splitter)
             centres = as_matrix(batch["centre"].fill_null([]), dimension)
             residuals = directions(as_matrix(batch["vector"], dimension)) - centres
             codes, factors = quantiser.value.encode(directions(residuals))
+            sketches, steps = quantiser.value.sketch(residuals)
             yield (
                 batch.drop_columns(["centre", "bits"])
                 .append_column("code", pack(codes.ravel(), np.arange(len(batch) + 1) * codes.shape[1]))
                 .append_column("factor", factors)
+                .append_column("sketch", pack(sketches.ravel(), np.arange(len(batch) + 1) * sketches.shape[1]))
+                .append_column("step", steps)
                 .append_column("radius", np.linalg.norm(residuals, axis=1))
-                .append_column("shift", np.einsum("ij,ij->i", quantiser.value.decode(codes, factors), centres))
                 .append_column("buckets", splitter.buckets(residuals, batch["bits"].fill_null(0).to_numpy()))
             )
 
@@ -182,23 +155,32 @@ def _find_centres(sample: pa.Table, members: pa.Table, dimension: int, threshold
     return centres
 
 
+def _pairs_in_doubt(tile: pa.Table, left: np.ndarray, right: np.ndarray, distance: float) -> links.Pairs:
+    """The pairs that may lie within the distance. One that does lies no further than that off the coded direction."""
+    codes, sketches = (unpack(tile[name], np.uint8)[0].reshape(len(tile), -1) for name in ("code", "sketch"))
+    factors, steps, radii = (tile[name].to_numpy() for name in ("factor", "step", "radius"))
+    estimates = estimate_products(codes[left], factors[left], sketches[right], steps[right])
+
+    def may_link(firsts: np.ndarray, seconds: np.ndarray, estimate: np.ndarray, step: np.ndarray) -> np.ndarray:
+        # The last term covers the rounding of single precision.
+        margin = STANDARD_ERRORS * standard_errors(codes, factors[firsts], distance, step) + 1e-4
+        return radii[firsts] * (radii[firsts] - 2 * margin - 2 * estimate) <= distance**2 - radii[seconds] ** 2
+
+    # The coarsest step gives one margin for a whole row, which settles nearly all pairs.
+    rows, columns = np.nonzero(may_link(left[:, None], right, estimates, steps[right].max()))
+    firsts, seconds = left[rows], right[columns]
+    in_doubt = (firsts < seconds) & may_link(firsts, seconds, estimates[rows, columns], steps[seconds])
+    return firsts[in_doubt], seconds[in_doubt]
+
+
 def _similar_pairs(
-    tile: pa.Table, left: np.ndarray, right: np.ndarray, quantiser: Broadcast, threshold: float, distance: float
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, dimension: int, threshold: float, distance: float
 ) -> links.Pairs:
-    quantiser = quantiser.value
-    units = directions(as_matrix(tile["vector"], len(quantiser.rotation)))
-    codes, factors = unpack(tile["code"], np.uint8)[0].reshape(len(tile), -1)[left], tile["factor"].to_numpy()[left]
-    radii, shifts = tile["radius"].to_numpy(), tile["shift"].to_numpy()[left]
-    # The error grows with how far the other vector lies off the coded direction, which for a link is within
-    # the distance. The last term covers the rounding of single precision.
-    margins = STANDARD_ERRORS * distance * quantiser.standard_error(factors, 0) + 1e-4
-    highest = quantiser.estimate(codes, factors, units[right]) + (margins - shifts)[:, None]
-    in_doubt = radii[left, None] * (radii[left, None] - 2 * highest) <= distance**2 - radii[right] ** 2
-    firsts, seconds = np.nonzero(in_doubt & (left[:, None] < right))
-    firsts, seconds = left[firsts], right[seconds]
+    firsts, seconds = _pairs_in_doubt(tile, left, right, distance)
     # A pair that shares a bucket in several splits belongs to the first.
     for earlier in as_matrix(tile["buckets"], tile["split"][0].as_py()).T if len(firsts) else ():
         apart = (earlier[firsts] != earlier[seconds]) | (earlier[firsts] == NO_BUCKET)
         firsts, seconds = firsts[apart], seconds[apart]
+    units = directions(as_matrix(tile["vector"], dimension))
     is_linked = pair_products(units, units, firsts, seconds) >= threshold
     return firsts[is_linked], seconds[is_linked]

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from salestally.llm import embedding_dedup, frames, links, queries, queries_sql
-from salestally.llm.embedding_dedup import Quantiser, dedup_embeddings
+from salestally.llm.binary_codes import Quantiser, estimate_products, standard_errors
+from salestally.llm.embedding_dedup import dedup_embeddings
 from salestally.llm.sign_buckets import NO_BUCKET, Splitter
 from salestally.llm.vectors import directions
 from tests.llm.support import (
@@ -65,16 +66,20 @@ def test_a_large_tight_cluster_is_counted_and_not_compared(spark, monkeypatch):
     labels = [0] * 500 + [1] * 500
     compared = count_compared_pairs(spark, monkeypatch, links)
     assert by_id(dedup_embeddings(embeddings(spark, vectors, labels), miss_rate=0)) == brute_force(vectors, labels)
-    assert 0 < compared.value <= 2 * 10 * 500
+    passes = 2
+    assert 0 < compared.value / passes <= 2 * 10 * 500
 
 
 @pytest.fixture
 def splits(monkeypatch):
-    """The number of splits that each label is given."""
+    """The number of splits that each label is given, and under "whole" how many vectors are sent to tiles."""
     found, link_in_tiles = {}, links.link_in_tiles
 
     def noting(members, *settings):
-        found.update(members.groupBy("label").max("split").collect())
+        if "vector" in members.columns:
+            found["whole"] = members.select("key").distinct().count()
+        else:
+            found.update(members.groupBy("label").max("split").collect())
         return link_in_tiles(members, *settings)
 
     monkeypatch.setattr(links, "link_in_tiles", noting)
@@ -98,6 +103,13 @@ def test_a_label_that_points_one_way_is_centred_and_keeps_every_link(spark, monk
     assert splits[0] > 10 and splits[1] == 0
 
 
+def test_only_vectors_with_a_pair_in_doubt_are_sent_whole(spark, splits):
+    vectors, labels = np.random.default_rng(500).standard_normal((500, 64)), [0] * 500
+    vectors[:10] = vectors[10:20] + 0.1 * vectors[:10]
+    assert by_id(dedup_embeddings(embeddings(spark, vectors, labels))) == brute_force(vectors, labels)
+    assert splits["whole"] == 20
+
+
 @pytest.mark.parametrize("mean_cosine", [0.0, 0.5, 0.8])
 def test_the_buckets_of_a_million_vectors_hold_few_pairs_but_the_close_ones(mean_cosine):
     draw, splitter = np.random.default_rng(0), Splitter(0.2, embedding_dedup.MISS_RATE)
@@ -136,8 +148,10 @@ def test_estimates_are_unbiased_with_the_stated_error(cosine):
     for seed in range(1000):
         quantiser = Quantiser.draw(20, seed=seed)
         codes, factors = quantiser.encode(units[:1])
-        error = quantiser.estimate(codes, factors, units[1:]) - cosine
-        errors.append(error.item() / quantiser.standard_error(factors, cosine).item())
+        sketches, steps = quantiser.sketch(units[1:])
+        error = estimate_products(codes, factors, sketches, steps) - cosine
+        errors.append(error.item() / standard_errors(codes, factors, units[1, 1], steps.item()).item())
     assert abs(np.mean(errors)) < 0.1
-    assert 0.9 < np.std(errors) < 1.1
+    # The bound takes the worst case of the rounding, whose variance is on average two thirds of that.
+    assert math.sqrt(2 / 3) < np.std(errors) < 1.1
     assert np.abs(errors).max() < embedding_dedup.STANDARD_ERRORS
