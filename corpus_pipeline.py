@@ -8,7 +8,6 @@ repeated rows are treated as each stage's operator states, and no documents give
 from __future__ import annotations
 
 import argparse
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     folder = Folder(spark, output_folder(spark, output_dir))
     docs = read_table(spark, sf_dir, "documents")
-    folder.claim(f"made from {_describe_source(spark, sf_dir)}")
+    source = Folder(spark, sf_dir).describe(["documents.parquet", "labels.parquet"])
+    folder.claim(f"made from {source}")
     for name, stage in STAGES:
         if not folder.exists(name):
             left = Observation()
@@ -81,13 +81,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _describe_source(spark: SparkSession, sf_dir: str) -> str:
-    """The folder with a digest of the names and sizes of its files."""
-    source, tables = Folder(spark, sf_dir).qualified(), ("documents", "labels")
-    files = [(sorted(read_table(spark, sf_dir, name).inputFiles()), source.size(f"{name}.parquet")) for name in tables]
-    return f"{source.path} in state {hashlib.sha256(repr(files).encode()).hexdigest()[:16]}"
-
-
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -70,6 +71,14 @@ class Folder:
         """The bytes in the named file or folder."""
         return self._system.getContentSummary(self._resolve(name)).getLength()
 
+    def describe(self, names: Iterable[str]) -> str:
+        """The folder with a digest of some entries' sizes and, for files, times of change. Folders may have none."""
+        facts = []
+        for name in filter(self.exists, names):
+            status = self._system.getFileStatus(self._resolve(name))
+            facts.append((name, self.size(name), status.isFile() and status.getModificationTime()))
+        return f"{self.qualified().path} in state {hashlib.sha256(repr(facts).encode()).hexdigest()[:16]}"
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._resolve(name))

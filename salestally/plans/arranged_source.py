@@ -36,13 +36,14 @@ def arrange_source_tables(spark: SparkSession, source_dir: str, copy_dir: str, b
     Orders and invoices are bucketed together with their lines, which are then summed and joined
     where they lie. The other large tables are sorted, so that a batch or a day skips most of their
     files. Unless given, the number of buckets follows the size of the lines. A copy that was
-    stopped goes on with the tables that it lacks, and tables that the source lacks are left out.
+    stopped goes on with the tables that it lacks, but one of a source that has changed since is
+    refused. Tables that the source lacks are left out.
     """
     source, copy = Folder(spark, source_dir), Folder(spark, copy_dir).qualified()
     tables = SourceTables(spark, source_dir)
     due = [name for name in SOURCE_SCHEMAS if source.exists(f"{name}.parquet") and not copy.exists(f"{name}.parquet")]
     tables.check(due)
-    copy.claim(f"arranged from {source.qualified().path} in {buckets or 'fitting'} buckets")
+    copy.claim(f"arranged from {source.describe(f'{name}.parquet' for name in SOURCE_SCHEMAS)}")
     for headers, lines in LINE_TABLES.items():
         if {headers, lines}.isdisjoint(due):
             continue

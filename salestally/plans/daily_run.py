@@ -90,7 +90,7 @@ class DailyRun:
 
     def calendar(self, spark: SparkSession) -> Holidays | DataFrame:
         """The holidays that the scorecards follow."""
-        return holidays_for(spark, Period.month_to_date(self.run_date).last.year, self.holidays, self.holidays_dir)
+        return holidays_for(Period.month_to_date(self.run_date).last.year, spark, self.holidays, self.holidays_dir)
 
     def publish(self, record: Record, tables: Tables, destination: Destination, max_jobs: int | None = None) -> None:
         """Publish the unfinished tables. A report replaces all rows that it could hold, unless it has none.

@@ -36,7 +36,7 @@ from salestally.sinks.table import TableLayout
 from salestally.sources.conditions import EVERY_ROW, is_dated, is_listed, literal
 from salestally.sources.connection import Database
 from salestally.sources.database import read_query, read_query_file, read_table
-from salestally.sources.operational import OperationalSource
+from salestally.sources.operational import OPERATIONAL_TABLES, OperationalSource
 from salestally.sources.schemas import OPTIONAL_COLUMNS
 from salestally.sources.summed_extracts import SUMMED_TABLES, summed_daily_revenue, summed_daily_sales
 from salestally.sources.tables import SourceTables
@@ -94,9 +94,11 @@ def copy_source_tables(spark: SparkSession, database: Database, source_dir: str,
     with all their lines, also if a stopped copy is started again to finish it. The target tables
     are kept by hand and are not copied.
     """
-    source = OperationalSource(spark, database)
+    source, folder = OperationalSource(spark, database), Folder(spark, source_dir)
+    if all(folder.exists(f"{name}.parquet") for name in OPERATIONAL_TABLES):
+        raise FileExistsError(f"{source_dir} already holds a whole copy.")
     source.check()
-    source.fetch(Folder(spark, source_dir), {}, readers)
+    source.fetch(folder, {}, readers)
 
 
 def database_reporting_run(
@@ -160,7 +162,7 @@ def database_summed_reports(
     month, year = Period.month_to_date(run_date), Period.between(ytd_first_day, ytd_last_day)
     OperationalSource(spark, operational).check(SUMMED_TABLES)
     sector_targets, branch_targets = (read_target_files(spark, targets_dir, kind) for kind in ("sector", "branch"))
-    calendar = holidays_for(spark, month.last.year, holidays, holidays_dir)
+    calendar = holidays_for(month.last.year, spark, holidays, holidays_dir)
 
     sales = checkpoint(summed_daily_sales(spark, operational, codes, month, month.year_earlier().whole_months()))
     year_sales = checkpoint(summed_daily_sales(spark, operational, codes, year, flagged_only=True))

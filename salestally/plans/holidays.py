@@ -87,7 +87,7 @@ def write_holiday_table(
     return HOLIDAY_TABLE.at(spark, holidays_dir).upsert(days.where(in_years).distinct(), in_years).read()
 
 
-def holidays_for(spark: SparkSession, year: int, listed: Holidays, holidays_dir: str | None) -> Holidays | DataFrame:
+def holidays_for(year: int, spark: SparkSession, listed: Holidays, holidays_dir: str | None) -> Holidays | DataFrame:
     """The holiday table if its folder is given, and else the listed days. Warns if it has none in the year."""
     if holidays_dir is None:
         has_holidays_for([year], listed)

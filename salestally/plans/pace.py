@@ -59,7 +59,7 @@ def branch_pace_history(
         monthly_targets(tables["branch_targets"], "branch_id", period)
         .where((F.col("target") != 0) & ~is_unreported_branch())
         .withColumn("day", date_spine(F.col("month"), F.last_day("month")))
-        .transform(with_unit_working_days, "branch", holidays_for(spark, year, holidays, holidays_dir), period)
+        .transform(with_unit_working_days, "branch", holidays_for(year, spark, holidays, holidays_dir), period)
         .join(daily, ["day", "branch_id"], "left")
         .withColumn("net_revenue", so_far)
         .transform(with_pace, "net_revenue")

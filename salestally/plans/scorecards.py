@@ -56,7 +56,7 @@ def sector_scorecard(
     The holiday table in ``holidays_dir``, if given, takes the place of ``holidays``. Rows of other
     months stay in the table, which is returned as it then stands.
     """
-    holidays = holidays_for(spark, Period.month_to_date(run_date).last.year, holidays, holidays_dir)
+    holidays = holidays_for(Period.month_to_date(run_date).last.year, spark, holidays, holidays_dir)
     rows = sector_indicators(SourceTables(spark, source_dir, codes, targets_dir), run_date, holidays)
     return SECTOR_SCORECARD.at(spark, output_dir).upsert(rows).read()
 
@@ -76,7 +76,7 @@ def branch_scorecard(
     The holiday table in ``holidays_dir``, if given, takes the place of ``holidays``. Rows of other
     months stay in the table, which is returned as it then stands.
     """
-    holidays = holidays_for(spark, Period.month_to_date(run_date).last.year, holidays, holidays_dir)
+    holidays = holidays_for(Period.month_to_date(run_date).last.year, spark, holidays, holidays_dir)
     rows = branch_indicators(SourceTables(spark, source_dir, codes, targets_dir), run_date, holidays)
     return BRANCH_SCORECARD.at(spark, output_dir).upsert(rows).read()
 

@@ -91,3 +91,6 @@ def test_a_stopped_copy_is_finished_from_its_own_source(spark, books, empty_dir,
     arrange_source_tables(spark, source, output_dir)
     assert finished.items() < files_in(output_dir).items()
     assert extracts.invoice_net_extract(spark, output_dir).count() == 1
+    books.invoice(2, "2024-05-02", line(1))
+    with pytest.raises(FileExistsError, match="in state"):
+        arrange_source_tables(spark, books.write(), output_dir)
