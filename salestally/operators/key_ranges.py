@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +24,8 @@ BLOCK_PRECISION = 500_000
 # Text is placed by this many leading bytes.
 TEXT_BYTES = 32
 
-Key = int | str
+# Text is kept as its bytes, which sort as Spark sorts it and survive even if they are not UTF-8.
+Key = int | bytes
 
 
 class KeyRange(NamedTuple):
@@ -66,17 +67,16 @@ def cover_keys(rows: DataFrame, column: str, *series: str) -> KeyCover:
     keys = rows.select(*series, column).dropna()
     # Numbers written in different ways lie far apart as text.
     form = F.least(F.length(column), F.lit(TEXT_BYTES)) if is_text(keys, column) else F.lit(0)
+    ends = [as_key(keys, column, end) for end in (F.min, F.max)]
     for size in CELL_SIZES:
-        cells = (
-            keys.groupBy(F.floor(key_block(keys, column) / size).alias("_cell"), form.alias("_form"), *series)
-            .agg(F.min(column), F.max(column), F.count("*"))
-            .take(MAX_CELLS + 1)
-        )
+        cell = F.floor(key_block(keys, column) / size).alias("_cell"), form.alias("_form")
+        grouped = keys.groupBy(*cell, *(as_key(keys, name) for name in series))
+        cells = grouped.agg(*ends, F.count("*")).take(MAX_CELLS + 1)
         if len(cells) <= MAX_CELLS:
             break
     else:
         return cover_keys(rows, column)
-    spans = [KeyRange(tuple(values), low, high) for _, _, *values, low, high, _ in cells]
+    spans = [KeyRange(tuple(map(_frozen, values)), low, high) for _, _, *values, low, high, _ in cells]
     if len({span.series for span in spans}) > MAX_RANGES:
         series, spans = (), [span._replace(series=()) for span in spans]
     return KeyCover(column, series, merge_ranges(spans, MAX_RANGES), sum(cell[-1] for cell in cells))
@@ -114,10 +114,19 @@ def is_text(rows: DataFrame, column: str) -> bool:
     return isinstance(kind, StringType)
 
 
+def as_key(rows: DataFrame, column: str, of: Callable[[str], Column] = F.col) -> Column:
+    """A key column, or an aggregate of it, in the form in which it is collected."""
+    return of(column).cast("binary") if is_text(rows, column) else of(column)
+
+
 def literal(key: Key) -> str:
-    """A key in Spark's SQL. Text is spelt in bytes, which no setting reads differently."""
-    return f"CAST(X'{key.encode().hex()}' AS STRING)" if isinstance(key, str) else str(key)
+    """A key in Spark's SQL."""
+    return str(key) if isinstance(key, int) else f"CAST(X'{key.hex()}' AS STRING)"
+
+
+def _frozen(key: Key | bytearray) -> Key:
+    return key if isinstance(key, int) else bytes(key)
 
 
 def _position(key: Key) -> int:
-    return int.from_bytes(key.encode()[:TEXT_BYTES].ljust(TEXT_BYTES, b"\0")) if isinstance(key, str) else key
+    return key if isinstance(key, int) else int.from_bytes(key[:TEXT_BYTES].ljust(TEXT_BYTES, b"\0"))

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestally.operators.key_ranges import cover_keys, is_text, key_block, literal
+from salestally.operators.key_ranges import as_key, cover_keys, is_text, key_block, literal
 
 # Up to this many keys are listed, which lets a scan use buckets, dictionaries and Bloom filters too.
 MAX_LISTED_KEYS = 256
@@ -44,7 +44,7 @@ def key_sieve(wanted: DataFrame, column: str, *series: str) -> Sieve:
     cover = cover_keys(wanted, column, *series)
     keys, in_ranges = wanted.select(column, *series).dropna(), cover.sql()
     if 0 < cover.rows <= MAX_LISTED_KEYS:
-        listed = ", ".join(sorted({literal(key) for key, *_ in keys.collect()}))
+        listed = ", ".join(sorted({literal(key) for (key,) in keys.select(as_key(keys, column)).collect()}))
         return lambda rows: rows.where(f"{in_ranges} AND {column} IN ({listed})")
     if cover.width() <= 2 * cover.rows + SPARE_KEYS:
         return lambda rows: rows.where(in_ranges)

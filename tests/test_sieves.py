@@ -78,6 +78,11 @@ def test_keys_are_listed_whatever_characters_they_hold(spark):
     assert rows_of(narrow(rows.union(rows.select(F.concat("ref", F.lit("!")))), rows, "ref")) == rows_of(rows)
 
 
+def test_keys_that_are_not_valid_text_still_match(spark):
+    rows = spark.sql("SELECT CAST(col AS STRING) AS ref, 'shop' AS series FROM explode(array(X'E9', X'E8'))")
+    assert narrow(rows, rows.where("hex(ref) = 'E9'"), "ref", "series").selectExpr("hex(ref)").collect() == [("E9",)]
+
+
 def test_most_routes_of_references_that_are_no_numbers_are_dropped_before_any_shuffle(spark):
     routes = spark.range(50_000).select(F.concat(F.lit("WEB-"), F.md5(F.col("id").cast("string"))).alias("order_ref"))
     events = routes.where(F.hash("order_ref") % 50 == 0)
