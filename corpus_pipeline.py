@@ -38,8 +38,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     deduplicated = dedup_lines(docs.select(whole_row()), id_column="row.doc_id", text_column="row.text")
-    kept = deduplicated.where(~is_emptied)
-    return kept.select(F.when(is_changed, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(is_changed, changed).otherwise(F.col("row"))
+    # A plain filter would be pushed below the step that joins the kept lines, and repeat its work for every line.
+    return deduplicated.select(F.inline(F.when(~is_emptied, F.array(row))))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
