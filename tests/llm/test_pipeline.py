@@ -4,7 +4,7 @@ import corpus_pipeline
 from salestally.llm import queries
 from salestally.llm.jaccard_join import jaccard_join
 from salestally.llm.line_dedup import dedup_lines
-from tests.llm.support import by_id, with_clashing_columns
+from tests.llm.support import by_id, documents, with_clashing_columns
 from tests.support import Stopped, files_in, rows_of
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
@@ -56,6 +56,12 @@ def test_odd_rows_pass_through_every_stage(spark, sample_dir):
     assert by_id(corpus_pipeline.pack_sequences(spark, docs, sample_dir).where("piece = 0")).keys() == {None, 1, 3, 7}
 
 
+def test_a_copy_with_very_many_lines_goes_while_texts_that_were_empty_stay(spark):
+    text = "\n".join(f"line number {n}" for n in range(100_000))
+    docs = documents(spark, [text, text, f"{text}\n \n", f"line number 1\n{text.replace(' ', '-')}", None, ""])
+    assert by_id(corpus_pipeline.drop_repeated_lines(spark, docs, "")).keys() == {0, 3, 4, 5}
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
