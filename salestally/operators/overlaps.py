@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salestally.functions.digests import content_digest
 from salestally.operators.joins import salted_join
 from salestally.operators.pairing import ITEM, match_greedily, without_paired
 from salestally.session import checkpoint
@@ -24,12 +25,6 @@ KIND = ["part", "kind"]
 CLASSES = ["left_class", "right_class"]
 
 
-def content_digest(line: list[Column | str], counts: Column | None = None) -> Column:
-    """Aggregate to a 128-bit name for the multiset of a document's lines, or of those for which ``counts`` holds."""
-    hashes = (F.xxhash64(F.lit(half), *line).cast("decimal(28,0)") for half in range(2))
-    return F.concat_ws(":", *(F.sum(each if counts is None else F.when(counts, each)) for each in hashes))
-
-
 def match_by_overlap(lines: DataFrame) -> DataFrame:
     """The pairs that are accepted by falling Jaccard similarity, which is their ``weight``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from salestally.functions.digests import content_digest
 from salestally.operators import joins
 from salestally.operators.graphs import connected_components
 from salestally.operators.joins import salted_join
@@ -28,10 +29,13 @@ from salestally.session import checkpoint, share_package
 ITEM = ["is_left", "item"]
 _ITEM = pa.struct({"series": pa.int64(), "number": pa.int64()})
 ITEM_TYPE = from_arrow_type(_ITEM)
-LINK = ["left_group", "right_group", "shared", "weight"]
+# The values of ``is_left``, left first.
+SIDES = (True, False)
 PAIRS = pa.schema({"left": _ITEM, "right": _ITEM, "shared": pa.int64(), "weight": pa.float64()})
-# Rounds go on while each settles this share of what is left, and that is over this share of a crowded part.
+# Rounds go on while more than this share of a crowded part is left. One that settles less of that is slow.
 LEAST_PROGRESS = 0.1
+# A few better pairs can hold up a whole class, so the rounds end only after this many slow ones in a row.
+SLOW_ROUNDS = 3
 
 
 def match_greedily(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -39,8 +43,9 @@ def match_greedily(members: DataFrame, links: DataFrame) -> DataFrame:
 
     ``members`` puts items in groups, an item maybe in several, and ``links`` joins groups of the
     same ``part``. A small part is worked through in order by one task. A crowded one first has
-    distributed rounds, which settle every link that is the sole best of all its items. What they
-    leave is split into its connected pieces, since only there does one choice depend on another.
+    distributed rounds. Each pairs off whole groups that want nothing but each other, and any two
+    items that are each other's first choice. What the rounds leave, such as a long chain in which
+    each choice waits for the one before, is split into its connected pieces, a task for each.
     """
     members, links = checkpoint(members), checkpoint(links)
     sizes = members.select("part").union(links.select("part")).groupBy("part").count()
@@ -50,13 +55,12 @@ def match_greedily(members: DataFrame, links: DataFrame) -> DataFrame:
 
     pairs = [_match_in_order(*(salted_join(rows, crowded, ["part"], "left_anti") for rows in (members, links)))]
     members, links = _still_open(salted_join(members, crowded, ["part"], "left_semi").drop("part"), links.drop("part"))
-    left_over = members.count()
-    while left_over > LEAST_PROGRESS * joins.HOT_KEY_ROWS:
-        pairs.append(checkpoint(_undisputed_pairs(members, links)))
+    left_over, slow_rounds = members.count(), 0
+    while left_over > LEAST_PROGRESS * joins.HOT_KEY_ROWS and slow_rounds < SLOW_ROUNDS:
+        pairs.append(checkpoint(_certain_pairs(members, links)))
         members, links = _still_open(without_paired(members, pairs[-1]), links)
         before, left_over = left_over, members.count()
-        if left_over > (1 - LEAST_PROGRESS) * before:
-            break
+        slow_rounds = slow_rounds + 1 if left_over > (1 - LEAST_PROGRESS) * before else 0
     if left_over:
         pairs.append(_match_in_order(*_in_connected_parts(members, links)))
     return reduce(DataFrame.unionByName, pairs)
@@ -65,7 +69,7 @@ def match_greedily(members: DataFrame, links: DataFrame) -> DataFrame:
 def pair_by_rank(items: DataFrame) -> DataFrame:
     """Pair the first left item of each ``link`` with its first right item, and so on, however many it has."""
     ranked = with_preceding(items, ["link", "is_left"], [F.col("item")], {"rank": (F.sum, F.lit(1))})
-    left, right = (F.max(F.when(F.col("is_left") == side, F.col("item"))) for side in (True, False))
+    left, right = (F.max(F.when(F.col("is_left") == side, F.col("item"))) for side in SIDES)
     paired = ranked.groupBy("link", "rank").agg(left.alias("left"), right.alias("right"))
     return paired.select("left", "right", "link.shared", "link.weight").dropna()
 
@@ -87,18 +91,49 @@ def _still_open(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def _ends(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("left_group", "right_group")).alias("group"), F.struct(*LINK).alias("link"))
+    """Each link twice, as seen from either ``group``."""
+    both_ways = F.stack(F.lit(2), "left_group", "right_group", "right_group", "left_group")
+    return links.select(both_ways.alias("group", "other"), "shared", "weight")
 
 
-def _undisputed_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+def _offers(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The ends of the links, each with its group's ``size`` and the other group's first item as ``partner``.
+
+    A ``link`` is named by whom its two groups like best. Groups that like the same ones cannot be
+    told apart in this round, so the tied links between two sets of such groups become one.
+    """
+    ends = _ends(links)
+    levels = ends.groupBy("group", "weight").agg(content_digest(["other", "weight"]).alias("likes"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("item").alias("partner"))
+    groups = checkpoint(levels.groupBy("group").agg(F.max_by("likes", "weight").alias("likes")).join(sizes, "group"))
+    others = groups.select(F.col("group").alias("other"), F.col("likes").alias("liked"), "partner")
+    named = salted_join(salted_join(ends, groups.drop("partner"), ["group"]), others, ["other"], origin=ends)
+    link = F.struct(F.sort_array(F.array("likes", "liked")).alias("name"), "shared", "weight")
+    return checkpoint(named.select("group", "size", "partner", link.alias("link")))
+
+
+def _certain_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of each link that is the sole best of all its items, and those that both their items wish for."""
+    offers, rank = _offers(members, links), (-F.col("link.weight")).alias("rank")
+    orders = {
+        "first": (F.min, F.struct(rank, "link")),
+        "last": (F.max, F.struct("link.weight", "link")),
+        "wish": (F.min, F.struct(rank, "partner", "link.shared", "link.weight")),
+    }
+    best = offers.groupBy("group").agg(*(pick(order).alias(name) for name, (pick, order) in orders.items()))
+    of_item = (pick(name).alias(name) for name, (pick, _) in orders.items())
+    choices = checkpoint(salted_join(members, best, ["group"]).groupBy(*ITEM).agg(*of_item))
+
     # The first and the last of the best links are the same unless there is a tie.
-    first, last = F.struct(-F.col("link.weight"), "link"), F.struct("link.weight", "link")
-    best = _ends(links).groupBy("group").agg(F.min(first).alias("first"), F.max(last).alias("last"))
-    choice = F.when(F.min("first")["link"] == F.max("last")["link"], F.max("last")["link"])
-    choices = checkpoint(salted_join(members, best, ["group"]).groupBy(*ITEM).agg(choice.alias("link")).dropna())
-    needed = _ends(links).join(members.groupBy("group").count(), "group").groupBy("link").agg(F.sum("count"))
-    undisputed = choices.groupBy("link").count().intersect(needed)
-    return pair_by_rank(checkpoint(salted_join(choices, undisputed, ["link"], "left_semi")))
+    sole = choices.where(F.col("first.link") == F.col("last.link")).select(*ITEM, "first.link")
+    needed = offers.drop("partner").distinct().groupBy("link").agg(F.sum("size"))
+    undisputed = sole.groupBy("link").count().intersect(needed)
+    in_bulk = pair_by_rank(checkpoint(salted_join(sole, undisputed, ["link"], "left_semi")))
+
+    left, right = (F.when(F.col("is_left") == side, F.col("item")).otherwise(F.col("wish.partner")) for side in SIDES)
+    wishes = choices.select(left.alias("left"), right.alias("right"), "wish.shared", "wish.weight")
+    mutual = wishes.groupBy(*PAIRS.names).count().where(F.col("count") == len(SIDES)).drop("count")
+    return in_bulk.unionByName(mutual).distinct()
 
 
 def _in_connected_parts(members: DataFrame, links: DataFrame) -> Iterator[DataFrame]:

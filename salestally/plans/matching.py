@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions import rules
+from salestally.functions.digests import content_digest
 from salestally.operators.invoices import INVOICE_KEY
 from salestally.operators.joins import salted_join
-from salestally.operators.overlaps import content_digest, match_by_overlap
+from salestally.operators.overlaps import match_by_overlap
 from salestally.operators.pairing import ITEM, ITEM_TYPE, pair_by_rank, without_paired
 from salestally.operators.sieves import narrow
 from salestally.session import checkpoint

@@ -4,8 +4,9 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
-from salestally.operators import overlaps, pairing
+from salestally.operators import joins, overlaps, pairing
 from salestally.plans.matching import order_invoice_matching
 from tests.books import line, rows
 from tests.support import rows_of, tuples
@@ -87,6 +88,51 @@ def test_a_line_that_all_documents_of_a_day_share_makes_few_links_and_no_large_t
     assert sizes["all"] < 4 * documents and sizes["in order"] == 0
 
 
+@pytest.fixture
+def task_rows(monkeypatch):
+    """The rows of each part that is left to a single task, when over a thousand make a part crowded."""
+    sizes, match_in_order = [0], pairing._match_in_order
+
+    def counting(members, links):
+        parts = members.select("part").union(links.select("part")).groupBy("part").count()
+        sizes.extend(size for _, size in parts.collect())
+        return match_in_order(members, links)
+
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(pairing, "_match_in_order", counting)
+    return sizes
+
+
+def test_tied_classes_are_paired_off_together_after_a_few_better_pairs(spark, books, task_rows):
+    for number in range(600):
+        # Two classes of orders are as similar to each of three classes of invoices. Three pairs are more similar.
+        own = number if number % 200 == 199 else -1
+        books.sell(None, *[(1, 2, 3), (4, 5, 6)][number % 2], own, settled=MAY)
+        books.invoice(number, MAY, line(1 + number % 3), line(4 + number % 3), line(max(own, 0)), branch=number % 2)
+    folder = books.write()
+    assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
+    assert max(task_rows) == 0
+
+
+def test_a_web_of_tied_documents_is_settled_by_mutual_choice(spark, books, task_rows):
+    draw = random.Random(5)
+    for number in range(700):
+        books.sell(None, *draw.sample(range(700), 2), settled=MAY)
+        books.invoice(number, MAY, *map(line, draw.sample(range(700), 2)), branch=number % 2)
+    folder = books.write()
+    assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
+    assert max(task_rows) < 100
+
+
+def test_a_chain_in_which_each_choice_waits_for_the_last_is_still_matched_in_order(spark, books, task_rows):
+    for number in range(1, 401):
+        books.sell(None, 2 * number - 1, 2 * number, settled=MAY)
+        books.invoice(number, MAY, line(2 * number), line(2 * number + 1))
+    folder = books.write()
+    assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
+    assert max(task_rows) > 0
+
+
 def test_the_better_pair_goes_first_and_ties_to_the_lower_ids(books):
     books.sell(None, 1, 2, 2, settled=MAY, status=None)
     books.sell(None, 1, 2, settled=MAY)
