@@ -133,6 +133,31 @@ def test_a_chain_in_which_each_choice_waits_for_the_last_is_still_matched_in_ord
     assert max(task_rows) > 0
 
 
+def test_a_round_accepts_only_pairs_that_the_greedy_order_accepts(spark):
+    draw, members, links, groups = random.Random(6), [], [], {}
+    for case in range(600):
+        for side in "LR":
+            for number in range(draw.randint(1, 3)):
+                groups[name := f"{case}{side}{number}"] = [(case, n) for n in draw.sample(range(30), draw.randint(1, 4))]
+                members += [(side == "L", item, name) for item in groups[name]]
+        ends = [(f"{case}L{left}", f"{case}R{right}") for left in range(3) for right in range(3)]
+        linked = [(*pair, draw.choice([1] * 7 + [2])) for pair in ends if set(pair) <= groups.keys()]
+        links += [(*link, link[2] / 4) for link in linked if draw.random() < 0.85]
+    candidates = [(-weight, a, b, shared) for x, y, shared, weight in links for a in groups[x] for b in groups[y]]
+    accepted, taken = Counter(), set()
+    for rank, left, right, shared in sorted(candidates):
+        if taken.isdisjoint(items := {("L", left), ("R", right)}):
+            taken |= items
+            accepted[left, right, shared, -rank] += 1
+
+    found = pairing._certain_pairs(
+        spark.createDataFrame(members, f"is_left boolean, item {pairing.ITEM_TYPE.simpleString()}, group string"),
+        spark.createDataFrame(links, "left_group string, right_group string, shared bigint, weight double"),
+    )
+    certain = Counter((tuple(left), tuple(right), *rest) for left, right, *rest in found.collect())
+    assert certain <= accepted and certain.total() > accepted.total() / 2
+
+
 def test_the_better_pair_goes_first_and_ties_to_the_lower_ids(books):
     books.sell(None, 1, 2, 2, settled=MAY, status=None)
     books.sell(None, 1, 2, settled=MAY)
