@@ -33,7 +33,7 @@ from salestally.plans.year_to_date import YTD_REPORT, period_totals
 from salestally.session import checkpoint, output_folder
 from salestally.sinks.database import DatabaseTable
 from salestally.sinks.table import TableLayout
-from salestally.sources.conditions import EVERY_ROW, is_dated, is_listed, literal
+from salestally.sources.conditions import EVERY_ROW, is_dated, is_listed, is_not_after
 from salestally.sources.connection import Database
 from salestally.sources.database import read_query, read_query_file, read_table
 from salestally.sources.operational import OPERATIONAL_TABLES, OperationalSource
@@ -77,13 +77,13 @@ def database_table_read(
 ) -> DataFrame:
     """Copy a whole table out of the database, with several readers given columns to share it by.
 
-    ``mark_column`` is a number that grows as rows are added. Its highest value now bounds all
-    readers, so that none of them, nor one that is run again, sees a row that the others do not.
+    ``mark_column`` is a number or a time that grows as rows are added. Its highest value now bounds
+    all readers, so that none of them, nor one that is run again, sees a row that the others do not.
     """
     within = EVERY_ROW
     if mark_column:
         (mark,) = read_query(spark, database, f"SELECT MAX({mark_column}) AS mark FROM {table}").first()
-        within = f"{mark_column} IS NULL" + ("" if mark is None else f" OR {mark_column} <= {literal(mark)}")
+        within = is_not_after(mark_column, mark)
     return read_table(spark, database, table, split_by, readers, within=within)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from salestally.periods import Period
@@ -14,6 +14,8 @@ NO_ROW = "1 = 0"
 
 def literal(value: int | Decimal | date | str) -> str:
     """A value as SQL. Text with a backslash is refused, since databases disagree on what that means."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value}'}}"
     if isinstance(value, date):
         return f"{{d '{value}'}}"
     if not isinstance(value, str):
@@ -39,6 +41,14 @@ def is_exactly(column: str, values: Iterable[str]) -> str:
     return is_listed(f"{column} || '.'", (f"{value}." for value in values))
 
 
+def is_not_after(column: str, mark: int | Decimal | date | None) -> str:
+    """Whether a row was there when ``mark`` was the highest value of a growing column. Nulls always were."""
+    if isinstance(mark, datetime):
+        # A database may keep finer times than the microseconds that it hands over.
+        return any_of([f"{column} IS NULL", f"{column} < {literal(mark + timedelta(microseconds=1))}"])
+    return any_of([f"{column} IS NULL", NO_ROW if mark is None else f"{column} <= {literal(mark)}"])
+
+
 def is_dated(columns: Iterable[str], *periods: Period) -> str:
     """Whether any of the date columns lies in any of the periods."""
     spans = [f"BETWEEN {literal(period.first)} AND {literal(period.last)}" for period in periods]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import cache
 from typing import NamedTuple
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salestally.files import Folder
+from salestally.operators.joins import salted_join
 from salestally.operators.key_ranges import cover_keys, is_text
-from salestally.sources.conditions import EVERY_ROW, any_of
+from salestally.session import checkpoint
+from salestally.sources.conditions import EVERY_ROW, any_of, is_not_after
 from salestally.sources.connection import Database, transaction
 from salestally.sources.database import read_query, read_table
 from salestally.sources.schemas import OPTIONAL_COLUMNS, SOURCE_SCHEMAS
@@ -21,6 +24,8 @@ from salestally.sources.snapshots import column_faults, declared_columns, exact_
 from salestally.sources.tables import SourceTables
 
 MARK_FILE = "_high_water_mark.json"
+# Events have no numbers, so their mark is the time of entry, where the database keeps it.
+LOG, ENTRY_TIME = "tracking_events", "recorded_at"
 
 # The tables, each with the columns that readers share it by if it is large. They are fetched in
 # this order, so that whatever a document or event leads to is read after it and is no older.
@@ -95,26 +100,49 @@ class OperationalSource:
         then also keeps back the rows of other tables to which none of those leads.
 
         Readers and tables come at different moments, but one high-water mark bounds them all: the
-        last order, customer and invoice of each branch, which is kept in the folder for a restart.
-        A document that is entered later is left out together with all its lines. A change to an
-        older one is seen by the readers that come after it.
+        last order, customer, event and invoice of each branch, which is kept in the folder for a
+        restart. A document that is entered later is left out together with all its lines. One that
+        is fetched gets its lines, customer and address even if it is then moved to another day or
+        customer. Other changes are seen by the readers that come after them.
         """
-        if not folder.exists(MARK_FILE):
-            folder.write_text(MARK_FILE, json.dumps(self._high_water_mark()))
-        mark = json.loads(folder.read_text(MARK_FILE))
-        marked = {header.table: _up_to(header.key, mark[header.table]) for header in HEADERS.values()}
+        marked = self._marked_rows(folder)
         own = {name: f"{marked.get(name, EVERY_ROW)} AND {wanted.get(name, EVERY_ROW)}" for name in OPERATIONAL_TABLES}
-        for name, within in own.items():
+
+        # Only the readers' shares are remembered. Every use of the rows asks the database anew.
+        @cache
+        def read(name: str, within: str = EVERY_ROW, matching: str = EVERY_ROW) -> DataFrame:
+            return self._read(name, f"{own[name]} AND {within}", matching, readers).drop(*skipped)
+
+        for name in OPERATIONAL_TABLES:
             if folder.exists(f"{name}.parquet"):
                 continue
-            link, header, matching = NEEDED_FOR.get(name), HEADERS.get(name), EVERY_ROW
+            link, header = NEEDED_FOR.get(name), HEADERS.get(name)
             if link and link.table in wanted and self._can_follow(link, name):
-                within, matching = f"{within} AND {_fetched_ranges(folder, link)}", link.exists(name, own[link.table])
+                rows = _follow(SourceTables(self._spark, folder.path)[link.table], own[link.table], name, read)
             elif header:
                 # Lines that have lost their header are not new, whatever their number.
-                matching = f"{marked[header.table]} OR NOT {header.exists(name)}"
+                rows = read(name, matching=f"{marked[header.table]} OR NOT {header.exists(name)}")
+            else:
+                rows = read(name)
             with folder.building(f"{name}.parquet") as draft:
-                self._read(name, within, matching, readers).drop(*skipped).write.parquet(draft.path)
+                rows.write.parquet(draft.path)
+
+    def _marked_rows(self, folder: Folder) -> dict[str, str]:
+        """The SQL condition of each table that the folder's mark bounds. The first call sets the mark."""
+        if not folder.exists(MARK_FILE):
+            # The log comes first, so that no event within the mark is of an order beyond it.
+            folder.write_text(MARK_FILE, json.dumps(self._last_event() | self._high_water_mark()))
+        mark = json.loads(folder.read_text(MARK_FILE))
+        marked = {header.table: _up_to(header.key, mark[header.table]) for header in HEADERS.values()}
+        if LOG in mark:
+            marked[LOG] = is_not_after(ENTRY_TIME, mark[LOG] and datetime.fromisoformat(mark[LOG]))
+        return marked
+
+    def _last_event(self) -> dict[str, str | None]:
+        if declared_columns(self._schema(LOG)).get(ENTRY_TIME) != "timestamp_ntz":
+            return {}
+        (last,) = read_query(self._spark, self._database, f"SELECT MAX({ENTRY_TIME}) AS last_time FROM {LOG}").first()
+        return {LOG: last and last.isoformat()}
 
     def _high_water_mark(self) -> dict[str, list[list[int]]]:
         """For each table of headers, the key of the last one in each series. One statement finds them all."""
@@ -149,10 +177,26 @@ def _up_to(key: Sequence[str], last_keys: Iterable[Sequence[int]]) -> str:
     return any_of(" AND ".join(map("{} {} {:d}".format, key, signs, last)) for last in last_keys)
 
 
-def _fetched_ranges(folder: Folder, link: Link) -> str:
-    """Ranges of the numbers that the fetched rows lead to. Text has none, as a database sorts it its own way."""
-    rows, (*series, number) = SourceTables(folder.spark, folder.path)[link.table], link.key
-    return EVERY_ROW if is_text(rows, number) else cover_keys(rows, number, *series).sql()
+def _follow(fetched: DataFrame, condition: str, name: str, read: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of a table to which others lead that were ``fetched`` because they met a condition.
+
+    The database can only tell which rows meet it now. So their keys are read once more afterwards,
+    and whatever belongs to a key that has dropped out meanwhile is fetched again by that key alone.
+    """
+    link = NEEDED_FOR[name]
+    keys = fetched.select(*link.key).dropna()
+    rows = checkpoint(read(name, _key_ranges(keys), link.exists(name, condition)))
+    moved = checkpoint(keys.distinct().join(read(link.table).select(*link.key).distinct(), list(link.key), "left_anti"))
+    if moved.isEmpty():
+        return rows
+    theirs = salted_join(checkpoint(read(name, _key_ranges(moved))), moved, link.key, "left_semi")
+    return salted_join(rows, moved, link.key, "left_anti").unionByName(theirs).select(*rows.columns)
+
+
+def _key_ranges(keys: DataFrame) -> str:
+    """Ranges that hold the keys, whose last column is the number. Text has none, as a database sorts it its own way."""
+    *series, number = keys.columns
+    return EVERY_ROW if is_text(keys, number) else cover_keys(keys, number, *series).sql()
 
 
 def _converts(stored: str, declared: str) -> bool:

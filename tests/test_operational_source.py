@@ -82,6 +82,56 @@ def test_documents_entered_during_a_fetch_stay_out_with_all_their_lines(spark, b
         assert rows_of(SourceTables(spark, output_dir)[name]) == rows_of(expected)
 
 
+def test_documents_that_are_moved_during_a_fetch_keep_all_that_they_lead_to(spark, books, database, output_dir):
+    for number in (1, 2, 3):
+        books.sell(MAY, number, number, 10, customer=number)
+        books.invoice(number, MAY, line(number), line(number))
+        books.add("customers", (number, "S", None))
+        books.add("order_routes", (f"R{number}", 1))
+        books.track(f"R{number}", (2, "1810"))
+    fill_database(spark, database, before := books.write())
+    edits = {
+        "order_lines": [
+            "UPDATE sales_orders SET issue_date = '2024-07-01' WHERE order_id = 1",
+            "UPDATE sales_orders SET customer_id = 3 WHERE order_id = 2",
+        ],
+        "invoice_lines": ["UPDATE invoices SET issue_date = NULL WHERE invoice_id <> 2"],
+        "order_routes": ["DELETE FROM tracking_events WHERE order_ref = 'R3'"],
+    }
+
+    class EditedSource(OperationalSource):
+        def _read(self, name, *settings):
+            execute(spark, database, *edits.pop(name, ()))
+            return super()._read(name, *settings)
+
+    dates = {"sales_orders": "issue_date", "invoices": "issue_date", "tracking_events": "event_date"}
+    wanted = {name: f"{column} = '{MAY}'" for name, column in dates.items()}
+    EditedSource(spark, database).fetch(Folder(spark, output_dir), wanted, readers=2)
+    assert not edits
+    for name in OPERATIONAL_TABLES:
+        expected = SourceTables(spark, before)[name].drop(*OPTIONAL_COLUMNS)
+        assert rows_of(SourceTables(spark, output_dir)[name]) == rows_of(expected)
+
+
+@pytest.mark.parametrize("last_entry", ["'2024-05-02 10:00:00.000000500'", "NULL"])
+def test_events_entered_after_the_mark_stay_out_across_a_restart(spark, books, database, output_dir, last_entry):
+    fill_database(spark, database, books.write())
+    enter = "INSERT INTO tracking_events (order_ref, recorded_at) VALUES ('{}', {})".format
+    execute(spark, database, "ALTER TABLE tracking_events ADD COLUMN recorded_at TIMESTAMP")
+    execute(spark, database, enter("undated", "NULL"), enter("last", last_entry))
+
+    class StoppedSource(OperationalSource):
+        def _read(self, *settings):
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        StoppedSource(spark, database).fetch(Folder(spark, output_dir), {}, readers=1)
+    execute(spark, database, enter("later", "'2024-05-02 10:00:00.000001'"))
+    OperationalSource(spark, database).fetch(Folder(spark, output_dir), {}, readers=1)
+    events = SourceTables(spark, output_dir)["tracking_events"]
+    assert sorted(row.order_ref for row in events.collect()) == ["last", "undated"]
+
+
 @pytest.mark.parametrize("codes", [DEFAULT_CODES, Codes(["v", "it's", "X"], [5, 22, 27], ["X", "s"], [])])
 def test_the_database_sums_what_spark_sums(spark, database, messy_dir, codes):
     fill_database(spark, database, messy_dir)
