@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from salestally.llm import links
 from salestally.llm.batches import Batches, map_batches, pack, spans_of, unpack
 from salestally.llm.binary_codes import Quantiser, estimate_products, standard_errors
+from salestally.llm.direction_buckets import NO_BUCKET, Splitter
 from salestally.llm.frames import join_lookup
-from salestally.llm.sign_buckets import NO_BUCKET, Splitter
 from salestally.llm.vectors import GATHERED_COMPONENTS, as_matrix, directions, is_finite_vector, pair_products
 from salestally.session import checkpoint, share_package
 
@@ -28,8 +28,10 @@ CENTRED_BLOCKS = 8
 SAMPLED_VECTORS = 512
 # A cluster gets a centre if it makes up this share of its label's sample.
 CLUSTER_SHARE = 0.02
+# Every tile has a fixed cost, so small buckets travel in bundles that fill about this share of a block.
+BUNDLE_SHARE = 0.6
 
-BUCKET = ["label", "split", "bucket"]
+BUNDLE = ["label", "split", "bundle"]
 CODED = "code binary, factor double, sketch binary, step double, radius double, buckets array<int>"
 
 
@@ -50,7 +52,7 @@ def dedup_embeddings(
     only if the estimate's confidence bound reaches the threshold, so no pair below it ever links.
     A first pass moves nothing but codes. Whole vectors take a second, if one of their pairs is in doubt.
 
-    The larger a label, the more sign bits split it into buckets, as ``sign_buckets`` describes. A
+    The larger a label, the more buckets it is split into, as ``direction_buckets`` describes. A
     pair at the threshold then shares no bucket with a chance of at most ``miss_rate``; with 0,
     labels are never split. Crowded buckets are tiled, never cut.
 
@@ -80,10 +82,10 @@ def dedup_embeddings(
     classes = links.with_cliques(classes, classes.select("key", "label", "vector"), ["label"], F.lit(1), find_centres)
 
     codes = _in_buckets(classes, quantiser, splitter).drop("vector", "buckets")
-    in_doubt = links.link_in_tiles(codes, BUCKET, F.lit(1), partial(_pairs_in_doubt, distance=splitter.distance))
+    in_doubt = links.link_in_tiles(codes, BUNDLE, F.lit(1), partial(_pairs_in_doubt, distance=splitter.distance))
     suspects = _in_buckets(checkpoint(classes.join(in_doubt, "key", "left_semi")), quantiser, splitter)
     compare = partial(_similar_pairs, dimension=dimension, threshold=threshold, distance=splitter.distance)
-    found = links.link_in_tiles(suspects, BUCKET, F.lit(1), compare)
+    found = links.link_in_tiles(suspects, BUNDLE, F.lit(1), compare)
     grouped = links.with_components(
         rows.select("vec_id", "key"), "vec_id", classes.withColumn("links", F.col("copies") - 1), found
     )
@@ -93,30 +95,33 @@ def dedup_embeddings(
 def _in_buckets(classes: DataFrame, quantiser: Broadcast, splitter: Splitter) -> DataFrame:
     """The classes with their codes, once for each ``split`` that has a ``bucket`` for them, with those before."""
     layouts = _label_layouts(classes, len(quantiser.value.rotation), splitter)
-    laid_out = join_lookup(classes, layouts, ["label"], "left").select(*classes.columns, "centre", "bits")
+    laid_out = join_lookup(classes, layouts, ["label"], "left").select(*classes.columns, "bundles", "centre", "bits")
     encode = partial(_encode_batches, quantiser=quantiser, splitter=splitter)
     return (
-        checkpoint(map_batches(laid_out, encode, f"{classes.schema.toNullable().toDDL()}, {CODED}"))
+        checkpoint(map_batches(laid_out, encode, f"{classes.schema.toNullable().toDDL()}, bundles bigint, {CODED}"))
         .select("*", F.posexplode("buckets").alias("split", "bucket"))
         .where(F.col("bucket") != NO_BUCKET)
         .withColumn("buckets", F.slice("buckets", 1, F.col("split")))
+        .withColumn("bundle", F.col("bucket") % F.coalesce("bundles", F.lit(1)))
+        .drop("bundles")
     )
 
 
 def _label_layouts(classes: DataFrame, dimension: int, splitter: Splitter) -> DataFrame:
-    """The ``centre`` and bucket ``bits`` of each large label."""
+    """The ``centre``, bucket ``bits`` and number of ``bundles`` of each large label."""
     block_members = links.BLOCK_MEMBERS
 
     def lay_out(sample: pa.Table) -> pa.Table:
         units = directions(as_matrix(sample.sort_by("key")["vector"], dimension))
-        centre = units.mean(axis=0)
-        bits = splitter.choose_bits(units - centre, sample["count"][0].as_py(), block_members)
-        return pa.table({"label": sample["label"][:1], "centre": [centre], "bits": [bits]})
+        centre, size = units.mean(axis=0), sample["count"][0].as_py()
+        bits = splitter.choose_bits(units - centre, size, block_members)
+        bundles = math.ceil(size / (BUNDLE_SHARE * block_members))
+        return pa.table({"label": sample["label"][:1], "centre": [centre], "bits": [bits], "bundles": [bundles]})
 
     share_package(classes.sparkSession)
     large = checkpoint(classes.groupBy("label").count().where(F.col("count") > CENTRED_BLOCKS * block_members))
     sampled = join_lookup(classes, large, ["label"]).where(F.pmod(F.xxhash64("key"), "count") < SAMPLED_VECTORS)
-    schema = f"{classes.select('label').schema.toDDL()}, centre array<double>, bits bigint"
+    schema = f"{classes.select('label').schema.toDDL()}, centre array<double>, bits bigint, bundles bigint"
     return checkpoint(sampled.groupBy("label").applyInArrow(lay_out, schema))
 
 
@@ -156,21 +161,24 @@ def _find_centres(sample: pa.Table, members: pa.Table, dimension: int, threshold
 
 
 def _pairs_in_doubt(tile: pa.Table, left: np.ndarray, right: np.ndarray, distance: float) -> links.Pairs:
-    """The pairs that may lie within the distance. One that does lies no further than that off the coded direction."""
+    """The pairs of one bucket that may lie within the distance, and so at most that far off the coded direction."""
     codes, sketches = (unpack(tile[name], np.uint8)[0].reshape(len(tile), -1) for name in ("code", "sketch"))
-    factors, steps, radii = (tile[name].to_numpy() for name in ("factor", "step", "radius"))
-    estimates = estimate_products(codes[left], factors[left], sketches[right], steps[right])
+    factors, steps, radii, buckets = (tile[name].to_numpy() for name in ("factor", "step", "radius", "bucket"))
 
     def may_link(firsts: np.ndarray, seconds: np.ndarray, estimate: np.ndarray, step: np.ndarray) -> np.ndarray:
         # The last term covers the rounding of single precision.
         margin = STANDARD_ERRORS * standard_errors(codes, factors[firsts], distance, step) + 1e-4
         return radii[firsts] * (radii[firsts] - 2 * margin - 2 * estimate) <= distance**2 - radii[seconds] ** 2
 
-    # The coarsest step gives one margin for a whole row, which settles nearly all pairs.
-    rows, columns = np.nonzero(may_link(left[:, None], right, estimates, steps[right].max()))
-    firsts, seconds = left[rows], right[columns]
-    in_doubt = (firsts < seconds) & may_link(firsts, seconds, estimates[rows, columns], steps[seconds])
-    return firsts[in_doubt], seconds[in_doubt]
+    found = [np.empty((2, 0), np.int64)]
+    for bucket in np.intersect1d(buckets[left], buckets[right]):
+        coded, sketched = (side[buckets[side] == bucket] for side in (left, right))
+        estimates = estimate_products(codes[coded], factors[coded], sketches[sketched], steps[sketched])
+        # The coarsest step gives one margin for a whole row, which settles nearly all pairs.
+        rows, columns = np.nonzero(may_link(coded[:, None], sketched, estimates, steps[sketched].max()))
+        pairs = firsts, seconds = np.stack((coded[rows], sketched[columns]))
+        found.append(pairs[:, (firsts < seconds) & may_link(firsts, seconds, estimates[rows, columns], steps[seconds])])
+    return tuple(np.hstack(found))
 
 
 def _similar_pairs(

@@ -6,8 +6,8 @@ import pytest
 
 from salestally.llm import embedding_dedup, frames, links, queries, queries_sql
 from salestally.llm.binary_codes import Quantiser, estimate_products, standard_errors
+from salestally.llm.direction_buckets import NO_BUCKET, Splitter, chance_together
 from salestally.llm.embedding_dedup import dedup_embeddings
-from salestally.llm.sign_buckets import NO_BUCKET, Splitter
 from salestally.llm.vectors import directions
 from tests.llm.support import (
     EMBEDDINGS,
@@ -110,14 +110,25 @@ def test_only_vectors_with_a_pair_in_doubt_are_sent_whole(spark, splits):
     assert splits["whole"] == 20
 
 
+@pytest.mark.parametrize(("degrees", "bits"), [(2, 10), (12, 1), (28, 4), (28, 10), (42, 13), (80, 3)])
+def test_splits_keep_a_pair_together_as_often_as_the_bound_says(degrees, bits):
+    angle, splitter, trials = math.radians(degrees - 1e-6), Splitter(0.2, embedding_dedup.MISS_RATE), 4000
+    pair = np.array([[1, 0], [math.cos(angle), math.sin(angle)]], np.float32)
+    observed = np.mean([len(set(splitter.bucket_numbers(pair, bits, split))) == 1 for split in range(trials)])
+    (bound,) = chance_together(np.array([angle]), bits)
+    noise = 4 * math.sqrt(bound * (1 - bound) / trials)
+    assert bound - noise < observed < 1.03 * bound + noise
+
+
+@pytest.mark.parametrize("size", [10**5, 10**6])
 @pytest.mark.parametrize("mean_cosine", [0.0, 0.5, 0.8])
-def test_the_buckets_of_a_million_vectors_hold_few_pairs_but_the_close_ones(mean_cosine):
+def test_the_buckets_of_a_large_label_hold_few_pairs_but_the_close_ones(mean_cosine, size):
     draw, splitter = np.random.default_rng(0), Splitter(0.2, embedding_dedup.MISS_RATE)
     spread, turn = (directions(draw.standard_normal((500, 64))) for _ in range(2))
     units = directions(math.sqrt(mean_cosine) * np.eye(64)[0] + math.sqrt(1 - mean_cosine) * spread)
     turn = directions(turn - units * (turn * units).sum(axis=1, keepdims=True))
     residuals = np.vstack([units, 0.98 * units + math.sqrt(1 - 0.98**2) * turn]) - units.mean(axis=0)
-    bits = np.full(1000, splitter.choose_bits(residuals[:500], 10**6, 1024))
+    bits = np.full(1000, splitter.choose_bits(residuals[:500], size, 1024))
     buckets = [set(enumerate(each)) - {(0, NO_BUCKET)} for each in splitter.buckets(residuals, bits).to_pylist()]
     assert all(map(set.intersection, buckets[:500], buckets[500:]))
     assert np.mean([len(first & second) for first, second in combinations(buckets[:500], 2)]) < 0.1
