@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,8 @@ MIN_REPEATS = 4
 SORTED_BYTES = 2**19
 
 RUN_FIELDS = ("start", "length", "period")
+# A word with all the white space before it.
+SPACED_WORD = re.compile(rb"(?<!\s)\s*\S+")
 
 
 def collapse_runs(
@@ -28,6 +31,7 @@ def collapse_runs(
     min_repeats: int = MIN_REPEATS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """For every row its ``doc_id``, ``n_words``, its ``runs`` by start and period, and the ``collapsed`` text.
 
@@ -35,7 +39,8 @@ def collapse_runs(
     words with a smallest ``period`` that no neighbouring word extends, and whose ``length`` is at
     least ``min_words`` and ``min_repeats`` periods. Periods have no upper bound, and runs may
     overlap or lie inside each other. The collapsed text drops each word that some run holds after
-    its first period, and joins the rest with single spaces.
+    its first period, and joins the rest with single spaces. With ``keep_spacing`` it only loses
+    those words and the white space before each, so lines survive and a text without runs is unchanged.
 
     A null or empty text has no words and no runs, and collapses to an empty one. A very long text
     is searched whole, in one task and in about n log n steps even if it is a single run. Every row
@@ -47,12 +52,12 @@ def collapse_runs(
     run = f"struct<{', '.join(f'{name}: bigint' for name in RUN_FIELDS)}>"
     return map_batches(
         id_and_text(documents, id_column, text_column),
-        partial(_collapse_batches, min_words=min_words, min_repeats=min_repeats),
+        partial(_collapse_batches, min_words=min_words, min_repeats=min_repeats, keep_spacing=keep_spacing),
         f"doc_id bigint, n_words bigint, runs array<{run}>, collapsed string",
     )
 
 
-def _collapse_batches(batches: Batches, min_words: int, min_repeats: int) -> Batches:
+def _collapse_batches(batches: Batches, min_words: int, min_repeats: int, keep_spacing: bool) -> Batches:
     for batch in (part for whole in text_slices(batches) for part in cut_by_text(whole, SORTED_BYTES)):
         words, offsets = split_words(batch["text"].cast(pa.string()))
         owners, starts, lengths, periods = _runs_of_texts(words, offsets, min_words, min_repeats)
@@ -60,18 +65,28 @@ def _collapse_batches(batches: Batches, min_words: int, min_repeats: int) -> Bat
         np.add.at(edges, offsets[owners] + starts + periods, 1)
         np.add.at(edges, offsets[owners] + starts + lengths, -1)
         is_kept = np.cumsum(edges[:-1]) == 0
-        kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept).dictionary_decode())
+        if keep_spacing:
+            cut = map(_cut_words, batch["text"].cast(pa.binary()).to_pylist(), np.split(is_kept, offsets[1:-1]))
+            collapsed = pa.array(cut, pa.binary()).view(pa.string())
+        else:
+            kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept).dictionary_decode())
+            collapsed = pc.binary_join(kept, " ")
         runs = pa.StructArray.from_arrays([starts, lengths, periods], RUN_FIELDS)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": np.diff(offsets),
                 "runs": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), runs),
-                "collapsed": pc.binary_join(kept, " "),
+                "collapsed": collapsed,
             }
         )
 
 
+def _cut_words(text: bytes, is_kept: np.ndarray) -> bytes:
+    keeps = iter(is_kept)
+    return text if is_kept.all() else SPACED_WORD.sub(lambda word: word[0] if next(keeps) else b"", text)
+
+
 def _runs_of_texts(
     words: pa.DictionaryArray, offsets: np.ndarray, min_words: int, min_repeats: int
 ) -> tuple[np.ndarray, ...]:

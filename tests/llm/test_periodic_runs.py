@@ -100,3 +100,19 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert not rows_of(queries.periodic_run_report(documents(spark, [])))
+
+
+def test_spacing_can_be_kept_around_the_same_words(spark):
+    padding = " " * 200_000
+    expected = {
+        "  A title\n\nno run,\tand é stays \n": "  A title\n\nno run,\tand é stays \n",
+        "Head\nha ha  ha\x0bha ha ha\nTail\n": "Head\nha\nTail\n",
+        "buy\xa0it now\n" * 5 + "end": "buy\xa0it now\nend",
+        "z " * 9 + padding: "z " + padding,
+        None: "",
+    }
+    texts = documents(spark, list(expected))
+    spaced = by_id(collapse_runs(texts, keep_spacing=True).select("doc_id", "collapsed"))
+    assert spaced == {number: (text,) for number, text in enumerate(expected.values())}
+    joined = {number: (b" ".join(text.encode().split()).decode(),) for number, (text,) in spaced.items()}
+    assert by_id(collapse_runs(texts).select("doc_id", "collapsed")) == joined
