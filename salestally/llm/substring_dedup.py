@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestally.llm.anchors import cut_segments, window_starts
-from salestally.llm.batches import Batches, cut_by_text, map_batches, run_offsets, spans_of, text_slices, unpack
+from salestally.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    cut_by_text,
+    map_batches,
+    run_offsets,
+    spans_of,
+    text_slices,
+    unpack,
+)
 from salestally.llm.bucket_pointers import first_windows
 from salestally.llm.byte_spans import Spans, gaps_between
 from salestally.llm.frames import checkpoint_alone, id_and_text, join_lookup, shuffle_partitions
@@ -45,7 +55,7 @@ def dedup_substrings(
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` bytes that also starts
     earlier, in its own document or in one with a smaller id. Strings never cross documents and are
     judged on the input. Each span has a ``start`` and a ``stop`` and is as long as it can be. One
-    may end inside a character, so ``kept`` is binary.
+    may end inside a character, so ``kept`` is binary; ``with_kept_text`` turns it into text.
 
     Windows whose anchor occurs once in the corpus are unique, and only that hash is shuffled for
     them. All others travel with their bytes to their anchor's task, which sorts their suffixes by
@@ -77,6 +87,29 @@ def dedup_substrings(
     )
 
 
+def with_kept_text(deduplicated: DataFrame) -> DataFrame:
+    """A result of ``dedup_substrings`` with the ``text`` of those characters that have lost none of their bytes.
+
+    Each stretch between two removed spans is decoded on its own, as the halves of two cut
+    characters could otherwise join into one that the document never had.
+    """
+    return map_batches(deduplicated, _decode_kept, f"{deduplicated.schema.toDDL()}, text string")
+
+
+def _decode_kept(batches: Batches) -> Batches:
+    def decode(kept: pa.BinaryScalar, removed: pa.ListScalar) -> str:
+        content, cuts, gone = kept.as_py(), [], 0
+        for span in removed.as_py():
+            cuts.append(span["start"] - gone)
+            gone += span["stop"] - span["start"]
+        return "".join(content[start:stop].decode(errors="ignore") for start, stop in pairwise([0, *cuts, None]))
+
+    for whole in batches:
+        for rows in spans_of(pc.binary_length(whole["kept"]).to_numpy(), SLICE_BYTES):
+            batch = whole[rows]
+            yield _with_columns(batch, text=pa.array(map(decode, batch["kept"], batch["removed"]), pa.string()))
+
+
 def _pieces(texts: DataFrame, width: int) -> DataFrame:
     last_start = F.length("text") - width
     starts = F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(PIECE_WINDOWS))))

@@ -9,7 +9,7 @@ from salestally.llm import bucket_pointers, frames, queries, queries_sql, substr
 from salestally.llm.anchors import cut_segments
 from salestally.llm.batches import offsets_of
 from salestally.llm.bucket_pointers import sort_suffixes
-from salestally.llm.substring_dedup import dedup_substrings
+from salestally.llm.substring_dedup import dedup_substrings, with_kept_text
 from tests.llm.support import by_id, documents, with_clashing_columns, words
 from tests.support import assert_matches_sql, largest_share, rows_of
 
@@ -100,5 +100,14 @@ def test_odd_rows(spark):
     assert rows_of(result.selectExpr("doc_id", "kept", "size(removed)")) == expected
 
 
+def test_the_kept_text_has_only_whole_characters_of_its_own(spark):
+    # The repeat in the second text starts inside "Ω" and stops inside "è", whose other halves would spell "Ψ".
+    texts = ["é shared words ã", "<Ω shared words è>😀", None, "añ shared words 1 shared words 2"]
+    result = with_kept_text(dedup_substrings(documents(spark, texts), min_bytes=12))
+    found = by_id(result.select("doc_id", "kept", "text"))
+    assert found[1][0] == "<Ψ>😀".encode()
+    assert [found[number][1] for number in range(4)] == [texts[0], "<>😀", "", "añ12"]
+
+
 def test_an_empty_table(spark):
     assert not rows_of(dedup_substrings(documents(spark, [])))
