@@ -129,7 +129,7 @@ def missed_feed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     An import is ``undated``, has its route ``written_otherwise`` as to commas, or was
     ``entered_late``, after the last run that looks at its day.
     """
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, needs=["tracking_events.recorded_at"])
     order_id = strip_commas("order_ref")
     routes = tables["order_routes"].select("order_ref").dropna().distinct()
     events = import_events(tables["tracking_events"]).withColumn("order_id", order_id)

@@ -53,7 +53,7 @@ def regional_csv_round_trip(spark: SparkSession, source_dir: str, output_dir: st
 
     The files go to ``orders_csv`` in the output folder; an earlier export there is never overwritten.
     """
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, needs=["customers.name_latin1"])
     orders = tables["sales_orders"].select("order_id", "customer_id", "issue_date")
     names = tables["customers"].select("customer_id", decode_text("name_latin1").alias("name"))
     rows = (

@@ -59,7 +59,7 @@ def tracking_feed_catch_up(
     earliest run that could see it, so all runs are replayed in one pass over the log. The table
     ends up the same as after running the days one by one, or in any series of shorter spans.
     """
-    tables = SourceTables(spark, source_dir, codes)
+    tables = SourceTables(spark, source_dir, codes, needs=["tracking_events.recorded_at"])
     runs = Period.between(first_run, last_run)
     events = tables["tracking_events"].where(runs.with_lead_in(LOOKBACK_DAYS).contains("event_date"))
     earliest = F.greatest(F.lit(runs.first), F.col("event_date"), day_of("recorded_at"))

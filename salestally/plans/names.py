@@ -11,7 +11,8 @@ from salestally.sources.tables import SourceTables
 
 def decode_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer's name as Unicode, with its length in characters and in UTF-8 bytes."""
-    names = SourceTables(spark, source_dir)["customers"].select("customer_id", decode_text("name_latin1").alias("name"))
+    tables = SourceTables(spark, source_dir, needs=["customers.name_latin1"])
+    names = tables["customers"].select("customer_id", decode_text("name_latin1").alias("name"))
     return names.withColumns({"char_count": F.length("name"), "utf8_bytes": F.octet_length("name")})
 
 

@@ -49,7 +49,7 @@ def ytd_monthly_reconciliation(
 
 def late_entry_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's sector sales as they stood when it closed and as they are now, after backdated orders."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, needs=["sales_orders.recorded_at"])
     entered = day_of("recorded_at")
     delay_if_late = F.when(entered > F.last_day("day"), F.datediff(entered, "day"))
     sales = issued_sales(tables).withColumn("delay", delay_if_late)

@@ -51,7 +51,7 @@ def refresh_order_totals(
     spark: SparkSession, source_dir: str, output_dir: str, since: DateLike, batch_no: int
 ) -> DataFrame:
     """Bring the stored order totals up to date with the orders entered or settled since a day."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, needs=["sales_orders.recorded_at"])
     changed = tables["sales_orders"].where(entered_between(since, None) | (F.col("settle_date") >= as_date(since)))
     return upsert_order_totals(changed, tables["order_lines"], output_dir, batch_no)
 
@@ -90,7 +90,8 @@ def apply_sales_load(
     next_load = (table.current().last_batch or 0) + 1
     if load_no > next_load:
         raise ValueError(f"Load {load_no} cannot be applied before load {next_load}.")
-    tables = SourceTables(spark, source_dir)
+    needs = ["sales_orders.recorded_at"] if entered_from or entered_before else []
+    tables = SourceTables(spark, source_dir, needs=needs)
     sales = order_sales(tables, entered_between(entered_from, entered_before) & F.col("issue_date").isNotNull())
     load = sector_totals(sales.withColumnRenamed("issue_date", "day"), address_sectors(tables), ["day"])
     return table.accumulate(load.withColumn("last_load", F.lit(load_no)), load_no, _combine_loads).read()

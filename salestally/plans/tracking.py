@@ -20,7 +20,8 @@ from salestally.sources.tables import SourceTables
 
 def tracking_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each move from one stage to the next, how often it is made, by how many orders and how fast."""
-    moves = stage_moves(SourceTables(spark, source_dir)["tracking_events"]).where(F.col("to_code").isNotNull())
+    tables = SourceTables(spark, source_dir, needs=["tracking_events.recorded_at"])
+    moves = stage_moves(tables["tracking_events"]).where(F.col("to_code").isNotNull())
     pair = ["from_code", "to_code"]
     # One pass yields the histogram of durations and, as rows without a duration, the distinct orders.
     histogram = (
@@ -45,7 +46,7 @@ def stalled_routed_orders(
     spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE, idle_limit: int = 7
 ) -> DataFrame:
     """The routed orders that were imported, are still open and have not moved for over ``idle_limit`` days."""
-    tables = SourceTables(spark, source_dir)
+    tables = SourceTables(spark, source_dir, needs=["tracking_events.recorded_at"])
     today, code = as_date(run_date), F.col("event_code")
     orders = (
         stage_events(tables["tracking_events"].where(F.col("event_date") <= today))
@@ -103,7 +104,8 @@ def tracking_dispatch_odds(spark: SparkSession, source_dir: str) -> DataFrame:
     Orders are taken to move on from a stage as they have so far. One whose log simply ends
     counts as not dispatched.
     """
-    moves = stage_moves(SourceTables(spark, source_dir)["tracking_events"])
+    tables = SourceTables(spark, source_dir, needs=["tracking_events.recorded_at"])
+    moves = stage_moves(tables["tracking_events"])
     counts = checkpoint(moves.groupBy(F.col("from_code").alias("state"), F.col("to_code").alias("next")).count())
     odds = absorption_odds(counts.where(~F.col("state").isin(DISPATCHED_EVENT, CANCELLED_EVENT)), DISPATCHED_EVENT)
     dispatched = (F.col("state") == DISPATCHED_EVENT).cast("double")

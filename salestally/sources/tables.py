@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,16 +77,23 @@ class Tables(Mapping[str, DataFrame]):
 class SourceTables(Tables):
     """The tables in a source folder, each checked against its declared schema when it is opened.
 
-    Given a ``targets_dir``, targets come from there.
+    Given a ``targets_dir``, targets come from there. A job names the optional columns that it ``needs``,
+    as ``table.column``, and these are then checked like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, codes: Codes = DEFAULT_CODES, targets_dir: str | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        codes: Codes = DEFAULT_CODES,
+        targets_dir: str | None = None,
+        needs: Collection[str] = (),
     ) -> None:
         super().__init__(self._open, codes)
         self._spark = spark
         self._folder = Folder(spark, source_dir)
         self._targets_dir = targets_dir
+        self._needs = needs
 
     def largest_size(self) -> int:
         """The bytes of the largest table in the folder."""
@@ -99,7 +106,8 @@ class SourceTables(Tables):
         entry = f"{name}.parquet"
         if not self._folder.exists(entry):
             raise SchemaError(f"{name} is missing")
-        table = read_snapshot(self._spark, f"{self._folder.path}/{entry}", SOURCE_SCHEMAS[name], OPTIONAL_COLUMNS)
+        optional = [column for column in OPTIONAL_COLUMNS if f"{name}.{column}" not in self._needs]
+        table = read_snapshot(self._spark, f"{self._folder.path}/{entry}", SOURCE_SCHEMAS[name], optional)
         if name in LOOKUP_TABLES:
             # A shuffle on a few dozen codes would be badly skewed. Past the size limit Spark chooses.
             return [F.broadcast(table) if self._folder.size(entry) <= LOOKUP_BROADCAST_BYTES else table]
