@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from salestally.llm.frames import join_lookup, shuffle_partitions
-from salestally.llm.residues import score_blocks
+from salestally.llm.residues import ExactProducts
+from salestally.llm.score_windows import WindowLeaders
 from salestally.llm.vectors import as_matrix, is_finite_vector
 from salestally.session import checkpoint, share_package
 
-# A task holds one block of anchors and one tile of rows, of about this many components and vectors at most.
-TILE_COMPONENTS = 2**21
-TILE_VECTORS = 2**14
+# A task holds one block of anchors and one tile of rows, each of about this many bytes and vectors at most.
+TILE_BYTES = 2**25
+TILE_VECTORS = 2**16
+# Tiles are made smaller, down to this many vectors, while there are fewer of them than partitions.
+LEAST_TILE_VECTORS = 2**12
+# Scores are worked out for this many anchors and rows at a time, which fit a processor's cache.
+SCORED_ANCHORS = 128
+SCORED_ROWS = 512
+# The types in which components travel, by their bytes.
+COMPONENT_TYPES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 
 FOUND = pa.schema({"anchor_id": pa.int64(), "slot": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
-# For some anchors, a tile and their scores: which pairs count, and each anchor's lowest and highest scores by slot.
-Windows = Callable[[pa.Table, pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+class _Search(NamedTuple):
+    """Each anchor wants ``count`` rows that differ from it in a column, for every slot of its ``windows`` of scores."""
+
+    differing: str
+    windows: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    count: int
 
 
 def mine_hard_negatives(
@@ -48,8 +63,9 @@ def mine_hard_negatives(
     included, and ``rank`` counts them from 1. A positive with an empty window gives no triplet.
 
     Blocks of anchors meet tiles of rows twice, first within each label and then across all, so
-    nothing is broadcast and a hot label or vector only makes more tiles. The scores of a tile
-    come from ``residues`` and only the best of each window leave it.
+    nothing is broadcast and a hot label or vector only makes more tiles. Vectors travel in the
+    narrowest type that holds them. The scores of a tile come from ``residues`` and only the best
+    of each window leave it.
 
     A row takes no part if its id, label or vector is null or a component is. Rows that share an id
     count once, as the one with the smallest label and vector. Shorter vectors count as filled up
@@ -59,28 +75,32 @@ def mine_hard_negatives(
     if min(positives, negatives) < 1 or not 0 <= percent_window[0] <= percent_window[1] <= 100:
         raise ValueError("Mining needs a positive, a negative and a window between 0 and 100 percent.")
     rows = _usable_rows(embeddings, is_anchor, id_column, vector_column, label_column)
-    count, anchor_count, dimension = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))).first()
-    dimension = max(dimension or 0, 1)
-    size = max(1, min(TILE_VECTORS, TILE_COMPONENTS // dimension))
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    measured = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector")), *extremes).first()
+    count, anchor_count, dimension, low, high = (value or 0 for value in measured)
+    width = next(width for width in COMPONENT_TYPES if max(~low, high) < 2 ** (8 * width - 1))
+    rows = rows.withColumn("vector", F.col("vector").cast(f"array<{COMPONENT_TYPES[width]}>"))
+    dimension = max(dimension, 1)
+    block_size, tile_size = _cell_sides(anchor_count, count, dimension * width, shuffle_partitions(rows))
 
     per_label = rows.groupBy("label").agg(
-        F.ceil(F.count_if("is_anchor") / size).alias("blocks"), F.ceil(F.count("*") / size).alias("tiles")
+        F.ceil(F.count_if("is_anchor") / block_size).alias("blocks"), F.ceil(F.count("*") / tile_size).alias("tiles")
     )
     labelled = join_lookup(rows, checkpoint(per_label.where(F.col("blocks") > 0)), ["label"])
-    windows = partial(_best_of_label, count=positives)
+    search = _Search("vec_id", _any_score, positives)
     chosen = F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score")))
     found = checkpoint(
-        _select(labelled.where("is_anchor"), labelled, ["label"], windows, positives, dimension)
+        _select(labelled.where("is_anchor"), labelled, ["label"], search, dimension)
         .groupBy("anchor_id")
         .agg(chosen["vec_id"].alias("positive_ids"), chosen["score"].alias("positive_scores"))
     )
 
-    blocks, tiles = (F.lit(max(1, math.ceil(total / size))) for total in (anchor_count, count))
-    everything = rows.withColumns({"blocks": blocks, "tiles": tiles})
+    blocks, tiles = math.ceil(anchor_count / block_size), math.ceil(count / tile_size)
+    everything = rows.withColumns({"blocks": F.lit(max(blocks, 1)), "tiles": F.lit(max(tiles, 1))})
     anchors = everything.where("is_anchor").join(found.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
-    windows = partial(_below_positives, percent_window=percent_window)
+    search = _Search("label", partial(_below_positives, percent_window=percent_window), negatives)
     return (
-        _select(anchors.drop("positive_ids"), everything, [], windows, negatives, dimension)
+        _select(anchors.drop("positive_ids"), everything, [], search, dimension)
         .join(found, "anchor_id")
         .select(
             "anchor_id",
@@ -108,10 +128,15 @@ def _usable_rows(
     )
 
 
-def _select(
-    anchors: DataFrame, rows: DataFrame, keys: list[str], windows: Windows, count: int, dimension: int
-) -> DataFrame:
-    """For each anchor and ``slot`` of its windows, the first ``count`` of the rows with its ``keys``, by ``rank``.
+def _cell_sides(anchors: int, rows: int, vector_bytes: int, partitions: int) -> tuple[int, int]:
+    """The anchors in a block and the rows in a tile. The larger both are, the fewer copies of a vector travel."""
+    largest = max(1, min(TILE_VECTORS, TILE_BYTES // vector_bytes))
+    for_every_partition = math.ceil(rows * math.ceil(anchors / largest) / partitions)
+    return largest, min(largest, max(LEAST_TILE_VECTORS, for_every_partition))
+
+
+def _select(anchors: DataFrame, rows: DataFrame, keys: list[str], search: _Search, dimension: int) -> DataFrame:
+    """For each anchor and ``slot`` of its windows, what it wants of the rows with its ``keys``, by ``rank``.
 
     Both sides say into how many ``blocks`` the anchors of their keys are hashed, and into how many ``tiles`` the rows.
     """
@@ -124,7 +149,7 @@ def _select(
 
     def select(block: pa.Table, tile: pa.Table) -> pa.Table:
         is_idle = not len(block) or not len(tile)
-        return pa.Table.from_batches([] if is_idle else _select_in_tile(block, tile, windows, count, dimension), FOUND)
+        return pa.Table.from_batches([] if is_idle else _select_in_tile(block, tile, search, dimension), FOUND)
 
     cell = [*keys, "blocks", "tiles"]
     share_package(rows.sparkSession)
@@ -132,42 +157,32 @@ def _select(
     met = in_grid(anchors.toDF(*anchors.columns), "blocks", "tiles").cogroup(in_grid(rows, "tiles", "blocks"))
     rank = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id"))
     found = met.applyInArrow(select, ", ".join(f"{name} bigint" for name in FOUND.names))
-    return found.withColumn("rank", rank).where(F.col("rank") <= count)
+    return found.withColumn("rank", rank).where(F.col("rank") <= search.count)
 
 
-def _select_in_tile(
-    block: pa.Table, tile: pa.Table, windows: Windows, count: int, dimension: int
-) -> Iterator[pa.RecordBatch]:
-    tile, labels = tile.sort_by("vec_id"), tile["label"].unique()
-    block, tile = (
-        side.append_column("label_no", pc.index_in(side["label"], labels).fill_null(-1)).combine_chunks()
-        for side in (block, tile)
-    )
-    for span, scores in score_blocks(as_matrix(block["vector"], dimension), as_matrix(tile["vector"], dimension)):
-        anchors = block[span]
-        counts, lows, highs = windows(anchors, tile, scores)
-        rows, columns = np.nonzero(counts & (scores >= lows.min(axis=1)[:, None]) & (scores <= highs[:, :1]))
-        # The sort is stable, so equal scores stay in the order of their ids.
-        order = np.lexsort((-scores[rows, columns], rows))
-        rows, columns = rows[order], columns[order]
-        values = scores[rows, columns]
-        for slot, (low, high) in enumerate(zip(lows.T, highs.T)):
-            inside = np.flatnonzero((values >= low[rows]) & (values <= high[rows]))
-            best = inside[np.arange(len(inside)) - np.searchsorted(rows[inside], rows[inside]) < count]
-            ids = anchors["vec_id"].to_numpy()[rows[best]], tile["vec_id"].to_numpy()[columns[best]]
-            yield pa.record_batch([ids[0], np.full(len(best), slot), ids[1], values[best]], FOUND)
-
-
-def _best_of_label(anchors: pa.Table, tile: pa.Table, scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """A single window that is open at the top and holds one row more than is wanted, in case that is the anchor."""
-    place = max(len(tile) - count - 1, 0)
-    lows = np.partition(scores, place, axis=1)[:, place : place + 1]
-    return anchors["vec_id"].to_numpy()[:, None] != tile["vec_id"].to_numpy(), lows, np.full_like(lows, HIGHEST)
-
-
-def _below_positives(
-    anchors: pa.Table, tile: pa.Table, scores: np.ndarray, percent_window: tuple[int, int]
-) -> tuple[np.ndarray, ...]:
+def _select_in_tile(block: pa.Table, tile: pa.Table, search: _Search, dimension: int) -> Iterator[pa.RecordBatch]:
+    sides, values = (block, tile.sort_by("vec_id")), tile[search.differing].unique()
+    own, theirs = (pc.index_in(side[search.differing], values).fill_null(-1).to_numpy() for side in sides)
+    anchor_ids, ids = (side["vec_id"].to_numpy() for side in sides)
+    products = ExactProducts(*(as_matrix(side["vector"], dimension) for side in sides))
+    lows, highs = search.windows(block)
+    # The first rows find the windows wide open, so they are taken a few at a time.
+    cuts = [0, SCORED_ROWS // 16, SCORED_ROWS // 4, *range(SCORED_ROWS, len(tile) + SCORED_ROWS, SCORED_ROWS)]
+    stretches = [slice(start, stop) for start, stop in pairwise(cuts) if start < len(tile)]
+    for first in range(0, len(block), SCORED_ANCHORS):
+        span = slice(first, first + SCORED_ANCHORS)
+        best = WindowLeaders(lows[span], highs[span], search.count)
+        for stretch in stretches:
+            best.offer(products.between(span, stretch), own[span, None] != theirs[stretch], stretch.start)
+        rows, slots, columns, scores = best.leaders()
+        yield pa.record_batch([anchor_ids[span][rows], slots, ids[columns], scores], FOUND)
+
+
+def _any_score(anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.full((len(anchors), 1), LOWEST), np.full((len(anchors), 1), HIGHEST)
+
+
+def _below_positives(anchors: pa.Table, percent_window: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """A window for each positive, highest first. An anchor with fewer positives than others gets empty ones."""
     counts = pc.list_value_length(anchors["positive_scores"]).to_numpy()
     hundreds, rest = np.divmod(as_matrix(anchors["positive_scores"], counts.max()), 100)
@@ -175,4 +190,4 @@ def _below_positives(
     least, most = percent_window
     lows = np.where(exists, hundreds * least + (rest * least + 99) // 100, HIGHEST)
     highs = np.where(exists, hundreds * most + rest * most // 100, LOWEST)
-    return anchors["label_no"].to_numpy()[:, None] != tile["label_no"].to_numpy(), lows, highs
+    return lows, highs

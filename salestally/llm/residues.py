@@ -8,7 +8,7 @@ the mixed-radix form of Garner, "The Residue Number System" (1959).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -16,20 +16,20 @@ import numpy as np
 PRIMES = (251, 241, 239, 233, 229, 227, 223, 211, 199)
 # This many products of residues add up to less than 2**22, where even their quotient by a prime rounds right.
 SUMMED_TERMS = 256
-# The most scores that are worked out at once.
-BLOCK_SCORES = 2**19
 
 
-def score_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The exact inner products of the rows of two integer matrices, for a few rows of ``left`` at a time."""
-    longest = (np.linalg.norm(matrix.astype(np.float64), axis=1).max(initial=0) for matrix in (left, right))
-    primes = primes_for(math.prod(longest) * (1 + 1e-9))
-    right_residues = {prime: _residues(right, prime) for prime in primes}
-    step = max(1, BLOCK_SCORES // max(len(right), 1))
-    for start in range(0, len(left), step):
-        rows = slice(start, start + step)
-        products = [_product(_residues(left[rows], prime), right_residues[prime], prime) for prime in primes]
-        yield rows, _from_residues(products, primes)
+class ExactProducts:
+    """The inner products of the rows of two integer matrices, which are held as one byte per component and prime."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray) -> None:
+        squares = (np.einsum("ij,ij->i", side, side, dtype=np.float64).max(initial=0) for side in (left, right))
+        self._primes = primes_for(math.sqrt(math.prod(squares)) * (1 + 1e-9))
+        self._sides = [(_residues(left, prime), _residues(right, prime), prime) for prime in self._primes]
+
+    def between(self, rows: slice, columns: slice) -> np.ndarray:
+        """The products of some rows of the left matrix with some of the right."""
+        residues = [_product(left[rows], right[columns], prime) for left, right, prime in self._sides]
+        return _from_residues(residues, self._primes)
 
 
 def primes_for(bound: float) -> Sequence[int]:
@@ -40,7 +40,8 @@ def primes_for(bound: float) -> Sequence[int]:
 
 
 def _residues(matrix: np.ndarray, prime: int) -> np.ndarray:
-    return _reduced((matrix % prime).astype(np.float32), prime)
+    residues = (matrix % np.int16(prime)).astype(np.int16, copy=False)
+    return np.where(residues > prime // 2, residues - prime, residues).astype(np.int8)
 
 
 def _reduced(values: np.ndarray, prime: int) -> np.ndarray:
@@ -52,7 +53,7 @@ def _product(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
     total = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, left.shape[1], SUMMED_TERMS):
         terms = slice(start, start + SUMMED_TERMS)
-        total = _reduced(total + left[:, terms] @ right[:, terms].T, prime)
+        total = _reduced(total + left[:, terms].astype(np.float32) @ right[:, terms].astype(np.float32).T, prime)
     return total
 
 

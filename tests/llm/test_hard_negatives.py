@@ -4,11 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salestally.llm import frames, hard_negatives, queries, queries_sql
 from salestally.llm.hard_negatives import mine_hard_negatives
-from salestally.llm.residues import PRIMES, primes_for, score_blocks
+from salestally.llm.residues import PRIMES, ExactProducts, primes_for
+from salestally.llm.score_windows import WindowLeaders
 from tests.llm.support import EMBEDDINGS, table, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of
 
@@ -16,7 +19,7 @@ SCHEMA = "vec_id bigint, embedding array<bigint>, label string"
 
 
 def products(left, right):
-    return np.vstack([scores for _, scores in score_blocks(np.array(left), np.array(right))]).tolist()
+    return ExactProducts(np.array(left), np.array(right)).between(slice(None), slice(None)).tolist()
 
 
 def brute_force(rows, anchors, positives=5, negatives=5, window=(80, 100)):
@@ -71,13 +74,49 @@ def test_hot_labels_copies_and_ties_are_tiled_without_loss(spark, as_if_large, m
     assert rows_of(result) == brute_force(rows, range(0, 400, 4), *limits)
 
 
+@pytest.mark.parametrize("extremes", [(-128, 127), (-129, 128), (-32769, 32767), (-5, 2**31)])
+def test_vectors_at_the_ends_of_each_type_in_tiles_of_many_stretches(spark, extremes):
+    draw = random.Random(2)
+    rows = [(n, [draw.choice(extremes), *draw.choices(range(-9, 10), k=2)], draw.choice("abc")) for n in range(700)]
+    result = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0)
+    assert rows_of(result) == brute_force(rows, range(0, 700, 5))
+
+
+@settings(deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 4), st.integers(1, 30))
+def test_leaders_equal_a_full_sort_however_the_columns_are_cut(seed, count, step):
+    draw = np.random.default_rng(seed)
+    scores, is_eligible = draw.integers(-4, 5, (3, 30)), draw.random((3, 30)) < 0.7
+    lows, highs = draw.integers(-6, 7, (2, 3, 2))
+    best = WindowLeaders(lows, highs, count)
+    for start in range(0, 30, step):
+        best.offer(scores[:, start : start + step], is_eligible[:, start : start + step], start)
+    expected = []
+    for row, slot in np.ndindex(lows.shape):
+        inside = is_eligible[row] & (lows[row, slot] <= scores[row]) & (scores[row] <= highs[row, slot])
+        ranked = sorted((-scores[row, column], column) for column in np.flatnonzero(inside))
+        expected += [(row, slot, column, -loss) for loss, column in ranked[:count]]
+    assert list(zip(*best.leaders())) == expected
+
+
+@pytest.mark.parametrize("distinct_scores", [1, 10**6])
+def test_few_scores_are_sorted_when_all_lie_in_the_window(monkeypatch, distinct_scores):
+    scores = np.random.default_rng(0).integers(distinct_scores, size=(1, 20_000))
+    best, entrants = WindowLeaders(np.array([[0]]), np.array([[distinct_scores]]), 5), []
+    monkeypatch.setattr(best, "_merge", lambda *new, merge=best._merge: entrants.extend(new[0]) or merge(*new))
+    for start in range(0, 20_000, 100):
+        best.offer(scores[:, start : start + 100], np.ones((1, 100), bool), start)
+    assert best.leaders()[2].tolist() == np.argsort(-scores[0], kind="stable")[:5].tolist()
+    assert len(entrants) < 200
+
+
 def test_odd_rows_and_the_ends_of_the_window(spark):
     rows = [(0, [1], "a"), (0, [1], "a"), (1, [10, 5], "a"), (1, [11], "a"), (2, [], "a"), (3, [-5], "a")]
     rows += [(10 + score, [score], "b") for score in (-5, -4, 0, 7, 8, 10, 11)]
     rows += [(None, [9], "b"), (30, None, "b"), (31, [9, None], "b"), (32, [9], None), (100, [1], "alone")]
-    given = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).selectExpr("*", "0 AS is_anchor")
+    odd = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).selectExpr("*", "0 AS is_anchor")
     expected = [(0, 1, 1, 20, 10, 10), (0, 1, 2, 18, 10, 8), (0, 2, 1, 10, 0, 0)]
-    assert rows_of(mine_hard_negatives(given, F.col("vec_id") % 100 == 0)) == Counter(expected)
+    assert rows_of(mine_hard_negatives(odd, F.col("vec_id") % 100 == 0)) == Counter(expected)
 
 
 def test_components_are_rounded_down_and_must_be_finite(spark):
