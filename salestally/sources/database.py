@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from salestally.files import Folder
 from salestally.session import checkpoint
-from salestally.sources.conditions import EVERY_ROW
+from salestally.sources.conditions import EVERY_ROW, any_of
 from salestally.sources.connection import Database, scratch_table, transaction
-from salestally.sources.shares import reader_shares
+from salestally.sources.shares import WHOLE_TABLE, Ask, Cut, Share, has_key, reader_shares
+from salestally.sources.snapshots import exact_digits
+
+logger = logging.getLogger(__name__)
+
+# A document that several readers share is read this often at most.
+MAX_READS = 3
 
 
 def read_query(
@@ -56,6 +66,7 @@ def read_table(
     *,
     within: str = EVERY_ROW,
     matching: str = EVERY_ROW,
+    document_key: Sequence[str] = (),
 ) -> DataFrame:
     """A table with lower-case column names, shared about evenly among ``readers``.
 
@@ -64,17 +75,50 @@ def read_table(
 
     Only rows that meet both SQL conditions are fetched. The shares are measured ``within`` the first,
     which should be cheap. ``matching`` may be costly, as each row's own reader tests it once.
+
+    Readers come at different moments, so an edit can move a row from one's share into another's,
+    which loses or doubles it. If the rows are lines, ``document_key`` names the leading columns of
+    ``split_by`` that say of which document. One that is split is then fetched right away, and
+    again if it disagrees with the database's own control totals afterwards.
     """
+    if list(document_key) != list(split_by[: len(document_key)]):
+        raise ValueError("A table of lines must first be split by the key of their documents.")
 
     def ask(sql: str) -> list[Row]:
         return read_query(spark, database, sql).collect()
 
-    is_shared = split_by and readers > 1
-    shares = reader_shares(ask, table, within, split_by, readers) if is_shared else [EVERY_ROW]
-    return read_shares(spark, database, table, [f"({within}) AND {share} AND ({matching})" for share in shares])
+    def read(shares: Sequence[Share]) -> DataFrame:
+        return read_shares(spark, database, table, [f"({within}) AND {each.sql()} AND ({matching})" for each in shares])
+
+    shares = reader_shares(ask, table, within, split_by, readers) if split_by and readers > 1 else [WHOLE_TABLE]
+    split_keys = [share.split_keys(len(document_key)) for share in shares] if document_key else []
+    if not any(split_keys):
+        return read(shares)
+    sharing = [share for share, keys in zip(shares, split_keys) if keys]
+    keys = {has_key(key): key for keys in split_keys for key in keys}
+    stored = f"{table} WHERE ({within}) AND {any_of(keys)} AND ({matching})"
+    checked = _read_until_agreed(lambda: read(sharing), list(keys.values()), ask, stored)
+    others = [share for share in shares if share not in sharing]
+    return checked.union(read(others)) if others else checked
 
 
 def read_shares(spark: SparkSession, database: Database, table: str, shares: Sequence[str]) -> DataFrame:
     """A table with lower-case column names, from one reader for each SQL condition."""
     rows = spark.read.jdbc(database.url, table, predicates=list(shares), properties=database.options())
     return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def _read_until_agreed(read: Callable[[], DataFrame], keys: Sequence[Cut], ask: Ask, stored: str) -> DataFrame:
+    """Rows of which those with these keys equal the ``stored`` ones in their count and in each exact number's sum.
+
+    Documents that never stop changing must not hold up a run, so the last read is kept with a warning.
+    """
+    is_split = reduce(or_, (reduce(and_, (F.col(column).eqNullSafe(value) for column, value in key)) for key in keys))
+    for _ in range(MAX_READS):
+        rows = checkpoint(read())
+        numbers = {"1": 0} | {name: digits[1] for name, kind in rows.dtypes if (digits := exact_digits(kind))}
+        totals = [f"SUM(CAST({name} AS DECIMAL(31,{places}))) AS total_{name}" for name, places in numbers.items()]
+        if rows.where(is_split).selectExpr(*totals).collect() == ask(f"SELECT {', '.join(totals)} FROM {stored}"):
+            return rows
+    logger.warning("The rows of %s changed during all %d reads, and may mix old and new.", stored, MAX_READS)
+    return rows

@@ -19,7 +19,7 @@ from salestally.session import checkpoint
 from salestally.sources.conditions import EVERY_ROW, any_of, is_not_after
 from salestally.sources.connection import Database, transaction
 from salestally.sources.database import read_query, read_table
-from salestally.sources.schemas import OPTIONAL_COLUMNS, SOURCE_SCHEMAS
+from salestally.sources.schemas import LINE_TABLES, OPTIONAL_COLUMNS, SOURCE_SCHEMAS
 from salestally.sources.snapshots import column_faults, declared_columns, exact_digits, refuse
 from salestally.sources.tables import SourceTables
 
@@ -103,7 +103,8 @@ class OperationalSource:
         last order, customer, event and invoice of each branch, which is kept in the folder for a
         restart. A document that is entered later is left out together with all its lines. One that
         is fetched gets its lines, customer and address even if it is then moved to another day or
-        customer. Other changes are seen by the readers that come after them.
+        customer. A document's lines come from one statement or, if readers have to share them, are
+        checked against control totals. Other changes are seen by the readers that come after them.
         """
         marked = self._marked_rows(folder)
         own = {name: f"{marked.get(name, EVERY_ROW)} AND {wanted.get(name, EVERY_ROW)}" for name in OPERATIONAL_TABLES}
@@ -162,7 +163,10 @@ class OperationalSource:
 
     def _read(self, name: str, within: str, matching: str, readers: int) -> DataFrame:
         split_by = [column for column in OPERATIONAL_TABLES[name] if self.can_compare(name, column)]
-        rows = read_table(self._spark, self._database, name, split_by, readers, within=within, matching=matching)
+        key = HEADERS[name].key if name in LINE_TABLES.values() else ()
+        rows = read_table(
+            self._spark, self._database, name, split_by, readers, within=within, matching=matching, document_key=key
+        )
         declared = declared_columns(SOURCE_SCHEMAS[name])
         return rows.select(*(F.col(column).cast(kind) for column, kind in declared.items() if column in rows.columns))
 

@@ -24,6 +24,26 @@ PLAIN_TEXT = re.compile(r"[A-Za-z0-9 ,./_-]*")
 
 Value = int | Decimal | date | str | None
 Ask = Callable[[str], list[tuple]]
+# Where a share starts: some leading split columns, each with its value.
+Cut = list[tuple[str, Value]]
+
+
+class Share(NamedTuple):
+    """The rows of one reader, from a cut up to the next. An empty cut stands for the table's start or end."""
+
+    start: Cut
+    stop: Cut
+
+    def sql(self) -> str:
+        """The condition of lying in the share."""
+        return f"{_from(self.start)} AND {_before(self.stop)}" if self.stop else _from(self.start)
+
+    def split_keys(self, columns: int) -> list[Cut]:
+        """The values of so many leading columns whose rows it has in common with a neighbour."""
+        return [cut[:columns] for cut in self if len(cut) > columns]
+
+
+WHOLE_TABLE = Share([], [])
 
 
 class _Cell(NamedTuple):
@@ -33,8 +53,8 @@ class _Cell(NamedTuple):
     rows: int
 
 
-def reader_shares(ask: Ask, table: str, within: str, columns: Sequence[str], readers: int) -> list[str]:
-    """SQL conditions that together take every row exactly once, and those ``within`` a condition about evenly."""
+def reader_shares(ask: Ask, table: str, within: str, columns: Sequence[str], readers: int) -> list[Share]:
+    """Shares that together take every row exactly once, and those ``within`` a condition about evenly."""
     cells = _histogram(ask, table, within, columns, readers)
     total = sum(cell.rows for cell in cells)
     starts = {0: ()}
@@ -42,7 +62,12 @@ def reader_shares(ask: Ask, table: str, within: str, columns: Sequence[str], rea
         if all(map(_is_plain, cell.start)):
             starts.setdefault((before + cell.rows // 2) * readers // total, cell.start)
     cuts = [list(zip(columns, start)) for start in starts.values()]
-    return [*(f"{_from(low)} AND {_before(high)}" for low, high in pairwise(cuts)), _from(cuts[-1])]
+    return [Share(*ends) for ends in pairwise([*cuts, []])]
+
+
+def has_key(key: Cut) -> str:
+    """The SQL condition of having these values."""
+    return " AND ".join(_equals(column, value) for column, value in key)
 
 
 def _histogram(ask: Ask, table: str, within: str, columns: Sequence[str], readers: int) -> list[_Cell]:
@@ -92,7 +117,7 @@ def _cuts(low: Value, high: Value) -> list[Value]:
     return sorted({low + (high - low) * step // PARTS for step in range(1, PARTS)})
 
 
-def _from(start: list[tuple[str, Value]]) -> str:
+def _from(start: Cut) -> str:
     """The rows at or after a cell's start."""
     if not start:
         return "1 = 1"
@@ -103,7 +128,7 @@ def _from(start: list[tuple[str, Value]]) -> str:
     return f"({later} OR {_equals(column, value)} AND {_from(rest)})"
 
 
-def _before(start: list[tuple[str, Value]]) -> str:
+def _before(start: Cut) -> str:
     """All other rows."""
     if not start:
         return "1 = 0"

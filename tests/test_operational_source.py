@@ -1,6 +1,7 @@
 """The operational database hands over only what a run needs, and whole documents only."""
 
 from collections import Counter
+from itertools import repeat
 
 import pytest
 
@@ -10,7 +11,9 @@ from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.sales import address_sectors, customer_sectors, daily_sales
 from salestally.periods import Period
 from salestally.plans import databases, scorecards_sql, year_to_date_sql
+from salestally.session import checkpoint
 from salestally.sources import summed_extracts
+from salestally.sources.database import MAX_READS, read_shares, read_table
 from salestally.sources.operational import OPERATIONAL_TABLES, OperationalSource
 from salestally.sources.schemas import OPTIONAL_COLUMNS
 from salestally.sources.snapshots import SchemaError
@@ -113,6 +116,66 @@ def test_documents_that_are_moved_during_a_fetch_keep_all_that_they_lead_to(spar
         assert rows_of(SourceTables(spark, output_dir)[name]) == rows_of(expected)
 
 
+@pytest.fixture
+def standing_order(spark, books, database):
+    """Order 1 and invoice 1 are so large that readers must share them."""
+    books.sell(MAY, *range(1, 41))
+    books.invoice(1, MAY, *map(line, range(1, 41)))
+    for number in range(2, 22):
+        books.sell(MAY, 1)
+        books.invoice(number, MAY, line(1))
+    fill_database(spark, database, books.write())
+
+
+@pytest.fixture
+def edit_between_readers(spark, database, monkeypatch):
+    """Have the next statement run after a table's first reader, whenever it has several. Gives those that ran."""
+
+    def arrange(edited_table, statements):
+        statements, done = iter(statements), []
+
+        def read_in_turn(session, source, table, shares):
+            if table != edited_table or len(shares) == 1 or not (statement := next(statements, None)):
+                return read_shares(session, source, table, shares)
+            first = checkpoint(read_shares(session, source, table, shares[:1]))
+            execute(spark, database, statement)
+            done.append(statement)
+            return first.union(read_shares(session, source, table, shares[1:]))
+
+        monkeypatch.setattr("salestally.sources.database.read_shares", read_in_turn)
+        return done
+
+    return arrange
+
+
+@pytest.mark.usefixtures("standing_order")
+@pytest.mark.parametrize(
+    ("table", "wanted", "edit"),
+    [
+        ("order_lines", {"sales_orders": "1 = 1"}, "unit_price = 99 WHERE unit_price = 2"),
+        ("invoice_lines", {}, "unit_price = 42 - unit_price WHERE unit_price IN (2, 40)"),
+    ],
+    ids=["one line doubled", "one doubled and one lost"],
+)
+def test_lines_that_an_edit_moves_between_readers_arrive_once(
+    spark, database, output_dir, edit_between_readers, caplog, table, wanted, edit
+):
+    done = edit_between_readers(table, [f"UPDATE {table} SET {edit}"])
+    OperationalSource(spark, database).fetch(Folder(spark, output_dir), wanted, readers=4)
+    assert done and "may mix" not in caplog.text
+    assert rows_of(SourceTables(spark, output_dir)[table]) == rows_of(read_table(spark, database, table))
+
+
+@pytest.mark.usefixtures("standing_order")
+def test_a_document_that_keeps_growing_is_taken_as_last_read(spark, database, edit_between_readers, caplog):
+    done = edit_between_readers("order_lines", repeat("INSERT INTO order_lines VALUES (1, 'V', 1, 1)"))
+    lines = read_table(spark, database, "order_lines", ["order_id", "unit_price"], 3, document_key=["order_id"])
+    assert len(done) == MAX_READS and "may mix old and new" in caplog.text
+    assert lines.count() == 60 + MAX_READS - 1
+    with pytest.raises(ValueError, match="key of their documents"):
+        read_table(spark, database, "order_lines", ["unit_price"], 3, document_key=["order_id"])
+
+
 @pytest.mark.parametrize("last_entry", ["'2024-05-02 10:00:00.000000500'", "NULL"])
 def test_events_entered_after_the_mark_stay_out_across_a_restart(spark, books, database, output_dir, last_entry):
     fill_database(spark, database, books.write())
