@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from salestally.files import read_tail
+from salestally.files import Folder, read_tail
 from salestally.session import share_package
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,9 @@ FOOTER_THREADS = 16
 # The digits that a decimal needs before its point to take each type of whole number, smallest first.
 _INTEGER_DIGITS = {"tinyint": 10, "smallint": 10, "int": 10, "bigint": 20}
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
+_PARTITION_FOLDER = re.compile(r"/(\w+)=[^/]*(?=/)")
+# Arrow notes these layouts in a footer, but stores them like any other text or bytes.
+_VIEW_TYPES = {"string_view": "string", "binary_view": "binary"}
 
 # Lower-case column names with their types, written as in a schema.
 Columns = Mapping[str, str]
@@ -52,8 +56,7 @@ def read_snapshot(
     rows = scan(spark, path, schema, nested=nested)
     name = path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
     files = rows.inputFiles()
-    # A folder named like "branch_id=3" stands in for a column of its files.
-    in_path = [] if nested or not files else re.findall(r"/(\w+)=", files[0].lower())
+    in_path = [] if nested or not files else _partition_columns(Folder(spark, path), files[0])
     faults = column_faults(name, schema, stored_columns(spark, files), skipped=in_path)
     refuse([fault for column, fault in faults.items() if column not in optional])
     for fault in faults.values():
@@ -138,6 +141,12 @@ def stored_columns(spark: SparkSession, files: Sequence[str]) -> dict[str, Colum
     return {file: json.loads(columns) for columns, file in first_files.items()}
 
 
+def _partition_columns(table: Folder, file: str) -> list[str]:
+    """A folder named like "branch_id=3" stands in for a column of its files, if it lies inside the table's own."""
+    outside = _PARTITION_FOLDER.findall(f"{table.qualified().path}/")
+    return _PARTITION_FOLDER.findall(unquote(file).lower())[len(outside) :]
+
+
 def _arrow_opens(file: str) -> bool:
     try:
         _describe(file)
@@ -170,6 +179,9 @@ def _describe_footer(footer: pq.FileMetaData) -> str:
         try:
             return from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
         except TypeError:
-            return str(kind)
+            return _VIEW_TYPES.get(str(kind), str(kind))
 
-    return json.dumps({field.name.lower(): spark_name(field.type) for field in footer.schema.to_arrow_schema()})
+    columns = {field.name.lower(): spark_name(field.type) for field in footer.schema.to_arrow_schema()}
+    # Spark cannot read these, which pandas writes unless it is told otherwise.
+    too_fine = (column.path.lower() for column in footer.schema if "nanoseconds" in str(column.logical_type))
+    return json.dumps(columns | dict.fromkeys(too_fine, "a time in nanoseconds"))
