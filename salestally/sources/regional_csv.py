@@ -7,14 +7,17 @@ read as splittable text instead and cut into fields by a pattern.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampNTZType, TimestampType
 
 from salestally.files import Folder
 from salestally.functions.text import SOURCE_CHARSET, decode_text
+from salestally.sources.snapshots import SchemaError
 
 NULL_FIELD = "NA"
 REJECT_SCHEMA = "file string, row_no bigint, problem string, line string"
@@ -26,6 +29,16 @@ _FIELD = r'(?:^|;)("(?:[^"]++|"")*+"|[^;"]*+)(?=;|\z)'
 # No line holds this. It stands for a split's first and last complete line, across which no pieces are joined.
 _WALL = "\n"
 
+# How values must be written. A cast alone would take "1.234", which has a thousands point, for just over
+# one, and a spreadsheet's day number "45383" for a year.
+_DAY = r"[+-]?[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
+_SHAPES = {
+    NumericType: r"(?i)[+-]?([0-9,]+(e[+-]?[0-9]+)?|inf|infinity|nan)",
+    DateType: _DAY,
+    TimestampType | TimestampNTZType: _DAY + r"([ T].*)?",
+}
+_MOVED_COLUMNS = "Columns in another order"
+
 
 class TooManyRejectsError(ValueError):
     """So many records are malformed that the files are probably not what they were taken for."""
@@ -44,6 +57,9 @@ def read_regional_csv(spark: SparkSession, path: str, schema: str, charset: str
     """The typed rows of a file or folder. ``schema`` leaves out the row numbers.
 
     A record with the wrong number of fields, or a value that does not fit its type, fails the job.
+    Numbers have no thousands points and are rounded to their type's places, and dates are written
+    like 2024-04-01. Columns are taken by their places, so a header may name them as it likes, but one
+    that has a name of the schema in another place fails the job too.
     """
     failure = F.raise_error(F.concat("problem", F.lit(" in CSV record: "), "line"))
     checked = F.when(F.isnull("problem"), F.col("row")).otherwise(failure)
@@ -62,13 +78,14 @@ def load_regional_csv(
 
     Every record is either accepted or rejected with its file, row number, problem and text. One
     pass writes and counts both, as ``outcome=accepted/`` and ``outcome=rejected/``. If more than
-    ``max_rejected_share`` are rejected, the folder is not created.
+    ``max_rejected_share`` are rejected, or a header shows that columns were moved, the folder is not created.
     """
     is_good, counts = F.isnull("problem"), Observation()
     reject = F.when(~is_good, F.struct(*StructType.fromDDL(REJECT_SCHEMA).names))
+    moved = F.min(F.when(F.col("problem") == _MOVED_COLUMNS, F.col("file"))).alias("moved")
     outcomes = (
         _parsed(spark, path, schema, charset)
-        .observe(counts, F.count_if(is_good).alias("accepted"), F.count_if(~is_good).alias("rejected"))
+        .observe(counts, F.count_if(is_good).alias("accepted"), F.count_if(~is_good).alias("rejected"), moved)
         .select(
             F.inline_outer(F.array(F.when(is_good, F.col("row")))),
             reject.alias("_reject"),
@@ -78,6 +95,8 @@ def load_regional_csv(
     parent, _, name = target_dir.rstrip("/").rpartition("/")
     with Folder(spark, parent or ".").building(name) as draft:
         outcomes.write.partitionBy("outcome").parquet(draft.path)
+        if file := counts.get["moved"]:
+            raise SchemaError(f"{file} has its columns in another order than {schema}")
         accepted, rejected = (counts.get[outcome] for outcome in ("accepted", "rejected"))
         if rejected > max_rejected_share * (accepted + rejected):
             raise TooManyRejectsError(f"{rejected} of the {accepted + rejected} records in {path} are malformed.")
@@ -152,11 +171,15 @@ def _join_pieces(pieces: DataFrame, within: list[str], starts_anew: Column) -> D
 
 
 def _parsed(spark: SparkSession, path: str, schema: str, charset: str) -> DataFrame:
-    """The records, each with its typed ``row`` and its first ``problem``, if it has one."""
+    """The records, each with its typed ``row`` and its first ``problem``, if any, and the headers that have one."""
     columns, fields = StructType.fromDDL(schema), F.col("fields")
     texts = {column.name: F.get(fields, place) for place, column in enumerate(columns, 1)}
     row = F.struct(*(_parse(texts[column.name], column.dataType).alias(column.name) for column in columns))
+    is_header, headings = (F.col("row_no") == 0) & F.col("line").rlike(_HEADER), F.split(F.lower("line"), ";")
+    places = (F.array_position(headings, f'"{name.lower()}"') for name in columns.names)
+    has_moved = reduce(or_, (~found.isin(0, place) for place, found in enumerate(places, 2)))
     problems = {
+        _MOVED_COLUMNS: is_header,
         "Unpaired quotes": F.array_join(fields, ";") != F.col("line"),
         "No row number": ~F.col("line").rlike(_RECORD_START),
         f"Expected {len(columns)} values": F.size(fields) != len(columns) + 1,
@@ -165,7 +188,8 @@ def _parsed(spark: SparkSession, path: str, schema: str, charset: str) -> DataFr
         is_unfit = F.col("row")[column.name].isNull() & (texts[column.name] != NULL_FIELD)
         problems[f"Not a {column.dataType.simpleString()} for {column.name}"] = is_unfit
     return (
-        read_records(spark, path, charset)
+        read_records(spark, path, charset, headers=True)
+        .where(~is_header | has_moved)
         .withColumn("fields", F.regexp_extract_all("line", F.lit(_FIELD)))
         .withColumn("row", row)
         .withColumn("problem", F.coalesce(*(F.when(test, problem) for problem, test in problems.items())))
@@ -178,4 +202,6 @@ def _parse(field: Column, kind: DataType) -> Column:
         value = F.when(field.startswith('"'), unquoted).otherwise(field)
     else:
         value = F.replace(field, F.lit(","), F.lit(".")).try_cast(kind)
+    if shape := next((shape for kinds, shape in _SHAPES.items() if isinstance(kind, kinds)), None):
+        value = F.when(field.rlike(rf"^ *{shape} *\z"), value)
     return F.when(field != NULL_FIELD, value)

@@ -10,6 +10,7 @@ import pytest
 from salestally.files import Folder
 from salestally.sinks.regional_csv import write_regional_csv, write_regional_csv_file
 from salestally.sources.regional_csv import TooManyRejectsError, load_regional_csv, read_records, read_regional_csv
+from salestally.sources.snapshots import SchemaError
 from tests.support import frame, largest_share, rows_of, settings
 
 SCHEMA = "day date, name string, amount decimal(38,6)"
@@ -139,3 +140,37 @@ def test_a_load_with_too_many_rejects_leaves_nothing_and_none_overwrites(spark,
     assert load_regional_csv(spark, str(source), SCHEMA, output_dir, max_rejected_share=0.5).accepted_count == 1
     with pytest.raises(FileExistsError):
         load_regional_csv(spark, str(source), SCHEMA, output_dir)
+
+
+# The wrong values are made up for the test, as a spreadsheet or a hand would write them.
+@pytest.mark.parametrize(
+    ("kind", "right", "wrong"),
+    [
+        ("decimal(9,2)", {"1234": "1234.00", " -1,239 ": "-1.24", "1E+05": "100000.00"}, ["1.234", "1,2,3", "1 234"]),
+        ("double", {",5": "0.5", "-Inf": "-inf", "NaN": "nan"}, ["1.234", "12d", "0x1p3"]),
+        ("bigint", {"-7": "-7"}, ["1.234", "1,5", ""]),
+        ("date", {"2024-4-1": "2024-04-01"}, ["45383", "2024-04", "2024-04-01 or 02", "01/04/2024"]),
+        ("timestamp_ntz", {"2024-04-01 10:30:00,5": "2024-04-01 10:30:00.500000"}, ["45383", "10:30"]),
+    ],
+)
+def test_values_that_a_cast_would_misread_are_rejected(spark, tmp_path, output_dir, kind, right, wrong):
+    (tmp_path / "edited.csv").write_text("".join(f'"1";{value}\n' for value in [*right, *wrong]))
+    load = load_regional_csv(spark, str(tmp_path / "edited.csv"), f"value {kind}", output_dir)
+    assert {str(value) for (value,) in load.accepted.collect()} == set(right.values())
+    assert {(row.line[4:], row.problem) for row in load.rejected.collect()} == {
+        (value, f"Not a {kind} for value") for value in wrong
+    }
+
+
+def test_a_file_whose_columns_were_moved_is_refused_by_name(spark, tmp_path, output_dir):
+    schema, folder = "price int, quantity int", tmp_path / "csv"
+    folder.mkdir()
+    (folder / "same.csv").write_text('"";"price";"quantity"\n"1";10;2\n')
+    (folder / "renamed.csv").write_text('"";"PRECO";"Quantity"\n"1";10;2\n')
+    assert read_regional_csv(spark, str(folder), schema).collect() == [(10, 2)] * 2
+    (folder / "swapped.csv").write_text('"";"Quantity";"PRECO"\r\n"1";2;10\r\n')
+    with pytest.raises(SchemaError, match="swapped.csv has its columns in another order"):
+        load_regional_csv(spark, str(folder), schema, output_dir)
+    assert list(tmp_path.iterdir()) == [folder]
+    with pytest.raises(Exception, match="Columns in another order"):
+        read_regional_csv(spark, str(folder), schema).collect()
