@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from salestally.functions.dates import has_holidays_for
 from salestally.functions.rules import Codes
 from salestally.models import customers as customer_models
 from salestally.models import orders as order_models
@@ -22,6 +21,7 @@ from salestally.plans import (
     arranged_source,
     audits,
     change_ledger,
+    closures,
     corrections,
     customers,
     daily_run,
@@ -66,6 +66,7 @@ JOB_MODULES = (
     databases,
     arranged_source,
     holidays,
+    closures,
     targets,
     names,
     pace,
@@ -186,8 +187,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["inbox"] = Inbox(options["inbox"], poll_seconds=options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    if {"year", "holidays"} <= options.keys() and "holidays_dir" not in options:
-        has_holidays_for([options["year"]], options["holidays"])
     spark = build_session(f"salestally {name}")
     if "source_dir" in options:
         size_shuffles(spark, SourceTables(spark, options["source_dir"]).largest_size())

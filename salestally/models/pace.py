@@ -2,6 +2,7 @@
 
 Each day gets a weight from its weekday and its position in the month. A holiday counts as a
 Sunday. The weights are positive, so the share expected by a day never falls and ends at one.
+With ``holidays_dir``, the holidays are those that all sectors have in the holiday table there.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from salestally import defaults
 from salestally.functions.dates import Holidays, date_spine, is_holiday, month_of
 from salestally.functions.money import cents, or_zero
 from salestally.models.linear import Features, fit_linear
+from salestally.operators.calendars import closed_days
 from salestally.operators.reports import with_working_days
 from salestally.operators.sales import issued_sector_sales
 from salestally.periods import DateLike, Period
+from salestally.plans.holidays import holidays_for
 from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
 
@@ -27,12 +30,17 @@ _SUNDAY = 6
 
 
 def learned_pace_curve(
-    spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = defaults.REPORT_YEAR,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """For each day of a year, the share of its month's sales reached: actual, at an even pace and as learned.
 
     The learned share uses only the calendar and the orders of earlier years.
     """
+    holidays = closed_days(holidays_for(year, spark, holidays, holidays_dir), "sector")
     daily = checkpoint(issued_sector_sales(SourceTables(spark, source_dir), ["month", "day"]))
     company = daily.groupBy("day").agg(F.sum("sales").alias("sales"))
     days = pace_curve(daily, Period.year(year), holidays).join(company, "day", "left")
@@ -53,6 +61,7 @@ def month_end_sales_forecast(
     last_month: DateLike = date(defaults.REPORT_YEAR, 12, 1),
     through_day: int = 15,
     holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each sector's month from its first ``through_day`` days, beside what it actually closed at.
 
@@ -63,6 +72,7 @@ def month_end_sales_forecast(
     if not 1 <= through_day <= 28:
         raise ValueError("through_day must be a day that every month has, 1 to 28.")
     period = Period.between(first_month, last_month).whole_months()
+    holidays = closed_days(holidays_for(period.last.year, spark, holidays, holidays_dir), "sector")
     daily = checkpoint(issued_sector_sales(SourceTables(spark, source_dir), ["month", "day"]))
     reached = pace_curve(daily, period, holidays).where(F.dayofmonth("day") == through_day)
     months = daily.groupBy("month", "sector").agg(

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestally import defaults
-from salestally.functions.dates import Holidays, has_holidays_for, month_spine, shift_years, working_days
+from salestally.functions.dates import Holidays, has_holidays_for, month_spine, shift_years
 from salestally.functions.labels import GRAND_TOTAL
 from salestally.functions.money import cents
 from salestally.functions.rules import first_reason
+from salestally.operators.calendars import listed_days, with_month_working_days
 from salestally.operators.invoices import net_revenue
 from salestally.operators.joins import join_null_safe
 from salestally.operators.sales import issued_sector_sales
 from salestally.operators.targets import monthly_targets
+from salestally.plans.holidays import chosen_holidays
 from salestally.session import checkpoint, output_folder
 from salestally.sources.tables import SourceTables, Tables
 from salestally.sources.target_files import UNIT_COLUMNS, write_target_files
@@ -33,6 +35,7 @@ def next_year_target_proposal(
     year: int = defaults.REPORT_YEAR + 1,
     stretch: float = 0.0,
     holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """Propose a year's monthly targets from all years before it, beside the targets of a year earlier.
 
@@ -43,12 +46,14 @@ def next_year_target_proposal(
 
     A unit that gets no proposal has one row that says why in ``skipped_because``. Holidays count
     only if every year involved has some listed, since a year without would seem to sell less per day.
+    The holiday table in ``holidays_dir`` gives each unit its own working days.
     """
     tables = SourceTables(spark, source_dir)
     planned = _past_targets(tables)
     history = checkpoint(_history(_past_results(tables), planned, tables["zones"], year))
     is_skipped = F.col("skipped_because").isNotNull()
-    expected = checkpoint(project_year(history.where(~is_skipped), year, holidays))
+    calendar = chosen_holidays(holidays, spark, holidays_dir)
+    expected = checkpoint(project_year(history.where(~is_skipped), year, calendar))
     units = expected.select(*_UNIT, "month", "learned_from", cents(F.col("amount") * (1 + stretch)).alias("target"))
     total = (
         units.where((F.col("kind") == "sector") & (F.col("learned_from") == "results"))
@@ -66,19 +71,21 @@ def next_year_target_proposal(
     return proposal.unionByName(skipped, allowMissingColumns=True)
 
 
-def project_year(history: DataFrame, year: int, holidays: Holidays) -> DataFrame:
+def project_year(history: DataFrame, year: int, holidays: Holidays | DataFrame) -> DataFrame:
     """Each unit's expected ``amount`` in the months of ``year``, from its positive monthly amounts before.
 
     Amounts per working day are carried to that year at the growth seen between like months, which
     counts in full once all twelve can be compared. The season is shared by all units of a kind,
-    since a few years say little about one unit's.
+    since a few years say little about one unit's. A month without a working day teaches nothing.
     """
     past_years = [past for (past,) in history.select(F.year("month")).distinct().collect()]
-    holidays = holidays if has_holidays_for([*past_years, year], holidays) else ()
+    holidays = holidays if has_holidays_for([*past_years, year], listed_days(holidays)) else ()
     unit, kind = Window.partitionBy(*_UNIT), Window.partitionBy("kind")
     like_months = Window.partitionBy(*_UNIT, "month_no").orderBy(F.year("month")).rangeBetween(-1, -1)
     rates = (
-        history.withColumns({"month_no": F.month("month"), "rate": F.col("amount") / working_days("month", holidays)})
+        with_month_working_days(history, holidays)
+        .where(F.col("working_days") > 0)
+        .withColumns({"month_no": F.month("month"), "rate": F.col("amount") / F.col("working_days")})
         .withColumn("rate_before", F.first("rate").over(like_months))
         .withColumn("rate_matched", F.when(F.isnotnull("rate_before"), F.col("rate")))
     )
@@ -93,9 +100,9 @@ def project_year(history: DataFrame, year: int, holidays: Holidays) -> DataFrame
     )
     levels = seasonal.groupBy(*_UNIT, "learned_from").agg((F.sum("rate") / F.sum("season")).alias("level"))
     seasons = seasonal.groupBy("kind", "month_no").agg(F.first("season").alias("season"))
-    amount = F.col("level") * F.coalesce("season", F.lit(1.0)) * working_days("month", holidays)
+    amount = F.col("level") * F.coalesce("season", F.lit(1.0)) * F.col("working_days")
     return (
-        levels.withColumn("month", month_spine(year))
+        with_month_working_days(levels.withColumn("month", month_spine(year)), holidays)
         .withColumn("month_no", F.month("month"))
         .join(seasons, ["kind", "month_no"], "left")
         .select(*_UNIT, "month", "learned_from", amount.alias("amount"))

@@ -1,38 +1,59 @@
-"""Working days of sectors or branches that each have their own holidays."""
+"""Working days of sectors or branches that each have their own holidays.
+
+Holidays are a list of days that holds for every unit, or a table with a ``day``, a ``kind`` and a
+``unit``, which is null where all units of the kind are closed. One that is listed twice or falls on
+a weekend takes nothing more off.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestally.functions.dates import Holidays, date_spine, is_weekend, month_of
+from salestally.functions.dates import Holidays, date_spine, is_holiday, is_weekend, is_working_day, month_of
 from salestally.operators.joins import join_null_safe
 from salestally.operators.reports import with_working_days
 from salestally.periods import Period
 from salestally.sources.target_files import UNIT_COLUMNS
 
 
+def listed_days(holidays: Holidays | DataFrame) -> Holidays:
+    """The days on which any unit is closed, which are at most 366 a year."""
+    return [day for (day,) in holidays.select("day").distinct().collect()] if _is_table(holidays) else holidays
+
+
+def closed_days(holidays: Holidays | DataFrame, kind: str, unit: str | None = None) -> Holidays:
+    """The days on which one unit is closed or, if none is named, all units of the kind."""
+    if kind not in UNIT_COLUMNS:
+        raise ValueError(f"A kind is one of {', '.join(UNIT_COLUMNS)}, not {kind}.")
+    applies = (F.col("kind") == kind) & (F.isnull("unit") | (F.col("unit") == F.lit(unit).cast("string")))
+    return listed_days(holidays.where(applies)) if _is_table(holidays) else holidays
+
+
+def with_holidays(rows: DataFrame, holidays: Holidays | DataFrame) -> DataFrame:
+    """Add ``is_holiday`` to a few rows that have the three columns of a holiday table."""
+    if not _is_table(holidays):
+        return rows.withColumn("is_holiday", is_holiday("day", holidays))
+    closed = holidays.groupBy("kind", "day").agg(
+        F.bool_or(F.isnull("unit")).alias("_for_all"), F.collect_set("unit").alias("_for_units")
+    )
+    is_closed = (F.col("_for_all") | F.array_contains("_for_units", F.col("unit"))).eqNullSafe(True)
+    return rows.join(closed, ["kind", "day"], "left").select(*rows.columns, is_closed.alias("is_holiday"))
+
+
 def working_calendar(units: DataFrame, kind: str, holidays: DataFrame, period: Period) -> DataFrame:
     """For each unit and ``day`` of a period: ``is_working``, its month's ``working_days`` and ``elapsed_days``.
 
     ``elapsed_days`` is the running number of working days in the month, the day itself included.
-    ``holidays`` has a ``day``, a ``kind`` and a ``unit``, which is null where all units of the kind
-    are closed. A holiday that is listed twice or falls on a weekend takes nothing more off.
     """
     unit, months = UNIT_COLUMNS[kind], period.whole_months()
-    closed = (
-        holidays.where((F.col("kind") == kind) & months.contains("day"))
-        .groupBy("day")
-        .agg(F.bool_or(F.isnull("unit")).alias("for_all"), F.collect_set("unit").alias("for_units"))
-    )
-    is_holiday = (F.col("for_all") | F.array_contains("for_units", F.col(unit).cast("string"))).eqNullSafe(True)
     month = Window.partitionBy(unit, month_of("day"))
     return (
-        units.select(unit)
+        units.select(unit, F.lit(kind).alias("kind"), F.col(unit).cast("string").alias("unit"))
         .distinct()
         .withColumn("day", date_spine(months.first, months.last))
-        .join(closed, "day", "left")
-        .select(unit, "day", (~is_weekend("day") & ~is_holiday).alias("is_working"))
+        .transform(with_holidays, holidays.where(months.contains("day")))
+        .select(unit, "day", _is_open().alias("is_working"))
         .withColumn("working_days", F.count_if("is_working").over(month).cast("int"))
         .withColumn("elapsed_days", F.count_if("is_working").over(month.orderBy("day")).cast("int"))
         .where(period.contains("day"))
@@ -40,11 +61,23 @@ def working_calendar(units: DataFrame, kind: str, holidays: DataFrame, period: P
 
 
 def with_unit_working_days(rows: DataFrame, kind: str, holidays: Holidays | DataFrame, period: Period) -> DataFrame:
-    """Add ``working_days`` and ``elapsed_days`` to a few rows that each have a unit and a ``day`` of the period.
+    """Add the columns of ``working_calendar`` to a few rows that each have a unit and a ``day`` of the period."""
+    if not _is_table(holidays):
+        return with_working_days(rows.withColumn("is_working", is_working_day("day", holidays)), "day", holidays)
+    return join_null_safe(rows, working_calendar(rows, kind, holidays, period), [UNIT_COLUMNS[kind], "day"])
 
-    Holidays are a table as for ``working_calendar``, or a list of days that holds for every unit.
-    """
-    if not isinstance(holidays, DataFrame):
-        return with_working_days(rows, "day", holidays)
-    calendar = working_calendar(rows, kind, holidays, period).drop("is_working")
-    return join_null_safe(rows, calendar, [UNIT_COLUMNS[kind], "day"])
+
+def with_month_working_days(rows: DataFrame, holidays: Holidays | DataFrame) -> DataFrame:
+    """Add ``working_days`` to a few distinct rows that each have a ``kind``, a ``unit`` and a ``month``."""
+    if not _is_table(holidays):
+        return with_working_days(rows, "month", holidays).drop("elapsed_days")
+    days = with_holidays(rows.withColumn("day", date_spine(F.col("month"), F.last_day("month"))), holidays)
+    return days.groupBy(*rows.columns).agg(F.count_if(_is_open()).cast("int").alias("working_days"))
+
+
+def _is_table(holidays: Holidays | DataFrame) -> bool:
+    return isinstance(holidays, DataFrame)
+
+
+def _is_open() -> Column:
+    return ~is_weekend("day") & ~F.col("is_holiday")

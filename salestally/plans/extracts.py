@@ -9,11 +9,13 @@ from salestally import defaults
 from salestally.functions import rules
 from salestally.functions.dates import Holidays, date_spine, month_of, shift_years
 from salestally.functions.money import exact, line_amount
+from salestally.operators.calendars import closed_days
 from salestally.operators.invoices import GROUP_KEY, in_invoice_period, invoice_groups, invoice_net
 from salestally.operators.joins import salted_join
 from salestally.operators.reports import with_working_days
 from salestally.operators.sales import ADDRESS_KEY, address_sectors, daily_sales, sales_by_date_basis, with_orders
 from salestally.periods import DateLike, Period
+from salestally.plans.holidays import chosen_holidays
 from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
 
@@ -59,8 +61,19 @@ def invoice_net_extract(spark: SparkSession, source_dir: str, run_date: DateLike
     return groups.select(*GROUP_KEY, "customer_id", "issue_date", "goods", "freight", "gross", "net")
 
 
-def working_day_calendar(spark: SparkSession, source_dir: str, holidays: Holidays = defaults.HOLIDAYS) -> DataFrame:
-    """For every run date that the orders span, the month reported and its working days, total and elapsed."""
+def working_day_calendar(
+    spark: SparkSession,
+    source_dir: str,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
+    kind: str = "sector",
+    unit: str | None = None,
+) -> DataFrame:
+    """For every run date that the orders span, the month reported and its working days, total and elapsed.
+
+    With ``holidays_dir`` it follows the holiday table there, for one ``unit`` or all units of the ``kind``.
+    """
+    holidays = closed_days(chosen_holidays(holidays, spark, holidays_dir), kind, unit)
     orders = SourceTables(spark, source_dir)["sales_orders"]
     span = orders.agg(F.min("issue_date").alias("first"), F.max("issue_date").alias("last"))
     through = F.date_sub("run_date", 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions.dates import Holidays, easter_sunday, has_holidays_for
+from salestally.operators.calendars import listed_days
 from salestally.sinks.table import TableLayout
 from salestally.sources.target_files import UNIT_COLUMNS
 
@@ -87,13 +88,18 @@ def write_holiday_table(
     return HOLIDAY_TABLE.at(spark, holidays_dir).upsert(days.where(in_years).distinct(), in_years).read()
 
 
-def holidays_for(year: int, spark: SparkSession, listed: Holidays, holidays_dir: str | None) -> Holidays | DataFrame:
-    """The holiday table if its folder is given, and else the listed days. Warns if it has none in the year."""
+def chosen_holidays(listed: Holidays, spark: SparkSession, holidays_dir: str | None) -> Holidays | DataFrame:
+    """The holiday table if its folder is given, and else the listed days."""
     if holidays_dir is None:
-        has_holidays_for([year], listed)
         return listed
     table = HOLIDAY_TABLE.at(spark, holidays_dir)
     if not table.exists():
         raise FileNotFoundError(f"{holidays_dir} holds no holiday table.")
-    has_holidays_for([year], [row.day for row in table.read().where(F.year("day") == year).take(1)])
     return table.read()
+
+
+def holidays_for(year: int, spark: SparkSession, listed: Holidays, holidays_dir: str | None) -> Holidays | DataFrame:
+    """The chosen holidays, with a warning if none of them lies in the year."""
+    holidays = chosen_holidays(listed, spark, holidays_dir)
+    has_holidays_for([year], listed_days(holidays))
+    return holidays

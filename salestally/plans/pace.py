@@ -1,7 +1,8 @@
 """How sectors and branches move towards their targets within a month and across a year.
 
 Sales are first reduced to one row per day or month and unit, so everything after that step is
-bounded by the calendar, whatever the number of orders.
+bounded by the calendar, whatever the number of orders. As on the scorecards, the holiday table in
+``holidays_dir`` takes the place of ``holidays`` and gives each unit its own working days.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestally import defaults
-from salestally.functions.dates import Holidays, date_spine, is_working_day, month_spine
+from salestally.functions.dates import Holidays, date_spine, month_spine
 from salestally.functions.kpis import attainment
 from salestally.functions.labels import is_grand_total
 from salestally.functions.money import cents, divide, or_zero
@@ -18,7 +19,7 @@ from salestally.functions.rules import is_unreported_branch
 from salestally.operators.calendars import with_unit_working_days
 from salestally.operators.invoices import in_invoice_period, net_revenue
 from salestally.operators.joins import join_null_safe
-from salestally.operators.reports import with_grand_total, with_pace, with_working_days
+from salestally.operators.reports import with_grand_total, with_pace
 from salestally.operators.sales import address_sectors, issued_sector_sales, sales_by_date_basis, sector_totals
 from salestally.operators.targets import is_target_month, monthly_targets, targets_per_basis
 from salestally.periods import DateLike, Period
@@ -27,14 +28,19 @@ from salestally.sources.tables import SourceTables, Tables
 
 
 def sector_pace_history(
-    spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = defaults.REPORT_YEAR,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """For every day of a year, each sector's issued sales so far that month against its working-day pace."""
     tables = SourceTables(spark, source_dir)
     period = Period.year(year)
     daily = with_grand_total(issued_sector_sales(tables, ["day"], period), ["day"], F.sum("sales").alias("sales"))
     targets = monthly_targets(tables["sector_targets"], "sector", period).where(F.col("target") != 0)
-    days = _month_to_date(targets, daily, holidays).withColumn("sales", cents("sales"))
+    calendar = holidays_for(year, spark, holidays, holidays_dir)
+    days = _month_to_date(targets, daily, calendar, period).withColumn("sales", cents("sales"))
     return with_pace(days, "sales").select("day", "sector", "sales", "target", "attainment", "expected", "variance")
 
 
@@ -47,8 +53,7 @@ def branch_pace_history(
 ) -> DataFrame:
     """For every day of a year, each branch's net revenue so far that month against its working-day pace.
 
-    As on the scorecard, a missing amount blanks the figures from its day to the end of the month,
-    and the holiday table in ``holidays_dir`` gives each branch its own working days.
+    As on the scorecard, a missing amount blanks the figures from its day to the end of the month.
     """
     period = Period.year(year)
     tables = in_invoice_period(SourceTables(spark, source_dir), period)
@@ -68,17 +73,22 @@ def branch_pace_history(
 
 
 def behind_pace_streaks(
-    spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = defaults.REPORT_YEAR,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """The unbroken runs of working days, within a month, on which a sector was behind its target's pace."""
     tables = SourceTables(spark, source_dir)
     period = Period.year(year)
-    days = _month_to_date(_positive_targets(tables, period), issued_sector_sales(tables, ["day"], period), holidays)
+    targets, daily = _positive_targets(tables, period), issued_sector_sales(tables, ["day"], period)
+    days = _month_to_date(targets, daily, holidays_for(year, spark, holidays, holidays_dir), period)
     behind = F.col("sales") * F.col("working_days") < F.col("target") * F.col("elapsed_days")
     # Constant along a run of consecutive working days, and different for every run.
     streak = F.col("elapsed_days") - F.row_number().over(Window.partitionBy("month", "sector").orderBy("day"))
     return (
-        days.where(is_working_day("day", holidays) & behind)
+        days.where(F.col("is_working") & behind)
         .withColumn("streak", streak)
         .groupBy("month", "sector", "streak")
         .agg(
@@ -91,7 +101,11 @@ def behind_pace_streaks(
 
 
 def required_daily_sales(
-    spark: SparkSession, source_dir: str, run_date: DateLike = defaults.RUN_DATE, holidays: Holidays = defaults.HOLIDAYS
+    spark: SparkSession,
+    source_dir: str,
+    run_date: DateLike = defaults.RUN_DATE,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """What each sector must sell per remaining working day, and where its present rate would end.
 
@@ -101,14 +115,21 @@ def required_daily_sales(
     period = Period.month_to_date(run_date)
     by_sector = sector_totals(sales_by_date_basis(tables, period), address_sectors(tables), ["basis"])
     sales = with_grand_total(by_sector, ["basis"], F.sum("sales").alias("sales"))
-    targets = targets_per_basis(monthly_targets(tables["sector_targets"], "sector", period).where(F.col("target") > 0))
+    calendar = holidays_for(period.last.year, spark, holidays, holidays_dir)
+    targets = (
+        monthly_targets(tables["sector_targets"], "sector", period)
+        .where(F.col("target") > 0)
+        .withColumn("day", F.lit(period.last))
+        .transform(with_unit_working_days, "sector", calendar, period)
+        .transform(targets_per_basis)
+    )
     standing = (
         join_null_safe(targets, sales, ["sector", "basis"], "left")
         .withColumn("sales", cents(or_zero("sales")))
         .withColumn("gap", cents(F.greatest(F.col("target") - F.col("sales"), F.lit(0))))
     )
     working, elapsed = F.col("working_days"), F.col("elapsed_days")
-    return with_working_days(standing, F.lit(period.last), holidays).select(
+    return standing.select(
         "sector",
         "basis",
         "sales",
@@ -167,9 +188,9 @@ def _positive_targets(tables: Tables, *periods: Period) -> DataFrame:
     return targets.where((F.col("target") > 0) & ~is_grand_total())
 
 
-def _month_to_date(targets: DataFrame, daily: DataFrame, holidays: Holidays) -> DataFrame:
+def _month_to_date(targets: DataFrame, daily: DataFrame, holidays: Holidays | DataFrame, period: Period) -> DataFrame:
     """One row per target and day of its month, with working days and the exact ``sales`` so far."""
     days = targets.withColumn("day", date_spine(F.col("month"), F.last_day("month")))
     so_far = or_zero(F.sum("sales").over(Window.partitionBy("month", "sector").orderBy("day")))
-    running = join_null_safe(days, daily, ["day", "sector"], "left").withColumn("sales", so_far)
-    return with_working_days(running, "day", holidays)
+    paced = with_unit_working_days(days, "sector", holidays, period)
+    return join_null_safe(paced, daily, ["day", "sector"], "left").withColumn("sales", so_far)

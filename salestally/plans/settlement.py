@@ -9,9 +9,11 @@ from salestally import defaults
 from salestally.functions import rules
 from salestally.functions.dates import Holidays, month_of, working_days_between
 from salestally.functions.money import ratio
+from salestally.operators.calendars import closed_days
 from salestally.operators.sales import address_sectors, order_sales, sector_totals
 from salestally.operators.series import exact_percentile, fill_days, with_cumulative_frequency
 from salestally.periods import Period
+from salestally.plans.holidays import holidays_for
 from salestally.sources.tables import SourceTables
 
 
@@ -65,12 +67,18 @@ def issue_to_settlement_matrix(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def settlement_working_days(
-    spark: SparkSession, source_dir: str, year: int = defaults.REPORT_YEAR, holidays: Holidays = defaults.HOLIDAYS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = defaults.REPORT_YEAR,
+    holidays: Holidays = defaults.HOLIDAYS,
+    holidays_dir: str | None = None,
 ) -> DataFrame:
     """How many working days orders wait from issue to settlement, per month and financial flag.
 
     The percentiles are exact. They come from a histogram of waits, not from sorting the orders.
+    With ``holidays_dir``, the days off are those that all sectors have in the holiday table there.
     """
+    holidays = closed_days(holidays_for(year, spark, holidays, holidays_dir), "sector")
     orders = SourceTables(spark, source_dir)["sales_orders"].where(rules.is_valid_order())
     keys = ["month", "fin_flag"]
     histogram = (

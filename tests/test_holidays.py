@@ -7,13 +7,20 @@ from dateutil.easter import easter
 from pyspark.sql import functions as F
 
 from salestally.functions.dates import easter_sunday
+from salestally.models.pace import learned_pace_curve, month_end_sales_forecast
+from salestally.models.targets import next_year_target_proposal
 from salestally.operators.calendars import working_calendar
 from salestally.periods import Period
 from salestally.plans import pace_sql, scorecards_sql
+from salestally.plans.closures import holiday_audit
 from salestally.plans.daily_run import daily_reporting_run, published_rows
+from salestally.plans.databases import publish_to_database
+from salestally.plans.extracts import working_day_calendar
 from salestally.plans.holidays import HOLIDAY_TABLE, HolidayRule, write_holiday_table
-from salestally.plans.pace import branch_pace_history
-from salestally.plans.scorecards import branch_scorecard, holiday_calendar_run, sector_scorecard
+from salestally.plans.pace import behind_pace_streaks, branch_pace_history, required_daily_sales, sector_pace_history
+from salestally.plans.scorecards import BRANCH_SCORECARD, branch_scorecard, holiday_calendar_run, sector_scorecard
+from salestally.plans.settlement import settlement_working_days
+from salestally.sinks.database import DatabaseTable
 from tests.books import line
 from tests.support import assert_matches_sql, files_in, frame, rows_of
 
@@ -77,8 +84,11 @@ def test_branches_with_different_holidays_get_different_pace(spark, books, tmp_p
         (sector_scorecard, scorecards_sql.SECTOR_SCORECARD),
         (branch_scorecard, scorecards_sql.BRANCH_SCORECARD),
         (branch_pace_history, pace_sql.BRANCH_PACE_HISTORY),
+        (sector_pace_history, pace_sql.SECTOR_PACE_HISTORY),
+        (behind_pace_streaks, pace_sql.BEHIND_PACE_STREAKS),
+        (required_daily_sales, pace_sql.REQUIRED_DAILY_SALES),
     ],
-    ids=["sectors", "branches", "history"],
+    ids=["sectors", "branches", "history", "sector history", "streaks", "required sales"],
 )
 def test_the_usual_rules_give_the_default_holidays(spark, messy_dir, output_dir, job, sql):
     write_holiday_table(spark, output_dir, 2023, 2025)
@@ -92,3 +102,83 @@ def test_a_missing_table_is_refused_and_a_missing_year_warned_of(spark, empty_di
     write_holiday_table(spark, str(tmp_path), 2024, 2024)
     branch_scorecard(spark, empty_dir, run_date="2024-01-01", holidays_dir=str(tmp_path))
     assert "No holidays are listed for 2023" in caplog.text
+
+
+def test_the_pace_jobs_give_each_sector_its_own_working_days(spark, books, output_dir):
+    # Of May's 23 weekdays, A works all and B 21. Before the 23rd they have worked 16 and 15.
+    write_holiday_table(spark, output_dir, 2024, 2024, [HolidayRule(day, "sector", "B") for day in ("05-02", "05-31")])
+    for zone, sector in {20: "A", 21: "B"}.items():
+        books.sell("2024-05-22", 480, zone=zone)
+        books.add("sector_targets", ("2024-05-01", sector, 900))
+    assert books.result(required_daily_sales, where="basis = 'EMISSAO'", holidays_dir=output_dir).keys() == {
+        ("A", "EMISSAO", 480, 900, 420, 60, 690),
+        ("B", "EMISSAO", 480, 900, 420, 70, 672),
+    }
+    history = books.result(sector_pace_history, where="day = '2024-05-22'", holidays_dir=output_dir)
+    assert {sector: expected for _, sector, *_, expected, _ in history} == {"A": 0.696, "B": 0.714}
+    assert books.result(behind_pace_streaks, holidays_dir=output_dir).keys() == {
+        ("A", "2024-05-01", "2024-05-31", 23),
+        ("B", "2024-05-01", "2024-05-30", 21),
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "days"),
+    [
+        (working_day_calendar, {}, ["07-09"]),
+        (working_day_calendar, {"kind": "branch", "unit": "3"}, ["07-10", "07-11"]),
+        (settlement_working_days, {}, ["07-09"]),
+        (learned_pace_curve, {}, ["07-09"]),
+        (month_end_sales_forecast, {}, ["07-09"]),
+    ],
+    ids=["calendar", "a branch's calendar", "settlement", "curve", "forecast"],
+)
+def test_jobs_with_one_calendar_take_only_the_days_that_apply_to_it(spark, books, output_dir, job, options, days):
+    closed = [("07-09", "sector"), ("07-10", "branch"), ("07-11", "branch", 3), ("07-12", "sector", "3")]
+    write_holiday_table(spark, output_dir, 2024, 2024, [HolidayRule(*rule) for rule in closed])
+    for day in range(1, 31):
+        books.sell(f"2023-11-{day:02}", 10 if date(2023, 11, day).weekday() < 5 else 1)
+    books.sell("2024-07-08", 10, settled="2024-07-15")
+    listed = job(spark, source := books.write(), holidays=[f"2024-{day}" for day in days])
+    assert rows_of(job(spark, source, holidays_dir=output_dir, **options)) == rows_of(listed) != {}
+
+
+def test_a_database_gets_the_pace_of_the_holiday_table(spark, books, database, output_dir):
+    write_holiday_table(spark, output_dir, 2024, 2024, [HolidayRule("05-06", "branch", 3)])
+    books.add("branch_targets", ("2024-05-01", 3, 100))
+    publish_to_database(spark, books.write(), database, holidays_dir=output_dir)
+    published = DatabaseTable(spark, database, BRANCH_SCORECARD).read()
+    assert published.where("indicator = 'ALCANCE ESPERADO'").first().value == pytest.approx(15 / 22)
+
+
+def test_proposed_targets_follow_each_branchs_working_days(spark, books, output_dir):
+    # Both branches invoice 10 a working day. Branch 3 closes on 6 May, and on every day of July but sells once.
+    closed = ["05-06", *(f"07-{day:02}" for day in range(1, 32))]
+    write_holiday_table(spark, output_dir, 2024, 2025, [HolidayRule(day, "branch", 3) for day in closed])
+    books.invoice(1, "2024-05-02", line(220), branch=3)
+    books.invoice(2, "2024-07-02", line(5), branch=3)
+    books.invoice(1, "2024-05-02", line(230), branch=4)
+    proposal = next_year_target_proposal(spark, books.write(), holidays_dir=output_dir)
+    targets = {(row.unit, row.target_date.month): row.target for row in proposal.collect()}
+    assert [targets[branch, month] for month in (5, 7) for branch in "34"] == [210, 220, 0, 230]
+
+
+def test_the_audit_finds_missing_and_worked_holidays(spark, books, output_dir):
+    closed = [("05-07",), ("05-08", "branch"), ("05-13", "branch", 3), ("05-14", "branch", 5), ("05-11",)]
+    write_holiday_table(spark, output_dir, 2024, 2024, [HolidayRule(*rule) for rule in closed])
+    # Each branch with its usual number of invoices, and the days from the 6th to the 31st on which it has none.
+    trade = {3: (8, {7, 9, 13}), 4: (8, {7, 8, 9, 10}), 5: (1, {7, 9, 14}), 8: (8, range(20))}
+    for branch, (usual, idle) in trade.items():
+        for day in set(range(6, 32)).difference(idle):
+            for number in range(usual):
+                books.invoice(100 * day + number, f"2024-05-{day:02}", branch=branch)
+    books.invoice(1, "2024-05-09", branch=3, status="C")
+    assert books.result(holiday_audit, holidays_dir=output_dir, min_usual=5).keys() == {
+        ("branch", None, "2024-05-07", 0, 17, "closed_as_listed"),
+        ("branch", None, "2024-05-08", 9, 17, "traded_on_holiday"),
+        ("branch", "4", "2024-05-08", 0, 8, "closed_as_listed"),
+        ("branch", None, "2024-05-09", 0, 17, "unlisted_closure"),
+        ("branch", "4", "2024-05-10", 0, 8, "unlisted_closure"),
+        ("branch", "3", "2024-05-13", 0, 8, "closed_as_listed"),
+        ("branch", "5", "2024-05-14", 0, 1, "too_few_documents"),
+    }
