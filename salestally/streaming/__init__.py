@@ -8,5 +8,6 @@ to, so a batch writes what it changes; a report with a row per day or month is r
 
 The final table does not depend on arrival order or batch boundaries, and a job can be stopped
 anywhere and started again with the same output folder.
-The tables that are not streamed must already hold what an arriving row refers to.
+The tables that are not streamed must already hold what an arriving row refers to. Other ``codes`` on a
+restart apply only to the rows that arrive from then on.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salestally.functions import rules
 from salestally.functions.money import exact, is_priced
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.functions.text import strip_commas
 from salestally.operators.joins import salted_join
 from salestally.operators.sales import ADDRESS_KEY, address_sectors, near_orders, order_amounts, sale_lines
@@ -34,7 +35,9 @@ ORDER_FACTS = TableLayout(
 )
 
 
-def stream_sales_cancellations(spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str) -> DataFrame:
+def stream_sales_cancellations(
+    spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
     """Keep each sector's daily booked, cancelled and standing sales current as orders and their events arrive.
 
     An order is booked whatever its status, since only the log tells a stream of a cancellation.
@@ -42,7 +45,7 @@ def stream_sales_cancellations(spark: SparkSession, source_dir: str, inbox: Inbo
     that brings the second of the two.
     """
     report, facts = DAILY_BOOKINGS.at(spark, output_dir), ORDER_FACTS.at(spark, output_dir)
-    orders = inbox.read(spark, "sales_orders").where(rules.is_reported_posting() & F.col("issue_date").isNotNull())
+    orders = inbox.read(spark, "sales_orders").where(rules.is_reported_posting(codes) & F.isnotnull("issue_date"))
     cancellations = (
         inbox.read(spark, "tracking_events")
         .where(F.col("event_code") == rules.CANCELLED_EVENT)
@@ -52,7 +55,7 @@ def stream_sales_cancellations(spark: SparkSession, source_dir: str, inbox: Inbo
     )
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        booked = _bookings(rows.where(F.isnotnull("issue_date")), SourceTables(spark, source_dir))
+        booked = _bookings(rows.where(F.isnotnull("issue_date")), SourceTables(spark, source_dir, codes))
         cancelled = rows.where(F.isnull("issue_date")).select("order_id").distinct()
         arrived = checkpoint(booked.unionByName(cancelled, allowMissingColumns=True))
         earlier = facts.read_matching(arrived, "order_id")

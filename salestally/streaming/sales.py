@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salestally.functions import rules
 from salestally.functions.kpis import attainment
 from salestally.functions.money import cents, line_amount, or_zero
+from salestally.functions.rules import DEFAULT_CODES, Codes
 from salestally.operators.invoices import GROUP_KEY, invoice_groups, invoice_net
 from salestally.operators.joins import join_null_safe
 from salestally.operators.sales import (
@@ -72,7 +73,14 @@ ORDER_MATCHES = TableLayout(
 )
 
 
-def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str) -> DataFrame:
+def stream_sector_attainment(
+    spark: SparkSession,
+    source_dir: str,
+    inbox: Inbox,
+    output_dir: str,
+    codes: Codes = DEFAULT_CODES,
+    targets_dir: str | None = None,
+) -> DataFrame:
     """Keep monthly sector sales and attainment current as order lines arrive.
 
     Each batch goes through the batch operators, which sum a huge order before joining it, and
@@ -81,7 +89,7 @@ def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox,
     report = LIVE_ATTAINMENT.at(spark, output_dir)
 
     def apply(lines: DataFrame, batch_no: int) -> None:
-        static = SourceTables(spark, source_dir)
+        static = SourceTables(spark, source_dir, codes, targets_dir)
         orders = narrow(static["sales_orders"], lines, "order_id")
         tables = static.replacing(order_lines=lines, sales_orders=orders)
 
@@ -99,7 +107,9 @@ def stream_sector_attainment(spark: SparkSession, source_dir: str, inbox: Inbox,
     return report.read().drop("exact_sales")
 
 
-def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str) -> DataFrame:
+def stream_branch_net_revenue(
+    spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
     """Keep daily net revenue per branch current as invoice lines arrive, right to the cent.
 
     A line group is rounded as a whole, so a late line cannot just be added. The group's earlier
@@ -109,7 +119,7 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
     parts = GROUP_PARTS.at(spark, output_dir)
 
     def apply(lines: DataFrame, batch_no: int) -> None:
-        static = SourceTables(spark, source_dir)
+        static = SourceTables(spark, source_dir, codes)
         dated = narrow(static["invoices"].dropna(subset="issue_date"), lines, "invoice_id", "branch_id")
         tables = static.replacing(invoice_lines=lines, invoices=dated)
         arrived = checkpoint(GROUP_PARTS.conform(invoice_groups(tables)))
@@ -123,15 +133,17 @@ def stream_branch_net_revenue(spark: SparkSession, source_dir: str, inbox: Inbox
     return report.read().drop("known_net", "blank_groups")
 
 
-def stream_order_line_match(spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str) -> DataFrame:
+def stream_order_line_match(
+    spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
     """Match live order headers and order lines into order totals, whichever side arrives first.
 
     A stream-to-stream join would keep every line for ever and send a huge order's lines to one
     task. Aggregating the union of both streams keeps one small row per order instead.
     """
     matches = ORDER_MATCHES.at(spark, output_dir)
-    headers = inbox.read(spark, "sales_orders").where(rules.is_valid_order()).withColumn("has_header", F.lit(True))
-    lines = sale_lines(inbox.read(spark, "order_lines"), SourceTables(spark, source_dir))
+    headers = inbox.read(spark, "sales_orders").where(rules.is_valid_order(codes)).withColumn("has_header", F.lit(True))
+    lines = sale_lines(inbox.read(spark, "order_lines"), SourceTables(spark, source_dir, codes))
     amounts = lines.select("order_id", F.lit(1).alias("line_count"), line_amount().alias("amount"))
 
     def apply(rows: DataFrame, batch_no: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions.dates import day_of, hour_of
-from salestally.functions.rules import DISPATCHED_EVENT
+from salestally.functions.rules import DEFAULT_CODES, DISPATCHED_EVENT, Codes
 from salestally.operators.joins import join_null_safe
 from salestally.operators.tracking import feed_rows, stage_events
 from salestally.plans.feed import LOOKBACK_DAYS, TRACKING_FEED
@@ -44,16 +44,18 @@ THROUGHPUT = TableLayout(
 SEEN_EVENTS = TableLayout("seen_events", SOURCE_SCHEMAS["tracking_events"], partitioning=by_month("recorded_at"))
 
 
-def stream_tracking_feed(spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str) -> DataFrame:
+def stream_tracking_feed(
+    spark: SparkSession, source_dir: str, inbox: Inbox, output_dir: str, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
     """Hand over each routed order's import event once, as it arrives, and return the feed.
 
     The feed table is the only state. It is the one that the daily feed job writes, so either
-    can take over from the other; rows added here have no ``first_run``.
+    can take over from the other under the same ``codes``; rows added here have no ``first_run``.
     """
     feed = TRACKING_FEED.at(spark, output_dir)
 
     def apply(events: DataFrame, _: int) -> None:
-        rows = feed_rows(events, SourceTables(spark, source_dir)["order_routes"])
+        rows = feed_rows(events, SourceTables(spark, source_dir)["order_routes"], codes)
         feed.insert_ignore(rows.withColumn("first_run", F.lit(None)))
 
     inbox.consume(inbox.read(spark, "tracking_events"), feed, apply)

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from salestally.functions.rules import Codes
 from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.snapshots import SchemaError
 from salestally.streaming import bookings, bookings_sql, sales, sales_sql, tracking, tracking_sql
@@ -162,6 +163,27 @@ def test_the_keys_of_a_batch_reach_the_scan_of_the_static_table(spark, books, in
     assert scans and all(pushed in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (tracking.stream_tracking_feed, "external_ref", "WEB"),
+        (sales.stream_sector_attainment, "sales", 10),
+        (sales.stream_branch_net_revenue, "net_revenue", 7),
+        (sales.stream_order_line_match, "amount", 10),
+        (bookings.stream_sales_cancellations, "standing_sales", 10),
+    ],
+)
+def test_a_stream_follows_the_codes_that_it_is_given(spark, books, inbox, output_dir, job, column, expected):
+    books.sell("2024-05-02", 10, zone=99, flag="X", code="X")
+    books.invoice(1, "2024-05-02", line(7, code="X"), branch=1)
+    books.add("tracking_events", ("1", "WEB-1", "2024-05-02", "1000", ENTERED))
+    books.add("order_routes", ("1", 1))
+    for streamed in STREAMS[job][1]:
+        deliver(inbox, streamed, books.tables[streamed])
+    codes = Codes(["X"], [99], ["X"], [2], ["1000"], 1, 3)
+    assert job(spark, books.write(), inbox, output_dir, codes).select(column).collect() == [(expected,)]
+
+
 def test_a_file_without_a_column_stops_the_stream_whenever_it_arrives(spark, inbox, output_dir):
     event = arrow_table([("1", None, "2024-05-03", "3000", ENTERED)], SOURCE_SCHEMAS["tracking_events"])
     deliver(inbox, "tracking_events", event)
