@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions.money import or_zero
@@ -14,6 +15,8 @@ from salestally.operators.invoices import INVOICE_KEY
 from salestally.operators.joins import salted_join
 from salestally.operators.ordered import with_preceding
 from salestally.operators.sales import ADDRESS_KEY
+from salestally.operators.sieves import bloom_sieve
+from salestally.session import checkpoint
 from salestally.sinks.table import TableLayout
 from salestally.sources.tables import SourceTables, Tables
 
@@ -26,17 +29,15 @@ def source_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str
     """Count broken links, repeated keys and impossible dates, and publish each failing row as JSON."""
     tables = SourceTables(spark, source_dir)
     failing, checked = [], []
-    for name, flagged in _flagged_tables(tables).items():
+    for name, checks in _failing_rows(tables).items():
         table = tables[name]
-        checks = [column for column in flagged.columns if column not in table.columns]
         record = F.to_json(F.struct(*table.columns), _WITH_MICROSECONDS)
-        failing.append(
-            flagged.unpivot(table.columns, checks, "check_name", "failed")
-            .where("failed")
-            .select("check_name", F.lit(name).alias("source_table"), record.alias("record"))
-        )
+        failing += [
+            rows.select(F.lit(check).alias("check_name"), F.lit(name).alias("source_table"), record.alias("record"))
+            for check, rows in checks.items()
+        ]
         size = table.agg(F.count("*").alias("checked_rows"))
-        checked.append(size.select(F.explode(F.lit(checks)).alias("check_name"), "checked_rows"))
+        checked.append(size.select(F.explode(F.lit(list(checks))).alias("check_name"), "checked_rows"))
     failures = INTEGRITY_FAILURES.at(spark, output_dir).replace(reduce(DataFrame.unionByName, failing)).read()
     counts = reduce(DataFrame.unionByName, checked).join(failures.groupBy("check_name").count(), "check_name", "left")
     return counts.select("check_name", "checked_rows", or_zero("count").alias("failed_rows"))
@@ -72,45 +73,59 @@ def invoice_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _flagged_tables(tables: Tables) -> dict[str, DataFrame]:
-    """Each checked table with one more column per check, which is true where the row fails it.
+def _failing_rows(tables: Tables) -> dict[str, dict[str, DataFrame]]:
+    """Per table and check, the rows that fail it.
 
-    Joins on a key that can be hot are salted. The others are on a unique key or to a lookup table.
+    Links between large tables are judged on their keys alone, which are counted before the shuffle.
+    Whole rows are then fetched only for the faulty keys.
     """
     orders, order_lines, addresses = tables["sales_orders"], tables["order_lines"], tables["addresses"]
     invoices, invoice_lines = tables["invoices"], tables["invoice_lines"]
-    address_keys = addresses.groupBy(*ADDRESS_KEY).agg((F.count("*") > 1).alias("address_repeated"))
+    events = tables["tracking_events"].withColumn("order_id", _named_order())
+    no_header, no_lines = F.col("headers") == 0, F.col("lines") == 0
+    order_keys = _faulty_keys(["order_id"], no_header | no_lines, headers=orders, lines=order_lines, events=events)
+    invoice_keys = _faulty_keys(INVOICE_KEY, no_header | no_lines, headers=invoices, lines=invoice_lines)
+    address_keys = _faulty_keys(ADDRESS_KEY, F.col("addresses") != 1, addresses=addresses, orders=orders)
     return {
-        "order_lines": (
-            order_lines.transform(_flag_unmatched, "line_without_order", orders, ["order_id"], salted=True)
-            .transform(_flag_unmatched, "line_unknown_code", tables["fiscal_codes"], ["fiscal_code"])
-        ),
-        "sales_orders": (
-            orders.transform(_flag_unmatched, "order_without_address", address_keys, ADDRESS_KEY, salted=True)
-            .transform(_flag_unmatched, "order_without_lines", order_lines.select("order_id").distinct(), ["order_id"])
-            .withColumn("order_settled_before_issue", F.col("settle_date") < F.col("issue_date"))
-        ),
-        "addresses": _flag_unmatched(
-            salted_join(addresses, address_keys, ADDRESS_KEY), "address_unknown_zone", tables["zones"], ["zone_id"]
-        ),
-        "invoice_lines": _flag_unmatched(invoice_lines, "line_without_invoice", invoices, INVOICE_KEY, salted=True),
-        "invoices": _flag_unmatched(
-            invoices, "invoice_without_lines", invoice_lines.select(*INVOICE_KEY).distinct(), INVOICE_KEY
-        ),
-        "tracking_events": _flag_unmatched(
-            tables["tracking_events"].withColumn("order_id", strip_commas("order_ref")),
-            "event_without_order",
-            orders.select(F.col("order_id").cast("string")),
-            ["order_id"],
-            salted=True,
-        ).drop("order_id"),
+        "order_lines": {
+            "line_without_order": _with_keys(order_lines, order_keys.where(no_header), ["order_id"]),
+            "line_unknown_code": order_lines.join(tables["fiscal_codes"], "fiscal_code", "left_anti"),
+        },
+        "sales_orders": {
+            "order_without_address": _with_keys(orders, address_keys.where(F.col("addresses") == 0), ADDRESS_KEY),
+            "order_without_lines": _with_keys(orders, order_keys.where(no_lines), ["order_id"]),
+            "order_settled_before_issue": orders.where(F.col("settle_date") < F.col("issue_date")),
+        },
+        "addresses": {
+            "address_repeated": _with_keys(addresses, address_keys.where(F.col("addresses") > 1), ADDRESS_KEY),
+            "address_unknown_zone": addresses.join(tables["zones"], "zone_id", "left_anti"),
+        },
+        "invoice_lines": {
+            "line_without_invoice": _with_keys(invoice_lines, invoice_keys.where(no_header), INVOICE_KEY)
+        },
+        "invoices": {"invoice_without_lines": _with_keys(invoices, invoice_keys.where(no_lines), INVOICE_KEY)},
+        "tracking_events": {"event_without_order": _with_keys(events, order_keys.where(no_header), ["order_id"])},
     }
 
 
-def _flag_unmatched(
-    rows: DataFrame, check: str, others: DataFrame, keys: Sequence[str], *, salted: bool = False
-) -> DataFrame:
-    """Add a column that says whether a row has no match in ``others``, whose keys are unique."""
-    present = others.select(*keys, F.lit(True).alias(check))
-    joined = salted_join(rows, present, keys, "left") if salted else rows.join(present, list(keys), "left")
-    return joined.withColumn(check, F.isnull(check))
+def _named_order() -> Column:
+    """The order id whose decimal text an event's ``order_ref`` is without its commas; null if it is no such text."""
+    text = strip_commas("order_ref")
+    number = text.try_cast("bigint")
+    return F.when(number.cast("string") == text, number)
+
+
+def _faulty_keys(key: Sequence[str], is_faulty: Column, **tables: DataFrame) -> DataFrame:
+    """The faulty keys, with the rows that match them in each named table. A key with a null in it matches none."""
+    uses = (rows.select(*key, F.lit(place).alias("table")) for place, rows in enumerate(tables.values()))
+    is_whole = reduce(and_, map(F.isnotnull, key))
+    counts = (F.count_if(is_whole & (F.col("table") == place)).alias(name) for place, name in enumerate(tables))
+    return checkpoint(reduce(DataFrame.unionByName, uses).groupBy(*key).agg(*counts).where(is_faulty))
+
+
+def _with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a ``wanted`` key, null being equal to null. Nearly all others are dropped before the shuffle."""
+    numbers = [F.col(name).cast("bigint").alias(name) for name in key]
+    sieve = bloom_sieve(wanted, numbers, wanted.count())
+    whole_key = F.struct(*numbers).alias("_key")
+    return salted_join(sieve(rows).select("*", whole_key), wanted.select(whole_key), ["_key"], "left_semi")

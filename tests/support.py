@@ -93,6 +93,20 @@ def scanned_rows(rows):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled_rows(rows):
+    """How many rows pass through a shuffle for a result."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+
+    def written(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    return written(execution.executedPlan())
+
+
 def execute(spark, database, *statements):
     with transaction(spark, database) as open_transaction:
         for statement in statements:
