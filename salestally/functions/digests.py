@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A hash is summed in pieces of this many bits, so that plain integers hold the sums of trillions of rows.
+PIECE_BITS = 22
+
 
 def content_digest(row: list[Column | str], counts: Column | None = None) -> Column:
     """Aggregate to a 128-bit name for the multiset of a group's rows, or of those for which ``counts`` holds."""
-    hashes = (F.xxhash64(F.lit(half), *row).cast("decimal(28,0)") for half in range(2))
-    return F.concat_ws(":", *(F.sum(each if counts is None else F.when(counts, each)) for each in hashes))
+    return F.concat_ws(":", *digest_halves(row, counts))
+
+
+def digest_halves(row: list[Column | str], counts: Column | None = None) -> list[Column]:
+    """The ``content_digest`` as two 64-bit numbers, which are cheaper to shuffle and sort than its text."""
+
+    def half(seed: int) -> Column:
+        each = F.xxhash64(F.lit(seed), *row)
+        each = each if counts is None else F.when(counts, each)
+        pieces = (F.shiftrightunsigned(each, low).bitwiseAND(2**PIECE_BITS - 1) for low in range(0, 64, PIECE_BITS))
+        return F.xxhash64(*map(F.sum, pieces))
+
+    return [half(0), half(1)]

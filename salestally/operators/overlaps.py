@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salestally.functions.digests import content_digest
 from salestally.operators.joins import salted_join
-from salestally.operators.pairing import ITEM, match_greedily, without_paired
+from salestally.operators.pairing import ITEM, PAIRS, match_greedily, without_paired
 from salestally.session import checkpoint
 
 # A kind is rare if one side has at most this many documents with it, so that its pairs grow with its lines.
@@ -50,6 +50,24 @@ def match_by_overlap(lines: DataFrame) -> DataFrame:
         lines = without_paired(lines.drop("holders"), pairs[-1])
 
 
+def best_by_overlap(lines: DataFrame) -> DataFrame:
+    """Each part's most similar pair. Where one side has a single document, no other pair can be accepted."""
+    left, right = _sides(lines)
+    candidates = (
+        left.join(right, KIND)
+        .groupBy("part", "left_item", "right_item", "left_lines", "right_lines")
+        .agg(F.sum(F.least("left_count", "right_count")).alias("shared"))
+        .withColumn("weight", _similarity(F.col("shared")))
+        .withColumnsRenamed({"left_item": "left", "right_item": "right"})
+    )
+    place = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("weight"), "left", "right"))
+    return candidates.withColumn("place", place).where("place = 1").select(*PAIRS.names)
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("left_lines") + F.col("right_lines") - shared)
+
+
 def _with_groups(lines: DataFrame, is_common: Column) -> DataFrame:
     """Each document with the name of its ``own`` group if it has a rare kind, and of its ``class`` if a common one."""
     own = F.concat_ws(":", "is_left", "item.series", "item.number")
@@ -81,8 +99,7 @@ def _links(rare_lines: DataFrame, class_lines: DataFrame, documents: DataFrame,
 
     def as_links(rows: DataFrame, group: str, shared: Column) -> DataFrame:
         ends = (F.col(f"{side}_{group}").alias(f"{side}_group") for side in ("left", "right"))
-        weight = shared / (F.col("left_lines") + F.col("right_lines") - shared)
-        return rows.select("part", *ends, shared.alias("shared"), weight.alias("weight"))
+        return rows.select("part", *ends, shared.alias("shared"), _similarity(shared).alias("weight"))
 
     with_common = salted_join(direct, classes.select(*CLASSES, "common"), CLASSES, "left").fillna({"common": 0})
     own_links = as_links(with_common, "own", F.col("rare") + F.col("common"))

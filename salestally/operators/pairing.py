@@ -7,14 +7,14 @@ are not listed pair by pair: a *link* stands for all pairs of one group of items
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from heapq import heappop, heappush
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -74,6 +74,32 @@ def pair_by_rank(items: DataFrame) -> DataFrame:
     return paired.select("left", "right", "link.shared", "link.weight").dropna()
 
 
+def line_up(items: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
+    """Within equal ``keys``, the first ``left`` item beside the first ``right`` one and so on; null once a side ends.
+
+    Ordinary groups take one shuffle. Those for which ``is_hot`` holds are ranked by many tasks.
+    """
+
+    def side_by_side(ranked: DataFrame) -> DataFrame:
+        ends = []
+        for name, side in zip(("left", "right"), SIDES):
+            # Spark aggregates plain numbers in a hash table, but would sort the rows again for a struct.
+            series, number = (F.max(F.when(F.col("is_left") == side, F.col("item")[each])) for each in ITEM_TYPE.names)
+            item = F.struct(series.alias("series"), number.alias("number"))
+            ends.append(F.when(F.bool_or(F.col("is_left") == side), item).alias(name))
+        return ranked.groupBy(*keys, "rank").agg(*ends).drop("rank")
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, "is_left").orderBy("item"))
+        return side_by_side(groups.repartition(*keys).withColumn("rank", rank))
+
+    if is_hot is None:
+        return in_one_task(items)
+    items = checkpoint(items)
+    ranked = with_preceding(items.where(is_hot), [*keys, "is_left"], [F.col("item")], {"rank": (F.sum, F.lit(1))})
+    return in_one_task(items.where(~is_hot)).unionByName(side_by_side(ranked))
+
+
 def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows whose item is in no pair."""
     taken = pairs.select(F.stack(F.lit(2), F.lit(True), "left", F.lit(False), "right").alias(*ITEM))

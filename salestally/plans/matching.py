@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestally.functions import rules
-from salestally.functions.digests import content_digest
+from salestally.functions.digests import digest_halves
+from salestally.operators import joins
 from salestally.operators.invoices import INVOICE_KEY
-from salestally.operators.joins import salted_join
-from salestally.operators.overlaps import match_by_overlap
-from salestally.operators.pairing import ITEM, ITEM_TYPE, pair_by_rank, without_paired
+from salestally.operators.joins import hot_key_test, salted_join
+from salestally.operators.overlaps import best_by_overlap, match_by_overlap
+from salestally.operators.pairing import ITEM, ITEM_TYPE, line_up, without_paired
 from salestally.operators.sieves import narrow
 from salestally.session import checkpoint
 from salestally.sources.tables import SourceTables
@@ -21,6 +21,9 @@ from salestally.sources.tables import SourceTables
 ORDER_KEY = ["order_id"]
 # Lines are alike if they agree in these.
 LINE_KIND = ["fiscal_code", "unit_price", "quantity"]
+# An order and its invoice agree in these, which make their part.
+PART = ["customer_id", "day"]
+CONTENT = ["content_high", "content_low", "lines"]
 
 
 class _Side(NamedTuple):
@@ -31,22 +34,21 @@ class _Side(NamedTuple):
     key: list[str]
 
     def documents(self) -> DataFrame:
-        """Those that can be matched. An order and its invoice have the same customer and day, which is their part."""
+        """Each as an item, with its customer and day and, if it has lines, their number and digest."""
         # A hash passes over nulls, so it is also told where they are.
-        content = content_digest([*LINE_KIND, *map(F.isnull, LINE_KIND)])
-        contents = self.lines.groupBy(*self.key).agg(F.count("*").alias("lines"), content.alias("content"))
+        content = [*digest_halves([*LINE_KIND, *map(F.isnull, LINE_KIND)]), F.count("*")]
+        contents = self.lines.groupBy(*self.key).agg(*(value.alias(name) for name, value in zip(CONTENT, content)))
         is_left = self.key == ORDER_KEY
         item = (F.struct(F.lit(0), *self.key) if is_left else F.struct(*self.key)).cast(ITEM_TYPE)
-        named = {"is_left": F.lit(is_left), "item": item, "part": F.concat_ws(":", "customer_id", "day")}
-        billed = self.headers.select(*self.key, "customer_id", "day").dropna().join(contents, self.key)
-        return billed.withColumns(named).select(*named, "lines", "content")
+        described = self.headers.select(*self.key, *PART).join(contents, self.key, "left")
+        return described.select(F.lit(is_left).alias("is_left"), item.alias("item"), *PART, *CONTENT)
 
     def line_kinds(self, documents: DataFrame) -> DataFrame:
         """For those of the documents that are on this side, the ``count`` of each ``kind`` of line."""
         own = documents.where(F.col("is_left") == (self.key == ORDER_KEY)).select("*", *self.key_of("item"))
         lines = narrow(self.lines, own, *reversed(self.key))
         counts = salted_join(lines.groupBy(*self.key, *LINE_KIND).count(), own, self.key, origin=lines)
-        return counts.select("part", *ITEM, "lines", F.to_json(F.struct(*LINE_KIND)).alias("kind"), "count")
+        return counts.select(*documents.columns, F.to_json(F.struct(*LINE_KIND)).alias("kind"), "count")
 
     def key_of(self, item: str) -> list[Column]:
         """The key columns back out of an item."""
@@ -71,22 +73,47 @@ def order_invoice_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _Side(settled, tables["order_lines"], ORDER_KEY)
     invoices = _Side(issued, tables["invoice_lines"], INVOICE_KEY)
 
-    documents = checkpoint(orders.documents().unionByName(invoices.documents()))
-    alike = F.struct("part", "content", F.col("lines").alias("shared"), F.lit(1.0).alias("weight"))
-    identical = checkpoint(pair_by_rank(documents.select(*ITEM, alike.alias("link"))))
-    irregular = checkpoint(without_paired(documents, identical))
-    similar = match_by_overlap(orders.line_kinds(irregular).unionByName(invoices.line_kinds(irregular)))
-    matches = (
+    identical, irregular = _pair_identical(orders, invoices)
+    similar = _pair_similar(orders, invoices, irregular)
+
+    left_over = without_paired(irregular, similar).select(
+        F.when(F.col("is_left"), F.col("item")).alias("left"),
+        F.when(~F.col("is_left"), F.col("item")).alias("right"),
+        F.when(F.col("is_left"), "not_invoiced").otherwise("no_order").alias("outcome"),
+    )
+    return (
         identical.unionByName(similar)
-        .select(*orders.key_of("left"), *invoices.key_of("right"), "shared", "weight")
+        .withColumn("outcome", F.lit("matched"))
+        .unionByName(left_over, allowMissingColumns=True)
+        .select(*orders.key_of("left"), *invoices.key_of("right"), "outcome", "shared", "weight")
         .withColumnsRenamed({"shared": "shared_lines", "weight": "similarity"})
     )
 
-    outcomes = {
-        "matched": matches,
-        "not_invoiced": settled.select(*ORDER_KEY).join(matches, ORDER_KEY, "left_anti"),
-        "no_order": issued.select(*INVOICE_KEY).join(matches, INVOICE_KEY, "left_anti"),
-    }
-    labelled = (rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in outcomes.items())
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
-    return stacked.select(*ORDER_KEY, *INVOICE_KEY, "outcome", "shared_lines", "similarity")
+
+def _pair_identical(orders: _Side, invoices: _Side) -> tuple[DataFrame, DataFrame]:
+    """The pairs with the same lines, and the other documents. One that cannot be matched has no ``part``."""
+    can_match = F.isnotnull("customer_id") & F.isnotnull("day") & F.isnotnull("lines")
+    # This key keeps the two sides apart where they only agree in lacking something.
+    apart = F.when(~can_match, F.col("is_left"))
+    documents = orders.documents().unionByName(invoices.documents()).withColumn("apart", apart)
+    is_hot = hot_key_test(orders.headers.select(*PART).union(invoices.headers.select(*PART)), PART)
+    lined_up = line_up(documents, [*CONTENT, *PART, "apart"], is_hot)
+
+    is_pair = F.isnotnull("left") & F.isnotnull("right")
+    part = F.when(can_match & ~is_pair, F.concat_ws(":", *PART))
+    lined_up = checkpoint(lined_up.select("left", "right", "lines", part.alias("part")))
+    pairs = lined_up.where(is_pair).select("left", "right", F.col("lines").alias("shared"), F.lit(1.0).alias("weight"))
+    item = F.isnotnull("left").alias("is_left"), F.coalesce("left", "right").alias("item")
+    return pairs, checkpoint(without_paired(lined_up.where(~is_pair).select(*item, "part", "lines"), pairs))
+
+
+def _pair_similar(orders: _Side, invoices: _Side, documents: DataFrame) -> DataFrame:
+    """The pairs that share some lines. Most parts have a lone order or invoice, and need only their best pair."""
+    documents = documents.dropna(subset="part")
+    most_pairs = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+    is_lone = F.when(most_pairs > 0, (most_pairs == 1) & (F.count("*") <= joins.HOT_KEY_ROWS))
+    two_sided = documents.groupBy("part").agg(is_lone.alias("is_lone")).dropna()
+    documents = checkpoint(salted_join(documents, two_sided, ["part"]))
+    lines = checkpoint(orders.line_kinds(documents).unionByName(invoices.line_kinds(documents)))
+    lone, contested = (lines.where(F.col("is_lone") == value).drop("is_lone") for value in (True, False))
+    return checkpoint(best_by_overlap(lone)).unionByName(match_by_overlap(contested))

@@ -56,6 +56,26 @@ def test_one_customer_with_many_like_documents(spark, books, as_if_large):
     assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
 
 
+def test_ordinary_days_need_neither_ranking_in_ranges_nor_greedy_matching(spark, books, monkeypatch):
+    draw = random.Random(7)
+    for customer in range(120):
+        # Two orders are billed exactly. What remains has a lone order or a lone invoice, often with tied rivals.
+        irregular = [[draw.choices([1, 2, None], k=draw.randrange(4)) for _ in range(count)] for count in (1, 3)]
+        ordered, invoiced = irregular if customer % 2 else irregular[::-1]
+        for prices in [[8, 9], [9, 8], *ordered]:
+            books.sell(None, *prices, settled=MAY, customer=customer or None)
+        for place, prices in enumerate([*invoiced, [8, 9], [8, 9]]):
+            books.invoice(10 * customer - place, MAY, *map(line, prices), branch=place % 2, customer=customer or None)
+    contested, match_greedily = [], overlaps.match_greedily
+    monkeypatch.setattr(pairing, "with_preceding", lambda *_: pytest.fail("Small groups were ranked in ranges."))
+    monkeypatch.setattr(
+        overlaps, "match_greedily", lambda members, links: contested.append(members) or match_greedily(members, links)
+    )
+    folder = books.write()
+    assert rows_of(order_invoice_matching(spark, folder)) == brute_force(folder)
+    assert all(members.isEmpty() for members in contested)
+
+
 def test_a_small_catalogue_is_settled_in_bands_of_similarity(spark, books, monkeypatch):
     monkeypatch.setattr(overlaps, "RARE_HOLDERS", 1)
     monkeypatch.setattr(overlaps, "BANDS", (0.5,))
