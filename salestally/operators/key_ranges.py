@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +40,7 @@ class KeyRange(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyCover:
-    """Ranges of a column that hold the keys of some ``rows``."""
+    """Ranges of a column, sorted and apart, that hold the keys of some ``rows``."""
 
     column: str
     series: Sequence[str]
@@ -53,6 +55,24 @@ class KeyCover:
             tests.append(f"{same_series}{self.column} >= {literal(low)} AND {self.column} <= {literal(high)}")
         return f"({' OR '.join(tests) or '1 = 0'})"
 
+    def bisecting_sql(self) -> str:
+        """The same condition nested as a binary search, for a scan that tests every row which it cannot skip."""
+
+        def outside_gaps(ranges: Sequence[KeyRange]) -> str:
+            if len(ranges) == 1:
+                return ""
+            lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+            below = f"{self.column} <= {literal(lower[-1].high)}{outside_gaps(lower)}"
+            above = f"{self.column} >= {literal(upper[0].low)}{outside_gaps(upper)}"
+            return f" AND ({below} OR {above})"
+
+        tests = []
+        for values, (*ranges,) in groupby(self.ranges, attrgetter("series")):
+            same_series = "".join(f"{name} = {literal(value)} AND " for name, value in zip(self.series, values))
+            span = f"{self.column} >= {literal(ranges[0].low)} AND {self.column} <= {literal(ranges[-1].high)}"
+            tests.append(f"{same_series}{span}{outside_gaps(ranges)}")
+        return f"({' OR '.join(tests) or '1 = 0'})"
+
     def width(self) -> int:
         """How many keys the ranges could hold."""
         return sum(_position(high) - _position(low) + 1 for _, low, high in self.ranges)

@@ -42,7 +42,7 @@ def key_sieve(wanted: DataFrame, column: str, *series: str) -> Sieve:
     Unless the keys are few or fill their ranges, a Bloom filter then drops the rows in between.
     """
     cover = cover_keys(wanted, column, *series)
-    keys, in_ranges = wanted.select(column, *series).dropna(), cover.sql()
+    keys, in_ranges = wanted.select(column, *series).dropna(), cover.bisecting_sql()
     if 0 < cover.rows <= MAX_LISTED_KEYS:
         listed = ", ".join(sorted({literal(key) for (key,) in keys.select(as_key(keys, column)).collect()}))
         return lambda rows: rows.where(f"{in_ranges} AND {column} IN ({listed})")

@@ -6,10 +6,12 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from salestally.plans.scorecards import (
     sector_indicators,
 )
 from salestally.plans.year_to_date import CUMULATIVE_TARGETS, YTD_REPORT, sales_to_date, targets_to_date
-from salestally.session import output_folder
+from salestally.session import checkpoint, output_folder
 from salestally.sinks.database import DatabaseTable
 from salestally.sinks.table import Table, TableLayout
 from salestally.sources.tables import SourceTables, Tables
@@ -92,25 +94,46 @@ class DailyRun:
         """The holidays that the scorecards follow."""
         return holidays_for(Period.month_to_date(self.run_date).last.year, spark, self.holidays, self.holidays_dir)
 
-    def publish(self, record: Record, tables: Tables, destination: Destination, max_jobs: int | None = None) -> None:
+    def publish(
+        self,
+        record: Record,
+        tables: Tables,
+        destination: Destination,
+        max_jobs: int | None = None,
+        *,
+        together: bool = False,
+    ) -> None:
         """Publish the unfinished tables. A report replaces all rows that it could hold, unless it has none.
 
         A job is recorded after its commit. One that stops in between runs again, which changes nothing.
+        Jobs that are computed ``together`` use the cores that each other's small stages leave idle.
+        They are still committed one by one and in order.
         """
-        holidays, stale = self.calendar(record.folder.spark), covered_rows(self.run_date)
-        everything = F.lit(True)
+        spark = record.folder.spark
+        holidays, stale, everything = self.calendar(spark), covered_rows(self.run_date), F.lit(True)
         jobs = {
-            SECTOR_SCORECARD: lambda to: to.refresh(sector_indicators(tables, self.run_date, holidays), stale),
-            BRANCH_SCORECARD: lambda to: to.refresh(branch_indicators(tables, self.run_date, holidays), stale),
-            YTD_REPORT: lambda to: to.refresh(sales_to_date(tables, self.year_to_date), everything),
-            CUMULATIVE_TARGETS: lambda to: to.refresh(targets_to_date(tables, self.target_month), everything),
-            TRACKING_FEED: lambda to: to.insert_ignore(recent_imports(tables, self.feed_run_date)),
+            SECTOR_SCORECARD: lambda: sector_indicators(tables, self.run_date, holidays),
+            BRANCH_SCORECARD: lambda: branch_indicators(tables, self.run_date, holidays),
+            YTD_REPORT: lambda: sales_to_date(tables, self.year_to_date),
+            CUMULATIVE_TARGETS: lambda: targets_to_date(tables, self.target_month),
+            TRACKING_FEED: lambda: recent_imports(tables, self.feed_run_date),
         }
         record.note("started")
-        for layout in record.unfinished()[:max_jobs]:
-            jobs[layout](destination(layout))
-            record.note(layout.name)
-            logger.info("Published %s", layout.name)
+        due = record.unfinished()[:max_jobs]
+        with ThreadPoolExecutor(len(jobs)) as pool:
+
+            def start(job: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+                return pool.submit(inheritable_thread_target(spark)(lambda: checkpoint(job()))).result
+
+            batches = {layout: start(jobs[layout]) if together else jobs[layout] for layout in due}
+            for layout, batch in batches.items():
+                table = destination(layout)
+                if layout is TRACKING_FEED:
+                    table.insert_ignore(batch())
+                else:
+                    table.refresh(batch(), stale if layout in (SECTOR_SCORECARD, BRANCH_SCORECARD) else everything)
+                record.note(layout.name)
+                logger.info("Published %s", layout.name)
 
 
 def daily_reporting_run(
@@ -128,6 +151,7 @@ def daily_reporting_run(
     holidays_dir: str | None = None,
     fresh: bool = False,
     max_jobs: int | None = None,
+    base_dir: str | None = None,
 ) -> DataFrame:
     """Run the five daily jobs that are not finished for these dates and settings, and summarise their tables.
 
@@ -138,7 +162,8 @@ def daily_reporting_run(
     Unless they are given, the feed runs for ``run_date`` and targets are summed through the month
     of ``ytd_last_day``. With ``targets_dir``, targets come from the yearly files there, and with
     ``holidays_dir``, holidays from the table there. Nothing is written unless all source files have
-    the right columns. ``max_jobs`` ends the run early and leaves the rest to a restart.
+    the right columns. ``max_jobs`` ends the run early and leaves the rest to a restart. Tables that
+    ``source_dir`` lacks come from ``base_dir``, so a revised source need not copy the unchanged ones.
     """
     run = DailyRun(
         as_date(run_date or defaults.RUN_DATE),
@@ -150,10 +175,11 @@ def daily_reporting_run(
         targets_dir,
         holidays_dir,
     )
-    tables = SourceTables(spark, source_dir, codes, targets_dir)
+    tables = SourceTables(spark, source_dir, codes, targets_dir, base_dir=base_dir)
     tables.check()
     output = Folder(spark, output_folder(spark, output_dir))
-    run.publish(run.record(output, fresh), tables, lambda layout: layout.at(spark, output.path), max_jobs)
+    record = run.record(output, fresh)
+    run.publish(record, tables, lambda layout: layout.at(spark, output.path), max_jobs, together=True)
     return published_summary(spark, output.path)
 
 

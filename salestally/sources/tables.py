@@ -78,7 +78,8 @@ class SourceTables(Tables):
     """The tables in a source folder, each checked against its declared schema when it is opened.
 
     Given a ``targets_dir``, targets come from there. A job names the optional columns that it ``needs``,
-    as ``table.column``, and these are then checked like any other.
+    as ``table.column``, and these are then checked like any other. Given a ``base_dir``, the source
+    folder holds only the tables that differ from it, and the others are read where they lie.
     """
 
     def __init__(
@@ -88,27 +89,32 @@ class SourceTables(Tables):
         codes: Codes = DEFAULT_CODES,
         targets_dir: str | None = None,
         needs: Collection[str] = (),
+        base_dir: str | None = None,
     ) -> None:
         super().__init__(self._open, codes)
         self._spark = spark
-        self._folder = Folder(spark, source_dir)
+        self._folders = [Folder(spark, path) for path in (source_dir, base_dir) if path is not None]
         self._targets_dir = targets_dir
         self._needs = needs
 
     def largest_size(self) -> int:
         """The bytes of the largest table in the folder."""
         files = (f"{name}.parquet" for name in SOURCE_SCHEMAS)
-        return max((self._folder.size(file) for file in files if self._folder.exists(file)), default=0)
+        return max((folder.size(file) for file in files if (folder := self._folder_of(file))), default=0)
+
+    def _folder_of(self, entry: str) -> Folder | None:
+        return next((folder for folder in self._folders if folder.exists(entry)), None)
 
     def _open(self, name: str) -> Sequence[DataFrame]:
         if self._targets_dir and name in TARGET_KINDS:
             return [read_target_files(self._spark, self._targets_dir, TARGET_KINDS[name])]
         entry = f"{name}.parquet"
-        if not self._folder.exists(entry):
+        folder = self._folder_of(entry)
+        if folder is None:
             raise SchemaError(f"{name} is missing")
         optional = [column for column in OPTIONAL_COLUMNS if f"{name}.{column}" not in self._needs]
-        table = read_snapshot(self._spark, f"{self._folder.path}/{entry}", SOURCE_SCHEMAS[name], optional)
+        table = read_snapshot(self._spark, f"{folder.path}/{entry}", SOURCE_SCHEMAS[name], optional)
         if name in LOOKUP_TABLES:
             # A shuffle on a few dozen codes would be badly skewed. Past the size limit Spark chooses.
-            return [F.broadcast(table) if self._folder.size(entry) <= LOOKUP_BROADCAST_BYTES else table]
-        return read_bucketed(self._folder / entry, table) if self._folder.exists(f"{entry}/{BUCKETS_FILE}") else [table]
+            return [F.broadcast(table) if folder.size(entry) <= LOOKUP_BROADCAST_BYTES else table]
+        return read_bucketed(folder / entry, table) if folder.exists(f"{entry}/{BUCKETS_FILE}") else [table]

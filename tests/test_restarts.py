@@ -2,20 +2,22 @@
 
 import json
 from collections import Counter
+from threading import Event
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from salestally.plans import stored_totals
+from salestally.plans import daily_run, stored_totals
 from salestally.plans.daily_run import daily_reporting_run, published_rows
 from salestally.plans.daily_run_sql import DAILY_REPORTING_RUN
 from salestally.plans.feed import tracking_feed_catch_up
 from salestally.plans.feed_sql import TRACKING_FEED_CATCH_UP
 from salestally.plans.integrity import INTEGRITY_FAILURES, source_integrity_audit
 from salestally.plans.stored_totals_sql import DAILY_SECTOR_SALES, ORDER_AMOUNTS
+from salestally.sources.schemas import SOURCE_SCHEMAS
 from salestally.sources.snapshots import SchemaError
-from tests.support import assert_matches_sql, files_in, rows_of, write_tables
+from tests.support import Stopped, arrow_table, assert_matches_sql, files_in, rows_of, write_tables
 
 ENTERED = "2024-05-01 09:00:00.000123"
 
@@ -59,6 +61,32 @@ def test_a_fresh_run_on_the_same_day_publishes_corrections_and_a_restart_does_no
     assert run() == {("A", 12, None), ("GERAL", 12, None), ("A", 90, None), (None, None, "1"), (None, None, "2")}
 
 
+def test_a_revised_source_needs_only_the_tables_that_differ(spark, books, tmp_path, output_dir):
+    books.sell("2024-05-02", 10)
+    books.add("sector_targets", ("2024-05-01", "A", 100))
+    (revised := tmp_path / "revised").mkdir()
+    targets = arrow_table([("2024-05-01", "A", 90)], SOURCE_SCHEMAS["sector_targets"])
+    pq.write_table(targets, revised / "sector_targets.parquet")
+    daily_reporting_run(spark, str(revised), output_dir, "2024-05-23", base_dir=books.write(), max_jobs=1)
+    shown = "sector = 'A' AND basis = 'EMISSAO' AND indicator IN ('RESULTADO MES', 'META MES ATUAL')"
+    values = published_rows(spark, output_dir).where(shown).select("indicator", "value")
+    assert rows_of(values) == Counter([("RESULTADO MES", 10), ("META MES ATUAL", 90)])
+
+
+def test_jobs_are_computed_together_but_committed_in_order(spark, messy_dir, output_dir, monkeypatch):
+    feed_has_begun, recent_imports = Event(), daily_run.recent_imports
+
+    def failing(*_):
+        assert feed_has_begun.wait(20)
+        raise Stopped
+
+    monkeypatch.setattr(daily_run, "recent_imports", lambda *given: feed_has_begun.set() or recent_imports(*given))
+    monkeypatch.setattr(daily_run, "branch_indicators", failing)
+    with pytest.raises(Stopped):
+        daily_reporting_run(spark, messy_dir, output_dir)
+    assert {row.job for row in published_rows(spark, output_dir).collect()} == {"sector_scorecard"}
+
+
 def test_wrong_source_schemas_stop_the_run_before_any_write(spark, tmp_path, output_dir):
     source = write_tables(tmp_path / "source", sector_targets=[("2024-05-01", "A", 1)])
     pq.write_table(pa.table({"zone_id": [20]}), f"{source}/zones.parquet")

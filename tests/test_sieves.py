@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salestally.operators import key_ranges, merges, sieves
-from salestally.operators.key_ranges import SMALLEST_BLOCK, KeyRange, cover_keys, merge_ranges
+from salestally.operators.key_ranges import SMALLEST_BLOCK, KeyCover, KeyRange, cover_keys, merge_ranges
 from salestally.operators.sieves import narrow
 from salestally.operators.tracking import routed_events
 from salestally.plans.feed import TRACKING_FEED
@@ -38,6 +38,16 @@ def test_each_series_gets_its_own_ranges_while_there_are_enough(spark, monkeypat
     assert cover_keys(keys, "number", "series").sql() == "(number >= 10 AND number <= 900)"
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 16])
+def test_the_bisecting_condition_holds_for_exactly_the_keys_in_the_ranges(spark, count):
+    lows = range(-50, 10 * count - 50, 10)
+    ranges = [KeyRange((series,), low + series, low + 3 * series) for series in (0, 1) for low in lows]
+    condition = KeyCover("id", ["series"], ranges, rows=0).bisecting_sql()
+    rows = spark.range(-60, 200).select(F.explode(F.lit([0, 1, 2])).alias("series"), "id")
+    inside = Counter((*series, key) for series, low, high in ranges for key in range(low, high + 1))
+    assert rows_of(rows.where(condition)) == inside
+
+
 def test_too_many_blocks_or_series_are_counted_again_in_larger_cells(spark, monkeypatch):
     monkeypatch.setattr(key_ranges, "MAX_CELLS", 20)
     keys = spark.range(10_000).union(spark.range(10**6, 10**6 + 10_000)).withColumn("series", F.col("id") % 50)
