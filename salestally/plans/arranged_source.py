@@ -17,10 +17,12 @@ from salestally.operators.sales import address_sectors, daily_sales
 from salestally.session import INPUT_BYTES_PER_PARTITION, checkpoint, output_folder
 from salestally.sources.buckets import write_bucketed
 from salestally.sources.schemas import DOCUMENT_KEYS, LINE_TABLES, SOURCE_SCHEMAS
-from salestally.sources.tables import SourceTables
+from salestally.sources.tables import SourceTables, Tables
 
 # Spark's own limit.
 MAX_BUCKETS = 100_000
+# One task sorts and sums a whole bucket or file. Its memory follows the rows, however well they compress.
+ROWS_PER_TASK = 500_000
 # The column by which jobs look up the rows of each large table that is not bucketed.
 SORT_COLUMNS = {
     "customers": "customer_id",
@@ -35,9 +37,9 @@ def arrange_source_tables(spark: SparkSession, source_dir: str, copy_dir: str, b
 
     Orders and invoices are bucketed together with their lines, which are then summed and joined
     where they lie. The other large tables are sorted, so that a batch or a day skips most of their
-    files. Unless given, the number of buckets follows the size of the lines. A copy that was
-    stopped goes on with the tables that it lacks, but one of a source that has changed since is
-    refused. Tables that the source lacks are left out.
+    files. Unless given, the number of buckets follows the rows and the bytes of the tables. A copy
+    that was stopped goes on with the tables that it lacks, but one of a source that has changed
+    since is refused. Tables that the source lacks are left out.
     """
     source, copy = Folder(spark, source_dir), Folder(spark, copy_dir).qualified()
     tables = SourceTables(spark, source_dir)
@@ -48,17 +50,19 @@ def arrange_source_tables(spark: SparkSession, source_dir: str, copy_dir: str, b
         if {headers, lines}.isdisjoint(due):
             continue
         key = DOCUMENT_KEYS[headers]
+        paired = [name for name in (headers, lines) if source.exists(f"{name}.parquet")]
         sizes = tables[lines].groupBy(*key).agg(F.count("*").alias("_lines"))
         large = checkpoint(sizes.where(F.col("_lines") >= joins.HOT_KEY_ROWS))
-        count = buckets or min(MAX_BUCKETS, _tasks_for(source, lines))
+        count = buckets or min(MAX_BUCKETS, max(_tasks_for(source, tables, name) for name in paired))
+        shares = F.ceil(F.col("_lines") / joins.HOT_KEY_ROWS)
         for name in filter(due.__contains__, (headers, lines)):
             marked = joins.salted_join(tables[name], large, key, "left")
             with copy.building(f"{name}.parquet") as folder:
-                write_bucketed(marked, F.isnotnull("_lines"), folder, key, count)
+                write_bucketed(marked, shares, folder, key, count)
     for name in due:
         if not copy.exists(f"{name}.parquet"):
             with copy.building(f"{name}.parquet") as folder:
-                _write_sorted(tables[name], SORT_COLUMNS.get(name), folder, _tasks_for(source, name))
+                _write_sorted(tables[name], SORT_COLUMNS.get(name), folder, _tasks_for(source, tables, name))
 
 
 def closing_figures(
@@ -83,10 +87,11 @@ def closing_figures(
     return sectors.union(branches)
 
 
-def _tasks_for(source: Folder, name: str) -> int:
-    """Enough for files of a good size and to keep the cores busy, though not with less than a megabyte each."""
+def _tasks_for(source: Folder, tables: Tables, name: str) -> int:
+    """Enough to bound each one's rows and bytes, and to keep the cores busy if there is a megabyte for each."""
     size, cores = source.size(f"{name}.parquet"), source.spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(size / INPUT_BYTES_PER_PARTITION), min(cores, math.ceil(size / 2**20)))
+    needed = max(tables[name].count() / ROWS_PER_TASK, size / INPUT_BYTES_PER_PARTITION)
+    return max(1, math.ceil(needed), min(cores, math.ceil(size / 2**20)))
 
 
 def _write_sorted(rows: DataFrame, column: str | None, folder: Folder, files: int) -> None:

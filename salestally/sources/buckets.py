@@ -20,13 +20,17 @@ from salestally.files import Folder, lookup_options
 BUCKETS_FILE = "_buckets.json"
 
 
-def write_bucketed(rows: DataFrame, is_large: Column, folder: Folder, key: Sequence[str], buckets: int) -> None:
-    """Write a new table with one sorted file to a bucket. Columns whose names start with ``_`` are not stored."""
+def write_bucketed(rows: DataFrame, shares: Column, folder: Folder, key: Sequence[str], buckets: int) -> None:
+    """Write a new table with one sorted file to a bucket. Columns whose names start with ``_`` are not stored.
+
+    ``shares`` says over how many files at most a large document is spread, and is null for an ordinary one.
+    """
     columns = [name for name in rows.columns if not name.startswith("_")]
     # Spark finds a row's bucket by this hash of its key. The partition number tells apart equal rows.
-    task = F.when(is_large, F.hash(*columns, F.spark_partition_id())).otherwise(F.hash(*key))
-    size = F.when(is_large, "large").otherwise("ordinary")
-    placed = rows.select(*columns, size.alias("size"), F.pmod(task, F.lit(buckets)).alias("_task"))
+    share = F.pmod(F.hash(*columns, F.spark_partition_id()), shares)
+    task = F.hash(*key).cast("bigint") + F.coalesce(share, F.lit(0))
+    size = F.when(shares.isNotNull(), "large").otherwise("ordinary")
+    placed = rows.select(*columns, size.alias("size"), F.pmod(task, F.lit(buckets)).cast("int").alias("_task"))
     writer = placed.repartitionById(buckets, "_task").drop("_task").write.options(**lookup_options(key[-1]))
     with _passing_table(folder.spark) as table:
         writer.partitionBy("size").bucketBy(buckets, *key).sortBy(*key).saveAsTable(table, "parquet", path=folder.path)

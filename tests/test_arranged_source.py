@@ -12,8 +12,9 @@ from salestally.operators.invoices import in_invoice_period, invoice_groups, inv
 from salestally.operators.sales import order_sales
 from salestally.operators.sieves import narrow
 from salestally.periods import Period
-from salestally.plans import daily_run, daily_run_sql, extracts, extracts_sql, integrity, integrity_sql
+from salestally.plans import arranged_source, daily_run, daily_run_sql, extracts, extracts_sql, integrity, integrity_sql
 from salestally.plans.arranged_source import arrange_source_tables
+from salestally.plans.arranged_source_sql import CLOSING_FIGURES
 from salestally.sources.tables import SourceTables
 from tests.books import line
 from tests.support import assert_matches_sql, files_in, largest_share, plan_text, rows_of, scanned_rows
@@ -75,6 +76,26 @@ def test_a_huge_invoice_is_still_split(spark, books, output_dir):
     assert groups.count() == 20_001 and largest_share(groups) < 0.3
 
 
+@pytest.mark.parametrize("documents", [1000, 3000])
+def test_a_task_gets_a_bounded_number_of_rows_however_well_they_compress(
+    spark, books, output_dir, monkeypatch, documents
+):
+    monkeypatch.setattr(arranged_source, "ROWS_PER_TASK", 500, raising=False)
+    for number in range(documents):
+        books.sell("2024-05-02", 1, 1)
+        books.invoice(number, "2024-05-02", line(1), line(1))
+        books.track(str(number), (2, "1810"))
+    folder = books.write()
+    assert_matches_sql(arranged_source.closing_figures(spark, folder, output_dir), CLOSING_FIGURES, folder)
+    assert max(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("part-*.parquet")) < 750
+
+
+def test_a_large_invoice_is_spread_by_its_own_size_and_not_over_all_buckets(spark, books, output_dir):
+    books.invoice(1, "2024-05-02", *(line(1, book=book_value) for book_value in range(2 * joins.HOT_KEY_ROWS)))
+    arrange_source_tables(spark, books.write(), output_dir, buckets=16)
+    assert len(list(Path(output_dir, "invoice_lines.parquet").rglob("*.parquet"))) == 2
+
+
 def test_one_order_is_found_without_reading_the_other_buckets(spark, copy_dir):
     lines = SourceTables(spark, copy_dir)["order_lines"]
     wanted = spark.range(3_000_000_700, 3_000_000_701).toDF("order_id")
