@@ -7,7 +7,7 @@ which is the table's primary key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import pairwise
@@ -18,9 +18,11 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from salestally.session import checkpoint
 from salestally.sinks.partitions import unpartitioned
+from salestally.sinks.sqlite import append_rows, read_rows
 from salestally.sinks.table import TableLayout
-from salestally.sources.connection import Database, Transaction, scratch_table, transaction
-from salestally.sources.database import read_shares, read_table
+from salestally.sources.conditions import EVERY_ROW
+from salestally.sources.connection import Database, SqliteTransaction, Transaction, scratch_table, transaction
+from salestally.sources.database import read_shares
 
 MAX_WRITERS = 8
 # Digests are spread evenly, so these first digits share a table among readers without measuring it.
@@ -52,7 +54,7 @@ class DatabaseTable:
             return self.layout.empty(self._spark)
         bounds = READER_BOUNDS[0] + READER_BOUNDS[-1] if self.layout.partitioning is unpartitioned else READER_BOUNDS
         shares = [f"ROW_KEY >= '{low}' AND ROW_KEY < '{high}'" for low, high in pairwise(bounds)]
-        return self.layout.conform(read_shares(self._spark, self._database, self.layout.name, shares))
+        return self.layout.conform(self._read(self._database, shares))
 
     def create_if_absent(self, rows: DataFrame) -> DatabaseTable:
         """Load ``rows`` only if the table does not exist yet."""
@@ -88,10 +90,16 @@ class DatabaseTable:
                 self._merge(work, staging, overwrite=overwrite)
         return self
 
+    def _read(self, database: Database, shares: Sequence[str]) -> DataFrame:
+        if database.sqlite_file:
+            schema = StructType([StructField("row_key", StringType()), *self._schema])
+            return read_rows(self._spark, database.sqlite_file, self.layout.name, schema, shares)
+        return read_shares(self._spark, database, self.layout.name, shares)
+
     def _stored_in(self, scope: Column) -> DataFrame:
         """The stored rows in a scope. Spark applies it, because the database would not compare text exactly."""
         unfiltered = replace(self._database, properties={**self._database.properties, "pushDownPredicate": "false"})
-        return checkpoint(read_table(self._spark, unfiltered, self.layout.name).where(scope))
+        return checkpoint(self._read(unfiltered, [EVERY_ROW]).where(scope))
 
     def _check_widths(self, rows: DataFrame) -> None:
         """Refuse values that do not fit their columns, which some databases would silently cut."""
@@ -112,12 +120,12 @@ class DatabaseTable:
     def _sql_type(self, column: StructField) -> str:
         kind = column.dataType
         if isinstance(kind, DecimalType):
-            return f"DECIMAL({self._digits(kind)},{kind.scale})"
+            return "TEXT" if self._database.sqlite_file else f"DECIMAL({self._digits(kind)},{kind.scale})"
         if _is_text(column):
             return f"VARCHAR({self.layout.text_width})"
         return _SQL_TYPES.get(kind.simpleString(), kind.simpleString().upper())
 
-    def _merge(self, work: Transaction, staging: str, *, overwrite: bool) -> None:
+    def _merge(self, work: Transaction | SqliteTransaction, staging: str, *, overwrite: bool) -> None:
         table = self.layout.name
         names = [work.quote(column.name) for column in self._schema]
         if not work.has_table(table):
@@ -150,10 +158,13 @@ class DatabaseTable:
                 value = F.coalesce(value, F.lit(""))
             columns[f"VAL{place}"] = (value, self._sql_type(column))
         with scratch_table(self._spark, self._database, {name: kind for name, (_, kind) in columns.items()}) as staging:
-            writer = rows.select(*(value.alias(name) for name, (value, _) in columns.items())).write
-            writer.option("numPartitions", MAX_WRITERS).jdbc(
-                self._database.url, staging, mode="append", properties=self._database.options()
-            )
+            staged = rows.select(*(value.alias(name) for name, (value, _) in columns.items()))
+            if self._database.sqlite_file:
+                append_rows(staged, self._database.sqlite_file, staging, MAX_WRITERS)
+            else:
+                staged.write.option("numPartitions", MAX_WRITERS).jdbc(
+                    self._database.url, staging, mode="append", properties=self._database.options()
+                )
             yield staging
 
 

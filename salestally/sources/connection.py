@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+import sqlite3
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TRIP = 10_000
+SQLITE_PREFIX = "sqlite:"
+# SQLite takes one writer at a time, and everyone else waits this long at most for a turn.
+LOCK_WAIT_SECONDS = 600
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL and its connection properties, such as user, password and character set.
 
-    In a ``read_only`` database no scratch table is made to read from.
+    In a ``read_only`` database no scratch table is made to read from. A reporting database may also
+    be ``sqlite:`` and the absolute path of a file, on a disk with file locks that all executors mount.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     read_only: bool = False
 
+    @property
+    def sqlite_file(self) -> str | None:
+        """The path of the file, if this is a SQLite database."""
+        return self.url.removeprefix(SQLITE_PREFIX) if self.url.startswith(f"{SQLITE_PREFIX}/") else None
+
     def options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer."""
         trips = dict.fromkeys(("fetchsize", "batchsize"), str(ROWS_PER_TRIP))
@@ -78,9 +88,40 @@ class Transaction:
         return f"{mark}{column.upper()}{mark}"
 
 
+class SqliteTransaction:
+    """The statements of a ``Transaction`` that publishing needs, in a SQLite file."""
+
+    def __init__(self, connection: sqlite3.Connection) -> None:
+        self._connection = connection
+
+    def execute(self, sql: str) -> None:
+        """Run a statement that returns no rows."""
+        self._connection.execute(sql)
+
+    def has_table(self, name: str) -> bool:
+        """Whether the file holds a table of this unquoted name."""
+        return bool(self._connection.execute("SELECT 1 FROM pragma_table_info(?)", [name]).fetchall())
+
+    def quote(self, column: str) -> str:
+        """A column name that is safe to use even if it is a reserved word."""
+        return f"`{column.upper()}`"
+
+
+@contextmanager
+def sqlite_connection(file: str, *, writing: bool = False) -> Iterator[sqlite3.Connection]:
+    """One transaction in a SQLite file. A writer locks it at once, as it could not wait for a lock after reading."""
+    with closing(sqlite3.connect(file, timeout=LOCK_WAIT_SECONDS, isolation_level=None)) as connection, connection:
+        connection.execute("BEGIN IMMEDIATE" if writing else "BEGIN")
+        yield connection
+
+
 @contextmanager
-def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction]:
+def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction | SqliteTransaction]:
     """Open a connection, and commit at the end of the block unless it raises."""
+    if database.sqlite_file:
+        with sqlite_connection(database.sqlite_file, writing=True) as connection:
+            yield SqliteTransaction(connection)
+        return
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)

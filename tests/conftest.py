@@ -106,3 +106,9 @@ def stop_before_writing():
 def database():
     """A new database inside Spark's own process."""
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def sqlite_database(tmp_path):
+    """A new database in a file that any process can write."""
+    return Database(f"sqlite:{tmp_path}/reports.db")

@@ -21,11 +21,11 @@ LAYOUT = TableLayout("labels", SCHEMA, keys=("id",), partitioning=by_id_block("i
 STORED, BATCH = [(1, "a"), (2, "b")], [(2, "B"), (3, "c")]
 
 
-@pytest.fixture(params=["parquet", "database"])
-def open_table(request, spark, output_dir, database):
+@pytest.fixture(params=["parquet", "database", "sqlite_database"])
+def open_table(request, spark, output_dir):
     if request.param == "parquet":
         return lambda layout: layout.at(spark, output_dir)
-    return lambda layout: DatabaseTable(spark, database, layout)
+    return lambda layout: DatabaseTable(spark, request.getfixturevalue(request.param), layout)
 
 
 @pytest.fixture
