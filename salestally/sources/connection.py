@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import sqlite3
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TRIP = 10_000
 SQLITE_PREFIX = "sqlite:"
@@ -22,6 +22,7 @@ class Database:
 
     In a ``read_only`` database no scratch table is made to read from. A reporting database may also
     be ``sqlite:`` and the absolute path of a file, on a disk with file locks that all executors mount.
+    A read-only one that has no JDBC jar can be reached by overriding ``has_table`` and ``read``.
     """
 
     url: str = field(repr=False)
@@ -38,6 +39,15 @@ class Database:
         trips = dict.fromkeys(("fetchsize", "batchsize"), str(ROWS_PER_TRIP))
         return {**trips, "preferTimestampNTZ": "true", **self.properties}
 
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        """Whether the database holds a table of this unquoted name."""
+        with transaction(spark, self) as work:
+            return work.has_table(name)
+
+    def read(self, spark: SparkSession, table: str, shares: Sequence[str]) -> DataFrame:
+        """A table, or a query in brackets with a name, from one reader for each SQL condition."""
+        return spark.read.jdbc(self.url, table, predicates=list(shares), properties=self.options())
+
 
 class Transaction:
     """Statements on one connection that take effect together or not at all."""

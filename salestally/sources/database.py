@@ -104,7 +104,7 @@ def read_table(
 
 def read_shares(spark: SparkSession, database: Database, table: str, shares: Sequence[str]) -> DataFrame:
     """A table with lower-case column names, from one reader for each SQL condition."""
-    rows = spark.read.jdbc(database.url, table, predicates=list(shares), properties=database.options())
+    rows = database.read(spark, table, shares)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 

@@ -17,7 +17,7 @@ from salestally.operators.joins import salted_join
 from salestally.operators.key_ranges import cover_keys, is_text
 from salestally.session import checkpoint
 from salestally.sources.conditions import EVERY_ROW, any_of, is_not_after
-from salestally.sources.connection import Database, transaction
+from salestally.sources.connection import Database
 from salestally.sources.database import read_query, read_table
 from salestally.sources.schemas import LINE_TABLES, OPTIONAL_COLUMNS, SOURCE_SCHEMAS
 from salestally.sources.snapshots import column_faults, declared_columns, exact_digits, refuse
@@ -171,8 +171,7 @@ class OperationalSource:
         return rows.select(*(F.col(column).cast(kind) for column, kind in declared.items() if column in rows.columns))
 
     def _read_schema(self, name: str) -> StructType | None:
-        with transaction(self._spark, self._database) as work:
-            exists = work.has_table(name)
+        exists = self._database.has_table(self._spark, name)
         return read_table(self._spark, self._database, name).schema if exists else None
 
 
