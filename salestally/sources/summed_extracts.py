@@ -21,8 +21,8 @@ from salestally.sources.database import read_query
 # The tables that the statements read.
 SUMMED_TABLES = "sales_orders order_lines invoices invoice_lines customers addresses fiscal_codes zones".split()
 
-# Some databases sum in the type of the terms, so these are widened first.
-_GOODS = "SUM(CAST(l.unit_price * l.quantity AS DECIMAL(31,6)))"
+# Some databases multiply and sum in the type of the terms, so these are widened first.
+_GOODS = "SUM(CAST(CAST(l.unit_price AS DECIMAL(22,4)) * l.quantity AS DECIMAL(31,6)))"
 # The first test can use an index, and the second minds trailing spaces.
 _SAME_CODE = "f.fiscal_code = l.fiscal_code AND f.fiscal_code || '.' = l.fiscal_code || '.'"
 
